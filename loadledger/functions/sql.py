@@ -1,0 +1,56 @@
+"""Quoting, so that names and values can be placed in expression text safely."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quote(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Several column names as identifiers."""
+    return [quote(name) for name in names]
+
+
+def name_list(names: Iterable[str]) -> str:
+    """Column names as a comma-separated argument list."""
+    return ", ".join(quoted(names))
+
+
+def literal(value: str | int | float | datetime | None) -> str:
+    """A Python value as a constant. Times are clock times without a zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def literal_list(values: Iterable[str | int]) -> str:
+    """Python values as a comma-separated list of constants."""
+    return ", ".join(literal(value) for value in values)
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether ``pattern`` covers the whole of ``text``. A trailing line end does not slip through, as with ``$``."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"
+
+
+def first_label(cases: Iterable[tuple[str, str]], otherwise: str | None = None) -> str:
+    """The label of the first ``(label, condition)`` pair whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in cases)
+    fallback = f"CAST({literal(otherwise)} AS STRING)"
+    return f"CASE {branches} ELSE {fallback} END" if branches else fallback
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Expression texts as columns, for methods such as ``agg`` that take no text."""
+    return [F.expr(expression) for expression in expressions]

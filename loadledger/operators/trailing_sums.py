@@ -1,0 +1,55 @@
+"""Sums of points over many overlapping time windows, without pairing windows with points."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from loadledger.functions.sql import exprs
+from loadledger.functions.times import period_start, seconds
+from loadledger.operators.skew import lookup
+
+_TILES_PER_WINDOW = 60
+
+
+def trailing_sums(rows: DataFrame, end: str, points: DataFrame, length: int) -> DataFrame:
+    """Give each row the ``sample_count`` and ``value_sum`` of the points in the ``length`` seconds before ``end``.
+
+    Time is cut into tiles that divide the window evenly. A window is then the tail of one tile, a fixed number of
+    whole tiles, and the head of another. Heads and tails are running sums within a tile, so no task holds more than
+    one tile's distinct instants. Nothing is ever subtracted: a huge value outside a window cannot blur its sum.
+    """
+    tiles = math.gcd(length, _TILES_PER_WINDOW)
+    tile, window = period_start("ts", length // tiles), seconds(length)
+    rows = rows.selectExpr("*", f"{end} AS window_end")
+    ends = rows.selectExpr("window_end", "window_end AS ts").distinct()
+    instants = points.groupBy("ts").agg(*_totals("count(*)", "sum(metric_value)"))
+
+    # A mark sorts before the points of its own instant, which so belong to a window's start but not to its end.
+    def edge(marks: DataFrame, direction: str) -> DataFrame:
+        order = f"ORDER BY ts {direction}, window_end IS NULL {direction} ROWS UNBOUNDED PRECEDING"
+        running = [f"sum({name}) OVER (PARTITION BY tile {order}) AS {name}" for name in ("sample_count", "value_sum")]
+        timeline = instants.unionByName(marks, allowMissingColumns=True).selectExpr("*", f"{tile} AS tile")
+        return timeline.selectExpr("window_end", *running).where("window_end IS NOT NULL")
+
+    later_tiles = f"transform(slice(sequence(1, {tiles}), 1, {tiles - 1}), step -> tile + {seconds(length // tiles)} * step)"
+    between = (
+        instants.selectExpr("*", f"{tile} AS tile")
+        .groupBy("tile")
+        .agg(*_totals())
+        .selectExpr(f"explode({later_tiles}) AS tile", "sample_count", "value_sum")
+        .groupBy("tile")
+        .agg(*_totals())
+    )
+    middles = lookup(ends.selectExpr("window_end", f"{tile} AS tile"), between, ["tile"], "inner").drop("tile")
+    heads, tails = edge(ends, "ASC"), edge(ends.selectExpr("window_end", f"ts - {window} AS ts"), "DESC")
+    sums = heads.union(tails).union(middles).groupBy("window_end").agg(*_totals())
+    return lookup(rows, sums, ["window_end"]).selectExpr(
+        "* EXCEPT (window_end, sample_count, value_sum)",
+        f"window_end - {window} AS window_start",
+        "coalesce(sample_count, 0) AS sample_count",
+        "value_sum",
+    )
+
+
+def _totals(count: str = "sum(sample_count)", total: str = "sum(value_sum)") -> list:
+    return exprs(f"{count} AS sample_count", f"{total} AS value_sum")
