@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Every function takes and returns Spark SQL expression text, ready for ``selectExpr``, ``where`` or ``F.expr``.
-A rule that is repeated over hundreds of columns then reaches the JVM in one call instead of one call per node.
-"""
+"""Column functions: exact readers for numbers, dates, CSV and JSON, and the row digest. All run in the JVM."""

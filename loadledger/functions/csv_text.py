@@ -1,33 +1,29 @@
 """Lines and CSV fields of text whose width is not known in advance, which ``from_csv`` needs it to be."""
 
-from loadledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def split_lines(text: str) -> str:
+def split_lines(text: Column) -> Column:
     """All lines of a text, empty ones too, without their LF or CRLF ends."""
-    return rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def first_line(text: str) -> str:
+def first_line(text: Column) -> Column:
     """The first non-empty line of a text, or null."""
-    pattern = literal(r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)")
-    return f"nullif(regexp_extract({text}, {pattern}, 1), '')"
+    return F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
 
 
-def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes. A stray or unclosed quote is plain text."""
-    return (
-        f"""CASE WHEN contains({line}, '"') THEN regexp_extract_all({line} || ',', {literal(_FIELD_AND_COMMA)}, 1) """
-        f"ELSE split({line}, ',') END"
-    )
+def split_fields(line: Column) -> Column:
+    """The values of a line's fields. An empty one, quoted or not, is null. A stray or unclosed quote is plain text."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.transform(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")), _unquote)
 
 
-def unquote(field: str) -> str:
-    """The value of a field. An empty one, quoted or not, is null."""
-    return (
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL """
-        f"""WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"') """
-        f"ELSE {field} END"
-    )
+def _unquote(field: Column) -> Column:
+    quoted = field.startswith('"') & field.like('"%"')
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, F.when(field != '""', inside)).when(field != "", field)

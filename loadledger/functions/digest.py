@@ -2,29 +2,38 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from loadledger.functions.sql import quote
+from loadledger.functions.columns import column
 
 DIGEST = "message_digest"
+DIGEST_LENGTH = 32
 
 
-def row_digest(columns: Iterable[StructField]) -> str:
-    """SHA-256, as 64 hex digits, of an encoding that two rows share only if all their values are equal.
+def row_digest(columns: Iterable[StructField]) -> Column:
+    """The first 128 bits, in hex, of the SHA-256 of an encoding that two rows share only if all their values are equal.
 
-    Text carries its length, so characters cannot move between neighbours, and null has a spelling that no value
-    has. NaN equals NaN and -0.0 equals 0.0.
+    Text carries its length, so characters cannot move between neighbours. Every value is followed by an empty part,
+    which is all that a null leaves behind. NaN equals NaN and -0.0 equals 0.0.
+
+    A digest does not compress, and at full length it would outweigh all other columns of a typical row. At half
+    length, the chance that any two of a trillion rows collide is still below one in 10**14.
     """
-    parts = ", ".join(f"coalesce({_encoded(column)}, '~')" for column in columns)
-    return f"sha2(concat_ws('|', {parts}), 256)"
-
-
-def _encoded(column: StructField) -> str:
-    value = quote(column.name)
-    if column.dataType.typeName() in ("array", "map", "struct", "binary", "variant"):
-        raise ValueError(f"cannot digest column {column.name} of type {column.dataType.simpleString()}")
-    if isinstance(column.dataType, StringType):
-        return f"concat(CAST(octet_length({value}) AS STRING), ':', {value})"
-    if isinstance(column.dataType, DoubleType | FloatType):
-        return f"CAST({value} + 0D AS STRING)"
-    return f"CAST({value} AS STRING)"
+    end = F.lit("")
+    parts = [part for field in columns for part in (*_encode(field), end)]
+    return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, DIGEST_LENGTH)
+
+
+def _encode(field: StructField) -> list[Column]:
+    value = column(field.name)
+    match field.dataType.typeName():
+        case "array" | "map" | "struct" | "binary" | "variant":
+            raise ValueError(f"cannot digest column {field.name} of type {field.dataType.simpleString()}")
+        case "string":
+            return [F.octet_length(value), value]
+        case "double" | "float":
+            return [value + 0.0]
+        case _:
+            return [value]

@@ -1,86 +1,97 @@
 """Strict JSON through ``from_json``, without losing what kind each value was.
 
 On its own ``from_json`` ignores whatever follows the first value, reads ``5`` and ``"5"`` alike and passes numbers
-through a double. So each string is first tagged as ``"~text"`` and each number as ``"12.50~"``, and an untagged
-end marker is appended, which the parser only reaches in the right place if the text was exactly one value.
-Objects come back as maps from tagged keys to tagged values; the functions below read those.
+through a double. So before it parses a text, each value in it is tagged::
+
+    {"name": "tea", "price": 12.50}   becomes   {"name": "~tea", "price": "12.50~"}
+
+and an object with an untagged value is appended, which the parser only finds in its place if the text was exactly one
+value. Objects come back with tagged values, which ``as_string``, ``as_token`` and ``as_text`` read.
 """
 
-from loadledger.functions.sql import literal
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from loadledger.functions.columns import bind
+
+_SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
-_TAGGED_SCALAR = rf'(")~({_STRING_BODY}")|"([^"~]++)~"'
-_ENVELOPE = "parts ARRAY<ARRAY<MAP<STRING, STRING>>>, corrupt STRING"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_KEY = rf'"{_STRING_BODY}"{_SPACE}:'
+# Everything up to the next string or number value, and then that value.
+_NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?={_SPACE}[,\]}}]))'
+_KEY_OR_TAGGED_VALUE = rf'({_KEY})|(")~({_STRING_BODY}")|"([^"~]++)~"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def has_content(text: str) -> str:
+def has_content(text: Column) -> Column:
     """Whether a text holds more than white space."""
-    return rf"({text} RLIKE '\\S')"
+    return text.rlike(r"\S")
 
 
-def parse_objects(text: str, allow_array: bool = False) -> str:
-    """The objects that a text holds, as an array of tagged maps.
+def parse_objects(text: Column, names: Sequence[str] = (), allow_array: bool = False) -> Column:
+    """The objects that a text holds, as an array; null unless the text is exactly one strict JSON object.
 
-    Null unless the text is exactly one strict JSON object or, with ``allow_array``, one array of only objects.
+    With ``allow_array`` it may also be one array of only objects. Given ``names``, each object is a struct of just
+    those, and of a repeated name the last counts. Otherwise it is a map that keeps all entries in their order.
     """
-    is_array = rf"({text} RLIKE '\\A[ \t\r\n]*+\\[')" if allow_array else "false"
-    tagged = f"""regexp_replace({text}, {literal(_SCALAR)}, '"$2~$1"')"""
-    envelope = f"""concat('{{"parts":[', if({is_array}, '', '['), {tagged}, if({is_array}, '', ']'), ',[{{"end":""}}]]}}')"""
-    objects = "get(parsed.parts, 0)"
-    whole = (
-        "parsed.corrupt IS NULL AND size(parsed.parts) = 2 AND map_contains_key(get(get(parsed.parts, 1), 0), 'end') "
-        f"AND ({is_array} OR size({objects}) = 1) AND forall({objects}, item -> item IS NOT NULL)"
-    )
-    parsed = f"from_json({envelope}, '{_ENVELOPE}', {_OPTIONS})"
-    return f"transform(array({parsed}), parsed -> CASE WHEN {whole} THEN {objects} END)[0]"
+    fields = StructType([StructField(name, StringType()) for name in names])
+    object_type, end_key = (fields, names[0]) if names else (MapType(StringType(), StringType()), "end")
+    envelope_type = StructType().add("parts", ArrayType(ArrayType(object_type))).add("corrupt", StringType())
+
+    is_array = text.rlike(rf"\A{_SPACE}\[") if allow_array else F.lit(False)
+    opening, closing = (F.when(is_array, "").otherwise(bracket) for bracket in "[]")
+    tagged = F.regexp_replace(text, _NEXT_VALUE, '$1"$3~$2"')
+    envelope = F.concat(F.lit('{"parts":['), opening, tagged, closing, F.lit(f",[{json.dumps({end_key: ''})}]]}}"))
 
+    def objects_if_whole(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        objects, end = F.get(parts, 0), F.get(F.get(parts, 1), 0)
+        one_value = parsed["corrupt"].isNull() & (F.size(parts) == 2) & (end[end_key] == "")
+        only_objects = (is_array | (F.size(objects) == 1)) & F.forall(objects, F.isnotnull)
+        return F.when(one_value & only_objects, objects)
 
-def parse_object(text: str) -> str:
-    """The tagged map of a text that is exactly one strict JSON object, else null."""
-    return f"get({parse_objects(text)}, 0)"
+    return bind(F.from_json(envelope, envelope_type, _STRICT), objects_if_whole)
 
 
-def tagged_key(name: str) -> str:
-    """A constant to look ``name`` up with among tagged keys."""
-    return literal("~" + name)
+def parse_properties(text: Column) -> Column:
+    """A JSON object as a plain map of text; null if it is unreadable.
+
+    Of a repeated name the last counts, and a JSON null is no entry.
+    """
+
+    def plain_map(tagged: Column) -> Column:
+        names, values = F.map_keys(tagged), F.map_values(tagged)
 
+        def entry(name: Column) -> Column:
+            last = F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
+            return F.struct(name.alias("name"), last.alias("value"))
 
-def is_string(tagged: str) -> str:
+        entries = F.filter(F.transform(F.array_distinct(names), entry), lambda each: each["value"].isNotNull())
+        return F.transform_values(F.map_from_entries(entries), lambda _, value: as_text(value))
+
+    return F.transform(parse_objects(text), plain_map)[0]
+
+
+def is_string(tagged: Column) -> Column:
     """Whether a tagged value was a JSON string."""
-    return f"startswith({tagged}, '~')"
+    return tagged.startswith("~")
 
 
-def as_string(tagged: str) -> str:
+def as_string(tagged: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return f"CASE WHEN {is_string(tagged)} THEN substr({tagged}, 2) END"
+    return F.when(is_string(tagged), F.substr(tagged, F.lit(2)))
 
 
-def as_token(tagged: str) -> str:
+def as_token(tagged: Column) -> Column:
     """A JSON number or boolean as written. Any other value gives text that reads as neither."""
-    return f"TRIM(TRAILING '~' FROM {tagged})"
+    return F.rtrim(tagged, F.lit("~"))
 
 
-def as_text(tagged: str) -> str:
+def as_text(tagged: Column) -> Column:
     """The text of a JSON string, or the compact JSON text of any other value."""
-    return (
-        f"CASE WHEN {is_string(tagged)} THEN substr({tagged}, 2) "
-        f"ELSE regexp_replace({as_token(tagged)}, {literal(_TAGGED_SCALAR)}, '$1$2$3') END"
-    )
-
-
-def parse_properties(text: str) -> str:
-    """A JSON object as a plain map of text; null if it is unreadable.
-
-    Of a repeated name the last counts, and a JSON null is no entry.
-    """
-    unique = "size(array_distinct(map_keys(object))) = size(object)"
-    is_last = "array_position(reverse(map_keys(object)), entry.key) = size(object) - place"
-    entries = f"if({unique}, map_entries(object), filter(map_entries(object), (entry, place) -> {is_last}))"
-    plain = (
-        f"transform(filter({entries}, entry -> entry.value IS NOT NULL), "
-        f"entry -> struct(substr(entry.key, 2), {as_text('entry.value')}))"
-    )
-    return f"get(transform({parse_objects(text)}, object -> map_from_entries({plain})), 0)"
+    return F.coalesce(as_string(tagged), F.regexp_replace(as_token(tagged), _KEY_OR_TAGGED_VALUE, "$1$2$3$4"))

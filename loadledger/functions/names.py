@@ -1,8 +1,11 @@
 """Matching column names that senders spell differently: ``Item Type``, ``ITEM_TYPE`` and ``itemtype`` are one."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from loadledger.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loadledger.functions.columns import bind
 
 
 def fold_name(name: str) -> str:
@@ -10,16 +13,22 @@ def fold_name(name: str) -> str:
     return name.lower().replace(" ", "").replace("_", "")
 
 
-def fold_names(names: str, wanted: Iterable[str]) -> str:
+def fold_names(names: Column, wanted: Iterable[str]) -> Column:
     """Fold each element of an array far enough to compare it with the folded ``wanted`` names.
 
     Only the letters of those names need lowering, which spares every executor the loading of Unicode case tables.
     """
     letters = sorted({letter for name in wanted for letter in fold_name(name) if len(letter.upper()) == 1})
     upper, lower = "".join(letter.upper() for letter in letters), "".join(letters)
-    return f"transform({names}, spelling -> translate(spelling, {literal(upper + ' _')}, {literal(lower)}))"
+    return F.transform(names, lambda name: F.translate(name, upper + " _", lower))
+
+
+def find_names(names: Column, wanted: Sequence[str], case_sensitive: bool = False) -> Column:
+    """For each ``wanted`` name, its first position in the array ``names``, counted from 0; -1 if it is absent."""
+    if not case_sensitive:
+        names, wanted = fold_names(names, wanted), [fold_name(name) for name in wanted]
 
+    def positions(found: Column) -> Column:
+        return F.transform(F.lit(list(wanted)), lambda name: F.array_position(found, name).cast("int") - 1)
 
-def value_named(names: str, values: str, name: str) -> str:
-    """The element of ``values`` at the first place where ``names`` holds ``name``; null if there is none."""
-    return f"get({values}, CAST(array_position({names}, {name}) AS INT) - 1)"
+    return bind(names, positions)

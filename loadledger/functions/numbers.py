@@ -1,47 +1,44 @@
-"""Numbers read from text by an exact syntax, and rounding to the four decimal places that tables store.
+"""Numbers read from text by an exact syntax, and rounding to the decimal places that tables store.
 
 Spark's own casts are more forgiving than a load may be: they take ``1d``, ``NaN`` and padded text.
 """
 
+import math
 from dataclasses import dataclass
 
-from loadledger.functions.sql import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-DECIMAL = "DECIMAL(30,4)"
-_DECIMAL_LIMIT = "1e26D"
+from loadledger.functions.columns import matches
+
+# No stored number reaches this magnitude.
+_DECIMAL_LIMIT = 1e26
+# From here on, every double is a whole number.
+_WHOLE_DOUBLES = 2.0**53
 _EXPONENT = "[eE][+-]?[0-9]+"
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
-    return f"(abs({number}) < double('Infinity'))"
+    return F.abs(number) < math.inf
 
 
-def parse_count(text: str) -> str:
+def parse_count(text: Column) -> Column:
     """One to nine digits as an INT, anything else as null."""
-    return f"CASE WHEN {matches(text, '[0-9]{1,9}')} THEN try_cast({text} AS INT) END"
+    return F.when(matches(text, "[0-9]{1,9}"), text.try_cast("int"))
 
 
-def parse_boolean(text: str) -> str:
+def parse_boolean(text: Column) -> Column:
     """``true`` or ``false`` in any case as a BOOLEAN, anything else as null."""
-    return f"CASE WHEN {matches(text, '(?i)true|false')} THEN try_cast({text} AS BOOLEAN) END"
-
+    return F.when(matches(text, "(?i)true|false"), text.try_cast("boolean"))
 
-def round_double(number: str) -> str:
-    """Round a double half-up to four places from its shortest decimal form; null if it does not fit.
 
-    The cast goes through the JVM's printed form, which before Java 19 has stray digits above 2**53 (2e23 prints
-    as 1.9999999999999998E23). There the double is a whole number, so it is rebuilt exactly and the coarsest
-    rounding that still reads back as the same double is taken.
-    """
-    split = 2**40
-    exact = f"CAST(CAST({number} / {split}D AS BIGINT) AS DECIMAL(15,0)) * {split} + CAST({number} % {split}D AS BIGINT)"
-    roundings = ", ".join(f"bround(whole, {-places})" for places in range(11, -1, -1))
-    shortest = f"transform(array({exact}), whole -> filter(array({roundings}), form -> double(form) = {number})[0])[0]"
-    return (
-        f"CASE WHEN abs({number}) < {2**53}D THEN try_cast({number} AS {DECIMAL}) "
-        f"WHEN abs({number}) < {_DECIMAL_LIMIT} THEN try_cast({shortest} AS {DECIMAL}) END"
-    )
+def round_double(number: Column, to_type: DecimalType) -> Column:
+    """Round a double half-up from its shortest decimal form; null for NaN and for magnitudes of 1e26 or more."""
+    magnitude = F.abs(number)
+    small = F.when(magnitude < _WHOLE_DOUBLES, number.try_cast(to_type))
+    return small.when(magnitude < _DECIMAL_LIMIT, _shortest_whole_number(number).try_cast(to_type))
 
 
 @dataclass(frozen=True)
@@ -51,41 +48,51 @@ class NumberSyntax:
     integer_pattern: str
     decimal_pattern: str
     exponents: bool = False
-    padded: bool = False
     infinite_overflow: bool = False
 
-    def long(self, text: str) -> str:
-        text = self._unpadded(text)
-        return f"CASE WHEN {matches(text, self.integer_pattern)} THEN try_cast({text} AS BIGINT) END"
+    def long(self, text: Column) -> Column:
+        """A 64-bit integer."""
+        return F.when(matches(text, self.integer_pattern), text.try_cast("bigint"))
 
-    def double(self, text: str) -> str:
-        text = self._unpadded(text)
-        number = f"try_cast({text} AS DOUBLE)"
+    def double(self, text: Column) -> Column:
+        """The nearest double. Beyond the range of doubles that is an infinity with ``infinite_overflow``, else null."""
+        number = text.try_cast("double")
         readable = matches(text, self.decimal_pattern + (f"(?:{_EXPONENT})?" if self.exponents else ""))
-        if not self.infinite_overflow:
-            readable += f" AND {is_finite(number)}"
-        return f"CASE WHEN {readable} THEN {number} END"
-
-    def decimal(self, text: str) -> str:
-        """The digits as written, rounded half-up to four places without passing through a double."""
-        text = self._unpadded(text)
-        rounded = f"try_cast({text} AS {DECIMAL})"
-        branches = f"WHEN {matches(text, self.decimal_pattern)} THEN {rounded}"
-        if self.exponents:
-            # An extreme exponent is settled by its magnitude, since the cast would try to write out its digits.
-            magnitude = f"abs(try_cast({text} AS DOUBLE))"
-            branches += (
-                f" WHEN NOT {matches(text, self.decimal_pattern + _EXPONENT)} THEN NULL"
-                f" WHEN {magnitude} < 1e-5D THEN 0 WHEN {magnitude} <= {_DECIMAL_LIMIT} THEN {rounded}"
-            )
-        return f"CASE {branches} END"
-
-    def _unpadded(self, text: str) -> str:
-        return f"trim({text})" if self.padded else text
+        return F.when(readable if self.infinite_overflow else readable & is_finite(number), number)
+
+    def decimal(self, text: Column, to_type: DecimalType) -> Column:
+        """The digits as written, rounded half-up without passing through a double."""
+        rounded = text.try_cast(to_type)
+        plain = F.when(matches(text, self.decimal_pattern), rounded)
+        if not self.exponents:
+            return plain
+        # An extreme exponent is settled by its magnitude, since the cast would try to write out its digits.
+        magnitude = F.abs(text.try_cast("double"))
+        vanishing = F.when(magnitude < 0.1 ** (to_type.scale + 1), 0)
+        scaled = vanishing.when(magnitude <= _DECIMAL_LIMIT, rounded)
+        return plain.when(matches(text, self.decimal_pattern + _EXPONENT), scaled)
 
 
 # Numbers as programs write them: no padding, an optional sign, point and exponent.
 PLAIN_NUMBERS = NumberSyntax("[+-]?[0-9]+", r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)", exponents=True)
 
 # Numbers as the sales systems write them: padded with spaces, at most 18 digits before the point.
-SALES_NUMBERS = NumberSyntax("[+-]?[0-9]{1,18}", r"[+-]?[0-9]{1,18}(?:\.[0-9]+)?", padded=True)
+SALES_NUMBERS = NumberSyntax(" *[+-]?[0-9]{1,18} *", r" *[+-]?[0-9]{1,18}(?:\.[0-9]+)? *")
+
+
+def _shortest_whole_number(number: Column) -> Column:
+    """The decimal with the fewest significant digits that reads back as a large double.
+
+    A cast goes through the JVM's printed form, which before Java 19 has stray digits here: 2e23 prints as
+    1.9999999999999998E23. So the double's exact value is rebuilt from two halves that each fit a long, and is rounded
+    ever more finely until it reads back the same.
+    """
+    half = 2**40
+    exact = (number / half).cast("bigint").cast("decimal(15,0)") * half + (number % half).cast("bigint")
+
+    def rounded(zeros: Column) -> Column:
+        unit = F.pow(F.lit(10), zeros).cast("decimal(12,0)")
+        return F.bround(exact.cast("decimal(26,0)") / unit) * unit
+
+    candidates = F.transform(F.sequence(F.lit(11), F.lit(0)), rounded)
+    return F.filter(candidates, lambda candidate: candidate.cast("double") == number)[0]

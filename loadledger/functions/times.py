@@ -1,8 +1,11 @@
 """Dates and periods. All times are clock times without a zone, so the session's time zone never matters."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from loadledger.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loadledger.functions.columns import matches
 
 # month/day/year, as orders write their dates; the calendar has no year 0.
 _ORDER_DATE = "([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
@@ -13,25 +16,29 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def seconds(count: int) -> str:
+def clock_time(time: datetime) -> Column:
+    """A constant time without a zone. ``F.lit`` would read it in the zone of the machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def seconds(count: int) -> Column:
     """An interval to add to a time or subtract from it."""
-    return f"INTERVAL '{count}' SECOND"
+    return F.lit(timedelta(seconds=count))
 
 
-def period_start(time: str, length: int) -> str:
+def period_start(time: Column | str, length: int) -> Column:
     """The start of the period of ``length`` seconds, counted from 1970-01-01, that holds ``time``.
 
     Spark allows one such expression per ``select`` and drops the rows in which ``time`` is null.
     """
-    return f"window({time}, '{length} seconds').start"
+    return F.window(time, f"{length} seconds")["start"]
 
 
-def parse_order_date(text: str) -> str:
+def parse_order_date(text: Column) -> Column:
     """A real month/day/year date as a DATE, anything else as null."""
-    iso = f"regexp_replace({text}, {literal(_ORDER_DATE)}, '$3-$1-$2')"
-    return f"CASE WHEN {matches(text, _ORDER_DATE)} THEN try_cast({iso} AS DATE) END"
+    return F.when(matches(text, _ORDER_DATE), F.regexp_replace(text, _ORDER_DATE, "$3-$1-$2").try_cast("date"))
 
 
-def dashed_time(time: str) -> str:
+def dashed_time(time: Column) -> Column:
     """yyyy-MM-dd-HH-mm-ss. ``date_format`` would move a time that the session's zone skips in spring."""
-    return f"translate(substr(CAST({time} AS STRING), 1, 19), ' :', '--')"
+    return F.translate(time.cast("string").substr(1, 19), " :", "--")

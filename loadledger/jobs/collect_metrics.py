@@ -5,8 +5,8 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import literal, quote, quoted
 from loadledger.functions.times import dashed_time
 from loadledger.operators.metrics import COLLECTED, with_collected_values
 from loadledger.operators.workflows import UNMEASURED_JOBS, Workflows, look_up_jobs
@@ -17,9 +17,10 @@ from loadledger.warehouse.store import Store
 EXECUTION_TIME = "job_execution_time"
 
 # The columns that identify a measurement, in the order of the metrics table and in that of the CSV report.
-_RUN_COLUMNS = ("workflow_run_id", "workflow_name", "job_run_id", "job_name", "job_language", "source", "target")
-_TABLE_COLUMNS = (*_RUN_COLUMNS, "runtime_version", "number_of_workers", "worker_type", "number_of_rows", "number_of_columns")
-_REPORT_COLUMNS = (*_RUN_COLUMNS, "runtime_version", "worker_type", "number_of_workers", "number_of_rows", "number_of_columns")
+_RUN = ("workflow_run_id", "workflow_name", "job_run_id", "job_name", "job_language", "source", "target")
+_SIZE = ("number_of_rows", "number_of_columns")
+_TABLE_COLUMNS = (*_RUN, "runtime_version", "number_of_workers", "worker_type", *_SIZE)
+_REPORT_COLUMNS = (*_RUN, "runtime_version", "worker_type", "number_of_workers", *_SIZE)
 
 
 def collect_metrics(
@@ -34,20 +35,23 @@ def collect_metrics(
     One commit adds seven rows per job to the store's ``metrics`` table, and to ``skipped_jobs`` those whose run
     could not be found, with the reason. Collecting again adds the rows again. Returns one wide row per job.
     """
-    runs = workflows.workflow_runs.where("collected_at IS NOT NULL")
+    runs = workflows.workflow_runs.where(F.isnotnull("collected_at"))
     if workflow_run_id is not None:
-        runs = runs.where(f"workflow_run_id = {literal(workflow_run_id)}")
-    jobs = look_up_jobs(replace(workflows, workflow_runs=runs), excluded).selectExpr(
-        *_TABLE_COLUMNS, "collected_at", "execution_time", "status AS reason"
+        runs = runs.where(F.col("workflow_run_id") == workflow_run_id)
+    jobs = look_up_jobs(replace(workflows, workflow_runs=runs), excluded).select(
+        *_TABLE_COLUMNS,
+        "collected_at",
+        dashed_time(F.col("collected_at")).alias("execution_timestamp"),
+        F.col("execution_time").cast("double").alias(EXECUTION_TIME),
+        F.col("status").alias("reason"),
     )
     with store.transaction() as changes:
-        parts = changes.write_parts(jobs, "if(reason = 'ok', 'stage', 'skipped')", ["stage", "skipped"])
-        measured = with_collected_values(store.scan(parts["stage"]), points)
-        measured = materialize(measured.selectExpr("*", f"{dashed_time('collected_at')} AS execution_timestamp"), "metrics")
+        stage, skipped = changes.write_split(jobs, F.col("reason") == "ok")
+        measured = materialize(with_collected_values(store.scan(stage), points), "metrics")
         changes.append("metrics", changes.write(_long_form(measured)))
-        changes.append("skipped_jobs", parts["skipped"].select("workflow_run_id", "job_name", "job_run_id", "reason"))
-        changes.discard(parts["stage"])
-    return measured.selectExpr(*_REPORT_COLUMNS, *(metric.column for metric in COLLECTED), "execution_timestamp")
+        changes.append("skipped_jobs", skipped.select("workflow_run_id", "job_name", "job_run_id", "reason"))
+        changes.discard(stage)
+    return measured.select(*_REPORT_COLUMNS, *(metric.column for metric in COLLECTED), "execution_timestamp")
 
 
 def write_report(measured: DataFrame, folder: str, time: datetime) -> str:
@@ -58,10 +62,6 @@ def write_report(measured: DataFrame, folder: str, time: datetime) -> str:
 
 
 def _long_form(measured: DataFrame) -> DataFrame:
-    values = {metric.name: metric.column for metric in COLLECTED} | {EXECUTION_TIME: "double(execution_time)"}
-    identifiers = [*_TABLE_COLUMNS, "execution_timestamp"]
-    return (
-        measured.selectExpr(*identifiers, *(f"{value} AS {quote(name)}" for name, value in values.items()))
-        .unpivot(identifiers, quoted(values), "metric_name", "metric_value")
-        .selectExpr(*_TABLE_COLUMNS, "metric_name", "execution_timestamp", "metric_value")
-    )
+    values = [*(F.col(metric.column).alias(metric.name) for metric in COLLECTED), EXECUTION_TIME]
+    rows = measured.unpivot([*_TABLE_COLUMNS, "execution_timestamp"], values, "metric_name", "metric_value")
+    return rows.select(*_TABLE_COLUMNS, "metric_name", "execution_timestamp", "metric_value")

@@ -1,18 +1,20 @@
 """Write test data sets, and follow-up deliveries to them."""
 
 import json
-from collections.abc import Mapping
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import quoted
 from loadledger.functions.times import utc_now
-from loadledger.operators.generate import derive_changes, generate_rows
+from loadledger.operators.generate import ChangeShares, derive_changes, generate_rows
 from loadledger.schemas import TableDefinition, is_schema_code, schema_from_base64
 from loadledger.sources.files import read_back, write_files, write_if_absent
 from loadledger.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 _FEWEST_ROWS_PER_FILE = 10_000
 _MOST_ROWS_PER_FILE = 2_000_000
 
@@ -25,7 +27,9 @@ class Generated:
     rows: DataFrame
 
 
-def define_data(max_length: int, schema: str | None = None, columns: int | None = None, key_count: int = 1) -> TableDefinition:
+def define_data(
+    max_length: int, schema: str | None = None, columns: int | None = None, key_count: int = 1
+) -> TableDefinition:
     """Settle what to generate from a schema code, a base64-encoded JSON schema, or just a number of columns.
 
     A schema overrules a column count. From a count, the keys are whole numbers, half of the other columns are
@@ -64,7 +68,6 @@ def generate_data(
     schema = definition.source_schema
     written = write_if_absent(generate_rows(spark, definition, rows, file_count, seed), folder, file_format)
     if written:
-        parent, _, name = Folder(spark, folder).uri().rpartition("/")
         description = {
             "rows": rows,
             "columns": definition.target_ddl,
@@ -74,18 +77,20 @@ def generate_data(
             "seed": seed,
             "schema": schema.jsonValue(),
         }
-        Folder(spark, parent).create_text(f"README-{name}-{utc_now():%Y%m%d%H%M%S%f}.txt", json.dumps(description, indent=2))
+        parent, _, name = Folder(spark, folder).uri().rpartition("/")
+        readme = f"README-{name}-{utc_now():%Y%m%d%H%M%S%f}.txt"
+        Folder(spark, parent).create_text(readme, json.dumps(description, indent=2))
+        logger.info("generated %d rows in %s", rows, folder)
+    else:
+        logger.info("skipped generation: %s already holds data", folder)
     return Generated(written, read_back(spark, folder, file_format, schema))
 
 
 def deliver_changes(
-    delivered: DataFrame, definition: TableDefinition, folder: str, shares: Mapping[str, float] | None = None, seed: int = 0
+    delivered: DataFrame, definition: TableDefinition, folder: str, shares: ChangeShares | None = None, seed: int = 0
 ) -> DataFrame:
-    """Write a follow-up batch to ``folder`` as the next delivery, in Parquet, and return it with each ``action``.
-
-    ``shares`` may set ``update_share``, ``omit_share`` and ``insert_share``; each is a tenth by default.
-    """
-    changes = derive_changes(delivered, definition, seed=seed, **(shares or {}))
-    delivery = delivered.selectExpr("coalesce(max(delivery), 0) + 1").first()[0]
-    write_files(changes.selectExpr(*quoted(definition.names), f"{delivery} AS delivery"), folder, "parquet")
+    """Write a follow-up batch to ``folder`` as the next delivery, in Parquet, and return it with each ``action``."""
+    changes = derive_changes(delivered, definition, shares or ChangeShares(), seed)
+    last_delivery = delivered.agg(F.max("delivery")).first()[0] or 0
+    write_files(changes.drop("action").withColumn("delivery", F.lit(last_delivery + 1)), folder, "parquet")
     return changes

@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import IntegerType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.functions.numbers import PLAIN_NUMBERS
-from loadledger.functions.sql import exprs
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.metrics import BYTES_READ, RECORDS_READ
 from loadledger.operators.validation import validate
@@ -14,8 +13,9 @@ from loadledger.schemas import TableDefinition, schema_from_json
 from loadledger.sources.files import read_back, read_files, write_files
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.landing import Landing, locate
-from loadledger.sources.records import csv_by_position, json_by_name, json_documents, json_lines
-from loadledger.warehouse.history_table import HistoryTable
+from loadledger.sources.records import csv_by_position, json_documents, json_lines
+from loadledger.tally import Tally
+from loadledger.warehouse.history_table import HistoryTable, LogEntry
 from loadledger.warehouse.run_registry import JobRun, RunRegistry
 from loadledger.workload import LoadTest
 
@@ -43,56 +43,66 @@ def ingest(
 ) -> Ingested:
     """Run a test's load into its destination under ``output``, and record the run under its job's name.
 
-    ``test.folder`` is a path prefix within ``landing``, or a real folder if there is none; Parquet always comes
-    from a real path. The run goes to ``registry``, by default the one in ``output``.
+    ``test.folder`` is a path prefix within ``landing``, or a real folder if there is none. Parquet always comes from
+    a real path, and may number its deliveries in a ``delivery`` column. The run goes to ``registry``, by default the
+    one in ``output``.
     """
-    definition = test.definition
     with (registry or RunRegistry(spark, f"{output}/{RUNS_FOLDER}")).recording(run) as readings:
-        records, deliveries = read_records(spark, test.folder, test.file_format, definition, landing)
-        if test.route == "merge":
-            table = HistoryTable(spark, output, test.destination, definition)
-            entries = table.load(validate(records, definition), deliveries)
-            result = Ingested(sum(entry["rows_read"] for entry in entries), table.read())
-        else:
-            result = _copy(records, definition, f"{output}/{test.destination}", test.file_format)
+        load = _merge_test_data if test.route == "merge" else _copy_test_data
+        result = load(spark, test, output, landing)
         readings[RECORDS_READ] = result.records_read
         if landing is None:
             readings[BYTES_READ] = Folder(spark, test.folder).size()
     return result
 
 
-def copy_csv(spark: SparkSession, folder: str, schema_document: str, output: str, landing: Landing | None = None) -> Ingested:
+def copy_csv(
+    spark: SparkSession, folder: str, schema_document: str, output: str, landing: Landing | None = None
+) -> Ingested:
     """Read the CSV files in ``folder`` by a JSON schema document, count their rows, and copy them to ``output``."""
     definition = TableDefinition.from_schema(schema_from_json(schema_document))
-    records, _ = read_records(spark, folder, "csv", definition, landing)
-    return _copy(records, definition, output, "csv")
+    return _copy(csv_by_position(locate(spark, folder, "csv", landing), definition.names), definition, output, "csv")
 
 
-def load_documents(spark: SparkSession, folder: str, table: HistoryTable, landing: Landing | None = None) -> None:
+def load_documents(
+    spark: SparkSession, folder: str, table: HistoryTable, landing: Landing | None = None
+) -> list[LogEntry]:
     """Load the multi-line JSON documents in ``folder``, whose keys are exactly the table's column names."""
-    landing, prefix = locate(spark, folder, landing)
-    records = json_by_name(json_documents(landing.documents(prefix, ".json")), table.definition)
-    table.load(validate(records, table.definition), landing.files(prefix, ".json"))
+    documents, definition = locate(spark, folder, "json", landing), table.definition
+    return table.load_files(documents, lambda files: validate(json_documents(files, definition), definition))
+
+
+def _merge_test_data(spark: SparkSession, test: LoadTest, warehouse: str, landing: Landing | None) -> Ingested:
+    table = HistoryTable(spark, warehouse, test.destination, test.definition)
+    if test.file_format == "parquet":
+        entries = table.load(validate(_parquet_records(spark, test), table.definition))
+    else:
+        landed = locate(spark, test.folder, test.file_format, landing)
+        entries = table.load_files(landed, lambda files: validate(_text_records(files, test), table.definition))
+    return Ingested(sum(entry["rows_read"] for entry in entries), table.read())
+
+
+def _copy_test_data(spark: SparkSession, test: LoadTest, output: str, landing: Landing | None) -> Ingested:
+    if test.file_format == "parquet":
+        records = _parquet_records(spark, test)
+    else:
+        records = _text_records(locate(spark, test.folder, test.file_format, landing), test)
+    return _copy(records, test.definition, f"{output}/{test.destination}", test.file_format)
+
+
+def _parquet_records(spark: SparkSession, test: LoadTest) -> DataFrame:
+    return read_files(spark, test.folder, "parquet", test.definition.source_schema.add("delivery", "integer"))
 
 
-def read_records(
-    spark: SparkSession, folder: str, file_format: str, definition: TableDefinition, landing: Landing | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The records of a data set, and a table that names every delivery, also one whose files hold no record."""
-    if file_format == "parquet":
-        schema = definition.source_schema.add("delivery", IntegerType())
-        rows = read_files(spark, folder, file_format, schema)
-        return rows, rows
-    landing, prefix = locate(spark, folder, landing)
-    lines = landing.lines(prefix, f".{file_format}")
-    records = csv_by_position(lines, definition.names) if file_format == "csv" else json_by_name(json_lines(lines), definition)
-    return records, landing.files(prefix, f".{file_format}")
+def _text_records(files: Landing, test: LoadTest) -> DataFrame:
+    if test.file_format == "csv":
+        return csv_by_position(files, test.definition.names)
+    return json_lines(files, test.definition)
 
 
 def _copy(records: DataFrame, definition: TableDefinition, folder: str, file_format: str) -> Ingested:
     """Every record gives one row; a value that cannot be read as its column's type turns null."""
-    schema, counter = definition.source_schema, Observation()
+    schema, tally = definition.source_schema, Tally({"rows": F.count("*")})
     numbers = _JSON_NUMBERS if file_format == "json" else PLAIN_NUMBERS
-    rows = apply_mapping(records, mapping_from_schema(schema), numbers=numbers)
-    write_files(rows.observe(counter, *exprs("count(*) AS rows")), folder, file_format)
-    return Ingested(counter.get.get("rows", 0), read_back(records.sparkSession, folder, file_format, schema))
+    write_files(tally.watch(apply_mapping(records, mapping_from_schema(schema), numbers=numbers)), folder, file_format)
+    return Ingested(tally.results()["rows"], read_back(records.sparkSession, folder, file_format, schema))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loadledger.warehouse.history_table import HistoryTable
+from loadledger.warehouse.history_table import HistoryTable, LogEntry
 
 
 def merge_stage(
@@ -13,8 +13,7 @@ def merge_stage(
     *,
     delivery: int | None = None,
     undo_unfinished: bool = False,
-    on_duplicate_keys: str = "keep",
-) -> list[dict]:
+) -> list[LogEntry]:
     """Merge ``stage`` as the table's next batch, first adopting the exported history if the table is absent.
 
     ``undo_unfinished`` removes the traces of batches that the exported log never saw DONE. Given a ``delivery``
@@ -24,4 +23,4 @@ def merge_stage(
         table.adopt(exported_history, exported_log)
     if undo_unfinished:
         table.recover()
-    return table.merge(stage, delivery, on_duplicate_keys)
+    return table.merge(stage, delivery)

@@ -1,23 +1,20 @@
 """Run a whole performance test: generate its data, run each of its load jobs, and collect their metrics."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs, literal, literal_list
-from loadledger.functions.times import utc_now
+from loadledger.functions.times import clock_time, utc_now
 from loadledger.jobs.collect_metrics import collect_metrics
 from loadledger.jobs.generate import files_for, generate_data
 from loadledger.jobs.ingest import RUNS_FOLDER, ingest
-from loadledger.operators.run_times import CELLS
+from loadledger.operators.definitions import route, schema_problem
+from loadledger.operators.run_times import cells
 from loadledger.operators.skew import lookup
-from loadledger.operators.workflows import ROUTE, SCHEMA_PROBLEM, Workflows, with_test_columns, workflow_jobs
+from loadledger.operators.workflows import Workflows, with_test_columns, workflow_jobs
 from loadledger.warehouse.run_registry import JobRun, RunRegistry
 from loadledger.warehouse.store import Store
 from loadledger.workload import ROUTES, LoadTest
 
-_RUNNABLE = (
-    f"{SCHEMA_PROBLEM} IS NULL AND {ROUTE} IN ({literal_list(ROUTES.values())}) AND number_of_rows > 0 AND max_length > 0"
-)
-
 
 def run_performance_test(
     workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, workflow_run_id: str, root: str
@@ -27,33 +24,38 @@ def run_performance_test(
     Data that an earlier test generated is used again. The load jobs run one after the other, each into a target of
     its own, so that they neither compete for the cluster nor find their work already done.
     """
-    spark = workflow_runs.sparkSession
-    run = workflow_runs.where(f"workflow_run_id = {literal(workflow_run_id)}")
-    defined = with_test_columns(run).where(_RUNNABLE).select("workflow_name", "properties", "number_of_rows").first()
+    spark, is_this_run = workflow_runs.sparkSession, F.col("workflow_run_id") == workflow_run_id
+    run = workflow_runs.where(is_this_run)
+    defined = _runnable(run).select("workflow_name", "properties", "number_of_rows").first()
     if defined is None:
         raise ValueError(f"workflow run {workflow_run_id} does not define a test that can be run")
-    test = LoadTest.from_properties(defined.properties, f"{root}/landing")
-    file_count = files_for(spark, defined.number_of_rows)
-    generate_data(spark, defined.number_of_rows, test.definition, test.folder, file_count, test.file_format)
+    test, rows = LoadTest.from_properties(defined.properties, f"{root}/landing"), defined.number_of_rows
+    generate_data(spark, rows, test.definition, test.folder, files_for(spark, rows), test.file_format)
 
     registry = RunRegistry(spark, f"{root}/{RUNS_FOLDER}")
-    jobs = _load_jobs(workflow_nodes, job_defs).where(f"workflow_name = {literal(defined.workflow_name)}")
+    jobs = _load_jobs(workflow_nodes.where(F.col("workflow_name") == defined.workflow_name), job_defs)
     for job_name in sorted(job.job_name for job in jobs.collect()):
         job_run = JobRun(job_name, workflow_run_id)
         ingest(spark, test, f"{root}/output/{job_run.job_run_id}", job_run, registry=registry)
 
-    finished = registry.with_run_ids(run).selectExpr("* EXCEPT (collected_at)", f"{literal(utc_now())} AS collected_at")
+    finished = registry.with_run_ids(run).withColumn("collected_at", clock_time(utc_now()))
     store = Store(spark, f"{root}/metrics")
     collect_metrics(Workflows(finished, workflow_nodes, job_defs, registry.job_runs()), registry.metric_points(), store)
-    return store.read("metrics").where(f"workflow_run_id = {literal(workflow_run_id)}")
+    return store.read("metrics").where(is_this_run)
 
 
 def cheapest_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame) -> str | None:
     """The id of the runnable workflow run whose jobs load the fewest cells in all: a smoke test for a cluster."""
-    jobs = _load_jobs(workflow_nodes, job_defs).groupBy("workflow_name").agg(*exprs("count(*) AS jobs"))
-    runnable = lookup(with_test_columns(workflow_runs).where(_RUNNABLE), jobs, ["workflow_name"], "inner")
-    cost = f"coalesce(double({CELLS}) * jobs, double('Infinity'))"
-    return runnable.selectExpr(f"min(struct({cost}, workflow_run_id)).workflow_run_id").first()[0]
+    jobs = _load_jobs(workflow_nodes, job_defs).groupBy("workflow_name").count()
+    runnable = lookup(_runnable(workflow_runs), jobs, ["workflow_name"], "inner")
+    cost = cells().cast("double") * F.col("count")
+    cheapest = runnable.orderBy(cost.asc_nulls_last(), "workflow_run_id").select("workflow_run_id").first()
+    return None if cheapest is None else cheapest.workflow_run_id
+
+
+def _runnable(workflow_runs: DataFrame) -> DataFrame:
+    has_size = (F.col("number_of_rows") > 0) & (F.col("max_length") > 0)
+    return with_test_columns(workflow_runs).where(schema_problem().isNull() & route().isin(*ROUTES.values()) & has_size)
 
 
 def _load_jobs(workflow_nodes: DataFrame, job_defs: DataFrame) -> DataFrame:

@@ -9,46 +9,43 @@ from loadledger.functions.numbers import SALES_NUMBERS
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.sales import validate_feed
 from loadledger.operators.validation import REASONS, validate
-from loadledger.orders import ORDERS
 from loadledger.schemas import schema_from_json
 from loadledger.sources.files import check_format, read_back, read_files, write_files
 from loadledger.sources.landing import Landing, locate
-from loadledger.sources.records import csv_by_header, json_by_folded_name, json_documents
+from loadledger.sources.records import FIELD_COUNT, csv_by_header, json_documents_by_folded_name
 from loadledger.sources.tables import SCHEMAS
-from loadledger.warehouse.history_table import HistoryTable
+from loadledger.warehouse.history_table import HistoryTable, LogEntry
 
 
 def load_sales(
     spark: SparkSession,
     folder: str,
     file_format: str,
-    warehouse: str,
+    table: HistoryTable,
     landing: Landing | None = None,
     lenient: bool = False,
-    table_name: str | None = None,
-) -> HistoryTable:
-    """Load the deliveries in ``folder`` that are not DONE yet into ``SALES_<FORMAT>`` or the named table.
+) -> list[LogEntry]:
+    """Load the deliveries in ``folder`` that are not DONE yet into ``table``, a history table of orders.
 
     ``folder`` is a path prefix within ``landing``, or a real folder if there is none. Files and rows that the
     target cannot take go to the table's quarantine. A ``lenient`` load keeps rows with unreadable numbers or the
     wrong number of fields, with nulls in their place, and only rejects over-long text and files without order ids.
     """
     check_format(file_format)
-    table = HistoryTable(spark, warehouse, table_name or f"SALES_{file_format.upper()}", ORDERS)
-    reasons = ["too_long"] if lenient else REASONS
+    orders = table.definition
+    reasons, tolerated_defects = (["too_long"], [FIELD_COUNT]) if lenient else (REASONS, [])
     if file_format == "parquet":
         feed = read_files(spark, folder, file_format, StructType.fromDDL(SCHEMAS["order_feed"]))
-        table.load(validate_feed(feed, reasons))
-        return table
+        return table.load(validate_feed(feed, orders, reasons))
 
-    landing, prefix = locate(spark, folder, landing)
-    if file_format == "csv":
-        records = csv_by_header(landing.lines(prefix, ".csv"), {name: name for name in ORDERS.names}, ORDERS.keys)
-    else:
-        records = json_by_folded_name(json_documents(landing.documents(prefix, ".json")), ORDERS.names)
-    validated = validate(records, ORDERS, SALES_NUMBERS, reasons, tolerated_defects=["field_count"] if lenient else [])
-    table.load(validated, landing.files(prefix, f".{file_format}"))
-    return table
+    def read(files: Landing) -> DataFrame:
+        if file_format == "csv":
+            records = csv_by_header(files, {name: name for name in orders.names}, required=orders.keys)
+        else:
+            records = json_documents_by_folded_name(files, orders.names)
+        return validate(records, orders, SALES_NUMBERS, reasons, tolerated_defects)
+
+    return table.load_files(locate(spark, folder, file_format, landing), read)
 
 
 def export_sales(feed: DataFrame, schema_document: str, folder: str, folder_keys: Sequence[str] = ()) -> DataFrame:
@@ -58,5 +55,6 @@ def export_sales(feed: DataFrame, schema_document: str, folder: str, folder_keys
     ``folder_keys`` reads back as null.
     """
     schema = schema_from_json(schema_document)
-    write_files(apply_mapping(feed, mapping_from_schema(schema), numbers=SALES_NUMBERS), folder, "json", folder_keys=folder_keys)
+    typed = apply_mapping(feed, mapping_from_schema(schema), numbers=SALES_NUMBERS)
+    write_files(typed, folder, "json", folder_keys=folder_keys)
     return read_back(feed.sparkSession, folder, "json", schema).to(schema.toNullable())

@@ -1,8 +1,8 @@
 """Split a data set into the rows that its target would take and those that it would not."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import quoted
 from loadledger.operators.validation import list_violations, validate
 from loadledger.schemas import TableDefinition
 from loadledger.warehouse.store import Store
@@ -22,23 +22,23 @@ def screen_records(records: DataFrame, definition: TableDefinition, store: Store
     """
     if on_bad not in BAD_RECORD_MODES:
         raise ValueError(f"on_bad is {on_bad!r}; expected one of {BAD_RECORD_MODES}")
-    rows = validate(records, definition).selectExpr("delivery", *quoted(definition.names), "rejection")
-    verdict = "'good'" if on_bad == "null" else "if(rejection IS NULL, 'good', 'bad')"
+    typed = ("delivery", *definition.names)
     with store.transaction() as changes:
-        parts = changes.write_parts(rows, verdict, ["good", "bad"])
-        changes.append("good", parts["good"].select("delivery", *definition.names))
+        good, bad = changes.write_split(validate(records, definition), F.isnull("rejection"))
+        if on_bad == "fail" and bad.folders:
+            raise BadRecordError(f"malformed records, such as {store.scan(bad).first().rejection.asDict()}")
+        changes.append("good", good.select(*typed))
         if on_bad == "quarantine":
-            changes.append("quarantine", parts["bad"].select("delivery", "rejection"))
-        elif on_bad == "fail" and parts["bad"].folders:
-            raise BadRecordError(f"malformed records, such as {store.scan(parts['bad']).first().rejection.asDict()}")
+            changes.append("quarantine", bad.select("delivery", "rejection"))
+        elif on_bad == "null":
+            changes.append("good", bad.select(*typed))
         else:
-            changes.discard(parts["bad"])
+            changes.discard(bad)
 
 
 def enforce_constraints(rows: DataFrame, definition: TableDefinition, store: Store) -> None:
     """Add each row, unchanged, to either the store's ``good`` table or, with its ``violations``, to ``bad``."""
-    checked = list_violations(rows, definition)
     with store.transaction() as changes:
-        parts = changes.write_parts(checked, "if(violations IS NULL, 'good', 'bad')", ["good", "bad"])
-        changes.append("good", parts["good"].select(*rows.columns))
-        changes.append("bad", parts["bad"])
+        good, bad = changes.write_split(list_violations(rows, definition), F.isnull("violations"))
+        changes.append("good", good.select(*rows.columns))
+        changes.append("bad", bad)

@@ -3,17 +3,17 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs, literal
-from loadledger.functions.times import period_start
+from loadledger.functions.columns import null
+from loadledger.functions.times import clock_time, period_start
 from loadledger.operators.skew import lookup
 
 INITIALIZED = "INITIALIZED"
 DONE = "DONE"
 LOG_COLUMNS = ("tablename", "batch_id", "batch_ts", "start_ts", "end_ts", "batch_status")
 
-IS_DONE = f"batch_status = '{DONE}'"
 _HOUR = 3600
 
 
@@ -24,47 +24,52 @@ class LogPosition(NamedTuple):
     last_done: int
 
 
+def is_done() -> Column:
+    """Whether an entry's load has finished."""
+    return F.col("batch_status") == DONE
+
+
 def log_position(log: DataFrame, table: str) -> LogPosition:
     """How far the loads of one table have come."""
-    highest = exprs("coalesce(max(batch_id), 0)", f"coalesce(max(if({IS_DONE}, batch_id, NULL)), 0)")
-    return LogPosition(*log.where(f"tablename = {literal(table)}").agg(*highest).first())
+    entries = log.where(F.col("tablename") == table)
+    last_batch, last_done = entries.agg(F.max("batch_id"), F.max(F.when(is_done(), F.col("batch_id")))).first()
+    return LogPosition(last_batch or 0, last_done or 0)
 
 
 def last_done_by(log: DataFrame, table: str, time: datetime) -> int | None:
     """The highest batch of a table that had finished by ``time``."""
-    finished = log.where(f"tablename = {literal(table)} AND {IS_DONE} AND end_ts <= {literal(time)}")
-    return finished.selectExpr("max(batch_id)").first()[0]
+    finished = log.where((F.col("tablename") == table) & is_done() & (F.col("end_ts") <= clock_time(time)))
+    return finished.agg(F.max("batch_id")).first()[0]
 
 
 def next_entries(log: DataFrame, tables: DataFrame, time: datetime) -> DataFrame:
     """A new INITIALIZED entry, with the next batch id, for each distinct ``tablename`` in ``tables``."""
-    highest = log.groupBy("tablename").agg(*exprs("max(batch_id) AS batch_id"))
+    highest = log.groupBy("tablename").agg(F.max("batch_id").alias("batch_id"))
     return (
         tables.select("tablename")
         .distinct()
         .join(highest, "tablename", "left")
-        .selectExpr(
+        .select(
             "tablename",
-            "coalesce(batch_id, 0) + 1 AS batch_id",
-            f"{literal(time)} AS batch_ts",
-            f"{literal(time)} AS start_ts",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS end_ts",
-            f"'{INITIALIZED}' AS batch_status",
+            (F.zeroifnull("batch_id") + 1).alias("batch_id"),
+            clock_time(time).alias("batch_ts"),
+            clock_time(time).alias("start_ts"),
+            null("timestamp_ntz").alias("end_ts"),
+            F.lit(INITIALIZED).alias("batch_status"),
         )
     )
 
 
 def close_latest_entries(log: DataFrame, time: datetime) -> DataFrame:
     """The whole log, with every entry of each table's highest INITIALIZED batch marked DONE at ``time``."""
-    latest = log.where(f"batch_status = '{INITIALIZED}'").groupBy("tablename").agg(*exprs("max(batch_id) AS latest"))
-    return lookup(log, latest, ["tablename"]).selectExpr(
-        "tablename",
-        "batch_id",
-        "batch_ts",
-        "start_ts",
-        f"if(batch_id = latest, {literal(time)}, end_ts) AS end_ts",
-        f"if(batch_id = latest, '{DONE}', batch_status) AS batch_status",
-    )
+    unfinished = log.where(F.col("batch_status") == INITIALIZED)
+    latest = unfinished.groupBy("tablename").agg(F.max("batch_id").alias("latest"))
+    closes = F.col("batch_id") == F.col("latest")
+    closed = {
+        "end_ts": F.when(closes, clock_time(time)).otherwise(F.col("end_ts")),
+        "batch_status": F.when(closes, DONE).otherwise(F.col("batch_status")),
+    }
+    return lookup(log, latest, ["tablename"]).withColumns(closed).select(*LOG_COLUMNS)
 
 
 def audit_log(log: DataFrame) -> DataFrame:
@@ -72,16 +77,14 @@ def audit_log(log: DataFrame) -> DataFrame:
     entries = log.select(*LOG_COLUMNS).distinct()
     tables = (
         entries.groupBy("tablename", "batch_id")
-        .agg(*exprs("count(*) AS attempts", f"bool_or({IS_DONE}) AS done"))
+        .agg(F.count("*").alias("attempts"), F.bool_or(is_done()).alias("done"))
         .groupBy("tablename")
         .agg(
-            *exprs(
-                "sum(attempts) AS entries",
-                "max(if(done, batch_id, NULL)) AS last_done",
-                "count_if(NOT done) AS stuck_batches",
-                "count_if(attempts > 1) AS reused_ids",
-                "max(batch_id) - min(batch_id) + 1 - count(*) AS skipped_ids",
-            )
+            F.sum("attempts").alias("entries"),
+            F.max(F.when(F.col("done"), F.col("batch_id"))).alias("last_done"),
+            F.count_if(~F.col("done")).alias("stuck_batches"),
+            F.count_if(F.col("attempts") > 1).alias("reused_ids"),
+            (F.max("batch_id") - F.min("batch_id") - F.count("*") + 1).alias("skipped_ids"),
         )
     )
     return tables.join(_count_overlaps(entries), "tablename")
@@ -93,20 +96,25 @@ def _count_overlaps(entries: DataFrame) -> DataFrame:
     The latest earlier end is found within each hour and, from one row per hour, across hours, so that a busy
     table's entries are never sorted in one task.
     """
+
+    def latest_earlier_end(order: str, *within: str) -> Column:
+        earlier = Window.partitionBy("tablename", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("end_ts").over(earlier)
+
     starts = (
-        entries.selectExpr("*", f"{period_start('start_ts', _HOUR)} AS hour")
+        entries.withColumn("hour", period_start("start_ts", _HOUR))
         .groupBy("tablename", "hour", "start_ts")
-        .agg(*exprs("count(*) AS attempts", "max(end_ts) AS end_ts"))
+        .agg(F.count("*").alias("attempts"), F.max("end_ts").alias("end_ts"))
     )
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     hours = (
         starts.groupBy("tablename", "hour")
-        .agg(*exprs("max(end_ts) AS end_ts"))
-        .selectExpr("tablename", "hour", f"max(end_ts) OVER (PARTITION BY tablename ORDER BY hour {before}) AS carried")
+        .agg(F.max("end_ts").alias("end_ts"))
+        .select("tablename", "hour", latest_earlier_end("hour").alias("before_hour"))
     )
+    overlaps = F.greatest("before_hour", "within_hour") > F.col("start_ts")
     return (
-        starts.selectExpr("*", f"max(end_ts) OVER (PARTITION BY tablename, hour ORDER BY start_ts {before}) AS running")
+        starts.withColumn("within_hour", latest_earlier_end("start_ts", "hour"))
         .join(hours, ["tablename", "hour"])
         .groupBy("tablename")
-        .agg(*exprs("sum(if(greatest(carried, running) > start_ts, attempts, 0)) AS overlapping_entries"))
+        .agg(F.sum(F.when(overlaps, F.col("attempts")).otherwise(0)).alias("overlapping_entries"))
     )

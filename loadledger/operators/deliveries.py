@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from loadledger.functions.digest import DIGEST
-from loadledger.functions.sql import exprs, first_label, name_list, quoted
-from loadledger.operators.merge import has_key, with_digest
+from loadledger.functions.columns import first_label
+from loadledger.functions.digest import DIGEST, DIGEST_LENGTH
+from loadledger.operators.versions import has_key, with_digest
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys on several rows of one delivery: how many rows, how many distinct contents, and whether they conflict."""
     return (
         rows.where(has_key(keys))
-        .groupBy(*quoted(rows.columns))
-        .agg(*exprs("count(*) AS _copies"))
-        .groupBy("delivery", *quoted(keys))
-        .agg(*exprs("sum(_copies) AS row_count", "count(*) AS variants", "count(*) > 1 AS conflicting"))
-        .where("row_count > 1")
+        .groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy("delivery", *keys)
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
+        .where(F.col("row_count") > 1)
+        .withColumn("conflicting", F.col("variants") > 1)
     )
 
 
@@ -25,26 +27,26 @@ def compare_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say of each key in each delivery whether it is ``new``, ``unchanged``, ``reverted`` or ``changed``.
 
     What is compared is the set of contents sent for the key. That set can be of any size, so it is folded into
-    its size and a 128-bit fingerprint, and the window sees one small row per delivery.
+    a 128-bit fingerprint, and the windows see one small row per delivery.
     """
     contents = [name for name in rows.columns if name not in (*keys, "delivery")]
-    image = f"struct(count(*), bit_xor(xxhash64(left({DIGEST}, 32))), bit_xor(xxhash64(right({DIGEST}, 32)))) AS _image"
-    in_order = f"PARTITION BY {name_list(keys)} ORDER BY delivery"
-    earlier_images = f"collect_list(_image) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    status = first_label(
-        [
-            ("new", "previous_delivery IS NULL"),
-            ("unchanged", "_image = try_element_at(_earlier, -1)"),
-            ("reverted", "array_contains(_earlier, _image)"),
-        ],
-        otherwise="changed",
-    )
+    half = DIGEST_LENGTH // 2
+    fingerprint = F.array([F.bit_xor(F.xxhash64(F.substring(DIGEST, start, half))) for start in (1, 1 + half)])
+    earlier = {
+        "previous_delivery": F.lag("delivery").over(Window.partitionBy(*keys).orderBy("delivery")),
+        "_last_alike": F.lag("delivery").over(Window.partitionBy(*keys, "_fingerprint").orderBy("delivery")),
+    }
+    statuses = {
+        "new": F.isnull("previous_delivery"),
+        "unchanged": F.col("_last_alike") == F.col("previous_delivery"),
+        "reverted": F.isnotnull("_last_alike"),
+    }
     return (
         with_digest(rows.where(has_key(keys)), contents or keys)
-        .select("delivery", *quoted(keys), DIGEST)
+        .select("delivery", *keys, DIGEST)
         .distinct()
-        .groupBy("delivery", *quoted(keys))
-        .agg(*exprs(image))
-        .selectExpr("*", f"lag(delivery) OVER ({in_order}) AS previous_delivery", f"{earlier_images} AS _earlier")
-        .selectExpr("delivery", *quoted(keys), "previous_delivery", f"{status} AS status")
+        .groupBy("delivery", *keys)
+        .agg(fingerprint.alias("_fingerprint"))
+        .withColumns(earlier)
+        .select("delivery", *keys, "previous_delivery", first_label(statuses, "changed").alias("status"))
     )

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs, literal, name_list, quote
-from loadledger.operators.merge import IS_OPEN, content_columns, has_key
+from loadledger.functions.columns import column
+from loadledger.operators.versions import content_columns, has_key, is_open
 
 # Sketches of 2**14 and 2**18 buckets have standard errors of 0.8% and 0.2%.
 _PROFILE_BITS = 14
@@ -14,20 +15,8 @@ _MERGE_BITS = 18
 
 def profile_text_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per group and column: exact row, null and empty counts, the longest value, and estimated distinct values."""
-    profiles = []
-    for name in columns:
-        value = quote(name)
-        # A sketch skips empty text, which is a value here, so that one is counted apart.
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({value}, {_PROFILE_BITS})) + least(count_if({value} = ''), 1)"
-        profiles.append(
-            f"struct({literal(name)} AS column_name, count(*) AS row_count, count(*) - count({value}) AS null_count, "
-            f"count_if({value} = '') AS empty_count, max(length({value})) AS max_length, {distinct} AS approx_distinct)"
-        )
-    return (
-        rows.groupBy(quote(group))
-        .agg(*exprs(f"array({', '.join(profiles)}) AS _profiles"))
-        .selectExpr(quote(group), "inline(_profiles)")
-    )
+    profiles = rows.groupBy(group).agg(F.array([_profile(name) for name in columns]).alias("_profiles"))
+    return profiles.select(group, F.inline("_profiles"))
 
 
 def estimate_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,21 +24,40 @@ def estimate_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) ->
 
     Nothing is joined. What is new is what the stage adds to the open versions' distinct count.
     """
-    # The hash skips nulls, so each value is followed by whether it is one.
-    content = ", ".join(f"{quote(name)}, {quote(name)} IS NULL" for name in content_columns(stage))
-    hashes = [f"xxhash64({name_list(keys)}) AS key", f"xxhash64({content}) AS content"]
-    staged = stage.where(has_key(keys)).selectExpr(*hashes, "true AS staged")
-    current = history.where(f"{IS_OPEN} AND {has_key(keys)}").selectExpr(*hashes, "false AS staged")
-
-    def distinct(value: str, among: str = "true") -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({value}, {_MERGE_BITS}) FILTER (WHERE {among}))"
-
+    columns = content_columns(stage)
+    # The hash skips nulls, so it is also told where they are.
+    hashes = F.xxhash64(*keys).alias("key"), F.xxhash64(*columns, *map(F.isnull, columns)).alias("content")
+    both = (
+        stage.where(has_key(keys))
+        .select(*hashes, F.lit(True).alias("staged"))
+        .union(history.where(is_open() & has_key(keys)).select(*hashes, F.lit(False)))
+    )
+    staged, key, content = F.col("staged"), F.col("key"), F.col("content")
     estimates = {
-        "staged_keys": distinct("key", "staged"),
-        "new_keys": f"{distinct('key')} - {distinct('key', 'NOT staged')}",
-        "new_contents": f"{distinct('content')} - {distinct('content', 'NOT staged')}",
+        "staged_keys": _distinct(F.when(staged, key), _MERGE_BITS),
+        "new_keys": _distinct(key, _MERGE_BITS) - _distinct(F.when(~staged, key), _MERGE_BITS),
+        "new_contents": _distinct(content, _MERGE_BITS) - _distinct(F.when(~staged, content), _MERGE_BITS),
     }
-    return staged.union(current).agg(
-        *exprs("count_if(staged) AS staged_rows", "count_if(NOT staged) AS open_versions"),
-        *exprs(*(f"greatest(0, least({value}, count_if(staged))) AS {name}" for name, value in estimates.items())),
+    return both.agg(
+        F.count_if(staged).alias("staged_rows"),
+        F.count_if(~staged).alias("open_versions"),
+        *(F.greatest(F.lit(0), F.least(value, F.count_if(staged))).alias(name) for name, value in estimates.items()),
     )
+
+
+def _profile(name: str) -> Column:
+    value = column(name)
+    empty = F.count_if(value == "")
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(value)).alias("null_count"),
+        empty.alias("empty_count"),
+        F.max(F.length(value)).alias("max_length"),
+        # A sketch skips empty text, which is a value here, so that one is counted apart.
+        (_distinct(value, _PROFILE_BITS) + F.least(empty, F.lit(1))).alias("approx_distinct"),
+    )
+
+
+def _distinct(value: Column, bits: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))

@@ -1,14 +1,17 @@
 """Test data. Every value is a hash of its place and a seed, so retried tasks and any partitioning give equal rows."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs, first_label, name_list, quote, quoted
-from loadledger.operators.merge import has_key
+from loadledger.functions.columns import first_label, named
+from loadledger.operators.versions import has_key
 from loadledger.schemas import Field, TableDefinition
 from loadledger.session import materialize
+from loadledger.tally import Tally
 
 DEFAULT_TEXT_LENGTH = 64
 _HEX_DIGITS_PER_HASH = 16
@@ -17,110 +20,122 @@ _LARGEST_LONG = 2**63 - 1
 _DRAWS = 10**9
 
 
+@dataclass(frozen=True)
+class ChangeShares:
+    """How much of a data set a follow-up batch updates, omits and adds, as shares of its keys."""
+
+    update: float = 0.1
+    omit: float = 0.1
+    insert: float = 0.1
+
+    def __post_init__(self) -> None:
+        if min(self.update, self.omit, self.insert) < 0 or self.update + self.omit > 1:
+            raise ValueError("shares cannot be negative, and no more than all keys can be updated or omitted")
+
+
 def generate_rows(
     spark: SparkSession, definition: TableDefinition, rows: int, partitions: int = 1, seed: int = 0
 ) -> DataFrame:
     """Exactly ``rows`` rows without nulls. The first key column that is able to counts them from 1."""
     if rows < 0 or partitions < 1:
         raise ValueError(f"cannot generate {rows} rows in {partitions} partitions")
-    values = _random_values(definition, "id", seed)
+    row_number = F.col("id")
+    values = _random_values(definition, row_number, seed)
     if definition.keys:
-        counters = {field.name: _counter(field, rows) for field in definition.fields}
-        counting = next((key for key in definition.keys if counters[key]), None)
-        if counting is None:
+        counters = [field for field in definition.fields if field.name in definition.keys and _can_count(field, rows)]
+        if not counters:
             raise ValueError(f"no column of the key {definition.keys} can take {rows} different values")
-        values[counting] = counters[counting]
-    return spark.range(1, rows + 1, 1, partitions).selectExpr(*_named(values))
+        counter = counters[0]
+        count = row_number.cast(counter.source_type)
+        values[counter.name] = F.conv(count, 10, 36) if counter.kind == "string" else count
+    return spark.range(1, rows + 1, 1, partitions).select(named(values))
 
 
-def derive_changes(
-    delivered: DataFrame,
-    definition: TableDefinition,
-    update_share: float = 0.1,
-    omit_share: float = 0.1,
-    insert_share: float = 0.1,
-    seed: int = 0,
-) -> DataFrame:
+def derive_changes(delivered: DataFrame, definition: TableDefinition, shares: ChangeShares, seed: int = 0) -> DataFrame:
     """A follow-up batch to the latest delivered row of every key, each row marked with its ``action``.
 
     Keys are drawn by hash to ``keep``, to ``update`` in their first text column, or to be left out. Each ``insert``
     has a number in the first key column that no delivered row has.
     """
-    if min(update_share, omit_share, insert_share) < 0 or update_share + omit_share > 1:
-        raise ValueError("shares cannot be negative, and no more than all keys can be updated or omitted")
     keys = definition.keys
     others = [field for field in definition.fields if field.name not in keys]
     text = next((field for field in others if field.kind == "string"), None)
     if text is None or not keys or definition.fields[definition.names.index(keys[0])].kind != "long":
         raise ValueError("changes need a whole number as first key column and a text column outside the key")
 
-    latest = f"max(struct(delivery, {name_list(field.name for field in others)})) AS _latest"
-    base = delivered.where(has_key(keys)).groupBy(*quoted(keys)).agg(*exprs(latest)).select(*quoted(keys), "_latest.*")
-    base = materialize(base, "change-base")
+    latest = F.max(F.struct("delivery", *(field.name for field in others))).alias("_latest")
+    base = delivered.where(has_key(keys)).groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    tally = Tally({"keys": F.count("*")})
+    base = materialize(tally.watch(base), "change-base")
 
-    draw = f"pmod(xxhash64({name_list(keys)}, {seed}L), {_DRAWS})"
-    bounds = {"update": update_share, "omit": update_share + omit_share}
-    action = first_label([(name, f"{draw} < {round(share * _DRAWS)}") for name, share in bounds.items()], "keep")
-    old_text = quote(text.name)
-    new_text = f"if(startswith({old_text}, 'u'), 'v', 'u') || hex(xxhash64({name_list(keys)}, {old_text}, {seed}L))"
-    updated = f"if(action = 'update', left({new_text}, {text.max_length or DEFAULT_TEXT_LENGTH}), {old_text})"
+    key_hash, old_text = F.xxhash64(*keys, F.lit(seed)), F.col(text.name)
+    draw = F.pmod(key_hash, F.lit(_DRAWS)) / _DRAWS
+    action = first_label({"update": draw < shares.update, "omit": draw < shares.update + shares.omit}, "keep")
+    other_initial = F.when(old_text.startswith("u"), "v").otherwise("u")
+    new_text = F.concat(other_initial, F.hex(F.xxhash64(key_hash, old_text))).substr(1, _text_length(text))
     followed = (
-        base.selectExpr("*", f"{action} AS action")
-        .where("action != 'omit'")
-        .selectExpr(*_named({name: quote(name) for name in definition.names} | {text.name: updated}), "action")
+        base.withColumn("action", action)
+        .where(F.col("action") != "omit")
+        .withColumn(text.name, F.when(F.col("action") == "update", new_text).otherwise(old_text))
+        .select(*definition.names, "action")
     )
 
-    inserts = math.floor(base.count() * Fraction(str(insert_share)))
-    new_number = f"id + {_first_unused(delivered, keys[0], inserts)}L"
-    values = _random_values(definition, new_number, seed) | {keys[0]: new_number}
-    return followed.union(delivered.sparkSession.range(inserts).selectExpr(*_named(values), "'insert' AS action"))
+    count = math.floor(tally.results()["keys"] * Fraction(str(shares.insert)))
+    new_number = F.col("id") + _first_unused(delivered, keys[0], count)
+    values = _random_values(definition, new_number, seed) | {keys[0]: new_number, "action": F.lit("insert")}
+    return followed.union(delivered.sparkSession.range(count).select(named(values)))
 
 
-def _first_unused(rows: DataFrame, column: str, count: int) -> int:
-    """The first of ``count`` consecutive numbers that ``column`` never holds: above its maximum if there is room."""
-    highest = rows.selectExpr(f"coalesce(max({quote(column)}), 0)").first()[0]
+def _first_unused(rows: DataFrame, name: str, count: int) -> int:
+    """The first of ``count`` consecutive numbers that a column never holds: above its maximum if there is room."""
+    highest = rows.agg(F.max(name)).first()[0] or 0
     if highest + count <= _LARGEST_LONG:
         return min(highest + 1, _LARGEST_LONG)
-    used = rows.where(f"{quote(column)} >= 0").selectExpr(f"{quote(column)} DIV {count} AS block").distinct()
-    following = used.where(f"block < {_LARGEST_LONG // count - 1}").selectExpr("block + 1")
+    number, block = F.col(name), F.col("block")
+    used = rows.where(number >= 0).select((number - number % count).alias("block")).distinct()
+    following = used.where(block <= _LARGEST_LONG - 2 * count).select(block + count)
     free = rows.sparkSession.range(1).toDF("block").union(following).join(used, "block", "left_anti")
-    block = free.selectExpr("min(block)").first()[0]
-    if block is None:
-        raise ValueError(f"{column} leaves no room for {count} consecutive new numbers")
-    return block * count
-
-
-def _random_values(definition: TableDefinition, row_number: str, seed: int) -> dict[str, str]:
-    values = {}
-    for position, field in enumerate(definition.fields):
-        place = f"{row_number}, {position}, {seed}L"
-        if field.kind == "string":
-            values[field.name] = _random_text(place, DEFAULT_TEXT_LENGTH if field.max_length is None else field.max_length)
-        else:
-            values[field.name] = {
-                "long": f"pmod(xxhash64({place}), {_DRAWS})",
-                "double": f"(xxhash64({place}) % {_DRAWS}) / 1e4D",
-                "boolean": f"xxhash64({place}) < 0",
-            }[field.kind]
-    return values
-
-
-def _random_text(place: str, max_length: int) -> str:
-    if max_length < 1:
-        raise ValueError("generated text needs room for at least one character")
-    needed = math.ceil(max_length / _HEX_DIGITS_PER_HASH)
-    blocks = ", ".join(f"hex(xxhash64({place}, {block}))" for block in range(min(needed, _HASHES_PER_TEXT)))
-    digits = f"repeat(concat({blocks}), {math.ceil(needed / _HASHES_PER_TEXT)})"
-    return f"left({digits}, 1 + CAST(pmod(xxhash64({place}), {max_length}) AS INT))"
+    first = free.agg(F.min(block)).first()[0]
+    if first is None:
+        raise ValueError(f"{name} leaves no room for {count} consecutive new numbers")
+    return first
 
 
-def _counter(field: Field, rows: int) -> str | None:
-    """The row number as a value of the field, or None if the field cannot tell that many rows apart."""
-    if field.kind == "string":
-        fits = field.max_length is None or rows < 36 ** min(field.max_length, 13)
-        return "conv(CAST(id AS STRING), 10, 36)" if fits else None
-    return {"long": "id", "double": "CAST(id AS DOUBLE)"}.get(field.kind)
+def _random_values(definition: TableDefinition, row_number: Column, seed: int) -> dict[str, Column]:
+    return {
+        field.name: _random_value(field, F.xxhash64(row_number, F.lit(position), F.lit(seed)))
+        for position, field in enumerate(definition.fields)
+    }
+
 
+def _random_value(field: Field, draw: Column) -> Column:
+    match field.kind:
+        case "long":
+            return F.pmod(draw, F.lit(_DRAWS))
+        case "double":
+            return draw % _DRAWS / 1e4
+        case "boolean":
+            return draw < 0
+        case _:
+            return _random_text(draw, _text_length(field))
 
-def _named(values: dict[str, str]) -> list[str]:
-    return [f"{value} AS {quote(name)}" for name, value in values.items()]
+
+def _random_text(draw: Column, max_length: int) -> Column:
+    """One to ``max_length`` hex digits. Very long text repeats its first digits rather than hash ever more."""
+    hashes = math.ceil(max_length / _HEX_DIGITS_PER_HASH)
+    blocks = [F.hex(F.xxhash64(draw, F.lit(block))) for block in range(min(hashes, _HASHES_PER_TEXT))]
+    digits = F.repeat(F.concat(*blocks), math.ceil(hashes / _HASHES_PER_TEXT))
+    return F.left(digits, F.pmod(draw, F.lit(max_length)).cast("int") + 1)
+
+
+def _text_length(field: Field) -> int:
+    if field.max_length is not None and field.max_length < 1:
+        raise ValueError("generated text needs room for at least one character")
+    return field.max_length or DEFAULT_TEXT_LENGTH
+
+
+def _can_count(field: Field, rows: int) -> bool:
+    """Whether a field can tell ``rows`` rows apart. Text counts in base 36, where 13 digits hold any long."""
+    if field.kind == "string":
+        return rows < 36 ** min(_text_length(field), 13)
+    return field.kind != "boolean"

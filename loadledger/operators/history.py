@@ -6,29 +6,17 @@ never larger than the number of batches, however many versions a key has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs, literal, name_list, quote, quoted
-from loadledger.operators.merge import IS_OPEN, OPEN, content_columns, has_key
+from loadledger.functions.columns import first_label
 from loadledger.operators.skew import lookup
-
-HOLDS_SOMETIME = "batchid_in <= batchid_out"
-
-# A version's two events: the batch that opened it and, unless it is open, the batch that closed it.
-_EVENTS = (
-    "inline(slice(array(struct(batchid_in AS batch_id, true AS _opens), "
-    f"struct(batchid_out + 1 AS batch_id, false AS _opens)), 1, if({IS_OPEN}, 1, 2)))"
-)
-
-
-def valid_in(batch_id: int) -> str:
-    """Whether a version held once the given batch was done."""
-    return f"batchid_in <= {batch_id} AND batchid_out >= {batch_id}"
+from loadledger.operators.versions import OPEN, content_columns, ever_valid, has_key, is_open, valid_in
 
 
 def current_versions(history: DataFrame) -> DataFrame:
     """The versions that no batch has closed."""
-    return history.where(IS_OPEN)
+    return history.where(is_open())
 
 
 def as_of_batch(history: DataFrame, batch_id: int) -> DataFrame:
@@ -36,13 +24,17 @@ def as_of_batch(history: DataFrame, batch_id: int) -> DataFrame:
     return history.where(valid_in(batch_id))
 
 
+def latest_batch(history: DataFrame) -> int:
+    """The highest batch that opened or closed a version; 0 for an empty history."""
+    closed_by = F.when(~is_open(), F.col("batchid_out") + 1)
+    return history.agg(F.max(F.greatest("batchid_in", closed_by))).first()[0] or 0
+
+
 def roll_back(history: DataFrame, batch_id: int) -> DataFrame:
     """Undo all later batches: drop the versions they opened and reopen those they closed."""
-    return history.where(f"batchid_in <= {batch_id}").selectExpr(
-        "batchid_in",
-        f"if(batchid_out >= {batch_id}, {OPEN}L, batchid_out) AS batchid_out",
-        "* EXCEPT (batchid_in, batchid_out)",
-    )
+    last = F.col("batchid_out")
+    reopened = F.when(last >= batch_id, OPEN).otherwise(last)
+    return history.where(F.col("batchid_in") <= batch_id).withColumn("batchid_out", reopened)
 
 
 def change_feed(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,57 +42,68 @@ def change_feed(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A batch that both closes and opens versions of a key updates it; otherwise it inserts or deletes.
     """
-    columns = quoted(content_columns(history))
-    events = history.selectExpr(_EVENTS, *columns)
+    events = _events(history)
     updates = (
         events.where(has_key(keys))
-        .groupBy(*quoted(keys), "batch_id")
-        .agg(*exprs("min(_opens) != max(_opens) AS _updated"))
+        .groupBy(*keys, "batch_id")
+        .agg((F.min("_opens") != F.max("_opens")).alias("_updated"))
         .where("_updated")
     )
-    change_type = "if(_updated, if(_opens, 'update_new', 'update_old'), if(_opens, 'insert', 'delete'))"
-    return lookup(events, updates, [*keys, "batch_id"]).selectExpr("batch_id", f"{change_type} AS change_type", *columns)
+    opens, updated = F.col("_opens"), F.col("_updated")
+    change_type = first_label({"update_new": updated & opens, "update_old": updated, "insert": opens}, "delete")
+    return lookup(events, updates, [*keys, "batch_id"]).select(
+        "batch_id", change_type.alias("change_type"), *content_columns(history)
+    )
 
 
 def field_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per field that a batch changed, with both values as text.
 
     Only a batch that replaces exactly one distinct version of a key by exactly one is unambiguous enough to count.
+    That is so when the least and the greatest version on each side are the same, which takes no list of versions.
     """
     fields = [name for name in content_columns(history) if name not in keys]
-    sides = {"old": "NOT _opens", "new": "_opens"}
-    bounds = [f"{end}(if({side}, _version, NULL)) AS {end}_{age}" for age, side in sides.items() for end in ("min", "max")]
-    differences = ", ".join(
-        f"CASE WHEN NOT min_old.{quote(name)} <=> min_new.{quote(name)} THEN struct({literal(name)} AS field_name, "
-        f"CAST(min_old.{quote(name)} AS STRING) AS old_value, CAST(min_new.{quote(name)} AS STRING) AS new_value) END"
-        for name in fields
-    )
+    version = F.struct("batchid_in", "batchid_out", *fields)
+    old, new = F.when(~F.col("_opens"), F.col("_version")), F.when(F.col("_opens"), F.col("_version"))
+    unambiguous = (F.min(old) == F.max(old)) & (F.min(new) == F.max(new))
     return (
-        history.where(has_key(keys))
-        .selectExpr(*quoted(keys), _EVENTS, f"struct(batchid_in, batchid_out, {name_list(fields)}) AS _version")
-        .groupBy(*quoted(keys), "batch_id")
-        .agg(*exprs(*bounds))
-        .where("min_old = max_old AND min_new = max_new")
-        .selectExpr(*quoted(keys), "batch_id", f"inline(array_compact(array({differences})))")
+        _events(history.where(has_key(keys)).withColumn("_version", version))
+        .groupBy(*keys, "batch_id")
+        .agg(F.min(old).alias("_old"), F.min(new).alias("_new"), unambiguous.alias("_unambiguous"))
+        .where("_unambiguous")
+        .select(*keys, "batch_id", F.inline(F.array_compact(F.array([_difference(name) for name in fields]))))
     )
 
 
 def compact(history: DataFrame) -> DataFrame:
     """Join versions of equal content whose batches overlap or touch, counting them in ``versions_joined``."""
     columns = content_columns(history)
-    return join_ranges(history, columns).selectExpr("batchid_in", "batchid_out", *quoted(columns), "versions_joined")
+    return join_ranges(history, columns).select("batchid_in", "batchid_out", *columns, "versions_joined")
 
 
 def join_ranges(history: DataFrame, group: Sequence[str]) -> DataFrame:
     """The longest unbroken batch ranges that each group's versions cover."""
-    in_order = f"PARTITION BY {name_list(group)} ORDER BY batchid_in"
-    reach = f"max(batchid_out) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    first, in_order = F.col("batchid_in"), Window.partitionBy(*group).orderBy("batchid_in")
+    reach = F.max("batchid_out").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        history.where(HOLDS_SOMETIME)
-        .groupBy(*quoted(group), "batchid_in")
-        .agg(*exprs("max(batchid_out) AS batchid_out", "count(*) AS _versions"))
-        .selectExpr("*", f"if(batchid_in - 1 <= {reach}, NULL, batchid_in) AS _range_start")
-        .selectExpr("* EXCEPT (batchid_in, _range_start)", f"max(_range_start) OVER ({in_order}) AS batchid_in")
-        .groupBy(*quoted(group), "batchid_in")
-        .agg(*exprs("max(batchid_out) AS batchid_out", "sum(_versions) AS versions_joined"))
+        history.where(ever_valid())
+        .groupBy(*group, "batchid_in")
+        .agg(F.max("batchid_out").alias("batchid_out"), F.count("*").alias("_versions"))
+        .withColumn("_range_start", F.when(first - 1 <= reach, None).otherwise(first))
+        .withColumn("batchid_in", F.max("_range_start").over(in_order))
+        .groupBy(*group, "batchid_in")
+        .agg(F.max("batchid_out").alias("batchid_out"), F.sum("_versions").alias("versions_joined"))
     )
+
+
+def _events(history: DataFrame) -> DataFrame:
+    """A row for the batch that ``_opens`` each version and, unless it is open, one for the batch that closed it."""
+    opens = F.explode(F.when(is_open(), F.lit([True])).otherwise(F.lit([True, False])))
+    batch_id = F.when(F.col("_opens"), F.col("batchid_in")).otherwise(F.col("batchid_out") + 1)
+    return history.withColumn("_opens", opens).withColumn("batch_id", batch_id)
+
+
+def _difference(name: str) -> Column:
+    old, new = F.col(f"_old.{name}"), F.col(f"_new.{name}")
+    values = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+    return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("field_name"), *values))

@@ -2,43 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs, name_list, quote, quoted
-from loadledger.operators.history import HOLDS_SOMETIME, join_ranges
-from loadledger.operators.merge import IS_OPEN, has_key
-
-# A range adds to a running total in its first batch and takes the same away after its last.
-_STEPS = "inline(array(struct(batchid_in AS batch_id, 1 AS step), struct(batchid_out + 1 AS batch_id, -1 AS step)))"
+from loadledger.functions.columns import any_of, named
+from loadledger.operators.history import join_ranges
+from loadledger.operators.versions import ever_valid, has_key, is_open
 
 
 def batch_totals(history: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Per batch: the versions it opened and closed, and the versions, keys and ``amount`` valid after it.
 
-    No version is expanded into the batches it covers. The totals are running sums over one row per batch.
+    No version is expanded into the batches it covers. A range adds to the totals in its first batch and takes the
+    same away after its last, so the totals are running sums, and their window sees just one row per batch.
     """
-    version_steps = (
-        history.groupBy("batchid_in", "batchid_out")
-        .agg(*exprs("count(*) AS versions", f"sum({quote(amount)}) AS amount"))
-        .selectExpr("*", _STEPS)
-        .selectExpr(
-            "batch_id",
-            "if(step = 1, versions, 0) AS opened",
-            f"if(step = -1 AND NOT {IS_OPEN}, versions, 0) AS closed",
-            f"if({HOLDS_SOMETIME}, step * versions, 0) AS versions",
-            f"if({HOLDS_SOMETIME}, if(step = 1, amount, 0 - amount), NULL) AS amount",
-        )
+    ranges = history.groupBy("batchid_in", "batchid_out").agg(
+        F.count("*").alias("versions"), F.sum(amount).alias("amount")
+    )
+    begins, versions, total = F.col("sign") > 0, F.col("versions"), F.col("amount")
+    version_steps = _range_ends(ranges).select(
+        "batch_id",
+        F.when(begins, versions).alias("opened"),
+        F.when(~begins & ~is_open(), versions).alias("closed"),
+        F.when(ever_valid(), F.col("sign") * versions).alias("versions"),
+        F.when(ever_valid(), F.when(begins, total).otherwise(0 - total)).alias("amount"),
     )
-    key_steps = join_ranges(history.where(has_key(keys)), keys).selectExpr(_STEPS).withColumnRenamed("step", "keys")
-    running = ("versions", "keys", "amount")
+    key_ranges = join_ranges(history.where(has_key(keys)), keys)
+    key_steps = _range_ends(key_ranges).select("batch_id", F.col("sign").alias("keys"))
+
+    running, so_far = ("versions", "keys", "amount"), Window.orderBy("batch_id")
     return (
         version_steps.unionByName(key_steps, allowMissingColumns=True)
         .groupBy("batch_id")
-        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("opened", "closed", *running))))
-        .selectExpr(
-            "batch_id", "opened", "closed", *(f"sum({name}) OVER (ORDER BY batch_id) AS valid_{name}" for name in running)
-        )
-        .where("opened + closed > 0")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("opened", "closed", *running)))
+        .select("batch_id", "opened", "closed", *(F.sum(name).over(so_far).alias(f"valid_{name}") for name in running))
+        .where(F.col("opened") + F.col("closed") > 0)
     )
 
 
@@ -49,33 +47,35 @@ def integrity_findings(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     starts = (
         history.where(has_key(keys))
-        .groupBy(*quoted(keys), "batchid_in")
+        .groupBy(*keys, "batchid_in")
         .agg(
-            *exprs(
-                "count(*) AS versions",
-                f"count_if({IS_OPEN}) AS open_versions",
-                f"count_if({HOLDS_SOMETIME}) AS _covering",
-                f"max(if({HOLDS_SOMETIME}, batchid_out, NULL)) AS _last",
-            )
+            F.count("*").alias("versions"),
+            F.count_if(is_open()).alias("open_versions"),
+            F.count_if(ever_valid()).alias("_covering"),
+            F.max(F.when(ever_valid(), F.col("batchid_out"))).alias("_last"),
         )
     )
-    in_order = f"PARTITION BY {name_list(keys)} ORDER BY batchid_in"
-    overlaps = "_covering > 1 OR _reach >= batchid_in OR _next_start <= _last"
+    first, covering, reach = F.col("batchid_in"), F.col("_covering"), F.col("_reach")
+    in_order = Window.partitionBy(*keys).orderBy("batchid_in")
+    neighbours = {
+        "_reach": F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        "_next_start": F.expr("lead(if(_covering > 0, batchid_in, NULL)) IGNORE NULLS").over(in_order),
+    }
+    overlaps = (covering > 1) | (reach >= first) | (F.col("_next_start") <= F.col("_last"))
+    faults = {
+        "inverted_versions": F.sum(F.col("versions") - covering),
+        "overlapping_versions": F.sum(F.when(overlaps, covering).otherwise(0)),
+        "uncovered_batches": F.sum(F.when((covering > 0) & (reach < first), first - reach - 1).otherwise(0)),
+    }
     return (
-        starts.selectExpr(
-            "*",
-            f"max(_last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _reach",
-            f"lead(if(_covering > 0, batchid_in, NULL)) IGNORE NULLS OVER ({in_order}) AS _next_start",
-        )
-        .groupBy(*quoted(keys))
-        .agg(
-            *exprs(
-                "sum(versions) AS versions",
-                "sum(open_versions) AS open_versions",
-                "sum(versions - _covering) AS inverted_versions",
-                f"sum(if({overlaps}, _covering, 0)) AS overlapping_versions",
-                "sum(if(_covering > 0 AND _reach < batchid_in, batchid_in - _reach - 1, 0)) AS uncovered_batches",
-            )
-        )
-        .where("open_versions != 1 OR inverted_versions > 0 OR overlapping_versions > 0 OR uncovered_batches > 0")
+        starts.withColumns(neighbours)
+        .groupBy(*keys)
+        .agg(F.sum("versions").alias("versions"), F.sum("open_versions").alias("open_versions"), *named(faults))
+        .where((F.col("open_versions") != 1) | any_of(F.col(name) > 0 for name in faults))
     )
+
+
+def _range_ends(ranges: DataFrame) -> DataFrame:
+    """Each range twice: with ``sign`` 1 at its first batch, and with -1 at the batch after its last."""
+    batch_id = F.when(F.col("sign") > 0, F.col("batchid_in")).otherwise(F.col("batchid_out") + 1)
+    return ranges.withColumn("sign", F.explode(F.lit([1, -1]))).withColumn("batch_id", batch_id)

@@ -1,94 +1,89 @@
 """Checks on the landing store that find what a load would silently lose, before it runs."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loadledger.functions import json_text
-from loadledger.functions.csv_text import first_line, split_lines
+from loadledger.functions.columns import any_of, first_label, holds
+from loadledger.functions.csv_text import first_line, split_fields, split_lines
 from loadledger.functions.names import fold_name, fold_names
-from loadledger.functions.sql import exprs, first_label, literal, literal_list, quote, quoted
-from loadledger.operators.skew import spread
-from loadledger.sources.records import header_names
+from loadledger.sources.landing import Landing
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """Files, bytes and non-empty lines per top folder, format and delivery."""
-    formats = [(name, f"endswith(file_path, '.{name}')") for name in ("csv", "json")]
-    return (
-        files.selectExpr(
-            "if(contains(file_path, '/'), substring_index(file_path, '/', 1), '') AS folder",
-            f"{first_label(formats, otherwise='unsupported')} AS file_format",
-            "delivery",
-            "modified_at",
-            "CAST(octet_length(file_text) AS BIGINT) AS bytes",
-            f"size(array_remove({split_lines('file_text')}, '')) AS lines",
-        )
-        .groupBy("folder", "file_format", "delivery")
-        .agg(
-            *exprs(
-                "count(*) AS file_count",
-                "count_if(bytes = 0) AS empty_files",
-                "sum(bytes) AS total_bytes",
-                "max(bytes) AS largest_bytes",
-                "sum(lines) AS line_count",
-                "max(modified_at) AS last_modified",
-            )
-        )
+    path, size = F.col("file_path"), F.octet_length("file_text").cast("bigint")
+    folder = F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise("")
+    file_format = first_label({name: path.endswith(f".{name}") for name in ("csv", "json")}, "unsupported")
+    return files.groupBy(folder.alias("folder"), file_format.alias("file_format"), "delivery").agg(
+        F.count("*").alias("file_count"),
+        F.count_if(size == 0).alias("empty_files"),
+        F.sum(size).alias("total_bytes"),
+        F.max(size).alias("largest_bytes"),
+        F.sum(F.size(F.array_remove(split_lines(F.col("file_text")), ""))).alias("line_count"),
+        F.max("modified_at").alias("last_modified"),
     )
 
 
-def check_headers(files: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Compare each CSV file's header with the names ``expected`` under its path prefix."""
-    by_prefix = " ".join(
-        f"WHEN startswith(file_path, {literal(prefix)}) THEN array({literal_list(fold_name(name) for name in names)})"
-        for prefix, names in expected.items()
-    )
-    found = fold_names(header_names("header"), [name for names in expected.values() for name in names])
-    status = first_label(
-        [
-            ("empty", "header_fields = 0"),
-            ("no_header", "missing_columns = size(expected)"),
-            ("ok", "found = expected"),
-            ("reordered", "missing_columns = 0 AND header_fields = size(expected)"),
-        ],
-        otherwise="mismatch",
-    )
+def check_headers(files: DataFrame, expected_names: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Compare each CSV file's header with the names expected under its path prefix.
+
+    ``status`` is ``empty``, ``no_header`` if no expected name is there, ``ok``, ``reordered`` or ``mismatch``.
+    """
+    path, expected, found = F.col("file_path"), F.col("expected"), F.col("found")
+    by_prefix = [
+        F.when(path.startswith(prefix), F.lit([fold_name(name) for name in names]))
+        for prefix, names in expected_names.items()
+    ]
+    every_name = [name for names in expected_names.values() for name in names]
+    counts = {
+        "header_fields": F.size(found),
+        "missing_columns": F.size(F.array_except(expected, found)),
+        "unknown_fields": F.size(F.filter(found, lambda name: ~holds(F.array_contains(expected, name)))),
+    }
+    statuses = {
+        "empty": F.col("header_fields") == 0,
+        "no_header": F.col("missing_columns") == F.size(expected),
+        "ok": found == expected,
+        "reordered": (F.col("missing_columns") == 0) & (F.col("header_fields") == F.size(expected)),
+    }
     return (
-        files.selectExpr("file_path", "file_text", f"CASE {by_prefix} END AS expected")
-        .where("endswith(file_path, '.csv') AND expected IS NOT NULL")
-        .selectExpr("file_path", "expected", f"{first_line('file_text')} AS header")
-        .selectExpr("file_path", "expected", f"coalesce({found}, array()) AS found")
-        .selectExpr(
-            "*",
-            "size(found) AS header_fields",
-            "size(array_except(expected, found)) AS missing_columns",
-            "size(filter(found, name -> NOT array_contains(expected, name))) AS unknown_fields",
-        )
-        .selectExpr("file_path", "header_fields", "missing_columns", "unknown_fields", f"{status} AS status")
+        files.where(path.endswith(".csv") & any_of(path.startswith(prefix) for prefix in expected_names))
+        .withColumns({"expected": F.coalesce(*by_prefix), "header": first_line(F.col("file_text"))})
+        .withColumn("found", F.coalesce(fold_names(split_fields(F.col("header")), every_name), F.array()))
+        .withColumns(counts)
+        .select("file_path", *counts, first_label(statuses, "mismatch").alias("status"))
     )
 
 
-def check_json(files: DataFrame, lines_prefix: str) -> DataFrame:
-    """Count each JSON file's records and unreadable units: its lines under ``lines_prefix``, else the whole file."""
-    as_lines = f"startswith(file_path, {literal(lines_prefix)})"
+def check_json(landing: Landing, lines_prefix: str) -> DataFrame:
+    """Count each JSON file's records and unreadable units: its lines under ``lines_prefix``, else the whole file.
 
-    def record_counts(units: str, allow_array: bool) -> str:
-        filled = f"filter({units}, unit -> {json_text.has_content('unit')})"
-        return f"transform({filled}, unit -> array_size({json_text.parse_objects('unit', allow_array)}))"
+    ``status`` is ``empty`` without units, ``ok``, ``malformed`` if no unit can be read, or ``damaged``.
+    """
 
-    counts = f"if({as_lines}, {record_counts(split_lines('file_text'), False)}, {record_counts('array(file_text)', True)})"
-    status = first_label([("empty", "units = 0"), ("ok", "bad_units = 0"), ("malformed", "bad_units = units")], "damaged")
-    return (
-        spread(files.where("endswith(file_path, '.json')"), "file_path")
-        .selectExpr("file_path", f"if({as_lines}, 'lines', 'document') AS layout", f"{counts} AS counts")
-        .selectExpr(
-            "*",
-            "size(counts) AS units",
-            "aggregate(counts, 0L, (total, count) -> total + coalesce(count, 0)) AS records",
-            "CAST(size(filter(counts, count -> count IS NULL)) AS BIGINT) AS bad_units",
-        )
-        .selectExpr("file_path", "layout", "records", "bad_units", f"{status} AS status")
+    def units(rows: DataFrame, text: Column, allow_array: bool) -> DataFrame:
+        records = F.array_size(json_text.parse_objects(text, allow_array=allow_array))
+        return rows.select("file_path", json_text.has_content(text).alias("is_unit"), records.alias("records"))
+
+    landing, by_line = landing.select(suffix=".json"), F.col("file_path").startswith(lines_prefix)
+    counted = (
+        units(landing.where(by_line).lines(), F.col("line"), allow_array=False)
+        .union(units(landing.where(~by_line).files(), F.col("file_text"), allow_array=True))
+        .unionByName(landing.where(by_line).files().select("file_path"), allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(F.count_if("is_unit").alias("units"), F.count("records").alias("good"), F.sum("records").alias("records"))
+    )
+    good, bad = F.col("good"), F.col("units") - F.col("good")
+    return counted.select(
+        "file_path",
+        F.when(by_line, "lines").otherwise("document").alias("layout"),
+        F.zeroifnull("records").alias("records"),
+        bad.alias("bad_units"),
+        first_label({"empty": F.col("units") == 0, "ok": bad == 0, "malformed": good == 0}, "damaged").alias("status"),
     )
 
 
@@ -98,33 +93,36 @@ def count_differences(copies: Mapping[str, DataFrame]) -> DataFrame:
     Empty text counts as null and -0.0 as 0.0, since not every format can tell them apart.
     """
     first = next(iter(copies.values()))
-    forms = {"string": "nullif({}, '')", "double": "{} + 0D"}
-    values = [f"{forms.get(kind, '{}').format(quote(name))} AS {quote(name)}" for name, kind in first.dtypes]
-    tagged = [rows.selectExpr(*values, f"{number} AS _copy") for number, rows in enumerate(copies.values())]
-    everything = tagged[0]
-    for rows in tagged[1:]:
-        everything = everything.union(rows)
-    counts = quoted(f"{name}_rows" for name in copies)
+    comparable = {name: F.nullif(F.col(name), F.lit("")) for name, kind in first.dtypes if kind == "string"}
+    comparable |= {name: F.col(name) + 0.0 for name, kind in first.dtypes if kind == "double"}
+    tagged = (rows.withColumn("_copy", F.lit(name)) for name, rows in copies.items())
+    counts = [F.col(f"{name}_rows") for name in copies]
     return (
-        everything.groupBy(*quoted(first.columns))
-        .agg(*exprs(*(f"count_if(_copy = {number}) AS {count}" for number, count in enumerate(counts))))
-        .where(" OR ".join(f"{count} != {counts[0]}" for count in counts[1:]))
+        reduce(DataFrame.unionByName, tagged)
+        .withColumns(comparable)
+        .groupBy(first.columns)
+        .agg(*(F.count_if(F.col("_copy") == name).alias(f"{name}_rows") for name in copies))
+        .where(any_of(count != counts[0] for count in counts[1:]))
     )
 
 
 def reconcile_notices(notices: DataFrame, files: DataFrame) -> DataFrame:
     """Per path: whether it is ``announced``, ``unannounced`` or ``missing``, and how often notices named it."""
     announced = (
-        notices.where("file_location IS NOT NULL")
-        .groupBy(*exprs("file_location AS file_path"))
-        .agg(*exprs("count(DISTINCT message_id) AS messages", "count(*) AS notices", "min(sent_at) AS first_sent_at"))
+        notices.where(F.isnotnull("file_location"))
+        .groupBy(F.col("file_location").alias("file_path"))
+        .agg(
+            F.count_distinct("message_id").alias("messages"),
+            F.count("*").alias("notices"),
+            F.min("sent_at").alias("first_sent_at"),
+        )
     )
-    status = first_label([("unannounced", "messages IS NULL"), ("missing", "landed IS NULL")], otherwise="announced")
-    return announced.join(files.selectExpr("file_path", "modified_at", "true AS landed"), "file_path", "full").selectExpr(
+    landed = files.select("file_path", "modified_at", F.lit(True).alias("landed"))
+    return announced.join(landed, "file_path", "full").select(
         "file_path",
-        f"{status} AS status",
-        "coalesce(messages, 0) AS messages",
-        "coalesce(notices - messages, 0) AS redeliveries",
+        first_label({"unannounced": F.isnull("messages"), "missing": F.isnull("landed")}, "announced").alias("status"),
+        F.zeroifnull("messages").alias("messages"),
+        F.zeroifnull(F.col("notices") - F.col("messages")).alias("redeliveries"),
         "first_sent_at",
         "modified_at",
     )

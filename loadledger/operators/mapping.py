@@ -3,26 +3,27 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DecimalType, DoubleType, LongType, StringType, StructType
 
+from loadledger.functions.columns import any_of, column, null
 from loadledger.functions.names import fold_name
-from loadledger.functions.numbers import DECIMAL, PLAIN_NUMBERS, NumberSyntax, parse_boolean, round_double
-from loadledger.functions.sql import quote, quoted
-from loadledger.schemas import STORED_TYPES, TableDefinition
+from loadledger.functions.numbers import PLAIN_NUMBERS, NumberSyntax, parse_boolean, round_double
+from loadledger.schemas import WHOLE_NUMBER, TableDefinition
 
 
 class ColumnMapping(NamedTuple):
-    """Take the column ``source`` as ``target``, converted to the Spark SQL type ``data_type``."""
+    """Take the column ``source`` as ``target``, converted to ``data_type``."""
 
     source: str
     target: str
-    data_type: str = "string"
+    data_type: DataType = StringType()
 
 
 def mapping_from_schema(schema: StructType) -> list[ColumnMapping]:
     """The mapping that keeps a schema's columns under their names and gives them its types."""
-    return [ColumnMapping(column.name, column.name, column.dataType.simpleString()) for column in schema]
+    return [ColumnMapping(field.name, field.name, field.dataType) for field in schema]
 
 
 def apply_mapping(
@@ -41,34 +42,33 @@ def apply_mapping(
     if missing not in ("null", "error"):
         raise ValueError(f"missing is {missing!r}; expected 'null' or 'error'")
     spell = str if case_sensitive else str.lower
-    available = rows.dtypes
-    columns = quoted(keep)
+    columns = [column(name) for name in keep]
     for source, target, data_type in mappings:
-        found = [(name, kind) for name, kind in available if spell(name) == spell(source)]
+        found = [field for field in rows.schema if spell(field.name) == spell(source)]
         if len(found) > 1:
-            raise ValueError(f"column {source} is ambiguous: {[name for name, _ in found]}")
+            raise ValueError(f"column {source} is ambiguous: {[field.name for field in found]}")
         if not found and missing == "error":
             raise ValueError(f"column {source} is missing")
-        value = convert(quote(found[0][0]), found[0][1], data_type, numbers) if found else f"CAST(NULL AS {data_type})"
-        columns.append(f"{value} AS {quote(target)}")
-    return rows.selectExpr(*columns)
-
-
-def convert(value: str, from_type: str, to_type: str, numbers: NumberSyntax = PLAIN_NUMBERS) -> str:
-    """An expression for ``value`` in another type; null where it is unreadable or does not fit."""
-    from_type, to_type = from_type.upper(), to_type.upper()
-    if from_type == to_type:
-        return value
-    conversions = {
-        ("STRING", "BIGINT"): numbers.long,
-        ("STRING", "LONG"): numbers.long,
-        ("STRING", "DOUBLE"): numbers.double,
-        ("STRING", DECIMAL): numbers.decimal,
-        ("STRING", "BOOLEAN"): parse_boolean,
-        ("DOUBLE", DECIMAL): round_double,
-    }
-    conversion = conversions.get((from_type, to_type))
-    return conversion(value) if conversion else f"try_cast({value} AS {to_type})"
+        value = convert(column(found[0].name), found[0].dataType, data_type, numbers) if found else null(data_type)
+        columns.append(value.alias(target))
+    return rows.select(columns)
+
+
+def convert(value: Column, from_type: DataType, to_type: DataType, numbers: NumberSyntax = PLAIN_NUMBERS) -> Column:
+    """``value`` in another type; null where it is unreadable or does not fit."""
+    match from_type, to_type:
+        case StringType(), LongType():
+            return numbers.long(value)
+        case StringType(), DoubleType():
+            return numbers.double(value)
+        case StringType(), DecimalType():
+            return numbers.decimal(value, to_type)
+        case StringType(), BooleanType():
+            return parse_boolean(value)
+        case DoubleType(), DecimalType():
+            return round_double(value, to_type)
+        case _:
+            return value if from_type == to_type else value.try_cast(to_type)
 
 
 def normalise_names(rows: DataFrame) -> DataFrame:
@@ -79,25 +79,19 @@ def normalise_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def coerce_to_target(rows: DataFrame, definition: TableDefinition, whole_numbers: bool = False) -> DataFrame:
-    """Give the defined number columns the warehouse's decimal types, and flag rows where one did not fit.
-
-    ``whole_numbers`` rounds fractions away, for targets that declare their money columns without decimal places.
-    """
-    whole = "DECIMAL(38,0)"
-    targets = {"long": whole, "double": whole if whole_numbers else STORED_TYPES["double"]}
-    types = dict(rows.dtypes)
-    numbers = {field.name: targets[field.kind] for field in definition.fields if field.kind in targets}
-    coerced = {name: quote(f"coerced {name}") for name in numbers}
-    lost = [f"({quote(name)} IS NOT NULL AND {coerced[name]} IS NULL)" for name in numbers]
-    return rows.selectExpr(
-        "*", *(f"{convert(quote(name), types[name], target)} AS {coerced[name]}" for name, target in numbers.items())
-    ).selectExpr(
-        *(f"{coerced.get(name, quote(name))} AS {quote(name)}" for name in types),
-        f"{' OR '.join(lost) or 'false'} AS number_lost",
-    )
+def coerce_to_target(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Give the defined number columns the warehouse's decimal types; ``number_lost`` says that one did not fit."""
+    numbers = {
+        field.name: WHOLE_NUMBER if field.kind == "long" else field.stored_type
+        for field in definition.fields
+        if field.kind in ("long", "double")
+    }
+    coerced = {name: convert(F.col(name), rows.schema[name].dataType, target) for name, target in numbers.items()}
+    given = {f"_had_{name}": F.isnotnull(name) for name in numbers}
+    lost = any_of(F.col(had) & F.isnull(name) for had, name in zip(given, numbers, strict=True))
+    return rows.withColumns(given).withColumns(coerced).withColumn("number_lost", lost).drop(*given)
 
 
 def empty_like(rows: DataFrame) -> DataFrame:
     """A table with the same columns and no rows."""
-    return rows.where("false")
+    return rows.where(F.lit(False))

@@ -1,6 +1,6 @@
 """The change-detecting merge of staged batches into a history of row versions.
 
-A version holds from batch ``batchid_in`` through ``batchid_out``, which is ``OPEN`` while it is current. Batch b
+Batch b
 
 1. closes, with ``batchid_out = b - 1``, every open version that differs from some batch row with its key;
 2. then inserts every batch row, repeats included, that equals no version that is still open.
@@ -13,107 +13,87 @@ other, so the work stays linear however often a key repeats.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadledger.functions.digest import DIGEST, row_digest
-from loadledger.functions.sql import exprs, first_label, quote, quoted
+from loadledger.functions.columns import any_of, first_label, holds
+from loadledger.functions.digest import DIGEST
 from loadledger.operators.skew import lookup
-
-# The batchid_out of a version that no batch has closed yet.
-OPEN = 999999999
-IS_OPEN = f"batchid_out = {OPEN}"
-_IS_LIVE = f"{IS_OPEN} AND {DIGEST} IS NOT NULL"
-_VERSION_COLUMNS = ("batchid_in", "batchid_out", DIGEST)
+from loadledger.operators.versions import content_columns, has_key, is_live, is_open, with_digest
 
 # Stands in for the digest of a key that one batch sends with several contents; it differs from every digest.
-_CONFLICT = "'conflict'"
-
-
-def content_columns(rows: DataFrame) -> list[str]:
-    """The columns of a stage or history that hold data rather than versioning."""
-    return [name for name in rows.columns if name not in _VERSION_COLUMNS]
-
-
-def has_key(keys: Sequence[str]) -> str:
-    """Whether no key column is null. An empty list of keys is refused."""
-    if not keys:
-        raise ValueError("at least one key column is needed")
-    return " AND ".join(f"{quote(key)} IS NOT NULL" for key in keys)
-
+_CONFLICT = "conflict"
 
-def with_digest(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Add the digest of ``columns``, by default of all content columns."""
-    schema = rows.schema
-    return rows.selectExpr("*", f"{row_digest(schema[name] for name in columns or content_columns(rows))} AS {DIGEST}")
-
-
-def refresh_digests(history: DataFrame) -> DataFrame:
-    """Replace the digests that another system left on open versions with ours. A missing one stays missing."""
-    schema = history.schema
-    digest = row_digest(schema[name] for name in content_columns(history))
-    return history.selectExpr(f"* EXCEPT ({DIGEST})", f"if({_IS_LIVE}, {digest}, {DIGEST}) AS {DIGEST}")
 
+def merge_batches(
+    history: DataFrame, stage: DataFrame, keys: Sequence[str], batch_ids: range, few_keys_staged: bool = False
+) -> DataFrame:
+    """The history after merging ``batch_ids`` one after the other, computed in a single pass.
 
-def merge_batches(history: DataFrame, stage: DataFrame, keys: Sequence[str], batch_ids: Sequence[int]) -> DataFrame:
-    """The history after merging the ascending ``batch_ids`` one after the other, computed in a single pass.
+    ``stage`` holds the batches' rows as the open versions that they would become. After any batch, the open contents
+    of a key that it sent are exactly those that it sent. So a row is closed by the first later batch that sends its
+    key with anything else, and a batch's rows are skipped exactly when they all repeat one content of the key's
+    previous sending. The live versions count as sent just before the first batch.
 
-    ``stage`` has each row's digest and, in ``batchid_in``, its batch. After any batch, the open contents of a key
-    are exactly those that the batch sent for it. So a row is closed by the first later batch that sends its key
-    with anything else, and a batch's rows are skipped exactly when they all repeat a row of the key's previous
-    sending. The history's full rows are shuffled at most once, and not at all if the stage is small.
+    Full rows are shuffled at most once, and not at all if few keys are sent again. With ``few_keys_staged`` the
+    history is first narrowed to the staged keys, which pays when it is much larger than the stage.
     """
-    columns = quoted(content_columns(history))
-    sent = _sent_contents(stage, keys, batch_ids)
-    old = history.selectExpr("*", f"if({_IS_LIVE}, {batch_ids[0] - 1}L, NULL) AS _since")
-    new = stage.selectExpr("*", "batchid_in AS _since")
-
-    repeats = _repeating_batches(old, new, sent, keys, batch_ids)
-    inserted = lookup(new, sent.join(repeats, list(keys), "left"), keys).where(
-        " AND ".join(f"NOT (batchid_in = {batch} AND {_repeats(batch)} <=> true)" for batch in batch_ids)
-    )
-    closings = " ".join(f"WHEN _since < {batch} AND {_sent(batch)} != {DIGEST} THEN {batch - 1}L" for batch in batch_ids)
+    old = history.withColumn("_sent_in", F.when(is_live(), batch_ids[0] - 1))
+    new = stage.select(*history.columns, F.col("batchid_in").alias("_sent_in"))
+    narrow = [*keys, DIGEST, "_sent_in"]
+    known = old.select(narrow)
+    if few_keys_staged:
+        known = lookup(known, stage.select(*keys).distinct(), keys, "inner")
+    resent = _resent_keys(known.unionByName(new.select(narrow)), keys, batch_ids)
+
+    sent_in, digest = F.col("_sent_in"), F.col(DIGEST)
+    closings = {batch - 1: (sent_in < batch) & (F.col(f"_content_in_{batch}") != digest) for batch in batch_ids}
     return (
-        lookup(old, sent, keys)
-        .selectExpr("batchid_in", f"CASE {closings} ELSE batchid_out END AS batchid_out", *columns, DIGEST)
-        .union(inserted.selectExpr("batchid_in", f"CASE {closings} ELSE {OPEN}L END", *columns, DIGEST))
+        lookup(old.unionByName(new), resent, keys)
+        .where(~holds(F.array_contains("_repeated_in", sent_in)))
+        .withColumn("batchid_out", first_label(closings, otherwise=F.col("batchid_out")))
+        .select(history.columns)
     )
 
 
 def expiring_versions(history: DataFrame, stage: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """The open versions that merging ``stage`` as batch ``batch_id`` would close, as they would then read."""
-    sent = _sent_contents(stage.selectExpr("*", f"{batch_id}L AS batchid_in"), keys, [batch_id])
+    columns = content_columns(history)
+    sent = _staged_keys(with_digest(stage.where(has_key(keys)), columns), keys)
     return (
-        lookup(history.where(IS_OPEN), sent, keys, "inner")
-        .where(f"{_sent(batch_id)} != {DIGEST}")
-        .selectExpr("batchid_in", f"{batch_id - 1}L AS batchid_out", *quoted(content_columns(history)))
+        lookup(with_digest(history.where(is_live())), sent, keys, "inner")
+        .where(~F.col("_content").eqNullSafe(F.col(DIGEST)))
+        .select("batchid_in", F.lit(batch_id - 1).cast("bigint").alias("batchid_out"), *columns)
     )
 
 
 def preview_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every staged row with the ``action`` that a merge would take; all but ``skip`` insert it."""
-    staged = stage.selectExpr(*quoted(keys), DIGEST, "true AS _staged")
-    current = history.where(IS_OPEN).selectExpr(*quoted(keys), DIGEST, "false AS _staged")
+    """Every staged row with the ``action`` that a merge would take; all but ``skip`` insert it.
+
+    A row is ``insert_null_key``, ``insert_new`` if its key has no live version, ``insert_changed`` if none of them
+    equals it, ``reinsert`` if one does but gets closed by another staged row, or else ``skip``.
+    """
+    columns = content_columns(history)
+    staged = with_digest(stage, columns)
+    live = with_digest(history.where(is_live())).select(*keys, DIGEST, F.lit(False).alias("_staged"))
     contents = (
-        staged.union(current)
+        live.union(staged.select(*keys, DIGEST, F.lit(True)))
         .where(has_key(keys))
-        .groupBy(*quoted(keys), DIGEST)
-        .agg(*exprs("bool_or(_staged) AS _staged", f"bool_or(NOT _staged) AND {DIGEST} IS NOT NULL AS _live"))
+        .groupBy(*keys, DIGEST)
+        .agg(F.max("_staged").alias("_staged"), F.max(~F.col("_staged")).alias("_live"))
     )
     known_keys = (
-        contents.groupBy(*quoted(keys))
-        .agg(*exprs("count_if(_staged) AS _variants", "bool_or(_live) AS _key_known"))
-        .where("_variants > 0 AND _key_known")
+        contents.groupBy(*keys)
+        .agg(F.count_if("_staged").alias("_variants"), F.max("_live").alias("_key_known"))
+        .where((F.col("_variants") > 0) & F.col("_key_known"))
     )
     known = lookup(contents.where("_staged"), known_keys, keys, "inner")
-    action = first_label(
-        [
-            ("insert_null_key", f"NOT ({has_key(keys)})"),
-            ("insert_new", "_key_known IS NULL"),
-            ("insert_changed", "NOT _live"),
-            ("reinsert", "_variants > 1"),
-        ],
-        otherwise="skip",
-    )
-    return lookup(stage, known, [*keys, DIGEST]).selectExpr(*quoted(content_columns(stage)), f"{action} AS action")
+    actions = {
+        "insert_null_key": ~has_key(keys),
+        "insert_new": F.isnull("_key_known"),
+        "insert_changed": ~F.col("_live"),
+        "reinsert": F.col("_variants") > 1,
+    }
+    return lookup(staged, known, [*keys, DIGEST]).select(*columns, first_label(actions, "skip").alias("action"))
 
 
 def rerun_churn(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,58 +102,57 @@ def rerun_churn(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
     The answer is the same for every history: the first merge leaves a conflicting key with just its staged rows
     open, all of which the second closes and inserts again, and rows with a null key are inserted every time.
     """
-    keyed = has_key(keys)
+    keyed, rows = has_key(keys), F.col("_rows")
     return (
-        stage.groupBy(*quoted(keys))
-        .agg(*exprs("count(*) AS _rows", f"min({DIGEST}) != max({DIGEST}) AS _conflicting"))
-        .where(f"_conflicting OR NOT ({keyed})")
-        .selectExpr(*quoted(keys), f"if({keyed}, _rows, 0L) AS rows_closed", "_rows AS rows_inserted")
+        _staged_keys(with_digest(stage), keys)
+        .where((F.col("_content") == _CONFLICT) | ~keyed)
+        .select(*keys, F.when(keyed, rows).otherwise(0).alias("rows_closed"), rows.alias("rows_inserted"))
     )
 
 
 def unsent_keys(history: DataFrame, stage: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Open keys that ``stage`` does not hold: possible deletions, which a merge leaves open."""
     open_keys = (
-        history.where(f"{IS_OPEN} AND {has_key(keys)}")
-        .groupBy(*quoted(keys))
-        .agg(*exprs("count(*) AS open_versions", "max(batchid_in) AS last_batch", f"sum({quote(amount)}) AS open_amount"))
+        history.where(is_open() & has_key(keys))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("open_versions"),
+            F.max("batchid_in").alias("last_batch"),
+            F.sum(amount).alias("open_amount"),
+        )
     )
-    return open_keys.join(stage.select(*quoted(keys)).distinct(), list(keys), "left_anti")
-
-
-def _sent_contents(stage: DataFrame, keys: Sequence[str], batch_ids: Sequence[int]) -> DataFrame:
-    """One row per staged key. Per batch: the one digest it was sent with, the conflict mark, or null if unsent."""
-    summaries = []
-    for batch in batch_ids:
-        lowest, highest = (f"{end}(if(batchid_in = {batch}, {DIGEST}, NULL))" for end in ("min", "max"))
-        summaries.append(f"if({lowest} != {highest}, {_CONFLICT}, {lowest}) AS {_sent(batch)}")
-    return stage.where(has_key(keys)).groupBy(*quoted(keys)).agg(*exprs(*summaries))
+    # A left join, because Spark would move an anti join below the grouping, where a hot key is still whole.
+    sent = stage.select(*keys).distinct().withColumn("_sent", F.lit(True))
+    return open_keys.join(sent, list(keys), "left").where(F.isnull("_sent")).drop("_sent")
 
 
-def _repeating_batches(
-    old: DataFrame, new: DataFrame, sent: DataFrame, keys: Sequence[str], batch_ids: Sequence[int]
-) -> DataFrame:
-    """One row per key that some batch only repeats. Per batch: whether its one content is open when it arrives."""
-    narrow = [*quoted(keys), DIGEST, "_since"]
-    earlier = old.where(IS_OPEN).selectExpr(*narrow)
-    if len(batch_ids) > 1:
-        earlier = earlier.union(new.where(f"batchid_in < {batch_ids[-1]}").selectExpr(*narrow))
-    next_sending = " ".join(
-        f"WHEN _since < {batch} AND {_sent(batch)} IS NOT NULL THEN if({_sent(batch)} = {DIGEST}, {batch}L, NULL)"
-        for batch in batch_ids
-    )
-    return (
-        lookup(earlier, sent, keys, "inner")
-        .selectExpr(*quoted(keys), f"CASE {next_sending} END AS _repeated_by")
-        .where("_repeated_by IS NOT NULL")
-        .groupBy(*quoted(keys))
-        .agg(*exprs(*(f"bool_or(_repeated_by = {batch}) AS {_repeats(batch)}" for batch in batch_ids)))
-    )
+def _staged_keys(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key of one batch: its number of ``_rows``, and as ``_content`` their one digest or the conflict mark."""
+    content = F.when(F.min(DIGEST) == F.max(DIGEST), F.min(DIGEST)).otherwise(_CONFLICT)
+    return stage.groupBy(*keys).agg(F.count("*").alias("_rows"), content.alias("_content"))
 
 
-def _sent(batch: int) -> str:
-    return quote(f"sent in {batch}")
+def _resent_keys(sendings: DataFrame, keys: Sequence[str], batch_ids: range) -> DataFrame:
+    """One row per key that a batch sends when it is already known.
 
+    For each such batch, ``_content_in_<batch>`` is the one digest that it sent or the conflict mark.
+    ``_repeated_in`` lists the batches whose one content was in the key's previous sending.
+    """
+    sent_in = F.col("_sent_in")
+    last_sent = [
+        F.max(F.when(sent_in <= batch, sent_in)).alias(f"_last_by_{batch}") for batch in (batch_ids[0] - 1, *batch_ids)
+    ]
+    contents = sendings.where(has_key(keys)).groupBy(*keys, DIGEST).agg(*last_sent)
 
-def _repeats(batch: int) -> str:
-    return quote(f"repeated in {batch}")
+    sent, repeated = {}, []
+    for batch in batch_ids:
+        in_batch, last_before = F.col(f"_last_by_{batch}") == batch, F.col(f"_last_by_{batch - 1}")
+        variants, previous_sending = F.count_if(in_batch), F.max(last_before)
+        content = F.when(variants > 1, _CONFLICT).otherwise(F.max(F.when(in_batch, F.col(DIGEST))))
+        sent[f"_content_in_{batch}"] = F.when(F.isnotnull(previous_sending), content)
+        repeated.append(F.when((variants == 1) & (F.max(F.when(in_batch, last_before)) == previous_sending), batch))
+    return (
+        contents.groupBy(*keys)
+        .agg(F.array(repeated).alias("_repeated_in"), *(content.alias(name) for name, content in sent.items()))
+        .where(any_of(F.isnotnull(name) for name in sent))
+    )

@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from loadledger.functions.columns import any_of, first_label, translated
 from loadledger.functions.numbers import is_finite
-from loadledger.functions.sql import exprs, first_label, literal
 from loadledger.functions.times import period_start, seconds
+from loadledger.operators.lookback import Lookback, Measure
 from loadledger.operators.skew import lookup
 
 NAMESPACE = "Etl"
@@ -17,9 +19,11 @@ NO_DATA = -1.0
 
 SERIES = ("metric_namespace", "metric_name", "metric_type", "job_name", "job_run_id", "extra_dimension")
 RUN = ("job_run_id", "job_name")
-FINITE = is_finite("metric_value")
 
-_AGGREGATES = {"Average": "avg", "Sum": "sum", "Maximum": "max", "Minimum": "min"}
+# Each statistic's aggregate, and the column of period_statistics that holds it.
+_AGGREGATES = {"Average": F.avg, "Sum": F.sum, "Maximum": F.max, "Minimum": F.min}
+_STATISTIC_COLUMNS = {"Average": "value_avg", "Sum": "value_sum", "Maximum": "value_max", "Minimum": "value_min"}
+_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _PERCENTILE_ACCURACY = 1000
 
 
@@ -31,9 +35,9 @@ class Metric(NamedTuple):
     statistic: str
     column: str
 
-    def aggregate(self) -> str:
-        """The statistic over this metric's points among those that ``points_of`` selected."""
-        return f"{_AGGREGATES[self.statistic]}(metric_value) FILTER (WHERE metric_name = {literal(self.name)})"
+    def value(self) -> Column:
+        """The value of this metric's points among those that ``points_of`` selected; null for the others."""
+        return F.when(F.col("metric_name") == self.name, F.col("metric_value"))
 
 
 # The metrics that are collected for every measured job.
@@ -48,44 +52,49 @@ COLLECTED = (ELAPSED_TIME, BYTES_READ, RECORDS_READ, CPU_LOAD, HEAP_USAGE, DISK_
 
 def points_of(points: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     """The points that some job run reported for the given metrics."""
-    wanted = " OR ".join(f"(metric_name = {literal(each.name)} AND metric_type = {literal(each.type)})" for each in metrics)
-    of_a_run = "job_name IS NOT NULL AND job_run_id IS NOT NULL"
-    return points.where(f"metric_namespace = '{NAMESPACE}' AND ({wanted}) AND {of_a_run} AND {FINITE}")
-
-
-def with_period(points: DataFrame, length: int = PERIOD_SECONDS) -> DataFrame:
-    """Add ``period_start``."""
-    return points.selectExpr("*", f"{period_start('ts', length)} AS period_start")
+    name, kind = F.col("metric_name"), F.col("metric_type")
+    wanted = any_of((name == metric.name) & (kind == metric.type) for metric in metrics)
+    return points.where(_is_own_reading() & wanted & F.isnotnull("job_name") & F.isnotnull("job_run_id"))
 
 
 def period_statistics(points: DataFrame, series: Sequence[str] = SERIES, length: int = PERIOD_SECONDS) -> DataFrame:
     """Count, sum, mean, minimum and maximum per series and period."""
-    periods = with_period(points.where(FINITE), length).groupBy(*series, "period_start")
-    return periods.agg(*_statistics("count(*)", "sum(metric_value)", "min(metric_value)", "max(metric_value)"))
+    value = F.col("metric_value")
+    return (
+        points.where(is_finite(value))
+        .withColumn("period_start", period_start("ts", length))
+        .groupBy(*series, "period_start")
+        .agg(*_statistics(F.count("*"), F.sum(value), F.min(value), F.max(value)))
+    )
 
 
 def combine_statistics(partial: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Fold ``period_statistics`` of several sets of points into those of all the points."""
-    periods = partial.groupBy(*series, "period_start")
-    return periods.agg(*_statistics("sum(sample_count)", "sum(value_sum)", "min(value_min)", "max(value_max)"))
+    combined = _statistics(F.sum("sample_count"), F.sum("value_sum"), F.min("value_min"), F.max("value_max"))
+    return partial.groupBy(*series, "period_start").agg(*combined)
 
 
-def configured_value(metrics: Iterable[Metric]) -> str:
+def latest_statistics(periods: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Of ``period_statistics``, just each series' latest period."""
+    latest = [F.max_by(name, "period_start").alias(name) for name in ("sample_count", *_STATISTIC_COLUMNS.values())]
+    return periods.groupBy(*series).agg(F.max("period_start").alias("period_start"), *latest)
+
+
+def configured_value(metrics: Iterable[Metric]) -> Column:
     """From a row of ``period_statistics``, the statistic that its metric is configured with."""
-    cases = " ".join(f"WHEN {literal(metric.name)} THEN value_{_AGGREGATES[metric.statistic]}" for metric in metrics)
-    return f"CASE metric_name {cases} END"
+    name = F.col("metric_name")
+    return F.coalesce(*(F.when(name == each.name, F.col(_STATISTIC_COLUMNS[each.statistic])) for each in metrics))
 
 
 def configured_series(points: DataFrame, metrics: Sequence[Metric] = COLLECTED) -> DataFrame:
     """Each run's numbered periods of each metric. The window sees periods, 288 a day at most, rather than points."""
-    return period_statistics(points_of(points, metrics), (*RUN, "metric_name")).selectExpr(
-        "job_name",
-        "job_run_id",
-        "metric_name",
+    series = ("job_name", "job_run_id", "metric_name")
+    return period_statistics(points_of(points, metrics), series).select(
+        *series,
         "period_start",
-        "row_number() OVER (PARTITION BY job_name, job_run_id, metric_name ORDER BY period_start) AS period_no",
-        f"{first_label((metric.statistic, f'metric_name = {literal(metric.name)}') for metric in metrics)} AS statistic",
-        f"{configured_value(metrics)} AS metric_value",
+        F.row_number().over(Window.partitionBy(*series).orderBy("period_start")).alias("period_no"),
+        translated(F.col("metric_name"), {metric.name: metric.statistic for metric in metrics}).alias("statistic"),
+        configured_value(metrics).alias("metric_value"),
     )
 
 
@@ -95,30 +104,39 @@ def with_collected_values(
     """Add a column per metric: its value in the run's first period within the lookback before ``collected_at``.
 
     With ``latest`` the last such period counts instead. A metric without points reads ``NO_DATA``.
-
-    Time is cut into spans as long as the lookback, and the span is part of the join key. So a point only meets
-    collections near it in time, and the points of a run that never ends are spread over many tasks.
     """
-    lookback = seconds(LOOKBACK_SECONDS)
-    collection = [*RUN, "collected_at"]
-    spans = (
-        jobs.select(*collection)
-        .distinct()
-        .selectExpr("*", f"{period_start('collected_at', LOOKBACK_SECONDS)} AS last_span")
-        .selectExpr(*collection, f"explode(array(last_span - {lookback}, last_span)) AS span")
-    )
-    readings = points_of(points, metrics).selectExpr("*", f"{period_start('ts', LOOKBACK_SECONDS)} AS span")
-    seen = lookup(readings, spans, [*RUN, "span"], "inner").where(f"ts >= collected_at - {lookback} AND ts < collected_at")
-    pick = "max_by" if latest else "min_by"
-    columns = [metric.column for metric in metrics]
-    values = (
-        with_period(seen)
-        .groupBy(*collection, "period_start")
-        .agg(*exprs(*(f"{metric.aggregate()} AS {metric.column}" for metric in metrics)))
-        .groupBy(*collection)
-        .agg(*exprs(*(f"{pick}({name}, period_start) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in columns)))
+    pick = F.max_by if latest else F.min_by
+    measures, values = {}, []
+    for metric in metrics:
+        reading, value = metric.value(), F.col(metric.column)
+        if metric.statistic == "Average":
+            count = f"{metric.column}_count"
+            measures |= {metric.column: Measure(reading), count: Measure(F.when(reading.isNotNull(), 1))}
+            value = value / F.col(count)
+        else:
+            measures[metric.column] = Measure(reading, _AGGREGATES[metric.statistic])
+        values.append(pick(value, F.when(value.isNotNull(), F.col("period_start"))).alias(metric.column))
+
+    windows = jobs.withColumn("window_end", F.col("collected_at"))
+    periods = Lookback(LOOKBACK_SECONDS, PERIOD_SECONDS, measures, RUN).by_period(windows, points_of(points, metrics))
+    collected = periods.groupBy(*RUN, "window_end").agg(*values)
+    return lookup(windows, collected, [*RUN, "window_end"]).select(*jobs.columns, *_or_no_data(metrics))
+
+
+def counter_sums(runs: DataFrame, points: DataFrame, counter: Column, length: int, period: int) -> DataFrame:
+    """Per collected workflow run: the count and sum of a ``counter``'s points in the ``length`` seconds before.
+
+    ``period`` must divide ``length``. It does not change the result, only how finely the points are shared out.
+    """
+    measures = {"sample_count": Measure(F.lit(1)), "value_sum": Measure(F.col("metric_value"))}
+    windows = runs.where(F.isnotnull("collected_at")).withColumn("window_end", F.col("collected_at"))
+    sums = Lookback(length, period, measures).totals(windows, points.where(_is_own_reading() & counter))
+    return lookup(windows, sums, ["window_end"]).select(
+        "workflow_run_id",
+        (F.col("window_end") - seconds(length)).alias("window_start"),
+        F.zeroifnull("sample_count").alias("sample_count"),
+        "value_sum",
     )
-    return lookup(jobs, values, collection).selectExpr(*jobs.columns, *_or_no_data(metrics))
 
 
 def resource_summary(job_runs: DataFrame, job_defs: DataFrame, points: DataFrame) -> DataFrame:
@@ -130,69 +148,63 @@ def resource_summary(job_runs: DataFrame, job_defs: DataFrame, points: DataFrame
         HEAP_USAGE._replace(statistic="Maximum", column="heap_max"),
         DISK_USED._replace(statistic="Maximum", column="disk_max_mb"),
     )
-    used = points_of(points, metrics).groupBy(*RUN).agg(*exprs(*(f"{each.aggregate()} AS {each.column}" for each in metrics)))
+    statistics = [_AGGREGATES[metric.statistic](metric.value()).alias(metric.column) for metric in metrics]
+    worker_seconds = F.col("execution_time").cast("bigint") * F.col("number_of_workers")
     return (
         lookup(job_runs, job_defs.select("job_name", "number_of_workers"), ["job_name"])
-        .join(used, list(RUN), "left")
-        .selectExpr(
-            *RUN, "run_state", "CAST(execution_time AS BIGINT) * number_of_workers AS worker_seconds", *_or_no_data(metrics)
-        )
+        .join(points_of(points, metrics).groupBy(*RUN).agg(*statistics), list(RUN), "left")
+        .select(*RUN, "run_state", worker_seconds.alias("worker_seconds"), *_or_no_data(metrics))
     )
 
 
 def compare_records_read(loads: DataFrame, points: DataFrame) -> DataFrame:
     """Whether each load read fewer, as many or more records than its test has rows. Repeated points count once."""
-    read = (
+    totals = (
         points_of(points, [RECORDS_READ])
         .select(*RUN, "ts", "metric_value")
         .distinct()
         .groupBy(*RUN)
-        .agg(*exprs("sum(metric_value) AS records_read"))
+        .agg(F.sum("metric_value").alias("records_read"))
     )
-    verdict = first_label(
-        [
-            ("no_data", "records_read IS NULL"),
-            ("short", "records_read < number_of_rows"),
-            ("exact", "records_read = number_of_rows"),
-        ],
-        otherwise="over",
-    )
-    return lookup(loads.where("number_of_rows > 0"), read, RUN).selectExpr(
+    read, expected = F.col("records_read"), F.col("number_of_rows")
+    verdict = first_label({"no_data": read.isNull(), "short": read < expected, "exact": read == expected}, "over")
+    return lookup(loads.where(expected > 0), totals, RUN).select(
         "workflow_run_id",
         *RUN,
-        "CAST(number_of_rows AS BIGINT) AS expected_rows",
-        "records_read",
-        "records_read / number_of_rows AS read_ratio",
-        f"{verdict} AS verdict",
+        expected.cast("bigint").alias("expected_rows"),
+        read,
+        (read / expected).alias("read_ratio"),
+        verdict.alias("verdict"),
     )
 
 
 def gauge_percentiles(points: DataFrame) -> DataFrame:
     """Per job and gauge: the median, 95th and 99th percentile, each within a thousandth in rank, and the maximum."""
-    estimates = f"approx_percentile(metric_value, array(0.5D, 0.95D, 0.99D), {_PERCENTILE_ACCURACY})"
+    estimates = F.approx_percentile("metric_value", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
-        points.where(f"metric_namespace = '{NAMESPACE}' AND metric_type = 'gauge' AND {FINITE}")
+        points.where(_is_own_reading() & (F.col("metric_type") == "gauge"))
         .groupBy("job_name", "metric_name")
-        .agg(*exprs("count(*) AS sample_count", f"{estimates} AS estimates", "max(metric_value) AS value_max"))
-        .selectExpr(
-            "job_name",
-            "metric_name",
-            "sample_count",
-            *(f"estimates[{position}] AS {name}" for position, name in enumerate(("p50", "p95", "p99"))),
-            "value_max",
+        .agg(
+            F.count("*").alias("sample_count"),
+            *(estimates[position].alias(name) for position, name in enumerate(_PERCENTILES)),
+            F.max("metric_value").alias("value_max"),
         )
     )
 
 
-def _statistics(count: str, total: str, lowest: str, highest: str) -> list:
-    return exprs(
-        f"{count} AS sample_count",
-        f"{total} AS value_sum",
-        f"{total} / {count} AS value_avg",
-        f"{lowest} AS value_min",
-        f"{highest} AS value_max",
-    )
+def _is_own_reading() -> Column:
+    return (F.col("metric_namespace") == NAMESPACE) & is_finite(F.col("metric_value"))
+
+
+def _statistics(count: Column, total: Column, lowest: Column, highest: Column) -> list[Column]:
+    return [
+        count.alias("sample_count"),
+        total.alias("value_sum"),
+        (total / count).alias("value_avg"),
+        lowest.alias("value_min"),
+        highest.alias("value_max"),
+    ]
 
 
-def _or_no_data(metrics: Iterable[Metric]) -> list[str]:
-    return [f"coalesce({metric.column}, {literal(NO_DATA)}) AS {metric.column}" for metric in metrics]
+def _or_no_data(metrics: Iterable[Metric]) -> list[Column]:
+    return [F.coalesce(metric.column, F.lit(NO_DATA)).alias(metric.column) for metric in metrics]

@@ -1,11 +1,11 @@
 """Tracing job runs back through their retries."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadledger.operators.skew import lookup
 from loadledger.session import materialize
+from loadledger.tally import Tally
 
 _HOPS_PER_PASS = 3
 
@@ -17,37 +17,42 @@ def trace_retries(job_runs: DataFrame) -> DataFrame:
     stretches grow fourfold per pass and a chain of n attempts takes about log4(n) passes. Only unfinished stretches
     are extended. If a pass finishes none, those left lead into a cycle, and their four results are null.
     """
-    stretches = job_runs.selectExpr(
+    stretches = job_runs.select(
         "job_run_id",
-        "job_run_id AS first_run_id",
-        "1L AS attempts",
-        "CAST(coalesce(execution_time, 0) AS BIGINT) AS seconds",
-        "false AS broken",
-        "previous_run_id AS next_id",
+        F.col("job_run_id").alias("first_run_id"),
+        F.lit(1).cast("bigint").alias("attempts"),
+        F.zeroifnull("execution_time").cast("bigint").alias("seconds"),
+        F.lit(False).alias("broken"),
+        F.col("previous_run_id").alias("next_id"),
     )
-    finished, unfinished = [stretches.where("next_id IS NULL")], stretches.where("next_id IS NOT NULL")
+    ended = F.isnull("next_id")
+    finished, unfinished = stretches.where(ended), stretches.where(~ended)
     while True:
-        known = reduce(DataFrame.union, finished, unfinished).selectExpr("job_run_id AS next_id", "struct(*) AS rest")
+        known = finished.union(unfinished).select(F.col("job_run_id").alias("next_id"), F.struct("*").alias("rest"))
         for _ in range(_HOPS_PER_PASS):
             unfinished = _extend(unfinished, known)
-        stretches = materialize(unfinished, "retry-chains")
-        finished.append(stretches.where("next_id IS NULL"))
-        unfinished = stretches.where("next_id IS NOT NULL")
-        extended, left = stretches.selectExpr("count(*)", "count(next_id)").first()
-        if left in (0, extended):
+        tally = Tally({"finished": F.count_if(ended), "unfinished": F.count_if(~ended)})
+        stretches = materialize(tally.watch(unfinished), "retry-chains")
+        finished, unfinished = finished.union(stretches.where(ended)), stretches.where(~ended)
+        if 0 in tally.results().values():
             break
-    results = {"first_run_id": "first_run_id", "attempt_no": "int(attempts)", "seconds_so_far": "seconds", "chain_broken": "broken"}
-    return reduce(DataFrame.union, finished, unfinished).selectExpr(
-        "job_run_id", *(f"if(next_id IS NULL, {value}, NULL) AS {name}" for name, value in results.items())
+    return finished.union(unfinished).select(
+        "job_run_id",
+        F.when(ended, F.col("first_run_id")).alias("first_run_id"),
+        F.when(ended, F.col("attempts")).cast("int").alias("attempt_no"),
+        F.when(ended, F.col("seconds")).alias("seconds_so_far"),
+        F.when(ended, F.col("broken")).alias("chain_broken"),
     )
 
 
 def _extend(stretches: DataFrame, known: DataFrame) -> DataFrame:
-    return lookup(stretches, known, ["next_id"]).selectExpr(
+    purged = F.isnotnull("next_id") & F.isnull("rest")
+    return lookup(stretches, known, ["next_id"]).select(
         "job_run_id",
-        "coalesce(rest.first_run_id, first_run_id) AS first_run_id",
-        "attempts + coalesce(rest.attempts, 0) AS attempts",
-        "try_add(seconds, coalesce(rest.seconds, 0)) AS seconds",
-        "if(next_id IS NULL, broken, coalesce(rest.broken, true)) AS broken",
-        "rest.next_id AS next_id",
+        F.coalesce("rest.first_run_id", "first_run_id").alias("first_run_id"),
+        (F.col("attempts") + F.zeroifnull("rest.attempts")).alias("attempts"),
+        # Going round a cycle can overflow the seconds, which are never reported then.
+        F.try_add("seconds", F.zeroifnull("rest.seconds")).alias("seconds"),
+        F.coalesce("rest.broken", F.col("broken") | purged).alias("broken"),
+        "rest.next_id",
     )

@@ -1,35 +1,37 @@
 """How long loads take. ``loads`` are the rows of ``workflows.successful_loads``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import exprs
-from loadledger.functions.times import period_start
-from loadledger.operators.skew import lookup
+from loadledger.functions.columns import holds
+from loadledger.operators.skew import lookup, with_range_number
 from loadledger.operators.workflows import job_settings
 
-CELLS = "CAST(number_of_rows AS BIGINT) * number_of_columns"
-
 _SERIES = ("job_name", "test_name", "test_format", "target")
-_DAY = 86400
-_NEGLIGIBLE = "1e-6D"
+_SERIES_ORDER = ("started_at", "job_run_id", "workflow_run_id")
+_NEGLIGIBLE = 1e-6
+
+
+def cells() -> Column:
+    """The size of a test: its rows times its columns."""
+    return F.col("number_of_rows").cast("bigint") * F.col("number_of_columns")
 
 
 def compare_speeds(loads: DataFrame, job_defs: DataFrame) -> DataFrame:
     """Throughput and median time per format, target, job language and worker type.
 
-    The median is exact. It is merged from one count per distinct number of seconds, not from the loads themselves.
+    The median is exact. Spark merges it from one count per distinct number of seconds, not from the loads themselves.
     """
+    rows, seconds = F.sum("number_of_rows"), F.sum("execution_time")
     return (
-        lookup(loads.where("number_of_rows IS NOT NULL"), job_settings(job_defs), ["job_name"], "inner")
+        lookup(loads.where(F.isnotnull("number_of_rows")), job_settings(job_defs), ["job_name"], "inner")
         .groupBy("test_format", "target", "job_language", "worker_type")
         .agg(
-            *exprs(
-                "count(*) AS loads",
-                "sum(number_of_rows) AS total_rows",
-                "sum(execution_time) AS total_seconds",
-                "sum(number_of_rows) / sum(execution_time) AS rows_per_second",
-                "percentile(execution_time, 0.5) AS median_seconds",
-            )
+            F.count("*").alias("loads"),
+            rows.alias("total_rows"),
+            seconds.alias("total_seconds"),
+            (rows / seconds).alias("rows_per_second"),
+            F.median("execution_time").alias("median_seconds"),
         )
     )
 
@@ -37,57 +39,51 @@ def compare_speeds(loads: DataFrame, job_defs: DataFrame) -> DataFrame:
 def flag_slow_loads(loads: DataFrame, recent: int = 5, needed: int = 3, factor: float = 1.5) -> DataFrame:
     """Flag loads that took over ``factor`` times the median of the same job's ``recent`` loads of the same test.
 
-    With fewer than ``needed`` earlier loads there is no baseline. A series is sorted day by day; only the first and
-    last few loads of each day are then sorted across days, to find the predecessors of the first few.
+    With fewer than ``needed`` earlier loads there is no baseline. A long series is sorted range by range; only the
+    first and last few loads of each range are then sorted across ranges, to find the predecessors of the first few.
     """
-    series = ", ".join(_SERIES)
-    order = "ORDER BY started_at, job_run_id, workflow_run_id"
-
-    def earlier_times(partition: str) -> str:
-        frame = f"ROWS BETWEEN {recent} PRECEDING AND 1 PRECEDING"
-        return f"sort_array(collect_list(execution_time) OVER (PARTITION BY {partition} {order} {frame}))"
-
-    by_day = (
-        loads.where(" AND ".join(f"{name} IS NOT NULL" for name in _SERIES))
-        .selectExpr("*", f"{period_start('started_at', _DAY)} AS day")
-        .selectExpr(
-            "*",
-            f"{earlier_times(f'{series}, day')} AS same_day",
-            f"lead(day, {recent}) OVER (PARTITION BY {series}, day {order}) IS NULL AS ends_day",
-        )
-        .selectExpr("*", f"if(ends_day OR size(same_day) < {recent}, NULL, day) AS inner_day")
-    )
-    middle = "(double(times[(size(times) - 1) DIV 2]) + times[size(times) DIV 2]) / 2"
+
+    def earlier_times(part: str) -> Column:
+        before = Window.partitionBy(*_SERIES, part).orderBy(*_SERIES_ORDER).rowsBetween(-recent, -1)
+        return F.sort_array(F.collect_list("execution_time").over(before))
+
+    in_range = Window.partitionBy(*_SERIES, "range").orderBy(*_SERIES_ORDER)
+    near_start, near_end = F.size("in_range") < recent, F.lead("range", recent).over(in_range).isNull()
+    timed = loads.dropna(subset=list(_SERIES)).select(*_SERIES, *_SERIES_ORDER, "execution_time")
+    baseline = F.when(F.size("times") >= needed, _median_of_sorted(F.col("times")))
     return (
-        by_day.selectExpr("*", f"if(size(same_day) = {recent}, same_day, {earlier_times(f'{series}, inner_day')}) AS times")
-        .selectExpr(
-            "workflow_run_id",
-            "job_run_id",
-            "job_name",
-            "test_name",
-            "execution_time",
-            f"CASE WHEN size(times) >= {needed} THEN {middle} END AS baseline_seconds",
-        )
-        .selectExpr("*", f"(execution_time > {factor}D * baseline_seconds) <=> true AS is_slow")
+        with_range_number(timed, [*_SERIES, *_SERIES_ORDER], "range")
+        .withColumn("in_range", earlier_times("range"))
+        .withColumn("inner_range", F.when(~near_start & ~near_end, F.col("range")))
+        .withColumn("times", F.when(near_start, earlier_times("inner_range")).otherwise(F.col("in_range")))
+        .withColumn("baseline_seconds", baseline)
+        .select("workflow_run_id", "job_run_id", "job_name", "test_name", "execution_time", "baseline_seconds")
+        .withColumn("is_slow", holds(F.col("execution_time") > factor * F.col("baseline_seconds")))
     )
 
 
 def fit_time_lines(loads: DataFrame) -> DataFrame:
-    """Per job, format and target: the least-squares line of seconds against millions of cells."""
-    coefficients = {"startup_seconds": "regr_intercept", "seconds_per_million_cells": "regr_slope"}
+    """Per job, format and target: the least-squares line of seconds against millions of cells.
+
+    It takes two different sizes to have a line. A coefficient that is mere rounding noise is given as 0.
+    """
+    size = F.col("cells")
+
+    def coefficient(fitted: Column) -> Column:
+        return F.when(F.min(size) < F.max(size), F.when(F.abs(fitted) < _NEGLIGIBLE, 0.0).otherwise(fitted))
+
     return (
-        loads.selectExpr("*", f"{CELLS} AS cells")
-        .where("cells IS NOT NULL")
+        loads.withColumn("cells", cells())
+        .where(size.isNotNull())
         .groupBy("job_name", "test_format", "target")
         .agg(
-            *exprs("count(*) AS loads", "min(cells) < max(cells) AS varied"),
-            *exprs(*(f"{fit}(execution_time, cells / 1e6D) AS {name}" for name, fit in coefficients.items())),
-        )
-        .selectExpr(
-            "job_name",
-            "test_format",
-            "target",
-            "loads",
-            *(f"CASE WHEN varied THEN if(abs({name}) < {_NEGLIGIBLE}, 0D, {name}) END AS {name}" for name in coefficients),
+            F.count("*").alias("loads"),
+            coefficient(F.regr_intercept("execution_time", size / 1e6)).alias("startup_seconds"),
+            coefficient(F.regr_slope("execution_time", size / 1e6)).alias("seconds_per_million_cells"),
         )
     )
+
+
+def _median_of_sorted(values: Column) -> Column:
+    middle = (F.size(values) - 1) / 2
+    return (values[F.floor(middle)].cast("double") + values[F.ceil(middle)]) / 2

@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from loadledger.functions.columns import any_of, holds
 from loadledger.functions.numbers import SALES_NUMBERS
-from loadledger.functions.sql import exprs
 from loadledger.functions.times import parse_order_date
-from loadledger.operators.history import valid_in
 from loadledger.operators.mapping import normalise_names
-from loadledger.operators.merge import IS_OPEN
-from loadledger.operators.validation import REASONS, blank_numbers_to_null, validate
+from loadledger.operators.validation import REASONS, validate
+from loadledger.operators.versions import is_open, valid_in
 from loadledger.orders import MONEY_COLUMNS, ORDERS
+from loadledger.schemas import TableDefinition
 
 
-def validate_feed(feed: DataFrame, reasons: Sequence[str] = REASONS) -> DataFrame:
+def validate_feed(feed: DataFrame, target: TableDefinition = ORDERS, reasons: Sequence[str] = REASONS) -> DataFrame:
     """Rename, type and check the all-text order feed, in which a blank number is a missing one."""
-    return validate(blank_numbers_to_null(normalise_names(feed), ORDERS), ORDERS, SALES_NUMBERS, reasons)
+    numbers = [field.name for field in target.fields if field.kind != "string"]
+    filled = {name: F.when(F.trim(name) != "", F.col(name)) for name in numbers}
+    return validate(normalise_names(feed).withColumns(filled), target, SALES_NUMBERS, reasons)
 
 
 def broken_rules(orders: DataFrame) -> DataFrame:
@@ -24,61 +27,59 @@ def broken_rules(orders: DataFrame) -> DataFrame:
 
     A rule that needs a missing value is not broken.
     """
+    dates = {"orderdate": "ordered", "shipdate": "shipped"}
     rules = {
         "revenue_wrong": _not_the_product("totalrevenue", "unitprice"),
         "cost_wrong": _not_the_product("totalcost", "unitcost"),
-        "profit_wrong": "totalprofit != totalrevenue - totalcost",
-        "date_unreadable": "(orderdate IS NOT NULL AND ordered IS NULL) OR (shipdate IS NOT NULL AND shipped IS NULL)",
-        "shipped_early": "shipped < ordered",
+        "profit_wrong": F.col("totalprofit") != F.col("totalrevenue") - F.col("totalcost"),
+        "date_unreadable": any_of(F.isnotnull(text) & F.isnull(date) for text, date in dates.items()),
+        "shipped_early": F.col("shipped") < F.col("ordered"),
     }
-    dates = f"{parse_order_date('orderdate')} AS ordered, {parse_order_date('shipdate')} AS shipped"
+    # A filter is not pushed below a generator, so each date is parsed once however many rules use it.
+    parsed = F.inline(F.array(F.struct([parse_order_date(F.col(text)).alias(date) for text, date in dates.items()])))
     return (
-        orders.selectExpr("*", f"inline(array(struct({dates})))")
-        .selectExpr("orderid", "orderdate", "shipdate", *(f"({rule}) <=> true AS {flag}" for flag, rule in rules.items()))
-        .where(" OR ".join(rules))
+        orders.select("*", parsed)
+        .select("orderid", *dates, *(holds(rule).alias(flag) for flag, rule in rules.items()))
+        .where(any_of(F.col(flag) for flag in rules))
     )
 
 
 def rounding_loss(orders: DataFrame) -> DataFrame:
     """Per country and item type: what storing every amount as a whole number would do to the totals."""
-    altered = " OR ".join(f"round({amount}) != {amount}" for amount in MONEY_COLUMNS)
+    altered = any_of(F.round(amount) != F.col(amount) for amount in MONEY_COLUMNS)
     return orders.groupBy("country", "itemtype").agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"count_if({altered}) AS rows_altered",
-            "sum(totalrevenue) AS revenue_exact",
-            "CAST(sum(round(totalrevenue)) AS DECIMAL(38,4)) AS revenue_rounded",
-            "sum(totalprofit) AS profit_exact",
-            "CAST(sum(round(totalprofit)) AS DECIMAL(38,4)) AS profit_rounded",
-        )
+        F.count("*").alias("row_count"),
+        F.count_if(altered).alias("rows_altered"),
+        F.sum("totalrevenue").alias("revenue_exact"),
+        F.sum(F.round("totalrevenue")).cast("decimal(38,4)").alias("revenue_rounded"),
+        F.sum("totalprofit").alias("profit_exact"),
+        F.sum(F.round("totalprofit")).cast("decimal(38,4)").alias("profit_rounded"),
     )
 
 
 def restated_revenue(history: DataFrame, batch_id: int) -> DataFrame:
     """Per country and order month: the figures after ``batch_id``, the figures now, and their difference."""
-    then, now = f"({valid_in(batch_id)})", f"({IS_OPEN})"
+    then, now = valid_in(batch_id), is_open()
+    order_month = parse_order_date(F.col("orderdate")).cast("string").substr(1, len("yyyy-MM"))
 
-    def total(amount: str, when: str) -> str:
-        return f"coalesce(sum({amount}) FILTER (WHERE {when}), 0)"
+    def total(amount: str, when: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(when, F.col(amount))))
 
     return (
-        history.where(f"{then} OR {now}")
-        .selectExpr("*", f"substr(CAST({parse_order_date('orderdate')} AS STRING), 1, 7) AS order_month")
-        .groupBy("country", "order_month")
+        history.where(then | now)
+        .groupBy("country", order_month.alias("order_month"))
         .agg(
-            *exprs(
-                f"count_if({then}) AS rows_then",
-                f"count_if({now}) AS rows_now",
-                f"{total('totalrevenue', then)} AS revenue_then",
-                f"{total('totalrevenue', now)} AS revenue_now",
-                f"{total('totalrevenue', now)} - {total('totalrevenue', then)} AS revenue_change",
-                f"{total('totalprofit', now)} - {total('totalprofit', then)} AS profit_change",
-            )
+            F.count_if(then).alias("rows_then"),
+            F.count_if(now).alias("rows_now"),
+            total("totalrevenue", then).alias("revenue_then"),
+            total("totalrevenue", now).alias("revenue_now"),
+            (total("totalrevenue", now) - total("totalrevenue", then)).alias("revenue_change"),
+            (total("totalprofit", now) - total("totalprofit", then)).alias("profit_change"),
         )
     )
 
 
-def _not_the_product(total: str, unit_amount: str) -> str:
+def _not_the_product(total: str, unit_amount: str) -> Column:
     """A product too large for a decimal turns null, and cannot equal a total that fits one."""
-    known = f"{total} IS NOT NULL AND unitssold IS NOT NULL AND {unit_amount} IS NOT NULL"
-    return f"{known} AND NOT {total} <=> try_multiply(unitssold, {unit_amount})"
+    known = F.isnotnull(total) & F.isnotnull("unitssold") & F.isnotnull(unit_amount)
+    return known & ~F.col(total).eqNullSafe(F.try_multiply("unitssold", unit_amount))

@@ -1,34 +1,31 @@
-"""Keeping one hot key or one large file from landing on a single task."""
+"""Keeping one hot key from landing on a single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from loadledger.functions.sql import exprs, name_list
-
-_SPLITS_PER_CORE = 4
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where one key may hold any share, to a ``table`` with at most a few rows per key.
+    """Join ``rows``, where one key may hold any share, to a ``table`` with a bounded number of rows per key.
 
     Adaptive execution cuts an oversized join partition into many tasks, even one that is all copies of one row,
-    but only if both sides come straight from a shuffle. A table that was just grouped by ``keys`` would be joined
-    in place, which silently turns that off. Joining on the keys' hash as well gives each side a shuffle of its
-    own. Nothing is hinted: Spark broadcasts the table only when it finds it small.
+    but only if both sides come straight from a shuffle and no later step relies on the join's partitioning. A table
+    that was just grouped by ``keys`` would be joined in place, which silently turns that off. Joining on the keys'
+    hash as well gives the join a partitioning of its own. Nothing is hinted: Spark broadcasts the table only when it
+    finds it small.
     """
-    key_hash = f"hash({name_list(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if differing := [key for key in keys if row_types[key] != table_types[key]]:
+        raise ValueError(f"key columns {differing} differ in type, so equal values would not hash alike")
+    key_hash = F.hash(*keys).alias("_key_hash")
+    return rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows of a scan out over the cluster by the ``keys`` expressions, if it has few splits per core.
+def with_range_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut the rows, taken in ``order``, into ranges of about equal size, and add each row's range as ``name``.
 
-    Only then can one file, which a table holds in one cell, keep the other cores waiting. A larger scan is even
-    enough as it is and is not shuffled.
+    A window that is partitioned by the range as well stays small, however many rows share their leading columns.
+    Ranges come from a sample and differ from one evaluation to the next, so use the result once or write it first.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > _SPLITS_PER_CORE * cores:
-        return scan
-    return scan.repartition(*exprs(*keys))
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())

@@ -3,110 +3,118 @@
     seconds = startup + million cells * rate * route factor * job factor
 
 The route is the test's format and target. A job that was never seen takes the factor of its workers instead, and
-anything else unseen takes 1. The model is a small table of ``term``, ``level`` and ``value``.
+anything else unseen takes 1. The model is a table of ``term``, ``level`` and ``value``, so it is saved like any other.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from loadledger.functions.sql import exprs, literal
-from loadledger.operators.run_times import CELLS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadledger.functions.columns import null
+from loadledger.operators.run_times import cells
 from loadledger.operators.skew import lookup
 
-_LEVELS = {"route": "test_format, target", "job": "job_name", "workers": "worker_type, number_of_workers"}
+# The terms that scale the rate, and the columns whose values make up a level of each.
+_TERMS = {"route": ("test_format", "target"), "job": ("job_name",), "workers": ("worker_type", "number_of_workers")}
 
 # Pulls the factor of a rarely seen level towards 1, like half an informative load that showed no effect.
 _PRIOR_WEIGHT = 0.5
 
-# The least share of its time that a load is taken to spend on its cells, which keeps the logarithm finite.
+# The least share of its time that a load is taken to spend on its cells, and the least rate; both keep logs finite.
 _LEAST_WORK = 0.02
+_LEAST_RATE = 1e-9
+
+
+class _Line(NamedTuple):
+    startup: float
+    rate: float
 
 
 def describe_loads(loads: DataFrame, job_defs: DataFrame) -> DataFrame:
     """The model's inputs for every load of known size: ``million_cells`` and its level of each term."""
+    levels = [F.to_json(F.struct(*columns)).alias(term) for term, columns in _TERMS.items()]
     return (
         lookup(loads, job_defs.select("job_name", "worker_type", "number_of_workers"), ["job_name"])
-        .selectExpr(
-            *loads.columns,
-            f"{CELLS} / 1e6D AS million_cells",
-            *(f"to_json(struct({columns})) AS {term}" for term, columns in _LEVELS.items()),
-        )
-        .where("million_cells IS NOT NULL")
+        .select(*loads.columns, (cells() / 1e6).alias("million_cells"), *levels)
+        .where(F.isnotnull("million_cells"))
     )
 
 
 def train(described: DataFrame) -> DataFrame:
     """Fit the model to loads with an ``execution_time``. Without any load the model has no rows."""
-    startup, rate = _fit_line(described)
-    expected_work = f"{literal(rate)} * million_cells"
-    actual_work = f"greatest(execution_time - {literal(startup)}, {_LEAST_WORK} * execution_time)"
+    spark, line = described.sparkSession, _fit_line(described)
+    if line is None:
+        return spark.createDataFrame([], "term STRING, level STRING, value DOUBLE")
+    seconds, expected_work = F.col("execution_time"), line.rate * F.col("million_cells")
+    error = F.ln(F.greatest(seconds - line.startup, _LEAST_WORK * seconds) / expected_work)
     # A small load is nearly all start-up and says little about rates, so it gets little weight.
+    weight = (expected_work / (line.startup + expected_work)) ** 2
     groups = (
-        described.where("million_cells > 0")
-        .selectExpr(
-            *_LEVELS,
-            f"pow({expected_work} / ({literal(startup)} + {expected_work}), 2) AS weight",
-            f"ln({actual_work} / ({expected_work})) AS error",
-        )
-        .groupBy(*_LEVELS)
-        .agg(*exprs(f"{_steady_sum('weight')} AS weight", f"{_steady_sum('weight * error')} AS weighted_error"))
+        described.where(F.col("million_cells") > 0)
+        .groupBy(*_TERMS)
+        .agg(_steady_sum(weight).alias("weight"), _steady_sum(weight * error).alias("weighted_error"))
     )
     routes = _fit_factors(groups, "route")
-    remainder = lookup(groups, routes.selectExpr("level AS route", "value"), ["route"]).selectExpr(
-        *_LEVELS, "weight", "weighted_error - weight * ln(value) AS weighted_error"
-    )
-    line = described.sparkSession.sql(
-        f"SELECT * FROM VALUES ('line', 'startup', double({literal(startup)})), ('line', 'rate', double({literal(rate)})) "
-        "AS line(term, level, value) WHERE value IS NOT NULL"
-    )
-    return line.union(routes).union(_fit_factors(remainder, "job", "workers"))
+    unexplained = F.col("weighted_error") - F.col("weight") * F.ln("route_factor")
+    remainder = _with_factor(groups, routes, "route").withColumn("weighted_error", unexplained)
+    coefficients = F.map_from_arrays(F.lit(list(line._fields)), F.lit(list(line)))
+    line_rows = spark.range(1).select(F.lit("line").alias("term"), F.explode(coefficients).alias("level", "value"))
+    return line_rows.union(routes).union(_fit_factors(remainder, "job", "workers"))
 
 
 def predict(model: DataFrame, described: DataFrame) -> DataFrame:
     """Add ``predicted_seconds``, at least 1; null if the model is empty."""
-    line = dict(model.where("term = 'line'").select("level", "value").take(2))
-    scored = described
-    for term in _LEVELS:
-        factors = model.where(f"term = '{term}'").selectExpr(f"level AS {term}", f"value AS {term}_factor")
-        scored = lookup(scored, factors, [term])
-    prediction = "double(NULL)"
-    if line:
-        rate = f"{literal(line['rate'])} * coalesce(route_factor, 1) * coalesce(job_factor, workers_factor, 1)"
-        prediction = f"greatest({literal(line['startup'])} + million_cells * {rate}, 1D)"
-    return scored.selectExpr(*described.columns, f"{prediction} AS predicted_seconds")
-
-
-def _fit_line(described: DataFrame) -> tuple[float | None, float | None]:
-    """Start-up and rate of the line with the least relative error through each test size's typical time."""
-    sizes = described.groupBy("million_cells").agg(
-        *exprs("count(*) AS loads", f"exp({_steady_sum('ln(execution_time)')} / count(*)) AS seconds")
-    )
-    products = ("fixed * fixed", "fixed * scaled", "scaled * scaled", "fixed", "scaled")
-    sums = sizes.selectExpr("loads", "1 / seconds AS fixed", "million_cells / seconds AS scaled").selectExpr(
-        *(f"float(sum(loads * {product}))" for product in products)
-    )
-    fixed_squares, crossed, scaled_squares, fixed, scaled = sums.first()
-    if fixed is None:
-        return None, None
+    coefficients = dict(model.where(F.col("term") == "line").select("level", "value").take(len(_Line._fields)))
+    if not coefficients:
+        return described.withColumn("predicted_seconds", null("double"))
+    line, scored = _Line(**coefficients), described
+    for term in _TERMS:
+        scored = _with_factor(scored, model, term)
+    one = F.lit(1.0)
+    factor = F.coalesce("route_factor", one) * F.coalesce("job_factor", "workers_factor", one)
+    prediction = F.greatest(line.startup + F.col("million_cells") * line.rate * factor, one)
+    return scored.select(*described.columns, prediction.alias("predicted_seconds"))
+
+
+def _fit_line(described: DataFrame) -> _Line | None:
+    """The line with the least squared relative error through each test size's typical time.
+
+    Spark sums up the normal equations. If they have no solution with a rising line and a start-up of at least 0, the
+    line is flat or goes through the origin.
+    """
+    typical = F.exp(_steady_sum(F.ln("execution_time")) / F.count("*"))
+    sizes = described.groupBy("million_cells").agg(F.count("*").alias("loads"), typical.alias("seconds"))
+    fixed, scaled = 1 / F.col("seconds"), F.col("million_cells") / F.col("seconds")
+    products = (fixed * fixed, fixed * scaled, scaled * scaled, fixed, scaled)
+    # Single precision drops the last digits, which depend on the order in which tasks finish.
+    sums = sizes.agg(*(F.sum(F.col("loads") * product).cast("float") for product in products)).first()
+    fixed_squares, crossed, scaled_squares, fixed_sum, scaled_sum = sums
+    if fixed_sum is None:
+        return None
+    flat = _Line(fixed_sum / fixed_squares, _LEAST_RATE)
     determinant = fixed_squares * scaled_squares - crossed**2
     if determinant > 1e-4 * fixed_squares * scaled_squares:
-        startup = (fixed * scaled_squares - scaled * crossed) / determinant
-        rate = (scaled * fixed_squares - fixed * crossed) / determinant
-        if startup >= 0 and rate > 0:
-            return startup, rate
+        startup = (fixed_sum * scaled_squares - scaled_sum * crossed) / determinant
+        rate = (scaled_sum * fixed_squares - fixed_sum * crossed) / determinant
         if rate <= 0:
-            return fixed / fixed_squares, 1e-9
-    return (0.0, scaled / scaled_squares) if scaled else (fixed / fixed_squares, 1e-9)
+            return flat
+        if startup >= 0:
+            return _Line(startup, rate)
+    return _Line(0.0, scaled_sum / scaled_squares) if scaled_sum else flat
 
 
 def _fit_factors(groups: DataFrame, *terms: str) -> DataFrame:
-    levels = ", ".join(f"'{term}', {term}" for term in terms)
-    return (
-        groups.selectExpr(f"explode(map({levels})) AS (term, level)", "weight", "weighted_error")
-        .groupBy("term", "level")
-        .agg(*exprs(f"exp({_steady_sum('weighted_error')} / ({_steady_sum('weight')} + {_PRIOR_WEIGHT})) AS value"))
-    )
+    mean_error = _steady_sum(F.col("weighted_error")) / (_steady_sum(F.col("weight")) + _PRIOR_WEIGHT)
+    levels = groups.unpivot(["weight", "weighted_error"], list(terms), "term", "level")
+    return levels.groupBy("term", "level").agg(F.exp(mean_error).alias("value"))
+
+
+def _with_factor(rows: DataFrame, model: DataFrame, term: str) -> DataFrame:
+    factors = model.where(F.col("term") == term).select("level", "value").toDF(term, f"{term}_factor")
+    return lookup(rows, factors, [term])
 
 
-def _steady_sum(value: str) -> str:
+def _steady_sum(value: Column) -> Column:
     """A sum in decimals, which unlike one in doubles is the same whatever order the tasks finish in."""
-    return f"double(sum(CAST({value} AS DECIMAL(28,9))))"
+    return F.sum(value.cast("decimal(28,9)")).cast("double")

@@ -1,27 +1,24 @@
 """Enforcing a target table's types and constraints, which Spark does not do when it writes files."""
 
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadledger.functions.columns import any_of, first_label, named, null
 from loadledger.functions.numbers import PLAIN_NUMBERS, NumberSyntax
-from loadledger.functions.sql import exprs, first_label, literal, name_list, quote, quoted
 from loadledger.operators.mapping import convert
 from loadledger.operators.skew import lookup
-from loadledger.schemas import STORED_TYPES, TableDefinition
+from loadledger.operators.versions import has_key
+from loadledger.schemas import TableDefinition
 
 # Why a value is refused. A row is rejected for the first of these that applies to any of its values.
 REASONS = ("null_key", "bad_integer", "bad_number", "bad_boolean", "too_long")
 _UNREADABLE = {"long": "bad_integer", "double": "bad_number", "boolean": "bad_boolean"}
+REPEATED_KEY = "repeated_key"
 
-REJECTION_TYPE = "STRUCT<reason: STRING, file_path: STRING, line_no: BIGINT, raw: STRING>"
-
-
-class _Check(NamedTuple):
-    column: str
-    reason: str
-    broken: str
+REJECTION = StructType().add("reason", "string").add("file_path", "string").add("line_no", "long").add("raw", "string")
 
 
 def validate(
@@ -37,117 +34,92 @@ def validate(
     place and its raw text. A structural defect rejects a record unless it is tolerated; then come ``reasons``, in
     the given order. Leaving ``bad_number`` out, say, keeps such rows with a null in place of the number.
     """
-    present = set(records.columns)
+
+    def optional(name: str) -> Column:
+        return F.col(name) if name in records.columns else F.lit(None)
+
     checks = _checks(definition)
-    reason = first_label((check.reason, check.broken) for each in reasons for check in checks if check.reason == each)
-    if "defect" in present:
-        tolerated = " OR ".join(f"defect = {literal(defect)}" for defect in tolerated_defects) or "false"
-        reason = f"coalesce(if({tolerated}, NULL, defect), {reason})"
-    origin = {name: name if name in present else "NULL" for name in ("delivery", "file_path", "line_no", "raw")}
-    raw = f"coalesce({origin['raw']}, to_json(struct({name_list(definition.names)})))"
-    return (
-        _with_stored_values(records, definition, numbers)
-        .selectExpr("*", f"{reason} AS _reason")
-        .selectExpr(
-            f"CAST({origin['delivery']} AS INT) AS delivery",
-            *(f"{_stored(name)} AS {quote(name)}" for name in definition.names),
-            f"{_rejection('_reason', origin['file_path'], origin['line_no'], raw)} AS rejection",
-        )
+    defect = F.when(~optional("defect").isin(list(tolerated_defects)), optional("defect"))
+    reason = F.coalesce(defect, first_label({each: any_of(checks[each].values()) for each in reasons if checks[each]}))
+    raw = F.coalesce(optional("raw"), F.to_json(F.struct(definition.names)))
+    return _with_stored_values(records, definition, numbers).select(
+        optional("delivery").cast("int").alias("delivery"),
+        *named({field.name: _stored(field.name) for field in definition.fields}),
+        _rejection(reason, optional("file_path"), optional("line_no"), raw).alias("rejection"),
     )
 
 
 def refused_values(
     records: DataFrame, definition: TableDefinition, numbers: NumberSyntax, keep: Sequence[str]
 ) -> DataFrame:
-    """One row per value that the target would refuse: ``keep``, ``field_name``, ``raw_value`` and ``reason``.
+    """One row per text value that the target would refuse: ``keep``, ``field_name``, ``raw_value`` and ``reason``.
 
     A number that is only spaces counts as absent, not as unreadable.
     """
-    findings = []
-    for check in _checks(definition):
-        value = f"CAST({quote(check.column)} AS STRING)"
-        broken = f"{check.broken} AND trim({value}) != ''" if check.reason in _UNREADABLE.values() else check.broken
-        finding = f"struct({literal(check.column)} AS field_name, {value} AS raw_value, '{check.reason}' AS reason)"
-        findings.append(f"CASE WHEN {broken} THEN {finding} END")
-    return _with_stored_values(records, definition, numbers).selectExpr(
-        *quoted(keep), f"inline(array_compact(array({', '.join(findings)})))"
-    )
-
-
-def blank_numbers_to_null(records: DataFrame, definition: TableDefinition) -> DataFrame:
-    """Treat empty or all-space text in a number column as a missing number."""
-    numbers = {field.name for field in definition.fields if field.kind != "string"}
-    return records.selectExpr(
-        *(
-            f"if(trim({quote(name)}) = '', NULL, {quote(name)}) AS {quote(name)}"
-            if name in numbers and data_type == "string"
-            else quote(name)
-            for name, data_type in records.dtypes
-        )
-    )
+    findings = [
+        F.when(broken, F.struct(named({"field_name": F.lit(name), "raw_value": F.col(name), "reason": F.lit(reason)})))
+        for reason, columns in _checks(definition).items()
+        for name, broken in columns.items()
+    ]
+    blank_number = F.col("reason").isin(list(_UNREADABLE.values())) & (F.trim("raw_value") == "")
+    checked = _with_stored_values(records, definition, numbers)
+    return checked.select(*keep, F.inline(F.array_compact(F.array(findings)))).where(~blank_number)
 
 
 def list_violations(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Add ``violations``: every NOT NULL and length constraint that a row breaks, or null. Values stay as they are."""
+    checks = _checks(definition)
     labels = [
-        first_label([(f"{check.column}_{suffix}", check.broken)])
+        F.when(broken, f"{name}_{suffix}")
         for reason, suffix in (("null_key", "null"), ("too_long", "too_long"))
-        for check in _checks(definition)
-        if check.reason == reason
+        for name, broken in checks[reason].items()
     ]
-    return rows.selectExpr("*", f"nullif(concat_ws(',', {', '.join(labels) or 'NULL'}), '') AS violations")
+    return rows.withColumn("violations", F.nullif(F.concat_ws(",", *labels), F.lit("")))
 
 
 def accept_all(rows: DataFrame, delivery: int | None = None) -> DataFrame:
     """Present rows that already have their stored types as one validated delivery."""
-    return rows.selectExpr(
-        f"CAST({literal(delivery)} AS INT) AS delivery", "*", f"CAST(NULL AS {REJECTION_TYPE}) AS rejection"
-    )
+    return rows.withColumns({"delivery": F.lit(delivery).cast("int"), "rejection": null(REJECTION)})
 
 
-def reject_unsafe_keys(validated: DataFrame, definition: TableDefinition) -> DataFrame:
-    """Also reject rows whose key is null or occurs on several good rows of their delivery, equal or not."""
-    keys = [*definition.keys, "_delivery"]
-    rows = validated.selectExpr("*", "coalesce(CAST(delivery AS STRING), '') AS _delivery")
-    repeated = rows.where("rejection IS NULL").groupBy(*quoted(keys)).agg(*exprs("count(*) AS _copies"))
-    has_null = " OR ".join(f"{quote(key)} IS NULL" for key in definition.keys)
-    reason = first_label([("null_key", has_null), ("repeated_key", "_copies > 1")])
-    rejection = _rejection(reason, "NULL", "NULL", f"to_json(struct({name_list(definition.names)}))")
-    return lookup(rows, repeated.where("_copies > 1"), keys).selectExpr(
-        "delivery", *quoted(definition.names), f"coalesce(rejection, {rejection}) AS rejection"
-    )
+def reject_unsafe_keys(validated: DataFrame, definition: TableDefinition, batch: str) -> DataFrame:
+    """Also reject rows whose key is null or on several good rows, equal or not, with one value of column ``batch``."""
+    keys = [*definition.keys, batch]
+    is_repeated = F.col("_copies") > 1
+    repeated = validated.where(F.isnull("rejection")).groupBy(keys).agg(F.count("*").alias("_copies"))
+    reason = first_label({"null_key": ~has_key(definition.keys), REPEATED_KEY: is_repeated})
+    unsafe = _rejection(reason, F.lit(None), F.lit(None), F.to_json(F.struct(definition.names)))
+    marked = lookup(validated, repeated.where(is_repeated), keys)
+    return marked.withColumn("rejection", F.coalesce("rejection", unsafe)).select(validated.columns)
 
 
-def _checks(definition: TableDefinition) -> list[_Check]:
-    checks = []
+def _checks(definition: TableDefinition) -> dict[str, dict[str, Column]]:
+    """Per reason and column that it can apply to: whether it does."""
+    checks = {reason: {} for reason in REASONS}
     for field in definition.fields:
-        value = quote(field.name)
+        name = field.name
         if not field.nullable:
-            checks.append(_Check(field.name, "null_key", f"{value} IS NULL"))
+            checks["null_key"][name] = F.isnull(name)
         if field.kind in _UNREADABLE:
-            lost = f"{value} IS NOT NULL AND {_stored(field.name)} IS NULL"
-            checks.append(_Check(field.name, _UNREADABLE[field.kind], lost))
+            checks[_UNREADABLE[field.kind]][name] = F.isnotnull(name) & F.isnull(_stored(name))
         if field.max_length is not None:
-            too_long = f"octet_length({value}) > {field.max_length} AND length({value}) > {field.max_length}"
-            checks.append(_Check(field.name, "too_long", too_long))
+            checks["too_long"][name] = F.length(name) > field.max_length
     return checks
 
 
 def _with_stored_values(records: DataFrame, definition: TableDefinition, numbers: NumberSyntax) -> DataFrame:
-    types = dict(records.dtypes)
-    return records.selectExpr(
-        "*",
-        *(
-            f"{convert(quote(field.name), types[field.name], STORED_TYPES[field.kind], numbers)} AS {_stored(field.name)}"
+    schema = records.schema
+    return records.withColumns(
+        {
+            f"_stored_{field.name}": convert(F.col(field.name), schema[field.name].dataType, field.stored_type, numbers)
             for field in definition.fields
-        ),
+        }
     )
 
 
-def _stored(name: str) -> str:
-    return quote(f"stored {name}")
+def _stored(name: str) -> Column:
+    return F.col(f"_stored_{name}")
 
 
-def _rejection(reason: str, file_path: str, line_no: str, raw: str) -> str:
-    details = f"CAST(struct({reason}, {file_path}, {line_no}, {raw}) AS {REJECTION_TYPE})"
-    return f"CASE WHEN {reason} IS NOT NULL THEN {details} END"
+def _rejection(reason: Column, file_path: Column, line_no: Column, raw: Column) -> Column:
+    return F.when(reason.isNotNull(), F.struct(reason, file_path, line_no, raw).cast(REJECTION))

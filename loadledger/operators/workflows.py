@@ -1,18 +1,17 @@
-"""Workflow runs: their properties, the tests those define, and the job runs they name."""
+"""Workflow runs: their properties, and the job runs that those name."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadledger.functions.columns import first_label
 from loadledger.functions.json_text import parse_properties
 from loadledger.functions.numbers import parse_count
-from loadledger.functions.sql import exprs, first_label, literal, literal_list, matches
 from loadledger.operators.skew import lookup
-from loadledger.schemas import CODE_GROUP, CODE_LETTERS, WAREHOUSE_TYPES
-from loadledger.sources.files import FORMATS
 from loadledger.sources.tables import read_table
-from loadledger.workload import COPY_SUFFIX, DATA_FOLDER, ROUTES, TABLE_SUFFIX
 
 # Jobs that serve a test rather than being measured by it, and the job for trials by hand.
 SUPPORT_JOBS = ("metrics_collector_job", "fakedata_generator_job")
@@ -34,24 +33,6 @@ _COUNT_PROPERTIES = {
     "TestMaxStrLen": "max_length",
 }
 
-SCHEMA_PROBLEM = first_label(
-    [
-        ("unreadable_properties", "properties IS NULL"),
-        ("bad_schema_code", f"NOT {matches('schema_code', f'(?:{CODE_GROUP})++')} <=> true"),
-        ("bad_key_count", "key_count IS NULL"),
-        ("bad_string_length", "max_length IS NULL"),
-    ]
-)
-_ROUTE_COLUMNS = ("test_name", "test_folder", "test_format", "source", "target")
-ROUTE = first_label(
-    [
-        ("incomplete", " OR ".join(f"coalesce({name}, '') = ''" for name in _ROUTE_COLUMNS)),
-        ("bad_format", f"test_format NOT IN ({literal_list(FORMATS)})"),
-        *((route, f"source = '{source}' AND target = '{target}'") for (source, target), route in ROUTES.items()),
-    ],
-    otherwise="unsupported",
-)
-
 
 @dataclass(frozen=True)
 class Workflows:
@@ -63,43 +44,44 @@ class Workflows:
     job_runs: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Workflows":
-        names = ("workflow_runs", "workflow_nodes", "job_defs", "job_runs")
-        return cls(**{name: read_table(spark, data_dir, name) for name in names})
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The tables of these names in a folder of input tables."""
+        return cls(*(read_table(spark, data_dir, table.name) for table in fields(cls)))
 
 
 def with_test_columns(workflow_runs: DataFrame) -> DataFrame:
     """Add the map ``properties`` and a column per test property, null where it is absent or unreadable."""
+    properties = F.col("properties")
+    columns = {column: properties[name] for name, column in _TEXT_PROPERTIES.items()}
+    columns |= {column: parse_count(properties[name]) for name, column in _COUNT_PROPERTIES.items()}
     # A filter is not pushed below a generator, so the JSON is parsed once however many filters use it.
-    return workflow_runs.selectExpr("*", f"explode(array({parse_properties('run_properties')})) AS properties").selectExpr(
-        "*",
-        *(f"properties['{name}'] AS {column}" for name, column in _TEXT_PROPERTIES.items()),
-        *(f"{parse_count(f'properties[{literal(name)}]')} AS {column}" for name, column in _COUNT_PROPERTIES.items()),
-    )
+    parsed = F.explode(F.array(parse_properties(F.col("run_properties"))))
+    return workflow_runs.withColumn("properties", parsed).withColumns(columns)
 
 
 def job_settings(job_defs: DataFrame) -> DataFrame:
     """Job definitions with ``job_language`` in place of their arguments; it is python unless they say otherwise."""
-    language = f"coalesce({parse_properties('default_arguments')}['--job-language'], 'python') AS job_language"
-    return job_defs.selectExpr("* EXCEPT (default_arguments)", language)
+    language = F.coalesce(parse_properties(F.col("default_arguments"))["--job-language"], F.lit("python"))
+    return job_defs.withColumn("job_language", language).drop("default_arguments")
 
 
 def flatten_properties(workflow_runs: DataFrame, job_defs: DataFrame) -> DataFrame:
     """One row per run property and per default job argument."""
-    runs = workflow_runs.selectExpr("'workflow_run' AS owner_kind", "workflow_run_id AS owner_id", "run_properties AS text")
+    entries = F.explode(parse_properties(F.col("text"))).alias("property_name", "property_value")
     return (
-        runs.union(job_defs.selectExpr("'job'", "job_name", "default_arguments"))
-        .selectExpr("owner_kind", "owner_id", f"explode({parse_properties('text')}) AS (property_name, property_value)")
-        .selectExpr("*", f"{parse_count('property_value')} AS int_value")
+        workflow_runs.select(F.lit("workflow_run"), "workflow_run_id", "run_properties")
+        .union(job_defs.select(F.lit("job"), "job_name", "default_arguments"))
+        .toDF("owner_kind", "owner_id", "text")
+        .select("owner_kind", "owner_id", entries)
+        .withColumn("int_value", parse_count(F.col("property_value")))
     )
 
 
 def workflow_jobs(workflow_nodes: DataFrame, excluded: Collection[str] = UNMEASURED_JOBS) -> DataFrame:
     """The distinct ``job_name`` values of each workflow, without the ``excluded`` ones."""
-    jobs = workflow_nodes.where("node_type = 'JOB'")
-    if excluded:
-        jobs = jobs.where(f"node_name NOT IN ({literal_list(excluded)})")
-    return jobs.selectExpr("workflow_name", "node_name AS job_name").distinct()
+    name = F.col("node_name")
+    jobs = workflow_nodes.where((F.col("node_type") == "JOB") & ~name.isin(list(excluded)))
+    return jobs.select("workflow_name", name.alias("job_name")).distinct()
 
 
 def look_up_jobs(workflows: Workflows, excluded: Collection[str] = UNMEASURED_JOBS) -> DataFrame:
@@ -108,92 +90,31 @@ def look_up_jobs(workflows: Workflows, excluded: Collection[str] = UNMEASURED_JO
     A job leaves its run's id in the run property of its own name. Any status but ``ok`` names the step that failed.
     """
     jobs = lookup(workflow_jobs(workflows.workflow_nodes, excluded), job_settings(workflows.job_defs), ["job_name"])
-    named = lookup(with_test_columns(workflows.workflow_runs), jobs, ["workflow_name"], "inner").selectExpr(
-        "* EXCEPT (properties, run_properties)", "properties[job_name] AS job_run_id"
-    )
-    attempts = workflows.job_runs.selectExpr("job_run_id", "struct(job_name, run_state, execution_time) AS attempt")
-    status = first_label(
-        [
-            ("no_definition", "job_language IS NULL"),
-            ("no_run_id", "job_run_id IS NULL"),
-            ("unknown_run", "attempt IS NULL"),
-            ("wrong_job", "attempt.job_name != job_name"),
-        ],
-        otherwise="ok",
-    )
-    return lookup(named, attempts, ["job_run_id"]).selectExpr(
-        "* EXCEPT (attempt)",
-        *(f"if(attempt.job_name = job_name, attempt.{name}, NULL) AS {name}" for name in ("run_state", "execution_time")),
-        f"{status} AS status",
+    named = (
+        lookup(with_test_columns(workflows.workflow_runs), jobs, ["workflow_name"], "inner")
+        .withColumn("job_run_id", F.try_element_at("properties", "job_name"))
+        .drop("properties", "run_properties")
     )
+    attempts = workflows.job_runs.select("job_run_id", F.col("job_name").alias("run_of"), "run_state", "execution_time")
+    is_own = F.col("run_of") == F.col("job_name")
+    failures = {
+        "no_definition": F.isnull("job_language"),
+        "no_run_id": F.isnull("job_run_id"),
+        "unknown_run": F.isnull("run_of"),
+        "wrong_job": ~is_own,
+    }
+    outcome = {name: F.when(is_own, F.col(name)) for name in ("run_state", "execution_time")}
+    outcome["status"] = first_label(failures, "ok")
+    return lookup(named, attempts, ["job_run_id"]).withColumns(outcome).drop("run_of")
 
 
 def successful_loads(workflow_runs: DataFrame, job_runs: DataFrame) -> DataFrame:
     """Every timed, successful job run, paired with the test of each workflow run that names it."""
-    named = with_test_columns(workflow_runs).selectExpr(
+    named = with_test_columns(workflow_runs).select(
         "workflow_run_id",
         *_TEXT_PROPERTIES.values(),
         *_COUNT_PROPERTIES.values(),
-        "explode(properties) AS (job_name, job_run_id)",
-    )
-    finished = job_runs.where("run_state = 'SUCCEEDED' AND execution_time > 0").drop("run_state", "previous_run_id")
-    return lookup(named, finished, ["job_run_id", "job_name"], "inner")
-
-
-def invalid_definitions(workflow_runs: DataFrame) -> DataFrame:
-    """Runs whose columns cannot be derived, with the ``reason``."""
-    checked = with_test_columns(workflow_runs).selectExpr("workflow_run_id", f"{SCHEMA_PROBLEM} AS reason", "run_properties")
-    return checked.where("reason IS NOT NULL")
-
-
-def expand_schema_codes(workflow_runs: DataFrame) -> DataFrame:
-    """One row per column of every valid test: what ``TableDefinition.from_code`` gives for a single one."""
-    groups = f"regexp_extract_all(schema_code, {literal(CODE_GROUP)}, 0)"
-    letters = f"flatten(transform({groups}, part -> array_repeat(left(part, 1), CAST(substr(part, 2) AS INT))))"
-    kind = first_label((kind, f"letter = '{letter}'") for letter, kind in CODE_LETTERS.items())
-    target = first_label((WAREHOUSE_TYPES[kind], f"letter = '{letter}'") for letter, kind in CODE_LETTERS.items())
-    return (
-        with_test_columns(workflow_runs)
-        .where(f"{SCHEMA_PROBLEM} IS NULL")
-        .selectExpr("*", f"posexplode(array_prepend({letters}, 'l')) AS (column_no, letter)")
-        .selectExpr(
-            "workflow_run_id",
-            "column_no",
-            "if(column_no = 0, 'id', 'col' || column_no) AS column_name",
-            f"{kind} AS source_type",
-            f"{target} || if(letter = 's', '(' || max_length || ')', '') AS target_type",
-            "column_no <= key_count AS is_key",
-        )
-    )
-
-
-def route_tests(workflow_runs: DataFrame, files: DataFrame) -> DataFrame:
-    """Each run's route, input folder and destination, and how many of ``files`` lie in that folder.
-
-    Every input folder has the same last name, so each file is counted under its ancestors of that name and the
-    two sides meet in an equality join.
-    """
-    upper_format = first_label((name.upper(), f"test_format = '{name}'") for name in FORMATS)
-    routed = (
-        with_test_columns(workflow_runs)
-        .selectExpr("*", f"{ROUTE} AS route")
-        .selectExpr(
-            "workflow_run_id",
-            "route",
-            f"if(route IN ('merge', 'copy'), test_folder || test_format || '/{DATA_FOLDER}/', NULL) AS input_path",
-            f"CASE route WHEN 'merge' THEN test_name || '_' || {upper_format} || '{TABLE_SUFFIX}' "
-            f"WHEN 'copy' THEN test_name || '_' || test_format || '{COPY_SUFFIX}' END AS destination",
-        )
-    )
-    folders = (
-        files.selectExpr("split(file_path, '/') AS steps")
-        .selectExpr("steps", "posexplode(steps) AS (depth, step)")
-        .where(f"step = '{DATA_FOLDER}' AND depth < size(steps) - 1")
-        .groupBy(*exprs("array_join(slice(steps, 1, depth + 1), '/') || '/' AS input_path"))
-        .agg(*exprs("count(*) AS found"))
-    )
-    return (
-        lookup(routed, folders, ["input_path"])
-        .selectExpr(*routed.columns, "if(input_path IS NULL, NULL, coalesce(found, 0)) AS input_files")
-        .selectExpr("*", "input_files = 0 AS needs_data")
+        F.explode("properties").alias("job_name", "job_run_id"),
     )
+    finished = job_runs.where((F.col("run_state") == "SUCCEEDED") & (F.col("execution_time") > 0))
+    return lookup(named, finished.drop("run_state", "previous_run_id"), ["job_run_id", "job_name"], "inner")

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import literal_list
 from loadledger.operators.batch_log import audit_log, close_latest_entries, next_entries
 from loadledger.plans.datasets import scratch_store
 from loadledger.sources.tables import read_table
@@ -18,7 +18,7 @@ def batch_log_open(
 ) -> DataFrame:
     """Write the log with a next batch opened for every logged table and every new one; return the new entries."""
     log, store = read_table(spark, data_dir, "batch_log"), scratch_store(spark, "batch-log")
-    tables = log.select("tablename").union(spark.sql(f"SELECT explode(array({literal_list(new_tables)}))"))
+    tables = log.select("tablename").union(spark.range(1).select(F.explode(F.lit(list(new_tables)))))
     with store.transaction() as changes:
         opened = changes.write(next_entries(log, tables, time))
         changes.replace("batch_log", changes.write(log) + opened)

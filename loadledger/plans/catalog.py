@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.plans import batches, copies, generation, history, landing, loads, merges, metrics, quality, runs, streams
+from loadledger.plans import (
+    batches,
+    copies,
+    generation,
+    history,
+    landing,
+    loads,
+    merges,
+    metrics,
+    quality,
+    runs,
+    streams,
+)
 
 _MODULES = (loads, merges, copies, generation, landing, quality, batches, history, metrics, runs, streams)
 

@@ -3,15 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.functions.digest import DIGEST
 from loadledger.jobs.ingest import copy_csv, ingest
 from loadledger.jobs.sales import export_sales
 from loadledger.orders import FEED, ORDERS
 from loadledger.plans import datasets
-from loadledger.plans.datasets import landing_store
 from loadledger.session import scratch_folder
-from loadledger.sources.landing import Landing
+from loadledger.sources.landing import Landing, LandingTable
 from loadledger.sources.records import csv_by_header
 from loadledger.sources.tables import read_table, table_path
 from loadledger.warehouse.run_registry import JobRun
@@ -23,13 +23,13 @@ logger = logging.getLogger(__name__)
 def coded_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the CSV test data, typed by its schema code. Unreadable values turn null and no row is lost."""
     test = LoadTest("fakedata", datasets.FAKEDATA_FOLDER, "csv", datasets.FAKEDATA_CODE, target="files")
-    return _copy(spark, test, landing_store(spark, data_dir))
+    return _copy(spark, test, LandingTable.read(spark, data_dir))
 
 
 def coded_json_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the JSON-lines test data, typed by its schema code. An unreadable line gives a row of nulls."""
     test = LoadTest("fakedata", datasets.FAKEDATA_FOLDER, "json", datasets.FAKEDATA_CODE, target="files")
-    return _copy(spark, test, landing_store(spark, data_dir))
+    return _copy(spark, test, LandingTable.read(spark, data_dir))
 
 
 def coded_parquet_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def coded_parquet_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def plain_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the plain CSV files by a JSON schema document, and log how many rows they hold."""
     document, output = datasets.PLAIN.source_schema.json(), scratch_folder(spark, "copy")
-    copied = copy_csv(spark, datasets.PLAIN_FOLDER, document, output, landing_store(spark, data_dir))
+    copied = copy_csv(spark, datasets.PLAIN_FOLDER, document, output, LandingTable.read(spark, data_dir))
     logger.info("read %d rows from %s", copied.records_read, datasets.PLAIN_FOLDER)
     return copied.rows
 
@@ -49,9 +49,9 @@ def plain_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the sales CSV files as text, with the files' differing headers mapped to one set of columns."""
     columns = [*ORDERS.names, DIGEST]
-    lines = landing_store(spark, data_dir).lines(datasets.SALES_FOLDER, ".csv")
-    records = csv_by_header(lines, {name: name for name in columns})
-    return records.selectExpr("file_path", "int(line_no) AS line_no", *columns)
+    files = LandingTable.read(spark, data_dir).select(datasets.SALES_FOLDER, ".csv")
+    records = csv_by_header(files, {name: name for name in columns})
+    return records.select("file_path", F.col("line_no").cast("int"), *columns)
 
 
 def sales_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

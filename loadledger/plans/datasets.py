@@ -1,15 +1,16 @@
-"""The data sets that several named queries share."""
+"""The data sets that several named queries share, and the scratch tables that they write to."""
 
 from pyspark.sql import SparkSession
 
 from loadledger.schemas import TableDefinition
 from loadledger.session import scratch_folder
-from loadledger.sources.landing import LandingTable
-from loadledger.sources.tables import read_table
+from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.store import Store
 
 SALES_FOLDER = "sales/"
+
 LEGACY_FOLDER = "legacy/"
+LEGACY = TableDefinition.from_code("l1s2d1", key_count=1, max_length=64, legacy=True)
 
 FAKEDATA_FOLDER = "fakedata/"
 FAKEDATA_CODE = "l1s2d2"
@@ -22,11 +23,14 @@ RECORDS_CODE = "l1s2d2b1"
 RECORDS = TableDefinition.from_code(RECORDS_CODE, key_count=1, max_length=64)
 
 
-def landing_store(spark: SparkSession, data_dir: str) -> LandingTable:
-    """The ``landing_files`` table as a landing store."""
-    return LandingTable(read_table(spark, data_dir, "landing_files"))
-
-
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store in shared scratch space."""
     return Store(spark, scratch_folder(spark, label))
+
+
+def scratch_table(
+    spark: SparkSession, name: str, definition: TableDefinition, on_duplicate_keys: str = "keep"
+) -> HistoryTable:
+    """An empty history table in shared scratch space."""
+    warehouse = scratch_folder(spark, "warehouse")
+    return HistoryTable(spark, warehouse, name, definition, on_duplicate_keys=on_duplicate_keys)

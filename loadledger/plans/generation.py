@@ -33,7 +33,8 @@ def fake_data_from_column_count(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fake_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the next delivery of test records: a tenth of the keys updated, a tenth left out and a tenth new."""
-    return deliver_changes(read_table(spark, data_dir, "test_records"), datasets.RECORDS, scratch_folder(spark, "delivery"))
+    delivered = read_table(spark, data_dir, "test_records")
+    return deliver_changes(delivered, datasets.RECORDS, scratch_folder(spark, "delivery"))
 
 
 def _generate(spark: SparkSession, data_dir: str, definition: TableDefinition) -> DataFrame:

@@ -3,17 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.functions.digest import DIGEST
-from loadledger.functions.sql import literal
 from loadledger.operators import history, history_audit
 from loadledger.operators.batch_log import last_done_by
 from loadledger.operators.mapping import empty_like
 from loadledger.operators.sales import restated_revenue
 from loadledger.orders import ORDER_HISTORY, ORDERS
-from loadledger.session import scratch_folder
+from loadledger.plans.datasets import scratch_table
 from loadledger.sources.tables import read_table, table_path
-from loadledger.warehouse.history_table import HistoryTable
 
 
 def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def history_as_of_time(spark: SparkSession, data_dir: str, time: datetime = date
     batch_id = last_done_by(read_table(spark, data_dir, "batch_log"), ORDER_HISTORY, time)
     versions = _orders(spark, data_dir)
     visible = empty_like(versions) if batch_id is None else history.as_of_batch(versions, batch_id)
-    return visible.selectExpr(f"bigint({literal(batch_id)}) AS as_of_batch", f"* EXCEPT (batchid_out, {DIGEST})")
+    return visible.select(F.lit(batch_id).cast("bigint").alias("as_of_batch"), "batchid_in", *ORDERS.names)
 
 
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def revenue_restatement(spark: SparkSession, data_dir: str, batch_id: int = 12)
 
 def history_rollback(spark: SparkSession, data_dir: str, batch_id: int = 20) -> DataFrame:
     """Write the history and its log as they stood after a given batch, and return the restored versions."""
-    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), ORDER_HISTORY, ORDERS)
+    table = scratch_table(spark, ORDER_HISTORY, ORDERS)
     table.adopt(table_path(data_dir, "order_history"), table_path(data_dir, "batch_log"))
     table.roll_back(batch_id)
     return table.read()
@@ -70,7 +69,7 @@ def history_rollback(spark: SparkSession, data_dir: str, batch_id: int = 20) ->
 
 def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history with equal versions in touching batches joined, and return it with their counts."""
-    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), ORDER_HISTORY, ORDERS)
+    table = scratch_table(spark, ORDER_HISTORY, ORDERS)
     table.adopt(table_path(data_dir, "order_history"))
     return table.compact().drop(DIGEST)
 

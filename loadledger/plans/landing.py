@@ -1,14 +1,16 @@
 """Checks on the landing store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.jobs.screening import screen_records
 from loadledger.operators import landing_checks
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.orders import ORDERS
 from loadledger.plans import datasets
-from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, landing_store, scratch_store
-from loadledger.sources.records import csv_by_position, json_by_name, json_lines
+from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, scratch_store
+from loadledger.sources.landing import LandingTable
+from loadledger.sources.records import MALFORMED_JSON, csv_by_position, json_lines
 from loadledger.sources.tables import read_table
 
 
@@ -29,26 +31,25 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON file's records, and the lines or documents that a reader would silently turn into null rows."""
-    return landing_checks.check_json(read_table(spark, data_dir, "landing_files"), lines_prefix=FAKEDATA_FOLDER)
+    return landing_checks.check_json(LandingTable.read(spark, data_dir), lines_prefix=FAKEDATA_FOLDER)
 
 
 def coded_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the CSV test data into good and malformed lines, and list the malformed ones for repair."""
     store = scratch_store(spark, "screened")
-    lines = landing_store(spark, data_dir).lines(FAKEDATA_FOLDER, ".csv")
-    screen_records(csv_by_position(lines, FAKEDATA.names), FAKEDATA, store)
-    return store.read("quarantine").selectExpr(
-        "rejection.file_path", "int(rejection.line_no) AS line_no", "rejection.reason", "rejection.raw AS raw_line"
-    )
+    files = LandingTable.read(spark, data_dir).select(FAKEDATA_FOLDER, ".csv")
+    screen_records(csv_by_position(files, FAKEDATA.names), FAKEDATA, store)
+    rejections = store.read("quarantine").select("rejection.*")
+    return rejections.select("file_path", F.col("line_no").cast("int"), "reason", F.col("raw").alias("raw_line"))
 
 
 def format_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the CSV and JSON copies of the test data do not hold equally often."""
-    landing, mapping = landing_store(spark, data_dir), mapping_from_schema(FAKEDATA.source_schema)
-    objects = json_lines(landing.lines(FAKEDATA_FOLDER, ".json")).where("object IS NOT NULL")
+    landing, mapping = LandingTable.read(spark, data_dir), mapping_from_schema(FAKEDATA.source_schema)
+    lines = json_lines(landing.select(FAKEDATA_FOLDER, ".json"), FAKEDATA, strings_only=True)
     records = {
-        "csv": csv_by_position(landing.lines(FAKEDATA_FOLDER, ".csv"), FAKEDATA.names),
-        "json": json_by_name(objects, FAKEDATA, strings_only=True),
+        "csv": csv_by_position(landing.select(FAKEDATA_FOLDER, ".csv"), FAKEDATA.names),
+        "json": lines.where(~F.col("defect").eqNullSafe(MALFORMED_JSON)),
     }
     return landing_checks.count_differences(
         {name: apply_mapping(rows, mapping, keep=["delivery"]) for name, rows in records.items()}

@@ -1,4 +1,8 @@
-"""Loads into a new history table. Each returns the table's versions, read back from where they were written."""
+"""Loads into a new history table. Each returns the table's versions, read back from where they were written.
+
+Every delivery is one batch, in ascending order. Rows that the target could not hold go to the table's quarantine
+with a reason, and each batch is logged as INITIALIZED and then as DONE.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,77 +10,84 @@ from loadledger.functions.digest import DIGEST
 from loadledger.jobs.ingest import ingest, load_documents
 from loadledger.jobs.sales import load_sales
 from loadledger.operators.validation import validate
+from loadledger.orders import ORDERS
 from loadledger.plans import datasets
-from loadledger.plans.datasets import landing_store
-from loadledger.schemas import TableDefinition
+from loadledger.plans.datasets import scratch_table
 from loadledger.session import scratch_folder
-from loadledger.sources.landing import Landing
+from loadledger.sources.landing import Landing, LandingTable
 from loadledger.sources.tables import read_table, table_path
-from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.run_registry import JobRun
 from loadledger.workload import LoadTest
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sales CSV files, each by its own header, rejecting whatever the target could not hold."""
-    return _sales(spark, datasets.SALES_FOLDER, "csv", landing_store(spark, data_dir))
+    """Load the sales CSV files, each by its own header.
+
+    Files without order ids are rejected, and so are lines of the wrong width, with over-long text or with a number
+    that cannot be read.
+    """
+    table = scratch_table(spark, "SALES_CSV", ORDERS)
+    load_sales(spark, datasets.SALES_FOLDER, "csv", table, LandingTable.read(spark, data_dir))
+    return table.read().drop(DIGEST)
 
 
 def sales_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales CSV files leniently: unreadable numbers and missing fields turn null and their rows stay."""
-    return _sales(spark, datasets.SALES_FOLDER, "csv", landing_store(spark, data_dir), lenient=True)
+    table = scratch_table(spark, "SALES_CSV", ORDERS)
+    load_sales(spark, datasets.SALES_FOLDER, "csv", table, LandingTable.read(spark, data_dir), lenient=True)
+    return table.read().drop(DIGEST)
 
 
 def sales_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the multi-line JSON documents of orders, however they spell their keys."""
-    return _sales(spark, datasets.SALES_FOLDER, "json", landing_store(spark, data_dir))
+    """Load the multi-line JSON documents of orders, however they spell their keys.
+
+    A document that is not strict JSON is rejected whole, since no part of it can be trusted.
+    """
+    table = scratch_table(spark, "SALES_JSON", ORDERS)
+    load_sales(spark, datasets.SALES_FOLDER, "json", table, LandingTable.read(spark, data_dir))
+    return table.read().drop(DIGEST)
 
 
 def sales_parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the all-text order feed, renamed, checked and typed."""
-    return _sales(spark, table_path(data_dir, "order_feed"), "parquet")
+    """Load the all-text order feed, renamed, checked and typed, so that 12.5 and 12.50 are the same amount."""
+    table = scratch_table(spark, "SALES_PARQUET", ORDERS)
+    load_sales(spark, table_path(data_dir, "order_feed"), "parquet", table)
+    return table.read().drop(DIGEST)
 
 
 def coded_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV test data by its schema code, merging on the key (id, col1)."""
+    """Load the CSV test data by position, with the types, key and length limit that its schema code gives."""
     test = LoadTest("fakedata", datasets.FAKEDATA_FOLDER, "csv", datasets.FAKEDATA_CODE)
-    return _coded(spark, test, landing_store(spark, data_dir))
+    return _load_test(spark, test, LandingTable.read(spark, data_dir))
 
 
 def coded_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the JSON-lines test data by its schema code, merging on the key (id, col1)."""
+    """Load the JSON-lines test data by its schema code. Numbers must be JSON numbers, and text JSON strings."""
     test = LoadTest("fakedata", datasets.FAKEDATA_FOLDER, "json", datasets.FAKEDATA_CODE)
-    return _coded(spark, test, landing_store(spark, data_dir))
+    return _load_test(spark, test, LandingTable.read(spark, data_dir))
 
 
 def coded_parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Parquet test records by their schema code, merging on the key (id, col1)."""
-    return _coded(spark, LoadTest("records", table_path(data_dir, "test_records"), "parquet", datasets.RECORDS_CODE))
+    """Load the Parquet test records by their schema code. A change beyond four decimal places is no change."""
+    folder = table_path(data_dir, "test_records")
+    return _load_test(spark, LoadTest("records", folder, "parquet", datasets.RECORDS_CODE))
 
 
 def legacy_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON documents described in the older schema-code dialect, which has no implicit id."""
-    definition = TableDefinition.from_code("l1s2d1", key_count=1, max_length=64, legacy=True)
-    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), "LEGACY_JSON", definition)
-    load_documents(spark, datasets.LEGACY_FOLDER, table, landing_store(spark, data_dir))
+    table = scratch_table(spark, "LEGACY_JSON", datasets.LEGACY)
+    load_documents(spark, datasets.LEGACY_FOLDER, table, LandingTable.read(spark, data_dir))
     versions = table.read().drop(DIGEST)
     return versions.toDF(*(name.lower() for name in versions.columns))
 
 
 def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery of test records, and account for each batch's rows instead of returning them."""
-    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), "RECORDS", datasets.RECORDS)
+    """Load every delivery of test records, and say per batch how many rows were rejected, inserted and skipped."""
+    table = scratch_table(spark, "RECORDS", datasets.RECORDS)
     table.load(validate(read_table(spark, data_dir, "test_records"), datasets.RECORDS))
     return table.batch_report()
 
 
-def _sales(
-    spark: SparkSession, folder: str, file_format: str, landing: Landing | None = None, lenient: bool = False
-) -> DataFrame:
-    table = load_sales(spark, folder, file_format, scratch_folder(spark, "warehouse"), landing, lenient)
-    return table.read().drop(DIGEST)
-
-
-def _coded(spark: SparkSession, test: LoadTest, landing: Landing | None = None) -> DataFrame:
+def _load_test(spark: SparkSession, test: LoadTest, landing: Landing | None = None) -> DataFrame:
     run = JobRun(f"load_{test.file_format}")
     return ingest(spark, test, scratch_folder(spark, "warehouse"), run, landing).rows.drop(DIGEST)

@@ -11,9 +11,8 @@ from loadledger.operators import merge
 from loadledger.operators.batch_log import log_position
 from loadledger.operators.estimates import estimate_merge
 from loadledger.orders import ORDER_HISTORY, ORDERS
-from loadledger.session import scratch_folder
+from loadledger.plans.datasets import scratch_table
 from loadledger.sources.tables import read_table, table_path
-from loadledger.warehouse.history_table import HistoryTable
 
 
 def stage_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def stage_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo what the last, unfinished batch left behind, then merge the stage in its place exactly once."""
-    return _merged(spark, data_dir, delivery=1, undo_unfinished=True)
+    return _merged(spark, data_dir, undo_unfinished=True)
 
 
 def merge_quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,39 +33,40 @@ def merge_quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
 def merge_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open versions that the stage would close."""
     batch_id = log_position(read_table(spark, data_dir, "batch_log"), ORDER_HISTORY).last_batch + 1
-    return merge.expiring_versions(*_digested(spark, data_dir), ORDERS.keys, batch_id)
+    return merge.expiring_versions(*_history_and_stage(spark, data_dir), ORDERS.keys, batch_id)
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the merge would do with each staged row."""
-    return merge.preview_merge(*_digested(spark, data_dir), ORDERS.keys)
+    return merge.preview_merge(*_history_and_stage(spark, data_dir), ORDERS.keys)
 
 
 def merge_rerun_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders for which merging the same stage a second time is not a no-op."""
-    return merge.rerun_churn(merge.with_digest(read_table(spark, data_dir, "order_stage")), ORDERS.keys)
+    return merge.rerun_churn(read_table(spark, data_dir, "order_stage"), ORDERS.keys)
 
 
 def orders_missing_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders that the stage no longer holds: possible deletions, which the merge does not detect."""
-    history, stage = read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "order_stage")
-    return merge.unsent_keys(history, stage, ORDERS.keys, "totalrevenue").withColumnRenamed("open_amount", "open_revenue")
+    unsent = merge.unsent_keys(*_history_and_stage(spark, data_dir), ORDERS.keys, "totalrevenue")
+    return unsent.withColumnRenamed("open_amount", "open_revenue")
 
 
 def merge_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how much of the stage is new or changed, for sizing the cluster before the merge."""
-    history, stage = read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "order_stage")
-    estimate = estimate_merge(history, stage, ORDERS.keys)
+    estimate = estimate_merge(*_history_and_stage(spark, data_dir), ORDERS.keys)
     return estimate.withColumnsRenamed({"staged_keys": "staged_orders", "new_keys": "new_orders"})
 
 
-def _merged(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), ORDER_HISTORY, ORDERS)
+def _merged(
+    spark: SparkSession, data_dir: str, undo_unfinished: bool = False, on_duplicate_keys: str = "keep"
+) -> DataFrame:
+    table = scratch_table(spark, ORDER_HISTORY, ORDERS, on_duplicate_keys)
+    stage = read_table(spark, data_dir, "order_stage")
     exported = table_path(data_dir, "order_history"), table_path(data_dir, "batch_log")
-    merge_stage(table, read_table(spark, data_dir, "order_stage"), *exported, **options)
+    merge_stage(table, stage, *exported, delivery=1, undo_unfinished=undo_unfinished)
     return table.read().drop(DIGEST)
 
 
-def _digested(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    history, stage = read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "order_stage")
-    return merge.refresh_digests(history), merge.with_digest(stage)
+def _history_and_stage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "order_history"), read_table(spark, data_dir, "order_stage")

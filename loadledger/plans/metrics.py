@@ -1,18 +1,19 @@
 """Collected performance metrics, and statistics over the raw metric points."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.functions.times import utc_now
 from loadledger.jobs.collect_metrics import collect_metrics, write_report
 from loadledger.operators import metrics
-from loadledger.operators.trailing_sums import trailing_sums
 from loadledger.operators.workflows import SUPPORT_JOBS, Workflows, successful_loads
 from loadledger.plans.datasets import scratch_store
 from loadledger.sources.tables import read_table
 
-# The custom counter's points, and the seconds before a collection over which they are summed.
+# The custom counter's points, the seconds before a collection over which they are summed, and a divisor of those.
 _CUSTOM_COUNTER = "metric_name = 'CUSTOM_1' AND metric_type = 'count' AND extra_dimension = 'xyz=ABC'"
 _CUSTOM_WINDOW_SECONDS = 60000
+_CUSTOM_PERIOD_SECONDS = 1000
 
 
 def metrics_collect_long(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
@@ -47,10 +48,8 @@ def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_counter_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The custom counter, summed over the 60,000 seconds before each workflow run's collection."""
-    runs = read_table(spark, data_dir, "workflow_runs").where("collected_at IS NOT NULL")
-    counted = f"metric_namespace = '{metrics.NAMESPACE}' AND {_CUSTOM_COUNTER} AND {metrics.FINITE}"
-    sums = trailing_sums(runs, "collected_at", _points(spark, data_dir).where(counted), _CUSTOM_WINDOW_SECONDS)
-    return sums.selectExpr("workflow_run_id", "window_start", "sample_count", "value_sum")
+    runs, points = read_table(spark, data_dir, "workflow_runs"), _points(spark, data_dir)
+    return metrics.counter_sums(runs, points, F.expr(_CUSTOM_COUNTER), _CUSTOM_WINDOW_SECONDS, _CUSTOM_PERIOD_SECONDS)
 
 
 def job_run_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from loadledger.jobs.screening import enforce_constraints
 from loadledger.operators.deliveries import compare_deliveries, repeated_keys
 from loadledger.operators.estimates import profile_text_columns
 from loadledger.operators.mapping import coerce_to_target
-from loadledger.operators.merge import with_digest
 from loadledger.operators.sales import broken_rules, rounding_loss
 from loadledger.operators.validation import refused_values
+from loadledger.operators.versions import with_digest
 from loadledger.orders import FEED
 from loadledger.plans.datasets import RECORDS, scratch_store
 from loadledger.sources.tables import read_table

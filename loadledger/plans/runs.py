@@ -3,10 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadledger.functions.sql import literal
+from loadledger.functions.times import clock_time
 from loadledger.jobs.performance import cheapest_test, run_performance_test
-from loadledger.operators import run_times, time_model, workflows
+from loadledger.operators import definitions, run_times, time_model, workflows
 from loadledger.operators.retries import trace_retries
 from loadledger.plans.datasets import scratch_store
 from loadledger.session import materialize, scratch_folder
@@ -16,25 +17,27 @@ from loadledger.sources.tables import read_table
 
 def run_properties_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """All run properties and default job arguments as one searchable table of names and values."""
-    return workflows.flatten_properties(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "job_defs"))
+    return workflows.flatten_properties(_runs(spark, data_dir), read_table(spark, data_dir, "job_defs"))
 
 
 def schema_code_columns(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
     """Every test's columns, keys and target types. Runs with an invalid definition are written to a report."""
-    runs = read_table(spark, data_dir, "workflow_runs")
-    write_files(workflows.invalid_definitions(runs), report_folder or scratch_folder(spark, "invalid-tests"), "json")
-    return workflows.expand_schema_codes(runs)
+    runs = _runs(spark, data_dir)
+    write_files(definitions.invalid_definitions(runs), report_folder or scratch_folder(spark, "invalid-tests"), "json")
+    return definitions.expand_schema_codes(runs)
 
 
 def test_run_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's input folder and target, or why it has none, and whether its data must be generated first."""
-    return workflows.route_tests(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "landing_files"))
+    return definitions.route_tests(_runs(spark, data_dir), read_table(spark, data_dir, "landing_files"))
 
 
 def job_run_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workflow run's measured jobs with their language and run, and every lookup that fails."""
     jobs = workflows.look_up_jobs(workflows.Workflows.read(spark, data_dir))
-    return jobs.selectExpr("workflow_run_id", "job_name", "job_run_id", "job_language", "run_state", "execution_time", "status")
+    return jobs.select(
+        "workflow_run_id", "job_name", "job_run_id", "job_language", "run_state", "execution_time", "status"
+    )
 
 
 def job_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +64,12 @@ def execution_time_predict(spark: SparkSession, data_dir: str, cutoff: datetime
     """Train the time model on loads that started before ``cutoff``, save it, and score the later loads with it."""
     described = time_model.describe_loads(_loads(spark, data_dir), read_table(spark, data_dir, "job_defs"))
     described, store = materialize(described, "loads"), scratch_store(spark, "time-model")
+    is_earlier = F.col("started_at") < clock_time(cutoff)
     with store.transaction() as changes:
-        changes.replace("model", changes.write(time_model.train(described.where(f"started_at < {literal(cutoff)}"))))
-    scored = time_model.predict(store.read("model"), described.where(f"started_at >= {literal(cutoff)}"))
-    return scored.selectExpr("workflow_run_id", "job_run_id", "execution_time AS actual_seconds", "predicted_seconds")
+        changes.replace("model", changes.write(time_model.train(described.where(is_earlier))))
+    scored = time_model.predict(store.read("model"), described.where(~is_earlier))
+    actual = F.col("execution_time").alias("actual_seconds")
+    return scored.select("workflow_run_id", "job_run_id", actual, "predicted_seconds")
 
 
 def performance_test_workflow(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
@@ -73,5 +78,9 @@ def performance_test_workflow(spark: SparkSession, data_dir: str, workflow_run_i
     return run_performance_test(*tables, workflow_run_id or cheapest_test(*tables), scratch_folder(spark, "performance"))
 
 
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workflow_runs")
+
+
 def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workflows.successful_loads(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "job_runs"))
+    return workflows.successful_loads(_runs(spark, data_dir), read_table(spark, data_dir, "job_runs"))

@@ -1,29 +1,29 @@
 """The streaming jobs, each run over an input table until it has caught up. They return the table that they keep."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.functions.digest import DIGEST
-from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, RECORDS, scratch_store
-from loadledger.session import scratch_folder
+from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, RECORDS, scratch_store, scratch_table
+from loadledger.sources.landing import LandingTable
 from loadledger.sources.tables import read_table, stream_table
 from loadledger.streaming.loads import start_feed_validation, start_history_load, start_notified_ingest
 from loadledger.streaming.metrics import start_latest_values, start_period_statistics
-from loadledger.warehouse.history_table import HistoryTable
 
 
 def stream_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries of test records into a history table as they arrive, each exactly once."""
-    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), "RECORDS", RECORDS)
+    table = scratch_table(spark, "RECORDS", RECORDS)
     start_history_load(stream_table(spark, data_dir, "test_records"), table).awaitTermination()
     return table.read().drop(DIGEST)
 
 
 def stream_notified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the CSV test files that queue notices announce, each once, although notices repeat and come late."""
-    notices, files = stream_table(spark, data_dir, "file_notices"), read_table(spark, data_dir, "landing_files")
+    notices, landing = stream_table(spark, data_dir, "file_notices"), LandingTable.read(spark, data_dir)
     store = scratch_store(spark, "notified")
-    start_notified_ingest(notices, files, FAKEDATA_FOLDER, FAKEDATA, store).awaitTermination()
-    return store.read("stage").selectExpr("file_path", "int(line_no) AS line_no", *FAKEDATA.names)
+    start_notified_ingest(notices, landing, FAKEDATA_FOLDER, FAKEDATA, store).awaitTermination()
+    return store.read("stage").select("file_path", F.col("line_no").cast("int"), *FAKEDATA.names)
 
 
 def stream_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def stream_run_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "latest-values")
     start_latest_values(points, job_runs, store).awaitTermination()
     columns = ("job_run_id", "metric_name", "job_name", "period_start", "sample_count", "metric_value")
-    return store.read("latest_values").selectExpr(*columns)
+    return store.read("latest_values").select(*columns)

@@ -4,9 +4,19 @@ import base64
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # The letters of a schema code such as "l1s2d2", and the kind of column each stands for.
 CODE_LETTERS = {"s": "string", "l": "long", "d": "double", "b": "boolean"}
@@ -14,28 +24,50 @@ CODE_GROUP = "([sldb])([0-9]{1,3})"
 
 # How the warehouse spells the type of each kind of column; VARCHAR takes the maximum length.
 WAREHOUSE_TYPES = {"string": "VARCHAR", "long": "NUMBER(38,0)", "double": "NUMBER(30,4)", "boolean": "BOOLEAN"}
+WHOLE_NUMBER = DecimalType(38, 0)
+AMOUNT = DecimalType(30, 4)
 
-SOURCE_TYPES = {"string": StringType(), "long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
-STORED_TYPES = {"string": "STRING", "long": "BIGINT", "double": "DECIMAL(30,4)", "boolean": "BOOLEAN"}
+_SOURCE_TYPES = {"string": StringType(), "long": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 _WIDER_KINDS = {"byte": "long", "short": "long", "integer": "long", "float": "double"}
 
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``kind`` is string, long, double or boolean; ``max_length`` limits text, in characters."""
+    """One column. ``kind`` is string, long, double or boolean.
+
+    ``max_length`` limits text, in characters. A double is stored with four decimal places, or with none if ``whole``.
+    """
 
     name: str
     kind: str
     nullable: bool = True
     max_length: int | None = None
+    whole: bool = False
 
     def __post_init__(self) -> None:
-        if self.kind not in SOURCE_TYPES:
+        if self.kind not in _SOURCE_TYPES:
             raise ValueError(f"column {self.name} has the unsupported type {self.kind}")
+        if not re.fullmatch(r"[^_.`*][^.`*]*", self.name):
+            raise ValueError(f"column name {self.name!r} is empty, starts with _ or holds one of . ` *")
 
     @property
-    def warehouse_type(self) -> str:
-        return WAREHOUSE_TYPES[self.kind] + ("" if self.max_length is None else f"({self.max_length})")
+    def source_type(self) -> DataType:
+        """The column's type in files."""
+        return _SOURCE_TYPES[self.kind]
+
+    @property
+    def stored_type(self) -> DataType:
+        """The column's type in a history table."""
+        if self.kind == "double":
+            return WHOLE_NUMBER if self.whole else AMOUNT
+        return self.source_type
+
+    @property
+    def declaration(self) -> str:
+        """The column as a warehouse would declare it."""
+        length = "" if self.max_length is None else f"({self.max_length})"
+        constraint = "" if self.nullable else " NOT NULL"
+        return f"{self.name} {WAREHOUSE_TYPES['long' if self.whole else self.kind]}{length}{constraint}"
 
 
 @dataclass(frozen=True)
@@ -54,7 +86,7 @@ class TableDefinition:
             raise ValueError(f"key columns {unknown} are not among {self.names}")
 
     @classmethod
-    def from_code(cls, code: str, key_count: int, max_length: int, legacy: bool = False) -> "TableDefinition":
+    def from_code(cls, code: str, key_count: int, max_length: int, legacy: bool = False) -> Self:
         """Expand a schema code: each letter adds as many columns as the number after it says.
 
         The columns are ``id, col1, col2, ...`` and the key is ``id`` plus the first ``key_count`` others. The
@@ -69,15 +101,13 @@ class TableDefinition:
         return cls._with_leading_keys(columns, key_count + 1, max_length)
 
     @classmethod
-    def from_kinds(cls, kinds: Sequence[str], key_count: int, max_length: int) -> "TableDefinition":
+    def from_kinds(cls, kinds: Sequence[str], key_count: int, max_length: int) -> Self:
         """Columns ``Column_1, Column_2, ...`` of the given kinds, keyed by the first ``key_count``."""
         columns = {f"Column_{number}": kind for number, kind in enumerate(kinds, 1)}
         return cls._with_leading_keys(columns, key_count, max_length)
 
     @classmethod
-    def from_schema(
-        cls, schema: StructType, max_length: int | None = None, keys: Sequence[str] | None = None
-    ) -> "TableDefinition":
+    def from_schema(cls, schema: StructType, max_length: int | None = None, keys: Sequence[str] | None = None) -> Self:
         """Keep a Spark schema's names and nullability. The key defaults to the columns that cannot be null."""
         fields = []
         for column in schema:
@@ -88,28 +118,36 @@ class TableDefinition:
         return cls(tuple(fields), tuple(keys))
 
     @classmethod
-    def _with_leading_keys(cls, columns: dict[str, str], key_count: int, max_length: int) -> "TableDefinition":
+    def _with_leading_keys(cls, columns: dict[str, str], key_count: int, max_length: int) -> Self:
         fields = [
-            StructField(name, SOURCE_TYPES[kind], nullable=position >= key_count)
+            StructField(name, _SOURCE_TYPES[kind], nullable=position >= key_count)
             for position, (name, kind) in enumerate(columns.items())
         ]
         return cls.from_schema(StructType(fields), max_length)
 
+    def in_whole_numbers(self) -> Self:
+        """The same table for a target that stores its amounts without decimal places."""
+        return replace(self, fields=tuple(replace(field, whole=field.kind == "double") for field in self.fields))
+
     @property
     def names(self) -> list[str]:
+        """The column names, in order."""
         return [field.name for field in self.fields]
 
     @property
     def source_schema(self) -> StructType:
         """The schema that files of this data set are read and written with."""
-        return StructType([StructField(field.name, SOURCE_TYPES[field.kind], field.nullable) for field in self.fields])
+        return StructType([StructField(field.name, field.source_type, field.nullable) for field in self.fields])
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The schema of these columns in a history table."""
+        return StructType([StructField(field.name, field.stored_type) for field in self.fields])
 
     @property
     def target_ddl(self) -> str:
         """The column list of the target table, as a warehouse would declare it."""
-        return ", ".join(
-            f"{field.name} {field.warehouse_type}{'' if field.nullable else ' NOT NULL'}" for field in self.fields
-        )
+        return ", ".join(field.declaration for field in self.fields)
 
 
 def is_schema_code(text: str) -> bool:

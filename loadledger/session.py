@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +13,14 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
-    builder = SparkSession.builder.appName("loadledger").config(map=SESSION_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("loadledger").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -37,9 +39,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _fallback_checkpoint_folder(spark: SparkSession) -> str:
+    """A temporary folder will only do when everything runs on one machine."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadledger-"))
     return context.getCheckpointDir()

@@ -14,6 +14,7 @@ class Folder:
         self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str = "") -> str:
+        """The path of ``name``, as Spark's readers and writers take it."""
         return f"{self.root}/{name}" if name else self.root
 
     def uri(self) -> str:
@@ -21,6 +22,7 @@ class Folder:
         return self._files.makeQualified(self._at("")).toString()
 
     def exists(self, name: str = "") -> bool:
+        """Whether ``name`` is there, as a file or a folder."""
         return self._files.exists(self._at(name))
 
     def holds_files(self, name: str = "") -> bool:
@@ -32,11 +34,13 @@ class Folder:
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def children(self, name: str = "") -> list[str]:
+        """The sorted names of what lies directly under ``name``."""
         if not self.exists(name):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
     def read_text(self, name: str = "") -> str:
+        """The whole content of a UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -68,4 +72,5 @@ class WorkFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self, name: str = "") -> None:
+        """Remove ``name`` with all that is in it; by default the whole folder."""
         self._files.delete(self._at(name), True)

@@ -1,155 +1,206 @@
 """The landing store, where senders drop text files: either a table of files or a real folder.
 
-Both forms give the same three views of the files whose path has a given prefix and suffix:
-
-* ``files``: ``file_path`` and ``delivery``, the number of the drop that a file belongs to;
-* ``documents``: those and the whole ``file_text``;
-* ``lines``: those and each non-empty ``line``, with its ``line_no`` (empty lines count too), the file's first
-  non-empty line as ``header``, and ``is_header``.
+Every file has a ``file_path`` and a ``delivery``, the number of the drop that it belongs to.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Self
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from loadledger.functions.columns import all_of, null
 from loadledger.functions.csv_text import split_lines
-from loadledger.functions.sql import exprs, literal
-from loadledger.operators.skew import lookup, spread
 from loadledger.session import materialize
 from loadledger.sources.filesystem import Folder
+from loadledger.sources.tables import read_table, table_path
+from loadledger.tally import Tally
+
+HeaderReader = Callable[[Column], Column]
+
+# With this much to read per core, no single cell of a table can keep the other cores waiting for long.
+_EVEN_BYTES_PER_CORE = 512 * 2**20
+_RECORDS_PER_BLOCK = 1024
+
+_MOST_BROADCAST_BYTES = 256 * 2**20
+_FIXED_BYTES_PER_SPLIT = 256
+
+
+class Landing(ABC):
+    """A set of landed files."""
+
+    @abstractmethod
+    def select(self, prefix: str = "", suffix: str = "") -> Self:
+        """Just the files whose path starts and ends as given."""
 
+    @abstractmethod
+    def where(self, condition: Column) -> Self:
+        """Just the files that meet a condition on ``file_path`` and ``delivery``."""
 
-class LandingTable:
-    """Files held as the rows of a table with ``file_path``, ``delivery`` and ``file_text``."""
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """One row per file: ``file_path``, ``delivery``, ``modified_at`` and the whole ``file_text``."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
+    @abstractmethod
+    def lines(self, read_header: HeaderReader = lambda header: header) -> DataFrame:
+        """One row per non-empty ``line``, with ``file_path``, ``delivery`` and ``line_no``, which counts empty ones.
 
-    def files(self, prefix: str, suffix: str) -> DataFrame:
-        return self._matching(prefix, suffix).select("file_path", "delivery")
+        ``is_header`` marks each file's first non-empty line. Every row carries that line as ``header``, in the form
+        that ``read_header`` gives it; this is worked out per file, not per line.
+        """
 
-    def documents(self, prefix: str, suffix: str) -> DataFrame:
-        return spread(self._matching(prefix, suffix), "file_path")
+    def balance(self, records: DataFrame) -> DataFrame:
+        """Share out records that were cut from whole files, if one large file could hold up the rest."""
+        return records
 
-    def lines(self, prefix: str, suffix: str) -> DataFrame:
-        return spread(explode_lines(self._matching(prefix, suffix)), "file_path", "line_no DIV 1024")
 
-    def _matching(self, prefix: str, suffix: str) -> DataFrame:
-        return self._rows.where(path_matches("file_path", prefix, suffix))
+@dataclass(frozen=True)
+class LandingTable(Landing):
+    """Files held as the ``rows`` of a table. If it is ``uneven``, records are dealt out in blocks to be parsed."""
 
+    rows: DataFrame
+    uneven: bool = False
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The ``landing_files`` table. A large one has enough splits to be even as it is, and is not shuffled."""
+        size = Folder(spark, table_path(data_dir, "landing_files")).size()
+        uneven = size < _EVEN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return cls(read_table(spark, data_dir, "landing_files"), uneven)
+
+    def select(self, prefix: str = "", suffix: str = "") -> Self:
+        return self.where(_path_matches(prefix, suffix))
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, rows=self.rows.where(condition))
+
+    def files(self) -> DataFrame:
+        return self.rows
+
+    def lines(self, read_header: HeaderReader = lambda header: header) -> DataFrame:
+        first = F.col("first_line")
+        headed = (
+            self.rows.select("file_path", "delivery", split_lines(F.col("file_text")).alias("lines"))
+            .withColumn("first_line", F.get(F.array_remove("lines", ""), 0))
+            .withColumns({"header": read_header(first), "header_no": F.array_position("lines", first)})
+        )
+        # Before an inner explode Spark would split every file a second time, just to see that it has lines.
+        exploded = headed.select("*", F.posexplode_outer("lines").alias("position", "line"))
+        return self.balance(_non_empty_lines(exploded, F.col("position").cast("bigint") + 1))
 
-class LandingFolder:
-    """Files at any depth under a folder. Their lines are read in splits, so a file may be of any size.
+    def balance(self, records: DataFrame) -> DataFrame:
+        if not self.uneven:
+            return records
+        return records.repartition("file_path", F.floor(F.col("line_no") / _RECORDS_PER_BLOCK))
+
+
+@dataclass(frozen=True)
+class LandingFolder(Landing):
+    """Files at any depth under the folder ``root``. Their lines are read in splits, so a file may be of any size.
 
     ``delivery_pattern`` is a regular expression whose first group finds the delivery number in a file's relative
-    path, such as ``drop([0-9]+)/``. Without it the files form one unnumbered delivery, which every run loads.
+    path, such as ``drop([0-9]+)/``; a path without one fails the job. With no pattern the files form one unnumbered
+    delivery, which every run loads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, delivery_pattern: str | None = None) -> None:
-        self._spark = spark
-        self._root = root
-        self._delivery = delivery_in_path("file_path", delivery_pattern)
-        root_path = urlsplit(Folder(spark, root).uri(), allow_fragments=False).path.rstrip("/")
-        decoded = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
-        self._relative_path = f"substr({decoded}, {len(root_path) + 2})"
+    spark: SparkSession
+    root: str
+    delivery_pattern: str | None = None
+    prefix: str = ""
+    suffix: str = ""
+    conditions: tuple[Column, ...] = ()
 
-    def files(self, prefix: str, suffix: str) -> DataFrame:
-        return self._located(self._scan("binaryFile", prefix, suffix), prefix, suffix)
+    def select(self, prefix: str = "", suffix: str = "") -> Self:
+        narrowed = replace(self, prefix=prefix or self.prefix, suffix=suffix or self.suffix)
+        return narrowed.where(_path_matches(prefix, suffix))
 
-    def documents(self, prefix: str, suffix: str) -> DataFrame:
-        scan = self._scan("binaryFile", prefix, suffix)
-        return self._located(scan, prefix, suffix, "CAST(content AS STRING) AS file_text")
+    def where(self, condition: Column) -> Self:
+        return replace(self, conditions=(*self.conditions, condition))
 
-    def lines(self, prefix: str, suffix: str) -> DataFrame:
-        """A first scan counts the lines of every split; the second numbers its lines from those counts."""
-        self._fix_split_size()
-        text = self._scan("text", prefix, suffix).selectExpr(
-            "_metadata",
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
-        splits = materialize(self._number_splits(text, prefix, suffix), "splits")
-        return lookup(text.where("line != ''"), splits, ["uri", "split"], "inner").selectExpr(
+    def files(self) -> DataFrame:
+        return self._scan("binaryFile").select(
             "file_path",
             "delivery",
-            "position + line_offset AS line_no",
-            "line",
-            "header",
-            "position + line_offset = header_no AS is_header",
+            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+            F.col("content").cast("string").alias("file_text"),
         )
 
-    def _number_splits(self, text: DataFrame, prefix: str, suffix: str) -> DataFrame:
-        counted = text.groupBy("uri", "split").agg(
-            *exprs(
-                "named_struct('file_path', uri) AS _metadata",
-                "count(*) AS line_count",
-                "min(position) AS first_position",
-                "min_by(struct(position, line), if(line != '', position, NULL)) AS opening",
-            )
-        )
-        in_file = "OVER (PARTITION BY uri ORDER BY split)"
-        numbered = counted.selectExpr("*", f"sum(line_count) {in_file} - line_count - first_position + 1 AS line_offset")
-        return self._located(
-            numbered,
-            prefix,
-            suffix,
-            "uri",
-            "split",
-            "line_offset",
-            f"first(opening.line, true) {in_file} AS header",
-            f"first(opening.position + line_offset, true) {in_file} AS header_no",
+    def lines(self, read_header: HeaderReader = lambda header: header) -> DataFrame:
+        """A first scan counts the lines of every split, and the second numbers its lines from those counts.
+
+        The counts are broadcast if they measure small enough. Only beyond that are the lines shuffled to meet them.
+        """
+        self._fix_split_size()
+        value = F.col("value")
+        text = self._scan("text").select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
         )
+        size = F.sum(F.octet_length(F.concat_ws("", "uri", "file_path", "header")) + _FIXED_BYTES_PER_SPLIT)
+        tally = Tally({"bytes": size})
+        splits = materialize(tally.watch(self._locate(_number_splits(text), F.col("uri"))), "splits")
+        splits = splits.withColumn("header", read_header(F.col("header")))
+        if tally.results()["bytes"] <= _MOST_BROADCAST_BYTES:
+            splits = F.broadcast(splits)
+        return _non_empty_lines(text.join(splits, ["uri", "split"]), F.col("position") + F.col("line_offset"))
 
     def _fix_split_size(self) -> None:
-        """Spark sizes splits by the cores it has at that moment. Both scans must cut the files alike."""
+        """Spark sizes splits by the cores that it has at that moment. Both scans must cut the files alike."""
         setting = "spark.sql.files.minPartitionNum"
-        if self._spark.conf.get(setting, None) is None:
-            self._spark.conf.set(setting, self._spark.sparkContext.defaultParallelism)
-
-    def _scan(self, source: str, prefix: str, suffix: str) -> DataFrame:
-        folder = f"{self._root}/{prefix.rpartition('/')[0]}"
-        return self._spark.read.load(folder, source, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", lineSep="\n")
-
-    def _located(self, scan: DataFrame, prefix: str, suffix: str, *columns: str) -> DataFrame:
-        return (
-            scan.selectExpr(f"{self._relative_path} AS file_path", *columns)
-            .where(path_matches("file_path", prefix, suffix))
-            .selectExpr("*", f"{self._delivery} AS delivery")
-        )
+        if self.spark.conf.get(setting, None) is None:
+            self.spark.conf.set(setting, self.spark.sparkContext.defaultParallelism)
 
+    def _scan(self, source: str) -> DataFrame:
+        """The conditions rest on the path alone, so Spark applies them to its listing and opens no other file."""
+        folder = f"{self.root}/{self.prefix.rpartition('/')[0]}"
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{self.suffix}", "lineSep": "\n"}
+        scan = self.spark.read.load(folder, source, **options).select("*", "_metadata")
+        return self._locate(scan, F.col("_metadata.file_path")).where(all_of(self.conditions))
 
-Landing = LandingTable | LandingFolder
+    def _locate(self, rows: DataFrame, uri: Column) -> DataFrame:
+        root = urlsplit(Folder(self.spark, self.root).uri(), allow_fragments=False).path.rstrip("/")
+        decoded = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        path, delivery = F.substr(decoded, F.lit(len(root) + 2)), null("int")
+        if self.delivery_pattern is not None:
+            number = F.regexp_extract(path, self.delivery_pattern, 1).try_cast("int")
+            delivery = F.coalesce(number, F.raise_error(F.concat(F.lit("no delivery number in "), path)))
+        return rows.withColumns({"file_path": path, "delivery": delivery})
 
 
-def path_matches(path: str, prefix: str, suffix: str) -> str:
-    """Whether a path starts and ends as given."""
-    return f"startswith({path}, {literal(prefix)}) AND endswith({path}, {literal(suffix)})"
+def locate(spark: SparkSession, folder: str, file_format: str, landing: Landing | None = None) -> Landing:
+    """The files of one format in ``folder``, which is a path prefix within ``landing`` or else a real folder."""
+    suffix = f".{file_format}"
+    return LandingFolder(spark, folder).select(suffix=suffix) if landing is None else landing.select(folder, suffix)
 
 
-def delivery_in_path(path: str, pattern: str | None) -> str:
-    """The delivery number that ``pattern`` finds in a path. A path without one fails the job."""
-    if pattern is None:
-        return "CAST(NULL AS INT)"
-    number = f"try_cast(regexp_extract({path}, {literal(pattern)}, 1) AS INT)"
-    return f"coalesce({number}, raise_error('no delivery number in ' || {path}))"
+def _path_matches(prefix: str, suffix: str) -> Column:
+    path = F.col("file_path")
+    return path.startswith(prefix) & path.endswith(suffix)
 
 
-def explode_lines(documents: DataFrame) -> DataFrame:
-    """The ``lines`` view of whole files."""
-    return (
-        documents.selectExpr("file_path", "delivery", f"{split_lines('file_text')} AS lines")
-        .selectExpr("*", "get(filter(lines, line -> line != ''), 0) AS header")
-        .selectExpr("*", "array_position(lines, header) AS header_no")
-        .selectExpr("file_path", "delivery", "header", "header_no", "posexplode(lines) AS (position, line)")
-        .where("line != ''")
-        .selectExpr(
-            "file_path", "delivery", "position + 1L AS line_no", "line", "header", "position + 1 = header_no AS is_header"
-        )
-    )
+def _non_empty_lines(lines: DataFrame, line_no: Column) -> DataFrame:
+    is_header = (line_no == F.col("header_no")).alias("is_header")
+    columns = ["file_path", "delivery", line_no.alias("line_no"), "line", "header", is_header]
+    return lines.where(F.col("line") != "").select(columns)
 
 
-def locate(spark: SparkSession, folder: str, landing: Landing | None) -> tuple[Landing, str]:
-    """The landing store and path prefix that ``folder`` stands for: a prefix in ``landing``, else a real folder."""
-    return (LandingFolder(spark, folder), "") if landing is None else (landing, folder)
+def _number_splits(text: DataFrame) -> DataFrame:
+    """Per split: what to add to a line's ``position`` to get its number, and its file's header with its number."""
+    splits = text.groupBy("uri", "split").agg(
+        F.count("*").alias("line_count"),
+        F.max("position").alias("last_position"),
+        F.min(F.when(F.col("line") != "", F.struct("position", "line"))).alias("opening"),
+    )
+    so_far = Window.partitionBy("uri").orderBy("split")
+    return splits.withColumn("line_offset", F.sum("line_count").over(so_far) - F.col("last_position")).select(
+        "uri",
+        "split",
+        "line_offset",
+        F.first("opening.line", ignorenulls=True).over(so_far).alias("header"),
+        F.min(F.col("opening.position") + F.col("line_offset")).over(so_far).alias("header_no"),
+    )

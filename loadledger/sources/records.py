@@ -1,4 +1,4 @@
-"""Turn the lines or documents of landed files into records of text fields.
+"""Turn landed files into records of text fields.
 
 Besides its fields, each record has the ``RECORD_COLUMNS``: where it came from, its ``raw`` text, and a ``defect``
 that is null unless its structure is broken. No record is dropped here; the caller decides what a defect means.
@@ -6,31 +6,32 @@ that is null unless its structure is broken. No record is dropped here; the call
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loadledger.functions import json_text
-from loadledger.functions.csv_text import split_fields, unquote
-from loadledger.functions.names import fold_name, fold_names, value_named
-from loadledger.functions.sql import first_label, literal, quote
+from loadledger.functions.columns import any_of, first_label, named
+from loadledger.functions.csv_text import split_fields
+from loadledger.functions.names import find_names
 from loadledger.schemas import TableDefinition
+from loadledger.sources.landing import Landing
 
-_ORIGIN = ("file_path", "delivery", "line_no")
-RECORD_COLUMNS = (*_ORIGIN, "raw", "defect")
+_ORIGIN = ("file_path", "delivery", "line_no", "raw")
+RECORD_COLUMNS = (*_ORIGIN, "defect")
+
+FIELD_COUNT = "field_count"
 MALFORMED_JSON = "malformed_json"
+NOT_TEXT = "not_text"
 
 
-def csv_by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def csv_by_position(landing: Landing, names: Sequence[str]) -> DataFrame:
     """Skip each file's first record and name the fields of the others in order."""
-    return _split_records(lines).selectExpr(
-        *_ORIGIN,
-        "line AS raw",
-        f"{first_label([('field_count', f'size(fields) != {len(names)}')])} AS defect",
-        *(f"{unquote(f'get(fields, {position})')} AS {quote(name)}" for position, name in enumerate(names)),
-    )
+    lines = _split(landing.lines().where(~F.col("is_header")))
+    return _records(lines, {FIELD_COUNT: F.size("fields") != len(names)}, _by_position(names))
 
 
 def csv_by_header(
-    lines: DataFrame, mapping: Mapping[str, str], required: Sequence[str] = (), case_sensitive: bool = False
+    landing: Landing, mapping: Mapping[str, str], required: Sequence[str] = (), case_sensitive: bool = False
 ) -> DataFrame:
     """Read each file by its own header. ``mapping`` goes from header names to column names.
 
@@ -38,88 +39,92 @@ def csv_by_header(
     column without one is null. All lines of a file that lacks a ``required`` header name have a defect, its first
     line too, since that may well be data.
     """
-    spell = str if case_sensitive else fold_name
-    names = header_names("header") if case_sensitive else fold_names(header_names("header"), mapping)
-    lacking = [(f"header_lacks_{name}", f"array_position(names, {literal(spell(name))}) = 0") for name in required]
-    defect = first_label([*lacking, ("field_count", "size(fields) != size(names)")])
-    picked = [value_named("names", "fields", literal(spell(name))) for name in mapping]
-    return (
-        lines.selectExpr("*", f"inline(array(struct({names} AS names, {split_fields('line')} AS fields)))")
-        .selectExpr(*_ORIGIN, "line AS raw", "is_header", f"{defect} AS defect", f"array({', '.join(picked)}) AS fields")
-        .where("NOT is_header OR defect IS NOT NULL")
-        .selectExpr(
-            *RECORD_COLUMNS,
-            *(f"{unquote(f'fields[{position}]')} AS {quote(name)}" for position, name in enumerate(mapping.values())),
-        )
+    wanted = list(mapping)
+
+    def read_header(line: Column) -> Column:
+        names = split_fields(line)
+        return F.struct(F.size(names).alias("width"), find_names(names, wanted, case_sensitive).alias("positions"))
+
+    positions = F.col("header.positions")
+    lacking = {f"header_lacks_{name}": positions[wanted.index(name)] < 0 for name in required}
+    lines = _split(landing.lines(read_header).where(~F.col("is_header") | any_of(lacking.values())))
+    ordered = lines.withColumns(
+        {"width": F.size("fields"), "fields": F.transform(positions, lambda position: F.get("fields", position))}
     )
+    defects = lacking | {FIELD_COUNT: F.col("width") != F.col("header.width")}
+    return _records(ordered, defects, _by_position(list(mapping.values())))
 
 
-def header_names(header: str) -> str:
-    """The names in a CSV header line, as an array in which an empty name is empty text."""
-    return f"transform({split_fields(header)}, field -> coalesce({unquote('field')}, ''))"
+def json_lines(landing: Landing, definition: TableDefinition, strings_only: bool = False) -> DataFrame:
+    """One record per line that holds more than white space, with its fields picked by their exact names.
 
+    A number column only gets readable text from a JSON number. In a text column any value but a string is a
+    defect; it keeps its JSON text there or, with ``strings_only``, turns null.
+    """
+    line = F.col("line")
+    objects = F.explode_outer(json_text.parse_objects(line, definition.names)).alias("object")
+    lines = landing.lines().where(json_text.has_content(line)).select("*", line.alias("raw"), objects)
+    return _by_exact_name(lines, definition, strings_only)
 
-def json_lines(lines: DataFrame) -> DataFrame:
-    """One ``object`` per line that holds more than white space; null where the line is not one strict object."""
-    return lines.where(json_text.has_content("line")).selectExpr(
-        *_ORIGIN, "line AS raw", f"explode_outer({json_text.parse_objects('line')}) AS object"
-    )
 
+def json_documents(landing: Landing, definition: TableDefinition) -> DataFrame:
+    """One record per object of each file, numbered in ``line_no``, with its fields picked as in ``json_lines``.
 
-def json_documents(documents: DataFrame) -> DataFrame:
-    """One ``object`` per object of each document, numbered in ``line_no``; a malformed file gives one null."""
-    objects = json_text.parse_objects("file_text", allow_array=True)
-    entries = "transform(objects, object -> struct(CAST(NULL AS STRING) AS raw, object))"
-    return (
-        documents.selectExpr("file_path", "delivery", "file_text", f"{objects} AS objects")
-        .selectExpr(
-            "file_path",
-            "delivery",
-            f"posexplode(coalesce({entries}, array(struct(file_text AS raw, NULL AS object)))) AS (position, entry)",
-        )
-        .selectExpr("file_path", "delivery", "position + 1L AS line_no", "entry.*")
-    )
+    A file that is not one object or one array of objects gives a single record, with all its text as ``raw``.
+    """
+    objects = _explode_objects(_parse_documents(landing, definition.names))
+    return _by_exact_name(landing.balance(objects.select(*_ORIGIN, "object")), definition)
 
 
-def json_by_name(objects: DataFrame, definition: TableDefinition, strings_only: bool = False) -> DataFrame:
-    """Pick fields by their exact name; of a repeated name the last counts.
+def json_documents_by_folded_name(landing: Landing, names: Sequence[str]) -> DataFrame:
+    """Like ``json_documents``, but keys match as CSV headers do, every value counts as text, and empty text is null.
 
-    A number column only gets readable text from a JSON number. In a text column any value but a string is a
-    defect; it keeps its JSON text there or, with ``strings_only``, turns null.
+    The objects of one file nearly always share their keys, so those are matched once, for its first object.
     """
-    as_text = json_text.as_string if strings_only else json_text.as_text
-    fields, defects = [], [(MALFORMED_JSON, "malformed")]
-    for position, field in enumerate(definition.fields):
-        value = f"fields[{position}]"
-        if field.kind == "string":
-            defects.append(("not_text", f"NOT {json_text.is_string(value)}"))
-        fields.append(f"{as_text(value) if field.kind == 'string' else json_text.as_token(value)} AS {quote(field.name)}")
-    picked = _pick_values(objects, "reverse(map_keys(object))", "reverse(map_values(object))", definition.names)
-    return picked.selectExpr(*_ORIGIN, "raw", f"{first_label(defects)} AS defect", *fields)
-
-
-def json_by_folded_name(objects: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pick fields whatever their keys' case, spaces and underscores. Every value counts as text; empty is null."""
-    keys = fold_names("map_keys(object)", names)
-    picked = _pick_values(objects, keys, "map_values(object)", [fold_name(name) for name in names])
-    empty = json_text.tagged_key("")
-    return picked.selectExpr(
-        *_ORIGIN,
-        "raw",
-        f"{first_label([(MALFORMED_JSON, 'malformed')])} AS defect",
-        *(
-            f"if(fields[{position}] != {empty}, {json_text.as_text(f'fields[{position}]')}, NULL) AS {quote(name)}"
-            for position, name in enumerate(names)
-        ),
+    documents = (
+        _parse_documents(landing)
+        .withColumn("usual_keys", F.map_keys(F.get("objects", 0)))
+        .withColumn("usual_positions", find_names(F.col("usual_keys"), names))
     )
+    keys, values = F.map_keys("object"), F.map_values("object")
+    positions = F.when(keys == F.col("usual_keys"), F.col("usual_positions")).otherwise(find_names(keys, names))
+    texts = F.transform(F.transform(positions, lambda position: F.get(values, position)), json_text.as_text)
+    fields = F.transform(texts, lambda text: F.when(text != "", text)).alias("fields")
+    objects = _explode_objects(documents).select(*_ORIGIN, F.isnull("object").alias("malformed"), fields)
+    return _records(landing.balance(objects), {MALFORMED_JSON: F.col("malformed")}, _by_position(names))
+
 
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"raw": F.col("line"), "fields": split_fields(F.col("line"))})
 
-def _split_records(lines: DataFrame) -> DataFrame:
-    return lines.where("NOT is_header").selectExpr(*_ORIGIN, "line", f"{split_fields('line')} AS fields")
 
+def _parse_documents(landing: Landing, names: Sequence[str] = ()) -> DataFrame:
+    text = F.col("file_text")
+    parsed = landing.files().withColumn("objects", json_text.parse_objects(text, names, allow_array=True))
+    return parsed.select("file_path", "delivery", "objects", F.when(F.isnull("objects"), text).alias("raw"))
 
-def _pick_values(objects: DataFrame, keys: str, values: str, names: Sequence[str]) -> DataFrame:
-    picked = ", ".join(value_named("names", "entries", json_text.tagged_key(name)) for name in names)
-    return objects.selectExpr(*_ORIGIN, "raw", f"{keys} AS names", f"{values} AS entries").selectExpr(
-        *_ORIGIN, "raw", "names IS NULL AS malformed", f"array({picked}) AS fields"
+
+def _explode_objects(documents: DataFrame) -> DataFrame:
+    return (
+        documents.select("*", F.posexplode_outer("objects").alias("position", "object"))
+        .where(F.isnotnull("position") | F.isnotnull("raw"))
+        .withColumn("line_no", F.col("position").cast("bigint") + 1)
     )
+
+
+def _by_position(names: Sequence[str]) -> dict[str, Column]:
+    fields = F.col("fields")
+    return {name: F.get(fields, position) for position, name in enumerate(names)}
+
+
+def _by_exact_name(objects: DataFrame, definition: TableDefinition, strings_only: bool = False) -> DataFrame:
+    tagged = {name: F.col("object")[name] for name in definition.names}
+    texts = [field.name for field in definition.fields if field.kind == "string"]
+    as_text = json_text.as_string if strings_only else json_text.as_text
+    fields = {name: as_text(value) if name in texts else json_text.as_token(value) for name, value in tagged.items()}
+    mistyped = any_of(~json_text.is_string(tagged[name]) for name in texts)
+    return _records(objects, {MALFORMED_JSON: F.isnull("object"), NOT_TEXT: mistyped}, fields)
+
+
+def _records(rows: DataFrame, defects: Mapping[str, Column], fields: Mapping[str, Column]) -> DataFrame:
+    return rows.select(*_ORIGIN, first_label(defects).alias("defect"), *named(fields))

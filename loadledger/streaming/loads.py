@@ -1,21 +1,27 @@
 """Loading deliveries, announced files and the order feed as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger.functions.sql import exprs, first_label
+from loadledger.functions.columns import first_label
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.sales import validate_feed
 from loadledger.operators.skew import lookup
 from loadledger.operators.validation import validate
 from loadledger.orders import ORDERS
 from loadledger.schemas import TableDefinition
-from loadledger.sources.landing import explode_lines, path_matches
+from loadledger.sources.landing import LandingTable
 from loadledger.sources.records import csv_by_position
 from loadledger.streaming.microbatch import start_stream, start_transactions
 from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.store import Store, Transaction
 
+# Up to this many paths go into a filter, with which Parquet skips the row groups that hold none of them.
+_MOST_LISTED_PATHS = 1000
+
 
 def start_history_load(arrivals: DataFrame, table: HistoryTable, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of whole deliveries into a history table, each as one batch.
@@ -23,36 +29,43 @@ def start_history_load(arrivals: DataFrame, table: HistoryTable, interval: str |
     The batch log knows which deliveries are DONE, so one that comes again, whether Spark replays it or its sender
     does, is not merged twice. In a stream without a ``delivery`` column each micro-batch is one delivery.
     """
-    numbered = "delivery" in arrivals.columns
 
     def load(rows: DataFrame, micro_batch: int) -> None:
-        table.load(validate(rows if numbered else rows.selectExpr("*", f"{micro_batch} AS delivery"), table.definition))
+        if "delivery" not in rows.columns:
+            rows = rows.withColumn("delivery", F.lit(micro_batch))
+        table.load(validate(rows, table.definition))
 
     return start_stream(arrivals, table.store, load, interval)
 
 
 def start_notified_ingest(
-    notices: DataFrame, files: DataFrame, prefix: str, definition: TableDefinition, store: Store, interval: str | None = None
+    notices: DataFrame,
+    landing: LandingTable,
+    prefix: str,
+    definition: TableDefinition,
+    store: Store,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Add the rows of each announced CSV file under ``prefix`` to the store's ``stage`` table, once.
 
     The table ``ingested_files`` remembers which files are in, so a notice may repeat or come however late. Notices
-    that name none of ``files`` go to ``set_aside``; a later notice for a file that has appeared since still counts.
+    that name no landed file go to ``set_aside``; a later notice for a file that has appeared since still counts.
     """
-    wanted = files.where(path_matches("file_path", prefix, ".csv"))
-    mapping = mapping_from_schema(definition.source_schema)
+    wanted, mapping = landing.select(prefix, ".csv"), mapping_from_schema(definition.source_schema)
+    landed = landing.files().select(F.col("file_path").alias("file_location"))
 
     def ingest(arrived: DataFrame, changes: Transaction) -> None:
-        strays = lookup(arrived, files.selectExpr("file_path AS file_location"), ["file_location"], "left_anti")
-        changes.append("set_aside", changes.write(strays.select(*arrived.columns)))
+        strays = lookup(arrived, landed, ["file_location"], "left_anti").select(arrived.columns)
+        changes.append("set_aside", changes.write(strays))
 
-        fresh = arrived.selectExpr("file_location AS file_path").distinct().join(wanted, "file_path", "left_semi")
+        announced = arrived.select(F.col("file_location").alias("file_path")).distinct()
+        fresh = wanted.files().select("file_path").join(announced, "file_path", "left_semi")
         if "ingested_files" in changes.commit.tables:
             fresh = fresh.join(store.read("ingested_files"), "file_path", "left_anti")
         taken = changes.write(fresh)
         changes.append("ingested_files", taken)
 
-        records = csv_by_position(explode_lines(wanted.join(store.scan(taken), "file_path", "left_semi")), definition.names)
+        records = csv_by_position(_with_paths(wanted, store.scan(taken)), definition.names)
         changes.append("stage", changes.write(apply_mapping(records, mapping, keep=["file_path", "line_no"])))
 
     return start_transactions(notices, store, ingest, interval)
@@ -60,21 +73,29 @@ def start_notified_ingest(
 
 def start_feed_validation(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Route each feed row, typed, to ``stage`` or, raw, to ``quarantine``, and keep ``totals`` per delivery."""
-    outcome = first_label([("accepted", "rejection IS NULL"), ("too_long", "rejection.reason = 'too_long'")], "bad_number")
+    reason, accepted = F.col("rejection.reason"), F.col("outcome") == "accepted"
+    outcome = first_label({"accepted": reason.isNull(), "too_long": reason == "too_long"}, "bad_number")
+    checked = validate_feed(feed, reasons=["too_long", "bad_integer", "bad_number"])
 
     def route(arrived: DataFrame, changes: Transaction) -> None:
-        checked = validate_feed(arrived, reasons=["too_long", "bad_integer", "bad_number"])
-        rows = checked.selectExpr("* EXCEPT (rejection)", f"{outcome} AS outcome", "rejection.raw")
-        parts = changes.write_parts(rows, "if(outcome = 'accepted', 'stage', 'quarantine')", ["stage", "quarantine"])
-        changes.append("stage", parts["stage"].select("delivery", *ORDERS.names))
-        changes.append("quarantine", parts["quarantine"].select("delivery", "outcome", "raw"))
-
-        counted = store.scan(parts["stage"] + parts["quarantine"]).selectExpr(
-            "delivery", "outcome", "1L AS row_count", "if(outcome = 'accepted', totalrevenue, NULL) AS revenue"
-        )
+        stage, quarantine = changes.write_split(arrived, accepted)
+        changes.append("stage", stage.select("delivery", *ORDERS.names))
+        changes.append("quarantine", quarantine.select("delivery", "outcome", "raw"))
+
+        revenue = F.when(accepted, F.col("totalrevenue")).alias("revenue")
+        counted = store.scan(stage + quarantine).select("delivery", "outcome", F.lit(1).alias("row_count"), revenue)
         if "totals" in changes.commit.tables:
             counted = counted.union(store.read("totals"))
-        totals = counted.groupBy("delivery", "outcome").agg(*exprs("sum(row_count) AS row_count", "sum(revenue) AS revenue"))
-        changes.replace("totals", changes.write(totals))
+        sums = [F.sum(name).alias(name) for name in ("row_count", "revenue")]
+        changes.replace("totals", changes.write(counted.groupBy("delivery", "outcome").agg(*sums)))
+
+    routed = checked.select("delivery", *ORDERS.names, outcome.alias("outcome"), "rejection.raw")
+    return start_transactions(routed, store, route, interval)
+
 
-    return start_transactions(feed, store, route, interval)
+def _with_paths(landing: LandingTable, paths: DataFrame) -> LandingTable:
+    """Just the files with these paths: by a filter if they are few, by a join if they are many."""
+    listed = paths.take(_MOST_LISTED_PATHS + 1)
+    if len(listed) <= _MOST_LISTED_PATHS:
+        return landing.where(F.col("file_path").isin([row.file_path for row in listed]))
+    return replace(landing, rows=landing.rows.join(paths, "file_path", "left_semi"))

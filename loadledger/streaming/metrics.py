@@ -7,10 +7,10 @@ make Spark drop other senders' punctual points, and results would depend on how
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger.functions.sql import exprs
 from loadledger.functions.times import seconds
 from loadledger.operators import metrics
 from loadledger.operators.skew import lookup
@@ -22,43 +22,53 @@ def start_period_statistics(
     points: DataFrame, store: Store, max_delay: int = metrics.LOOKBACK_SECONDS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``period_statistics`` of all points that were received within ``max_delay`` seconds."""
+    in_time = points.where(F.col("received_at") <= F.col("ts") + seconds(max_delay))
 
     def fold(arrived: DataFrame, changes: Transaction) -> None:
         partial = metrics.period_statistics(arrived)
-        _upsert(store, changes, "period_statistics", partial, "to_date(period_start)", metrics.combine_statistics)
+        _upsert(store, changes, "period_statistics", partial, F.to_date("period_start"), metrics.combine_statistics)
 
-    return start_transactions(points.where(f"received_at <= ts + {seconds(max_delay)}"), store, fold, interval)
+    return start_transactions(in_time, store, fold, interval)
 
 
-def start_latest_values(points: DataFrame, job_runs: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the table ``latest_values``: per job run and collected metric, the statistics of its latest period."""
-    series = (*metrics.RUN, "metric_name")
-    run_days = job_runs.selectExpr(*metrics.RUN, "to_date(started_at) AS run_day")
+def start_latest_values(
+    points: DataFrame, job_runs: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the table ``latest_values``: per job run and collected metric, the statistics of its latest period.
 
-    def latest_period(periods: DataFrame) -> DataFrame:
-        statistics = ("sample_count", "value_sum", "value_avg", "value_min", "value_max")
-        latest = exprs("max(period_start) AS period_start", *(f"max_by({name}, period_start) AS {name}" for name in statistics))
-        value = f"{metrics.configured_value(metrics.COLLECTED)} AS metric_value"
-        return periods.groupBy(*(name for name in (*series, "run_day") if name in periods.columns)).agg(*latest).selectExpr("*", value)
+    A run's rows lie in the day on which it started, so a point finds them however late it comes.
+    """
+    series = (*metrics.RUN, "metric_name")
+    dated_series = (*series, "run_day")
+    run_days = job_runs.select(*metrics.RUN, F.to_date("started_at").alias("run_day"))
+    value = metrics.configured_value(metrics.COLLECTED)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return latest_period(metrics.combine_statistics(rows, (*series, "run_day")))
+        latest = metrics.latest_statistics(metrics.combine_statistics(rows, dated_series), dated_series)
+        return latest.withColumn("metric_value", value)
 
     def fold(arrived: DataFrame, changes: Transaction) -> None:
-        partial = lookup(latest_period(metrics.period_statistics(arrived, series)), run_days, metrics.RUN, "inner")
-        _upsert(store, changes, "latest_values", partial, "run_day", combine)
+        latest = metrics.latest_statistics(metrics.period_statistics(arrived, series), series)
+        partial = lookup(latest, run_days, metrics.RUN, "inner").withColumn("metric_value", value)
+        _upsert(store, changes, "latest_values", partial, F.col("run_day"), combine)
 
     return start_transactions(metrics.points_of(points, metrics.COLLECTED), store, fold, interval)
 
 
 def _upsert(
-    store: Store, changes: Transaction, table: str, partial: DataFrame, day: str, combine: Callable[[DataFrame], DataFrame]
+    store: Store,
+    changes: Transaction,
+    table: str,
+    partial: DataFrame,
+    day: Column,
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Rewrite the days of ``table`` that ``partial`` touches, with both sets of rows combined."""
     if table not in changes.commit.tables:
         changes.replace_parts(table, partial, day)
         return
     staged = changes.write(partial)
-    days = {row[0] for row in store.scan(staged).selectExpr(f"string({day})").distinct().collect()}
-    changes.replace_parts(table, combine(store.scan(staged).unionByName(store.read(table, days))), day)
+    arrived = store.scan(staged)
+    days = {str(row[0]) for row in arrived.select(day).distinct().collect()}
+    changes.replace_parts(table, combine(arrived.union(store.read(table, days))).select(partial.columns), day)
     changes.discard(staged)

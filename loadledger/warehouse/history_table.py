@@ -2,42 +2,77 @@
 
 Open and closed versions are kept apart. A load rewrites the open ones and only appends to the closed ones, so its
 cost does not grow with the table's age. Versions, rejected rows and the DONE entry appear in one commit.
+
+The store behind it has the tables ``open``, ``closed``, ``quarantine`` and ``log``, and ``adopted`` while it still
+reads another system's export in place. Log entries are the events of the commits that they describe.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from loadledger.functions.columns import any_of, first_label
 from loadledger.functions.digest import DIGEST
-from loadledger.functions.sql import exprs, literal, quote, quoted
 from loadledger.functions.times import utc_now
 from loadledger.operators import history
-from loadledger.operators.batch_log import DONE, INITIALIZED, IS_DONE, LOG_COLUMNS, log_position
-from loadledger.operators.merge import IS_OPEN, merge_batches, refresh_digests, with_digest
-from loadledger.operators.validation import REJECTION_TYPE, accept_all, reject_unsafe_keys
-from loadledger.schemas import STORED_TYPES, TableDefinition
+from loadledger.operators.batch_log import DONE, INITIALIZED, LOG_COLUMNS, is_done, log_position
+from loadledger.operators.merge import merge_batches
+from loadledger.operators.validation import REJECTION, REPEATED_KEY, accept_all, reject_unsafe_keys
+from loadledger.operators.versions import OPEN, VERSION_COLUMNS, is_open, refresh_digests, valid_in, with_digest
+from loadledger.schemas import TableDefinition
 from loadledger.sources.filesystem import Folder
+from loadledger.sources.landing import Landing
 from loadledger.sources.records import RECORD_COLUMNS
 from loadledger.sources.tables import SCHEMAS
+from loadledger.tally import Tally
 from loadledger.warehouse.store import Commit, Segment, Store, Transaction
 
 DUPLICATE_MODES = ("keep", "quarantine", "fail")
-BATCHES_PER_COMMIT = 8
 
+# A finished batch's log entry: the columns of the batch log, its delivery, and these counts.
+LogEntry = dict[str, Any]
 _COUNTS = ("rows_read", "rows_rejected", "rows_inserted", "versions_closed", "open_after")
 _ENTRY_SCHEMA = f"{SCHEMAS['batch_log']}, delivery INT, " + ", ".join(f"{name} BIGINT" for name in _COUNTS)
-_RESERVED_NAMES = {*RECORD_COLUMNS, "rejection", "batchid_in", "batchid_out", DIGEST}
-_STATE = f"if({IS_OPEN}, 'open', 'closed')"
+
+_RESERVED_NAMES = {*RECORD_COLUMNS, *VERSION_COLUMNS, "rejection"}
+# A stage of less than this share of the open versions is worth narrowing the history to.
+_SMALL_STAGE_SHARE = 0.25
 
 
 class DuplicateKeyError(ValueError):
-    """A batch repeats a key and the load was asked to fail on that."""
+    """A batch repeats a key and the table was asked to fail on that."""
+
+
+@dataclass(frozen=True)
+class _Notes:
+    """What every commit records about the table, so that no load has to scan for it."""
+
+    # The columns and key that the table was created with.
+    layout: str
+    last_batch: int = 0
+    last_done: int = 0
+    # The number of open versions after the last batch that was loaded here; None before the first.
+    open_versions: int | None = None
+    # The events of commits up to this one are part of the written log.
+    log_version: int = 0
+    # Whether the unfinished batches of an adopted history have been given up.
+    recovered: bool = False
+    # Whether open versions may carry digests of another system.
+    foreign_digests: bool = False
 
 
 class HistoryTable:
-    """The table ``name`` in the ``warehouse`` folder. The first load creates it, together with its log."""
+    """The table ``name`` in the ``warehouse`` folder. The first load creates it, together with its log.
+
+    ``on_duplicate_keys`` says what to do about a key on several rows of a batch: ``keep`` them all, ``quarantine``
+    them along with null keys, or ``fail``. Up to ``batches_per_commit`` waiting deliveries share one pass over the
+    data and one commit; the outcome is that of loading them one by one.
+    """
 
     def __init__(
         self,
@@ -45,32 +80,44 @@ class HistoryTable:
         warehouse: str,
         name: str,
         definition: TableDefinition,
+        *,
+        on_duplicate_keys: str = "keep",
+        batches_per_commit: int = 8,
         clock: Callable[[], datetime] = utc_now,
     ) -> None:
         if not definition.keys:
             raise ValueError("a history table needs at least one key column")
-        if reserved := _RESERVED_NAMES.intersection(name.lower() for name in definition.names):
+        if reserved := _RESERVED_NAMES.intersection(column.lower() for column in definition.names):
             raise ValueError(f"the column names {sorted(reserved)} are reserved")
+        if on_duplicate_keys not in DUPLICATE_MODES:
+            raise ValueError(f"on_duplicate_keys is {on_duplicate_keys!r}; expected one of {DUPLICATE_MODES}")
+        if batches_per_commit < 1:
+            raise ValueError("batches_per_commit must be at least 1")
         self.name = name
         self.definition = definition
         self.store = Store(spark, f"{warehouse.rstrip('/')}/{name}")
+        self._on_duplicate_keys = on_duplicate_keys
+        self._batches_per_commit = batches_per_commit
         self._clock = clock
-        columns = ", ".join(f"{quote(field.name)} {STORED_TYPES[field.kind]}" for field in definition.fields)
-        self._version_schema = StructType.fromDDL(f"batchid_in BIGINT, batchid_out BIGINT, {columns}, {DIGEST} STRING")
-        self._staged_columns = f"batchid_in BIGINT, {columns}, rejection {REJECTION_TYPE}, {DIGEST} STRING"
+        batch_ids = [StructField("batchid_in", LongType()), StructField("batchid_out", LongType())]
+        self._schema = StructType([*batch_ids, *definition.stored_schema, StructField(DIGEST, StringType())])
 
     def exists(self) -> bool:
+        """Whether anything was ever loaded into the table or adopted by it."""
         return self.store.head().version > 0
 
     def read(self) -> DataFrame:
         """All versions, as of the last finished batch."""
-        head = self._head()
-        versions = self._versions(head, "open", "closed")
-        return history.roll_back(versions, head.notes["last_done"]) if "adopted" in head.tables else versions
+        return self._finished_versions("open", "closed")
+
+    def current(self) -> DataFrame:
+        """The open versions, without reading any closed one."""
+        return history.current_versions(self._finished_versions("open"))
 
     def quarantine(self) -> DataFrame:
         """Every rejected row: its batch, reason, place and raw text."""
-        return self.store.scan(self._head().tables["quarantine"]).selectExpr("batchid_in AS batch_id", "rejection.*")
+        rejected = self.store.scan(self._head().tables["quarantine"])
+        return rejected.select(F.col("batchid_in").alias("batch_id"), "rejection.*")
 
     def batch_log(self) -> DataFrame:
         """The log that the table was adopted with, if any, and one entry for each batch loaded since."""
@@ -78,20 +125,34 @@ class HistoryTable:
 
     def batch_report(self) -> DataFrame:
         """What became of the rows of every batch that was loaded here."""
-        return (
-            self._entries(self._head())
-            .where("rows_read IS NOT NULL")
-            .selectExpr(
-                "batch_id",
-                "delivery",
-                "rows_read",
-                "rows_rejected",
-                "rows_inserted",
-                "rows_read - rows_rejected - rows_inserted AS rows_skipped",
-                "versions_closed",
-                "open_after",
-            )
-        )
+        skipped = (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_inserted")).alias("rows_skipped")
+        counts = ["rows_read", "rows_rejected", "rows_inserted", skipped, "versions_closed", "open_after"]
+        return self._entries(self._head()).where(F.isnotnull("rows_read")).select("batch_id", "delivery", *counts)
+
+    def load(self, validated: DataFrame) -> list[LogEntry]:
+        """Merge each delivery of ``validated`` rows that is not DONE yet as the next batch, in ascending order."""
+        return [entry for waiting in self._waiting(validated) for entry in self._load_batches(validated, waiting)]
+
+    def load_files(self, landing: Landing, read: Callable[[Landing], DataFrame]) -> list[LogEntry]:
+        """Like ``load``, for landed files that ``read`` turns into validated rows.
+
+        Files of finished deliveries are not opened, and a delivery whose files hold no row is a batch all the same.
+        """
+        entries = []
+        for waiting in self._waiting(landing.files()):
+            entries += self._load_batches(read(landing.where(_in_deliveries(waiting))), waiting)
+        return entries
+
+    def merge(self, stage: DataFrame, delivery: int | None = None) -> list[LogEntry]:
+        """Merge rows that already have the table's types as one batch.
+
+        With a ``delivery`` number the call may be repeated: once that delivery is DONE it changes nothing.
+        """
+        loaded = None if delivery is None else self._loaded_deliveries()
+        if loaded is not None and not loaded.where(_in_deliveries([delivery])).isEmpty():
+            return []
+        typed = stage.select(self.definition.names).to(self.definition.stored_schema)
+        return self._load_batches(accept_all(typed, delivery), [delivery])
 
     def adopt(self, history_path: str, log_path: str | None = None) -> None:
         """Take over a history and a batch log that another system exported as Parquet.
@@ -103,52 +164,17 @@ class HistoryTable:
             raise ValueError(f"{self.name} already exists")
         spark = self.store.spark
         with self.store.transaction(self._head()) as changes:
-            adopted = Segment(self._version_schema, (Folder(spark, history_path).uri(),))
+            adopted = Segment(self._schema, (Folder(spark, history_path).uri(),))
             changes.replace("adopted", adopted)
             if log_path is None:
-                latest = f"coalesce(max(greatest(batchid_in, if({IS_OPEN}, NULL, batchid_out + 1))), 0)"
-                last_batch = last_done = self.store.scan(adopted).selectExpr(latest).first()[0]
+                last_batch = last_done = history.latest_batch(self.store.scan(adopted))
             else:
-                log = Segment(StructType.fromDDL(_ENTRY_SCHEMA), (Folder(spark, log_path).uri(),))
+                log = Segment(changes.commit.tables["log"].schema, (Folder(spark, log_path).uri(),))
                 changes.replace("log", log)
                 last_batch, last_done = log_position(self.store.scan(log), self.name)
-            changes.commit.notes.update(last_batch=last_batch, last_done=last_done, foreign_digests=True)
-
-    def load(
-        self,
-        validated: DataFrame,
-        deliveries: DataFrame | None = None,
-        on_duplicate_keys: str = "keep",
-        batches_per_commit: int = BATCHES_PER_COMMIT,
-    ) -> list[dict]:
-        """Merge each delivery of ``validated`` that is not DONE yet as the next batch, in ascending order.
-
-        ``deliveries`` lists them if some may have no rows, as when all their files are empty. Up to
-        ``batches_per_commit`` waiting deliveries share one pass over the data and one commit; the outcome is that
-        of loading them one by one. Returns the new log entries.
-        """
-        if batches_per_commit < 1:
-            raise ValueError("batches_per_commit must be at least 1")
-        waiting = self._not_loaded((validated if deliveries is None else deliveries).select("delivery").distinct())
-        entries, remaining = [], waiting
-        while chunk := [row.delivery for row in remaining.orderBy("delivery").take(batches_per_commit)]:
-            entries += self._load_batches(validated, chunk, on_duplicate_keys)
-            if len(chunk) < batches_per_commit:
-                break
-            remaining = waiting.where("delivery IS NOT NULL" if chunk[-1] is None else f"delivery > {chunk[-1]}")
-        return entries
-
-    def merge(self, stage: DataFrame, delivery: int | None = None, on_duplicate_keys: str = "keep") -> list[dict]:
-        """Merge rows that already have the table's types as one batch. Returns the new log entry, in a list.
-
-        With a ``delivery`` number the call may be repeated: once that delivery is DONE it changes nothing.
-        ``on_duplicate_keys`` says what to do about keys on several rows: ``keep`` them all, ``quarantine`` them
-        along with null keys, or ``fail``.
-        """
-        if delivery is not None and self._is_loaded(delivery):
-            return []
-        typed = [f"CAST({quote(field.name)} AS {STORED_TYPES[field.kind]})" for field in self.definition.fields]
-        return self._load_batches(accept_all(stage.selectExpr(*typed), delivery), [delivery], on_duplicate_keys)
+            changes.commit.notes.update(
+                last_batch=last_batch, last_done=last_done, log_version=changes.commit.version, foreign_digests=True
+            )
 
     def recover(self) -> None:
         """Undo what unfinished batches left in an adopted history, so that their numbers are used again.
@@ -156,168 +182,190 @@ class HistoryTable:
         Loads made here never need this: one that stops leaves only its INITIALIZED entry, which the next reuses.
         """
         head = self._head()
-        if "adopted" in head.tables and not head.notes["recovered"]:
+        notes = _Notes(**head.notes)
+        if "adopted" in head.tables and not notes.recovered:
             with self.store.transaction(head) as changes:
-                self._cut_log(head, changes, head.notes["last_done"])
-                changes.commit.notes.update(last_batch=head.notes["last_done"], recovered=True)
+                self._cut_log(head, changes, notes.last_done)
+                changes.commit.notes.update(recovered=True)
 
     def roll_back(self, batch_id: int) -> None:
-        """Restore the table, its log and its quarantine to their state after the given batch."""
+        """Restore the table, its log and its quarantine to their state after the given batch.
+
+        The deliveries of later batches no longer count as DONE, so they can be loaded again once they are repaired.
+        """
         head = self._head()
         with self.store.transaction(head) as changes:
-            self._write_versions(changes, history.roll_back(self._versions(head, "open", "closed"), batch_id), True)
+            self._rewrite_versions(changes, history.roll_back(self._versions(head, "open", "closed"), batch_id))
             if head.tables["quarantine"].folders:
-                rejected = self.store.scan(head.tables["quarantine"]).where(f"batchid_in <= {batch_id}")
+                rejected = self.store.scan(head.tables["quarantine"]).where(F.col("batchid_in") <= batch_id)
                 changes.replace("quarantine", changes.write(rejected))
-            position = log_position(self.store.scan(self._cut_log(head, changes, batch_id)), self.name)
-            changes.commit.notes.update(position._asdict(), foreign_digests=True)
+            self._cut_log(head, changes, batch_id)
+            changes.commit.notes.update(foreign_digests=True)
 
     def compact(self) -> DataFrame:
         """Join equal versions whose batches touch. Returns the new versions with ``versions_joined``."""
         head = self._head()
         with self.store.transaction(head) as changes:
             joined = history.compact(self._versions(head, "open", "closed"))
-            written = self._write_versions(changes, with_digest(joined, self.definition.names), True)
+            written = self._rewrite_versions(changes, with_digest(joined, self.definition.names))
             changes.commit.notes.update(foreign_digests=False)
         return self.store.scan(written)
 
-    def _load_batches(self, validated: DataFrame, deliveries: Sequence[int | None], on_duplicate_keys: str) -> list[dict]:
-        if on_duplicate_keys not in DUPLICATE_MODES:
-            raise ValueError(f"on_duplicate_keys is {on_duplicate_keys!r}; expected one of {DUPLICATE_MODES}")
+    def _waiting(self, delivered: DataFrame) -> Iterator[list[int | None]]:
+        """The deliveries that are not DONE, in ascending order and in groups that fill one commit each."""
+        delivery, loaded = F.col("delivery"), self._loaded_deliveries()
+        waiting = delivered.select(delivery).distinct()
+        remaining = waiting = waiting if loaded is None else waiting.join(loaded, "delivery", "left_anti")
+        while group := [row.delivery for row in remaining.orderBy(delivery).take(self._batches_per_commit)]:
+            yield group
+            if len(group) < self._batches_per_commit:
+                return
+            remaining = waiting.where(delivery.isNotNull() if group[-1] is None else delivery > group[-1])
+
+    def _load_batches(self, validated: DataFrame, deliveries: Sequence[int | None]) -> list[LogEntry]:
         head = self._head()
-        batches = dict(enumerate(deliveries, head.notes["last_batch"] + 1))
+        batches = dict(enumerate(deliveries, _Notes(**head.notes).last_batch + 1))
         started = self._clock().isoformat()
         shared = {"tablename": self.name, "batch_ts": started, "start_ts": started, "batch_status": INITIALIZED}
+        entries = {batch: shared | {"batch_id": batch, "delivery": delivery} for batch, delivery in batches.items()}
         with self.store.transaction(head) as opening:
-            opening.commit.events = [shared | {"batch_id": batch, "delivery": batches[batch]} for batch in batches]
+            opening.commit.events = list(entries.values())
 
+        batch_ids = range(min(batches), max(batches) + 1)
         with self.store.transaction(opening.commit) as changes:
-            stage, staged = self._write_stage(changes, validated, batches, on_duplicate_keys)
-            merged = self._write_merge(head, changes, stage, list(batches))
-            changes.discard(stage)
-            done = {"end_ts": self._clock().isoformat(), "batch_status": DONE}
+            stage, counts = self._write_stage(changes, validated, batches)
+            staged_rows = sum(counts[batch, "rows_read"] - counts[batch, "rows_rejected"] for batch in batch_ids)
+            counts |= self._merge_stage(head, changes, stage, staged_rows, batch_ids)
+            done, last = {"end_ts": self._clock().isoformat(), "batch_status": DONE}, batch_ids[-1]
             changes.commit.events = [
-                entry | staged[entry["batch_id"]] | merged[entry["batch_id"]] | done for entry in opening.commit.events
+                entry | done | {name: counts[batch, name] for name in _COUNTS} for batch, entry in entries.items()
             ]
-            last = max(batches)
-            changes.commit.notes.update(last_batch=last, last_done=last, foreign_digests=False, loaded=True)
+            changes.commit.notes.update(
+                last_batch=last, last_done=last, open_versions=counts[last, "open_after"], foreign_digests=False
+            )
         return changes.commit.events
 
     def _write_stage(
-        self, changes: Transaction, validated: DataFrame, batches: dict[int, int | None], on_duplicate_keys: str
-    ) -> tuple[Segment, dict[int, dict]]:
+        self, changes: Transaction, validated: DataFrame, batches: dict[int, int | None]
+    ) -> tuple[Segment, dict[tuple[int, str], int]]:
         """Parse and digest the input once, writing each row to either the stage or the quarantine."""
-        belongs = {batch: f"delivery <=> {literal(delivery)}" for batch, delivery in batches.items()}
-        rows = validated.where(" OR ".join(belongs.values()))
-        if on_duplicate_keys != "keep":
-            rows = reject_unsafe_keys(rows, self.definition)
-        batch_id = " ".join(f"WHEN {condition} THEN {batch}L" for batch, condition in belongs.items())
-        rows = rows.selectExpr(f"CASE {batch_id} END AS batchid_in", *quoted(self.definition.names), "rejection")
-        counts = _BatchCounts(
-            list(batches), rows_read="batchid_in = {batch}", rows_rejected="batchid_in = {batch} AND rejection IS NOT NULL"
+        batch_id = first_label({batch: _in_deliveries([delivery]) for batch, delivery in batches.items()})
+        rows = validated.where(_in_deliveries(list(batches.values()))).withColumns(
+            {"batchid_in": batch_id.cast("bigint"), "batchid_out": F.lit(OPEN).cast("bigint")}
         )
-        rows = counts.watch(with_digest(rows, self.definition.names))
-        parts = changes.write_parts(rows, "if(rejection IS NULL, 'stage', 'quarantine')", ["stage", "quarantine"])
-        if on_duplicate_keys == "fail":
-            repeated = self.store.scan(parts["quarantine"]).where("rejection.reason = 'repeated_key'")
-            if example := repeated.select(*quoted(self.definition.keys)).first():
+        if self._on_duplicate_keys != "keep":
+            rows = reject_unsafe_keys(rows, self.definition, "batchid_in")
+        rejected, totals = F.isnotnull("rejection"), {}
+        for batch in batches:
+            in_batch = F.col("batchid_in") == batch
+            totals[batch, "rows_read"] = F.count_if(in_batch)
+            totals[batch, "rows_rejected"] = F.count_if(in_batch & rejected)
+        tally = Tally(totals)
+        quarantine, stage = changes.write_split(tally.watch(with_digest(rows, self.definition.names)), rejected)
+        if self._on_duplicate_keys == "fail":
+            repeated = self.store.scan(quarantine).where(F.col("rejection.reason") == REPEATED_KEY)
+            if example := repeated.select(*self.definition.keys).first():
                 raise DuplicateKeyError(f"a batch for {self.name} repeats keys, such as {example.asDict()}")
-        changes.append("quarantine", parts["quarantine"])
-        return parts["stage"], counts.results()
+        changes.append("quarantine", quarantine.select("batchid_in", "rejection"))
+        return stage.select(*self._schema.names), tally.results()
+
+    def _merge_stage(
+        self, head: Commit, changes: Transaction, stage: Segment, staged_rows: int, batch_ids: range
+    ) -> dict[tuple[int, str], int]:
+        """Move the stage into the versions, leaving nothing of it behind."""
+        notes, adopted = _Notes(**head.notes), "adopted" in head.tables
+        if len(batch_ids) == 1 and not adopted and not head.tables["open"].folders:
+            changes.replace("open", stage)
+            counts = {"rows_inserted": staged_rows, "versions_closed": 0, "open_after": staged_rows}
+            return {(batch_ids[0], name): count for name, count in counts.items()}
 
-    def _write_merge(self, head: Commit, changes: Transaction, stage: Segment, batch_ids: list[int]) -> dict[int, dict]:
         before = self._versions(head, "open")
-        if head.notes["foreign_digests"]:
-            before = refresh_digests(before)
-        merged = merge_batches(before, self.store.scan(stage), self.definition.keys, batch_ids)
-        counts = _BatchCounts(
+        current = history.current_versions(before)
+        merged = merge_batches(
+            refresh_digests(current) if notes.foreign_digests else current,
+            self.store.scan(stage),
+            self.definition.keys,
             batch_ids,
-            rows_inserted="batchid_in = {batch}",
-            versions_closed="batchid_out = {batch} - 1",
-            open_after="{batch} BETWEEN batchid_in AND batchid_out",
+            few_keys_staged=staged_rows < _SMALL_STAGE_SHARE * (notes.open_versions or 0),
         )
-        self._write_versions(changes, counts.watch(merged), "adopted" in head.tables)
-        return counts.results()
-
-    def _write_versions(self, changes: Transaction, versions: DataFrame, whole_history: bool) -> Segment:
-        """Replace the open versions; the closed ones are added to unless ``versions`` is the whole history."""
-        parts = changes.write_parts(versions, _STATE, ["open", "closed"])
-        changes.replace("open", Segment(self._version_schema, parts["open"].folders))
-        put_closed = changes.replace if whole_history else changes.append
-        put_closed("closed", Segment(self._version_schema, parts["closed"].folders))
+        totals = {}
+        for batch in batch_ids:
+            totals[batch, "rows_inserted"] = F.count_if(F.col("batchid_in") == batch)
+            totals[batch, "versions_closed"] = F.count_if(F.col("batchid_out") == batch - 1)
+            totals[batch, "open_after"] = F.count_if(valid_in(batch))
+        tally = Tally(totals)
+        versions = tally.watch(merged)
+        if adopted:
+            versions = versions.union(before.where(~is_open()))
+        still_open, closed = changes.write_split(versions, is_open())
+        changes.replace("open", still_open)
+        changes.append("closed", closed)
         changes.commit.tables.pop("adopted", None)
-        return parts["open"] + parts["closed"]
+        changes.discard(stage)
+        return tally.results()
+
+    def _rewrite_versions(self, changes: Transaction, versions: DataFrame) -> Segment:
+        still_open, closed = changes.write_split(versions, is_open())
+        changes.replace("open", still_open.select(*self._schema.names))
+        changes.replace("closed", closed.select(*self._schema.names))
+        changes.commit.tables.pop("adopted", None)
+        return still_open + closed
+
+    def _finished_versions(self, *states: str) -> DataFrame:
+        head = self._head()
+        versions = self._versions(head, *states)
+        return history.roll_back(versions, _Notes(**head.notes).last_done) if "adopted" in head.tables else versions
 
     def _versions(self, head: Commit, *states: str) -> DataFrame:
         """The stored versions in the given states. An adopted history is not split yet, so it comes whole."""
-        if "adopted" in head.tables:
-            adopted = self.store.scan(head.tables["adopted"])
-            return history.roll_back(adopted, head.notes["last_done"]) if head.notes["recovered"] else adopted
-        folders = tuple(folder for state in states for folder in head.tables[state].folders)
-        return self.store.scan(Segment(self._version_schema, folders))
+        if "adopted" not in head.tables:
+            return self.store.scan(sum((head.tables[state] for state in states), Segment(self._schema)))
+        adopted, notes = self.store.scan(head.tables["adopted"]), _Notes(**head.notes)
+        return history.roll_back(adopted, notes.last_done) if notes.recovered else adopted
 
     def _entries(self, head: Commit) -> DataFrame:
         """The written log, plus the latest event of each batch that was attempted after it was written."""
         written = self.store.scan(head.tables["log"])
-        if head.version == 0:
+        if head.version <= _Notes(**head.notes).log_version:
             return written
-        events = self.store.events(_ENTRY_SCHEMA).where(f"version > {head.notes['log_version']}")
-        latest = events.groupBy("batch_id").agg(*exprs("max_by(struct(* EXCEPT (version)), version) AS entry"))
-        return written.unionByName(latest.select("entry.*"))
-
-    def _cut_log(self, head: Commit, changes: Transaction, batch_id: int) -> Segment:
-        log = changes.write(self._entries(head).where(f"tablename != {literal(self.name)} OR batch_id <= {batch_id}"))
-        changes.replace("log", log)
-        changes.commit.notes.update(log_version=changes.commit.version)
-        return log
-
-    def _not_loaded(self, deliveries: DataFrame) -> DataFrame:
-        head = self._head()
-        if not head.notes["loaded"]:
-            return deliveries
-        return deliveries.join(self._entries(head).where(IS_DONE), "delivery", "left_anti")
+        events = self.store.events(_ENTRY_SCHEMA)
+        recent = events.where(F.col("version").between(_Notes(**head.notes).log_version + 1, head.version))
+        latest = recent.groupBy("batch_id").agg(F.max_by(F.struct(written.columns), "version").alias("entry"))
+        return written.union(latest.select("entry.*"))
+
+    def _cut_log(self, head: Commit, changes: Transaction, batch_id: int) -> None:
+        """Forget this table's batches after ``batch_id``; an adopted log may cover other tables too."""
+        kept = self._entries(head).where((F.col("tablename") != self.name) | (F.col("batch_id") <= batch_id))
+        changes.replace("log", changes.write(kept))
+        notes = _Notes(**head.notes)
+        changes.commit.notes.update(
+            last_batch=min(notes.last_batch, batch_id),
+            last_done=min(notes.last_done, batch_id),
+            log_version=changes.commit.version,
+        )
 
-    def _is_loaded(self, delivery: int) -> bool:
+    def _loaded_deliveries(self) -> DataFrame | None:
         head = self._head()
-        return head.notes["loaded"] and not self._entries(head).where(f"{IS_DONE} AND delivery = {delivery}").isEmpty()
+        if _Notes(**head.notes).open_versions is None:
+            return None
+        return self._entries(head).where(is_done()).select("delivery")
 
     def _head(self) -> Commit:
         """The latest commit, or the state of a table that is yet to be created."""
         head = self.store.head()
-        layout = {"columns": self.definition.target_ddl, "keys": list(self.definition.keys)}
-        if head.version > 0:
-            if head.notes["layout"] != layout:
-                raise ValueError(f"{self.name} was created as {head.notes['layout']}, not as {layout}")
-            return head
-        tables = {
-            "open": Segment(self._version_schema),
-            "closed": Segment(self._version_schema),
-            "quarantine": Segment(StructType.fromDDL(self._staged_columns)),
-            "log": Segment(StructType.fromDDL(_ENTRY_SCHEMA)),
-        }
-        positions = {"last_batch": 0, "last_done": 0, "log_version": 0}
-        flags = {"loaded": False, "recovered": False, "foreign_digests": False}
-        return Commit(tables=tables, notes={"layout": layout} | positions | flags)
-
-
-class _BatchCounts:
-    """Counts, per batch, the rows that meet each condition while they are written, so that no job rereads them."""
-
-    def __init__(self, batch_ids: Sequence[int], **conditions: str) -> None:
-        self._batch_ids = batch_ids
-        self._conditions = conditions
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        counts = [
-            f"count_if({condition.format(batch=batch)}) AS `{name} {batch}`"
-            for batch in self._batch_ids
-            for name, condition in self._conditions.items()
-        ]
-        return rows.observe(self._observation, *exprs(*counts))
-
-    def results(self) -> dict[int, dict]:
-        counted = self._observation.get
-        return {
-            batch: {name: counted.get(f"{name} {batch}", 0) for name in self._conditions} for batch in self._batch_ids
-        }
+        layout = f"{self.definition.target_ddl}, KEY ({', '.join(self.definition.keys)})"
+        if head.version == 0:
+            tables = {
+                "open": Segment(self._schema),
+                "closed": Segment(self._schema),
+                "quarantine": Segment(StructType([self._schema["batchid_in"], StructField("rejection", REJECTION)])),
+                "log": Segment(StructType.fromDDL(_ENTRY_SCHEMA)),
+            }
+            return Commit(tables=tables, notes=asdict(_Notes(layout)))
+        if head.notes["layout"] != layout:
+            raise ValueError(f"{self.name} was created as ({head.notes['layout']}), not as ({layout})")
+        return head
+
+
+def _in_deliveries(deliveries: Sequence[int | None]) -> Column:
+    return any_of(F.col("delivery").eqNullSafe(delivery) for delivery in deliveries)

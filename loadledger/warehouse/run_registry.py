@@ -10,16 +10,18 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadledger.functions.columns import null
 from loadledger.functions.json_text import parse_properties
-from loadledger.functions.sql import exprs
 from loadledger.functions.times import utc_now
 from loadledger.operators.metrics import CPU_LOAD, ELAPSED_TIME, HEAP_USAGE, NAMESPACE, Metric
 from loadledger.sources.filesystem import Folder
 
 _RECORD_SCHEMA = """
     job_name STRING, workflow_run_id STRING, job_run_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
-    execution_time INT, run_state STRING, readings ARRAY<STRUCT<name: STRING, type: STRING, value: DOUBLE>>"""
+    execution_time INT, run_state STRING,
+    readings ARRAY<STRUCT<metric_name: STRING, metric_type: STRING, metric_value: DOUBLE>>"""
 
 
 @dataclass(frozen=True)
@@ -55,44 +57,51 @@ class RunRegistry:
                 "ended_at": utc_now().isoformat(),
                 "execution_time": math.ceil(elapsed),
                 "run_state": state,
-                "readings": [{"name": each.name, "type": each.type, "value": value} for each, value in readings.items()],
+                "readings": [
+                    {"metric_name": metric.name, "metric_type": metric.type, "metric_value": value}
+                    for metric, value in readings.items()
+                ],
             }
             self._folder.create_text(f"{uuid.uuid4().hex}.json", json.dumps(record))
 
     def job_runs(self) -> DataFrame:
         """The recorded runs, shaped like the ``job_runs`` table."""
-        return self._records().selectExpr(
-            "job_run_id", "job_name", "string(NULL) AS previous_run_id", "started_at", "execution_time", "run_state"
-        )
+        previous = null("string").alias("previous_run_id")
+        return self._records().select("job_run_id", "job_name", previous, "started_at", "execution_time", "run_state")
 
     def metric_points(self) -> DataFrame:
         """The recorded readings, shaped like the ``metric_points`` table."""
-        readings = self._records().selectExpr("*", "inline(readings)")
-        return readings.selectExpr(
+        readings = self._records().select("*", F.inline("readings"))
+        return readings.select(
             "job_run_id",
             "job_name",
-            f"'{NAMESPACE}' AS metric_namespace",
-            "name AS metric_name",
-            "type AS metric_type",
-            "string(NULL) AS extra_dimension",
-            "ended_at AS ts",
-            "ended_at AS received_at",
-            "value AS metric_value",
+            F.lit(NAMESPACE).alias("metric_namespace"),
+            "metric_name",
+            "metric_type",
+            null("string").alias("extra_dimension"),
+            F.col("ended_at").alias("ts"),
+            F.col("ended_at").alias("received_at"),
+            "metric_value",
         )
 
     def with_run_ids(self, workflow_runs: DataFrame) -> DataFrame:
-        """Put each job's latest successful run id into its workflow run's properties, under the job's name."""
+        """Put each job's latest successful run id into its workflow run's properties, under the job's name.
+
+        What is gathered per workflow run is one id for each job of its workflow, however often those were retried.
+        """
         recorded = (
             self._records()
-            .where("run_state = 'SUCCEEDED' AND workflow_run_id IS NOT NULL")
+            .where((F.col("run_state") == "SUCCEEDED") & F.isnotnull("workflow_run_id"))
             .groupBy("workflow_run_id", "job_name")
-            .agg(*exprs("max_by(job_run_id, ended_at) AS job_run_id"))
+            .agg(F.max_by("job_run_id", "ended_at").alias("job_run_id"))
             .groupBy("workflow_run_id")
-            .agg(*exprs("map_from_entries(collect_list(struct(job_name, job_run_id))) AS run_ids"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("job_name", "job_run_id"))).alias("run_ids"))
         )
-        others = f"map_filter({parse_properties('run_properties')}, (name, value) -> NOT map_contains_key(run_ids, name))"
-        merged = f"coalesce(to_json(map_concat(coalesce({others}, map()), run_ids)), run_properties) AS run_properties"
-        return workflow_runs.join(recorded, "workflow_run_id", "left").selectExpr("* EXCEPT (run_properties, run_ids)", merged)
+        given = F.coalesce(parse_properties(F.col("run_properties")), F.create_map())
+        others = F.map_filter(given, lambda name, _: ~F.map_contains_key("run_ids", name))
+        merged = F.coalesce(F.to_json(F.map_concat(others, "run_ids")), "run_properties")
+        joined = workflow_runs.join(recorded, "workflow_run_id", "left")
+        return joined.withColumn("run_properties", merged).drop("run_ids")
 
     def _records(self) -> DataFrame:
         if not self._folder.exists():
@@ -101,7 +110,7 @@ class RunRegistry:
 
     def _gauges(self) -> dict[Metric, float]:
         """The heap use and machine load of the coordinating JVM, both from 0 to 1."""
-        runtime = getattr(self._spark._jvm, "java.lang.Runtime").getRuntime()
+        runtime = self._spark._jvm.java.lang.Runtime.getRuntime()
         gauges = {HEAP_USAGE: (runtime.totalMemory() - runtime.freeMemory()) / runtime.maxMemory()}
         if hasattr(os, "getloadavg"):
             gauges[CPU_LOAD] = min(os.getloadavg()[0] / runtime.availableProcessors(), 1.0)

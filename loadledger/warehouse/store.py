@@ -1,17 +1,19 @@
 """Parquet tables under one root that change together, wholly or not at all.
 
-Rows are only ever written to new folders under ``data/``. They become part of a table when the next numbered file
-appears under ``commits/``, listing the folders of every table. A writer that stops early has changed nothing, and
-of two writers that start from the same commit the second fails.
+Plain Parquet has no transactions, and a load must show its versions, its rejects and its log entry at the same
+moment. So rows are only ever written to new folders under ``data/``. They become part of a table when the next
+numbered file appears under ``commits/``, listing the folders of every table. A writer that stops early has changed
+nothing, and of two writers that start from the same commit the second fails.
 """
 
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass, field
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.sources.filesystem import Folder, WorkFolder
@@ -30,12 +32,12 @@ class Segment:
     schema: StructType
     folders: tuple[str, ...] = ()
 
-    def __add__(self, other: "Segment") -> "Segment":
+    def __add__(self, other: Self) -> Self:
         if self.schema.simpleString() != other.schema.simpleString():
             raise ValueError(f"cannot add rows of {other.schema.simpleString()} to {self.schema.simpleString()}")
         return Segment(self.schema, self.folders + other.folders)
 
-    def select(self, *columns: str) -> "Segment":
+    def select(self, *columns: str) -> Self:
         """The same rows, seen with fewer columns."""
         return Segment(StructType([self.schema[name] for name in columns]), self.folders)
 
@@ -46,17 +48,19 @@ class Commit:
 
     version: int = 0
     tables: dict[str, Segment] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-    events: list[dict] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    events: list[dict[str, Any]] = field(default_factory=list)
 
     def to_json(self) -> str:
+        """The content of the commit's file."""
         tables = {
             name: {"schema": table.schema.jsonValue(), "folders": table.folders} for name, table in self.tables.items()
         }
         return json.dumps({"version": self.version, "tables": tables, "notes": self.notes, "events": self.events})
 
     @classmethod
-    def from_json(cls, text: str) -> "Commit":
+    def from_json(cls, text: str) -> Self:
+        """Read what ``to_json`` wrote."""
         document = json.loads(text)
         tables = {
             name: Segment(StructType.fromJson(table["schema"]), tuple(table["folders"]))
@@ -65,6 +69,63 @@ class Commit:
         return cls(document["version"], tables, document["notes"], document["events"])
 
 
+class Transaction:
+    """Changes that no reader sees until they are committed. ``commit`` is the state that they lead to."""
+
+    def __init__(self, work: WorkFolder, base: Commit) -> None:
+        self.commit = Commit(base.version + 1, dict(base.tables), dict(base.notes))
+        self._work = work
+        self._writes = 0
+
+    def write(self, rows: DataFrame) -> Segment:
+        """Write rows that belong to no table yet."""
+        name = self._next_name()
+        rows.write.parquet(self._work.path(name))
+        return Segment(rows.schema, (self._in_store(name),))
+
+    def write_parts(self, rows: DataFrame, part: Column) -> dict[str, Segment]:
+        """Write rows in one pass, as one segment per value of ``part``."""
+        name = self._next_name()
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(self._work.path(name))
+        written = [child for child in self._work.children(name) if child.startswith(f"{_PART}=")]
+        return {_part_of(child): Segment(rows.schema, (self._in_store(f"{name}/{child}"),)) for child in written}
+
+    def write_split(self, rows: DataFrame, condition: Column) -> tuple[Segment, Segment]:
+        """Write rows in one pass, as those that meet a condition and all others. Either segment may be empty."""
+        parts, empty = self.write_parts(rows, F.when(condition, "yes").otherwise("no")), Segment(rows.schema)
+        return parts.get("yes", empty), parts.get("no", empty)
+
+    def append(self, table: str, segment: Segment) -> None:
+        """Add a segment to a table, which starts as an empty copy of the segment if it is absent."""
+        self.replace(table, self.commit.tables.get(table, Segment(segment.schema)) + segment)
+
+    def replace(self, table: str, segment: Segment) -> None:
+        """Make a segment the whole content of a table."""
+        self.commit.tables[table] = segment
+
+    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
+        """Replace just those parts of a table that ``rows`` has values of ``part`` for."""
+        written = self.write_parts(rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART), part)
+        existing = self.commit.tables.get(table, Segment(rows.schema))
+        kept = Segment(existing.schema, tuple(name for name in existing.folders if _part_of(name) not in written))
+        self.replace(table, sum(written.values(), kept))
+
+    def discard(self, segment: Segment) -> None:
+        """Remove rows that this transaction wrote and no longer needs."""
+        own = self._in_store("")
+        for name in segment.folders:
+            if not name.startswith(own):
+                raise ValueError(f"{name} was not written by this transaction")
+            self._work.remove(name.removeprefix(own))
+
+    def _next_name(self) -> str:
+        self._writes += 1
+        return str(self._writes)
+
+    def _in_store(self, name: str) -> str:
+        return f"data/{self._work.name}/{name}"
+
+
 class Store:
     """The tables under ``root``."""
 
@@ -94,32 +155,39 @@ class Store:
 
     def scan(self, segment: Segment) -> DataFrame:
         """The rows of a segment, committed or not."""
-        paths = [name if ":" in name.partition("/")[0] else self.folder.path(name) for name in segment.folders]
+        paths = [self.folder.path(name) if name.startswith("data/") else name for name in segment.folders]
         if not paths:
-            return self.spark.createDataFrame([], segment.schema).where("false")
+            return self.spark.createDataFrame([], segment.schema).where(F.lit(False))
         return self.spark.read.schema(segment.schema).parquet(*paths)
 
     def events(self, columns: str) -> DataFrame:
         """The events of all commits, with each one's ``version`` and the given ``name TYPE, ...`` columns."""
         commits = self.spark.read.schema(f"version BIGINT, events ARRAY<STRUCT<{columns}>>")
-        return commits.json(self.folder.path("commits"), mode="FAILFAST").selectExpr("version", "inline(events)")
+        return commits.json(self.folder.path("commits"), mode="FAILFAST").select("version", F.inline("events"))
 
     @contextmanager
-    def transaction(self, base: Commit | None = None) -> Iterator["Transaction"]:
+    def transaction(self, base: Commit | None = None) -> Iterator[Transaction]:
         """Gather changes to ``base``, by default the latest commit, and commit them when the block ends."""
-        changes = Transaction(self, base or self.head())
+        work = WorkFolder(self.spark, self.folder.path("data"))
+        changes = Transaction(work, base or self.head())
         try:
             yield changes
         except Exception:
-            changes.work.remove()
+            work.remove()
             raise
         try:
             self.folder.create_text(_commit_file(changes.commit.version), changes.commit.to_json())
         except FileExistsError as error:
-            changes.work.remove()
+            work.remove()
             raise ConcurrentWriteError(f"{self.folder.root} was changed by another writer") from error
         self._head = changes.commit
 
+    def consolidate(self, table: str) -> None:
+        """Rewrite a table that many appends have left in many small folders as one folder of full-sized files."""
+        head = self.head()
+        with self.transaction(head) as changes:
+            changes.replace(table, changes.write(self.scan(head.tables[table]).hint("rebalance")))
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not need, for a retention job to remove while no job is running."""
         used = {name for table in self.head().tables.values() for name in table.folders}
@@ -133,64 +201,6 @@ class Store:
         return sorted(unused)
 
 
-class Transaction:
-    """Changes that no reader sees until they are committed."""
-
-    def __init__(self, store: Store, base: Commit) -> None:
-        self.commit = Commit(base.version + 1, dict(base.tables), deepcopy(base.notes))
-        self.work = WorkFolder(store.spark, store.folder.path("data"))
-        self._writes = 0
-
-    def write(self, rows: DataFrame) -> Segment:
-        """Write rows that belong to no table yet."""
-        name = self._next_name()
-        rows.write.parquet(self.work.path(name))
-        return Segment(rows.schema, (self._in_store(name),))
-
-    def write_parts(self, rows: DataFrame, part: str, expected: Collection[str] = ()) -> dict[str, Segment]:
-        """Write rows in one pass as one segment per value of the ``part`` expression.
-
-        Every ``expected`` value has a segment, an empty one if no row had it.
-        """
-        name, schema = self._next_name(), rows.schema
-        rows.selectExpr("*", f"{part} AS {_PART}").write.partitionBy(_PART).parquet(self.work.path(name))
-        written = [child for child in self.work.children(name) if child.startswith(f"{_PART}=")]
-        return {value: Segment(schema) for value in expected} | {
-            _part_of(child): Segment(schema, (self._in_store(f"{name}/{child}"),)) for child in written
-        }
-
-    def append(self, table: str, segment: Segment) -> None:
-        """Add a segment to a table, which is created with the segment's columns if it is absent."""
-        self.replace(table, self.commit.tables.get(table, Segment(segment.schema)) + segment)
-
-    def replace(self, table: str, segment: Segment) -> None:
-        """Make a segment the whole content of a table."""
-        self.commit.tables[table] = segment
-
-    def replace_parts(self, table: str, rows: DataFrame, part: str) -> None:
-        """Replace just those parts of a table that ``rows`` has values of the ``part`` expression for."""
-        clustered = rows.selectExpr("*", f"{part} AS {_PART}").hint("rebalance", _PART).drop(_PART)
-        written = self.write_parts(clustered, part)
-        existing = self.commit.tables.get(table, Segment(rows.schema))
-        kept = [name for name in existing.folders if _part_of(name) not in written]
-        self.replace(table, Segment(rows.schema, (*kept, *(segment.folders[0] for segment in written.values()))))
-
-    def discard(self, segment: Segment) -> None:
-        """Remove rows that this transaction wrote and no longer needs."""
-        own = self._in_store("")
-        for name in segment.folders:
-            if not name.startswith(own):
-                raise ValueError(f"{name} was not written by this transaction")
-            self.work.remove(name.removeprefix(own))
-
-    def _next_name(self) -> str:
-        self._writes += 1
-        return str(self._writes)
-
-    def _in_store(self, name: str) -> str:
-        return f"data/{self.work.name}/{name}"
-
-
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from loadledger.schemas import TableDefinition
 from loadledger.sources.files import check_format
@@ -9,11 +10,8 @@ from loadledger.sources.files import check_format
 # The supported pairs of source and target, and what a load does for each.
 ROUTES = {("files", "warehouse"): "merge", ("files", "files"): "copy"}
 
-# A test's data lies in <its folder><format>/baseline/. It is merged into the table <name>_<FORMAT>_PYTHON or
-# copied to the folder <name>_<format>_Python/.
+# A test's data lies in <its folder><format>/baseline/.
 DATA_FOLDER = "baseline"
-TABLE_SUFFIX = "_PYTHON"
-COPY_SUFFIX = "_Python/"
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class LoadTest:
             raise ValueError(f"{self.name!r} cannot name a table or a folder")
 
     @classmethod
-    def from_properties(cls, properties: Mapping[str, str], root: str) -> "LoadTest":
+    def from_properties(cls, properties: Mapping[str, str], root: str) -> Self:
         """The test that a workflow run's properties define, with its data under ``root``."""
         if ".." in properties["TestOutdir"].split("/"):
             raise ValueError(f"TestOutdir {properties['TestOutdir']!r} leads out of {root}")
@@ -54,15 +52,20 @@ class LoadTest:
 
     @property
     def definition(self) -> TableDefinition:
+        """The columns, key and limits that the schema code stands for."""
         return TableDefinition.from_code(self.schema_code, self.key_count, self.max_length)
 
     @property
     def route(self) -> str:
+        """``merge`` into a history table, or ``copy`` to files."""
         return ROUTES[self.source, self.target]
 
     @property
     def destination(self) -> str:
         """The name of the history table or of the output folder."""
-        if self.route == "merge":
-            return f"{self.name}_{self.file_format.upper()}{TABLE_SUFFIX}"
-        return f"{self.name}_{self.file_format}{COPY_SUFFIX}"
+        return self.name + destination_suffix(self.route, self.file_format)
+
+
+def destination_suffix(route: str, file_format: str) -> str:
+    """What follows a test's name in the name of its table or its output folder."""
+    return f"_{file_format.upper()}_PYTHON" if route == "merge" else f"_{file_format}_Python/"
