@@ -64,6 +64,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pick(values: Column, positions: Column) -> Column:
+    """The elements of an array at each of ``positions``, counted from 0; null where it has none."""
+    return bind(values, lambda bound: F.transform(positions, lambda position: F.get(bound, position)))
+
+
 def _balanced(conditions: list[Column], join: Callable[[Column, Column], Column]) -> Column:
     """A chain over a table of a thousand columns would overflow the JVM's stack; a balanced tree does not."""
     if len(conditions) == 1:

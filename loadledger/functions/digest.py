@@ -23,7 +23,8 @@ def row_digest(columns: Iterable[StructField]) -> Column:
     """
     end = F.lit("")
     parts = [part for field in columns for part in (*_encode(field), end)]
-    return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, DIGEST_LENGTH)
+    # Unless it knows that a digest cannot be null, Spark computes it a second time to check that before a join.
+    return F.coalesce(F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, DIGEST_LENGTH), end)
 
 
 def _encode(field: StructField) -> list[Column]:

@@ -65,13 +65,11 @@ def parse_properties(text: Column) -> Column:
     """
 
     def plain_map(tagged: Column) -> Column:
-        names, values = F.map_keys(tagged), F.map_values(tagged)
+        def counts(entry: Column, position: Column) -> Column:
+            later_names = F.slice(F.map_keys(tagged), position + 2, F.size(tagged))
+            return entry["value"].isNotNull() & ~F.array_contains(later_names, entry["key"])
 
-        def entry(name: Column) -> Column:
-            last = F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-            return F.struct(name.alias("name"), last.alias("value"))
-
-        entries = F.filter(F.transform(F.array_distinct(names), entry), lambda each: each["value"].isNotNull())
+        entries = F.filter(F.map_entries(tagged), counts)
         return F.transform_values(F.map_from_entries(entries), lambda _, value: as_text(value))
 
     return F.transform(parse_objects(text), plain_map)[0]

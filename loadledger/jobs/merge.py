@@ -13,14 +13,16 @@ def merge_stage(
     *,
     delivery: int | None = None,
     undo_unfinished: bool = False,
+    full_snapshot: bool = False,
 ) -> list[LogEntry]:
     """Merge ``stage`` as the table's next batch, first adopting the exported history if the table is absent.
 
     ``undo_unfinished`` removes the traces of batches that the exported log never saw DONE. Given a ``delivery``
     number, the job may be stopped anywhere and started again any number of times: the stage is merged once.
+    A ``full_snapshot`` also closes the versions of the keys that it lacks.
     """
     if exported_history is not None and not table.exists():
         table.adopt(exported_history, exported_log)
     if undo_unfinished:
         table.recover()
-    return table.merge(stage, delivery)
+    return table.merge(stage, delivery, full_snapshot)

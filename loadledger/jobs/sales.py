@@ -9,13 +9,16 @@ from loadledger.functions.numbers import SALES_NUMBERS
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.sales import validate_feed
 from loadledger.operators.validation import REASONS, validate
-from loadledger.schemas import schema_from_json
+from loadledger.orders import ORDERS
+from loadledger.schemas import TableDefinition, schema_from_json
 from loadledger.sources.files import check_format, read_back, read_files, write_files
 from loadledger.sources.landing import Landing, locate
 from loadledger.sources.records import FIELD_COUNT, csv_by_header, json_documents_by_folded_name
 from loadledger.sources.tables import SCHEMAS
 from loadledger.warehouse.history_table import HistoryTable, LogEntry
 
+_LENIENT_REASONS = ("too_long",)
+
 
 def load_sales(
     spark: SparkSession,
@@ -32,20 +35,22 @@ def load_sales(
     wrong number of fields, with nulls in their place, and only rejects over-long text and files without order ids.
     """
     check_format(file_format)
-    orders = table.definition
-    reasons, tolerated_defects = (["too_long"], [FIELD_COUNT]) if lenient else (REASONS, [])
     if file_format == "parquet":
         feed = read_files(spark, folder, file_format, StructType.fromDDL(SCHEMAS["order_feed"]))
-        return table.load(validate_feed(feed, orders, reasons))
+        return table.load(validate_feed(feed, table.definition, _LENIENT_REASONS if lenient else REASONS))
+    landed = locate(spark, folder, file_format, landing)
+    return table.load_files(landed, lambda files: read_orders(files, file_format, table.definition, lenient))
 
-    def read(files: Landing) -> DataFrame:
-        if file_format == "csv":
-            records = csv_by_header(files, {name: name for name in orders.names}, required=orders.keys)
-        else:
-            records = json_documents_by_folded_name(files, orders.names)
-        return validate(records, orders, SALES_NUMBERS, reasons, tolerated_defects)
 
-    return table.load_files(locate(spark, folder, file_format, landing), read)
+def read_orders(files: Landing, file_format: str, target: TableDefinition = ORDERS, lenient: bool = False) -> DataFrame:
+    """The orders in CSV files or JSON documents, typed and checked for ``target``."""
+    if file_format == "csv":
+        records = csv_by_header(files, {name: name for name in target.names}, required=target.keys)
+    else:
+        records = json_documents_by_folded_name(files, target.names)
+    if lenient:
+        return validate(records, target, SALES_NUMBERS, _LENIENT_REASONS, tolerated_defects=[FIELD_COUNT])
+    return validate(records, target, SALES_NUMBERS)
 
 
 def export_sales(feed: DataFrame, schema_document: str, folder: str, folder_keys: Sequence[str] = ()) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import first_label
+from loadledger.functions.digest import DIGEST
 from loadledger.operators.skew import lookup
-from loadledger.operators.versions import OPEN, content_columns, ever_valid, has_key, is_open, valid_in
+from loadledger.operators.versions import OPEN, content_columns, ever_valid, has_key, is_open, valid_in, with_digest
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -76,22 +77,26 @@ def field_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """Join versions of equal content whose batches overlap or touch, counting them in ``versions_joined``."""
+    """Join versions of equal content whose batches overlap or touch, counting them in ``versions_joined``.
+
+    Every version gets a fresh digest.
+    """
     columns = content_columns(history)
-    return join_ranges(history, columns).select("batchid_in", "batchid_out", *columns, "versions_joined")
+    joined = join_ranges(with_digest(history), [DIGEST], columns)
+    return joined.select("batchid_in", "batchid_out", *columns, DIGEST, "versions_joined")
 
 
-def join_ranges(history: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The longest unbroken batch ranges that each group's versions cover."""
+def join_ranges(history: DataFrame, group: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """The longest unbroken batch ranges that each group's versions cover, with their ``shared`` columns."""
     first, in_order = F.col("batchid_in"), Window.partitionBy(*group).orderBy("batchid_in")
     reach = F.max("batchid_out").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         history.where(ever_valid())
-        .groupBy(*group, "batchid_in")
+        .groupBy(*group, *shared, "batchid_in")
         .agg(F.max("batchid_out").alias("batchid_out"), F.count("*").alias("_versions"))
         .withColumn("_range_start", F.when(first - 1 <= reach, None).otherwise(first))
         .withColumn("batchid_in", F.max("_range_start").over(in_order))
-        .groupBy(*group, "batchid_in")
+        .groupBy(*group, *shared, "batchid_in")
         .agg(F.max("batchid_out").alias("batchid_out"), F.sum("_versions").alias("versions_joined"))
     )
 

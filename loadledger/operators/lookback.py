@@ -44,21 +44,18 @@ class Lookback:
         start but not its end. A period without points in the window has no row, or one with null measures.
         """
         windows = windows.select(*self.series, "window_end").distinct()
-        instants = (
-            points.withColumn("period_start", period_start("ts", self.period))
-            .groupBy(*self.series, "period_start", "ts")
-            .agg(*(combine(value).alias(name) for name, (value, combine) in self.measures.items()))
-        )
-        return self._whole_periods(windows, instants).union(self._cut_periods(windows, instants))
+        values = [measure.value.alias(name) for name, measure in self.measures.items()]
+        points = points.select(*self.series, "ts", period_start("ts", self.period).alias("period_start"), *values)
+        return self._whole_periods(windows, points).union(self._cut_periods(windows, points))
 
     def totals(self, windows: DataFrame, points: DataFrame) -> DataFrame:
         """Per series and ``window_end``: the measures of all points within the window; null without any."""
         return self.by_period(windows, points).groupBy(*self.series, "window_end").agg(*self._combined())
 
-    def _whole_periods(self, windows: DataFrame, instants: DataFrame) -> DataFrame:
+    def _whole_periods(self, windows: DataFrame, points: DataFrame) -> DataFrame:
         """A window lies within two spans of its own length, so it only has to meet the periods of those."""
         length, end, span = seconds(self.length), F.col("window_end"), F.col("span")
-        periods = instants.groupBy(*self.series, "period_start").agg(*self._combined())
+        periods = points.groupBy(*self.series, "period_start").agg(*self._combined())
         periods = periods.withColumn("span", period_start("period_start", self.length))
         spans = windows.withColumn("span", period_start(end, self.length))
         spans = spans.withColumn("span", F.explode(F.array(span - length, span)))
@@ -68,12 +65,14 @@ class Lookback:
             .select(*self.series, "window_end", "period_start", *self.measures)
         )
 
-    def _cut_periods(self, windows: DataFrame, instants: DataFrame) -> DataFrame:
+    def _cut_periods(self, windows: DataFrame, points: DataFrame) -> DataFrame:
         """Each window's two edges are sorted in among the points, just before those of the same instant."""
         end = F.col("window_end")
         edges = windows.withColumn("ts", F.explode(F.array(end - seconds(self.length), end)))
         edges = edges.withColumn("period_start", period_start("ts", self.period))
-        in_period = Window.partitionBy(*self.series, "period_start").rowsBetween(Window.unboundedPreceding, 0)
+        period = [*self.series, "period_start"]
+        instants = points.groupBy(*period, "ts").agg(*self._combined()).join(edges, period, "left_semi")
+        in_period = Window.partitionBy(period).rowsBetween(Window.unboundedPreceding, 0)
         head = in_period.orderBy(F.asc("ts"), F.asc_nulls_last("window_end"))
         tail = in_period.orderBy(F.desc("ts"), F.desc_nulls_first("window_end"))
         is_end = F.col("ts") == end

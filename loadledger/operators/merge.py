@@ -12,20 +12,29 @@ other, so the work stays linear however often a key repeats.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import any_of, first_label, holds
-from loadledger.functions.digest import DIGEST
-from loadledger.operators.skew import lookup
+from loadledger.functions.digest import DIGEST, DIGEST_LENGTH
+from loadledger.operators.skew import fits_broadcast, lookup
 from loadledger.operators.versions import content_columns, has_key, is_live, is_open, with_digest
 
 # Stands in for the digest of a key that one batch sends with several contents; it differs from every digest.
 _CONFLICT = "conflict"
 
+# What a key's summary takes in memory besides the key's values: per row, and per key column and batch.
+_SUMMARY_ROW_BYTES = 32
+_SUMMARY_COLUMN_BYTES = 16
+
 
 def merge_batches(
-    history: DataFrame, stage: DataFrame, keys: Sequence[str], batch_ids: range, few_keys_staged: bool = False
+    history: DataFrame,
+    stage: DataFrame,
+    keys: Sequence[str],
+    batch_ids: range,
+    summary_bytes: int | None = None,
+    close_unsent: bool = False,
 ) -> DataFrame:
     """The history after merging ``batch_ids`` one after the other, computed in a single pass.
 
@@ -34,34 +43,49 @@ def merge_batches(
     key with anything else, and a batch's rows are skipped exactly when they all repeat one content of the key's
     previous sending. The live versions count as sent just before the first batch.
 
-    Full rows are shuffled at most once, and not at all if few keys are sent again. With ``few_keys_staged`` the
-    history is first narrowed to the staged keys, which pays when it is much larger than the stage.
+    Full rows are shuffled once. If ``summary_bytes``, the stage's ``summary_size``, is given and is small enough to
+    broadcast, they are not shuffled at all, and neither is anything else of the keys that the stage does not hold.
+
+    With ``close_unsent`` the stage is one batch that holds every key there is, and live versions of others are closed.
     """
+    if close_unsent and len(batch_ids) > 1:
+        raise ValueError("full snapshots can only be merged one at a time")
     old = history.withColumn("_sent_in", F.when(is_live(), batch_ids[0] - 1))
     new = stage.select(*history.columns, F.col("batchid_in").alias("_sent_in"))
     narrow = [*keys, DIGEST, "_sent_in"]
-    known = old.select(narrow)
-    if few_keys_staged:
-        known = lookup(known, stage.select(*keys).distinct(), keys, "inner")
-    resent = _resent_keys(known.unionByName(new.select(narrow)), keys, batch_ids)
+    if fits_broadcast(stage.sparkSession, summary_bytes):
+        known = old.select(narrow).join(F.broadcast(stage.select(*keys)), list(keys), "left_semi")
+        resent = F.broadcast(_resent_keys(known.union(new.select(narrow)), keys, batch_ids))
+    else:
+        known = lookup(old.select(narrow), stage.select(*keys).distinct(), keys, "inner")
+        resent = _resent_keys(known.union(new.select(narrow)), keys, batch_ids)
 
     sent_in, digest = F.col("_sent_in"), F.col(DIGEST)
     closings = {batch - 1: (sent_in < batch) & (F.col(f"_content_in_{batch}") != digest) for batch in batch_ids}
+    if close_unsent:
+        before = batch_ids[0] - 1
+        closings[before] |= (sent_in == before) & has_key(keys) & F.isnull(f"_content_in_{batch_ids[0]}")
     return (
-        lookup(old.unionByName(new), resent, keys)
+        lookup(old.union(new), resent, keys)
         .where(~holds(F.array_contains("_repeated_in", sent_in)))
         .withColumn("batchid_out", first_label(closings, otherwise=F.col("batchid_out")))
         .select(history.columns)
     )
 
 
+def summary_size(keys: Sequence[str], batches: int) -> Column:
+    """An aggregate over staged rows that bounds the bytes of their keys' summaries, as if no key repeated."""
+    fixed = _SUMMARY_ROW_BYTES + (len(keys) + batches) * _SUMMARY_COLUMN_BYTES + batches * DIGEST_LENGTH
+    return F.sum(F.octet_length(F.concat_ws("", *keys)) + fixed)
+
+
 def expiring_versions(history: DataFrame, stage: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """The open versions that merging ``stage`` as batch ``batch_id`` would close, as they would then read."""
     columns = content_columns(history)
     sent = _staged_keys(with_digest(stage.where(has_key(keys)), columns), keys)
     return (
         lookup(with_digest(history.where(is_live())), sent, keys, "inner")
-        .where(~F.col("_content").eqNullSafe(F.col(DIGEST)))
+        .where(F.col("_content") != F.col(DIGEST))
         .select("batchid_in", F.lit(batch_id - 1).cast("bigint").alias("batchid_out"), *columns)
     )
 
@@ -121,9 +145,7 @@ def unsent_keys(history: DataFrame, stage: DataFrame, keys: Sequence[str], amoun
             F.sum(amount).alias("open_amount"),
         )
     )
-    # A left join, because Spark would move an anti join below the grouping, where a hot key is still whole.
-    sent = stage.select(*keys).distinct().withColumn("_sent", F.lit(True))
-    return open_keys.join(sent, list(keys), "left").where(F.isnull("_sent")).drop("_sent")
+    return open_keys.join(stage.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def _staged_keys(stage: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -192,6 +192,21 @@ def gauge_percentiles(points: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(points: DataFrame, max_delay: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Per job: how many points arrived over a period late, how many beyond ``max_delay``, and the worst delay."""
+    delay = F.col("received_at") - F.col("ts")
+    return (
+        points.where(is_finite(F.col("metric_value")))
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.count_if(delay > seconds(PERIOD_SECONDS)).alias("late_points"),
+            F.count_if(delay > seconds(max_delay)).alias("too_late_points"),
+            F.max(delay).cast("decimal(24,6)").cast("double").alias("longest_delay_seconds"),
+        )
+    )
+
+
 def _is_own_reading() -> Column:
     return (F.col("metric_namespace") == NAMESPACE) & is_finite(F.col("metric_value"))
 

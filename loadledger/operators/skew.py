@@ -2,9 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.loadledger.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 128 * 2**20
+
+
+def fits_broadcast(spark: SparkSession, most_bytes: int | None) -> bool:
+    """Whether a measured upper bound of a table's size is within the session's limit. An unknown size is not."""
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return most_bytes is not None and most_bytes <= limit
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``table`` with a bounded number of rows per key.
@@ -12,8 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution cuts an oversized join partition into many tasks, even one that is all copies of one row,
     but only if both sides come straight from a shuffle and no later step relies on the join's partitioning. A table
     that was just grouped by ``keys`` would be joined in place, which silently turns that off. Joining on the keys'
-    hash as well gives the join a partitioning of its own. Nothing is hinted: Spark broadcasts the table only when it
-    finds it small.
+    hash as well gives the join a partitioning of its own.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if differing := [key for key in keys if row_types[key] != table_types[key]]:

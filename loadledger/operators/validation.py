@@ -66,6 +66,15 @@ def refused_values(
     return checked.select(*keep, F.inline(F.array_compact(F.array(findings)))).where(~blank_number)
 
 
+def count_rejections(validated: DataFrame) -> DataFrame:
+    """Per delivery, file and reason: how many records are rejected, and where the first of them is."""
+    # A filter is not pushed below a generator, so the records are parsed once rather than once more to be filtered.
+    rejections = validated.select("delivery", F.inline(F.array("rejection"))).where(F.isnotnull("reason"))
+    return rejections.groupBy("delivery", "file_path", "reason").agg(
+        F.count("*").alias("rejected_records"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def list_violations(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Add ``violations``: every NOT NULL and length constraint that a row breaks, or null. Values stay as they are."""
     checks = _checks(definition)

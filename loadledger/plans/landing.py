@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.jobs.sales import read_orders
 from loadledger.jobs.screening import screen_records
 from loadledger.operators import landing_checks
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
+from loadledger.operators.validation import count_rejections
 from loadledger.orders import ORDERS
 from loadledger.plans import datasets
 from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, scratch_store
@@ -43,6 +45,12 @@ def coded_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejections.select("file_path", F.col("line_no").cast("int"), "reason", F.col("raw").alias("raw_line"))
 
 
+def sales_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a strict load would reject from each sales CSV file and why: the list of files to ask senders for again."""
+    files = LandingTable.read(spark, data_dir).select(datasets.SALES_FOLDER, ".csv")
+    return count_rejections(read_orders(files, "csv"))
+
+
 def format_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the CSV and JSON copies of the test data do not hold equally often."""
     landing, mapping = LandingTable.read(spark, data_dir), mapping_from_schema(FAKEDATA.source_schema)

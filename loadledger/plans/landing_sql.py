@@ -50,6 +50,18 @@ FROM {shared.files("", ".json")} LEFT JOIN units USING (file_path) GROUP BY file
 CODED_CSV_QUARANTINE = f"""
 SELECT file_path, line_no, reason, line AS raw_line FROM {shared.FAKEDATA_CSV} WHERE reason IS NOT NULL"""
 
+SALES_FILE_REJECTS = f"""
+SELECT delivery, file_path, CASE
+        WHEN NOT list_contains(names, 'orderid') THEN 'header_lacks_orderid'
+        WHEN record_no = 1 THEN NULL
+        WHEN len(fields) <> len(names) THEN 'field_count'
+        WHEN NOT ({shared.SALES_INTEGERS_READ}) THEN 'bad_integer'
+        WHEN NOT ({shared.SALES_NUMBERS_READ}) THEN 'bad_number'
+        WHEN NOT ({shared.SALES_TEXT_FITS}) THEN 'too_long' END AS reason,
+    count(*) AS rejected_records, min(line_no)::BIGINT AS first_line_no
+FROM (SELECT *, {shared.by_name(shared.ORDER_FIELDS)} FROM {shared.csv_lines("sales/")})
+WHERE reason IS NOT NULL GROUP BY ALL"""
+
 FORMAT_RECONCILE = f"""
 SELECT * EXCLUDE (side), count(*) FILTER (side = 'csv') AS csv_rows, count(*) FILTER (side = 'json') AS json_rows
 FROM (

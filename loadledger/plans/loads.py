@@ -38,6 +38,13 @@ def sales_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(DIGEST)
 
 
+def sales_whole_number_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales CSV files into a target whose amounts are whole numbers, where a change of cents is no change."""
+    table = scratch_table(spark, "SALES_CSV", ORDERS.in_whole_numbers())
+    load_sales(spark, datasets.SALES_FOLDER, "csv", table, LandingTable.read(spark, data_dir))
+    return table.read().drop(DIGEST)
+
+
 def sales_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the multi-line JSON documents of orders, however they spell their keys.
 

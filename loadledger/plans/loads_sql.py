@@ -42,8 +42,8 @@ def _history(deliveries: str, accepted: str, keys: str, columns: str) -> str:
     WHERE done = (SELECT max(batch) FROM batches) AND batchid_in IS NOT NULL"""
 
 
-def _sales_history(deliveries: str, records: str, readable: str) -> str:
-    accepted = f"""SELECT * REPLACE ({shared.SALES_TYPED})
+def _sales_history(deliveries: str, records: str, readable: str, money_type: str = "DECIMAL(30,4)") -> str:
+    accepted = f"""SELECT * REPLACE ({shared.sales_typed(money_type)})
         FROM (SELECT * FROM {records} WHERE {shared.SALES_TEXT_FITS} AND {readable})"""
     return _history(deliveries, accepted, "orderid", shared.ORDER_FIELDS)
 
@@ -79,6 +79,9 @@ _ACCEPTED_RECORDS = f"""
 
 SALES_CSV_LOAD = _sales_history(shared.files("sales/", ".csv"), _SALES_CSV, f"complete AND {shared.SALES_NUMBERS_READ}")
 SALES_TYPED_LOAD = _sales_history(shared.files("sales/", ".csv"), _SALES_CSV, "true")
+SALES_WHOLE_NUMBER_LOAD = _sales_history(
+    shared.files("sales/", ".csv"), _SALES_CSV, f"complete AND {shared.SALES_NUMBERS_READ}", "DECIMAL(38,0)"
+)
 SALES_JSON_LOAD = _sales_history(shared.files("sales/", ".json"), _SALES_JSON, shared.SALES_NUMBERS_READ)
 SALES_PARQUET_LOAD = _sales_history("order_feed", shared.FEED, shared.SALES_NUMBERS_READ)
 

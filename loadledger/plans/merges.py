@@ -30,6 +30,11 @@ def merge_quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
     return _merged(spark, data_dir, on_duplicate_keys="quarantine")
 
 
+def stage_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stage as a full snapshot of the orders: those that it no longer holds are closed as deleted."""
+    return _merged(spark, data_dir, full_snapshot=True)
+
+
 def merge_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open versions that the stage would close."""
     batch_id = log_position(read_table(spark, data_dir, "batch_log"), ORDER_HISTORY).last_batch + 1
@@ -58,13 +63,11 @@ def merge_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate.withColumnsRenamed({"staged_keys": "staged_orders", "new_keys": "new_orders"})
 
 
-def _merged(
-    spark: SparkSession, data_dir: str, undo_unfinished: bool = False, on_duplicate_keys: str = "keep"
-) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, on_duplicate_keys: str = "keep", **options: bool) -> DataFrame:
     table = scratch_table(spark, ORDER_HISTORY, ORDERS, on_duplicate_keys)
     stage = read_table(spark, data_dir, "order_stage")
     exported = table_path(data_dir, "order_history"), table_path(data_dir, "batch_log")
-    merge_stage(table, stage, *exported, delivery=1, undo_unfinished=undo_unfinished)
+    merge_stage(table, stage, *exported, delivery=1, **options)
     return table.read().drop(DIGEST)
 
 

@@ -43,6 +43,12 @@ STAGE_MERGE_RESTART = f"{_VERSIONS} {_merged(_RECOVERED, _STAGE, f'({_LAST_DONE}
 MERGE_QUARANTINE_DUPLICATES = f"{_VERSIONS} {_merged(_HISTORY, _SINGLES, _NEXT_BATCH)}"
 MERGE_EXPIRED_VERSIONS = f"{STAGE_MERGE} WHERE effect = 'closed'"
 
+STAGE_SNAPSHOT_MERGE = f"""
+SELECT batchid_in, CASE WHEN deleted THEN {_NEXT_BATCH} - 1 ELSE batchid_out END AS batchid_out, content.* FROM (
+    SELECT *, {_LIVE} AND orderid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {_STAGE} s WHERE {_SAME_ORDER}) AS deleted
+    FROM {_merged(_HISTORY, _STAGE, _NEXT_BATCH)} v
+)"""
+
 MERGE_PREVIEW = f"""
 SELECT content.*, CASE
     WHEN orderid IS NULL THEN 'insert_null_key'

@@ -46,6 +46,11 @@ def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.gauge_percentiles(_points(spark, data_dir))
 
 
+def metric_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each job's points arrive, which says how long to wait before collecting and what a stream refuses."""
+    return metrics.arrival_delays(_points(spark, data_dir))
+
+
 def custom_counter_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The custom counter, summed over the 60,000 seconds before each workflow run's collection."""
     runs, points = read_table(spark, data_dir, "workflow_runs"), _points(spark, data_dir)

@@ -59,6 +59,11 @@ SELECT job_name, job_run_id, metric_name, period_start,
 FROM {shared.CONFIGURED_POINTS} WHERE job_name IS NOT NULL AND job_run_id IS NOT NULL
 GROUP BY job_name, job_run_id, metric_name, period_start, statistic"""
 
+METRIC_ARRIVAL_DELAYS = f"""
+SELECT job_name, count(*) AS sample_count, count(*) FILTER (delay > 300) AS late_points,
+    count(*) FILTER (delay > 10800) AS too_late_points, max(delay) AS longest_delay_seconds
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM {shared.POINTS}) GROUP BY job_name"""
+
 CUSTOM_COUNTER_SUM = f"""
 SELECT workflow_run_id, collected_at - INTERVAL 60000 SECOND AS window_start, count(ts) AS sample_count,
     sum(metric_value) AS value_sum

@@ -2,22 +2,19 @@
 
 ORDER_FIELDS = """region, country, itemtype, saleschannel, orderpriority, orderdate, orderid, shipdate, unitssold,
     unitprice, unitcost, totalrevenue, totalcost, totalprofit"""
+INTEGER_FIELDS = ("orderid", "unitssold")
 MONEY_FIELDS = ("unitprice", "unitcost", "totalrevenue", "totalcost", "totalprofit")
 
 SALES_INTEGER = "[+-]?[0-9]{1,18}"
 SALES_MONEY = SALES_INTEGER + "([.][0-9]+)?"
 SALES_TEXT_FITS = """coalesce(length(itemtype), 0) <= 64 AND coalesce(greatest(length(region), length(country),
     length(saleschannel), length(orderpriority), length(orderdate), length(shipdate)), 0) <= 128"""
-_SALES_NUMBERS = dict.fromkeys(("orderid", "unitssold"), (SALES_INTEGER, "BIGINT")) | dict.fromkeys(
-    MONEY_FIELDS, (SALES_MONEY, "DECIMAL(30,4)")
-)
-SALES_NUMBERS_READ = " AND ".join(
-    f"coalesce(regexp_full_match(trim({name}, ' '), '{pattern}'), true)" for name, (pattern, _) in _SALES_NUMBERS.items()
-)
-SALES_TYPED = ", ".join(
-    f"CASE WHEN regexp_full_match(trim({name}, ' '), '{pattern}') THEN TRY_CAST(trim({name}, ' ') AS {kind}) END AS {name}"
-    for name, (pattern, kind) in _SALES_NUMBERS.items()
-)
+_SALES_NUMBERS = {
+    name: f"regexp_full_match(trim({name}, ' '), '{SALES_MONEY if name in MONEY_FIELDS else SALES_INTEGER}')"
+    for name in (*INTEGER_FIELDS, *MONEY_FIELDS)
+}
+SALES_INTEGERS_READ = " AND ".join(f"coalesce({_SALES_NUMBERS[name]}, true)" for name in INTEGER_FIELDS)
+SALES_NUMBERS_READ = " AND ".join(f"coalesce({readable}, true)" for readable in _SALES_NUMBERS.values())
 _BLANKS_TO_NULL = ", ".join(f"nullif(trim({name}, ' '), '') AS {name}" for name in _SALES_NUMBERS)
 FEED = f"(SELECT * REPLACE ({_BLANKS_TO_NULL}) FROM order_feed AS feed({ORDER_FIELDS}, delivery))"
 
@@ -38,6 +35,15 @@ CONFIGURED_VALUE = "CASE any_value(statistic) WHEN 'Sum' THEN sum(metric_value)
 _DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
+def sales_typed(money_type: str = "DECIMAL(30,4)") -> str:
+    """The number fields of an order, null where they are unreadable."""
+    types = dict.fromkeys(INTEGER_FIELDS, "BIGINT") | dict.fromkeys(MONEY_FIELDS, money_type)
+    return ", ".join(
+        f"CASE WHEN {readable} THEN TRY_CAST(trim({name}, ' ') AS {types[name]}) END AS {name}"
+        for name, readable in _SALES_NUMBERS.items()
+    )
+
+
 def period_statistics(condition: str) -> str:
     return f"""
     SELECT metric_namespace, metric_name, metric_type, job_name, job_run_id, extra_dimension, period_start,
@@ -47,7 +53,8 @@ def period_statistics(condition: str) -> str:
 
 
 def files(prefix: str, suffix: str) -> str:
-    return f"(SELECT * FROM landing_files WHERE starts_with(file_path, '{prefix}') AND ends_with(file_path, '{suffix}'))"
+    return f"""(SELECT * FROM landing_files
+        WHERE starts_with(file_path, '{prefix}') AND ends_with(file_path, '{suffix}'))"""
 
 
 def lines(prefix: str, suffix: str) -> str:

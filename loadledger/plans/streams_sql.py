@@ -12,7 +12,7 @@ WHERE file_path IN (SELECT file_location FROM file_notices)"""
 STREAM_FEED_VALIDATION = f"""
 SELECT delivery, outcome, count(*) AS row_count, sum(totalrevenue) FILTER (outcome = 'accepted') AS revenue
 FROM (
-    SELECT * REPLACE ({shared.SALES_TYPED}) FROM (
+    SELECT * REPLACE ({shared.sales_typed()}) FROM (
         SELECT *, CASE WHEN NOT ({shared.SALES_TEXT_FITS}) THEN 'too_long'
             WHEN NOT ({shared.SALES_NUMBERS_READ}) THEN 'bad_number' ELSE 'accepted' END AS outcome
         FROM {shared.FEED}

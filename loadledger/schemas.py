@@ -4,7 +4,7 @@ import base64
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql.types import (
@@ -117,6 +117,12 @@ class TableDefinition:
             keys = [field.name for field in fields if not field.nullable]
         return cls(tuple(fields), tuple(keys))
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """Read what ``to_json`` wrote."""
+        document = json.loads(text)
+        return cls(tuple(Field(**field) for field in document["fields"]), tuple(document["keys"]))
+
     @classmethod
     def _with_leading_keys(cls, columns: dict[str, str], key_count: int, max_length: int) -> Self:
         fields = [
@@ -125,6 +131,10 @@ class TableDefinition:
         ]
         return cls.from_schema(StructType(fields), max_length)
 
+    def to_json(self) -> str:
+        """The whole definition as text, to be kept with a table."""
+        return json.dumps(asdict(self))
+
     def in_whole_numbers(self) -> Self:
         """The same table for a target that stores its amounts without decimal places."""
         return replace(self, fields=tuple(replace(field, whole=field.kind == "double") for field in self.fields))

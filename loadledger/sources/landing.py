@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import all_of, null
 from loadledger.functions.csv_text import split_lines
+from loadledger.operators.skew import fits_broadcast
 from loadledger.session import materialize
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.tables import read_table, table_path
@@ -24,8 +25,6 @@ HeaderReader = Callable[[Column], Column]
 # With this much to read per core, no single cell of a table can keep the other cores waiting for long.
 _EVEN_BYTES_PER_CORE = 512 * 2**20
 _RECORDS_PER_BLOCK = 1024
-
-_MOST_BROADCAST_BYTES = 256 * 2**20
 _FIXED_BYTES_PER_SPLIT = 256
 
 
@@ -145,7 +144,7 @@ class LandingFolder(Landing):
         tally = Tally({"bytes": size})
         splits = materialize(tally.watch(self._locate(_number_splits(text), F.col("uri"))), "splits")
         splits = splits.withColumn("header", read_header(F.col("header")))
-        if tally.results()["bytes"] <= _MOST_BROADCAST_BYTES:
+        if fits_broadcast(self.spark, tally.results()["bytes"]):
             splits = F.broadcast(splits)
         return _non_empty_lines(text.join(splits, ["uri", "split"]), F.col("position") + F.col("line_offset"))
 
@@ -184,7 +183,7 @@ def _path_matches(prefix: str, suffix: str) -> Column:
 
 
 def _non_empty_lines(lines: DataFrame, line_no: Column) -> DataFrame:
-    is_header = (line_no == F.col("header_no")).alias("is_header")
+    is_header = line_no.eqNullSafe(F.col("header_no")).alias("is_header")
     columns = ["file_path", "delivery", line_no.alias("line_no"), "line", "header", is_header]
     return lines.where(F.col("line") != "").select(columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import json_text
-from loadledger.functions.columns import any_of, first_label, named
+from loadledger.functions.columns import any_of, first_label, named, pick
 from loadledger.functions.csv_text import split_fields
 from loadledger.functions.names import find_names
 from loadledger.schemas import TableDefinition
@@ -48,9 +48,7 @@ def csv_by_header(
     positions = F.col("header.positions")
     lacking = {f"header_lacks_{name}": positions[wanted.index(name)] < 0 for name in required}
     lines = _split(landing.lines(read_header).where(~F.col("is_header") | any_of(lacking.values())))
-    ordered = lines.withColumns(
-        {"width": F.size("fields"), "fields": F.transform(positions, lambda position: F.get("fields", position))}
-    )
+    ordered = lines.withColumns({"width": F.size("fields"), "fields": pick(F.col("fields"), positions)})
     defects = lacking | {FIELD_COUNT: F.col("width") != F.col("header.width")}
     return _records(ordered, defects, _by_position(list(mapping.values())))
 
@@ -86,9 +84,9 @@ def json_documents_by_folded_name(landing: Landing, names: Sequence[str]) -> Dat
         .withColumn("usual_keys", F.map_keys(F.get("objects", 0)))
         .withColumn("usual_positions", find_names(F.col("usual_keys"), names))
     )
-    keys, values = F.map_keys("object"), F.map_values("object")
+    keys = F.map_keys("object")
     positions = F.when(keys == F.col("usual_keys"), F.col("usual_positions")).otherwise(find_names(keys, names))
-    texts = F.transform(F.transform(positions, lambda position: F.get(values, position)), json_text.as_text)
+    texts = F.transform(pick(F.map_values("object"), positions), json_text.as_text)
     fields = F.transform(texts, lambda text: F.when(text != "", text)).alias("fields")
     objects = _explode_objects(documents).select(*_ORIGIN, F.isnull("object").alias("malformed"), fields)
     return _records(landing.balance(objects), {MALFORMED_JSON: F.col("malformed")}, _by_position(names))

@@ -10,7 +10,7 @@ reads another system's export in place. Log entries are the events of the commit
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from loadledger.functions.digest import DIGEST
 from loadledger.functions.times import utc_now
 from loadledger.operators import history
 from loadledger.operators.batch_log import DONE, INITIALIZED, LOG_COLUMNS, is_done, log_position
-from loadledger.operators.merge import merge_batches
+from loadledger.operators.merge import merge_batches, summary_size
 from loadledger.operators.validation import REJECTION, REPEATED_KEY, accept_all, reject_unsafe_keys
 from loadledger.operators.versions import OPEN, VERSION_COLUMNS, is_open, refresh_digests, valid_in, with_digest
 from loadledger.schemas import TableDefinition
@@ -37,11 +37,10 @@ DUPLICATE_MODES = ("keep", "quarantine", "fail")
 # A finished batch's log entry: the columns of the batch log, its delivery, and these counts.
 LogEntry = dict[str, Any]
 _COUNTS = ("rows_read", "rows_rejected", "rows_inserted", "versions_closed", "open_after")
+_Counts = dict[tuple[int, str], int]
 _ENTRY_SCHEMA = f"{SCHEMAS['batch_log']}, delivery INT, " + ", ".join(f"{name} BIGINT" for name in _COUNTS)
 
 _RESERVED_NAMES = {*RECORD_COLUMNS, *VERSION_COLUMNS, "rejection"}
-# A stage of less than this share of the open versions is worth narrowing the history to.
-_SMALL_STAGE_SHARE = 0.25
 
 
 class DuplicateKeyError(ValueError):
@@ -52,12 +51,12 @@ class DuplicateKeyError(ValueError):
 class _Notes:
     """What every commit records about the table, so that no load has to scan for it."""
 
-    # The columns and key that the table was created with.
-    layout: str
+    # The definition that the table was created with, as JSON.
+    definition: str
     last_batch: int = 0
     last_done: int = 0
-    # The number of open versions after the last batch that was loaded here; None before the first.
-    open_versions: int | None = None
+    # Whether any batch was loaded here, so that the log may name finished deliveries.
+    loaded: bool = False
     # The events of commits up to this one are part of the written log.
     log_version: int = 0
     # Whether the unfinished batches of an adopted history have been given up.
@@ -66,12 +65,24 @@ class _Notes:
     foreign_digests: bool = False
 
 
+@dataclass(frozen=True)
+class _Stage:
+    """The accepted rows of some batches, written as the open versions that they would become."""
+
+    segment: Segment
+    batch_ids: range
+    counts: _Counts
+    summary_bytes: int
+
+
 class HistoryTable:
     """The table ``name`` in the ``warehouse`` folder. The first load creates it, together with its log.
 
     ``on_duplicate_keys`` says what to do about a key on several rows of a batch: ``keep`` them all, ``quarantine``
     them along with null keys, or ``fail``. Up to ``batches_per_commit`` waiting deliveries share one pass over the
     data and one commit; the outcome is that of loading them one by one.
+
+    Every load returns the log entries of the batches that it finished.
     """
 
     def __init__(
@@ -102,6 +113,14 @@ class HistoryTable:
         batch_ids = [StructField("batchid_in", LongType()), StructField("batchid_out", LongType())]
         self._schema = StructType([*batch_ids, *definition.stored_schema, StructField(DIGEST, StringType())])
 
+    @classmethod
+    def open(cls, spark: SparkSession, warehouse: str, name: str) -> Self:
+        """A table that exists, with the definition that it was created with."""
+        head = Store(spark, f"{warehouse.rstrip('/')}/{name}").head()
+        if head.version == 0:
+            raise ValueError(f"there is no table {name} in {warehouse}")
+        return cls(spark, warehouse, name, TableDefinition.from_json(_Notes(**head.notes).definition))
+
     def exists(self) -> bool:
         """Whether anything was ever loaded into the table or adopted by it."""
         return self.store.head().version > 0
@@ -143,16 +162,19 @@ class HistoryTable:
             entries += self._load_batches(read(landing.where(_in_deliveries(waiting))), waiting)
         return entries
 
-    def merge(self, stage: DataFrame, delivery: int | None = None) -> list[LogEntry]:
+    def merge(self, stage: DataFrame, delivery: int | None = None, full_snapshot: bool = False) -> list[LogEntry]:
         """Merge rows that already have the table's types as one batch.
 
-        With a ``delivery`` number the call may be repeated: once that delivery is DONE it changes nothing.
+        With a ``delivery`` number the call may be repeated: once that delivery is DONE it changes nothing. A
+        ``full_snapshot`` holds every key that still exists, so the versions of all other keys are closed as deleted.
         """
+        if full_snapshot and self._on_duplicate_keys == "quarantine":
+            raise ValueError("keys that a full snapshot sets aside would be taken for deleted")
         loaded = None if delivery is None else self._loaded_deliveries()
         if loaded is not None and not loaded.where(_in_deliveries([delivery])).isEmpty():
             return []
         typed = stage.select(self.definition.names).to(self.definition.stored_schema)
-        return self._load_batches(accept_all(typed, delivery), [delivery])
+        return self._load_batches(accept_all(typed, delivery), [delivery], full_snapshot)
 
     def adopt(self, history_path: str, log_path: str | None = None) -> None:
         """Take over a history and a batch log that another system exported as Parquet.
@@ -206,8 +228,7 @@ class HistoryTable:
         """Join equal versions whose batches touch. Returns the new versions with ``versions_joined``."""
         head = self._head()
         with self.store.transaction(head) as changes:
-            joined = history.compact(self._versions(head, "open", "closed"))
-            written = self._rewrite_versions(changes, with_digest(joined, self.definition.names))
+            written = self._rewrite_versions(changes, history.compact(self._versions(head, "open", "closed")))
             changes.commit.notes.update(foreign_digests=False)
         return self.store.scan(written)
 
@@ -222,7 +243,10 @@ class HistoryTable:
                 return
             remaining = waiting.where(delivery.isNotNull() if group[-1] is None else delivery > group[-1])
 
-    def _load_batches(self, validated: DataFrame, deliveries: Sequence[int | None]) -> list[LogEntry]:
+    def _load_batches(
+        self, validated: DataFrame, deliveries: Sequence[int | None], close_unsent: bool = False
+    ) -> list[LogEntry]:
+        """One commit logs the batches as INITIALIZED. The next holds all their effects and logs them as DONE."""
         head = self._head()
         batches = dict(enumerate(deliveries, _Notes(**head.notes).last_batch + 1))
         started = self._clock().isoformat()
@@ -231,23 +255,18 @@ class HistoryTable:
         with self.store.transaction(head) as opening:
             opening.commit.events = list(entries.values())
 
-        batch_ids = range(min(batches), max(batches) + 1)
         with self.store.transaction(opening.commit) as changes:
-            stage, counts = self._write_stage(changes, validated, batches)
-            staged_rows = sum(counts[batch, "rows_read"] - counts[batch, "rows_rejected"] for batch in batch_ids)
-            counts |= self._merge_stage(head, changes, stage, staged_rows, batch_ids)
-            done, last = {"end_ts": self._clock().isoformat(), "batch_status": DONE}, batch_ids[-1]
+            stage = self._write_stage(changes, validated, batches)
+            counts = stage.counts | self._merge_stage(head, changes, stage, close_unsent)
+            done = {"end_ts": self._clock().isoformat(), "batch_status": DONE}
             changes.commit.events = [
                 entry | done | {name: counts[batch, name] for name in _COUNTS} for batch, entry in entries.items()
             ]
-            changes.commit.notes.update(
-                last_batch=last, last_done=last, open_versions=counts[last, "open_after"], foreign_digests=False
-            )
+            last = stage.batch_ids[-1]
+            changes.commit.notes.update(last_batch=last, last_done=last, loaded=True, foreign_digests=False)
         return changes.commit.events
 
-    def _write_stage(
-        self, changes: Transaction, validated: DataFrame, batches: dict[int, int | None]
-    ) -> tuple[Segment, dict[tuple[int, str], int]]:
+    def _write_stage(self, changes: Transaction, validated: DataFrame, batches: dict[int, int | None]) -> _Stage:
         """Parse and digest the input once, writing each row to either the stage or the quarantine."""
         batch_id = first_label({batch: _in_deliveries([delivery]) for batch, delivery in batches.items()})
         rows = validated.where(_in_deliveries(list(batches.values()))).withColumns(
@@ -255,7 +274,7 @@ class HistoryTable:
         )
         if self._on_duplicate_keys != "keep":
             rows = reject_unsafe_keys(rows, self.definition, "batchid_in")
-        rejected, totals = F.isnotnull("rejection"), {}
+        rejected, totals = F.isnotnull("rejection"), {"summary_bytes": summary_size(self.definition.keys, len(batches))}
         for batch in batches:
             in_batch = F.col("batchid_in") == batch
             totals[batch, "rows_read"] = F.count_if(in_batch)
@@ -267,29 +286,27 @@ class HistoryTable:
             if example := repeated.select(*self.definition.keys).first():
                 raise DuplicateKeyError(f"a batch for {self.name} repeats keys, such as {example.asDict()}")
         changes.append("quarantine", quarantine.select("batchid_in", "rejection"))
-        return stage.select(*self._schema.names), tally.results()
-
-    def _merge_stage(
-        self, head: Commit, changes: Transaction, stage: Segment, staged_rows: int, batch_ids: range
-    ) -> dict[tuple[int, str], int]:
-        """Move the stage into the versions, leaving nothing of it behind."""
-        notes, adopted = _Notes(**head.notes), "adopted" in head.tables
-        if len(batch_ids) == 1 and not adopted and not head.tables["open"].folders:
-            changes.replace("open", stage)
-            counts = {"rows_inserted": staged_rows, "versions_closed": 0, "open_after": staged_rows}
-            return {(batch_ids[0], name): count for name, count in counts.items()}
-
-        before = self._versions(head, "open")
+        counts = tally.results()
+        summary_bytes = counts.pop("summary_bytes")
+        return _Stage(stage.select(*self._schema.names), range(min(batches), max(batches) + 1), counts, summary_bytes)
+
+    def _merge_stage(self, head: Commit, changes: Transaction, stage: _Stage, close_unsent: bool) -> _Counts:
+        """Move the stage into the versions, leaving nothing of it behind. A lone first batch is taken as it is."""
+        adopted = "adopted" in head.tables
+        if len(stage.batch_ids) == 1 and not adopted and not head.tables["open"].folders:
+            changes.replace("open", stage.segment)
+            batch = stage.batch_ids[0]
+            rows = stage.counts[batch, "rows_read"] - stage.counts[batch, "rows_rejected"]
+            return {(batch, "rows_inserted"): rows, (batch, "versions_closed"): 0, (batch, "open_after"): rows}
+
+        before, staged = self._versions(head, "open"), self.store.scan(stage.segment)
         current = history.current_versions(before)
-        merged = merge_batches(
-            refresh_digests(current) if notes.foreign_digests else current,
-            self.store.scan(stage),
-            self.definition.keys,
-            batch_ids,
-            few_keys_staged=staged_rows < _SMALL_STAGE_SHARE * (notes.open_versions or 0),
-        )
+        if _Notes(**head.notes).foreign_digests:
+            current = refresh_digests(current)
+        keys = self.definition.keys
+        merged = merge_batches(current, staged, keys, stage.batch_ids, stage.summary_bytes, close_unsent)
         totals = {}
-        for batch in batch_ids:
+        for batch in stage.batch_ids:
             totals[batch, "rows_inserted"] = F.count_if(F.col("batchid_in") == batch)
             totals[batch, "versions_closed"] = F.count_if(F.col("batchid_out") == batch - 1)
             totals[batch, "open_after"] = F.count_if(valid_in(batch))
@@ -301,7 +318,7 @@ class HistoryTable:
         changes.replace("open", still_open)
         changes.append("closed", closed)
         changes.commit.tables.pop("adopted", None)
-        changes.discard(stage)
+        changes.discard(stage.segment)
         return tally.results()
 
     def _rewrite_versions(self, changes: Transaction, versions: DataFrame) -> Segment:
@@ -346,14 +363,13 @@ class HistoryTable:
 
     def _loaded_deliveries(self) -> DataFrame | None:
         head = self._head()
-        if _Notes(**head.notes).open_versions is None:
+        if not _Notes(**head.notes).loaded:
             return None
         return self._entries(head).where(is_done()).select("delivery")
 
     def _head(self) -> Commit:
         """The latest commit, or the state of a table that is yet to be created."""
         head = self.store.head()
-        layout = f"{self.definition.target_ddl}, KEY ({', '.join(self.definition.keys)})"
         if head.version == 0:
             tables = {
                 "open": Segment(self._schema),
@@ -361,9 +377,10 @@ class HistoryTable:
                 "quarantine": Segment(StructType([self._schema["batchid_in"], StructField("rejection", REJECTION)])),
                 "log": Segment(StructType.fromDDL(_ENTRY_SCHEMA)),
             }
-            return Commit(tables=tables, notes=asdict(_Notes(layout)))
-        if head.notes["layout"] != layout:
-            raise ValueError(f"{self.name} was created as ({head.notes['layout']}), not as ({layout})")
+            return Commit(tables=tables, notes=asdict(_Notes(self.definition.to_json())))
+        created = TableDefinition.from_json(_Notes(**head.notes).definition)
+        if created != self.definition:
+            raise ValueError(f"{self.name} was created as ({created.target_ddl}) with the key {created.keys}")
         return head
 
 

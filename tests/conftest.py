@@ -6,12 +6,20 @@ import pytest
 from loadledger.session import build_session
 from tests.hostile_tables import write_hostile_tables
 
+# Test rows are few, so compiling a plan or a method well takes longer than running it.
+QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*]", QUICK_START)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
