@@ -5,8 +5,9 @@ through a double. So before it parses a text, each value in it is tagged::
 
     {"name": "tea", "price": 12.50}   becomes   {"name": "~tea", "price": "12.50~"}
 
-and an object with an untagged value is appended, which the parser only finds in its place if the text was exactly one
-value. Objects come back with tagged values, which ``as_string``, ``as_token`` and ``as_text`` read.
+The text is then placed between two guards, objects with an untagged value, which no text can imitate. The parser
+finds both in their places only if the text was exactly one value. Objects come back with tagged values, which
+``as_string``, ``as_token`` and ``as_text`` read.
 """
 
 import json
@@ -40,18 +41,20 @@ def parse_objects(text: Column, names: Sequence[str] = (), allow_array: bool = F
     those, and of a repeated name the last counts. Otherwise it is a map that keeps all entries in their order.
     """
     fields = StructType([StructField(name, StringType()) for name in names])
-    object_type, end_key = (fields, names[0]) if names else (MapType(StringType(), StringType()), "end")
+    object_type, guard_key = (fields, names[0]) if names else (MapType(StringType(), StringType()), "guard")
     envelope_type = StructType().add("parts", ArrayType(ArrayType(object_type))).add("corrupt", StringType())
 
     is_array = text.rlike(rf"\A{_SPACE}\[") if allow_array else F.lit(False)
     opening, closing = (F.when(is_array, "").otherwise(bracket) for bracket in "[]")
     tagged = F.regexp_replace(text, _NEXT_VALUE, '$1"$3~$2"')
-    envelope = F.concat(F.lit('{"parts":['), opening, tagged, closing, F.lit(f",[{json.dumps({end_key: ''})}]]}}"))
+    guard = json.dumps([{guard_key: ""}])
+    envelope = F.concat(F.lit(f'{{"parts":[{guard},'), opening, tagged, closing, F.lit(f",{guard}]}}"))
 
     def objects_if_whole(parsed: Column) -> Column:
         parts = parsed["parts"]
-        objects, end = F.get(parts, 0), F.get(F.get(parts, 1), 0)
-        one_value = parsed["corrupt"].isNull() & (F.size(parts) == 2) & (end[end_key] == "")
+        before, objects, after = (F.get(parts, position) for position in range(3))
+        guarded = (F.get(before, 0)[guard_key] == "") & (F.get(after, 0)[guard_key] == "")
+        one_value = parsed["corrupt"].isNull() & guarded
         only_objects = (is_array | (F.size(objects) == 1)) & F.forall(objects, F.isnotnull)
         return F.when(one_value & only_objects, objects)
 

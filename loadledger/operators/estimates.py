@@ -1,4 +1,8 @@
-"""Cheap estimates from mergeable sketches: one scan, and a shuffle of sketches instead of rows."""
+"""Cheap estimates from mergeable sketches: one scan, and a shuffle of sketches instead of rows.
+
+Every task of the scan yields one set of sketches. They are merged in two steps, first within each of some hundred
+lanes, so that no single task has to take in those of a million others.
+"""
 
 from collections.abc import Sequence
 
@@ -11,12 +15,27 @@ from loadledger.operators.versions import content_columns, has_key, is_open
 # Sketches of 2**14 and 2**18 buckets have standard errors of 0.8% and 0.2%.
 _PROFILE_BITS = 14
 _MERGE_BITS = 18
+_LANES = 512
 
 
 def profile_text_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per group and column: exact row, null and empty counts, the longest value, and estimated distinct values."""
-    profiles = rows.groupBy(group).agg(F.array([_profile(name) for name in columns]).alias("_profiles"))
-    return profiles.select(group, F.inline("_profiles"))
+    empty = F.sum("empty_count")
+    return (
+        _with_lane(rows)
+        .groupBy(group, "_lane")
+        .agg(F.array([_profile(name) for name in columns]).alias("_profiles"))
+        .select(group, F.inline("_profiles"))
+        .groupBy(group, "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            empty.alias("empty_count"),
+            F.max("max_length").alias("max_length"),
+            # A sketch skips empty text, which is a value here, so that one is counted apart.
+            (_distinct("sketch") + F.least(empty, F.lit(1))).alias("approx_distinct"),
+        )
+    )
 
 
 def estimate_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,31 +52,50 @@ def estimate_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) ->
         .union(history.where(is_open() & has_key(keys)).select(*hashes, F.lit(False)))
     )
     staged, key, content = F.col("staged"), F.col("key"), F.col("content")
+    sketched = {
+        "all_keys": key,
+        "staged_keys": F.when(staged, key),
+        "open_keys": F.when(~staged, key),
+        "all_contents": content,
+        "open_contents": F.when(~staged, content),
+    }
     estimates = {
-        "staged_keys": _distinct(F.when(staged, key), _MERGE_BITS),
-        "new_keys": _distinct(key, _MERGE_BITS) - _distinct(F.when(~staged, key), _MERGE_BITS),
-        "new_contents": _distinct(content, _MERGE_BITS) - _distinct(F.when(~staged, content), _MERGE_BITS),
+        "staged_keys": _distinct("staged_keys"),
+        "new_keys": _distinct("all_keys") - _distinct("open_keys"),
+        "new_contents": _distinct("all_contents") - _distinct("open_contents"),
     }
-    return both.agg(
-        F.count_if(staged).alias("staged_rows"),
-        F.count_if(~staged).alias("open_versions"),
-        *(F.greatest(F.lit(0), F.least(value, F.count_if(staged))).alias(name) for name, value in estimates.items()),
+    staged_rows = F.zeroifnull(F.sum("staged_rows"))
+    return (
+        _with_lane(both)
+        .groupBy("_lane")
+        .agg(
+            F.count_if(staged).alias("staged_rows"),
+            F.count_if(~staged).alias("open_versions"),
+            *(F.hll_sketch_agg(value, _MERGE_BITS).alias(name) for name, value in sketched.items()),
+        )
+        .agg(
+            staged_rows.alias("staged_rows"),
+            F.zeroifnull(F.sum("open_versions")).alias("open_versions"),
+            *(F.greatest(F.lit(0), F.least(value, staged_rows)).alias(name) for name, value in estimates.items()),
+        )
     )
 
 
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+
+
 def _profile(name: str) -> Column:
     value = column(name)
-    empty = F.count_if(value == "")
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(F.isnull(value)).alias("null_count"),
-        empty.alias("empty_count"),
+        F.count_if(value == "").alias("empty_count"),
         F.max(F.length(value)).alias("max_length"),
-        # A sketch skips empty text, which is a value here, so that one is counted apart.
-        (_distinct(value, _PROFILE_BITS) + F.least(empty, F.lit(1))).alias("approx_distinct"),
+        F.hll_sketch_agg(value, _PROFILE_BITS).alias("sketch"),
     )
 
 
-def _distinct(value: Column, bits: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+def _distinct(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import first_label
 from loadledger.functions.digest import DIGEST
-from loadledger.operators.skew import lookup
+from loadledger.operators.skew import find_hot_keys, lookup
 from loadledger.operators.versions import OPEN, content_columns, ever_valid, has_key, is_open, valid_in, with_digest
 
 
@@ -43,18 +43,17 @@ def change_feed(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A batch that both closes and opens versions of a key updates it; otherwise it inserts or deletes.
     """
-    events = _events(history)
+    events, in_batch = _events(history), [*keys, "batch_id"]
     updates = (
         events.where(has_key(keys))
-        .groupBy(*keys, "batch_id")
+        .groupBy(in_batch)
         .agg((F.min("_opens") != F.max("_opens")).alias("_updated"))
         .where("_updated")
     )
     opens, updated = F.col("_opens"), F.col("_updated")
     change_type = first_label({"update_new": updated & opens, "update_old": updated, "insert": opens}, "delete")
-    return lookup(events, updates, [*keys, "batch_id"]).select(
-        "batch_id", change_type.alias("change_type"), *content_columns(history)
-    )
+    marked = lookup(events, updates, in_batch, hot_keys=find_hot_keys(events, in_batch))
+    return marked.select("batch_id", change_type.alias("change_type"), *content_columns(history))
 
 
 def field_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -94,4 +94,4 @@ def coerce_to_target(rows: DataFrame, definition: TableDefinition) -> DataFrame:
 
 def empty_like(rows: DataFrame) -> DataFrame:
     """A table with the same columns and no rows."""
-    return rows.where(F.lit(False))
+    return rows.limit(0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import any_of, first_label, holds
 from loadledger.functions.digest import DIGEST, DIGEST_LENGTH
-from loadledger.operators.skew import fits_broadcast, lookup
+from loadledger.operators.skew import find_hot_keys, fits_broadcast, lookup
 from loadledger.operators.versions import content_columns, has_key, is_live, is_open, with_digest
 
 # Stands in for the digest of a key that one batch sends with several contents; it differs from every digest.
@@ -43,30 +43,31 @@ def merge_batches(
     key with anything else, and a batch's rows are skipped exactly when they all repeat one content of the key's
     previous sending. The live versions count as sent just before the first batch.
 
-    Full rows are shuffled once. If ``summary_bytes``, the stage's ``summary_size``, is given and is small enough to
-    broadcast, they are not shuffled at all, and neither is anything else of the keys that the stage does not hold.
+    Full rows are shuffled once, except those of hot keys. If ``summary_bytes``, the stage's ``summary_size``, is given
+    and is small enough to broadcast, no full row is shuffled, and nothing at all of keys that are not staged.
 
     With ``close_unsent`` the stage is one batch that holds every key there is, and live versions of others are closed.
     """
     if close_unsent and len(batch_ids) > 1:
         raise ValueError("full snapshots can only be merged one at a time")
-    old = history.withColumn("_sent_in", F.when(is_live(), batch_ids[0] - 1))
+    keyed, before = has_key(keys), batch_ids[0] - 1
+    old = history.withColumn("_sent_in", F.when(is_live(), before))
     new = stage.select(*history.columns, F.col("batchid_in").alias("_sent_in"))
-    narrow = [*keys, DIGEST, "_sent_in"]
+    rows, narrow, hot_keys = old.union(new), [*keys, DIGEST, "_sent_in"], []
     if fits_broadcast(stage.sparkSession, summary_bytes):
         known = old.select(narrow).join(F.broadcast(stage.select(*keys)), list(keys), "left_semi")
         resent = F.broadcast(_resent_keys(known.union(new.select(narrow)), keys, batch_ids))
     else:
-        known = lookup(old.select(narrow), stage.select(*keys).distinct(), keys, "inner")
+        hot_keys = find_hot_keys(rows, keys)
+        known = lookup(old.select(narrow), stage.select(*keys).distinct(), keys, "inner", hot_keys)
         resent = _resent_keys(known.union(new.select(narrow)), keys, batch_ids)
 
     sent_in, digest = F.col("_sent_in"), F.col(DIGEST)
     closings = {batch - 1: (sent_in < batch) & (F.col(f"_content_in_{batch}") != digest) for batch in batch_ids}
     if close_unsent:
-        before = batch_ids[0] - 1
-        closings[before] |= (sent_in == before) & has_key(keys) & F.isnull(f"_content_in_{batch_ids[0]}")
+        closings[before] |= (sent_in == before) & keyed & F.isnull(f"_content_in_{batch_ids[0]}")
     return (
-        lookup(old.union(new), resent, keys)
+        lookup(rows, resent, keys, hot_keys=hot_keys)
         .where(~holds(F.array_contains("_repeated_in", sent_in)))
         .withColumn("batchid_out", first_label(closings, otherwise=F.col("batchid_out")))
         .select(history.columns)
@@ -82,9 +83,9 @@ def summary_size(keys: Sequence[str], batches: int) -> Column:
 def expiring_versions(history: DataFrame, stage: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """The open versions that merging ``stage`` as batch ``batch_id`` would close, as they would then read."""
     columns = content_columns(history)
-    sent = _staged_keys(with_digest(stage.where(has_key(keys)), columns), keys)
+    live = with_digest(history.where(is_live() & has_key(keys)))
     return (
-        lookup(with_digest(history.where(is_live())), sent, keys, "inner")
+        lookup(live, _staged_keys(with_digest(stage, columns), keys), keys, "inner", find_hot_keys(live, keys))
         .where(F.col("_content") != F.col(DIGEST))
         .select("batchid_in", F.lit(batch_id - 1).cast("bigint").alias("batchid_out"), *columns)
     )
@@ -117,7 +118,10 @@ def preview_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) ->
         "insert_changed": ~F.col("_live"),
         "reinsert": F.col("_variants") > 1,
     }
-    return lookup(staged, known, [*keys, DIGEST]).select(*columns, first_label(actions, "skip").alias("action"))
+    # Only a hot key can have a hot content, and keys are much cheaper to count.
+    hot_contents = find_hot_keys(stage, keys) and find_hot_keys(staged, [*keys, DIGEST])
+    judged = lookup(staged, known, [*keys, DIGEST], hot_keys=hot_contents)
+    return judged.select(*columns, first_label(actions, "skip").alias("action"))
 
 
 def rerun_churn(stage: DataFrame, keys: Sequence[str]) -> DataFrame:

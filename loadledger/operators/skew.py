@@ -1,33 +1,57 @@
-"""Keeping one hot key from landing on a single task."""
+"""Keeping one hot key from landing on a single task, and broadcasting only what is known to be small."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Session settings, and their defaults.
 BROADCAST_SETTING = "spark.loadledger.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 128 * 2**20
+HOT_KEY_SETTING = "spark.loadledger.hotKeyRows"
+_DEFAULTS = {BROADCAST_SETTING: 128 * 2**20, HOT_KEY_SETTING: 50_000}
+
+_MOST_HOT_KEYS = 1000
 
 
 def fits_broadcast(spark: SparkSession, most_bytes: int | None) -> bool:
     """Whether a measured upper bound of a table's size is within the session's limit. An unknown size is not."""
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return most_bytes is not None and most_bytes <= limit
+    return most_bytes is not None and most_bytes <= _setting(spark, BROADCAST_SETTING)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Run a count over the key columns, and return the hashes of the keys with too many rows for one task.
+
+    If there are over a thousand, these are the hottest, so that no other key holds even a thousandth of the rows.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    hot = counts.where(F.col("count") > _setting(rows.sparkSession, HOT_KEY_SETTING))
+    return [row.hash for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot_keys: Sequence[int] = ()
+) -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``table`` with a bounded number of rows per key.
 
-    Adaptive execution cuts an oversized join partition into many tasks, even one that is all copies of one row,
-    but only if both sides come straight from a shuffle and no later step relies on the join's partitioning. A table
-    that was just grouped by ``keys`` would be joined in place, which silently turns that off. Joining on the keys'
-    hash as well gives the join a partitioning of its own.
+    Adaptive execution cuts an oversized join partition into many tasks, but only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning. A table that was just grouped by ``keys`` would be
+    joined in place, which silently turns that off. Joining on the keys' hash as well gives the join a partitioning
+    of its own.
+
+    It also measures partitions in compressed bytes, and so overlooks masses of identical rows. Where rows can be
+    copies of each other, pass ``find_hot_keys`` of them. The rows of those keys are then not shuffled at all; their
+    few rows of the table are broadcast to them. The result is the same either way.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if differing := [key for key in keys if row_types[key] != table_types[key]]:
         raise ValueError(f"key columns {differing} differ in type, so equal values would not hash alike")
-    key_hash = F.hash(*keys).alias("_key_hash")
-    return rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash, on = F.xxhash64(*keys).alias("_key_hash"), [*keys, "_key_hash"]
+    rows, table = rows.select("*", key_hash), table.select("*", key_hash)
+    if not hot_keys:
+        return rows.join(table, on, how).drop("_key_hash")
+    is_hot = F.col("_key_hash").isin(list(hot_keys))
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
+    return rows.where(~is_hot).join(table.where(~is_hot), on, how).union(in_place).drop("_key_hash")
 
 
 def with_range_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -37,3 +61,7 @@ def with_range_number(rows: DataFrame, order: Sequence[str], name: str) -> DataF
     Ranges come from a sample and differ from one evaluation to the next, so use the result once or write it first.
     """
     return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

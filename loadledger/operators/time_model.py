@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import null
 from loadledger.operators.run_times import cells
 from loadledger.operators.skew import lookup
+from loadledger.sources.tables import no_rows
 
 # The terms that scale the rate, and the columns whose values make up a level of each.
 _TERMS = {"route": ("test_format", "target"), "job": ("job_name",), "workers": ("worker_type", "number_of_workers")}
@@ -45,7 +46,7 @@ def train(described: DataFrame) -> DataFrame:
     """Fit the model to loads with an ``execution_time``. Without any load the model has no rows."""
     spark, line = described.sparkSession, _fit_line(described)
     if line is None:
-        return spark.createDataFrame([], "term STRING, level STRING, value DOUBLE")
+        return no_rows(spark, "term STRING, level STRING, value DOUBLE")
     seconds, expected_work = F.col("execution_time"), line.rate * F.col("million_cells")
     error = F.ln(F.greatest(seconds - line.startup, _LEAST_WORK * seconds) / expected_work)
     # A small load is nearly all start-up and says little about rates, so it gets little weight.

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from loadledger.functions.columns import any_of, first_label, named, null
 from loadledger.functions.numbers import PLAIN_NUMBERS, NumberSyntax
 from loadledger.operators.mapping import convert
-from loadledger.operators.skew import lookup
+from loadledger.operators.skew import find_hot_keys, lookup
 from loadledger.operators.versions import has_key
 from loadledger.schemas import TableDefinition
 
@@ -98,7 +98,7 @@ def reject_unsafe_keys(validated: DataFrame, definition: TableDefinition, batch:
     repeated = validated.where(F.isnull("rejection")).groupBy(keys).agg(F.count("*").alias("_copies"))
     reason = first_label({"null_key": ~has_key(definition.keys), REPEATED_KEY: is_repeated})
     unsafe = _rejection(reason, F.lit(None), F.lit(None), F.to_json(F.struct(definition.names)))
-    marked = lookup(validated, repeated.where(is_repeated), keys)
+    marked = lookup(validated, repeated.where(is_repeated), keys, hot_keys=find_hot_keys(validated, keys))
     return marked.withColumn("rejection", F.coalesce("rejection", unsafe)).select(validated.columns)
 
 

@@ -102,7 +102,8 @@ class LandingFolder(Landing):
 
     ``delivery_pattern`` is a regular expression whose first group finds the delivery number in a file's relative
     path, such as ``drop([0-9]+)/``; a path without one fails the job. With no pattern the files form one unnumbered
-    delivery, which every run loads.
+    delivery, which every run loads. As always in Spark, files of zero bytes and names that start with a dot or an
+    underscore are passed over.
     """
 
     spark: SparkSession

@@ -1,6 +1,7 @@
 """The input tables that the named queries read: one Parquet file or folder per table, with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _ORDER_COLUMNS = """
     region STRING, country STRING, itemtype STRING, saleschannel STRING, orderpriority STRING, orderdate STRING,
@@ -47,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells Spark so, and it drops the table from every plan instead of scanning it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])

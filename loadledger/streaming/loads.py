@@ -20,7 +20,7 @@ from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.store import Store, Transaction
 
 # Up to this many paths go into a filter, with which Parquet skips the row groups that hold none of them.
-_MOST_LISTED_PATHS = 1000
+MOST_LISTED_PATHS = 1000
 
 
 def start_history_load(arrivals: DataFrame, table: HistoryTable, interval: str | None = None) -> StreamingQuery:
@@ -55,7 +55,7 @@ def start_notified_ingest(
     landed = landing.files().select(F.col("file_path").alias("file_location"))
 
     def ingest(arrived: DataFrame, changes: Transaction) -> None:
-        strays = lookup(arrived, landed, ["file_location"], "left_anti").select(arrived.columns)
+        strays = lookup(arrived.distinct(), landed, ["file_location"], "left_anti").select(arrived.columns)
         changes.append("set_aside", changes.write(strays))
 
         announced = arrived.select(F.col("file_location").alias("file_path")).distinct()
@@ -95,7 +95,7 @@ def start_feed_validation(feed: DataFrame, store: Store, interval: str | None =
 
 def _with_paths(landing: LandingTable, paths: DataFrame) -> LandingTable:
     """Just the files with these paths: by a filter if they are few, by a join if they are many."""
-    listed = paths.take(_MOST_LISTED_PATHS + 1)
-    if len(listed) <= _MOST_LISTED_PATHS:
+    listed = paths.take(MOST_LISTED_PATHS + 1)
+    if len(listed) <= MOST_LISTED_PATHS:
         return landing.where(F.col("file_path").isin([row.file_path for row in listed]))
     return replace(landing, rows=landing.rows.join(paths, "file_path", "left_semi"))

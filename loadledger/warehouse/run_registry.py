@@ -17,6 +17,7 @@ from loadledger.functions.json_text import parse_properties
 from loadledger.functions.times import utc_now
 from loadledger.operators.metrics import CPU_LOAD, ELAPSED_TIME, HEAP_USAGE, NAMESPACE, Metric
 from loadledger.sources.filesystem import Folder
+from loadledger.sources.tables import no_rows
 
 _RECORD_SCHEMA = """
     job_name STRING, workflow_run_id STRING, job_run_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
@@ -105,7 +106,7 @@ class RunRegistry:
 
     def _records(self) -> DataFrame:
         if not self._folder.exists():
-            return self._spark.createDataFrame([], _RECORD_SCHEMA)
+            return no_rows(self._spark, _RECORD_SCHEMA)
         return self._spark.read.schema(_RECORD_SCHEMA).json(self._folder.root, mode="FAILFAST")
 
     def _gauges(self) -> dict[Metric, float]:

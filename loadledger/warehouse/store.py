@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.sources.filesystem import Folder, WorkFolder
+from loadledger.sources.tables import no_rows
 
 _PART = "_part"
 
@@ -157,7 +158,7 @@ class Store:
         """The rows of a segment, committed or not."""
         paths = [self.folder.path(name) if name.startswith("data/") else name for name in segment.folders]
         if not paths:
-            return self.spark.createDataFrame([], segment.schema).where(F.lit(False))
+            return no_rows(self.spark, segment.schema)
         return self.spark.read.schema(segment.schema).parquet(*paths)
 
     def events(self, columns: str) -> DataFrame:
