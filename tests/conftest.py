@@ -3,24 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from loadledger.session import build_session
 from tests.hostile_tables import write_hostile_tables
-
-# Test rows are few, so compiling a plan or a method well takes longer than running it.
-QUICK_START = {
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.ui.showConsoleProgress": "false",
-}
+from tests.support import start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", QUICK_START)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +17,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory) -> str:
     return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "hostile_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -5,6 +5,7 @@ Values are drawn from short lists of awkward cases, so keys collide, rows repeat
 
 import json
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,10 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from loadledger.operators.metrics import COLLECTED
+from loadledger.operators.versions import OPEN
 from loadledger.orders import FEED
 from loadledger.sources.tables import SCHEMAS, table_path
 
-OPEN = 999999999
+# Clocks in New York skip an hour on this day.
 START = datetime(2024, 3, 10)
 ARROW_TYPES = {
     "STRING": pa.string(),
@@ -28,38 +30,46 @@ ARROW_TYPES = {
     "DECIMAL(30,4)": pa.decimal128(30, 4),
 }
 
-TEXTS = [None, "", " ", " a ", "a,b", 'say "x"', '"', "back\\", "\\N", "#1", "~", "1~", "null", "a\rb", "\t", "é", "é"]
-TEXTS += ["😀" * 64, "x" * 65, "é" * 128, "x" * 129, "a b", '{"a": 1,}']
-INTEGERS = [None, "", " ", " 7 ", "+7", "007", "-0", "7.0", "1e2", "7\t", "٧", "n/a", "9" * 18, "9" * 19, str(2**63 - 1)]
-DECIMALS = [*INTEGERS, "12.50", "12.5", "0.00005", "-0.00005", "2.000049999", "1.", ".5", "1,5", "NaN", "Infinity", "1d"]
-DECIMALS += ["-0.0", "1e26", "9.9e25", "1E-7", "1e999", "0e99", "2e23"]
+TEXTS = [None, "", " ", " a ", "a,b", 'say "x"', '"', "back\\", "\\N", "#1", "~", "1~", "null", "a\rb", "\t"]
+TEXTS += ["é", "é", "😀" * 64, "x" * 65, "é" * 128, "x" * 129, "a b", '{"a": 1,}']
+INTEGERS = [None, "", " ", " 7 ", "+7", "007", "-0", "7.0", "1e2", "7\t", "٧", "n/a", "9" * 18, "9" * 19]
+INTEGERS += [str(2**63 - 1)]
+DECIMALS = [*INTEGERS, "12.50", "12.5", "0.00005", "-0.00005", "2.000049999", "1.", ".5", "1,5", "NaN", "Infinity"]
+DECIMALS += ["1d", "-0.0", "1e26", "9.9e25", "1E-7", "1e999", "0e99", "2e23"]
 DOUBLES = [None, 0.0, -0.0, 1.50001, 2.00005, -2.00005, 5e-5, 1e-9, 2e23, 9.999999999999999e25, 1e26, 3e30]
 DOUBLES += [float("nan"), float("inf"), float("-inf")]
 AMOUNTS = [None, *map(Decimal, ("0", "0.5", "-0.5", "-12", "2.4999", "25", "9" * 26))]
-DATES = [None, "", "2/29/2024", "2/29/2023", "02/03/2024", "13/1/2024", "1/1/0000", "10/10/1582", "2024-02-03", "1/2/2024\n"]
-JSON_VALUES = ["null", '"7"', "7", "-7", "7.0", "true", '""', "[1,2]", '{"a":{"b":"~"}}', str(2**63), "1e+30", "-0.0", "2.00005"]
-BROKEN_JSON = ["", "  ", "null", "7", '"x"', "[]", "{}", "[{},null]", "[[{}]]", '[{},"{}"]', "{'id':1}", '{"id":NaN}', "{} {}", "{},{}"]
-BROKEN_JSON += ['{"id":1,}', '[{"id":1},]', '{"id":01}', '{"id":1}]', '{"id":"a\tb"}', '{"id":"\\x"}', '{"id":1} x', '{"id":"a']
+DATES = [None, "", "2/29/2024", "2/29/2023", "02/03/2024", "13/1/2024", "1/1/0000", "10/10/1582", "2024-02-03"]
+DATES += ["1/2/2024\n"]
+JSON_VALUES = ["null", '"7"', "7", "-7", "7.0", "true", '""', "[1,2]", '{"~a":{"1~":"~"}}']
+JSON_NUMBERS = [str(2**63), "1e+30", "-0.0", "2.00005"]
+BROKEN_JSON = ["", "  ", "null", "7", '"x"', "[]", "{}", "[{},null]", "[[{}]]", '[{},"{}"]', "{'id':1}", '{"id":NaN}']
+BROKEN_JSON += ["{} {}", "{},{}", '{"id":1,}', '[{"id":1},]', '{"id":01}', '{"id":1}]', '{"id":"a\tb"}', '{"id":"\\x"}']
+BROKEN_JSON += ['{"id":1} x', '{"id":"a']
 JOBS = ["load_a", "load_b", "Load_A", "load_gone", "metrics_collector_job", "performance_test_adhoc"]
+CODED_NAMES = ["id", "col1", "col2", "col3", "col4", "col5"]
+LEGACY_NAMES = ["Column_1", "Column_2", "Column_3", "Column_4"]
 
 
 def write_table(folder: Path | str, name: str, rows: list[tuple]) -> None:
     """Write rows with the declared schema of the named input table."""
     words = SCHEMAS[name].split()
-    schema = pa.schema((column, ARROW_TYPES[kind.rstrip(",")]) for column, kind in zip(words[::2], words[1::2]))
+    schema = pa.schema(zip(words[::2], (ARROW_TYPES[kind.rstrip(",")] for kind in words[1::2]), strict=True))
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     pq.write_table(table, table_path(str(folder), name))
 
 
 def write_hostile_tables(folder: Path, seed: int) -> str:
     """Write every input table into ``folder``."""
-    maker = _Maker(seed)
+    maker = _Tables(seed)
     for name in SCHEMAS:
         write_table(folder, name, getattr(maker, name)())
     return str(folder)
 
 
-class _Maker(random.Random):
+class _Values(random.Random):
+    """Single values, rows and file texts."""
+
     def mostly(self, usual, odd: list, share: float = 0.08):
         return self.choice(odd) if self.random() < share else usual
 
@@ -85,18 +95,24 @@ class _Maker(random.Random):
 
     def record_texts(self, kinds: str) -> list:
         usual = {"l": ("1", INTEGERS), "s": ("x", TEXTS), "d": ("1.5", DECIMALS)}
-        return [self.mostly(str(self.randrange(60)), INTEGERS), *(self.mostly(*usual[kind], share=0.12) for kind in kinds)]
+        record_id = self.mostly(str(self.randrange(60)), INTEGERS)
+        return [record_id, *(self.mostly(*usual[kind], share=0.12) for kind in kinds)]
+
+    def csv_line(self, fields: list) -> str:
+        def written(text: str) -> str:
+            needs_quotes = "," in text or '"' in text or self.random() < 0.1
+            return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
-    def csv_file(self, names: list[str], make_row) -> str:
-        def line(fields: list) -> str:
-            texts = ["" if field is None else field for field in fields]
-            return ",".join('"' + text.replace('"', '""') + '"' if set(text) & set(',"') or self.random() < 0.1 else text for text in texts)
+        return ",".join(written(field or "") for field in fields)
 
-        headers = [[name.upper().replace("_", " ") for name in names], names[::-1], names[1:], [*names, names[0]], [*names, None], make_row()]
-        lines = [line(self.mostly(names, headers, 0.3))]
+    def csv_file(self, names: list[str], make_row: Callable[[], list]) -> str:
+        shouted = [name.upper().replace("_", " ") for name in names]
+        headers = [shouted, names[::-1], names[1:], [*names, names[0]], [*names, None], make_row()]
+        lines = [self.csv_line(self.mostly(names, headers, 0.3))]
         for _ in range(self.randrange(25)):
             row = make_row()
-            lines.append(self.mostly(line(row), ["", " ", ",", line(row[:-1]), line([*row, "x"]), lines[0]]))
+            odd_lines = ["", " ", ",", self.csv_line(row[:-1]), self.csv_line([*row, "x"]), lines[0]]
+            lines.append(self.mostly(self.csv_line(row), odd_lines))
         end = self.choice(["\n", "\r\n"])
         return self.mostly(self.choice(["", end * 2]) + end.join(lines) + self.choice(["", end]), ["", end])
 
@@ -105,37 +121,70 @@ class _Maker(random.Random):
         return "{" + ", ".join(entry for entry in entries if self.random() > 0.02) + "}"
 
     def json_record(self, names: list[str], kinds: str) -> str:
-        odd = JSON_VALUES + [json.dumps(text, ensure_ascii=self.random() < 0.5) for text in TEXTS]
-        values = [str(self.randrange(60)), *({"l": "1", "s": '"x"', "d": "1.5"}[kind] for kind in kinds)]
-        return self.json_object({name: self.mostly(value, odd if value != '"x"' else odd[:9] + odd[13:]) for name, value in zip(names, values)})
+        odd_texts = JSON_VALUES + [json.dumps(text, ensure_ascii=self.random() < 0.5) for text in TEXTS]
+        odd_numbers = odd_texts + JSON_NUMBERS
+        usual = {"l": ("1", odd_numbers), "s": ('"x"', odd_texts), "d": ("1.5", odd_numbers)}
+        values = [self.mostly(str(self.randrange(60)), odd_numbers), *(self.mostly(*usual[kind]) for kind in kinds)]
+        return self.json_object(dict(zip(names, values, strict=True)))
 
-    def json_document(self, make_object) -> str:
-        document = "[\n" + ",\r\n".join(make_object() for _ in range(self.randrange(15))) + "\n]\n"
-        return self.mostly(document, [make_object(), document[:-3], *self.sample(BROKEN_JSON, 6)], 0.4)
+    def json_order(self) -> str:
+        values = [self.mostly(json.dumps(text), JSON_VALUES, 0.01) for text in self.order_texts()]
+        return self.json_object(dict(zip(FEED.names, values, strict=True)))
 
-    def landing_files(self) -> list[tuple]:
-        coded = ["id", "col1", "col2", "col3", "col4", "col5"]
-        legacy = ["Column_1", "Column_2", "Column_3", "Column_4"]
+    def json_lines_file(self) -> str:
+        records = [self.json_record(CODED_NAMES, "lssdd") for _ in range(self.randrange(25))]
+        return self.choice(["\n", "\r\n"]).join(self.mostly(record, BROKEN_JSON, 0.15) for record in records)
 
-        def sales_object() -> str:
-            return self.json_object({name: self.mostly(json.dumps(text), JSON_VALUES[:9], 0.01) for name, text in zip(FEED.names, self.order_texts())})
+    def json_document(self, make_object: Callable[[], str]) -> str:
+        document = "[\n" + ",\r\n".join(make_object() for _ in range(self.randrange(15))) + "\n]\n"
+        return self.mostly(document, [make_object(), document[:-3], *self.sample(BROKEN_JSON, 6)], 0.4)
 
-        files = {"loose.csv": "a", "other/x.json": "{}", "sales/x.CSV": "a", "fakedata/t0/csv/baseline": "", "/x": "\r"}
+    def run_properties(self, number: int) -> str | None:
+        odd = ["null", '""', '"007"', "5", "5.5", '" 5"', '"5\\n"', '"0"', '"1234567890"', '"CSV"', '"l1000"', '"l0"']
+        odd += ['{"a":[1,"b"]}']
+        usual = {
+            "TestName": "t",
+            "TestRows": self.choice(["10", "30", "999999999"]),
+            "TestColumns": "5",
+            "TestSchema": self.choice(["l1s2d2", "s01b12l0"]),
+            "TestPrimaryKeys": "1",
+            "TestMaxStrLen": "064",
+            "TestOutdir": f"fakedata/t{self.randrange(4)}/",
+            "TestFormat": self.mostly("csv", ["json", "parquet"], 0.2),
+            "TestSource": "files",
+            "TestTarget": self.mostly("warehouse", ["files"], 0.2),
+        } | {job: self.mostly(f"{job}{number}", ["load_a0", "purged"]) for job in JOBS}
+        text = self.json_object({name: self.mostly(json.dumps(value), odd, 0.04) for name, value in usual.items()})
+        repeated = [text[:-1] + ', "TestRows": null}', text[:-1] + ', "TestName": "u"}']
+        return self.mostly(text, [None, text + "x", f"[{text}]", *repeated])
+
+
+class _Tables(_Values):
+    """One method per input table, which gives its rows."""
+
+    def __init__(self, seed: int) -> None:
+        super().__init__(seed)
+        self.files = {"loose.csv": "a", "other/x.json": "{}", "sales/x.CSV": "a", "fakedata/t0/csv/baseline": ""}
+        self.files["/x"] = "\r"
         for number in range(40):
             test = f"fakedata/t{number % 3}"
-            lines = [self.mostly(self.json_record(coded, "lssdd"), BROKEN_JSON, 0.15) for _ in range(self.randrange(25))]
-            files[f"{test}/json/baseline/{number}.json"] = self.choice(["\n", "\r\n"]).join(lines)
-            files[f"{test}/csv/baseline/baseline/{number}.csv"] = self.csv_file(coded, lambda: self.record_texts("lssdd"))
-            files[f"plain/{number}.csv"] = self.csv_file(coded[:5], lambda: self.record_texts("llss"))
-            files[f"sales/a b/{number}.csv"] = self.csv_file(FEED.names, self.order_texts)
-            files[f"sales/{number}.json"] = self.json_document(sales_object)
-            files[f"legacy/{number}.json"] = self.json_document(lambda: self.json_record(legacy, "ssd"))
-        self.paths = list(files)
-        empty = [(f"{folder}/empty.{kind}", 3, START, "") for folder in ("sales", "fakedata", "legacy") for kind in ("csv", "json")]
-        return empty + [(path, self.choice([-1, 2, 5, 9]), self.time(), text) for path, text in files.items()]
+            coded = self.csv_file(CODED_NAMES, lambda: self.record_texts("lssdd"))
+            self.files |= {
+                f"{test}/json/baseline/{number}.json": self.json_lines_file(),
+                f"{test}/csv/baseline/baseline/{number}.csv": coded,
+                f"plain/{number}.csv": self.csv_file(CODED_NAMES[:5], lambda: self.record_texts("llss")),
+                f"sales/a b/{number}.csv": self.csv_file(FEED.names, self.order_texts),
+                f"sales/{number}.json": self.json_document(self.json_order),
+                f"legacy/{number}.json": self.json_document(lambda: self.json_record(LEGACY_NAMES, "ssd")),
+            }
+
+    def landing_files(self) -> list[tuple]:
+        folders = ("sales", "fakedata", "legacy")
+        empty = [(f"{folder}/empty.{kind}", 3, START, "") for folder in folders for kind in ("csv", "json")]
+        return empty + [(path, self.choice([-1, 2, 5, 9]), self.time(), text) for path, text in self.files.items()]
 
     def file_notices(self) -> list[tuple]:
-        locations = [self.mostly(self.choice(self.paths), [None, "", "fakedata/gone.csv"]) for _ in range(250)]
+        locations = [self.mostly(self.choice(list(self.files)), [None, "", "fakedata/gone.csv"]) for _ in range(250)]
         return self.with_repeats([(f"m{number}", path, None, self.time()) for number, path in enumerate(locations)])
 
     def order_feed(self) -> list[tuple]:
@@ -146,8 +195,9 @@ class _Maker(random.Random):
         rows = [(None, None, None, None, None, None, None, 4)]
         for _ in range(600):
             key = self.mostly(self.randrange(60), [None, 2**63 - 1, -(2**63)]), self.mostly(1, [None, 2])
-            values = [self.mostly("x", TEXTS), self.mostly("x", TEXTS), self.mostly(1.5, DOUBLES), self.mostly(0.0, DOUBLES)]
-            rows.append((*key, *values, self.mostly(True, [None, False]), self.randrange(1, 22, 2)))
+            texts = self.mostly("x", TEXTS), self.mostly("x", TEXTS)
+            numbers = self.mostly(1.5, DOUBLES), self.mostly(0.0, DOUBLES)
+            rows.append((*key, *texts, *numbers, self.mostly(True, [None, False]), self.randrange(1, 22, 2)))
         return self.with_repeats(rows)
 
     def order_stage(self) -> list[tuple]:
@@ -165,9 +215,10 @@ class _Maker(random.Random):
         rows = [("ORDER_HISTORY", 23, START, START, None, "INITIALIZED")]
         for _ in range(80):
             table = self.choice(["ORDER_HISTORY", "order_history", "FIRST_LOAD", f"T{self.randrange(9)}"])
-            start = self.time(20)
-            end = self.mostly(start + timedelta(minutes=self.choice([-20, 0, 20, 200])), [None, datetime(2024, 4, 2)], 0.2)
-            rows.append((table, self.randrange(1, 22), start, start, end, self.choice(["DONE", "DONE", "INITIALIZED", "done"])))
+            start, length = self.time(20), timedelta(minutes=self.choice([-20, 0, 20, 200]))
+            end = self.mostly(start + length, [None, datetime(2024, 4, 2)], 0.2)
+            status = self.choice(["DONE", "DONE", "INITIALIZED", "done"])
+            rows.append((table, self.randrange(1, 22), start, start, end, status))
         return self.with_repeats(rows)
 
     def workflow_nodes(self) -> list[tuple]:
@@ -175,49 +226,45 @@ class _Maker(random.Random):
         return self.with_repeats([*jobs, ("w1", "TRIGGER", "load_c"), ("w3", "job", "load_a")])
 
     def job_defs(self) -> list[tuple]:
-        arguments = ['{"--job-language": "x", "--job-language": "scala"}', None, '{"--job-language": ""}', "{", '{"--job-language": null}']
-        defined = [job for job in JOBS if job != "load_gone"]
-        return [(job, text, "3.0", self.choice([None, "small"]), self.choice([None, 2, 2**31 - 1])) for job, text in zip(defined, arguments)]
+        arguments = {
+            "load_a": '{"--job-language": "x", "--job-language": "scala"}',
+            "load_b": None,
+            "Load_A": '{"--job-language": ""}',
+            "metrics_collector_job": "{",
+            "performance_test_adhoc": '{"--job-language": null}',
+        }
+        return [
+            (job, text, "3.0", self.choice([None, "small"]), self.choice([None, 2, 2**31 - 1]))
+            for job, text in arguments.items()
+        ]
 
     def workflow_runs(self) -> list[tuple]:
-        odd = ["null", '""', '"007"', "5", "5.5", '" 5"', '"5\\n"', '"0"', '"1234567890"', '"CSV"', '"l1000"', '"l0"', '{"a":[1,"b"]}']
         rows = []
         for number in range(120):
-            usual = {
-                "TestName": "t",
-                "TestRows": self.choice(["10", "30", "999999999"]),
-                "TestColumns": "5",
-                "TestSchema": self.choice(["l1s2d2", "s01b12l0"]),
-                "TestPrimaryKeys": "1",
-                "TestMaxStrLen": "064",
-                "TestOutdir": f"fakedata/t{self.randrange(4)}/",
-                "TestFormat": self.mostly("csv", ["json", "parquet"], 0.2),
-                "TestSource": "files",
-                "TestTarget": self.mostly("warehouse", ["files"], 0.2),
-            } | {job: self.mostly(f"{job}{number}", ["load_a0", "purged"]) for job in JOBS}
-            text = self.json_object({name: self.mostly(json.dumps(value), odd, 0.04) for name, value in usual.items()})
-            text = self.mostly(text, [None, text + "x", f"[{text}]", text[:-1] + ', "TestRows": null}', text[:-1] + ', "TestName": "u"}'])
-            rows.append((f"wr{number}", self.choice(["w1", "w1", "w2", "w3"]), START, self.mostly(self.time(), [None]), text))
+            workflow, collected = self.choice(["w1", "w1", "w2", "w3"]), self.mostly(self.time(), [None])
+            rows.append((f"wr{number}", workflow, START, collected, self.run_properties(number)))
         return rows
 
     def job_runs(self) -> list[tuple]:
         rows = [(f"loop{number}", "load_a", f"loop{(number + 1) % 5}", START, 1, "FAILED") for number in range(5)]
         for job in JOBS:
             for number in range(120):
-                previous = self.mostly(f"{job}{number - 1}", [None, None, "purged", "loop0", f"{job}{number}", "load_b7"], 0.06)
+                run_id = f"{job}{number}"
+                previous = self.mostly(f"{job}{number - 1}", [None, None, "purged", "loop0", run_id, "load_b7"], 0.06)
                 started = self.time(4) + timedelta(days=self.choice([0, 0, 0, self.randrange(20)]))
                 seconds = self.mostly(self.choice([10, 11, 15, 16, 40]), [None, 0, 2**31 - 1])
-                rows.append((f"{job}{number}", job, previous, started, seconds, self.mostly("SUCCEEDED", ["FAILED"])))
+                rows.append((run_id, job, previous, started, seconds, self.mostly("SUCCEEDED", ["FAILED"])))
         return rows
 
     def metric_points(self) -> list[tuple]:
+        odd = ([None, "ALL"], [None, "load_a"], ["etl"], ["other"], [None, "gauge", "count"], [None, "xyz=abc"])
         rows = []
         for _ in range(6000):
             job, metric, measured = self.choice(JOBS[:3]), self.choice(COLLECTED), self.time()
             series = (f"{job}{self.choice([0, self.randrange(25)])}", job, "Etl", metric.name, metric.type, None)
             series = self.mostly(series, [(None, None, "Etl", "CUSTOM_1", "count", "xyz=ABC")])
-            odd = ([None, "ALL"], [None, "load_a"], ["etl"], ["other"], [None, "gauge", "count"], [None, "xyz=abc"])
+            series = [self.mostly(usual, others, 0.03) for usual, others in zip(series, odd, strict=True)]
             received = measured + timedelta(seconds=self.choice([5, 5, 10800, 10801, -90000]))
             value = self.mostly(self.choice([0.25, 5.0, 10.0]), [None, -0.0, -3.0, float("nan"), float("inf")])
-            rows.append((*(self.mostly(*choice, share=0.03) for choice in zip(series, odd)), measured, received, value))
+            rows.append((*series, measured, received, value))
         return self.with_repeats(rows)

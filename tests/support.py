@@ -1,40 +1,46 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
-
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from loadledger.session import build_session
+from loadledger.sources.landing import LandingTable
 from loadledger.sources.tables import SCHEMAS, table_path
 
+# Test rows are few, so compiling a method well would take longer than running it.
+_QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
-def rows_of(frame, *columns) -> Counter:
-    """A DataFrame's rows as a multiset of tuples."""
-    return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
-
-def run_sql(data_dir: str, statement: str):
-    """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        return database.sql(statement).to_arrow_table()
+class Stop(Exception):
+    """Stands for whatever ends a job half way."""
 
 
-def assert_matches_sql(frame, data_dir: str, statement: str) -> None:
-    """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    ours, theirs = _multiset(actual), _multiset(expected)
-    surplus, lacking = (sorted(rows.elements(), key=_sort_key) for rows in (ours - theirs, theirs - ours))
-    assert len(surplus) == len(lacking), f"only in the query: {surplus[:5]}; only in the SQL: {lacking[:5]}"
-    for row, expected_row in zip(surplus, lacking):
-        assert all(map(_close, row, expected_row)), f"the query has {row}, the SQL {expected_row}"
+def start_session() -> SparkSession:
+    """A local session for small inputs."""
+    small = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", small)
+    session.sparkContext.setLogLevel("OFF")
+    return session
 
 
 @contextmanager
-def settings(spark, values: dict[str, str]):
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
@@ -49,9 +55,71 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def _multiset(table) -> Counter:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return Counter(tuple("NaN" if isinstance(value, float) and math.isnan(value) else value for value in row) for row in rows)
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``name TYPE, ...`` columns."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluate(spark: SparkSession, function, values: Iterable, data_type: str = "STRING") -> list:
+    """What a column function gives for each of ``values``."""
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+
+def landing_of(spark: SparkSession, files: Mapping[str, str]) -> LandingTable:
+    """A landing table with these paths and texts, all in delivery 1."""
+    return LandingTable(frame(spark, SCHEMAS["landing_files"], [(path, 1, None, text) for path, text in files.items()]))
+
+
+def write_texts(folder: Path, files: Mapping[str, str]) -> str:
+    """Write files with these relative paths and exactly these texts, and return the folder."""
+    for path, text in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
+def rows_of(rows: DataFrame, *columns: str) -> Counter:
+    """A DataFrame's rows as a multiset of tuples."""
+    return multiset((rows.select(*columns) if columns else rows).toArrow())
+
+
+def multiset(table: pa.Table) -> Counter:
+    """An Arrow table's rows as a multiset of tuples, in which NaN equals NaN."""
+    columns = [["NaN" if _is_nan(value) else value for value in column.to_pylist()] for column in table.columns]
+    return Counter(zip(*columns, strict=True))
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; the final one if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """The result of DuckDB SQL over the tables in a folder."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+        return database.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
+    """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
+    actual, expected = rows.toArrow(), run_sql(data_dir, statement)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    ours, theirs = multiset(actual), multiset(expected)
+    surplus, lacking = (sorted(extra.elements(), key=_sort_key) for extra in (ours - theirs, theirs - ours))
+    assert len(surplus) == len(lacking), f"only in the query: {surplus[:5]}; only in the SQL: {lacking[:5]}"
+    for row, expected_row in zip(surplus, lacking, strict=True):
+        assert all(map(_close, row, expected_row)), f"the query has {row}, the SQL {expected_row}"
+
+
+def _is_nan(value) -> bool:
+    return isinstance(value, float) and math.isnan(value)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -5,19 +5,31 @@ from importlib.util import find_spec
 
 import pytest
 
+from loadledger.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from loadledger.plans.catalog import named_queries
 from loadledger.sources.tables import SCHEMAS
 from tests.hostile_tables import write_table
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, plan_of, settings
 
+# As with large tables, some keys are hot, no table is broadcast and no partitions are joined up. And the zone has
+# summer time.
+LIKE_A_DISTANT_CLUSTER = {
+    HOT_KEY_SETTING: "3",
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "GlobalLimit")
 
-def _statement(query) -> str | None:
+
+def statement_of(query) -> str | None:
     module = f"{query.__module__}_sql"
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
 each_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in named_queries().items() if _statement(query)]
+    "query", [pytest.param(query, id=name) for name, query in named_queries().items() if statement_of(query)]
 )
 
 
@@ -30,17 +42,19 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @each_query
-def test_on_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, _statement(query))
+def test_on_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), sample_dir, statement_of(query))
 
 
 @each_query
-def test_on_hostile_tables_in_a_zone_with_summer_time(spark, hostile_dir, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, hostile_dir), hostile_dir, _statement(query))
+def test_on_hostile_tables_with_the_plans_of_large_ones(spark, hostile_dir, query):
+    with settings(spark, LIKE_A_DISTANT_CLUSTER):
+        rows = query(spark, hostile_dir)
+        assert_matches_sql(rows, hostile_dir, statement_of(query))
+    plan = plan_of(rows)
+    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan] == []
 
 
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, _statement(query))
+    assert_matches_sql(query(spark, empty_dir), empty_dir, statement_of(query))
