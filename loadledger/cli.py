@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import loadledger
 from loadledger.functions.times import utc_now
-from loadledger.jobs.collect_metrics import collect_metrics, write_report
+from loadledger.jobs.collect_metrics import collect_metrics, wide_form, write_report
 from loadledger.jobs.generate import define_data, generate_data
 from loadledger.jobs.ingest import ingest
 from loadledger.jobs.merge import merge_stage
@@ -24,8 +24,9 @@ from loadledger.session import build_session
 from loadledger.sources.files import FORMATS, read_files, write_files
 from loadledger.sources.landing import LandingFolder
 from loadledger.sources.tables import read_table
-from loadledger.warehouse.history_table import DUPLICATE_MODES, HistoryTable, LogEntry
+from loadledger.warehouse.history_table import HistoryTable, LogEntry
 from loadledger.warehouse.run_registry import JobRun
+from loadledger.warehouse.staging import DUPLICATE_MODES
 from loadledger.warehouse.store import Store
 from loadledger.workload import LoadTest
 
@@ -137,9 +138,9 @@ def _collect_metrics(options: Namespace) -> None:
     """Collect the metrics of one workflow run, or of all, into the metrics table."""
     spark = _session(options)
     workflows, points = Workflows.read(spark, options.data_dir), read_table(spark, options.data_dir, "metric_points")
-    measured = collect_metrics(workflows, points, Store(spark, options.store), options.workflow_run_id)
+    collected = collect_metrics(workflows, points, Store(spark, options.store), options.workflow_run_id)
     if options.report_folder:
-        print(write_report(measured, options.report_folder, utc_now()))
+        print(write_report(wide_form(collected), options.report_folder, utc_now()))
 
 
 def _performance_test(options: Namespace) -> None:

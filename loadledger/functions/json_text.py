@@ -68,12 +68,8 @@ def parse_properties(text: Column) -> Column:
     """
 
     def plain_map(tagged: Column) -> Column:
-        def counts(entry: Column, position: Column) -> Column:
-            later_names = F.slice(F.map_keys(tagged), position + 2, F.size(tagged))
-            return entry["value"].isNotNull() & ~F.array_contains(later_names, entry["key"])
-
-        entries = F.filter(F.map_entries(tagged), counts)
-        return F.transform_values(F.map_from_entries(entries), lambda _, value: as_text(value))
+        present = F.map_filter(_last_of_each_name(tagged), lambda _, value: value.isNotNull())
+        return F.transform_values(present, lambda _, value: as_text(value))
 
     return F.transform(parse_objects(text), plain_map)[0]
 
@@ -96,3 +92,13 @@ def as_token(tagged: Column) -> Column:
 def as_text(tagged: Column) -> Column:
     """The text of a JSON string, or the compact JSON text of any other value."""
     return F.coalesce(as_string(tagged), F.regexp_replace(as_token(tagged), _KEY_OR_TAGGED_VALUE, "$1$2$3$4"))
+
+
+def _last_of_each_name(entries: Column) -> Column:
+    names, size = F.map_keys(entries), F.size(entries)
+
+    def is_last(entry: Column, position: Column) -> Column:
+        return ~F.array_contains(F.slice(names, position + 2, size), entry["key"])
+
+    unique = F.size(F.array_distinct(names)) == size
+    return F.when(unique, entries).otherwise(F.map_from_entries(F.filter(F.map_entries(entries), is_last)))

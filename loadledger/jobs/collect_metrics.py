@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from loadledger.functions.times import dashed_time
 from loadledger.operators.metrics import COLLECTED, with_collected_values
 from loadledger.operators.workflows import UNMEASURED_JOBS, Workflows, look_up_jobs
-from loadledger.session import materialize
 from loadledger.sources.files import write_files
 from loadledger.warehouse.store import Store
 
@@ -33,7 +32,7 @@ def collect_metrics(
     """Measure the jobs of one workflow run, or of all that have a collection time, and store the results.
 
     One commit adds seven rows per job to the store's ``metrics`` table, and to ``skipped_jobs`` those whose run
-    could not be found, with the reason. Collecting again adds the rows again. Returns one wide row per job.
+    could not be found, with the reason. Collecting again adds the rows again. Returns the added rows.
     """
     runs = workflows.workflow_runs.where(F.isnotnull("collected_at"))
     if workflow_run_id is not None:
@@ -47,17 +46,26 @@ def collect_metrics(
     )
     with store.transaction() as changes:
         stage, skipped = changes.write_split(jobs, F.col("reason") == "ok")
-        measured = materialize(with_collected_values(store.scan(stage), points), "metrics")
-        changes.append("metrics", changes.write(_long_form(measured)))
+        collected = changes.write(_long_form(with_collected_values(store.scan(stage), points)))
+        changes.append("metrics", collected)
         changes.append("skipped_jobs", skipped.select("workflow_run_id", "job_name", "job_run_id", "reason"))
         changes.discard(stage)
-    return measured.select(*_REPORT_COLUMNS, *(metric.column for metric in COLLECTED), "execution_timestamp")
+    return store.scan(collected)
 
 
-def write_report(measured: DataFrame, folder: str, time: datetime) -> str:
+def wide_form(collected: DataFrame) -> DataFrame:
+    """The rows of one collection as one row per job, with a column per metric."""
+    return (
+        collected.groupBy(*_REPORT_COLUMNS, "execution_timestamp")
+        .agg(*(F.max(metric.value()).alias(metric.column) for metric in COLLECTED))
+        .select(*_REPORT_COLUMNS, *(metric.column for metric in COLLECTED), "execution_timestamp")
+    )
+
+
+def write_report(report: DataFrame, folder: str, time: datetime) -> str:
     """Write the wide rows as CSV under ``folder/dd/MM/yyyy/``, in a folder named after ``time``. Returns its path."""
     path = f"{folder.rstrip('/')}/{time:%d/%m/%Y}/job_metrics{time:%Y-%m-%d-%H-%M-%S}.csv"
-    write_files(measured, path, "csv")
+    write_files(report, path, "csv")
     return path
 
 

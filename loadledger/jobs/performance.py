@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.columns import matches
 from loadledger.functions.times import clock_time, utc_now
 from loadledger.jobs.collect_metrics import collect_metrics
 from loadledger.jobs.generate import files_for, generate_data
 from loadledger.jobs.ingest import RUNS_FOLDER, ingest
 from loadledger.operators.definitions import route, schema_problem
+from loadledger.operators.mapping import empty_like
 from loadledger.operators.run_times import cells
 from loadledger.operators.skew import lookup
 from loadledger.operators.workflows import Workflows, with_test_columns, workflow_jobs
@@ -15,6 +17,9 @@ from loadledger.warehouse.run_registry import JobRun, RunRegistry
 from loadledger.warehouse.store import Store
 from loadledger.workload import ROUTES, LoadTest
 
+# A test's name and folder become parts of paths, so they may hold no pattern, scheme or way out of the root.
+_PLAIN_NAME = r"\w[\w .+-]*"
+
 
 def run_performance_test(
     workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, workflow_run_id: str, root: str
@@ -24,8 +29,7 @@ def run_performance_test(
     Data that an earlier test generated is used again. The load jobs run one after the other, each into a target of
     its own, so that they neither compete for the cluster nor find their work already done.
     """
-    spark, is_this_run = workflow_runs.sparkSession, F.col("workflow_run_id") == workflow_run_id
-    run = workflow_runs.where(is_this_run)
+    spark, run = workflow_runs.sparkSession, workflow_runs.where(F.col("workflow_run_id") == workflow_run_id)
     defined = _runnable(run).select("workflow_name", "properties", "number_of_rows").first()
     if defined is None:
         raise ValueError(f"workflow run {workflow_run_id} does not define a test that can be run")
@@ -37,15 +41,19 @@ def run_performance_test(
     for job_name in sorted(job.job_name for job in jobs.collect()):
         job_run = JobRun(job_name, workflow_run_id)
         ingest(spark, test, f"{root}/output/{job_run.job_run_id}", job_run, registry=registry)
+    return _collect(run, workflow_nodes, job_defs, root)
+
 
-    finished = registry.with_run_ids(run).withColumn("collected_at", clock_time(utc_now()))
-    store = Store(spark, f"{root}/metrics")
-    collect_metrics(Workflows(finished, workflow_nodes, job_defs, registry.job_runs()), registry.metric_points(), store)
-    return store.read("metrics").where(is_this_run)
+def run_smoke_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, root: str) -> DataFrame:
+    """Prove a cluster end to end with the cheapest of all tests that can be run. If none can, there are no metrics."""
+    workflow_run_id = cheapest_test(workflow_runs, workflow_nodes, job_defs)
+    if workflow_run_id is None:
+        return _collect(empty_like(workflow_runs), workflow_nodes, job_defs, root)
+    return run_performance_test(workflow_runs, workflow_nodes, job_defs, workflow_run_id, root)
 
 
 def cheapest_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame) -> str | None:
-    """The id of the runnable workflow run whose jobs load the fewest cells in all: a smoke test for a cluster."""
+    """The id of the runnable workflow run whose jobs load the fewest cells in all."""
     jobs = _load_jobs(workflow_nodes, job_defs).groupBy("workflow_name").count()
     runnable = lookup(_runnable(workflow_runs), jobs, ["workflow_name"], "inner")
     cost = cells().cast("double") * F.col("count")
@@ -53,9 +61,21 @@ def cheapest_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs:
     return None if cheapest is None else cheapest.workflow_run_id
 
 
+def _collect(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, root: str) -> DataFrame:
+    spark = workflow_runs.sparkSession
+    registry = RunRegistry(spark, f"{root}/{RUNS_FOLDER}")
+    finished = registry.with_run_ids(workflow_runs).withColumn("collected_at", clock_time(utc_now()))
+    workflows = Workflows(finished, workflow_nodes, job_defs, registry.job_runs())
+    return collect_metrics(workflows, registry.metric_points(), Store(spark, f"{root}/metrics"))
+
+
 def _runnable(workflow_runs: DataFrame) -> DataFrame:
-    has_size = (F.col("number_of_rows") > 0) & (F.col("max_length") > 0)
-    return with_test_columns(workflow_runs).where(schema_problem().isNull() & route().isin(*ROUTES.values()) & has_size)
+    return (
+        with_test_columns(workflow_runs)
+        .where(schema_problem().isNull() & route().isin(*ROUTES.values()))
+        .where((F.col("number_of_rows") > 0) & (F.col("max_length") > 0))
+        .where(matches(F.col("test_name"), _PLAIN_NAME) & matches(F.col("test_folder"), f"(?>{_PLAIN_NAME}/?)++"))
+    )
 
 
 def _load_jobs(workflow_nodes: DataFrame, job_defs: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ class Metric(NamedTuple):
     column: str
 
     def value(self) -> Column:
-        """The value of this metric's points among those that ``points_of`` selected; null for the others."""
+        """``metric_value`` in the rows of this metric's name, and null in the others."""
         return F.when(F.col("metric_name") == self.name, F.col("metric_value"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.times import utc_now
-from loadledger.jobs.collect_metrics import collect_metrics, write_report
+from loadledger.jobs.collect_metrics import collect_metrics, wide_form, write_report
 from loadledger.operators import metrics
 from loadledger.operators.workflows import SUPPORT_JOBS, Workflows, successful_loads
 from loadledger.plans.datasets import scratch_store
@@ -26,9 +26,10 @@ def metrics_collect_long(spark: SparkSession, data_dir: str, workflow_run_id: st
 def metrics_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the metrics, those of trials by hand too, and write the CSV report with one row per job."""
     store = scratch_store(spark, "metrics")
-    measured = collect_metrics(Workflows.read(spark, data_dir), _points(spark, data_dir), store, excluded=SUPPORT_JOBS)
-    write_report(measured, store.folder.path("reports"), utc_now())
-    return measured
+    collected = collect_metrics(Workflows.read(spark, data_dir), _points(spark, data_dir), store, excluded=SUPPORT_JOBS)
+    report = wide_form(collected)
+    write_report(report, store.folder.path("reports"), utc_now())
+    return report
 
 
 def metric_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:

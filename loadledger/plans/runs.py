@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.times import clock_time
-from loadledger.jobs.performance import cheapest_test, run_performance_test
+from loadledger.jobs.performance import run_performance_test, run_smoke_test
 from loadledger.operators import definitions, run_times, time_model, workflows
 from loadledger.operators.retries import trace_retries
 from loadledger.plans.datasets import scratch_store
@@ -75,7 +75,8 @@ def execution_time_predict(spark: SparkSession, data_dir: str, cutoff: datetime
 def performance_test_workflow(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
     """Run one workflow run's test from generation to metrics; by default the cheapest one that can be run."""
     tables = [read_table(spark, data_dir, name) for name in ("workflow_runs", "workflow_nodes", "job_defs")]
-    return run_performance_test(*tables, workflow_run_id or cheapest_test(*tables), scratch_folder(spark, "performance"))
+    root = scratch_folder(spark, "performance")
+    return run_performance_test(*tables, workflow_run_id, root) if workflow_run_id else run_smoke_test(*tables, root)
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,79 +2,36 @@
 
 Open and closed versions are kept apart. A load rewrites the open ones and only appends to the closed ones, so its
 cost does not grow with the table's age. Versions, rejected rows and the DONE entry appear in one commit.
-
-The store behind it has the tables ``open``, ``closed``, ``quarantine`` and ``log``, and ``adopted`` while it still
-reads another system's export in place. Log entries are the events of the commits that they describe.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from loadledger.functions.columns import any_of, first_label
-from loadledger.functions.digest import DIGEST
 from loadledger.functions.times import utc_now
 from loadledger.operators import history
-from loadledger.operators.batch_log import DONE, INITIALIZED, LOG_COLUMNS, is_done, log_position
-from loadledger.operators.merge import merge_batches, summary_size
-from loadledger.operators.validation import REJECTION, REPEATED_KEY, accept_all, reject_unsafe_keys
-from loadledger.operators.versions import OPEN, VERSION_COLUMNS, is_open, refresh_digests, valid_in, with_digest
+from loadledger.operators.batch_log import DONE, INITIALIZED, LOG_COLUMNS, log_position
+from loadledger.operators.validation import accept_all
+from loadledger.operators.versions import VERSION_COLUMNS, is_open
 from loadledger.schemas import TableDefinition
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.landing import Landing
 from loadledger.sources.records import RECORD_COLUMNS
-from loadledger.sources.tables import SCHEMAS
-from loadledger.tally import Tally
-from loadledger.warehouse.store import Commit, Segment, Store, Transaction
-
-DUPLICATE_MODES = ("keep", "quarantine", "fail")
+from loadledger.warehouse.staging import DUPLICATE_MODES, apply_stage, in_deliveries, write_stage
+from loadledger.warehouse.store import Segment, Store, Transaction
+from loadledger.warehouse.table_state import COUNTS, TableState
 
-# A finished batch's log entry: the columns of the batch log, its delivery, and these counts.
+# A finished batch's log entry: the columns of the batch log, its delivery, and its counts.
 LogEntry = dict[str, Any]
-_COUNTS = ("rows_read", "rows_rejected", "rows_inserted", "versions_closed", "open_after")
-_Counts = dict[tuple[int, str], int]
-_ENTRY_SCHEMA = f"{SCHEMAS['batch_log']}, delivery INT, " + ", ".join(f"{name} BIGINT" for name in _COUNTS)
+Deliveries = Sequence[int | None]
 
 _RESERVED_NAMES = {*RECORD_COLUMNS, *VERSION_COLUMNS, "rejection"}
 
 
-class DuplicateKeyError(ValueError):
-    """A batch repeats a key and the table was asked to fail on that."""
-
-
-@dataclass(frozen=True)
-class _Notes:
-    """What every commit records about the table, so that no load has to scan for it."""
-
-    # The definition that the table was created with, as JSON.
-    definition: str
-    last_batch: int = 0
-    last_done: int = 0
-    # Whether any batch was loaded here, so that the log may name finished deliveries.
-    loaded: bool = False
-    # The events of commits up to this one are part of the written log.
-    log_version: int = 0
-    # Whether the unfinished batches of an adopted history have been given up.
-    recovered: bool = False
-    # Whether open versions may carry digests of another system.
-    foreign_digests: bool = False
-
-
-@dataclass(frozen=True)
-class _Stage:
-    """The accepted rows of some batches, written as the open versions that they would become."""
-
-    segment: Segment
-    batch_ids: range
-    counts: _Counts
-    summary_bytes: int
-
-
 class HistoryTable:
     """The table ``name`` in the ``warehouse`` folder. The first load creates it, together with its log.
 
@@ -82,7 +39,8 @@ class HistoryTable:
     them along with null keys, or ``fail``. Up to ``batches_per_commit`` waiting deliveries share one pass over the
     data and one commit; the outcome is that of loading them one by one.
 
-    Every load returns the log entries of the batches that it finished.
+    Every load returns the log entries of the batches that it finished. If another writer changes the table in the
+    meantime, it raises ``ConcurrentWriteError`` instead.
     """
 
     def __init__(
@@ -110,57 +68,52 @@ class HistoryTable:
         self._on_duplicate_keys = on_duplicate_keys
         self._batches_per_commit = batches_per_commit
         self._clock = clock
-        batch_ids = [StructField("batchid_in", LongType()), StructField("batchid_out", LongType())]
-        self._schema = StructType([*batch_ids, *definition.stored_schema, StructField(DIGEST, StringType())])
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: str, name: str) -> Self:
         """A table that exists, with the definition that it was created with."""
-        head = Store(spark, f"{warehouse.rstrip('/')}/{name}").head()
-        if head.version == 0:
-            raise ValueError(f"there is no table {name} in {warehouse}")
-        return cls(spark, warehouse, name, TableDefinition.from_json(_Notes(**head.notes).definition))
+        state = TableState.latest(Store(spark, f"{warehouse.rstrip('/')}/{name}"))
+        return cls(spark, warehouse, name, state.definition)
 
     def exists(self) -> bool:
-        """Whether anything was ever loaded into the table or adopted by it."""
+        """Whether the table has ever begun a load or adopted a history."""
         return self.store.head().version > 0
 
     def read(self) -> DataFrame:
         """All versions, as of the last finished batch."""
-        return self._finished_versions("open", "closed")
+        return self._state().visible_versions()
 
     def current(self) -> DataFrame:
         """The open versions, without reading any closed one."""
-        return history.current_versions(self._finished_versions("open"))
+        return history.current_versions(self._state().visible_versions(open_only=True))
 
     def quarantine(self) -> DataFrame:
         """Every rejected row: its batch, reason, place and raw text."""
-        rejected = self.store.scan(self._head().tables["quarantine"])
-        return rejected.select(F.col("batchid_in").alias("batch_id"), "rejection.*")
+        return self._state().rejected().select(F.col("batchid_in").alias("batch_id"), "rejection.*")
 
     def batch_log(self) -> DataFrame:
         """The log that the table was adopted with, if any, and one entry for each batch loaded since."""
-        return self._entries(self._head()).select(*LOG_COLUMNS)
+        return self._state().entries().select(*LOG_COLUMNS)
 
     def batch_report(self) -> DataFrame:
         """What became of the rows of every batch that was loaded here."""
         skipped = (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_inserted")).alias("rows_skipped")
         counts = ["rows_read", "rows_rejected", "rows_inserted", skipped, "versions_closed", "open_after"]
-        return self._entries(self._head()).where(F.isnotnull("rows_read")).select("batch_id", "delivery", *counts)
+        return self._state().entries().where(F.isnotnull("rows_read")).select("batch_id", "delivery", *counts)
 
     def load(self, validated: DataFrame) -> list[LogEntry]:
-        """Merge each delivery of ``validated`` rows that is not DONE yet as the next batch, in ascending order."""
-        return [entry for waiting in self._waiting(validated) for entry in self._load_batches(validated, waiting)]
+        """Merge each delivery of ``validated`` rows that is not DONE yet as the next batch, in ascending order.
+
+        A delivery is loaded once, so it must be complete by then. Rows without a delivery number are loaded every time.
+        """
+        return self._load_waiting(validated, lambda _: validated)
 
     def load_files(self, landing: Landing, read: Callable[[Landing], DataFrame]) -> list[LogEntry]:
         """Like ``load``, for landed files that ``read`` turns into validated rows.
 
         Files of finished deliveries are not opened, and a delivery whose files hold no row is a batch all the same.
         """
-        entries = []
-        for waiting in self._waiting(landing.files()):
-            entries += self._load_batches(read(landing.where(_in_deliveries(waiting))), waiting)
-        return entries
+        return self._load_waiting(landing.files(), lambda deliveries: read(landing.where(in_deliveries(deliveries))))
 
     def merge(self, stage: DataFrame, delivery: int | None = None, full_snapshot: bool = False) -> list[LogEntry]:
         """Merge rows that already have the table's types as one batch.
@@ -170,11 +123,11 @@ class HistoryTable:
         """
         if full_snapshot and self._on_duplicate_keys == "quarantine":
             raise ValueError("keys that a full snapshot sets aside would be taken for deleted")
-        loaded = None if delivery is None else self._loaded_deliveries()
-        if loaded is not None and not loaded.where(_in_deliveries([delivery])).isEmpty():
+        state = self._state()
+        if state.not_loaded(self.store.spark.sql("SELECT CAST(? AS INT) AS delivery", [delivery])).isEmpty():
             return []
         typed = stage.select(self.definition.names).to(self.definition.stored_schema)
-        return self._load_batches(accept_all(typed, delivery), [delivery], full_snapshot)
+        return self._load_batches(state, accept_all(typed, delivery), [delivery], full_snapshot).commit.events
 
     def adopt(self, history_path: str, log_path: str | None = None) -> None:
         """Take over a history and a batch log that another system exported as Parquet.
@@ -182,16 +135,16 @@ class HistoryTable:
         They are read where they lie and never changed; the first write copies the versions into this table.
         Without a log, every batch that the history shows counts as finished.
         """
-        if self.exists():
+        spark, state = self.store.spark, self._state()
+        if state.commit.version > 0:
             raise ValueError(f"{self.name} already exists")
-        spark = self.store.spark
-        with self.store.transaction(self._head()) as changes:
-            adopted = Segment(self._schema, (Folder(spark, history_path).uri(),))
+        with self.store.transaction(state.commit) as changes:
+            adopted = Segment(state.version_schema, (Folder(spark, history_path).uri(),))
             changes.replace("adopted", adopted)
             if log_path is None:
                 last_batch = last_done = history.latest_batch(self.store.scan(adopted))
             else:
-                log = Segment(changes.commit.tables["log"].schema, (Folder(spark, log_path).uri(),))
+                log = Segment(state.commit.tables["log"].schema, (Folder(spark, log_path).uri(),))
                 changes.replace("log", log)
                 last_batch, last_done = log_position(self.store.scan(log), self.name)
             changes.commit.notes.update(
@@ -203,11 +156,10 @@ class HistoryTable:
 
         Loads made here never need this: one that stops leaves only its INITIALIZED entry, which the next reuses.
         """
-        head = self._head()
-        notes = _Notes(**head.notes)
-        if "adopted" in head.tables and not notes.recovered:
-            with self.store.transaction(head) as changes:
-                self._cut_log(head, changes, notes.last_done)
+        state = self._state()
+        if state.is_adopted and not state.notes.recovered:
+            with self.store.transaction(state.commit) as changes:
+                self._cut_log(state, changes, state.notes.last_done)
                 changes.commit.notes.update(recovered=True)
 
     def roll_back(self, batch_id: int) -> None:
@@ -215,174 +167,75 @@ class HistoryTable:
 
         The deliveries of later batches no longer count as DONE, so they can be loaded again once they are repaired.
         """
-        head = self._head()
-        with self.store.transaction(head) as changes:
-            self._rewrite_versions(changes, history.roll_back(self._versions(head, "open", "closed"), batch_id))
-            if head.tables["quarantine"].folders:
-                rejected = self.store.scan(head.tables["quarantine"]).where(F.col("batchid_in") <= batch_id)
-                changes.replace("quarantine", changes.write(rejected))
-            self._cut_log(head, changes, batch_id)
+        if batch_id < 0:
+            raise ValueError(f"cannot roll back to batch {batch_id}")
+        state = self._state()
+        with self.store.transaction(state.commit) as changes:
+            _replace_versions(state, changes, history.roll_back(state.versions(), batch_id))
+            if state.holds("quarantine"):
+                changes.replace("quarantine", changes.write(state.rejected().where(F.col("batchid_in") <= batch_id)))
+            self._cut_log(state, changes, batch_id)
             changes.commit.notes.update(foreign_digests=True)
 
     def compact(self) -> DataFrame:
         """Join equal versions whose batches touch. Returns the new versions with ``versions_joined``."""
-        head = self._head()
-        with self.store.transaction(head) as changes:
-            written = self._rewrite_versions(changes, history.compact(self._versions(head, "open", "closed")))
+        state = self._state()
+        with self.store.transaction(state.commit) as changes:
+            written = _replace_versions(state, changes, history.compact(state.versions()))
             changes.commit.notes.update(foreign_digests=False)
         return self.store.scan(written)
 
-    def _waiting(self, delivered: DataFrame) -> Iterator[list[int | None]]:
-        """The deliveries that are not DONE, in ascending order and in groups that fill one commit each."""
-        delivery, loaded = F.col("delivery"), self._loaded_deliveries()
-        waiting = delivered.select(delivery).distinct()
-        remaining = waiting = waiting if loaded is None else waiting.join(loaded, "delivery", "left_anti")
+    def _state(self) -> TableState:
+        return TableState.latest(self.store, self.definition)
+
+    def _load_waiting(self, delivered: DataFrame, rows_of: Callable[[Deliveries], DataFrame]) -> list[LogEntry]:
+        """Take the deliveries that are not DONE in ascending order, as many at a time as share a commit."""
+        state, delivery, entries = self._state(), F.col("delivery"), []
+        remaining = waiting = state.not_loaded(delivered.select(delivery).distinct())
         while group := [row.delivery for row in remaining.orderBy(delivery).take(self._batches_per_commit)]:
-            yield group
+            state = self._load_batches(state, rows_of(group), group)
+            entries += state.commit.events
             if len(group) < self._batches_per_commit:
-                return
+                break
             remaining = waiting.where(delivery.isNotNull() if group[-1] is None else delivery > group[-1])
+        return entries
 
     def _load_batches(
-        self, validated: DataFrame, deliveries: Sequence[int | None], close_unsent: bool = False
-    ) -> list[LogEntry]:
+        self, state: TableState, validated: DataFrame, deliveries: Deliveries, close_unsent: bool = False
+    ) -> TableState:
         """One commit logs the batches as INITIALIZED. The next holds all their effects and logs them as DONE."""
-        head = self._head()
-        batches = dict(enumerate(deliveries, _Notes(**head.notes).last_batch + 1))
+        batches = dict(enumerate(deliveries, state.notes.last_batch + 1))
         started = self._clock().isoformat()
         shared = {"tablename": self.name, "batch_ts": started, "start_ts": started, "batch_status": INITIALIZED}
         entries = {batch: shared | {"batch_id": batch, "delivery": delivery} for batch, delivery in batches.items()}
-        with self.store.transaction(head) as opening:
+        with self.store.transaction(state.commit) as opening:
             opening.commit.events = list(entries.values())
 
         with self.store.transaction(opening.commit) as changes:
-            stage = self._write_stage(changes, validated, batches)
-            counts = stage.counts | self._merge_stage(head, changes, stage, close_unsent)
+            stage = write_stage(state, changes, validated, batches, self._on_duplicate_keys)
+            counts = stage.counts | apply_stage(state, changes, stage, close_unsent)
             done = {"end_ts": self._clock().isoformat(), "batch_status": DONE}
             changes.commit.events = [
-                entry | done | {name: counts[batch, name] for name in _COUNTS} for batch, entry in entries.items()
+                entry | done | {name: counts[batch, name] for name in COUNTS} for batch, entry in entries.items()
             ]
             last = stage.batch_ids[-1]
             changes.commit.notes.update(last_batch=last, last_done=last, loaded=True, foreign_digests=False)
-        return changes.commit.events
+        return replace(state, commit=changes.commit)
 
-    def _write_stage(self, changes: Transaction, validated: DataFrame, batches: dict[int, int | None]) -> _Stage:
-        """Parse and digest the input once, writing each row to either the stage or the quarantine."""
-        batch_id = first_label({batch: _in_deliveries([delivery]) for batch, delivery in batches.items()})
-        rows = validated.where(_in_deliveries(list(batches.values()))).withColumns(
-            {"batchid_in": batch_id.cast("bigint"), "batchid_out": F.lit(OPEN).cast("bigint")}
-        )
-        if self._on_duplicate_keys != "keep":
-            rows = reject_unsafe_keys(rows, self.definition, "batchid_in")
-        rejected, totals = F.isnotnull("rejection"), {"summary_bytes": summary_size(self.definition.keys, len(batches))}
-        for batch in batches:
-            in_batch = F.col("batchid_in") == batch
-            totals[batch, "rows_read"] = F.count_if(in_batch)
-            totals[batch, "rows_rejected"] = F.count_if(in_batch & rejected)
-        tally = Tally(totals)
-        quarantine, stage = changes.write_split(tally.watch(with_digest(rows, self.definition.names)), rejected)
-        if self._on_duplicate_keys == "fail":
-            repeated = self.store.scan(quarantine).where(F.col("rejection.reason") == REPEATED_KEY)
-            if example := repeated.select(*self.definition.keys).first():
-                raise DuplicateKeyError(f"a batch for {self.name} repeats keys, such as {example.asDict()}")
-        changes.append("quarantine", quarantine.select("batchid_in", "rejection"))
-        counts = tally.results()
-        summary_bytes = counts.pop("summary_bytes")
-        return _Stage(stage.select(*self._schema.names), range(min(batches), max(batches) + 1), counts, summary_bytes)
-
-    def _merge_stage(self, head: Commit, changes: Transaction, stage: _Stage, close_unsent: bool) -> _Counts:
-        """Move the stage into the versions, leaving nothing of it behind. A lone first batch is taken as it is."""
-        adopted = "adopted" in head.tables
-        if len(stage.batch_ids) == 1 and not adopted and not head.tables["open"].folders:
-            changes.replace("open", stage.segment)
-            batch = stage.batch_ids[0]
-            rows = stage.counts[batch, "rows_read"] - stage.counts[batch, "rows_rejected"]
-            return {(batch, "rows_inserted"): rows, (batch, "versions_closed"): 0, (batch, "open_after"): rows}
-
-        before, staged = self._versions(head, "open"), self.store.scan(stage.segment)
-        current = history.current_versions(before)
-        if _Notes(**head.notes).foreign_digests:
-            current = refresh_digests(current)
-        keys = self.definition.keys
-        merged = merge_batches(current, staged, keys, stage.batch_ids, stage.summary_bytes, close_unsent)
-        totals = {}
-        for batch in stage.batch_ids:
-            totals[batch, "rows_inserted"] = F.count_if(F.col("batchid_in") == batch)
-            totals[batch, "versions_closed"] = F.count_if(F.col("batchid_out") == batch - 1)
-            totals[batch, "open_after"] = F.count_if(valid_in(batch))
-        tally = Tally(totals)
-        versions = tally.watch(merged)
-        if adopted:
-            versions = versions.union(before.where(~is_open()))
-        still_open, closed = changes.write_split(versions, is_open())
-        changes.replace("open", still_open)
-        changes.append("closed", closed)
-        changes.commit.tables.pop("adopted", None)
-        changes.discard(stage.segment)
-        return tally.results()
-
-    def _rewrite_versions(self, changes: Transaction, versions: DataFrame) -> Segment:
-        still_open, closed = changes.write_split(versions, is_open())
-        changes.replace("open", still_open.select(*self._schema.names))
-        changes.replace("closed", closed.select(*self._schema.names))
-        changes.commit.tables.pop("adopted", None)
-        return still_open + closed
-
-    def _finished_versions(self, *states: str) -> DataFrame:
-        head = self._head()
-        versions = self._versions(head, *states)
-        return history.roll_back(versions, _Notes(**head.notes).last_done) if "adopted" in head.tables else versions
-
-    def _versions(self, head: Commit, *states: str) -> DataFrame:
-        """The stored versions in the given states. An adopted history is not split yet, so it comes whole."""
-        if "adopted" not in head.tables:
-            return self.store.scan(sum((head.tables[state] for state in states), Segment(self._schema)))
-        adopted, notes = self.store.scan(head.tables["adopted"]), _Notes(**head.notes)
-        return history.roll_back(adopted, notes.last_done) if notes.recovered else adopted
-
-    def _entries(self, head: Commit) -> DataFrame:
-        """The written log, plus the latest event of each batch that was attempted after it was written."""
-        written = self.store.scan(head.tables["log"])
-        if head.version <= _Notes(**head.notes).log_version:
-            return written
-        events = self.store.events(_ENTRY_SCHEMA)
-        recent = events.where(F.col("version").between(_Notes(**head.notes).log_version + 1, head.version))
-        latest = recent.groupBy("batch_id").agg(F.max_by(F.struct(written.columns), "version").alias("entry"))
-        return written.union(latest.select("entry.*"))
-
-    def _cut_log(self, head: Commit, changes: Transaction, batch_id: int) -> None:
+    def _cut_log(self, state: TableState, changes: Transaction, batch_id: int) -> None:
         """Forget this table's batches after ``batch_id``; an adopted log may cover other tables too."""
-        kept = self._entries(head).where((F.col("tablename") != self.name) | (F.col("batch_id") <= batch_id))
+        kept = state.entries().where((F.col("tablename") != self.name) | (F.col("batch_id") <= batch_id))
         changes.replace("log", changes.write(kept))
-        notes = _Notes(**head.notes)
         changes.commit.notes.update(
-            last_batch=min(notes.last_batch, batch_id),
-            last_done=min(notes.last_done, batch_id),
+            last_batch=min(state.notes.last_batch, batch_id),
+            last_done=min(state.notes.last_done, batch_id),
             log_version=changes.commit.version,
         )
 
-    def _loaded_deliveries(self) -> DataFrame | None:
-        head = self._head()
-        if not _Notes(**head.notes).loaded:
-            return None
-        return self._entries(head).where(is_done()).select("delivery")
-
-    def _head(self) -> Commit:
-        """The latest commit, or the state of a table that is yet to be created."""
-        head = self.store.head()
-        if head.version == 0:
-            tables = {
-                "open": Segment(self._schema),
-                "closed": Segment(self._schema),
-                "quarantine": Segment(StructType([self._schema["batchid_in"], StructField("rejection", REJECTION)])),
-                "log": Segment(StructType.fromDDL(_ENTRY_SCHEMA)),
-            }
-            return Commit(tables=tables, notes=asdict(_Notes(self.definition.to_json())))
-        created = TableDefinition.from_json(_Notes(**head.notes).definition)
-        if created != self.definition:
-            raise ValueError(f"{self.name} was created as ({created.target_ddl}) with the key {created.keys}")
-        return head
-
-
-def _in_deliveries(deliveries: Sequence[int | None]) -> Column:
-    return any_of(F.col("delivery").eqNullSafe(delivery) for delivery in deliveries)
+
+def _replace_versions(state: TableState, changes: Transaction, versions: DataFrame) -> Segment:
+    still_open, closed = changes.write_split(versions, is_open())
+    changes.replace("open", still_open.select(*state.version_schema.names))
+    changes.replace("closed", closed.select(*state.version_schema.names))
+    changes.forget("adopted")
+    return still_open + closed

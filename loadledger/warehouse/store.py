@@ -111,6 +111,10 @@ class Transaction:
         kept = Segment(existing.schema, tuple(name for name in existing.folders if _part_of(name) not in written))
         self.replace(table, sum(written.values(), kept))
 
+    def forget(self, table: str) -> None:
+        """Take a table out of the store, if it is there. Its files stay where they are."""
+        self.commit.tables.pop(table, None)
+
     def discard(self, segment: Segment) -> None:
         """Remove rows that this transaction wrote and no longer needs."""
         own = self._in_store("")

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from loadledger.jobs.collect_metrics import EXECUTION_TIME, collect_metrics, write_report
+from loadledger.jobs.collect_metrics import EXECUTION_TIME, collect_metrics, wide_form, write_report
 from loadledger.jobs.performance import cheapest_test, run_performance_test
 from loadledger.operators.metrics import BYTES_READ, COLLECTED, RECORDS_READ
 from loadledger.operators.workflows import Workflows
@@ -35,6 +35,7 @@ def workflows(spark) -> Workflows:
         "small": TEST | {"load_a": "run_a", "load_b": "run_a"},
         "large": TEST | {"load_a": "run_a", "TestRows": "41"},
         "unsupported": TEST | {"TestRows": "1", "TestSource": "queue"},
+        "escaping": TEST | {"TestRows": "1", "TestOutdir": "tiny/../../"},
     }
     jobs = ["load_a", "load_b", "undefined", "metrics_collector_job"]
     tables = {
@@ -49,7 +50,7 @@ def workflows(spark) -> Workflows:
 def test_collecting_one_run_appends_its_metrics_and_names_the_jobs_it_skipped(spark, workflows, tmp_path):
     store, points = Store(spark, str(tmp_path / "store")), frame(spark, SCHEMAS["metric_points"], [])
     collect_metrics(workflows, points, store, "small")
-    measured = collect_metrics(workflows, points, store, "small")
+    report = wide_form(collect_metrics(workflows, points, store, "small"))
 
     expected = {("small", metric.name, -1.0): 2 for metric in COLLECTED} | {("small", EXECUTION_TIME, 30.0): 2}
     assert rows_of(store.read("metrics"), "workflow_run_id", "metric_name", "metric_value") == expected
@@ -57,9 +58,9 @@ def test_collecting_one_run_appends_its_metrics_and_names_the_jobs_it_skipped(sp
     assert skipped == {("load_b", "wrong_job"): 2, ("undefined", "no_definition"): 2}
     assert store.unused_folders() == []
 
-    path = write_report(measured, str(tmp_path), datetime(2024, 3, 2, 4, 5, 6))
+    path = write_report(report, str(tmp_path), datetime(2024, 3, 2, 4, 5, 6))
     assert path == f"{tmp_path}/02/03/2024/job_metrics2024-03-02-04-05-06.csv"
-    assert rows_of(read_back(spark, path, "csv", measured.schema)) == rows_of(measured)
+    assert rows_of(read_back(spark, path, "csv", report.schema)) == rows_of(report)
 
 
 def test_a_performance_test_measures_every_load_of_its_generated_data(workflows, tmp_path):
@@ -74,8 +75,9 @@ def test_a_performance_test_measures_every_load_of_its_generated_data(workflows,
     assert Counter(path.name for path in tmp_path.glob("output/*/*")) == {"tiny_JSON_PYTHON": 2}
 
 
-def test_a_test_that_cannot_be_run_is_refused_before_anything_is_written(workflows, tmp_path):
+@pytest.mark.parametrize("run", ["unsupported", "escaping", "absent"])
+def test_a_test_that_cannot_be_run_is_refused_before_anything_is_written(workflows, tmp_path, run):
     tables = workflows.workflow_runs, workflows.workflow_nodes, workflows.job_defs
     with pytest.raises(ValueError, match="does not define a test that can be run"):
-        run_performance_test(*tables, "unsupported", str(tmp_path))
+        run_performance_test(*tables, run, str(tmp_path))
     assert list(tmp_path.iterdir()) == []

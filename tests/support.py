@@ -27,14 +27,14 @@ class Stop(Exception):
 
 
 def start_session() -> SparkSession:
-    """A local session for small inputs."""
+    """A local session for small inputs, in which a failed task is tried once more as it would be on a cluster."""
     small = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", small)
+    session = build_session("local[*,2]", small)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -58,3 +58,9 @@ def test_on_hostile_tables_with_the_plans_of_large_ones(spark, hostile_dir, quer
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, statement_of(query))
+
+
+@pytest.mark.parametrize("name", [name for name, query in named_queries().items() if not statement_of(query)])
+def test_queries_without_sql_find_nothing_in_empty_tables(spark, empty_dir, name):
+    expected = [(0, 0, 0, 0, 0)] if name == "merge_size_estimate" else []
+    assert named_queries()[name](spark, empty_dir).collect() == expected

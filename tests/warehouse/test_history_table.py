@@ -3,6 +3,8 @@ from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from loadledger.functions.digest import DIGEST
 from loadledger.jobs.merge import merge_stage
@@ -11,9 +13,11 @@ from loadledger.operators.versions import OPEN, with_digest
 from loadledger.schemas import Field, TableDefinition
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.tables import SCHEMAS
-from loadledger.warehouse.history_table import DuplicateKeyError, HistoryTable
+from loadledger.warehouse.history_table import HistoryTable
+from loadledger.warehouse.staging import DuplicateKeyError
+from loadledger.warehouse.store import ConcurrentWriteError
 from tests.merge_model import merge_one_by_one, random_batches
-from tests.support import Stop, frame, rows_of
+from tests.support import Stop, frame, landing_of, rows_of
 
 NOTES = TableDefinition((Field("key", "long"), Field("content", "string", max_length=3)), keys=("key",))
 ROW = "key BIGINT, content STRING"
@@ -108,6 +112,31 @@ def test_a_stopped_load_shows_nothing_and_resumes_with_its_delivery(spark, open_
     assert rows_of(open_table().quarantine(), "batch_id") == Counter([(2,), (3,)])
 
 
+def test_tasks_that_die_half_way_neither_lose_nor_double_rows_or_counts(spark, open_table):
+    @F.udf("long", useArrow=False)
+    def dying_once(key):
+        if key % 2000 == 1999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return key
+
+    rows = spark.range(0, 4000, 1, 2).select(dying_once("id").alias("key"), F.lit("a").alias("content"))
+    [entry] = open_table().merge(rows)
+    assert entry["rows_read"] == entry["open_after"] == 4000
+    assert versions(open_table()) == Counter((1, OPEN, key, "a") for key in range(4000))
+
+
+def test_a_delivery_that_another_writer_loads_meanwhile_is_not_loaded_twice(spark, open_table):
+    rows = delivered(spark, {1: [(None, "a")]})
+
+    def read_slowly(_files):
+        open_table().load(rows)
+        return rows
+
+    with pytest.raises(ConcurrentWriteError):
+        open_table().load_files(landing_of(spark, {"notes.csv": ""}), read_slowly)
+    assert versions(open_table()) == {(1, OPEN, None, "a"): 1}
+
+
 def test_neither_a_merge_nor_the_current_state_reads_closed_versions(spark, open_table, tmp_path):
     table = open_table()
     table.load(delivered(spark, DELIVERIES, 10, 20))
@@ -177,7 +206,7 @@ def test_repeated_keys_can_fail_the_batch(spark, open_table):
 
 
 def test_a_table_keeps_the_definition_that_it_was_created_with(spark, open_table, tmp_path):
-    with pytest.raises(ValueError, match="there is no table NOTES"):
+    with pytest.raises(ValueError, match="there is no table"):
         HistoryTable.open(spark, str(tmp_path), "NOTES")
     open_table().merge(frame(spark, ROW, []))
     assert HistoryTable.open(spark, str(tmp_path), "NOTES").definition == NOTES
