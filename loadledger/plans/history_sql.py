@@ -25,7 +25,8 @@ SELECT batchid_out + 1, CASE WHEN EXISTS (
 
 HISTORY_FIELD_CHANGES = f"""
 WITH versions AS (
-    SELECT DISTINCT orderid, batchid_in, batchid_out, [{", ".join(f"{name}::VARCHAR" for name in _FIELD_NAMES)}] AS texts
+    SELECT DISTINCT orderid, batchid_in, batchid_out,
+        [{", ".join(f"{name}::VARCHAR" for name in _FIELD_NAMES)}] AS texts
     FROM order_history WHERE orderid IS NOT NULL
 ), old AS (SELECT * FROM versions QUALIFY count(*) OVER (PARTITION BY orderid, batchid_out) = 1
 ), new AS (SELECT * FROM versions QUALIFY count(*) OVER (PARTITION BY orderid, batchid_in) = 1)

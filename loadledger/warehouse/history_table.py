@@ -124,7 +124,7 @@ class HistoryTable:
         if full_snapshot and self._on_duplicate_keys == "quarantine":
             raise ValueError("keys that a full snapshot sets aside would be taken for deleted")
         state = self._state()
-        if state.not_loaded(self.store.spark.sql("SELECT CAST(? AS INT) AS delivery", [delivery])).isEmpty():
+        if delivery is not None and state.has_loaded(delivery):
             return []
         typed = stage.select(self.definition.names).to(self.definition.stored_schema)
         return self._load_batches(state, accept_all(typed, delivery), [delivery], full_snapshot).commit.events

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadledger.functions.columns import holds
 from loadledger.sources.filesystem import Folder, WorkFolder
 from loadledger.sources.tables import no_rows
 
@@ -93,8 +94,8 @@ class Transaction:
 
     def write_split(self, rows: DataFrame, condition: Column) -> tuple[Segment, Segment]:
         """Write rows in one pass, as those that meet a condition and all others. Either segment may be empty."""
-        parts, empty = self.write_parts(rows, F.when(condition, "yes").otherwise("no")), Segment(rows.schema)
-        return parts.get("yes", empty), parts.get("no", empty)
+        parts, empty = self.write_parts(rows, holds(condition)), Segment(rows.schema)
+        return parts.get("true", empty), parts.get("false", empty)
 
     def append(self, table: str, segment: Segment) -> None:
         """Add a segment to a table, which starts as an empty copy of the segment if it is absent."""

@@ -119,6 +119,10 @@ class TableState:
             .union(written)
         )
 
+    def has_loaded(self, delivery: int) -> bool:
+        """Whether a batch has finished this delivery."""
+        return self.notes.loaded and not self.entries().where(is_done() & (F.col("delivery") == delivery)).isEmpty()
+
     def not_loaded(self, deliveries: DataFrame) -> DataFrame:
         """The rows whose ``delivery`` no batch has finished."""
         if not self.notes.loaded:

@@ -29,7 +29,7 @@ def test_generated_files_hold_counted_keys_and_varied_values(spark, sample_dir,
     assert sorted(columns[first_column]) == list(range(1, rows + 1))
     for values in columns.values():
         assert len(set(values)) > 0.9 * rows
-        assert all(1 <= len(value) <= max_length if isinstance(value, str) else math.isfinite(value) for value in values)
+        assert all(1 <= len(each) <= max_length if isinstance(each, str) else math.isfinite(each) for each in values)
 
 
 def test_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):

@@ -45,7 +45,8 @@ def test_only_a_successful_run_leaves_its_id_in_the_workflow_run(spark, tmp_path
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         ingest(spark, LoadTest("t", str(tmp_path / "absent"), "csv", "s1"), str(tmp_path), JobRun("load", "w1", "bad"))
     assert rows_of(registry.job_runs(), "job_run_id", "run_state") == {("good", "SUCCEEDED"): 1, ("bad", "FAILED"): 1}
-    runs = frame(spark, "workflow_run_id STRING, run_properties STRING", [("w1", '{"load":"old","a":"b"}'), ("w2", "?")])
+    properties = {"w1": '{"load":"old","a":"b"}', "w2": "?"}
+    runs = frame(spark, "workflow_run_id STRING, run_properties STRING", properties.items())
     assert rows_of(registry.with_run_ids(runs)) == Counter([("w1", '{"a":"b","load":"good"}'), ("w2", "?")])
 
 

@@ -25,7 +25,8 @@ def test_the_feed_profile_is_exact_but_for_its_distinct_counts(spark, data_dir):
     for profile in profiles:
         values = columns[profile.delivery, profile.column_name]
         distinct = set(values) - {None}
-        assert profile[2:6] == (len(values), values.count(None), values.count(""), max(map(len, distinct), default=None))
+        assert profile[2:5] == (len(values), values.count(None), values.count(""))
+        assert profile.max_length == max(map(len, distinct), default=None)
         assert profile.approx_distinct == pytest.approx(len(distinct), rel=0.03)
 
 
@@ -50,6 +51,6 @@ def test_percentiles_are_real_readings_close_to_their_rank(spark, data_dir):
         values = groups[row.job_name, row.metric_name]
         assert (row.sample_count, row.value_max) == (len(values), values[-1])
         for share, estimate in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
-            slack = 0.002 * len(values) + 1
+            rank, slack = share * len(values), 0.002 * len(values) + 1
             assert estimate in values
-            assert bisect_left(values, estimate) - slack <= share * len(values) <= bisect_right(values, estimate) + slack
+            assert bisect_left(values, estimate) - slack <= rank <= bisect_right(values, estimate) + slack

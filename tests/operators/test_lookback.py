@@ -17,7 +17,8 @@ def test_totals_equal_those_of_the_points_in_each_window(spark, period):
     draw = random.Random(period)
 
     def place() -> tuple[str, datetime]:
-        return draw.choice("ab"), EPOCH + timedelta(seconds=draw.randrange(-300, 300, 5), microseconds=draw.randrange(2))
+        offset = timedelta(seconds=draw.randrange(-300, 300, 5), microseconds=draw.randrange(2))
+        return draw.choice("ab"), EPOCH + offset
 
     points = [(*place(), float(draw.randrange(100))) for _ in range(150)] + [("a", EPOCH, 1e300)]
     windows = [place() for _ in range(200)]
@@ -28,7 +29,8 @@ def test_totals_equal_those_of_the_points_in_each_window(spark, period):
     )
     expected = {}
     for series, end in windows:
-        if inside := [value for name, ts, value in points if name == series and end - timedelta(seconds=60) <= ts < end]:
+        start = end - timedelta(seconds=60)
+        if inside := [value for name, ts, value in points if name == series and start <= ts < end]:
             expected[series, end, sum(inside), min(inside)] = 1
     assert rows_of(totals.dropna()) == expected
 

@@ -17,7 +17,8 @@ def sales(spark):
 
 
 def test_a_mapping_selects_renames_orders_and_types(sales):
-    mapped = apply_mapping(sales, [ColumnMapping("units.sold", "units", LongType()), ColumnMapping("Item Type", "item")])
+    mapping = [ColumnMapping("units.sold", "units", LongType()), ColumnMapping("Item Type", "item")]
+    mapped = apply_mapping(sales, mapping)
     assert mapped.dtypes == [("units", "bigint"), ("item", "string")]
     assert rows_of(mapped) == Counter([(7, "Tea"), (None, "Rope")])
 

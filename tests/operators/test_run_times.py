@@ -19,10 +19,10 @@ DESCRIBED = "execution_time INT, million_cells DOUBLE, route STRING, job STRING,
 def test_a_long_retry_chain_is_traced_beside_a_cycle(spark):
     chain = [(f"r{number}", f"r{number - 1}", 2**31 - 1) for number in range(1, 201)]
     others = [("x", "y", 1), ("y", "x", 1), ("into", "x", 1), ("alone", None, None)]
-    traced = trace_retries(frame(spark, "job_run_id STRING, previous_run_id STRING, execution_time INT", chain + others))
+    runs = frame(spark, "job_run_id STRING, previous_run_id STRING, execution_time INT", chain + others)
     expected = [(f"r{number}", "r1", number, number * (2**31 - 1), True) for number in range(1, 201)]
     expected += [(name, None, None, None, None) for name in ("x", "y", "into")] + [("alone", "alone", 1, 0, False)]
-    assert rows_of(traced) == Counter(expected)
+    assert rows_of(trace_retries(runs)) == Counter(expected)
 
 
 @pytest.mark.parametrize("ranges", ["3", "40"])

@@ -83,7 +83,7 @@ def test_a_running_stream_takes_each_unnumbered_arrival_as_a_batch(spark, tmp_pa
 def test_announced_files_are_staged_once(spark, hostile_dir, store, feed, monkeypatch, most_listed_paths):
     monkeypatch.setattr(loads, "MOST_LISTED_PATHS", most_listed_paths)
     landing = LandingTable.read(spark, hostile_dir)
-    feed("file_notices", lambda notices: loads.start_notified_ingest(notices, landing, FAKEDATA_FOLDER, FAKEDATA, store))
+    feed("file_notices", lambda rows: loads.start_notified_ingest(rows, landing, FAKEDATA_FOLDER, FAKEDATA, store))
     assert rows_of(store.read("stage")) == multiset(run_sql(hostile_dir, streams_sql.STREAM_NOTIFIED_INGEST))
     strays = run_sql(hostile_dir, "FROM file_notices ANTI JOIN landing_files ON file_location = file_path")
     assert set(rows_of(store.read("set_aside"))) == set(multiset(strays))
