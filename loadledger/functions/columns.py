@@ -64,6 +64,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A costly value that later filters use, to be selected under a name.
+
+    Spark copies an ordinary column's expression into each condition that names it, but not that of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def pick(values: Column, positions: Column) -> Column:
     """The elements of an array at each of ``positions``, counted from 0; null where it has none."""
     return bind(values, lambda bound: F.transform(positions, lambda position: F.get(bound, position)))

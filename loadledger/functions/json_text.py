@@ -11,6 +11,7 @@ finds both in their places only if the text was exactly one value. Objects come
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,6 +27,9 @@ _KEY = rf'"{_STRING_BODY}"{_SPACE}:'
 # Everything up to the next string or number value, and then that value.
 _NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?={_SPACE}[,\]}}]))'
 _KEY_OR_TAGGED_VALUE = rf'({_KEY})|(")~({_STRING_BODY}")|"([^"~]++)~"'
+# A string without escapes, or a number, boolean or null.
+_PLAIN_VALUE = rf'(?:"([^"\\\x00-\x1f]*+)"|({_NUMBER}|true|false|null))'
+_MOST_NAMES_IN_A_PATTERN = 100
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -61,6 +65,26 @@ def parse_objects(text: Column, names: Sequence[str] = (), allow_array: bool = F
     return bind(F.from_json(envelope, envelope_type, _STRICT), objects_if_whole)
 
 
+def parse_record(text: Column, names: Sequence[str]) -> Column:
+    """The struct of a text that is one object, as ``parse_objects`` gives it; null for any other text.
+
+    Programs nearly always write all of ``names``, in order and with plain values. One pattern takes such a text
+    apart several times faster than the parser, which gets all the others.
+    """
+    parsed = parse_objects(text, names)[0]
+    if len(names) > _MOST_NAMES_IN_A_PATTERN:
+        return parsed
+    members = f"{_SPACE},{_SPACE}".join(f"{re.escape(json.dumps(name))}:{_SPACE}{_PLAIN_VALUE}" for name in names)
+    usual_or_any = rf"\A(?:(\{{){_SPACE}{members}{_SPACE}\}}\z|(?s:.*+))"
+    brace_and_values = "$1" + "".join(f"\n${2 * number + 1}~${2 * number}" for number in range(1, len(names) + 1))
+
+    def record(parts: Column) -> Column:
+        values = [F.nullif(parts[number], F.lit("null~")).alias(name) for number, name in enumerate(names, 1)]
+        return F.when(parts[0] == "{", F.struct(values)).otherwise(parsed)
+
+    return bind(F.split(F.regexp_replace(text, usual_or_any, brace_and_values), "\n"), record)
+
+
 def parse_properties(text: Column) -> Column:
     """A JSON object as a plain map of text; null if it is unreadable.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import any_of, holds
+from loadledger.functions.columns import any_of, holds, once
 from loadledger.functions.numbers import SALES_NUMBERS
 from loadledger.functions.times import parse_order_date
 from loadledger.operators.mapping import normalise_names
@@ -27,18 +27,16 @@ def broken_rules(orders: DataFrame) -> DataFrame:
 
     A rule that needs a missing value is not broken.
     """
-    dates = {"orderdate": "ordered", "shipdate": "shipped"}
+    dates = ("orderdate", "shipdate")
     rules = {
         "revenue_wrong": _not_the_product("totalrevenue", "unitprice"),
         "cost_wrong": _not_the_product("totalcost", "unitcost"),
         "profit_wrong": F.col("totalprofit") != F.col("totalrevenue") - F.col("totalcost"),
-        "date_unreadable": any_of(F.isnotnull(text) & F.isnull(date) for text, date in dates.items()),
-        "shipped_early": F.col("shipped") < F.col("ordered"),
+        "date_unreadable": any_of(F.isnotnull(name) & F.isnull(f"parsed.{name}") for name in dates),
+        "shipped_early": F.col("parsed.shipdate") < F.col("parsed.orderdate"),
     }
-    # A filter is not pushed below a generator, so each date is parsed once however many rules use it.
-    parsed = F.inline(F.array(F.struct([parse_order_date(F.col(text)).alias(date) for text, date in dates.items()])))
     return (
-        orders.select("*", parsed)
+        orders.withColumn("parsed", once(F.struct([parse_order_date(F.col(name)).alias(name) for name in dates])))
         .select("orderid", *dates, *(holds(rule).alias(flag) for flag, rule in rules.items()))
         .where(any_of(F.col(flag) for flag in rules))
     )

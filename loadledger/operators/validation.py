@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadledger.functions.columns import any_of, first_label, named, null
+from loadledger.functions.columns import any_of, first_label, named, null, once
 from loadledger.functions.numbers import PLAIN_NUMBERS, NumberSyntax
 from loadledger.operators.mapping import convert
 from loadledger.operators.skew import find_hot_keys, lookup
@@ -68,10 +68,11 @@ def refused_values(
 
 def count_rejections(validated: DataFrame) -> DataFrame:
     """Per delivery, file and reason: how many records are rejected, and where the first of them is."""
-    # A filter is not pushed below a generator, so the records are parsed once rather than once more to be filtered.
-    rejections = validated.select("delivery", F.inline(F.array("rejection"))).where(F.isnotnull("reason"))
-    return rejections.groupBy("delivery", "file_path", "reason").agg(
-        F.count("*").alias("rejected_records"), F.min("line_no").alias("first_line_no")
+    return (
+        validated.withColumn("rejection", once(F.col("rejection")))
+        .where(F.isnotnull("rejection"))
+        .groupBy("delivery", "rejection.file_path", "rejection.reason")
+        .agg(F.count("*").alias("rejected_records"), F.min("rejection.line_no").alias("first_line_no"))
     )
 
 

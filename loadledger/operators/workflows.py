@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import first_label
+from loadledger.functions.columns import first_label, once
 from loadledger.functions.json_text import parse_properties
 from loadledger.functions.numbers import parse_count
 from loadledger.operators.skew import lookup
@@ -54,9 +54,7 @@ def with_test_columns(workflow_runs: DataFrame) -> DataFrame:
     properties = F.col("properties")
     columns = {column: properties[name] for name, column in _TEXT_PROPERTIES.items()}
     columns |= {column: parse_count(properties[name]) for name, column in _COUNT_PROPERTIES.items()}
-    # A filter is not pushed below a generator, so the JSON is parsed once however many filters use it.
-    parsed = F.explode(F.array(parse_properties(F.col("run_properties"))))
-    return workflow_runs.withColumn("properties", parsed).withColumns(columns)
+    return workflow_runs.withColumn("properties", once(parse_properties(F.col("run_properties")))).withColumns(columns)
 
 
 def job_settings(job_defs: DataFrame) -> DataFrame:

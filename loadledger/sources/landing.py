@@ -7,7 +7,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,11 +43,11 @@ class Landing(ABC):
         """One row per file: ``file_path``, ``delivery``, ``modified_at`` and the whole ``file_text``."""
 
     @abstractmethod
-    def lines(self, read_header: HeaderReader = lambda header: header) -> DataFrame:
+    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
         """One row per non-empty ``line``, with ``file_path``, ``delivery`` and ``line_no``, which counts empty ones.
 
-        ``is_header`` marks each file's first non-empty line. Every row carries that line as ``header``, in the form
-        that ``read_header`` gives it; this is worked out per file, not per line.
+        ``is_header`` marks each file's first non-empty line. With ``read_header``, every row carries what that makes
+        of the line as ``header``; this is worked out per file, not per line.
         """
 
     def balance(self, records: DataFrame) -> DataFrame:
@@ -79,12 +78,13 @@ class LandingTable(Landing):
     def files(self) -> DataFrame:
         return self.rows
 
-    def lines(self, read_header: HeaderReader = lambda header: header) -> DataFrame:
+    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
         first = F.col("first_line")
+        header = read_header(first) if read_header else null("string")
         headed = (
             self.rows.select("file_path", "delivery", split_lines(F.col("file_text")).alias("lines"))
             .withColumn("first_line", F.get(F.array_remove("lines", ""), 0))
-            .withColumns({"header": read_header(first), "header_no": F.array_position("lines", first)})
+            .withColumns({"header": header, "header_no": F.array_position("lines", first)})
         )
         # Before an inner explode Spark would split every file a second time, just to see that it has lines.
         exploded = headed.select("*", F.posexplode_outer("lines").alias("position", "line"))
@@ -128,7 +128,7 @@ class LandingFolder(Landing):
             F.col("content").cast("string").alias("file_text"),
         )
 
-    def lines(self, read_header: HeaderReader = lambda header: header) -> DataFrame:
+    def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
         """A first scan counts the lines of every split, and the second numbers its lines from those counts.
 
         The counts are broadcast if they measure small enough. Only beyond that are the lines shuffled to meet them.
@@ -143,8 +143,10 @@ class LandingFolder(Landing):
         )
         size = F.sum(F.octet_length(F.concat_ws("", "uri", "file_path", "header")) + _FIXED_BYTES_PER_SPLIT)
         tally = Tally({"bytes": size})
-        splits = materialize(tally.watch(self._locate(_number_splits(text), F.col("uri"))), "splits")
-        splits = splits.withColumn("header", read_header(F.col("header")))
+        splits = self._locate(_number_splits(text, keep_header=read_header is not None), F.col("uri"))
+        splits = materialize(tally.watch(splits), "splits")
+        if read_header:
+            splits = splits.withColumn("header", read_header(F.col("header")))
         if fits_broadcast(self.spark, tally.results()["bytes"]):
             splits = F.broadcast(splits)
         return _non_empty_lines(text.join(splits, ["uri", "split"]), F.col("position") + F.col("line_offset"))
@@ -163,8 +165,8 @@ class LandingFolder(Landing):
         return self._locate(scan, F.col("_metadata.file_path")).where(all_of(self.conditions))
 
     def _locate(self, rows: DataFrame, uri: Column) -> DataFrame:
-        root = urlsplit(Folder(self.spark, self.root).uri(), allow_fragments=False).path.rstrip("/")
-        decoded = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        root = Folder(self.spark, self.root).uri().rstrip("/")
+        decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
         path, delivery = F.substr(decoded, F.lit(len(root) + 2)), null("int")
         if self.delivery_pattern is not None:
             number = F.regexp_extract(path, self.delivery_pattern, 1).try_cast("int")
@@ -180,7 +182,7 @@ def locate(spark: SparkSession, folder: str, file_format: str, landing: Landing
 
 def _path_matches(prefix: str, suffix: str) -> Column:
     path = F.col("file_path")
-    return path.startswith(prefix) & path.endswith(suffix)
+    return all_of(test(part) for test, part in ((path.startswith, prefix), (path.endswith, suffix)) if part)
 
 
 def _non_empty_lines(lines: DataFrame, line_no: Column) -> DataFrame:
@@ -189,18 +191,23 @@ def _non_empty_lines(lines: DataFrame, line_no: Column) -> DataFrame:
     return lines.where(F.col("line") != "").select(columns)
 
 
-def _number_splits(text: DataFrame) -> DataFrame:
-    """Per split: what to add to a line's ``position`` to get its number, and its file's header with its number."""
+def _number_splits(text: DataFrame, keep_header: bool) -> DataFrame:
+    """Per split: what to add to a line's ``position`` to get its number, and its file's header with its number.
+
+    Spark sorts the lines in order to aggregate text, so the header's text is only kept if it is needed.
+    """
+    filled = F.when(F.col("line") != "", F.col("position"))
     splits = text.groupBy("uri", "split").agg(
         F.count("*").alias("line_count"),
         F.max("position").alias("last_position"),
-        F.min(F.when(F.col("line") != "", F.struct("position", "line"))).alias("opening"),
+        F.min(filled).alias("opening_position"),
+        (F.min_by("line", filled) if keep_header else null("string")).alias("opening_line"),
     )
     so_far = Window.partitionBy("uri").orderBy("split")
     return splits.withColumn("line_offset", F.sum("line_count").over(so_far) - F.col("last_position")).select(
         "uri",
         "split",
         "line_offset",
-        F.first("opening.line", ignorenulls=True).over(so_far).alias("header"),
-        F.min(F.col("opening.position") + F.col("line_offset")).over(so_far).alias("header_no"),
+        F.first("opening_line", ignorenulls=True).over(so_far).alias("header"),
+        F.min(F.col("opening_position") + F.col("line_offset")).over(so_far).alias("header_no"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import json_text
-from loadledger.functions.columns import any_of, first_label, named, pick
+from loadledger.functions.columns import any_of, first_label, named, once, pick
 from loadledger.functions.csv_text import split_fields
 from loadledger.functions.names import find_names
 from loadledger.schemas import TableDefinition
@@ -60,7 +60,7 @@ def json_lines(landing: Landing, definition: TableDefinition, strings_only: bool
     defect; it keeps its JSON text there or, with ``strings_only``, turns null.
     """
     line = F.col("line")
-    objects = F.explode_outer(json_text.parse_objects(line, definition.names)).alias("object")
+    objects = once(json_text.parse_record(line, definition.names)).alias("object")
     lines = landing.lines().where(json_text.has_content(line)).select("*", line.alias("raw"), objects)
     return _by_exact_name(lines, definition, strings_only)
 

@@ -1,12 +1,12 @@
 """The two writes of a load: input to stage and quarantine, and stage to versions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import any_of, first_label
+from loadledger.functions.columns import first_label
 from loadledger.operators.merge import merge_batches, summary_size
 from loadledger.operators.validation import REPEATED_KEY, reject_unsafe_keys
 from loadledger.operators.versions import OPEN, is_open, refresh_digests, valid_in, with_digest
@@ -34,9 +34,10 @@ class Stage:
     summary_bytes: int
 
 
-def in_deliveries(deliveries: Iterable[int | None]) -> Column:
+def in_deliveries(deliveries: Collection[int | None]) -> Column:
     """Whether a row belongs to one of these deliveries; None stands for the unnumbered one."""
-    return any_of(F.col("delivery").eqNullSafe(delivery) for delivery in deliveries)
+    numbered = F.col("delivery").isin([delivery for delivery in deliveries if delivery is not None])
+    return numbered | F.isnull("delivery") if None in deliveries else numbered
 
 
 def write_stage(

@@ -19,10 +19,10 @@ FORGED_ENDS = ['{}],[{"guard":""}]]}', '[{}],[{"a":""}]]} x', '{}],[{"a":""}]],"
 FORGED_ENDS += ['{}]],"parts":[[{"a":"","guard":""}],[{}', '{}],[{"a":"","guard":""}],[{}', '{}],[{}]],"x":[[{}']
 
 
-def damaged_texts(count: int) -> list[str]:
+def damaged(originals: list[str], count: int = 3000) -> list[str]:
     draw, texts = random.Random(1), []
     for _ in range(count):
-        text = draw.choice(VALID)
+        text = draw.choice(originals)
         for _ in range(draw.randint(1, 2)):
             place = draw.randrange(len(text) + 1)
             text = text[:place] + draw.choice(["", *"\"',:{}[]\\0-.e~ \t\x01"]) + text[place + draw.randrange(3) :]
@@ -45,11 +45,23 @@ def count_objects(text: str, allow_array: bool) -> int | None:
 @pytest.mark.parametrize("names", [(), ("a", "b")], ids=["maps", "structs"])
 @pytest.mark.parametrize("allow_array", [False, True], ids=["object", "array"])
 def test_accepts_exactly_what_a_strict_parser_accepts(spark, names, allow_array):
-    texts = VALID + BROKEN_JSON + FORGED_ENDS + damaged_texts(3000)
+    texts = VALID + BROKEN_JSON + FORGED_ENDS + damaged(VALID)
     counts = evaluate(spark, lambda text: F.array_size(json_text.parse_objects(text, names, allow_array)), texts)
     assert [text for text, count in zip(texts, counts, strict=True) if count != count_objects(text, allow_array)] == []
 
 
+def test_the_shortcut_for_usual_records_agrees_with_the_parser(spark):
+    def values(record):
+        readers = json_text.as_string, json_text.as_token, json_text.as_text
+        return F.when(record.isNotNull(), F.array([read(record[name]) for name in names for read in readers]))
+
+    names = ["a", "b c", "é"]
+    usual = ['{"a":"x~","b c":-1.50e3,"\\u00e9":null}', '{ "a": "", "b c": true, "\\u00e9": "null" }']
+    texts = usual + BROKEN_JSON + damaged(usual)
+    by_parser = evaluate(spark, lambda text: values(json_text.parse_objects(text, names)[0]), texts)
+    assert evaluate(spark, lambda text: values(json_text.parse_record(text, names)), texts) == by_parser
+
+
 def test_values_keep_their_kind_and_their_digits(spark):
     def read(text):
         value = json_text.parse_objects(text, ["v"])[0]["v"]

@@ -16,6 +16,10 @@ from tests.support import landing_of, plan_of, rows_of, settings, write_texts
 LINE_COLUMNS = ("file_path", "line_no", "line", "header", "is_header")
 
 
+def unchanged(header):
+    return header
+
+
 def long_text(seed: int) -> str:
     draw = random.Random(seed)
     lines = [draw.choice(["", f"é{number},a\rb", "x" * 700]) for number in range(150)]
@@ -42,7 +46,8 @@ def expected_lines() -> Counter:
 
 
 def test_a_table_numbers_the_lines_of_each_file(spark):
-    assert rows_of(landing_of(spark, FILES).select("in/", ".csv").lines(), *LINE_COLUMNS) == expected_lines()
+    lines = landing_of(spark, FILES).select("in/", ".csv").lines(unchanged)
+    assert rows_of(lines, *LINE_COLUMNS) == expected_lines()
 
 
 @pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin")])
@@ -54,7 +59,7 @@ def test_a_folder_numbers_lines_across_the_splits_of_large_files(spark, tmp_path
         BROADCAST_SETTING: limit,
     }
     with settings(spark, small_splits):
-        lines = LandingFolder(spark, write_texts(tmp_path / "a root", FILES)).select("in/", ".csv").lines()
+        lines = LandingFolder(spark, write_texts(tmp_path / "a root", FILES)).select("in/", ".csv").lines(unchanged)
         assert rows_of(lines, *LINE_COLUMNS) == expected_lines()
         assert join in plan_of(lines)
 
