@@ -12,7 +12,7 @@ import loadledger
 from loadledger.functions.times import utc_now
 from loadledger.jobs.collect_metrics import collect_metrics, wide_form, write_report
 from loadledger.jobs.generate import define_data, generate_data
-from loadledger.jobs.ingest import ingest
+from loadledger.jobs.ingest import copy_csv, define_documents, ingest, load_documents
 from loadledger.jobs.merge import merge_stage
 from loadledger.jobs.performance import run_performance_test
 from loadledger.jobs.sales import load_sales
@@ -63,6 +63,11 @@ def _query(options: Namespace) -> None:
     _present(named_queries()[options.name](_session(options), options.data_dir), options)
 
 
+def _stream(options: Namespace) -> None:
+    """Let a streaming query take up whatever has arrived in its input table since it last ran."""
+    _present(named_queries()[options.name](_session(options), options.data_dir, options.root), options)
+
+
 def _generate(options: Namespace) -> None:
     """Generate a test data set, unless its folder already holds one."""
     definition = define_data(options.max_length, options.schema, options.columns, options.keys)
@@ -88,6 +93,19 @@ def _ingest(options: Namespace) -> None:
     print(f"{run.job_run_id} read {result.records_read} records into {test.destination}")
 
 
+def _copy_csv(options: Namespace) -> None:
+    """Read CSV files by a JSON schema, count their rows and copy them."""
+    copied = copy_csv(_session(options), options.folder, options.schema, options.output)
+    print(f"read {copied.records_read} records")
+
+
+def _load_documents(options: Namespace) -> None:
+    """Load the deliveries of multi-line JSON documents that are not loaded yet into a history table."""
+    spark, definition = _session(options), define_documents(options.schema, options.keys, options.max_length)
+    table = HistoryTable(spark, options.warehouse, options.table, definition)
+    _print_entries(load_documents(spark, "", table, LandingFolder(spark, options.folder, options.delivery_pattern)))
+
+
 def _load_sales(options: Namespace) -> None:
     """Load the sales deliveries that are not loaded yet into their history table."""
     spark, name = _session(options), options.table or f"SALES_{options.format.upper()}"
@@ -189,14 +207,19 @@ def _parser() -> ArgumentParser:
     command.add_argument("name", choices=named_queries(), metavar="NAME")
     command.add_argument("data_dir", help="folder of input tables")
 
-    command = add("generate", _generate, _data_set_arguments)
+    command = add("stream", _stream, _result_arguments)
+    command.add_argument("name", choices=[name for name in named_queries() if name.startswith("stream_")])
+    command.add_argument("data_dir", help="folder of input tables")
+    command.add_argument("root", help="folder for the stream's tables and its checkpoint")
+
+    command = add("generate", _generate, _data_set_arguments, _format_arguments)
     command.add_argument("--rows", type=int, required=True)
     command.add_argument("--schema", help="a schema code such as l1s2d2, or a base64-encoded JSON schema")
     command.add_argument("--columns", type=int, help="number of columns, if there is no schema")
     command.add_argument("--files", type=int, default=1, help="number of files, and of tasks that write them")
     command.add_argument("--seed", type=int, default=0)
 
-    command = add("ingest", _ingest, _data_set_arguments)
+    command = add("ingest", _ingest, _data_set_arguments, _format_arguments)
     command.add_argument("output", help="folder for the table or the copy, and for the record of runs")
     command.add_argument("--name", required=True, help="the test's name, after which its target is named")
     command.add_argument("--schema", required=True, help="a schema code such as l1s2d2")
@@ -205,12 +228,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--job-name", default="ingest", help="the name that the run is recorded under")
     command.add_argument("--workflow-run-id")
 
-    command = add("load-sales", _load_sales, _duplicate_arguments)
+    command = add("copy-csv", _copy_csv)
+    command.add_argument("folder")
+    command.add_argument("output")
+    command.add_argument("--schema", required=True, help="a Spark schema as JSON")
+
+    command = add("load-documents", _load_documents, _data_set_arguments, _table_arguments, _delivery_arguments)
+    command.add_argument("--schema", required=True, help="a schema code without an implicit id, or a schema as JSON")
+
+    command = add("load-sales", _load_sales, _format_arguments, _delivery_arguments, _duplicate_arguments)
     command.add_argument("folder")
     command.add_argument("warehouse", help="folder of history tables")
-    command.add_argument("--format", choices=FORMATS, default="csv")
     command.add_argument("--table", help="SALES_<FORMAT> by default")
-    command.add_argument("--delivery-pattern", help="finds a text file's delivery in its path, as 'drop([0-9]+)/' does")
     command.add_argument("--lenient", action="store_true", help="keep rows with unreadable numbers, as nulls")
     command.add_argument("--whole-numbers", action="store_true", help="store amounts without decimal places")
 
@@ -252,11 +281,18 @@ def _result_arguments(command: ArgumentParser) -> None:
 
 def _data_set_arguments(command: ArgumentParser) -> None:
     command.add_argument("folder", help="folder of the data set")
-    command.add_argument("--format", choices=FORMATS, default="csv")
     command.add_argument("--keys", type=int, default=1, help="number of key columns, besides a schema code's id")
     command.add_argument("--max-length", type=int, default=64, help="longest text, in characters")
 
 
+def _format_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--format", choices=FORMATS, default="csv")
+
+
+def _delivery_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--delivery-pattern", help="finds a text file's delivery in its path, as 'drop([0-9]+)/' does")
+
+
 def _duplicate_arguments(command: ArgumentParser) -> None:
     command.add_argument("--on-duplicate-keys", choices=DUPLICATE_MODES, default="keep")
 

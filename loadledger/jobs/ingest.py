@@ -9,7 +9,7 @@ from loadledger.functions.numbers import PLAIN_NUMBERS
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.metrics import BYTES_READ, RECORDS_READ
 from loadledger.operators.validation import validate
-from loadledger.schemas import TableDefinition, schema_from_json
+from loadledger.schemas import TableDefinition, is_schema_code, schema_from_json
 from loadledger.sources.files import read_back, read_files, write_files
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.landing import Landing, locate
@@ -64,6 +64,14 @@ def copy_csv(
     return _copy(csv_by_position(locate(spark, folder, "csv", landing), definition.names), definition, output, "csv")
 
 
+def define_documents(schema: str, key_count: int, max_length: int) -> TableDefinition:
+    """The columns of JSON documents, from a schema code of the older dialect or from a JSON schema document."""
+    if is_schema_code(schema):
+        return TableDefinition.from_code(schema, key_count, max_length, legacy=True)
+    columns = schema_from_json(schema)
+    return TableDefinition.from_schema(columns, max_length, keys=columns.names[:key_count])
+
+
 def load_documents(
     spark: SparkSession, folder: str, table: HistoryTable, landing: Landing | None = None
 ) -> list[LogEntry]:

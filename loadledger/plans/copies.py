@@ -1,6 +1,7 @@
 """Scans of landed files, and copies from files to files. A copy returns its rows as read back from its output."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,18 +47,23 @@ def plain_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return copied.rows
 
 
-def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the sales CSV files as text, with the files' differing headers mapped to one set of columns."""
-    columns = [*ORDERS.names, DIGEST]
+def sales_csv_scan(
+    spark: SparkSession, data_dir: str, mapping: Mapping[str, str] | None = None, case_sensitive: bool = False
+) -> DataFrame:
+    """Every line of the sales CSV files as text, with the files' differing headers mapped to one set of columns.
+
+    ``mapping`` goes from header names to column names. By default it takes the fields of an order and its digest.
+    """
+    mapping = mapping or {name: name for name in (*ORDERS.names, DIGEST)}
     files = LandingTable.read(spark, data_dir).select(datasets.SALES_FOLDER, ".csv")
-    records = csv_by_header(files, {name: name for name in columns})
-    return records.select("file_path", F.col("line_no").cast("int"), *columns)
+    records = csv_by_header(files, mapping, case_sensitive=case_sensitive)
+    return records.select("file_path", F.col("line_no").cast("int"), *mapping.values())
 
 
-def sales_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_json_export(spark: SparkSession, data_dir: str, folder_keys: Sequence[str] = ()) -> DataFrame:
     """Export the order feed as JSON lines, with numbers as numbers."""
     feed = read_table(spark, data_dir, "order_feed")
-    return export_sales(feed, FEED.source_schema.json(), scratch_folder(spark, "export"))
+    return export_sales(feed, FEED.source_schema.json(), scratch_folder(spark, "export"), folder_keys)
 
 
 def _copy(spark: SparkSession, test: LoadTest, landing: Landing | None = None) -> DataFrame:

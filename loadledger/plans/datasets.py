@@ -10,7 +10,7 @@ from loadledger.warehouse.store import Store
 SALES_FOLDER = "sales/"
 
 LEGACY_FOLDER = "legacy/"
-LEGACY = TableDefinition.from_code("l1s2d1", key_count=1, max_length=64, legacy=True)
+LEGACY_CODE = "l1s2d1"
 
 FAKEDATA_FOLDER = "fakedata/"
 FAKEDATA_CODE = "l1s2d2"

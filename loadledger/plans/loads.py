@@ -7,7 +7,7 @@ with a reason, and each batch is logged as INITIALIZED and then as DONE.
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.functions.digest import DIGEST
-from loadledger.jobs.ingest import ingest, load_documents
+from loadledger.jobs.ingest import define_documents, ingest, load_documents
 from loadledger.jobs.sales import load_sales
 from loadledger.operators.validation import validate
 from loadledger.orders import ORDERS
@@ -80,9 +80,9 @@ def coded_parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_test(spark, LoadTest("records", folder, "parquet", datasets.RECORDS_CODE))
 
 
-def legacy_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load JSON documents described in the older schema-code dialect, which has no implicit id."""
-    table = scratch_table(spark, "LEGACY_JSON", datasets.LEGACY)
+def legacy_json_load(spark: SparkSession, data_dir: str, schema: str = datasets.LEGACY_CODE) -> DataFrame:
+    """Load JSON documents by a code in the older dialect, which has no implicit id, or by a JSON schema document."""
+    table = scratch_table(spark, "LEGACY_JSON", define_documents(schema, key_count=1, max_length=64))
     load_documents(spark, datasets.LEGACY_FOLDER, table, LandingTable.read(spark, data_dir))
     versions = table.read().drop(DIGEST)
     return versions.toDF(*(name.lower() for name in versions.columns))

@@ -1,49 +1,56 @@
-"""The streaming jobs, each run over an input table until it has caught up. They return the table that they keep."""
+"""The streaming jobs, each run over an input table until it has caught up. They return the table that they keep.
+
+Given a ``root`` folder, a job keeps its tables and its checkpoint there, and the next call takes up only what has
+arrived since. Without one it starts afresh in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.digest import DIGEST
-from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, RECORDS, scratch_store, scratch_table
+from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, RECORDS
+from loadledger.session import scratch_folder
 from loadledger.sources.landing import LandingTable
 from loadledger.sources.tables import read_table, stream_table
 from loadledger.streaming.loads import start_feed_validation, start_history_load, start_notified_ingest
 from loadledger.streaming.metrics import start_latest_values, start_period_statistics
+from loadledger.warehouse.history_table import HistoryTable
+from loadledger.warehouse.store import Store
 
 
-def stream_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_history_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge deliveries of test records into a history table as they arrive, each exactly once."""
-    table = scratch_table(spark, "RECORDS", RECORDS)
+    table = HistoryTable(spark, root or scratch_folder(spark, "warehouse"), "RECORDS", RECORDS)
     start_history_load(stream_table(spark, data_dir, "test_records"), table).awaitTermination()
     return table.read().drop(DIGEST)
 
 
-def stream_notified_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_notified_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the CSV test files that queue notices announce, each once, although notices repeat and come late."""
     notices, landing = stream_table(spark, data_dir, "file_notices"), LandingTable.read(spark, data_dir)
-    store = scratch_store(spark, "notified")
+    store = Store(spark, root or scratch_folder(spark, "notified"))
     start_notified_ingest(notices, landing, FAKEDATA_FOLDER, FAKEDATA, store).awaitTermination()
     return store.read("stage").select("file_path", F.col("line_no").cast("int"), *FAKEDATA.names)
 
 
-def stream_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Route the order feed to a stage or a quarantine as it arrives; return the totals per delivery and outcome."""
-    store = scratch_store(spark, "feed")
+    store = Store(spark, root or scratch_folder(spark, "feed"))
     start_feed_validation(stream_table(spark, data_dir, "order_feed"), store).awaitTermination()
     return store.read("totals")
 
 
-def stream_metric_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metric_period_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep five-minute statistics of every series up to date, accepting points up to three hours late."""
-    store = scratch_store(spark, "period-statistics")
+    store = Store(spark, root or scratch_folder(spark, "period-statistics"))
     start_period_statistics(stream_table(spark, data_dir, "metric_points"), store).awaitTermination()
     return store.read("period_statistics")
 
 
-def stream_run_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_metrics_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every job run's latest value of each collected metric up to date."""
     points, job_runs = stream_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "job_runs")
-    store = scratch_store(spark, "latest-values")
+    store = Store(spark, root or scratch_folder(spark, "latest-values"))
     start_latest_values(points, job_runs, store).awaitTermination()
     columns = ("job_run_id", "metric_name", "job_name", "period_start", "sample_count", "metric_value")
     return store.read("latest_values").select(*columns)

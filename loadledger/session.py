@@ -1,11 +1,14 @@
 """The Spark session, and scratch space that every executor can reach."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -27,7 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under the cluster's shared checkpoint folder."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or _fallback_checkpoint_folder(spark)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    logger.info("using scratch folder %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

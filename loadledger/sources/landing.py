@@ -22,7 +22,7 @@ from loadledger.tally import Tally
 HeaderReader = Callable[[Column], Column]
 
 # With this much to read per core, no single cell of a table can keep the other cores waiting for long.
-_EVEN_BYTES_PER_CORE = 512 * 2**20
+_EVEN_BYTES_PER_CORE = 128 * 2**20
 _RECORDS_PER_BLOCK = 1024
 _FIXED_BYTES_PER_SPLIT = 256
 
@@ -138,6 +138,7 @@ class LandingFolder(Landing):
         text = self._scan("text").select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_length").alias("split_length"),
             F.monotonically_increasing_id().alias("position"),
             F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
         )
@@ -149,7 +150,7 @@ class LandingFolder(Landing):
             splits = splits.withColumn("header", read_header(F.col("header")))
         if fits_broadcast(self.spark, tally.results()["bytes"]):
             splits = F.broadcast(splits)
-        return _non_empty_lines(text.join(splits, ["uri", "split"]), F.col("position") + F.col("line_offset"))
+        return _non_empty_lines(text.join(splits, ["uri", "split"]), _line_number())
 
     def _fix_split_size(self) -> None:
         """Spark sizes splits by the cores that it has at that moment. Both scans must cut the files alike."""
@@ -199,6 +200,8 @@ def _number_splits(text: DataFrame, keep_header: bool) -> DataFrame:
     filled = F.when(F.col("line") != "", F.col("position"))
     splits = text.groupBy("uri", "split").agg(
         F.count("*").alias("line_count"),
+        F.max("split_length").alias("counted_length"),
+        F.min("position").alias("first_position"),
         F.max("position").alias("last_position"),
         F.min(filled).alias("opening_position"),
         (F.min_by("line", filled) if keep_header else null("string")).alias("opening_line"),
@@ -207,7 +210,19 @@ def _number_splits(text: DataFrame, keep_header: bool) -> DataFrame:
     return splits.withColumn("line_offset", F.sum("line_count").over(so_far) - F.col("last_position")).select(
         "uri",
         "split",
+        "counted_length",
+        "first_position",
+        "last_position",
         "line_offset",
         F.first("opening_line", ignorenulls=True).over(so_far).alias("header"),
         F.min(F.col("opening_position") + F.col("line_offset")).over(so_far).alias("header_no"),
     )
+
+
+def _line_number() -> Column:
+    """Fails the job, rather than lose or misnumber lines, if the two scans did not cut the files alike after all."""
+    position = F.col("position")
+    same_split = F.col("split_length") == F.col("counted_length")
+    counted = same_split & position.between(F.col("first_position"), F.col("last_position"))
+    changed = F.raise_error("the spark.sql.files settings changed while landed files were being read")
+    return F.when(counted, position + F.col("line_offset")).otherwise(changed)

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.warehouse.store import Store, Transaction
 
+_CHECKPOINT = "checkpoint"
+
 
 def start_stream(
     stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], interval: str | None = None
@@ -16,7 +18,7 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without, it ends once it has caught up.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", store.folder.path("checkpoint"))
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", store.folder.path(_CHECKPOINT))
     return writer.trigger(**trigger).start()
 
 
@@ -24,6 +26,8 @@ def start_transactions(
     stream: DataFrame, store: Store, apply: Callable[[DataFrame, Transaction], None], interval: str | None = None
 ) -> StreamingQuery:
     """Make one commit per micro-batch. It carries the batch's number, so a batch that Spark replays is skipped."""
+    if "micro_batch" in store.head().notes and not store.folder.exists(_CHECKPOINT):
+        raise ValueError(f"{store.folder.root} has lost its checkpoint, so new micro-batches would pass for replays")
 
     def handle(rows: DataFrame, micro_batch: int) -> None:
         head = store.head()

@@ -64,6 +64,12 @@ def test_a_folder_numbers_lines_across_the_splits_of_large_files(spark, tmp_path
         assert join in plan_of(lines)
 
 
+def test_changing_the_splits_between_the_two_scans_fails_the_job(spark, tmp_path):
+    lines = LandingFolder(spark, write_texts(tmp_path, FILES)).lines()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}), pytest.raises(Exception, match="changed while"):
+        lines.collect()
+
+
 def test_a_folder_takes_deliveries_from_paths_and_passes_over_empty_files(spark, tmp_path):
     landing = LandingFolder(spark, write_texts(tmp_path, FILES), "drop([0-9]+)/").select("in/", ".csv")
     first = landing.where(F.col("delivery") == 1)

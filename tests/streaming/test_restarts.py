@@ -97,6 +97,13 @@ def test_feed_rows_are_routed_once(hostile_dir, store, feed):
     assert routed == {(row.delivery, row.outcome): row.row_count for row in store.read("totals").collect()}
 
 
+def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, hostile_dir, store):
+    with store.transaction() as changes:
+        changes.commit.notes["micro_batch"] = 3
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        loads.start_feed_validation(stream_table(spark, hostile_dir, "order_feed"), store)
+
+
 def test_period_statistics_take_in_points_in_any_order(hostile_dir, store, feed):
     feed("metric_points", lambda points: start_period_statistics(points, store))
     assert_matches_sql(store.read("period_statistics"), hostile_dir, streams_sql.STREAM_METRIC_PERIOD_STATS)

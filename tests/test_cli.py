@@ -6,9 +6,12 @@ import pytest
 from loadledger.cli import main
 from loadledger.plans.catalog import named_queries
 from loadledger.plans.merges_sql import STAGE_MERGE_RESTART
+from loadledger.schemas import TableDefinition
 from loadledger.sources.tables import table_path
 from tests.support import assert_matches_sql, rows_of, write_texts
 
+PAIR_SCHEMA = TableDefinition.from_code("l1s1", key_count=1, max_length=64, legacy=True).source_schema.json()
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -36,6 +39,24 @@ def test_generated_data_can_be_ingested(run, tmp_path):
     assert printed.endswith("read 25 records into five_CSV_PYTHON\n")
 
 
+def test_csv_can_be_copied_by_a_schema(run, tmp_path):
+    folder = write_texts(tmp_path / "in", {"a.csv": "id,note\n1,a\n2,b"})
+    assert run("copy-csv", folder, tmp_path / "out", "--schema", PAIR_SCHEMA) == "read 2 records\n"
+
+
+@pytest.mark.parametrize("schema", ["l1s1", PAIR_SCHEMA], ids=["code", "document"])
+def test_documents_can_be_loaded_by_either_kind_of_schema(run, tmp_path, schema):
+    folder = write_texts(tmp_path / "in", {"a.json": '[{"Column_1": 1, "Column_2": "a"},\n{"Column_2": "no key"}]'})
+    entry = json.loads(run("load-documents", folder, tmp_path, "PAIRS", "--schema", schema))
+    assert (entry["rows_inserted"], entry["rows_rejected"]) == (1, 1)
+
+
+def test_a_stream_takes_up_where_it_left_off(run, tmp_path, hostile_dir):
+    for _ in range(2):
+        assert "accepted" in run("stream", "stream_feed_validation", hostile_dir, tmp_path)
+    assert len(list(tmp_path.glob("commits/*.json"))) == 1
+
+
 def test_sales_can_be_loaded_rolled_back_and_read(run, spark, tmp_path):
     files = {"drop1/a.csv": "Order ID,Country\n1,Tuvalu", "drop5/a.csv": "country,order_id\nNauru,1"}
     folder = write_texts(tmp_path / "in", files)
