@@ -52,8 +52,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
-def _list_queries(_options: Namespace) -> None:
-    """List the named queries."""
+def _list_queries(options: Namespace) -> None:
+    """List the named queries, or describe one."""
+    if options.name:
+        print(inspect.getdoc(named_queries()[options.name]))
+        return
     for name, query in named_queries().items():
         print(f"{name:30}{_summary(query)}")
 
@@ -201,7 +204,7 @@ def _parser() -> ArgumentParser:
             add_arguments(command)
         return command
 
-    add("queries", _list_queries)
+    add("queries", _list_queries).add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
 
     command = add("query", _query, _result_arguments)
     command.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -11,8 +11,8 @@ from loadledger.jobs.ingest import RUNS_FOLDER, ingest
 from loadledger.operators.definitions import route, schema_problem
 from loadledger.operators.mapping import empty_like
 from loadledger.operators.run_times import cells
-from loadledger.operators.skew import lookup
 from loadledger.operators.workflows import Workflows, with_test_columns, workflow_jobs
+from loadledger.skew import lookup
 from loadledger.warehouse.run_registry import JobRun, RunRegistry
 from loadledger.warehouse.store import Store
 from loadledger.workload import ROUTES, LoadTest

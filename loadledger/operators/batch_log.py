@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import null
 from loadledger.functions.times import clock_time, period_start
-from loadledger.operators.skew import lookup
+from loadledger.skew import lookup
 
 INITIALIZED = "INITIALIZED"
 DONE = "DONE"

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import any_of, first_label, holds, matches, translated
-from loadledger.operators.skew import lookup
 from loadledger.operators.workflows import with_test_columns
 from loadledger.schemas import CODE_GROUP, CODE_LETTERS, WAREHOUSE_TYPES
+from loadledger.skew import lookup
 from loadledger.sources.files import FORMATS
 from loadledger.workload import DATA_FOLDER, ROUTES, destination_suffix
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import first_label
 from loadledger.functions.digest import DIGEST
-from loadledger.operators.skew import find_hot_keys, lookup
 from loadledger.operators.versions import OPEN, content_columns, ever_valid, has_key, is_open, valid_in, with_digest
+from loadledger.skew import find_hot_keys, lookup
 
 
 def current_versions(history: DataFrame) -> DataFrame:

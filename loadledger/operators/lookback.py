@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.times import period_start, seconds
-from loadledger.operators.skew import lookup
+from loadledger.skew import lookup
 
 
 class Measure(NamedTuple):

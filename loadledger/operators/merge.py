@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import any_of, first_label, holds
 from loadledger.functions.digest import DIGEST, DIGEST_LENGTH
-from loadledger.operators.skew import find_hot_keys, fits_broadcast, lookup
 from loadledger.operators.versions import content_columns, has_key, is_live, is_open, with_digest
+from loadledger.skew import find_hot_keys, fits_broadcast, lookup
 
 # Stands in for the digest of a key that one batch sends with several contents; it differs from every digest.
 _CONFLICT = "conflict"
@@ -119,7 +119,7 @@ def preview_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) ->
         "reinsert": F.col("_variants") > 1,
     }
     # Only a hot key can have a hot content, and keys are much cheaper to count.
-    hot_contents = find_hot_keys(stage, keys) and find_hot_keys(staged, [*keys, DIGEST])
+    hot_contents = find_hot_keys(staged, [*keys, DIGEST]) if find_hot_keys(stage, keys) else []
     judged = lookup(staged, known, [*keys, DIGEST], hot_keys=hot_contents)
     return judged.select(*columns, first_label(actions, "skip").alias("action"))
 
@@ -162,7 +162,8 @@ def _resent_keys(sendings: DataFrame, keys: Sequence[str], batch_ids: range) ->
     """One row per key that a batch sends when it is already known.
 
     For each such batch, ``_content_in_<batch>`` is the one digest that it sent or the conflict mark.
-    ``_repeated_in`` lists the batches whose one content was in the key's previous sending.
+    ``_repeated_in`` lists the batches whose one content was in the key's previous sending. That is so when the last
+    earlier batch to send the content is also the last earlier one to send the key at all.
     """
     sent_in = F.col("_sent_in")
     last_sent = [

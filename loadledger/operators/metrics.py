@@ -10,7 +10,7 @@ from loadledger.functions.columns import any_of, first_label, translated
 from loadledger.functions.numbers import is_finite
 from loadledger.functions.times import period_start, seconds
 from loadledger.operators.lookback import Lookback, Measure
-from loadledger.operators.skew import lookup
+from loadledger.skew import lookup
 
 NAMESPACE = "Etl"
 PERIOD_SECONDS = 300

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.operators.skew import lookup
 from loadledger.session import materialize
+from loadledger.skew import lookup
 from loadledger.tally import Tally
 
 _HOPS_PER_PASS = 3

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import holds
-from loadledger.operators.skew import lookup, with_range_number
 from loadledger.operators.workflows import job_settings
+from loadledger.skew import lookup, with_range_number
 
 _SERIES = ("job_name", "test_name", "test_format", "target")
 _SERIES_ORDER = ("started_at", "job_run_id", "workflow_run_id")

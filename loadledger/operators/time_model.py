@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import null
 from loadledger.operators.run_times import cells
-from loadledger.operators.skew import lookup
+from loadledger.skew import lookup
 from loadledger.sources.tables import no_rows
 
 # The terms that scale the rate, and the columns whose values make up a level of each.

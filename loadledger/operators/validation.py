@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from loadledger.functions.columns import any_of, first_label, named, null, once
 from loadledger.functions.numbers import PLAIN_NUMBERS, NumberSyntax
 from loadledger.operators.mapping import convert
-from loadledger.operators.skew import find_hot_keys, lookup
 from loadledger.operators.versions import has_key
 from loadledger.schemas import TableDefinition
+from loadledger.skew import find_hot_keys, lookup
 
 # Why a value is refused. A row is rejected for the first of these that applies to any of its values.
 REASONS = ("null_key", "bad_integer", "bad_number", "bad_boolean", "too_long")

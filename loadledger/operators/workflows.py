@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import first_label, once
 from loadledger.functions.json_text import parse_properties
 from loadledger.functions.numbers import parse_count
-from loadledger.operators.skew import lookup
+from loadledger.skew import lookup
 from loadledger.sources.tables import read_table
 
 # Jobs that serve a test rather than being measured by it, and the job for trials by hand.

@@ -16,7 +16,10 @@ _MONTH_END = datetime(2024, 4, 1)
 def batch_log_open(
     spark: SparkSession, data_dir: str, time: datetime = _MONTH_END, new_tables: Sequence[str] = ("FIRST_LOAD",)
 ) -> DataFrame:
-    """Write the log with a next batch opened for every logged table and every new one; return the new entries."""
+    """Write the log with a next batch opened for every logged table and every new one; return the new entries.
+
+    The next id follows a table's highest, finished or not, so ids that were skipped or abandoned are never reused.
+    """
     log, store = read_table(spark, data_dir, "batch_log"), scratch_store(spark, "batch-log")
     tables = log.select("tablename").union(spark.range(1).select(F.explode(F.lit(list(new_tables)))))
     with store.transaction() as changes:
@@ -26,7 +29,10 @@ def batch_log_open(
 
 
 def batch_log_close(spark: SparkSession, data_dir: str, time: datetime = _MONTH_END) -> DataFrame:
-    """Write the log with every table's latest open batch closed, and return all of it."""
+    """Write the log with every table's latest open batch closed, and return all of it.
+
+    Older batches that never finished stay as they are, for the audit to find.
+    """
     log, store = read_table(spark, data_dir, "batch_log"), scratch_store(spark, "batch-log")
     with store.transaction() as changes:
         changes.replace("batch_log", changes.write(close_latest_entries(log, time)))
@@ -34,5 +40,8 @@ def batch_log_close(spark: SparkSession, data_dir: str, time: datetime = _MONTH_
 
 
 def batch_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table: stuck loads, ids taken twice by concurrent loads, skipped ids and overlapping loads."""
+    """Per table: stuck loads, ids taken twice by concurrent loads, skipped ids and overlapping loads.
+
+    An entry overlaps if it started while an earlier load of its table had not ended. Fully equal entries count once.
+    """
     return audit_log(read_table(spark, data_dir, "batch_log"))

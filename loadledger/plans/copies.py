@@ -34,7 +34,10 @@ def coded_json_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_parquet_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the columns of the Parquet test records that their schema code names, unchanged."""
+    """Copy the columns of the Parquet test records that their schema code names, unchanged.
+
+    Nothing is checked or rounded, so this measures plain reading and writing.
+    """
     folder = table_path(data_dir, "test_records")
     return _copy(spark, LoadTest("records", folder, "parquet", datasets.RECORDS_CODE, target="files"))
 

@@ -16,12 +16,18 @@ _FULL_SCHEMA = "Column_1 BIGINT NOT NULL, Column_2 STRING, Column_3 STRING, Colu
 
 
 def fake_data_from_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate CSV test data from a schema code."""
+    """Generate CSV test data from a schema code.
+
+    Ids count from 1. All other values are hashes of their place, so a test can be repeated on the very same rows.
+    """
     return _generate(spark, data_dir, define_data(max_length=64, schema=datasets.FAKEDATA_CODE))
 
 
 def fake_data_from_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate CSV test data from a full schema, passed as base64-encoded JSON."""
+    """Generate CSV test data from a full schema, passed as base64-encoded JSON.
+
+    Names and types are kept, no id is added, and the column that cannot be null counts the rows.
+    """
     encoded = base64.b64encode(StructType.fromDDL(_FULL_SCHEMA).json().encode()).decode()
     return _generate(spark, data_dir, define_data(max_length=128, schema=encoded))
 
@@ -32,7 +38,11 @@ def fake_data_from_column_count(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fake_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the next delivery of test records: a tenth of the keys updated, a tenth left out and a tenth new."""
+    """Derive the next delivery of test records: a tenth of the keys updated, a tenth left out and a tenth new.
+
+    It gives a merge test known shares of work. The batch is written as the next delivery and is returned with each
+    row's ``action``.
+    """
     delivered = read_table(spark, data_dir, "test_records")
     return deliver_changes(delivered, datasets.RECORDS, scratch_folder(spark, "delivery"))
 

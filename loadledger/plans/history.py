@@ -16,17 +16,26 @@ from loadledger.sources.tables import read_table, table_path
 
 
 def history_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open versions."""
+    """The open versions.
+
+    Nothing is picked or merged, so an order with several open versions appears several times.
+    """
     return history.current_versions(_orders(spark, data_dir)).drop("batchid_out", DIGEST)
 
 
 def history_as_of_batch(spark: SparkSession, data_dir: str, batch_id: int = 12) -> DataFrame:
-    """The versions that held after a given batch."""
+    """The versions that held after a given batch.
+
+    This reproduces what a report saw then. Both the first and the last batch of a version count.
+    """
     return history.as_of_batch(_orders(spark, data_dir), batch_id).drop(DIGEST)
 
 
 def history_as_of_time(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 3, 17, 2, 2)) -> DataFrame:
-    """The versions that a reader saw at a given time: those of the last batch that had finished by then."""
+    """The versions that a reader saw at a given time: those of the last batch that had finished by then.
+
+    The batch log says which batch that was. If none had finished, there are no rows.
+    """
     batch_id = last_done_by(read_table(spark, data_dir, "batch_log"), ORDER_HISTORY, time)
     versions = _orders(spark, data_dir)
     visible = empty_like(versions) if batch_id is None else history.as_of_batch(versions, batch_id)
@@ -34,33 +43,54 @@ def history_as_of_time(spark: SparkSession, data_dir: str, time: datetime = date
 
 
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's inserts, updates and deletions, for downstream consumers."""
+    """Every batch's inserts, updates and deletions, for downstream consumers.
+
+    Each version appears once for the batch that opened it, as ``insert`` or ``update_new``, and once for the batch that
+    closed it, as ``delete`` or ``update_old``.
+    """
     return history.change_feed(_orders(spark, data_dir), ORDERS.keys)
 
 
 def history_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail: which field of which order changed in which batch, from what to what."""
+    """An audit trail: which field of which order changed in which batch, from what to what.
+
+    Values are given as text. Where a batch replaced or opened several versions of an order there is no telling which
+    became which, and nothing is reported.
+    """
     return history.field_changes(_orders(spark, data_dir), ORDERS.keys)
 
 
 def history_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals per batch: versions opened and closed, and the size and revenue of the state after it."""
+    """Control totals per batch: versions opened and closed, and the size and revenue of the state after it.
+
+    These are the figures to reconcile with the sender's own. A batch that changed nothing has no row.
+    """
     totals = history_audit.batch_totals(_orders(spark, data_dir), ORDERS.keys, "totalrevenue")
     return totals.withColumnsRenamed({"valid_keys": "valid_orders", "valid_amount": "valid_revenue"})
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose versions overlap, leave gaps, end before they begin, or do not leave exactly one open."""
+    """Orders whose versions overlap, leave gaps, end before they begin, or do not leave exactly one open.
+
+    Such faults are left by loads that stopped half way or ran twice. A sound order has no row.
+    """
     return history_audit.integrity_findings(_orders(spark, data_dir), ORDERS.keys)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str, batch_id: int = 12) -> DataFrame:
-    """How the loads since a given batch have restated monthly revenue and profit per country."""
+    """How the loads since a given batch have restated monthly revenue and profit per country.
+
+    It shows which figures that were already reported no longer hold. Orders without a readable date share the month
+    null.
+    """
     return restated_revenue(_orders(spark, data_dir), batch_id)
 
 
 def history_rollback(spark: SparkSession, data_dir: str, batch_id: int = 20) -> DataFrame:
-    """Write the history and its log as they stood after a given batch, and return the restored versions."""
+    """Write the history and its log as they stood after a given batch, and return the restored versions.
+
+    This undoes bad loads: later versions are dropped, and those that later batches closed are open again.
+    """
     table = scratch_table(spark, ORDER_HISTORY, ORDERS)
     table.adopt(table_path(data_dir, "order_history"), table_path(data_dir, "batch_log"))
     table.roll_back(batch_id)
@@ -68,7 +98,11 @@ def history_rollback(spark: SparkSession, data_dir: str, batch_id: int = 20) ->
 
 
 def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history with equal versions in touching batches joined, and return it with their counts."""
+    """Write the history with equal versions in touching batches joined, and return it with their counts.
+
+    Conflicting repeats make a merge close and insert the same content again and again. Joining those versions changes
+    no batch's set of orders. Versions that end before they begin are dropped.
+    """
     table = scratch_table(spark, ORDER_HISTORY, ORDERS)
     table.adopt(table_path(data_dir, "order_history"))
     return table.compact().drop(DIGEST)

@@ -17,12 +17,19 @@ from loadledger.sources.tables import read_table
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, bytes and lines by folder, format and delivery, files that no reader supports included."""
+    """Files, bytes and lines by folder, format and delivery, files that no reader supports included.
+
+    Every file is counted once, so strays that a load would pass over without a word show up here.
+    """
     return landing_checks.inventory(read_table(spark, data_dir, "landing_files"))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each CSV file's header against its declared columns, before a positional read loses a row or shifts values."""
+    """Each CSV file's header against its declared columns, before a positional read loses a row or shifts values.
+
+    ``status`` is ``ok``, ``reordered``, ``mismatch``, ``no_header`` or ``empty``. Case, spaces and underscores in the
+    names do not matter.
+    """
     expected = {
         datasets.SALES_FOLDER: ORDERS.names,
         FAKEDATA_FOLDER: FAKEDATA.names,
@@ -32,12 +39,20 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each JSON file's records, and the lines or documents that a reader would silently turn into null rows."""
+    """Each JSON file's records, and the lines or documents that a reader would silently turn into null rows.
+
+    Test data holds one object per line, and every other file is one document. Only the syntax is checked, not the
+    fields.
+    """
     return landing_checks.check_json(LandingTable.read(spark, data_dir), lines_prefix=FAKEDATA_FOLDER)
 
 
 def coded_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the CSV test data into good and malformed lines, and list the malformed ones for repair."""
+    """Split the CSV test data into good and malformed lines, and list the malformed ones for repair.
+
+    Each is given with its file, its line number, its text and the first reason that applies: ``field_count``,
+    ``null_key``, ``bad_integer``, ``bad_number`` or ``too_long``.
+    """
     store = scratch_store(spark, "screened")
     files = LandingTable.read(spark, data_dir).select(FAKEDATA_FOLDER, ".csv")
     screen_records(csv_by_position(files, FAKEDATA.names), FAKEDATA, store)
@@ -52,7 +67,11 @@ def sales_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that the CSV and JSON copies of the test data do not hold equally often."""
+    """Rows that the CSV and JSON copies of the test data do not hold equally often.
+
+    Load times of two formats can only be compared if both hold the same rows. Rows are compared per delivery, whichever
+    file holds them.
+    """
     landing, mapping = LandingTable.read(spark, data_dir), mapping_from_schema(FAKEDATA.source_schema)
     lines = json_lines(landing.select(FAKEDATA_FOLDER, ".json"), FAKEDATA, strings_only=True)
     records = {
@@ -65,6 +84,9 @@ def format_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_notice_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue notices against landed files: what a notice-driven load would miss, and what has vanished."""
+    """Queue notices against landed files: what a notice-driven load would miss, and what has vanished.
+
+    One row per path, which is ``announced``, ``unannounced`` or ``missing``, with its messages and their redeliveries.
+    """
     notices, files = read_table(spark, data_dir, "file_notices"), read_table(spark, data_dir, "landing_files")
     return landing_checks.reconcile_notices(notices, files)

@@ -16,17 +16,28 @@ from loadledger.sources.tables import read_table, table_path
 
 
 def stage_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stage as the next batch: close the versions that changed and open the new ones."""
+    """Merge the stage as the next batch: close the versions that changed and open the new ones.
+
+    The batch takes the number after the highest in the log. Orders that the stage lacks stay open. Returns every
+    version of the resulting history.
+    """
     return _merged(spark, data_dir)
 
 
 def stage_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo what the last, unfinished batch left behind, then merge the stage in its place exactly once."""
+    """Undo what the last, unfinished batch left behind, then merge the stage in its place exactly once.
+
+    Versions that batches after the last DONE one opened are dropped, and those that they closed are reopened. Until the
+    new batch is DONE, readers see the history as of that last finished batch.
+    """
     return _merged(spark, data_dir, undo_unfinished=True)
 
 
 def merge_quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stage with null and repeated order ids set aside, so that merging it again would change nothing."""
+    """Merge the stage with null and repeated order ids set aside, so that merging it again would change nothing.
+
+    All rows of a repeated id go to the quarantine, even equal ones, and the order's versions stay as they are.
+    """
     return _merged(spark, data_dir, on_duplicate_keys="quarantine")
 
 
@@ -36,18 +47,29 @@ def stage_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open versions that the stage would close."""
+    """The open versions that the stage would close.
+
+    A dry run for whoever has to approve a load. Each version is shown as it would read afterwards.
+    """
     batch_id = log_position(read_table(spark, data_dir, "batch_log"), ORDER_HISTORY).last_batch + 1
     return merge.expiring_versions(*_history_and_stage(spark, data_dir), ORDERS.keys, batch_id)
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the merge would do with each staged row."""
+    """What the merge would do with each staged row.
+
+    A dry run that returns the stage with an ``action``: ``insert_null_key``, ``insert_new``, ``insert_changed``,
+    ``reinsert`` or ``skip``.
+    """
     return merge.preview_merge(*_history_and_stage(spark, data_dir), ORDERS.keys)
 
 
 def merge_rerun_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders for which merging the same stage a second time is not a no-op."""
+    """The orders for which merging the same stage a second time is not a no-op.
+
+    Null ids and orders that are staged with several contents make the history grow with every repeat. The counts are
+    what one repeat closes and inserts.
+    """
     return merge.rerun_churn(read_table(spark, data_dir, "order_stage"), ORDERS.keys)
 
 
@@ -58,7 +80,10 @@ def orders_missing_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how much of the stage is new or changed, for sizing the cluster before the merge."""
+    """Roughly how much of the stage is new or changed, for sizing the cluster before the merge.
+
+    One row. The numbers of rows are exact; those of orders and contents come from sketches and need no join.
+    """
     estimate = estimate_merge(*_history_and_stage(spark, data_dir), ORDERS.keys)
     return estimate.withColumnsRenamed({"staged_keys": "staged_orders", "new_keys": "new_orders"})
 

@@ -17,14 +17,22 @@ _CUSTOM_PERIOD_SECONDS = 1000
 
 
 def metrics_collect_long(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
-    """Collect seven metrics for every measured job of one or all workflow runs; return the metrics table."""
+    """Collect seven metrics for every measured job of one or all workflow runs; return the metrics table.
+
+    They are the job's execution time and six readings. Each reading is taken from the first five-minute period that has
+    any within the three hours before the collection, and is -1 if there is none. Jobs whose run cannot be found are
+    recorded as skipped instead of stopping the collection.
+    """
     store = scratch_store(spark, "metrics")
     collect_metrics(Workflows.read(spark, data_dir), _points(spark, data_dir), store, workflow_run_id)
     return store.read("metrics")
 
 
 def metrics_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the metrics, those of trials by hand too, and write the CSV report with one row per job."""
+    """Collect the metrics, those of trials by hand too, and write the CSV report with one row per job.
+
+    The same values go to the metrics table in long form. The report's path holds the date and time of writing.
+    """
     store = scratch_store(spark, "metrics")
     collected = collect_metrics(Workflows.read(spark, data_dir), _points(spark, data_dir), store, excluded=SUPPORT_JOBS)
     report = wide_form(collected)
@@ -33,17 +41,27 @@ def metrics_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute statistics of every series."""
+    """Five-minute statistics of every series.
+
+    A series is a metric with all its dimensions. Every finite point counts, however late it came.
+    """
     return metrics.period_statistics(_points(spark, data_dir))
 
 
 def metric_configured_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job run's five-minute series of the collected metrics, each with its own statistic."""
+    """Each job run's five-minute series of the collected metrics, each with its own statistic.
+
+    Bytes and records are summed and the others averaged. Periods are numbered from 1, so that runs can be laid side by
+    side.
+    """
     return metrics.configured_series(_points(spark, data_dir))
 
 
 def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of each job's CPU, heap and disk readings over all its runs."""
+    """The estimated median and tail of each job's CPU, heap and disk readings over all its runs.
+
+    Every estimate is a real reading whose rank is close to the wanted one. Count and maximum are exact.
+    """
     return metrics.gauge_percentiles(_points(spark, data_dir))
 
 
@@ -53,19 +71,28 @@ def metric_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_counter_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The custom counter, summed over the 60,000 seconds before each workflow run's collection."""
+    """The custom counter, summed over the 60,000 seconds before each workflow run's collection.
+
+    The counter belongs to no job, so a point counts for every run whose window holds it.
+    """
     runs, points = read_table(spark, data_dir, "workflow_runs"), _points(spark, data_dir)
     return metrics.counter_sums(runs, points, F.expr(_CUSTOM_COUNTER), _CUSTOM_WINDOW_SECONDS, _CUSTOM_PERIOD_SECONDS)
 
 
 def job_run_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job run's use of resources from start to end, for sizing workers."""
+    """Each job run's use of resources from start to end, for sizing workers.
+
+    The collector only sees a run's first period, which misses later peaks. A figure without points is -1.
+    """
     job_runs, job_defs = read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "job_defs")
     return metrics.resource_summary(job_runs, job_defs, _points(spark, data_dir))
 
 
 def records_read_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each successful load read against its test's rows, exposing lost rows and repeated scans."""
+    """The records that each successful load read against its test's rows, exposing lost rows and repeated scans.
+
+    The ``verdict`` is ``exact``, ``short``, ``over`` or ``no_data``. A point that was delivered twice counts once.
+    """
     loads = successful_loads(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "job_runs"))
     return metrics.compare_records_read(loads, _points(spark, data_dir))
 

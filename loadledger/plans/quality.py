@@ -16,47 +16,76 @@ from loadledger.sources.tables import read_table
 
 
 def feed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each value of the order feed that the target's types or lengths would refuse."""
+    """Each value of the order feed that the target's types or lengths would refuse.
+
+    A load names only the first fault of a row. This lists all of them, field by field, so that a sender can repair a
+    row in one go.
+    """
     return refused_values(read_table(spark, data_dir, "order_feed"), FEED, SALES_NUMBERS, keep=["delivery", "order_id"])
 
 
 def feed_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every feed column in every delivery, for choosing keys and lengths and for spotting drift."""
+    """A profile of every feed column in every delivery, for choosing keys and lengths and for spotting drift.
+
+    Values are taken raw. All figures are exact except the number of distinct values, which comes from a sketch.
+    """
     return profile_text_columns(read_table(spark, data_dir, "order_feed"), "delivery", FEED.names)
 
 
 def target_type_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test records in the warehouse's types, flagged where a number does not fit."""
+    """The test records in the warehouse's types, flagged where a number does not fit.
+
+    Doubles are rounded half-up to four places. NaN, infinities and magnitudes from 1e26 up turn null.
+    """
     return coerce_to_target(read_table(spark, data_dir, "test_records"), RECORDS)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the test records by the target's NOT NULL and length constraints, and return those that break any."""
+    """Split the test records by the target's NOT NULL and length constraints, and return those that break any.
+
+    Spark enforces neither when it writes files. ``violations`` lists everything that a row breaks.
+    """
     store = scratch_store(spark, "constraints")
     enforce_constraints(read_table(spark, data_dir, "test_records"), RECORDS, store)
     return store.read("bad")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys sent more than once in a delivery of test records, telling plain repeats from conflicts."""
+    """Keys sent more than once in a delivery of test records, telling plain repeats from conflicts.
+
+    Plain repeats only inflate a history. Conflicts leave a key with several open versions.
+    """
     return repeated_keys(read_table(spark, data_dir, "test_records"), RECORDS.keys)
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered key against its earlier deliveries: real changes, and stale copies that would undo them."""
+    """Each delivered key against its earlier deliveries: real changes, and stale copies that would undo them.
+
+    A key is ``new``, ``unchanged``, ``changed``, or ``reverted`` to what an earlier delivery than its last one held.
+    """
     return compare_deliveries(read_table(spark, data_dir, "test_records"), RECORDS.keys)
 
 
 def row_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged orders with the digest by which the merge detects changes."""
+    """The staged orders with the digest by which the merge detects changes.
+
+    Two rows share a digest exactly when all their fields are equal, on any machine and in any run.
+    """
     return with_digest(read_table(spark, data_dir, "order_stage"))
 
 
 def sales_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged orders whose totals do not add up or whose dates are unreadable or reversed."""
+    """Staged orders whose totals do not add up or whose dates are unreadable or reversed.
+
+    Revenue and cost must be units times price and units times cost, and profit their difference. There is a flag per
+    rule, and sound orders have no row.
+    """
     return broken_rules(read_table(spark, data_dir, "order_stage"))
 
 
 def whole_number_rounding_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a target with whole-number money columns would round away from the staged orders."""
+    """What a target with whole-number money columns would round away from the staged orders.
+
+    Per country and item type it counts the rows that would change and sums revenue and profit both ways.
+    """
     return rounding_loss(read_table(spark, data_dir, "order_stage"))

@@ -16,7 +16,10 @@ from loadledger.sources.tables import read_table
 
 
 def run_properties_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All run properties and default job arguments as one searchable table of names and values."""
+    """All run properties and default job arguments as one searchable table of names and values.
+
+    Unreadable JSON gives no rows. ``int_value`` holds the value as a number where it is a plain count.
+    """
     return workflows.flatten_properties(_runs(spark, data_dir), read_table(spark, data_dir, "job_defs"))
 
 
@@ -28,12 +31,20 @@ def schema_code_columns(spark: SparkSession, data_dir: str, report_folder: str |
 
 
 def test_run_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's input folder and target, or why it has none, and whether its data must be generated first."""
+    """Each run's input folder and target, or why it has none, and whether its data must be generated first.
+
+    ``route`` is ``merge`` or ``copy``, or for a test that no load would take ``incomplete``, ``bad_format`` or
+    ``unsupported``.
+    """
     return definitions.route_tests(_runs(spark, data_dir), read_table(spark, data_dir, "landing_files"))
 
 
 def job_run_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each workflow run's measured jobs with their language and run, and every lookup that fails."""
+    """Each workflow run's measured jobs with their language and run, and every lookup that fails.
+
+    ``status`` says why the collector would skip a job: ``no_definition``, ``no_run_id``, ``unknown_run`` or
+    ``wrong_job``.
+    """
     jobs = workflows.look_up_jobs(workflows.Workflows.read(spark, data_dir))
     return jobs.select(
         "workflow_run_id", "job_name", "job_run_id", "job_language", "run_state", "execution_time", "status"
@@ -41,27 +52,44 @@ def job_run_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job run traced back to its first attempt, with the time that the load has really cost."""
+    """Every job run traced back to its first attempt, with the time that the load has really cost.
+
+    A chain is broken if its earliest known run retries one that was purged. Runs that lead into a cycle get nulls.
+    """
     return trace_retries(read_table(spark, data_dir, "job_runs"))
 
 
 def load_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load speed by file format, target, job language and worker type."""
+    """Load speed by file format, target, job language and worker type.
+
+    This is what the performance tests are run for. A load is a successful job run that a workflow run names.
+    """
     return run_times.compare_speeds(_loads(spark, data_dir), read_table(spark, data_dir, "job_defs"))
 
 
 def slow_run_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Performance regressions: loads much slower than the same job's recent runs of the same test."""
+    """Performance regressions: loads much slower than the same job's recent runs of the same test.
+
+    A load is slow if it took over one and a half times the median of the five before it. It takes three to judge.
+    """
     return run_times.flag_slow_loads(_loads(spark, data_dir))
 
 
 def execution_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's fixed start-up time and time per million cells, by format and target."""
+    """Each job's fixed start-up time and time per million cells, by format and target.
+
+    They are the intercept and the slope of a least-squares line, and say whether a job is slow to start or slow to
+    load.
+    """
     return run_times.fit_time_lines(_loads(spark, data_dir))
 
 
 def execution_time_predict(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 21)) -> DataFrame:
-    """Train the time model on loads that started before ``cutoff``, save it, and score the later loads with it."""
+    """Train the time model on loads that started before ``cutoff``, save it, and score the later loads with it.
+
+    Predictions serve to plan workers and time-outs. The later loads play no part in training, so their errors are
+    honest.
+    """
     described = time_model.describe_loads(_loads(spark, data_dir), read_table(spark, data_dir, "job_defs"))
     described, store = materialize(described, "loads"), scratch_store(spark, "time-model")
     is_earlier = F.col("started_at") < clock_time(cutoff)
@@ -73,7 +101,11 @@ def execution_time_predict(spark: SparkSession, data_dir: str, cutoff: datetime
 
 
 def performance_test_workflow(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
-    """Run one workflow run's test from generation to metrics; by default the cheapest one that can be run."""
+    """Run one workflow run's test from generation to metrics; by default the cheapest one that can be run.
+
+    The data is generated unless it exists, each of the workflow's load jobs loads it, and the metrics of those very
+    runs are collected, stored and returned.
+    """
     tables = [read_table(spark, data_dir, name) for name in ("workflow_runs", "workflow_nodes", "job_defs")]
     root = scratch_folder(spark, "performance")
     return run_performance_test(*tables, workflow_run_id, root) if workflow_run_id else run_smoke_test(*tables, root)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import all_of, null
 from loadledger.functions.csv_text import split_lines
-from loadledger.operators.skew import fits_broadcast
 from loadledger.session import materialize
+from loadledger.skew import fits_broadcast
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.tables import read_table, table_path
 from loadledger.tally import Tally

@@ -9,29 +9,41 @@ _ORDER_COLUMNS = """
     totalrevenue DECIMAL(30,4), totalcost DECIMAL(30,4), totalprofit DECIMAL(30,4)"""
 
 SCHEMAS = {
+    # One row per landed file, with its whole text.
     "landing_files": "file_path STRING, delivery INT, modified_at TIMESTAMP_NTZ, file_text STRING",
+    # Queue messages that announce files. They may come twice, late or never.
     "file_notices": "message_id STRING, file_location STRING, revision_id STRING, sent_at TIMESTAMP_NTZ",
+    # Delivered sales orders, every field as text.
     "order_feed": """
         region STRING, country STRING, item_type STRING, sales_channel STRING, order_priority STRING,
         order_date STRING, order_id STRING, ship_date STRING, units_sold STRING, unit_price STRING, unit_cost STRING,
         total_revenue STRING, total_cost STRING, total_profit STRING, delivery INT""",
+    # Delivered test data of the schema code l1s2d2b1.
     "test_records": """
         id BIGINT, col1 BIGINT, col2 STRING, col3 STRING, col4 DOUBLE, col5 DOUBLE, col6 BOOLEAN, delivery INT""",
+    # One batch of typed orders that waits to be merged.
     "order_stage": _ORDER_COLUMNS,
+    # The versions of the orders as a former warehouse left them, with that warehouse's digests.
     "order_history": f"batchid_in BIGINT, batchid_out BIGINT, {_ORDER_COLUMNS}, message_digest STRING",
+    # One entry per attempt to load a batch into a target table.
     "batch_log": """
         tablename STRING, batch_id BIGINT, batch_ts TIMESTAMP_NTZ, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ,
         batch_status STRING""",
+    # The jobs, triggers and crawlers of each workflow.
     "workflow_nodes": "workflow_name STRING, node_type STRING, node_name STRING",
+    # One row per job, with its arguments as a JSON object.
     "job_defs": """
         job_name STRING, default_arguments STRING, runtime_version STRING, worker_type STRING,
         number_of_workers INT""",
+    # One row per workflow run. Its JSON properties define its test and name the runs of its jobs.
     "workflow_runs": """
         workflow_run_id STRING, workflow_name STRING, started_at TIMESTAMP_NTZ, collected_at TIMESTAMP_NTZ,
         run_properties STRING""",
+    # One row per attempt of a job, with its time in seconds and the attempt that it retries.
     "job_runs": """
         job_run_id STRING, job_name STRING, previous_run_id STRING, started_at TIMESTAMP_NTZ, execution_time INT,
         run_state STRING""",
+    # Raw readings, with the times at which they were measured and received.
     "metric_points": """
         job_run_id STRING, job_name STRING, metric_namespace STRING, metric_name STRING, metric_type STRING,
         extra_dimension STRING, ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, metric_value DOUBLE""",

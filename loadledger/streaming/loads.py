@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loadledger.functions.columns import first_label
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.sales import validate_feed
-from loadledger.operators.skew import lookup
 from loadledger.operators.validation import validate
 from loadledger.orders import ORDERS
 from loadledger.schemas import TableDefinition
+from loadledger.skew import lookup
 from loadledger.sources.landing import LandingTable
 from loadledger.sources.records import csv_by_position
 from loadledger.streaming.microbatch import start_stream, start_transactions

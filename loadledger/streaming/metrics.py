@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.functions.times import seconds
 from loadledger.operators import metrics
-from loadledger.operators.skew import lookup
+from loadledger.skew import lookup
 from loadledger.streaming.microbatch import start_transactions
 from loadledger.warehouse.store import Store, Transaction
 

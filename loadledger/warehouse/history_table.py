@@ -160,7 +160,7 @@ class HistoryTable:
         if state.is_adopted and not state.notes.recovered:
             with self.store.transaction(state.commit) as changes:
                 self._cut_log(state, changes, state.notes.last_done)
-                changes.commit.notes.update(recovered=True)
+                changes.commit.notes.update(last_batch=state.notes.last_done, recovered=True)
 
     def roll_back(self, batch_id: int) -> None:
         """Restore the table, its log and its quarantine to their state after the given batch.

@@ -20,7 +20,9 @@ from loadledger.functions.columns import holds
 from loadledger.sources.filesystem import Folder, WorkFolder
 from loadledger.sources.tables import no_rows
 
+# The folder columns of a table that is kept in parts, and of rows that were only written in two.
 _PART = "_part"
+_SIDE = "_side"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -85,17 +87,10 @@ class Transaction:
         rows.write.parquet(self._work.path(name))
         return Segment(rows.schema, (self._in_store(name),))
 
-    def write_parts(self, rows: DataFrame, part: Column) -> dict[str, Segment]:
-        """Write rows in one pass, as one segment per value of ``part``."""
-        name = self._next_name()
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(self._work.path(name))
-        written = [child for child in self._work.children(name) if child.startswith(f"{_PART}=")]
-        return {_part_of(child): Segment(rows.schema, (self._in_store(f"{name}/{child}"),)) for child in written}
-
     def write_split(self, rows: DataFrame, condition: Column) -> tuple[Segment, Segment]:
         """Write rows in one pass, as those that meet a condition and all others. Either segment may be empty."""
-        parts, empty = self.write_parts(rows, holds(condition)), Segment(rows.schema)
-        return parts.get("true", empty), parts.get("false", empty)
+        sides, empty = self._write_by(rows.withColumn(_SIDE, holds(condition)), _SIDE), Segment(rows.schema)
+        return sides.get("true", empty), sides.get("false", empty)
 
     def append(self, table: str, segment: Segment) -> None:
         """Add a segment to a table, which starts as an empty copy of the segment if it is absent."""
@@ -107,7 +102,7 @@ class Transaction:
 
     def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
         """Replace just those parts of a table that ``rows`` has values of ``part`` for."""
-        written = self.write_parts(rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART), part)
+        written = self._write_by(rows.withColumn(_PART, part).hint("rebalance", _PART), _PART)
         existing = self.commit.tables.get(table, Segment(rows.schema))
         kept = Segment(existing.schema, tuple(name for name in existing.folders if _part_of(name) not in written))
         self.replace(table, sum(written.values(), kept))
@@ -124,6 +119,16 @@ class Transaction:
                 raise ValueError(f"{name} was not written by this transaction")
             self._work.remove(name.removeprefix(own))
 
+    def _write_by(self, rows: DataFrame, column: str) -> dict[str, Segment]:
+        """Write rows in one pass, as one segment of the other columns per value of ``column``."""
+        name, schema = self._next_name(), StructType([each for each in rows.schema if each.name != column])
+        rows.write.partitionBy(column).parquet(self._work.path(name))
+        return {
+            child.removeprefix(f"{column}="): Segment(schema, (self._in_store(f"{name}/{child}"),))
+            for child in self._work.children(name)
+            if child.startswith(f"{column}=")
+        }
+
     def _next_name(self) -> str:
         self._writes += 1
         return str(self._writes)
@@ -191,6 +196,8 @@ class Store:
     def consolidate(self, table: str) -> None:
         """Rewrite a table that many appends have left in many small folders as one folder of full-sized files."""
         head = self.head()
+        if any(f"/{_PART}=" in name for name in head.tables[table].folders):
+            raise ValueError(f"{table} is kept in parts, which have to stay apart to be replaced one by one")
         with self.transaction(head) as changes:
             changes.replace(table, changes.write(self.scan(head.tables[table]).hint("rebalance")))
 

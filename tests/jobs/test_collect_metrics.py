@@ -9,6 +9,7 @@ from loadledger.jobs.collect_metrics import EXECUTION_TIME, collect_metrics, wid
 from loadledger.jobs.performance import cheapest_test, run_performance_test
 from loadledger.operators.metrics import BYTES_READ, COLLECTED, RECORDS_READ
 from loadledger.operators.workflows import Workflows
+from loadledger.plans.runs import performance_test_workflow, schema_code_columns
 from loadledger.sources.files import read_back
 from loadledger.sources.tables import SCHEMAS
 from loadledger.warehouse.store import Store
@@ -75,6 +76,19 @@ def test_a_performance_test_measures_every_load_of_its_generated_data(workflows,
     assert Counter(path.name for path in tmp_path.glob("output/*/*")) == {"tiny_JSON_PYTHON": 2}
 
 
+def test_a_smoke_test_finds_a_small_test_among_broken_definitions(spark, hostile_dir):
+    metrics = performance_test_workflow(spark, hostile_dir).where(F.col("metric_name") == RECORDS_READ.name)
+    expected = Counter((job, 10, 10.0) for job in ("load_a", "load_b", "Load_A"))
+    assert rows_of(metrics, "job_name", "number_of_rows", "metric_value") == expected
+
+
+def test_every_run_has_its_columns_listed_or_is_reported_as_invalid(spark, hostile_dir, tmp_path):
+    valid = rows_of(schema_code_columns(spark, hostile_dir, str(tmp_path)), "workflow_run_id")
+    invalid = rows_of(spark.read.json(str(tmp_path)).where("reason IS NOT NULL"), "workflow_run_id")
+    every_run = rows_of(Workflows.read(spark, hostile_dir).workflow_runs, "workflow_run_id")
+    assert Counter(valid.keys()) + invalid == every_run
+
+
 @pytest.mark.parametrize("run", ["unsupported", "escaping", "absent"])
 def test_a_test_that_cannot_be_run_is_refused_before_anything_is_written(workflows, tmp_path, run):
     tables = workflows.workflow_runs, workflows.workflow_nodes, workflows.job_defs

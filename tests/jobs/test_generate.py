@@ -23,9 +23,9 @@ SMALL = TableDefinition.from_code("s1", key_count=0, max_length=1)
         (generation.fake_data_from_column_count, "column_1", 64),
     ],
 )
-def test_generated_files_hold_counted_keys_and_varied_values(spark, sample_dir, query, first_column, max_length):
-    rows = run_sql(sample_dir, "FROM test_records").num_rows
-    columns = query(spark, sample_dir).toArrow().to_pydict()
+def test_generated_files_hold_counted_keys_and_varied_values(spark, any_dir, query, first_column, max_length):
+    rows = run_sql(any_dir, "FROM test_records").num_rows
+    columns = query(spark, any_dir).toArrow().to_pydict()
     assert sorted(columns[first_column]) == list(range(1, rows + 1))
     for values in columns.values():
         assert len(set(values)) > 0.9 * rows

@@ -58,6 +58,19 @@ def test_predictions_beat_the_median_of_equally_large_tests_on_later_loads(spark
     assert error < 0.9 * baseline
 
 
+def test_factors_are_learnt_despite_noise_and_outliers_and_carry_over_to_new_jobs(spark):
+    draw, routes, workers = random.Random(1), {"csv": 1.0, "json": 2.5}, {"small": 2.0, "large": 0.5}
+
+    def load(job: str, noise: float) -> tuple:
+        size, route, worker = draw.choice([0.0, 0.1, 2.0, 50.0]), draw.choice(list(routes)), draw.choice(list(workers))
+        return round((40 + 10 * size * routes[route] * workers[worker]) * noise), size, route, job + worker, worker
+
+    earlier = [load("old", 8 if number % 50 == 0 else draw.uniform(0.9, 1.1)) for number in range(600)]
+    later = [load(job, 1) for job in ("old", "new") for _ in range(50)]
+    scored = time_model.predict(time_model.train(frame(spark, DESCRIBED, earlier)), frame(spark, DESCRIBED, later))
+    assert max(abs(math.log(row.predicted_seconds / row.execution_time)) for row in scored.collect()) < 0.15
+
+
 def test_predictions_are_positive_and_do_not_depend_on_partitioning(spark, hostile_dir):
     predictions = rows_of(execution_time_predict(spark, hostile_dir))
     assert predictions

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loadledger.operators.skew import BROADCAST_SETTING
 from loadledger.schemas import TableDefinition
+from loadledger.skew import BROADCAST_SETTING
 from loadledger.sources.landing import LandingFolder
 from loadledger.sources.records import csv_by_header, json_documents, json_documents_by_folded_name
 from tests.support import landing_of, plan_of, rows_of, settings, write_texts

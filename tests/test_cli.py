@@ -27,6 +27,7 @@ def run(spark, capsys):
 def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(line.split(maxsplit=1) for line in run("queries").splitlines())
     assert list(listed) == list(named_queries())
+    assert "dry run" in run("queries", "merge_preview")
 
 
 def test_a_query_shows_its_rows(run, sample_dir):

@@ -5,8 +5,8 @@ from importlib.util import find_spec
 
 import pytest
 
-from loadledger.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from loadledger.plans.catalog import named_queries
+from loadledger.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from loadledger.sources.tables import SCHEMAS
 from tests.hostile_tables import write_table
 from tests.support import assert_matches_sql, plan_of, settings

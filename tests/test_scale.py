@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from loadledger.operators.history import change_feed
 from loadledger.operators.merge import expiring_versions, merge_batches, preview_merge, summary_size
-from loadledger.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING, fits_broadcast, lookup
 from loadledger.operators.validation import accept_all, reject_unsafe_keys
 from loadledger.operators.versions import OPEN, with_digest
 from loadledger.plans.catalog import named_queries
 from loadledger.schemas import Field, TableDefinition
 from loadledger.session import CHECKPOINT_SETTING, scratch_folder
+from loadledger.skew import BROADCAST_SETTING, HOT_KEY_SETTING, fits_broadcast, lookup
 from tests.support import frame, plan_of, rows_of, settings
 
 # Under these limits a few thousand rows are treated as gigabytes are by default.

@@ -68,6 +68,8 @@ def test_parts_are_replaced_one_by_one(spark, store):
     assert ids(store, "tens") == [0, 5, 11, 12, 20, 25]
     assert ids(store, "tens", parts={"2"}) == [20, 25]
     assert [Path(folder).name for folder in store.unused_folders()] == ["_part=1"]
+    with pytest.raises(ValueError, match="kept in parts"):
+        store.consolidate("tens")
 
 
 def test_consolidating_keeps_the_rows_and_an_earlier_reader_working(spark, store):
