@@ -65,25 +65,39 @@ def flag_slow_loads(loads: DataFrame, recent: int = 5, needed: int = 3, factor:
 def fit_time_lines(loads: DataFrame) -> DataFrame:
     """Per job, format and target: the least-squares line of seconds against millions of cells.
 
-    It takes two different sizes to have a line. A coefficient that is mere rounding noise is given as 0.
+    It takes two different sizes to have a line, and a negligible coefficient is given as 0.
+
+    Sizes and seconds are whole numbers, so the line is worked out from exact sums: one huge outlier cannot blur it,
+    and it does not depend on the order of the rows. Only where 38 digits are not enough is it fitted in doubles.
     """
-    size = F.col("cells")
+    size, seconds = F.col("cells").cast("decimal(18,0)"), F.col("execution_time").cast("decimal(10,0)")
+    count, sizes, times = F.count("*"), F.try_sum(size), F.try_sum(seconds)
+    squares, products = F.try_sum(size * size), F.try_sum(size * seconds)
+    spread = _determinant(count, sizes, sizes, squares)
+    intercept = F.try_divide(_determinant(times, sizes, products, squares), spread)
+    slope = F.try_divide(_determinant(count, times, sizes, products), spread)
 
     def coefficient(fitted: Column) -> Column:
         return F.when(F.min(size) < F.max(size), F.when(F.abs(fitted) < _NEGLIGIBLE, 0.0).otherwise(fitted))
 
     return (
         loads.withColumn("cells", cells())
-        .where(size.isNotNull())
+        .where(F.isnotnull("cells"))
         .groupBy("job_name", "test_format", "target")
         .agg(
-            F.count("*").alias("loads"),
-            coefficient(F.regr_intercept("execution_time", size / 1e6)).alias("startup_seconds"),
-            coefficient(F.regr_slope("execution_time", size / 1e6)).alias("seconds_per_million_cells"),
+            count.alias("loads"),
+            coefficient(F.coalesce(intercept, F.regr_intercept(seconds, size))).alias("startup_seconds"),
+            coefficient(F.coalesce(slope, F.regr_slope(seconds, size)) * 1e6).alias("seconds_per_million_cells"),
         )
     )
 
 
+def _determinant(top_left: Column, top_right: Column, bottom_left: Column, bottom_right: Column) -> Column:
+    """Exact until it is cast to a double; null if it overflows."""
+    difference = F.try_subtract(F.try_multiply(top_left, bottom_right), F.try_multiply(top_right, bottom_left))
+    return difference.cast("double")
+
+
 def _median_of_sorted(values: Column) -> Column:
     middle = (F.size(values) - 1) / 2
     return (values[F.floor(middle)].cast("double") + values[F.ceil(middle)]) / 2

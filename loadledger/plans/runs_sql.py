@@ -88,7 +88,9 @@ SELECT job_name, test_format, target, loads,
     CASE WHEN sizes < 2 THEN NULL WHEN abs(slope) < 1e-6 THEN 0 ELSE slope END AS seconds_per_million_cells
 FROM (
     SELECT job_name, test_format, target, count(*) AS loads, count(DISTINCT x) AS sizes,
-        regr_intercept(execution_time, x) AS intercept, regr_slope(execution_time, x) AS slope
-    FROM (SELECT *, number_of_rows::BIGINT * number_of_columns / 1e6 AS x FROM {shared.LOADS})
+        loads * sum(x * x) - sum(x) * sum(x) AS spread,
+        (sum(y) * sum(x * x) - sum(x) * sum(x * y)) / spread AS intercept,
+        (loads * sum(x * y) - sum(x) * sum(y)) / spread * 1e6 AS slope
+    FROM (SELECT *, number_of_rows::HUGEINT * number_of_columns AS x, execution_time AS y FROM {shared.LOADS})
     WHERE x IS NOT NULL GROUP BY ALL
 )"""

@@ -2,13 +2,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from statistics import fmean, median
+from fractions import Fraction
+from statistics import fmean, mean, median
 
 import pytest
 
 from loadledger.operators import time_model
 from loadledger.operators.retries import trace_retries
-from loadledger.operators.run_times import flag_slow_loads
+from loadledger.operators.run_times import fit_time_lines, flag_slow_loads
 from loadledger.plans import shared_sql
 from loadledger.plans.runs import execution_time_predict
 from tests.support import frame, rows_of, run_sql, settings
@@ -40,6 +41,24 @@ def test_baselines_reach_across_the_ranges_of_a_long_series(spark, ranges):
     assert found == {(f"{number:03}", median(times[:number][-5:]) if number >= 3 else None): 1 for number in range(100)}
 
 
+@pytest.mark.parametrize(
+    "loads",
+    [
+        pytest.param([(10, 5, 11), (999_999_999, 5, 2**31 - 1), (999_999_999, 5, 16)], id="outlier"),
+        pytest.param([(999_999_999, 999_999_999, 500), (100_000_000, 999_999_999, 90)] * 200, id="beyond 38 digits"),
+    ],
+)
+def test_a_time_line_equals_the_one_worked_out_in_fractions(spark, loads):
+    points = [(Fraction(rows * columns, 10**6), Fraction(seconds)) for rows, columns, seconds in loads]
+    mean_x, mean_y = (mean(values) for values in zip(*points, strict=True))
+    slope = sum((x - mean_x) * y for x, y in points) / sum((x - mean_x) ** 2 for x, _ in points)
+    expected = [float(value) if abs(value) >= 1e-6 else 0 for value in (mean_y - slope * mean_x, slope)]
+    columns = """job_name STRING, test_format STRING, target STRING, number_of_rows INT, number_of_columns INT,
+        execution_time INT"""
+    [line] = fit_time_lines(frame(spark, columns, [("job", "csv", None, *load) for load in loads])).collect()
+    assert [line.startup_seconds, line.seconds_per_million_cells] == pytest.approx(expected, rel=1e-12)
+
+
 def test_predictions_beat_the_median_of_equally_large_tests_on_later_loads(spark, data_root):
     data_dir, cutoff = str(data_root / "sf0.1"), datetime(2024, 3, 21)
     loads = run_sql(data_dir, f"SELECT *, number_of_rows || 'x' || number_of_columns AS size FROM {shared_sql.LOADS}")
