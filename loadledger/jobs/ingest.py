@@ -10,7 +10,7 @@ from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.metrics import BYTES_READ, RECORDS_READ
 from loadledger.operators.validation import validate
 from loadledger.schemas import TableDefinition, is_schema_code, schema_from_json
-from loadledger.sources.files import read_back, read_files, write_files
+from loadledger.sources.files import read_back, read_files, spread_scan, write_files
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.landing import Landing, locate
 from loadledger.sources.records import csv_by_position, json_documents, json_lines
@@ -83,7 +83,7 @@ def load_documents(
 def _merge_test_data(spark: SparkSession, test: LoadTest, warehouse: str, landing: Landing | None) -> Ingested:
     table = HistoryTable(spark, warehouse, test.destination, test.definition)
     if test.file_format == "parquet":
-        entries = table.load(validate(_parquet_records(spark, test), table.definition))
+        entries = table.load(validate(spread_scan(_parquet_records(spark, test), test.folder), table.definition))
     else:
         landed = locate(spark, test.folder, test.file_format, landing)
         entries = table.load_files(landed, lambda files: validate(_text_records(files, test), table.definition))

@@ -11,7 +11,7 @@ from loadledger.operators.sales import validate_feed
 from loadledger.operators.validation import REASONS, validate
 from loadledger.orders import ORDERS
 from loadledger.schemas import TableDefinition, schema_from_json
-from loadledger.sources.files import check_format, read_back, read_files, write_files
+from loadledger.sources.files import check_format, read_back, read_files, spread_scan, write_files
 from loadledger.sources.landing import Landing, locate
 from loadledger.sources.records import FIELD_COUNT, csv_by_header, json_documents_by_folded_name
 from loadledger.sources.tables import SCHEMAS
@@ -36,7 +36,7 @@ def load_sales(
     """
     check_format(file_format)
     if file_format == "parquet":
-        feed = read_files(spark, folder, file_format, StructType.fromDDL(SCHEMAS["order_feed"]))
+        feed = spread_scan(read_files(spark, folder, file_format, StructType.fromDDL(SCHEMAS["order_feed"])), folder)
         return table.load(validate_feed(feed, table.definition, _LENIENT_REASONS if lenient else REASONS))
     landed = locate(spark, folder, file_format, landing)
     return table.load_files(landed, lambda files: read_orders(files, file_format, table.definition, lenient))

@@ -1,7 +1,7 @@
 """Workflow runs: their properties, and the job runs that those name."""
 
 from collections.abc import Collection
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,8 @@ class Workflows:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The tables of these names in a folder of input tables."""
-        return cls(*(read_table(spark, data_dir, table.name) for table in fields(cls)))
+        others = [read_table(spark, data_dir, name) for name in ("workflow_nodes", "job_defs", "job_runs")]
+        return cls(read_table(spark, data_dir, "workflow_runs", spread=True), *others)
 
 
 def with_test_columns(workflow_runs: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def sales_csv_scan(
 
 def sales_json_export(spark: SparkSession, data_dir: str, folder_keys: Sequence[str] = ()) -> DataFrame:
     """Export the order feed as JSON lines, with numbers as numbers."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_table(spark, data_dir, "order_feed", spread=True)
     return export_sales(feed, FEED.source_schema.json(), scratch_folder(spark, "export"), folder_keys)
 
 

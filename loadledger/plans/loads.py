@@ -91,7 +91,7 @@ def legacy_json_load(spark: SparkSession, data_dir: str, schema: str = datasets.
 def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery of test records, and say per batch how many rows were rejected, inserted and skipped."""
     table = scratch_table(spark, "RECORDS", datasets.RECORDS)
-    table.load(validate(read_table(spark, data_dir, "test_records"), datasets.RECORDS))
+    table.load(validate(read_table(spark, data_dir, "test_records", spread=True), datasets.RECORDS))
     return table.batch_report()
 
 

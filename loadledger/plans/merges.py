@@ -90,7 +90,7 @@ def merge_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged(spark: SparkSession, data_dir: str, on_duplicate_keys: str = "keep", **options: bool) -> DataFrame:
     table = scratch_table(spark, ORDER_HISTORY, ORDERS, on_duplicate_keys)
-    stage = read_table(spark, data_dir, "order_stage")
+    stage = read_table(spark, data_dir, "order_stage", spread=True)
     exported = table_path(data_dir, "order_history"), table_path(data_dir, "batch_log")
     merge_stage(table, stage, *exported, delivery=1, **options)
     return table.read().drop(DIGEST)

@@ -93,7 +93,8 @@ def records_read_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ``verdict`` is ``exact``, ``short``, ``over`` or ``no_data``. A point that was delivered twice counts once.
     """
-    loads = successful_loads(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "job_runs"))
+    workflows = Workflows.read(spark, data_dir)
+    loads = successful_loads(workflows.workflow_runs, workflows.job_runs)
     return metrics.compare_records_read(loads, _points(spark, data_dir))
 
 

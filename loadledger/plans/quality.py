@@ -21,7 +21,8 @@ def feed_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     A load names only the first fault of a row. This lists all of them, field by field, so that a sender can repair a
     row in one go.
     """
-    return refused_values(read_table(spark, data_dir, "order_feed"), FEED, SALES_NUMBERS, keep=["delivery", "order_id"])
+    feed = read_table(spark, data_dir, "order_feed", spread=True)
+    return refused_values(feed, FEED, SALES_NUMBERS, keep=["delivery", "order_id"])
 
 
 def feed_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def performance_test_workflow(spark: SparkSession, data_dir: str, workflow_run_i
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "workflow_runs")
+    return read_table(spark, data_dir, "workflow_runs", spread=True)
 
 
 def _loads(spark: SparkSession, data_dir: str) -> DataFrame:

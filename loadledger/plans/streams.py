@@ -21,7 +21,7 @@ from loadledger.warehouse.store import Store
 def stream_history_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge deliveries of test records into a history table as they arrive, each exactly once."""
     table = HistoryTable(spark, root or scratch_folder(spark, "warehouse"), "RECORDS", RECORDS)
-    start_history_load(stream_table(spark, data_dir, "test_records"), table).awaitTermination()
+    start_history_load(stream_table(spark, data_dir, "test_records", spread=True), table).awaitTermination()
     return table.read().drop(DIGEST)
 
 
@@ -36,7 +36,7 @@ def stream_notified_ingest(spark: SparkSession, data_dir: str, root: str | None
 def stream_feed_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Route the order feed to a stage or a quarantine as it arrives; return the totals per delivery and outcome."""
     store = Store(spark, root or scratch_folder(spark, "feed"))
-    start_feed_validation(stream_table(spark, data_dir, "order_feed"), store).awaitTermination()
+    start_feed_validation(stream_table(spark, data_dir, "order_feed", spread=True), store).awaitTermination()
     return store.read("totals")
 
 

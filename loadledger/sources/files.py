@@ -1,5 +1,6 @@
 """Data sets of CSV, JSON or Parquet files, through Spark's own readers and writers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark cuts no split smaller than the first, although parsing and digesting the second is already worth a task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTHWHILE_TASK_BYTES = 2**19
+
 
 def check_format(file_format: str) -> None:
     """Refuse a format that no reader supports."""
@@ -59,6 +64,17 @@ def read_files(
     return spark.read.load(path, file_format, schema, **(settings | options))
 
 
+def spread_scan(scan: DataFrame, path: str) -> DataFrame:
+    """Before costly work on each row, deal out a scan of ``path`` if that puts at least twice as many cores to work.
+
+    Large input has a split for every core as it is and tiny input is not worth it, so neither is shuffled.
+    """
+    size = Folder(scan.sparkSession, path).size()
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _WORTHWHILE_TASK_BYTES)
+    splits = max(1, math.ceil(size / _SMALLEST_SPLIT_BYTES))
+    return scan.repartition(tasks) if tasks >= 2 * splits else scan
+
+
 def write_files(
     rows: DataFrame, path: str, file_format: str, *, file_count: int | None = None, folder_keys: Sequence[str] = ()
 ) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loadledger.sources.files import spread_scan
+
 _ORDER_COLUMNS = """
     region STRING, country STRING, itemtype STRING, saleschannel STRING, orderpriority STRING, orderdate STRING,
     orderid BIGINT, shipdate STRING, unitssold BIGINT, unitprice DECIMAL(30,4), unitcost DECIMAL(30,4),
@@ -55,9 +57,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema. ``spread`` it before costly work on each row; see ``spread_scan``."""
+    scan = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_scan(scan, table_path(data_dir, name)) if spread else scan
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -65,10 +68,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None, spread: bool = False
+) -> DataFrame:
     """Read a table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # A stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    scan = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return spread_scan(scan, table_path(data_dir, name)) if spread else scan

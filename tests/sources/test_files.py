@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql.types import StructType
 
-from loadledger.sources.files import FORMATS, read_back, read_files, write_files, write_if_absent
+from loadledger.sources.files import FORMATS, read_back, read_files, spread_scan, write_files, write_if_absent
 from tests.hostile_tables import TEXTS
-from tests.support import frame, rows_of, write_texts
+from tests.support import frame, plan_of, rows_of, write_texts
 
 SCHEMA = StructType().add("id", "long").add("price", "double")
 DECIMAL_COMMA = {"prices.csv": "id,price\r\n1,1.25\r\n2,1,5\r\n"}
@@ -62,6 +63,14 @@ def test_nothing_is_written_where_any_file_lies(spark, tmp_path):
     assert [path.name for path in (tmp_path / "used").iterdir()] == ["deep"]
 
 
+@pytest.mark.parametrize(("megabytes", "shuffled"), [(0, False), (6, True), (30, False)])
+def test_only_input_that_would_leave_most_cores_idle_is_dealt_out(spark, tmp_path, monkeypatch, megabytes, shuffled):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    with (tmp_path / "data").open("wb") as file:
+        file.truncate(megabytes * 2**20)
+    assert ("Exchange" in plan_of(spread_scan(spark.read.text(str(tmp_path)), str(tmp_path)))) == shuffled
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown file format 'xml'"):
         read_files(spark, str(tmp_path), "xml")
