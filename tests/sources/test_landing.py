@@ -1,12 +1,15 @@
 """Both forms of the landing store, and the records read from them. The damaged files are made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger.operators.landing_checks import inventory
 from loadledger.schemas import TableDefinition
 from loadledger.skew import BROADCAST_SETTING
 from loadledger.sources.landing import LandingFolder
@@ -77,6 +80,14 @@ def test_a_folder_takes_deliveries_from_paths_and_passes_over_empty_files(spark,
     assert rows_of(first.files(), "file_path", "file_text") == {("in/drop1/a b+c%20é.csv", long_text(1)): 1}
 
 
+def test_a_folder_can_be_checked_like_a_table_and_gives_its_times_in_utc(spark, tmp_path):
+    folder = write_texts(tmp_path, {"in/a.csv": "id\n\né"})
+    os.utime(tmp_path / "in" / "a.csv", (3600, 3600))
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        counted = rows_of(inventory(LandingFolder(spark, folder).files()))
+    assert counted == {("in", "csv", None, 1, 0, 6, 6, 2, datetime(1970, 1, 1, 1)): 1}
+
+
 def test_files_of_other_deliveries_are_not_opened(spark, tmp_path):
     files = {"drop1/a.csv": "id\n1", "drop2/b.csv": "id\n2"}
     second = LandingFolder(spark, write_texts(tmp_path, files), "drop([0-9]+)/").where(F.col("delivery") == 2)

@@ -1,6 +1,7 @@
 """The shape of plans, which decides whether they still work on large and skewed tables."""
 
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,7 +128,22 @@ def test_costly_expressions_are_not_copied_into_filters(spark, sample_dir, query
     assert plan_of(named_queries()[query](spark, sample_dir), "formatted").count(costly) == 1
 
 
-def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
+def scratch_folder_when_set_to(spark, checkpoint_folder: str) -> str:
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, unlocked), settings(spark, {CHECKPOINT_SETTING: "hdfs://shared/checkpoints/"}):
-        assert scratch_folder(spark, "loads").startswith("hdfs://shared/checkpoints/loads-")
+    with settings(spark, unlocked), settings(spark, {CHECKPOINT_SETTING: checkpoint_folder}):
+        return scratch_folder(spark, "loads")
+
+
+def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
+    assert scratch_folder_when_set_to(spark, "hdfs://shared/scratch/").startswith("hdfs://shared/scratch/loads-")
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder(spark, monkeypatch):
+    context, chosen = spark.sparkContext, [None]
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(context, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(context, "master", "yarn")
+    with pytest.raises(ValueError, match="folder that all executors share"):
+        scratch_folder_when_set_to(spark, "")
+    monkeypatch.setattr(context, "master", "local[2]")
+    assert scratch_folder_when_set_to(spark, "").startswith(tempfile.gettempdir())
