@@ -4,9 +4,12 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.sources.filesystem import WorkFolder
+
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,18 +32,44 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under the cluster's shared checkpoint folder."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or _fallback_checkpoint_folder(spark)
-    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
     logger.info("using scratch folder %s", folder)
     return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back: computed once, and safe from executor loss."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Workspace:
+    """Shared scratch space for the intermediate tables of one job. Leaving the ``with`` block removes them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = WorkFolder(spark, _scratch_root(spark))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``, but only until the table is discarded or the block ends."""
+        return _written(rows, self._folder.path(name))
+
+    def discard(self, name: str) -> None:
+        """Remove a table that nothing will read again."""
+        self._folder.remove(name)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return (spark.conf.get(CHECKPOINT_SETTING, None) or _fallback_checkpoint_folder(spark)).rstrip("/")
 
 
 def _fallback_checkpoint_folder(spark: SparkSession) -> str:

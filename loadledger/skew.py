@@ -11,6 +11,7 @@ HOT_KEY_SETTING = "spark.loadledger.hotKeyRows"
 _DEFAULTS = {BROADCAST_SETTING: 128 * 2**20, HOT_KEY_SETTING: 50_000}
 
 _MOST_HOT_KEYS = 1000
+_ROW_OVERHEAD_BYTES = 48
 
 
 def fits_broadcast(spark: SparkSession, most_bytes: int | None) -> bool:
@@ -18,6 +19,13 @@ def fits_broadcast(spark: SparkSession, most_bytes: int | None) -> bool:
     return most_bytes is not None and most_bytes <= _setting(spark, BROADCAST_SETTING)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table of numbers and texts, and mark it for broadcast only if it fits. It should be cheap to scan."""
+    texts = [F.coalesce(F.octet_length(table[name]), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 16 * len(table.columns))))).first()[0]
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size or 0) else table
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Run a count over the key columns, and return the hashes of the keys with too many rows for one task.
 

@@ -48,12 +48,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Make a UTF-8 file as ``create`` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear with all its content at once. Raises ``FileExistsError`` rather than replace one."""
         parent, slash, _ = name.rpartition("/")
         draft, final = self._at(f"{parent}{slash}.draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
