@@ -159,5 +159,6 @@ class _Scores:
 
 
 def _points(run: Run) -> float:
-    length = len(run.text)
-    return min(1, length / _SHORT_PARAGRAPH_CHARS) + length / _CHARS_PER_POINT + sum(map(run.text.count, _COMMAS))
+    length, commas = len(run.text), sum(map(run.text.count, _COMMAS))
+    points = min(1, length / _SHORT_PARAGRAPH_CHARS) + length / _CHARS_PER_POINT + commas
+    return points * (1 - run.link_chars / length)
