@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import any_of, first_label, holds
 from loadledger.functions.digest import DIGEST, DIGEST_LENGTH
 from loadledger.operators.versions import content_columns, has_key, is_live, is_open, with_digest
+from loadledger.session import materialize
 from loadledger.skew import find_hot_keys, fits_broadcast, lookup
 
 # Stands in for the digest of a key that one batch sends with several contents; it differs from every digest.
@@ -95,17 +96,15 @@ def preview_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) ->
     """Every staged row with the ``action`` that a merge would take; all but ``skip`` insert it.
 
     A row is ``insert_null_key``, ``insert_new`` if its key has no live version, ``insert_changed`` if none of them
-    equals it, ``reinsert`` if one does but gets closed by another staged row, or else ``skip``.
+    equals it, ``reinsert`` if one does but gets closed by another staged row, or else ``skip``. Each side is
+    read and digested once, into scratch space.
     """
     columns = content_columns(history)
-    staged = with_digest(stage, columns)
+    staged = materialize(with_digest(stage.select(columns)), "preview-stage")
     live = with_digest(history.where(is_live())).select(*keys, DIGEST, F.lit(False).alias("_staged"))
-    contents = (
-        live.union(staged.select(*keys, DIGEST, F.lit(True)))
-        .where(has_key(keys))
-        .groupBy(*keys, DIGEST)
-        .agg(F.max("_staged").alias("_staged"), F.max(~F.col("_staged")).alias("_live"))
-    )
+    sides = F.max("_staged").alias("_staged"), F.max(~F.col("_staged")).alias("_live")
+    both = live.union(staged.select(*keys, DIGEST, F.lit(True))).where(has_key(keys))
+    contents = materialize(both.groupBy(*keys, DIGEST).agg(*sides), "preview-contents")
     known_keys = (
         contents.groupBy(*keys)
         .agg(F.count_if("_staged").alias("_variants"), F.max("_live").alias("_key_known"))
@@ -118,9 +117,7 @@ def preview_merge(history: DataFrame, stage: DataFrame, keys: Sequence[str]) ->
         "insert_changed": ~F.col("_live"),
         "reinsert": F.col("_variants") > 1,
     }
-    # Only a hot key can have a hot content, and keys are much cheaper to count.
-    hot_contents = find_hot_keys(staged, [*keys, DIGEST]) if find_hot_keys(stage, keys) else []
-    judged = lookup(staged, known, [*keys, DIGEST], hot_keys=hot_contents)
+    judged = lookup(staged, known, [*keys, DIGEST], hot_keys=find_hot_keys(staged, [*keys, DIGEST]))
     return judged.select(*columns, first_label(actions, "skip").alias("action"))
 
 

@@ -47,7 +47,7 @@ def trace_retries(job_runs: DataFrame) -> DataFrame:
 
 def _extend(stretches: DataFrame, known: DataFrame) -> DataFrame:
     purged = F.isnotnull("next_id") & F.isnull("rest")
-    return lookup(stretches, known, ["next_id"]).select(
+    return lookup(stretches, known, ["next_id"], spread_nulls_by="job_run_id").select(
         "job_run_id",
         F.coalesce("rest.first_run_id", "first_run_id").alias("first_run_id"),
         (F.col("attempts") + F.zeroifnull("rest.attempts")).alias("attempts"),

@@ -104,7 +104,8 @@ def look_up_jobs(workflows: Workflows, excluded: Collection[str] = UNMEASURED_JO
     }
     outcome = {name: F.when(is_own, F.col(name)) for name in ("run_state", "execution_time")}
     outcome["status"] = first_label(failures, "ok")
-    return lookup(named, attempts, ["job_run_id"]).withColumns(outcome).drop("run_of")
+    found = lookup(named, attempts, ["job_run_id"], spread_nulls_by="workflow_run_id")
+    return found.withColumns(outcome).drop("run_of")
 
 
 def successful_loads(workflow_runs: DataFrame, job_runs: DataFrame) -> DataFrame:

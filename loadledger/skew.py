@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.functions.columns import any_of
+
 # Session settings, and their defaults.
 BROADCAST_SETTING = "spark.loadledger.maxBroadcastBytes"
 HOT_KEY_SETTING = "spark.loadledger.hotKeyRows"
@@ -12,18 +14,29 @@ _DEFAULTS = {BROADCAST_SETTING: 128 * 2**20, HOT_KEY_SETTING: 50_000}
 
 _MOST_HOT_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 48
+_COPIES_PER_BLOCK = 2**16
 
 
 def fits_broadcast(spark: SparkSession, most_bytes: int | None) -> bool:
     """Whether a measured upper bound of a table's size is within the session's limit. An unknown size is not."""
-    return most_bytes is not None and most_bytes <= _setting(spark, BROADCAST_SETTING)
+    return most_bytes is not None and most_bytes <= broadcast_limit(spark)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets one broadcast have."""
+    return _setting(spark, BROADCAST_SETTING)
+
+
+def size_in_memory(table: DataFrame) -> Column:
+    """An aggregate that bounds the bytes of a table of numbers and texts as the small side of a join."""
+    texts = [F.zeroifnull(F.octet_length(table[name])) for name, kind in table.dtypes if kind == "string"]
+    return F.zeroifnull(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 16 * len(table.columns)))))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table of numbers and texts, and mark it for broadcast only if it fits. It should be cheap to scan."""
-    texts = [F.coalesce(F.octet_length(table[name]), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 16 * len(table.columns))))).first()[0]
-    return F.broadcast(table) if fits_broadcast(table.sparkSession, size or 0) else table
+    size = table.agg(size_in_memory(table)).first()[0]
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -37,7 +50,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot_keys: Sequence[int] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_keys: Sequence[int] = (),
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``table`` with a bounded number of rows per key.
 
@@ -49,12 +67,17 @@ def lookup(
     It also measures partitions in compressed bytes, and so overlooks masses of identical rows. Where rows can be
     copies of each other, pass ``find_hot_keys`` of them. The rows of those keys are then not shuffled at all; their
     few rows of the table are broadcast to them. The result is the same either way.
+
+    Rows with a null key match nothing, wherever they go. ``spread_nulls_by`` names a column to deal them out by.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if differing := [key for key in keys if row_types[key] != table_types[key]]:
         raise ValueError(f"key columns {differing} differ in type, so equal values would not hash alike")
-    key_hash, on = F.xxhash64(*keys).alias("_key_hash"), [*keys, "_key_hash"]
-    rows, table = rows.select("*", key_hash), table.select("*", key_hash)
+    key_hash, on = F.xxhash64(*keys), [*keys, "_key_hash"]
+    table = table.select("*", key_hash.alias("_key_hash"))
+    if spread_nulls_by is not None:
+        key_hash = F.when(any_of(F.isnull(key) for key in keys), F.xxhash64(spread_nulls_by)).otherwise(key_hash)
+    rows = rows.select("*", key_hash.alias("_key_hash"))
     if not hot_keys:
         return rows.join(table, on, how).drop("_key_hash")
     is_hot = F.col("_key_hash").isin(list(hot_keys))
@@ -62,6 +85,14 @@ def lookup(
     return rows.where(~is_hot).join(table.where(~is_hot), on, how).union(in_place).drop("_key_hash")
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many ``times``, or not at all below 1. Copies are counted out in blocks, never held in one array."""
+    blocks = F.sequence(times.cast("bigint"), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))
+    counted = rows.where(times > 0).withColumn("_left", F.explode(blocks))
+    return counted.withColumn("_left", F.explode(copies)).drop("_left")
+
+
 def with_range_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Cut the rows, taken in ``order``, into ranges of about equal size, and add each row's range as ``name``.
 

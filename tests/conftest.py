@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.hostile_tables import write_hostile_tables
-from tests.support import start_session
+from tests.support import plan_of, start_session
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,20 @@ def hostile_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "hostile_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plan of everything that is written during a test."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            plans.append(plan_of(writer._df, "formatted"))
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    return plans

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from loadledger.session import build_session
 from loadledger.sources.landing import LandingTable
-from loadledger.sources.tables import SCHEMAS, table_path
+from loadledger.sources.tables import SCHEMAS
 
 # Test rows are few, so compiling a method well would take longer than running it.
 _QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -102,8 +102,9 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 

@@ -13,7 +13,7 @@ from loadledger.operators.versions import OPEN, with_digest
 from loadledger.plans.catalog import named_queries
 from loadledger.schemas import Field, TableDefinition
 from loadledger.session import CHECKPOINT_SETTING, scratch_folder
-from loadledger.skew import BROADCAST_SETTING, HOT_KEY_SETTING, fits_broadcast, lookup
+from loadledger.skew import BROADCAST_SETTING, HOT_KEY_SETTING, fits_broadcast, lookup, repeat_rows
 from tests.support import frame, plan_of, rows_of, settings
 
 # Under these limits a few thousand rows are treated as gigabytes are by default.
@@ -26,6 +26,8 @@ TINY_TASKS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+# The parse that every JSON text goes through, as it shows in a plan.
+STRICT_PARSE = "from_json(StructField(parts"
 KEYED = TableDefinition((Field("key", "long"), Field("content", "long")), keys=("key",))
 
 
@@ -65,6 +67,23 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(spark, version
         assert largest_task_share(lookup(rows, counts, ["key"])) < 0.1
 
 
+def test_rows_with_null_keys_can_be_dealt_out(spark, versions):
+    rows = spark.range(0, 30_000, 1, 12).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    with settings(spark, TINY_TASKS | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_task_share(lookup(rows, versions.distinct(), ["key"], spread_nulls_by="id")) < 0.1
+
+
+def test_a_preview_digests_each_side_once(spark, sample_dir, written_plans):
+    rows = named_queries()["merge_preview"](spark, sample_dir)
+    assert "".join([*written_plans, plan_of(rows, "formatted")]).count("sha2") == 2
+
+
+def test_rows_are_repeated_beyond_one_block(spark):
+    counts = frame(spark, "times BIGINT", [(None,), (0,), (1,), (2**16,), (2**17 + 1,)])
+    repeated = repeat_rows(counts, F.col("times")).groupBy("times").count()
+    assert rows_of(repeated) == {(times, times): 1 for times in (1, 2**16, 2**17 + 1)}
+
+
 def test_a_small_stage_is_merged_without_shuffling_a_full_row(spark, versions):
     with settings(spark, TINY_TASKS):
         plan = plan_of(merge_batches(versions, versions, ["key"], range(2, 3), summary_bytes=1000), "formatted")
@@ -118,9 +137,9 @@ def test_unused_columns_are_not_read(spark, sample_dir, query, unread):
     ("query", "costly"),
     [
         ("sales_csv_scan", "replace(file_text"),
-        ("format_reconcile", "from_json"),
-        ("schema_code_columns", "from_json"),
-        ("test_run_routes", "from_json"),
+        ("format_reconcile", STRICT_PARSE),
+        ("schema_code_columns", STRICT_PARSE),
+        ("test_run_routes", STRICT_PARSE),
         ("merge_rerun_churn", "sha2"),
     ],
 )
