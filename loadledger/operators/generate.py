@@ -15,7 +15,7 @@ from loadledger.tally import Tally
 
 DEFAULT_TEXT_LENGTH = 64
 _HEX_DIGITS_PER_HASH = 16
-_HASHES_PER_TEXT = 8
+_HASHES_PER_STRETCH = 8
 _LARGEST_LONG = 2**63 - 1
 _DRAWS = 10**9
 
@@ -121,11 +121,17 @@ def _random_value(field: Field, draw: Column) -> Column:
 
 
 def _random_text(draw: Column, max_length: int) -> Column:
-    """One to ``max_length`` hex digits. Very long text repeats its first digits rather than hash ever more."""
-    hashes = math.ceil(max_length / _HEX_DIGITS_PER_HASH)
-    blocks = [F.hex(F.xxhash64(draw, F.lit(block))) for block in range(min(hashes, _HASHES_PER_TEXT))]
-    digits = F.repeat(F.concat(*blocks), math.ceil(hashes / _HASHES_PER_TEXT))
-    return F.left(digits, F.pmod(draw, F.lit(max_length)).cast("int") + 1)
+    """One to ``max_length`` hex digits, all of them random. Long text loops over stretches, to keep the plan small."""
+    length, hashes = F.pmod(draw, F.lit(max_length)).cast("int") + 1, math.ceil(max_length / _HEX_DIGITS_PER_HASH)
+
+    def stretch(number: Column) -> Column:
+        blocks = (F.hex(F.xxhash64(draw, number, F.lit(block))) for block in range(min(hashes, _HASHES_PER_STRETCH)))
+        return F.concat(*(F.lpad(block, _HEX_DIGITS_PER_HASH, "0") for block in blocks))
+
+    if hashes <= _HASHES_PER_STRETCH:
+        return F.left(stretch(F.lit(0)), length)
+    numbers = F.sequence(F.lit(0), (length / (_HASHES_PER_STRETCH * _HEX_DIGITS_PER_HASH)).cast("int"))
+    return F.left(F.array_join(F.transform(numbers, stretch), ""), length)
 
 
 def _text_length(field: Field) -> int:

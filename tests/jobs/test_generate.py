@@ -94,3 +94,9 @@ def test_a_change_batch_is_written_as_the_next_delivery_whatever_the_row_order(s
 def test_impossible_shares_are_refused():
     with pytest.raises(ValueError, match="no more than all keys"):
         ChangeShares(update=0.6, omit=0.6)
+
+
+def test_long_text_does_not_repeat_itself(spark, tmp_path):
+    texts = [row.col1 for row in generate_data(spark, 50, define_data(2000, "s1"), str(tmp_path / "d")).rows.collect()]
+    assert 1800 < max(map(len, texts)) <= 2000
+    assert all(text.count(text[:16]) == 1 for text in texts)
