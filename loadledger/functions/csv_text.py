@@ -19,11 +19,17 @@ def first_line(text: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The values of a line's fields. An empty one, quoted or not, is null. A stray or unclosed quote is plain text."""
+    return F.transform(written_fields(line), field_value)
+
+
+def written_fields(line: Column) -> Column:
+    """A line's fields with their quotes. Unlike ``split_fields``, this and ``field_value`` run in generated code."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")), _unquote)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """The value of one of the ``written_fields``."""
     quoted = field.startswith('"') & field.like('"%"')
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, F.when(field != '""', inside)).when(field != "", field)

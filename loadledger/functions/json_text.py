@@ -16,9 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from loadledger.functions.columns import bind
+from loadledger.functions.columns import bind, first_label
+from loadledger.functions.numbers import PLAIN_NUMBERS
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -29,6 +30,8 @@ _NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?=
 _KEY_OR_TAGGED_VALUE = rf'({_KEY})|(")~({_STRING_BODY}")|"([^"~]++)~"'
 # A string without escapes, or a number, boolean or null.
 _PLAIN_VALUE = rf'(?:"([^"\\\x00-\x1f]*+)"|({_NUMBER}|true|false|null))'
+# A bracket, or all that lies between two of them.
+_BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_BODY}")++'
 _MOST_NAMES_IN_A_PATTERN = 100
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -44,15 +47,13 @@ def parse_objects(text: Column, names: Sequence[str] = (), allow_array: bool = F
     With ``allow_array`` it may also be one array of only objects. Given ``names``, each object is a struct of just
     those, and of a repeated name the last counts. Otherwise it is a map that keeps all entries in their order.
     """
-    fields = StructType([StructField(name, StringType()) for name in names])
-    object_type, guard_key = (fields, names[0]) if names else (MapType(StringType(), StringType()), "guard")
-    envelope_type = StructType().add("parts", ArrayType(ArrayType(object_type))).add("corrupt", StringType())
+    guard_key = names[0] if names else "guard"
+    envelope_type = StructType().add("parts", ArrayType(ArrayType(_object_type(names)))).add("corrupt", StringType())
 
     is_array = text.rlike(rf"\A{_SPACE}\[") if allow_array else F.lit(False)
     opening, closing = (F.when(is_array, "").otherwise(bracket) for bracket in "[]")
-    tagged = F.regexp_replace(text, _NEXT_VALUE, '$1"$3~$2"')
     guard = json.dumps([{guard_key: ""}])
-    envelope = F.concat(F.lit(f'{{"parts":[{guard},'), opening, tagged, closing, F.lit(f",{guard}]}}"))
+    envelope = F.concat(F.lit(f'{{"parts":[{guard},'), opening, _tagged(text), closing, F.lit(f",{guard}]}}"))
 
     def objects_if_whole(parsed: Column) -> Column:
         parts = parsed["parts"]
@@ -65,13 +66,23 @@ def parse_objects(text: Column, names: Sequence[str] = (), allow_array: bool = F
     return bind(F.from_json(envelope, envelope_type, _STRICT), objects_if_whole)
 
 
+def parse_object(text: Column, names: Sequence[str] = ()) -> Column:
+    """The one object of ``parse_objects``, with nested values exactly as written. The parser would write them anew."""
+
+    def as_written(parsed: Column) -> Column:
+        nested = F.exists(F.array([parsed[name] for name in names]) if names else F.map_values(parsed), _is_nested)
+        return F.when(nested, F.from_json(_quote_nested(_tagged(text)), _object_type(names))).otherwise(parsed)
+
+    return F.transform(parse_objects(text, names), as_written)[0]
+
+
 def parse_record(text: Column, names: Sequence[str]) -> Column:
-    """The struct of a text that is one object, as ``parse_objects`` gives it; null for any other text.
+    """The struct of a text that is one object, as ``parse_object`` gives it; null for any other text.
 
     Programs nearly always write all of ``names``, in order and with plain values. One pattern takes such a text
     apart several times faster than the parser, which gets all the others.
     """
-    parsed = parse_objects(text, names)[0]
+    parsed = parse_object(text, names)
     if len(names) > _MOST_NAMES_IN_A_PATTERN:
         return parsed
     members = f"{_SPACE},{_SPACE}".join(f"{re.escape(json.dumps(name))}:{_SPACE}{_PLAIN_VALUE}" for name in names)
@@ -92,10 +103,10 @@ def parse_properties(text: Column) -> Column:
     """
 
     def plain_map(tagged: Column) -> Column:
-        present = F.map_filter(_last_of_each_name(tagged), lambda _, value: value.isNotNull())
+        present = F.map_filter(last_of_each_name(tagged), lambda _, value: value.isNotNull())
         return F.transform_values(present, lambda _, value: as_text(value))
 
-    return F.transform(parse_objects(text), plain_map)[0]
+    return bind(parse_object(text), plain_map)
 
 
 def is_string(tagged: Column) -> Column:
@@ -114,11 +125,24 @@ def as_token(tagged: Column) -> Column:
 
 
 def as_text(tagged: Column) -> Column:
-    """The text of a JSON string, or the compact JSON text of any other value."""
+    """The text of a JSON string, or the JSON text of any other value."""
     return F.coalesce(as_string(tagged), F.regexp_replace(as_token(tagged), _KEY_OR_TAGGED_VALUE, "$1$2$3$4"))
 
 
-def _last_of_each_name(entries: Column) -> Column:
+def kind_of(tagged: Column) -> Column:
+    """``null``, ``string``, ``nested``, ``boolean``, ``long`` for a plain integer of 64 bits, or else ``double``."""
+    kinds = {
+        "null": tagged.isNull(),
+        "string": is_string(tagged),
+        "nested": _is_nested(tagged),
+        "boolean": tagged.isin("true", "false"),
+        "long": PLAIN_NUMBERS.long(as_token(tagged)).isNotNull(),
+    }
+    return first_label(kinds, "double")
+
+
+def last_of_each_name(entries: Column) -> Column:
+    """A parsed map without the entries whose name comes again later."""
     names, size = F.map_keys(entries), F.size(entries)
 
     def is_last(entry: Column, position: Column) -> Column:
@@ -126,3 +150,34 @@ def _last_of_each_name(entries: Column) -> Column:
 
     unique = F.size(F.array_distinct(names)) == size
     return F.when(unique, entries).otherwise(F.map_from_entries(F.filter(F.map_entries(entries), is_last)))
+
+
+def _object_type(names: Sequence[str]) -> DataType:
+    text = StringType()
+    return StructType([StructField(name, text) for name in names]) if names else MapType(text, text)
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_VALUE, '$1"$3~$2"')
+
+
+def _is_nested(tagged: Column) -> Column:
+    return tagged.startswith("[") | tagged.startswith("{")
+
+
+def _quote_nested(text: Column) -> Column:
+    """Turn each array or object that is a value of a well-formed object into a JSON string of its text."""
+
+    def add(state: Column, token: Column) -> Column:
+        before = state["depth"]
+        depth = before + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        escaped = F.regexp_replace(F.to_json(F.array(token)), r'\A\["|"\]\z', "")
+        written = (
+            F.when((before == 1) & (depth == 2), F.concat(F.lit('"'), token))
+            .when((before == 2) & (depth == 1), F.concat(token, F.lit('"')))
+            .when(depth > 1, escaped)
+        )
+        return F.struct(depth.alias("depth"), F.concat(state["text"], written.otherwise(token)).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_BRACKET_OR_STRETCH), 0), start, add)["text"]

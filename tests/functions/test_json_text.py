@@ -58,7 +58,7 @@ def test_the_shortcut_for_usual_records_agrees_with_the_parser(spark):
     names = ["a", "b c", "é"]
     usual = ['{"a":"x~","b c":-1.50e3,"\\u00e9":null}', '{ "a": "", "b c": true, "\\u00e9": "null" }']
     texts = usual + BROKEN_JSON + damaged(usual)
-    by_parser = evaluate(spark, lambda text: values(json_text.parse_objects(text, names)[0]), texts)
+    by_parser = evaluate(spark, lambda text: values(json_text.parse_object(text, names)), texts)
     assert evaluate(spark, lambda text: values(json_text.parse_record(text, names)), texts) == by_parser
 
 
@@ -77,7 +77,7 @@ def test_values_keep_their_kind_and_their_digits(spark):
 
 
 def test_properties_take_the_last_of_a_name_and_keep_nested_values_as_json(spark):
-    nested = '{"~k":["~","1~",1.50,"\\"~"],"2~":{}}'
+    nested = '{"~k" : ["~", "1~",\n1.50, "\\"~\\u00e9]"],"2~":{ }}'
     texts = [f'{{"a": "1", "b": "", "a": "2", "c": "3", "c": null, "d": {nested}}}', "{}", "[{}]", None]
     assert evaluate(spark, json_text.parse_properties, texts) == [{"a": "2", "b": "", "d": nested}, {}, None, None]
 
