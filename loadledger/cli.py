@@ -5,24 +5,28 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 import loadledger
 from loadledger.functions.times import utc_now
-from loadledger.jobs.collect_metrics import collect_metrics, wide_form, write_report
+from loadledger.jobs.collect_metrics import collect_metrics, write_report
 from loadledger.jobs.generate import define_data, generate_data
 from loadledger.jobs.ingest import copy_csv, define_documents, ingest, load_documents
 from loadledger.jobs.merge import merge_stage
+from loadledger.jobs.nightly import load_nightly
 from loadledger.jobs.performance import run_performance_test
-from loadledger.jobs.sales import load_sales
+from loadledger.jobs.repairs import replay_repairs
+from loadledger.jobs.sales import load_sales, read_orders
+from loadledger.jobs.workflow_ingest import ingest_workflow_runs
 from loadledger.operators.history import as_of_batch, change_feed
 from loadledger.operators.workflows import Workflows
 from loadledger.orders import ORDER_HISTORY, ORDERS
 from loadledger.plans.catalog import named_queries
 from loadledger.session import build_session
 from loadledger.sources.files import FORMATS, read_files, write_files
-from loadledger.sources.landing import LandingFolder
+from loadledger.sources.landing import LandingFolder, locate
 from loadledger.sources.tables import read_table
 from loadledger.warehouse.history_table import HistoryTable, LogEntry
 from loadledger.warehouse.run_registry import JobRun
@@ -37,6 +41,7 @@ _VIEWS: dict[str, Callable[[HistoryTable], DataFrame]] = {
     "log": HistoryTable.batch_log,
     "report": HistoryTable.batch_report,
     "quarantine": HistoryTable.quarantine,
+    "files": HistoryTable.files,
 }
 
 
@@ -96,6 +101,13 @@ def _ingest(options: Namespace) -> None:
     print(f"{run.job_run_id} read {result.records_read} records into {test.destination}")
 
 
+def _ingest_runs(options: Namespace) -> None:
+    """Ingest landed files as the properties of one workflow run, or of all, define it."""
+    spark = _session(options)
+    runs, landing = read_table(spark, options.data_dir, "workflow_runs"), LandingFolder(spark, options.landing)
+    _present(ingest_workflow_runs(runs, landing, options.root, options.workflow_run_id, options.job_name), options)
+
+
 def _copy_csv(options: Namespace) -> None:
     """Read CSV files by a JSON schema, count their rows and copy them."""
     copied = copy_csv(_session(options), options.folder, options.schema, options.output)
@@ -115,11 +127,28 @@ def _load_sales(options: Namespace) -> None:
     definition = ORDERS.in_whole_numbers() if options.whole_numbers else ORDERS
     table = HistoryTable(spark, options.warehouse, name, definition, on_duplicate_keys=options.on_duplicate_keys)
     folder, landing = options.folder, None
-    if options.format != "parquet":
+    if options.format != "parquet" or options.delivery_pattern:
         folder, landing = "", LandingFolder(spark, options.folder, options.delivery_pattern)
     _print_entries(load_sales(spark, folder, options.format, table, landing, options.lenient))
 
 
+def _load_nightly(options: Namespace) -> None:
+    """Load the sales files that no earlier run took, as one batch per midnight since they appeared."""
+    spark = _session(options)
+    table = HistoryTable(spark, options.warehouse, options.table, ORDERS, track_files=True)
+    files = locate(spark, options.folder, options.format)
+    _print_entries(load_nightly(table, files, lambda due: read_orders(due, options.format), options.until or utc_now()))
+
+
+def _replay_repairs(options: Namespace) -> None:
+    """Load what is new in the mended copies of CSV files into the history table that has their originals."""
+    spark = _session(options)
+    table = HistoryTable.open(spark, options.warehouse, options.table)
+    originals = LandingFolder(spark, options.folder, options.delivery_pattern).select(suffix=".csv")
+    repaired = read_table(spark, options.data_dir, "repaired_files")
+    _print_entries(replay_repairs(table, originals, repaired, Store(spark, options.reports)))
+
+
 def _merge_orders(options: Namespace) -> None:
     """Merge a Parquet stage of typed orders into their history table as one batch."""
     spark = _session(options)
@@ -161,7 +190,7 @@ def _collect_metrics(options: Namespace) -> None:
     workflows, points = Workflows.read(spark, options.data_dir), read_table(spark, options.data_dir, "metric_points")
     collected = collect_metrics(workflows, points, Store(spark, options.store), options.workflow_run_id)
     if options.report_folder:
-        print(write_report(wide_form(collected), options.report_folder, utc_now()))
+        print(write_report(collected.wide(), options.report_folder, utc_now()))
 
 
 def _performance_test(options: Namespace) -> None:
@@ -231,6 +260,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("--job-name", default="ingest", help="the name that the run is recorded under")
     command.add_argument("--workflow-run-id")
 
+    command = add("ingest-runs", _ingest_runs, _result_arguments)
+    command.add_argument("data_dir", help="folder with the table workflow_runs")
+    command.add_argument("landing", help="folder that the tests' own folders lie in")
+    command.add_argument("root", help="folder for the tables, the copies and the record of runs")
+    command.add_argument("--job-name", default="ingest", help="the name that the runs are recorded under")
+    command.add_argument("--workflow-run-id")
+
     command = add("copy-csv", _copy_csv)
     command.add_argument("folder")
     command.add_argument("output")
@@ -246,6 +282,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--lenient", action="store_true", help="keep rows with unreadable numbers, as nulls")
     command.add_argument("--whole-numbers", action="store_true", help="store amounts without decimal places")
 
+    command = add("load-nightly", _load_nightly, _table_arguments, _format_arguments)
+    command.add_argument("folder")
+    command.add_argument("--until", type=datetime.fromisoformat, help="a UTC time; now by default")
+
+    command = add("replay-repairs", _replay_repairs, _table_arguments, _delivery_arguments)
+    command.add_argument("folder", help="folder of the original files")
+    command.add_argument("data_dir", help="folder with the table repaired_files")
+    command.add_argument("reports", help="folder for the reports")
+
     command = add("merge-orders", _merge_orders, _duplicate_arguments)
     command.add_argument("stage")
     command.add_argument("warehouse", help="folder of history tables")
@@ -293,7 +338,7 @@ def _format_arguments(command: ArgumentParser) -> None:
 
 
 def _delivery_arguments(command: ArgumentParser) -> None:
-    command.add_argument("--delivery-pattern", help="finds a text file's delivery in its path, as 'drop([0-9]+)/' does")
+    command.add_argument("--delivery-pattern", help="finds a file's delivery in its path, as 'drop([0-9]+)/' does")
 
 
 def _duplicate_arguments(command: ArgumentParser) -> None:

@@ -1,7 +1,7 @@
 """Collect the performance metrics of a workflow run's jobs into the metrics table and the CSV report."""
 
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.times import dashed_time
 from loadledger.operators.metrics import COLLECTED, with_collected_values
 from loadledger.operators.workflows import UNMEASURED_JOBS, Workflows, look_up_jobs
+from loadledger.session import materialize
 from loadledger.sources.files import write_files
 from loadledger.warehouse.store import Store
 
@@ -22,17 +23,34 @@ _TABLE_COLUMNS = (*_RUN, "runtime_version", "number_of_workers", "worker_type",
 _REPORT_COLUMNS = (*_RUN, "runtime_version", "worker_type", "number_of_workers", *_SIZE)
 
 
+@dataclass(frozen=True)
+class Collected:
+    """What one collection measured, kept as one row per job."""
+
+    measured: DataFrame
+
+    def wide(self) -> DataFrame:
+        """The rows of the report: one per job, with a column per metric."""
+        return self.measured.select(*_REPORT_COLUMNS, *(metric.column for metric in COLLECTED), "execution_timestamp")
+
+    def long(self) -> DataFrame:
+        """The rows of the metrics table: one per job and metric, the execution time included."""
+        values = [*(F.col(metric.column).alias(metric.name) for metric in COLLECTED), EXECUTION_TIME]
+        rows = self.measured.unpivot([*_TABLE_COLUMNS, "execution_timestamp"], values, "metric_name", "metric_value")
+        return rows.select(*_TABLE_COLUMNS, "metric_name", "execution_timestamp", "metric_value")
+
+
 def collect_metrics(
     workflows: Workflows,
     points: DataFrame,
     store: Store,
     workflow_run_id: str | None = None,
     excluded: Collection[str] = UNMEASURED_JOBS,
-) -> DataFrame:
+) -> Collected:
     """Measure the jobs of one workflow run, or of all that have a collection time, and store the results.
 
     One commit adds seven rows per job to the store's ``metrics`` table, and to ``skipped_jobs`` those whose run
-    could not be found, with the reason. Collecting again adds the rows again. Returns the added rows.
+    could not be found, with the reason. Collecting again adds the rows again.
     """
     runs = workflows.workflow_runs.where(F.isnotnull("collected_at"))
     if workflow_run_id is not None:
@@ -46,20 +64,11 @@ def collect_metrics(
     )
     with store.transaction() as changes:
         stage, skipped = changes.write_split(jobs, F.col("reason") == "ok")
-        collected = changes.write(_long_form(with_collected_values(store.scan(stage), points)))
-        changes.append("metrics", collected)
+        collected = Collected(materialize(with_collected_values(store.scan(stage), points), "collected"))
+        changes.append("metrics", changes.write(collected.long()))
         changes.append("skipped_jobs", skipped.select("workflow_run_id", "job_name", "job_run_id", "reason"))
         changes.discard(stage)
-    return store.scan(collected)
-
-
-def wide_form(collected: DataFrame) -> DataFrame:
-    """The rows of one collection as one row per job, with a column per metric."""
-    return (
-        collected.groupBy(*_REPORT_COLUMNS, "execution_timestamp")
-        .agg(*(F.max(metric.value()).alias(metric.column) for metric in COLLECTED))
-        .select(*_REPORT_COLUMNS, *(metric.column for metric in COLLECTED), "execution_timestamp")
-    )
+    return collected
 
 
 def write_report(report: DataFrame, folder: str, time: datetime) -> str:
@@ -67,9 +76,3 @@ def write_report(report: DataFrame, folder: str, time: datetime) -> str:
     path = f"{folder.rstrip('/')}/{time:%d/%m/%Y}/job_metrics{time:%Y-%m-%d-%H-%M-%S}.csv"
     write_files(report, path, "csv")
     return path
-
-
-def _long_form(measured: DataFrame) -> DataFrame:
-    values = [*(F.col(metric.column).alias(metric.name) for metric in COLLECTED), EXECUTION_TIME]
-    rows = measured.unpivot([*_TABLE_COLUMNS, "execution_timestamp"], values, "metric_name", "metric_value")
-    return rows.select(*_TABLE_COLUMNS, "metric_name", "execution_timestamp", "metric_value")

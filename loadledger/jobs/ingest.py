@@ -10,10 +10,9 @@ from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.metrics import BYTES_READ, RECORDS_READ
 from loadledger.operators.validation import validate
 from loadledger.schemas import TableDefinition, is_schema_code, schema_from_json
-from loadledger.sources.files import read_back, read_files, spread_scan, write_files
-from loadledger.sources.filesystem import Folder
-from loadledger.sources.landing import Landing, locate
-from loadledger.sources.records import csv_by_position, json_documents, json_lines
+from loadledger.sources.files import read_back, spread_scan, write_files
+from loadledger.sources.landing import Landing, LandingFolder, LandingTable, locate
+from loadledger.sources.records import csv_by_position, json_documents, json_line_values, json_lines
 from loadledger.tally import Tally
 from loadledger.warehouse.history_table import HistoryTable, LogEntry
 from loadledger.warehouse.run_registry import JobRun, RunRegistry
@@ -27,10 +26,11 @@ _JSON_NUMBERS = replace(PLAIN_NUMBERS, infinite_overflow=True)
 
 @dataclass(frozen=True)
 class Ingested:
-    """How many records a load read, and what its target holds afterwards."""
+    """How many records a load read, what its target holds afterwards, and the files that it opened for that."""
 
     records_read: int
     rows: DataFrame
+    opened: tuple[Landing, ...] = ()
 
 
 def ingest(
@@ -51,8 +51,9 @@ def ingest(
         load = _merge_test_data if test.route == "merge" else _copy_test_data
         result = load(spark, test, output, landing)
         readings[RECORDS_READ] = result.records_read
-        if landing is None:
-            readings[BYTES_READ] = Folder(spark, test.folder).size()
+        # Of a Parquet file only some columns are read, and a table of files is not read by the file.
+        if test.file_format != "parquet" and not isinstance(landing, LandingTable):
+            readings[BYTES_READ] = sum(files.size() for files in result.opened)
     return result
 
 
@@ -61,7 +62,19 @@ def copy_csv(
 ) -> Ingested:
     """Read the CSV files in ``folder`` by a JSON schema document, count their rows, and copy them to ``output``."""
     definition = TableDefinition.from_schema(schema_from_json(schema_document))
-    return _copy(csv_by_position(locate(spark, folder, "csv", landing), definition.names), definition, output, "csv")
+    return copy_text_files(locate(spark, folder, "csv", landing), "csv", definition, output)
+
+
+def copy_text_files(files: Landing, file_format: str, definition: TableDefinition, folder: str) -> Ingested:
+    """Add the records of CSV or JSON-lines files to ``folder``, typed, in the same format."""
+    records = csv_by_position(files, definition.names) if file_format == "csv" else json_line_values(files, definition)
+    return replace(_copy(records, definition, folder, file_format), opened=(files,))
+
+
+def read_text_files(files: Landing, file_format: str, definition: TableDefinition) -> DataFrame:
+    """The records of CSV or JSON-lines files, typed and checked."""
+    records = csv_by_position(files, definition.names) if file_format == "csv" else json_lines(files, definition)
+    return validate(records, definition)
 
 
 def define_documents(schema: str, key_count: int, max_length: int) -> TableDefinition:
@@ -81,31 +94,28 @@ def load_documents(
 
 
 def _merge_test_data(spark: SparkSession, test: LoadTest, warehouse: str, landing: Landing | None) -> Ingested:
-    table = HistoryTable(spark, warehouse, test.destination, test.definition)
+    table, opened = HistoryTable(spark, warehouse, test.destination, test.definition), []
+
+    def read(files: Landing) -> DataFrame:
+        opened.append(files)
+        return read_text_files(files, test.file_format, table.definition)
+
     if test.file_format == "parquet":
         entries = table.load(validate(spread_scan(_parquet_records(spark, test), test.folder), table.definition))
     else:
-        landed = locate(spark, test.folder, test.file_format, landing)
-        entries = table.load_files(landed, lambda files: validate(_text_records(files, test), table.definition))
-    return Ingested(sum(entry["rows_read"] for entry in entries), table.read())
+        entries = table.load_files(locate(spark, test.folder, test.file_format, landing), read)
+    return Ingested(sum(entry["rows_read"] for entry in entries), table.read(), tuple(opened))
 
 
 def _copy_test_data(spark: SparkSession, test: LoadTest, output: str, landing: Landing | None) -> Ingested:
-    if test.file_format == "parquet":
-        records = _parquet_records(spark, test)
-    else:
-        records = _text_records(locate(spark, test.folder, test.file_format, landing), test)
-    return _copy(records, test.definition, f"{output}/{test.destination}", test.file_format)
+    folder, file_format = f"{output}/{test.destination}", test.file_format
+    if file_format == "parquet":
+        return _copy(_parquet_records(spark, test), test.definition, folder, file_format)
+    return copy_text_files(locate(spark, test.folder, file_format, landing), file_format, test.definition, folder)
 
 
 def _parquet_records(spark: SparkSession, test: LoadTest) -> DataFrame:
-    return read_files(spark, test.folder, "parquet", test.definition.source_schema.add("delivery", "integer"))
-
-
-def _text_records(files: Landing, test: LoadTest) -> DataFrame:
-    if test.file_format == "csv":
-        return csv_by_position(files, test.definition.names)
-    return json_lines(files, test.definition)
+    return LandingFolder(spark, test.folder).parquet_rows(test.definition.source_schema.add("delivery", "integer"))
 
 
 def _copy(records: DataFrame, definition: TableDefinition, folder: str, file_format: str) -> Ingested:

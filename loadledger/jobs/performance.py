@@ -10,7 +10,6 @@ from loadledger.jobs.generate import files_for, generate_data
 from loadledger.jobs.ingest import RUNS_FOLDER, ingest
 from loadledger.operators.definitions import route, schema_problem
 from loadledger.operators.mapping import empty_like
-from loadledger.operators.run_times import cells
 from loadledger.operators.workflows import Workflows, with_test_columns, workflow_jobs
 from loadledger.skew import lookup
 from loadledger.warehouse.run_registry import JobRun, RunRegistry
@@ -27,7 +26,8 @@ def run_performance_test(
     """Run the test that a workflow run defines, under the folder ``root``, and return its rows of the metrics table.
 
     Data that an earlier test generated is used again. The load jobs run one after the other, each into a target of
-    its own, so that they neither compete for the cluster nor find their work already done.
+    its own, so that they neither compete for the cluster nor find their work already done. The test has its
+    full number of rows, and the metrics name the language and the workers that really ran it.
     """
     spark, run = workflow_runs.sparkSession, workflow_runs.where(F.col("workflow_run_id") == workflow_run_id)
     defined = _runnable(run).select("workflow_name", "properties", "number_of_rows").first()
@@ -44,29 +44,36 @@ def run_performance_test(
     return _collect(run, workflow_nodes, job_defs, root)
 
 
-def run_smoke_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, root: str) -> DataFrame:
-    """Prove a cluster end to end with the cheapest of all tests that can be run. If none can, there are no metrics."""
-    workflow_run_id = cheapest_test(workflow_runs, workflow_nodes, job_defs)
-    if workflow_run_id is None:
+def run_latest_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, root: str) -> DataFrame:
+    """Run the test of the latest workflow run that has one and has load jobs. If none has, there are no metrics."""
+    with_jobs = _load_jobs(workflow_nodes, job_defs).select("workflow_name").distinct()
+    runnable = lookup(_runnable(workflow_runs), with_jobs, ["workflow_name"], "inner")
+    latest = runnable.orderBy(F.desc("started_at"), "workflow_run_id").select("workflow_run_id").first()
+    if latest is None:
         return _collect(empty_like(workflow_runs), workflow_nodes, job_defs, root)
-    return run_performance_test(workflow_runs, workflow_nodes, job_defs, workflow_run_id, root)
-
-
-def cheapest_test(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame) -> str | None:
-    """The id of the runnable workflow run whose jobs load the fewest cells in all."""
-    jobs = _load_jobs(workflow_nodes, job_defs).groupBy("workflow_name").count()
-    runnable = lookup(_runnable(workflow_runs), jobs, ["workflow_name"], "inner")
-    cost = cells().cast("double") * F.col("count")
-    cheapest = runnable.orderBy(cost.asc_nulls_last(), "workflow_run_id").select("workflow_run_id").first()
-    return None if cheapest is None else cheapest.workflow_run_id
+    return run_performance_test(workflow_runs, workflow_nodes, job_defs, latest.workflow_run_id, root)
 
 
 def _collect(workflow_runs: DataFrame, workflow_nodes: DataFrame, job_defs: DataFrame, root: str) -> DataFrame:
     spark = workflow_runs.sparkSession
     registry = RunRegistry(spark, f"{root}/{RUNS_FOLDER}")
     finished = registry.with_run_ids(workflow_runs).withColumn("collected_at", clock_time(utc_now()))
-    workflows = Workflows(finished, workflow_nodes, job_defs, registry.job_runs())
-    return collect_metrics(workflows, registry.metric_points(), Store(spark, f"{root}/metrics"))
+    workflows = Workflows(finished, workflow_nodes, _as_run_here(job_defs), registry.job_runs())
+    return collect_metrics(workflows, registry.metric_points(), Store(spark, f"{root}/metrics")).long()
+
+
+def _as_run_here(job_defs: DataFrame) -> DataFrame:
+    """Whatever a definition asks for, its job has run in Python on the executors of this session."""
+    spark = job_defs.sparkSession
+    # The list includes the session's own JVM, which is the only worker of a local session.
+    workers = max(1, len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1)
+    return job_defs.select(
+        "job_name",
+        F.lit('{"--job-language": "python"}').alias("default_arguments"),
+        F.lit(spark.version).alias("runtime_version"),
+        F.lit(f"{spark.sparkContext.defaultParallelism // workers} cores").alias("worker_type"),
+        F.lit(workers).alias("number_of_workers"),
+    )
 
 
 def _runnable(workflow_runs: DataFrame) -> DataFrame:

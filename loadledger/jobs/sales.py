@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from loadledger.functions.numbers import SALES_NUMBERS
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
@@ -11,10 +10,9 @@ from loadledger.operators.sales import validate_feed
 from loadledger.operators.validation import REASONS, validate
 from loadledger.orders import ORDERS
 from loadledger.schemas import TableDefinition, schema_from_json
-from loadledger.sources.files import check_format, read_back, read_files, spread_scan, write_files
-from loadledger.sources.landing import Landing, locate
-from loadledger.sources.records import FIELD_COUNT, csv_by_header, json_documents_by_folded_name
-from loadledger.sources.tables import SCHEMAS
+from loadledger.sources.files import check_format, read_back, spread_scan, write_files
+from loadledger.sources.landing import Landing, LandingFolder, locate
+from loadledger.sources.records import FIELD_COUNT, csv_by_header, json_documents_by_folded_name, parquet_by_name
 from loadledger.warehouse.history_table import HistoryTable, LogEntry
 
 _LENIENT_REASONS = ("too_long",)
@@ -33,17 +31,25 @@ def load_sales(
     ``folder`` is a path prefix within ``landing``, or a real folder if there is none. Files and rows that the
     target cannot take go to the table's quarantine. A ``lenient`` load keeps rows with unreadable numbers or the
     wrong number of fields, with nulls in their place, and only rejects over-long text and files without order ids.
+
+    Files lie at any depth and spell their columns as they like. Parquet always comes from a real folder, and may
+    number its deliveries in a ``delivery`` column instead of in its paths.
     """
     check_format(file_format)
     if file_format == "parquet":
-        feed = spread_scan(read_files(spark, folder, file_format, StructType.fromDDL(SCHEMAS["order_feed"])), folder)
-        return table.load(validate_feed(feed, table.definition, _LENIENT_REASONS if lenient else REASONS))
-    landed = locate(spark, folder, file_format, landing)
+        landed = LandingFolder(spark, folder) if landing is None else landing.select(folder, ".parquet")
+        if landed.delivery_pattern is None:
+            return table.load(read_orders(landed, file_format, table.definition, lenient))
+    else:
+        landed = locate(spark, folder, file_format, landing)
     return table.load_files(landed, lambda files: read_orders(files, file_format, table.definition, lenient))
 
 
 def read_orders(files: Landing, file_format: str, target: TableDefinition = ORDERS, lenient: bool = False) -> DataFrame:
-    """The orders in CSV files or JSON documents, typed and checked for ``target``."""
+    """The orders in CSV files, JSON documents or Parquet files, typed and checked for ``target``."""
+    if file_format == "parquet":
+        feed = spread_scan(parquet_by_name(files, target.keys), files.root)
+        return validate_feed(feed, target, _LENIENT_REASONS if lenient else REASONS)
     if file_format == "csv":
         records = csv_by_header(files, {name: name for name in target.names}, required=target.keys)
     else:

@@ -10,6 +10,8 @@ from loadledger.skew import lookup
 from loadledger.sources.files import FORMATS
 from loadledger.workload import DATA_FOLDER, ROUTES, destination_suffix
 
+NO_DATA = "no_data"
+
 
 def schema_problem() -> Column:
     """Why the columns of a run's test cannot be derived; null if they can."""
@@ -64,36 +66,44 @@ def expand_schema_codes(workflow_runs: DataFrame) -> DataFrame:
 
 def route_tests(workflow_runs: DataFrame, files: DataFrame) -> DataFrame:
     """Each run's route, input folder and destination, and how many of ``files`` lie in that folder."""
-    suffixes = {f"{name} {kind}": destination_suffix(name, kind) for name in ROUTES.values() for kind in FORMATS}
-    suffix = translated(F.concat_ws(" ", "route", "test_format"), suffixes)
-    supported = F.col("route").isin(*ROUTES.values())
-    routed = (
-        with_test_columns(workflow_runs)
-        .withColumn("route", route())
-        .select(
-            "workflow_run_id",
-            "route",
-            F.when(supported, F.concat("test_folder", "test_format", F.lit(f"/{DATA_FOLDER}/"))).alias("input_path"),
-            F.concat("test_name", suffix).alias("destination"),
-        )
-    )
+    input_files = F.when(F.isnotnull("input_path"), F.zeroifnull("count")).alias("input_files")
     return (
-        lookup(routed, _data_folders(files), ["input_path"])
-        .select(*routed.columns, F.when(supported, F.zeroifnull("count")).alias("input_files"))
+        lookup(_routed(workflow_runs), _data_folders(files), ["input_path"], spread_nulls_by="workflow_run_id")
+        .select("workflow_run_id", "route", "input_path", "destination", input_files)
         .withColumn("needs_data", F.col("input_files") == 0)
     )
 
 
-def _data_folders(files: DataFrame) -> DataFrame:
+def plan_ingests(workflow_runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Each run with its test, and as ``obstacle`` why it cannot be ingested from the landed text ``files``, or null."""
+    of_format = files.withColumn("test_format", F.regexp_extract("file_path", r"\.(csv|json)\z", 1))
+    folders, keys = _data_folders(of_format, "test_format"), ["input_path", "test_format"]
+    unrouted = F.when(F.isnull("input_path"), F.col("route"))
+    obstacle = F.coalesce(unrouted, schema_problem(), F.when(F.isnull("count"), NO_DATA)).alias("obstacle")
+    test = "route", "input_path", "destination", "test_format", "schema_code", "key_count", "max_length"
+    found = lookup(_routed(workflow_runs), folders, keys, spread_nulls_by="workflow_run_id")
+    return found.select("workflow_run_id", "started_at", *test, obstacle)
+
+
+def _routed(workflow_runs: DataFrame) -> DataFrame:
+    suffixes = {f"{name} {kind}": destination_suffix(name, kind) for name in ROUTES.values() for kind in FORMATS}
+    suffix = translated(F.concat_ws(" ", "route", "test_format"), suffixes)
+    folder = F.concat("test_folder", "test_format", F.lit(f"/{DATA_FOLDER}/"))
+    supported = F.col("route").isin(*ROUTES.values())
+    places = {"input_path": F.when(supported, folder), "destination": F.concat("test_name", suffix)}
+    return with_test_columns(workflow_runs).withColumn("route", route()).withColumns(places)
+
+
+def _data_folders(files: DataFrame, *by: str) -> DataFrame:
     """Count each file under all its ancestors that are named like an input folder.
 
     Runs and files then meet in an equality join, instead of every path being tried against every prefix.
     """
     depth = F.col("depth") + 1
     return (
-        files.select(F.split("file_path", "/").alias("steps"))
-        .select("steps", F.posexplode("steps").alias("depth", "step"))
+        files.select(*by, F.split("file_path", "/").alias("steps"))
+        .select("*", F.posexplode("steps").alias("depth", "step"))
         .where((F.col("step") == DATA_FOLDER) & (depth < F.size("steps")))
-        .groupBy(F.concat(F.array_join(F.slice("steps", 1, depth), "/"), F.lit("/")).alias("input_path"))
+        .groupBy(F.concat(F.array_join(F.slice("steps", 1, depth), "/"), F.lit("/")).alias("input_path"), *by)
         .count()
     )

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import first_label
 from loadledger.functions.digest import DIGEST
-from loadledger.operators.versions import OPEN, content_columns, ever_valid, has_key, is_open, valid_in, with_digest
+from loadledger.operators.versions import (
+    OPEN,
+    SOURCE_FILE,
+    content_columns,
+    ever_valid,
+    has_key,
+    is_open,
+    valid_in,
+    with_digest,
+)
 from loadledger.skew import find_hot_keys, lookup
 
 
@@ -78,11 +87,15 @@ def field_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def compact(history: DataFrame) -> DataFrame:
     """Join versions of equal content whose batches overlap or touch, counting them in ``versions_joined``.
 
-    Every version gets a fresh digest.
+    Every version gets a fresh digest, and keeps the source file of its first batch if the history has those.
     """
-    columns = content_columns(history)
-    joined = join_ranges(with_digest(history), [DIGEST], columns)
-    return joined.select("batchid_in", "batchid_out", *columns, DIGEST, "versions_joined")
+    columns, digested = content_columns(history), with_digest(history)
+    joined = join_ranges(digested, [DIGEST], columns)
+    joined = joined.select("batchid_in", "batchid_out", *columns, DIGEST, "versions_joined")
+    if SOURCE_FILE not in history.columns:
+        return joined
+    files = digested.groupBy(DIGEST, "batchid_in").agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+    return joined.join(files, [DIGEST, "batchid_in"]).select(*joined.columns, SOURCE_FILE)
 
 
 def join_ranges(history: DataFrame, group: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:

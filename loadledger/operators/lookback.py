@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.functions.times import period_start, seconds
-from loadledger.skew import lookup
+from loadledger.functions.times import clock_time, period_start, seconds
+from loadledger.skew import fits_broadcast, lookup, size_in_memory
 
 
 class Measure(NamedTuple):
@@ -43,7 +43,8 @@ class Lookback:
         ``windows`` has the series columns and ``window_end``, and ``points`` has them and ``ts``. A window holds its
         start but not its end. A period without points in the window has no row, or one with null measures.
         """
-        windows = windows.select(*self.series, "window_end").distinct()
+        windows = windows.select(*self.series, "window_end")
+        points, windows = self._within_reach(windows, points), windows.distinct()
         values = [measure.value.alias(name) for name, measure in self.measures.items()]
         points = points.select(*self.series, "ts", period_start("ts", self.period).alias("period_start"), *values)
         return self._whole_periods(windows, points).union(self._cut_periods(windows, points))
@@ -52,6 +53,17 @@ class Lookback:
         """Per series and ``window_end``: the measures of all points within the window; null without any."""
         return self.by_period(windows, points).groupBy(*self.series, "window_end").agg(*self._combined())
 
+    def _within_reach(self, windows: DataFrame, points: DataFrame) -> DataFrame:
+        """Bound the scan by the times of the windows and, if they measure few enough to broadcast, by their series."""
+        first, last, size = windows.agg(F.min("window_end"), F.max("window_end"), size_in_memory(windows)).first()
+        if first is None:
+            return points.limit(0)
+        time = F.col("ts")
+        points = points.where((time >= clock_time(first) - seconds(self.length)) & (time < clock_time(last)))
+        if self.series and fits_broadcast(windows.sparkSession, size):
+            return points.join(F.broadcast(windows.select(*self.series)), list(self.series), "left_semi")
+        return points
+
     def _whole_periods(self, windows: DataFrame, points: DataFrame) -> DataFrame:
         """A window lies within two spans of its own length, so it only has to meet the periods of those."""
         length, end, span = seconds(self.length), F.col("window_end"), F.col("span")

@@ -79,6 +79,12 @@ def normalise_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def under_any_spelling(rows: DataFrame, name: str) -> Column:
+    """The first value among the columns that spell ``name``, whatever their case, spaces and underscores; or null."""
+    spellings = [column(each) for each in rows.columns if fold_name(each) == fold_name(name)]
+    return F.coalesce(*spellings) if spellings else null("string")
+
+
 def coerce_to_target(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Give the defined number columns the warehouse's decimal types; ``number_lost`` says that one did not fit."""
     numbers = {

@@ -5,21 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import any_of, holds, once
+from loadledger.functions.columns import any_of, column, holds, named, once
 from loadledger.functions.numbers import SALES_NUMBERS
 from loadledger.functions.times import parse_order_date
-from loadledger.operators.mapping import normalise_names
+from loadledger.operators.mapping import under_any_spelling
 from loadledger.operators.validation import REASONS, validate
 from loadledger.operators.versions import is_open, valid_in
 from loadledger.orders import MONEY_COLUMNS, ORDERS
 from loadledger.schemas import TableDefinition
+from loadledger.sources.records import RECORD_COLUMNS
 
 
 def validate_feed(feed: DataFrame, target: TableDefinition = ORDERS, reasons: Sequence[str] = REASONS) -> DataFrame:
-    """Rename, type and check the all-text order feed, in which a blank number is a missing one."""
+    """Type and check orders whose columns have their senders' names. A blank number is a missing one.
+
+    Besides the columns of ``validate``, the result has each row ``as_sent``, which is also a rejection's raw text.
+    """
+    origin = [name for name in RECORD_COLUMNS if name in feed.columns]
+    as_sent = F.struct([column(name) for name in feed.columns if name not in origin])
+    values = {name: under_any_spelling(feed, name) for name in target.names}
     numbers = [field.name for field in target.fields if field.kind != "string"]
-    filled = {name: F.when(F.trim(name) != "", F.col(name)) for name in numbers}
-    return validate(normalise_names(feed).withColumns(filled), target, SALES_NUMBERS, reasons)
+    values |= {name: F.when(F.trim(values[name]) != "", values[name]) for name in numbers}
+    records = feed.select(*origin, *named(values | {"as_sent": as_sent, "raw": F.to_json(as_sent)}))
+    return validate(records, target, SALES_NUMBERS, reasons, keep=["as_sent"])
 
 
 def broken_rules(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from loadledger.functions.columns import any_of, first_label, named, null, once
 from loadledger.functions.numbers import PLAIN_NUMBERS, NumberSyntax
 from loadledger.operators.mapping import convert
-from loadledger.operators.versions import has_key
+from loadledger.operators.versions import SOURCE_FILE, has_key
 from loadledger.schemas import TableDefinition
 from loadledger.skew import find_hot_keys, lookup
 
@@ -17,6 +17,7 @@ from loadledger.skew import find_hot_keys, lookup
 REASONS = ("null_key", "bad_integer", "bad_number", "bad_boolean", "too_long")
 _UNREADABLE = {"long": "bad_integer", "double": "bad_number", "boolean": "bad_boolean"}
 REPEATED_KEY = "repeated_key"
+LATE = "late_for_delivery"
 
 REJECTION = StructType().add("reason", "string").add("file_path", "string").add("line_no", "long").add("raw", "string")
 
@@ -27,12 +28,14 @@ def validate(
     numbers: NumberSyntax = PLAIN_NUMBERS,
     reasons: Sequence[str] = REASONS,
     tolerated_defects: Collection[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give records the stored types of ``definition`` and say which of them must not be loaded.
 
-    The result has ``delivery``, the defined columns and ``rejection``: null for a good row, else its reason, its
-    place and its raw text. A structural defect rejects a record unless it is tolerated; then come ``reasons``, in
-    the given order. Leaving ``bad_number`` out, say, keeps such rows with a null in place of the number.
+    The result has ``delivery``, ``source_file``, the defined columns, those in ``keep``, and ``rejection``: null for
+    a good row, else its reason, its place and its raw text. A structural defect rejects a record unless it is
+    tolerated; then come ``reasons``, in the given order. Leaving ``bad_number`` out, say, keeps such rows with a null
+    in place of the number.
     """
 
     def optional(name: str) -> Column:
@@ -44,7 +47,9 @@ def validate(
     raw = F.coalesce(optional("raw"), F.to_json(F.struct(definition.names)))
     return _with_stored_values(records, definition, numbers).select(
         optional("delivery").cast("int").alias("delivery"),
+        optional("file_path").cast("string").alias(SOURCE_FILE),
         *named({field.name: _stored(field.name) for field in definition.fields}),
+        *keep,
         _rejection(reason, optional("file_path"), optional("line_no"), raw).alias("rejection"),
     )
 
@@ -89,7 +94,14 @@ def list_violations(rows: DataFrame, definition: TableDefinition) -> DataFrame:
 
 def accept_all(rows: DataFrame, delivery: int | None = None) -> DataFrame:
     """Present rows that already have their stored types as one validated delivery."""
-    return rows.withColumns({"delivery": F.lit(delivery).cast("int"), "rejection": null(REJECTION)})
+    added = {"delivery": F.lit(delivery).cast("int"), SOURCE_FILE: null("string"), "rejection": null(REJECTION)}
+    return rows.withColumns(added)
+
+
+def reject(validated: DataFrame, definition: TableDefinition, reason: Column) -> DataFrame:
+    """Also reject the good rows for which ``reason`` is not null. Their raw text is their values as JSON."""
+    rejection = _rejection(reason, F.col(SOURCE_FILE), F.lit(None), F.to_json(F.struct(definition.names)))
+    return validated.withColumn("rejection", F.coalesce("rejection", rejection))
 
 
 def reject_unsafe_keys(validated: DataFrame, definition: TableDefinition, batch: str) -> DataFrame:
@@ -98,9 +110,8 @@ def reject_unsafe_keys(validated: DataFrame, definition: TableDefinition, batch:
     is_repeated = F.col("_copies") > 1
     repeated = validated.where(F.isnull("rejection")).groupBy(keys).agg(F.count("*").alias("_copies"))
     reason = first_label({"null_key": ~has_key(definition.keys), REPEATED_KEY: is_repeated})
-    unsafe = _rejection(reason, F.lit(None), F.lit(None), F.to_json(F.struct(definition.names)))
     marked = lookup(validated, repeated.where(is_repeated), keys, hot_keys=find_hot_keys(validated, keys))
-    return marked.withColumn("rejection", F.coalesce("rejection", unsafe)).select(validated.columns)
+    return reject(marked, definition, reason).select(validated.columns)
 
 
 def _checks(definition: TableDefinition) -> dict[str, dict[str, Column]]:

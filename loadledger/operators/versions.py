@@ -14,7 +14,9 @@ from loadledger.functions.digest import DIGEST, row_digest
 
 # The batchid_out of a version that no batch has closed yet.
 OPEN = 999999999
-VERSION_COLUMNS = ("batchid_in", "batchid_out", DIGEST)
+# The file that a version came from, in tables that keep it.
+SOURCE_FILE = "source_file"
+VERSION_COLUMNS = ("batchid_in", "batchid_out", DIGEST, SOURCE_FILE)
 
 
 def is_open() -> Column:
@@ -54,7 +56,7 @@ def with_digest(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return rows.withColumn(DIGEST, row_digest(rows.schema[name] for name in columns or content_columns(rows)))
 
 
-def refresh_digests(history: DataFrame) -> DataFrame:
+def refresh_digests(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace the digests that another system left on open versions with ours. A missing one stays missing."""
-    digest = row_digest(history.schema[name] for name in content_columns(history))
+    digest = row_digest(history.schema[name] for name in columns or content_columns(history))
     return history.withColumn(DIGEST, F.when(is_live(), digest).otherwise(F.col(DIGEST)))

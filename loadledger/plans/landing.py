@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadledger.jobs.sales import read_orders
 from loadledger.jobs.screening import screen_records
 from loadledger.operators import landing_checks
+from loadledger.operators.discovery import discover_fields
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.validation import count_rejections
 from loadledger.orders import ORDERS
@@ -47,6 +48,19 @@ def json_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_checks.check_json(LandingTable.read(spark, data_dir), lines_prefix=FAKEDATA_FOLDER)
 
 
+def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of all landed JSON by folder and delivery, with their types and how they drift, written to a table.
+
+    ``drift`` is ``first``, ``added``, ``dropped``, ``retyped`` or ``same``. It warns of what a load with a fixed
+    schema would ignore or reject.
+    """
+    landing, store = LandingTable.read(spark, data_dir).select(suffix=".json"), scratch_store(spark, "discovery")
+    has_lines = F.col("file_path").startswith(FAKEDATA_FOLDER)
+    with store.transaction() as changes:
+        changes.replace("fields", changes.write(discover_fields(landing.where(has_lines), landing.where(~has_lines))))
+    return store.read("fields")
+
+
 def coded_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the CSV test data into good and malformed lines, and list the malformed ones for repair.
 

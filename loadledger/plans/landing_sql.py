@@ -83,3 +83,37 @@ SELECT coalesce(f.file_path, n.file_location) AS file_path,
 FROM landing_files f
 FULL JOIN (SELECT * FROM file_notices WHERE file_location IS NOT NULL) n ON f.file_path = n.file_location
 GROUP BY 1"""
+
+JSON_SCHEMA_DISCOVERY = f"""
+WITH records AS MATERIALIZED (
+    SELECT row_number() OVER () AS record, regexp_extract(file_path, '^([^/]*)/', 1) AS folder, delivery, item
+    FROM (
+        SELECT file_path, delivery, item FROM {shared.json_lines("fakedata/")} WHERE item IS NOT NULL
+        UNION ALL
+        SELECT file_path, delivery, unnest(items) FROM {shared.json_documents("")} WHERE file_path NOT LIKE 'fakedata/%'
+    )
+), entries AS (
+    SELECT record, field_name, CASE
+        WHEN type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'long'
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'double' WHEN type IN ('ARRAY', 'OBJECT') THEN 'nested'
+        WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS kind
+    FROM (
+        SELECT record, unnest(json_keys(item)) AS field_name, unnest(json_type(item, '$.*')) AS type,
+            unnest(json_extract_string(item, '$.*')) AS value, generate_subscripts(json_keys(item), 1) AS place
+        FROM records
+    ) QUALIFY place = max(place) OVER (PARTITION BY record, field_name)
+), counts AS (
+    SELECT folder, delivery, field_name, count(*) - count(kind) AS absent_values, {", ".join(
+        f"count(*) FILTER (kind = '{kind}') AS {kind}_values"
+        for kind in ("null", "boolean", "long", "double", "string", "nested")
+    )},
+        count(kind) > 0 AS occurs, list_sort(list(DISTINCT kind) FILTER (kind <> 'null')) AS kinds,
+        CASE WHEN kinds IS NULL THEN 'unknown' WHEN len(kinds) = 1 OR kinds = ['double', 'long'] THEN kinds[1]
+            ELSE 'mixed' END AS field_type
+    FROM records JOIN (SELECT DISTINCT folder, field_name FROM records JOIN entries USING (record)) USING (folder)
+    LEFT JOIN entries USING (record, field_name) GROUP BY folder, delivery, field_name
+)
+SELECT * EXCLUDE (occurs, kinds), CASE WHEN lag(occurs) OVER w IS NULL THEN 'first'
+    WHEN NOT lag(occurs) OVER w THEN 'added' WHEN NOT occurs THEN 'dropped'
+    WHEN lag(field_type) OVER w <> field_type THEN 'retyped' ELSE 'same' END AS drift
+FROM counts WINDOW w AS (PARTITION BY folder, field_name ORDER BY delivery) QUALIFY occurs OR lag(occurs) OVER w"""

@@ -1,21 +1,27 @@
-"""Loads into a new history table. Each returns the table's versions, read back from where they were written.
+"""Loads into a new history table. Most return the table's versions, read back from where they were written.
 
 Every delivery is one batch, in ascending order. Rows that the target could not hold go to the table's quarantine
 with a reason, and each batch is logged as INITIALIZED and then as DONE.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.functions.digest import DIGEST
 from loadledger.jobs.ingest import define_documents, ingest, load_documents
-from loadledger.jobs.sales import load_sales
+from loadledger.jobs.nightly import file_ledger, load_nightly
+from loadledger.jobs.repairs import replay_repairs
+from loadledger.jobs.sales import load_sales, read_orders
+from loadledger.jobs.workflow_ingest import ingest_workflow_runs
 from loadledger.operators.validation import validate
 from loadledger.orders import ORDERS
 from loadledger.plans import datasets
-from loadledger.plans.datasets import scratch_table
+from loadledger.plans.datasets import scratch_store, scratch_table
 from loadledger.session import scratch_folder
 from loadledger.sources.landing import Landing, LandingTable
 from loadledger.sources.tables import read_table, table_path
+from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.run_registry import JobRun
 from loadledger.workload import LoadTest
 
@@ -95,6 +101,38 @@ def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.batch_report()
 
 
+def incremental_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales CSV files as nightly runs would have, and say per file what became of its rows.
+
+    Each run takes the files that appeared before its midnight and that no earlier run took, however late they are
+    for their delivery.
+    """
+    files = LandingTable.read(spark, data_dir).select(datasets.SALES_FOLDER, ".csv")
+    table = HistoryTable(spark, scratch_folder(spark, "warehouse"), "SALES_CSV", ORDERS, track_files=True)
+    load_nightly(table, files, lambda due: read_orders(due, "csv"), until=datetime.max)
+    return file_ledger(table, files)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV test data together with the mended copies of its files, taking from a copy only what is new.
+
+    What each copy brought, and the copies that replace no earlier file, are written to a report.
+    """
+    table = scratch_table(spark, "FAKEDATA_CSV", datasets.FAKEDATA)
+    originals = LandingTable.read(spark, data_dir).select(datasets.FAKEDATA_FOLDER, ".csv")
+    replay_repairs(table, originals, read_table(spark, data_dir, "repaired_files"), scratch_store(spark, "repairs"))
+    return table.read().drop(DIGEST)
+
+
+def workflow_run_ingest(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
+    """Ingest landed data as each workflow run, or one, defines it in its properties, and say what each run did.
+
+    ``status`` is ``merge`` or ``copy``, or for a run that was not executed ``refused``, ``no_data`` or ``conflict``.
+    """
+    runs, landing = read_table(spark, data_dir, "workflow_runs"), LandingTable.read(spark, data_dir)
+    return ingest_workflow_runs(runs, landing, scratch_folder(spark, "ingest"), workflow_run_id).drop("reason")
+
+
 def _load_test(spark: SparkSession, test: LoadTest, landing: Landing | None = None) -> DataFrame:
     run = JobRun(f"load_{test.file_format}")
     return ingest(spark, test, scratch_folder(spark, "warehouse"), run, landing).rows.drop(DIGEST)

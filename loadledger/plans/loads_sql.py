@@ -3,18 +3,19 @@
 from loadledger.plans import shared_sql as shared
 
 
-def _states(deliveries: str, accepted: str, keys: str, columns: str) -> str:
+def _states(deliveries: str, accepted: str, keys: str, columns: str, source: str = "''") -> str:
     """A WITH clause whose ``states`` holds the whole history after each batch, and a row of nulls to carry on with."""
     keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys.split(","))
     return f"""
     WITH RECURSIVE batches AS (
         SELECT delivery, row_number() OVER (ORDER BY delivery) AS batch FROM {deliveries} GROUP BY delivery
     ), staged AS MATERIALIZED (
-        SELECT batch, CASE WHEN {keyed} THEN [{keys}] END AS key, struct_pack({columns}) AS content
+        SELECT batch, CASE WHEN {keyed} THEN [{keys}] END AS key, struct_pack({columns}) AS content,
+            {source} AS source
         FROM ({accepted}) JOIN batches USING (delivery)
     ), states AS (
         SELECT 0::BIGINT AS done, NULL::BIGINT AS batchid_in, NULL::BIGINT AS batchid_out,
-            first(key) AS key, first(content) AS content
+            first(key) AS key, first(content) AS content, first(source) AS source
         FROM staged WHERE false
         UNION ALL (
             WITH kept AS (
@@ -22,12 +23,12 @@ def _states(deliveries: str, accepted: str, keys: str, columns: str) -> str:
                     CASE WHEN batchid_out = 999999999 AND EXISTS (
                         SELECT 1 FROM staged s
                         WHERE s.batch = v.done + 1 AND s.key = v.key AND s.content IS DISTINCT FROM v.content
-                    ) THEN done ELSE batchid_out END AS batchid_out, key, content
+                    ) THEN done ELSE batchid_out END AS batchid_out, key, content, source
                 FROM states v WHERE done < (SELECT max(batch) FROM batches)
             )
             SELECT * FROM kept
             UNION ALL
-            SELECT batch, batch, 999999999, key, content FROM staged s
+            SELECT batch, batch, 999999999, key, content, source FROM staged s
             WHERE batch IN (SELECT batch FROM kept) AND NOT EXISTS (
                 SELECT 1 FROM kept v
                 WHERE v.batchid_out = 999999999 AND v.key = s.key AND v.content IS NOT DISTINCT FROM s.content
@@ -42,7 +43,8 @@ def _history(deliveries: str, accepted: str, keys: str, columns: str) -> str:
     WHERE done = (SELECT max(batch) FROM batches) AND batchid_in IS NOT NULL"""
 
 
-def _sales_history(deliveries: str, records: str, readable: str, money_type: str = "DECIMAL(30,4)") -> str:
+def sales_history(deliveries: str, records: str, readable: str, money_type: str = "DECIMAL(30,4)") -> str:
+    """The history of those ``records`` of orders that fit their target and are ``readable``."""
     accepted = f"""SELECT * REPLACE ({shared.sales_typed(money_type)})
         FROM (SELECT * FROM {records} WHERE {shared.SALES_TEXT_FITS} AND {readable})"""
     return _history(deliveries, accepted, "orderid", shared.ORDER_FIELDS)
@@ -64,7 +66,8 @@ def _document_items(prefix: str) -> str:
     return f"(SELECT delivery, unnest(items) AS item FROM {shared.json_documents(prefix)})"
 
 
-_SALES_CSV = f"""(SELECT delivery, len(fields) = len(names) AS complete, {shared.by_name(shared.ORDER_FIELDS)}
+_SALES_CSV = f"""(SELECT file_path, delivery, len(fields) = len(names) AS complete,
+        {shared.by_name(shared.ORDER_FIELDS)}
     FROM {shared.csv_lines("sales/")} WHERE record_no > 1 AND list_contains(names, 'orderid'))"""
 _SALES_JSON = f"""(SELECT delivery, {shared.by_name(shared.ORDER_FIELDS)} FROM (
     SELECT delivery, [{shared.folded("name")} FOR name IN json_keys(item)] AS names,
@@ -77,25 +80,29 @@ _ACCEPTED_RECORDS = f"""
     WHERE id IS NOT NULL AND col1 IS NOT NULL AND coalesce(greatest(length(col2), length(col3)), 0) <= 64
         AND coalesce(greatest(abs(col4), abs(col5)), 0) < 1e26"""
 
-SALES_CSV_LOAD = _sales_history(shared.files("sales/", ".csv"), _SALES_CSV, f"complete AND {shared.SALES_NUMBERS_READ}")
-SALES_TYPED_LOAD = _sales_history(shared.files("sales/", ".csv"), _SALES_CSV, "true")
-SALES_WHOLE_NUMBER_LOAD = _sales_history(
+
+def records_history(condition: str = "true") -> str:
+    """The history of the good test records that meet a condition. Every delivery is a batch all the same."""
+    return _history("test_records", f"{_ACCEPTED_RECORDS} AND {condition}", "id, col1", _RECORD_COLUMNS)
+
+
+_CODED_COLUMNS = "id, col1, col2, col3, col4, col5"
+_ACCEPTED_CSV = f"""SELECT * REPLACE ({shared.decimal("fields[5]")} AS col4, {shared.decimal("fields[6]")} AS col5)
+    FROM {shared.FAKEDATA_CSV} WHERE reason IS NULL"""
+
+SALES_CSV_LOAD = sales_history(shared.files("sales/", ".csv"), _SALES_CSV, f"complete AND {shared.SALES_NUMBERS_READ}")
+SALES_TYPED_LOAD = sales_history(shared.files("sales/", ".csv"), _SALES_CSV, "true")
+SALES_WHOLE_NUMBER_LOAD = sales_history(
     shared.files("sales/", ".csv"), _SALES_CSV, f"complete AND {shared.SALES_NUMBERS_READ}", "DECIMAL(38,0)"
 )
-SALES_JSON_LOAD = _sales_history(shared.files("sales/", ".json"), _SALES_JSON, shared.SALES_NUMBERS_READ)
-SALES_PARQUET_LOAD = _sales_history("order_feed", shared.FEED, shared.SALES_NUMBERS_READ)
-
-CODED_CSV_LOAD = _history(
-    shared.files("fakedata/", ".csv"),
-    f"""SELECT * REPLACE ({shared.decimal("fields[5]")} AS col4, {shared.decimal("fields[6]")} AS col5)
-        FROM {shared.FAKEDATA_CSV} WHERE reason IS NULL""",
-    "id, col1",
-    "id, col1, col2, col3, col4, col5",
-)
+SALES_JSON_LOAD = sales_history(shared.files("sales/", ".json"), _SALES_JSON, shared.SALES_NUMBERS_READ)
+SALES_PARQUET_LOAD = sales_history("order_feed", shared.FEED, shared.SALES_NUMBERS_READ)
+
+CODED_CSV_LOAD = _history(shared.files("fakedata/", ".csv"), _ACCEPTED_CSV, "id, col1", _CODED_COLUMNS)
 CODED_JSON_LOAD = _json_history(
     "fakedata/", shared.json_lines("fakedata/"), ["id", "col1"], ["col2", "col3"], ["col4", "col5"]
 )
-CODED_PARQUET_LOAD = _history("test_records", _ACCEPTED_RECORDS, "id, col1", _RECORD_COLUMNS)
+CODED_PARQUET_LOAD = records_history()
 LEGACY_JSON_LOAD = _json_history(
     "legacy/", _document_items("legacy/"), ["Column_1"], ["Column_2", "Column_3"], ["Column_4"]
 )
@@ -112,3 +119,37 @@ FROM (
         (SELECT count(*) FROM states WHERE done = batch AND batchid_out = 999999999) AS open_after
     FROM batches b
 )"""
+
+_NIGHTS = f"""(SELECT file_path, delivery AS own_delivery, modified_at::DATE AS delivery
+    FROM {shared.files("sales/", ".csv")})"""
+_NIGHTLY_ORDERS = f"""SELECT * REPLACE ({shared.sales_typed()}) FROM (
+    SELECT * EXCLUDE (delivery) FROM {_SALES_CSV}
+    WHERE complete AND {shared.SALES_TEXT_FITS} AND {shared.SALES_NUMBERS_READ}
+) JOIN {_NIGHTS} USING (file_path)"""
+INCREMENTAL_FILE_LEDGER = f"""{_states(_NIGHTS, _NIGHTLY_ORDERS, "orderid", shared.ORDER_FIELDS, "file_path")}
+SELECT file_path, own_delivery AS delivery, batch AS batch_id, coalesce(lines, 0) AS rows_read,
+    rows_read - coalesce(accepted, 0) AS rows_rejected, coalesce(inserted, 0) AS rows_inserted,
+    rows_read - rows_rejected - rows_inserted AS rows_skipped, coalesce(still_open, 0) AS rows_open
+FROM {_NIGHTS} JOIN batches USING (delivery)
+LEFT JOIN (SELECT file_path, count(*) - 1 AS lines FROM {shared.lines("sales/", ".csv")} GROUP BY 1) USING (file_path)
+LEFT JOIN (SELECT source AS file_path, count(*) AS accepted FROM staged GROUP BY 1) USING (file_path)
+LEFT JOIN (
+    SELECT source AS file_path, count(*) AS inserted, count(*) FILTER (batchid_out = 999999999) AS still_open
+    FROM states WHERE done = (SELECT max(batch) FROM batches) GROUP BY 1
+) USING (file_path)"""
+
+# Originals and their copies, each copy under a path that makes it pass for a landed file.
+_FAMILIES = """(
+    SELECT file_path AS original, -1 AS repair_id, file_path, delivery, file_text
+    FROM main.landing_files WHERE file_path LIKE 'fakedata/%.csv'
+    UNION ALL
+    SELECT replaces_path, repair_id, 'fakedata/repair ' || repair_id || '.csv', r.delivery, r.file_text
+    FROM repaired_files r JOIN main.landing_files o ON replaces_path = o.file_path AND o.delivery < r.delivery
+    WHERE replaces_path LIKE 'fakedata/%.csv')"""
+_FIRST_OCCURRENCES = f"""WITH landing_files AS {_FAMILIES}
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_path, {_CODED_COLUMNS}) AS occurrence
+        FROM ({_ACCEPTED_CSV}) JOIN landing_files USING (file_path, delivery)
+    )
+    QUALIFY row_number() OVER (PARTITION BY original, {_CODED_COLUMNS}, occurrence ORDER BY delivery, repair_id) = 1"""
+QUARANTINE_REPLAY = _history(_FAMILIES, _FIRST_OCCURRENCES, "id, col1", _CODED_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.times import utc_now
-from loadledger.jobs.collect_metrics import collect_metrics, wide_form, write_report
+from loadledger.jobs.collect_metrics import collect_metrics, write_report
 from loadledger.operators import metrics
 from loadledger.operators.workflows import SUPPORT_JOBS, Workflows, successful_loads
 from loadledger.plans.datasets import scratch_store
@@ -35,7 +35,7 @@ def metrics_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = scratch_store(spark, "metrics")
     collected = collect_metrics(Workflows.read(spark, data_dir), _points(spark, data_dir), store, excluded=SUPPORT_JOBS)
-    report = wide_form(collected)
+    report = collected.wide()
     write_report(report, store.folder.path("reports"), utc_now())
     return report
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.times import clock_time
-from loadledger.jobs.performance import run_performance_test, run_smoke_test
+from loadledger.jobs.performance import run_latest_test, run_performance_test
 from loadledger.operators import definitions, run_times, time_model, workflows
 from loadledger.operators.retries import trace_retries
 from loadledger.plans.datasets import scratch_store
@@ -101,14 +101,14 @@ def execution_time_predict(spark: SparkSession, data_dir: str, cutoff: datetime
 
 
 def performance_test_workflow(spark: SparkSession, data_dir: str, workflow_run_id: str | None = None) -> DataFrame:
-    """Run one workflow run's test from generation to metrics; by default the cheapest one that can be run.
+    """Run one workflow run's test from generation to metrics; by default the latest that can be run.
 
-    The data is generated unless it exists, each of the workflow's load jobs loads it, and the metrics of those very
-    runs are collected, stored and returned.
+    The data is generated in full unless it exists, each of the workflow's load jobs loads it, and the metrics of those
+    very runs are collected, stored and returned.
     """
     tables = [read_table(spark, data_dir, name) for name in ("workflow_runs", "workflow_nodes", "job_defs")]
     root = scratch_folder(spark, "performance")
-    return run_performance_test(*tables, workflow_run_id, root) if workflow_run_id else run_smoke_test(*tables, root)
+    return run_performance_test(*tables, workflow_run_id, root) if workflow_run_id else run_latest_test(*tables, root)
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

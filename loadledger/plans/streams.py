@@ -17,9 +17,15 @@ from loadledger.streaming.metrics import start_latest_values, start_period_stati
 from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.store import Store
 
+_BYTES_PER_TRIGGER = 64 * 2**30
+
 
 def stream_history_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge deliveries of test records into a history table as they arrive, each exactly once."""
+    """Merge deliveries of test records into a history table as they arrive, each exactly once.
+
+    A bound on bytes would cut deliveries in two, so a backlog is one micro-batch. It is committed a few deliveries at
+    a time, and a failure loses only those.
+    """
     table = HistoryTable(spark, root or scratch_folder(spark, "warehouse"), "RECORDS", RECORDS)
     start_history_load(stream_table(spark, data_dir, "test_records", spread=True), table).awaitTermination()
     return table.read().drop(DIGEST)
@@ -27,7 +33,7 @@ def stream_history_load(spark: SparkSession, data_dir: str, root: str | None = N
 
 def stream_notified_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the CSV test files that queue notices announce, each once, although notices repeat and come late."""
-    notices, landing = stream_table(spark, data_dir, "file_notices"), LandingTable.read(spark, data_dir)
+    notices, landing = _arrivals(spark, data_dir, "file_notices"), LandingTable.read(spark, data_dir)
     store = Store(spark, root or scratch_folder(spark, "notified"))
     start_notified_ingest(notices, landing, FAKEDATA_FOLDER, FAKEDATA, store).awaitTermination()
     return store.read("stage").select("file_path", F.col("line_no").cast("int"), *FAKEDATA.names)
@@ -36,21 +42,25 @@ def stream_notified_ingest(spark: SparkSession, data_dir: str, root: str | None
 def stream_feed_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Route the order feed to a stage or a quarantine as it arrives; return the totals per delivery and outcome."""
     store = Store(spark, root or scratch_folder(spark, "feed"))
-    start_feed_validation(stream_table(spark, data_dir, "order_feed", spread=True), store).awaitTermination()
+    start_feed_validation(_arrivals(spark, data_dir, "order_feed", spread=True), store).awaitTermination()
     return store.read("totals")
 
 
 def stream_metric_period_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep five-minute statistics of every series up to date, accepting points up to three hours late."""
     store = Store(spark, root or scratch_folder(spark, "period-statistics"))
-    start_period_statistics(stream_table(spark, data_dir, "metric_points"), store).awaitTermination()
+    start_period_statistics(_arrivals(spark, data_dir, "metric_points"), store).awaitTermination()
     return store.read("period_statistics")
 
 
 def stream_run_metrics_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every job run's latest value of each collected metric up to date."""
-    points, job_runs = stream_table(spark, data_dir, "metric_points"), read_table(spark, data_dir, "job_runs")
+    points, job_runs = _arrivals(spark, data_dir, "metric_points"), read_table(spark, data_dir, "job_runs")
     store = Store(spark, root or scratch_folder(spark, "latest-values"))
     start_latest_values(points, job_runs, store).awaitTermination()
     columns = ("job_run_id", "metric_name", "job_name", "period_start", "sample_count", "metric_value")
     return store.read("latest_values").select(*columns)
+
+
+def _arrivals(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, name, _BYTES_PER_TRIGGER, spread)

@@ -1,20 +1,23 @@
-"""The landing store, where senders drop text files: either a table of files or a real folder.
+"""The landing store, where senders drop files: either a table of files or a real folder.
 
 Every file has a ``file_path`` and a ``delivery``, the number of the drop that it belongs to.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadledger.functions.columns import all_of, null
+from loadledger.functions.columns import all_of, column, null
 from loadledger.functions.csv_text import split_lines
 from loadledger.session import materialize
-from loadledger.skew import fits_broadcast
+from loadledger.skew import broadcast_if_small, broadcast_limit
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.tables import read_table, table_path
 from loadledger.tally import Tally
@@ -25,6 +28,8 @@ HeaderReader = Callable[[Column], Column]
 _EVEN_BYTES_PER_CORE = 128 * 2**20
 _RECORDS_PER_BLOCK = 1024
 _FIXED_BYTES_PER_SPLIT = 256
+# Up to this many paths go into a filter, with which a scan skips the files and row groups that hold none of them.
+MOST_LISTED_PATHS = 1000
 
 
 class Landing(ABC):
@@ -38,6 +43,10 @@ class Landing(ABC):
     def where(self, condition: Column) -> Self:
         """Just the files that meet a condition on ``file_path`` and ``delivery``."""
 
+    @abstractmethod
+    def only(self, listed: DataFrame) -> Self:
+        """Just the files that a table lists by ``file_path``, each in the ``delivery`` that the table gives it."""
+
     @abstractmethod
     def files(self) -> DataFrame:
         """One row per file: ``file_path``, ``delivery``, ``modified_at`` and the whole ``file_text``."""
@@ -50,6 +59,10 @@ class Landing(ABC):
         of the line as ``header``; this is worked out per file, not per line.
         """
 
+    def bare_lines(self) -> DataFrame:
+        """Each non-empty ``line``, for readers that need not know where it stands."""
+        return self.lines().select("line")
+
     def balance(self, records: DataFrame) -> DataFrame:
         """Share out records that were cut from whole files, if one large file could hold up the rest."""
         return records
@@ -75,6 +88,10 @@ class LandingTable(Landing):
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
+    def only(self, listed: DataFrame) -> Self:
+        rows = self.rows.where(_may_be_listed(listed))
+        return replace(self, rows=_relabel(rows, broadcast_if_small(listed.select("file_path", "delivery"))))
+
     def files(self) -> DataFrame:
         return self.rows
 
@@ -112,6 +129,7 @@ class LandingFolder(Landing):
     prefix: str = ""
     suffix: str = ""
     conditions: tuple[Column, ...] = ()
+    listed: DataFrame | None = None
 
     def select(self, prefix: str = "", suffix: str = "") -> Self:
         narrowed = replace(self, prefix=prefix or self.prefix, suffix=suffix or self.suffix)
@@ -120,37 +138,70 @@ class LandingFolder(Landing):
     def where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
 
+    def only(self, listed: DataFrame) -> Self:
+        narrowed = self.where(_may_be_listed(listed))
+        return replace(narrowed, listed=broadcast_if_small(listed.select("file_path", "delivery")))
+
     def files(self) -> DataFrame:
-        return self._scan("binaryFile").select(
+        return _relabel(self._scan("binaryFile"), self.listed).select(
             "file_path",
             "delivery",
             F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
             F.col("content").cast("string").alias("file_text"),
         )
 
+    def size(self) -> int:
+        """The bytes of these files, from their listing."""
+        return _relabel(self._scan("binaryFile"), self.listed).agg(F.sum("length")).first()[0] or 0
+
     def lines(self, read_header: HeaderReader | None = None) -> DataFrame:
         """A first scan counts the lines of every split, and the second numbers its lines from those counts.
 
-        The counts are broadcast if they measure small enough. Only beyond that are the lines shuffled to meet them.
+        The counts are broadcast, so no line is shuffled. If they measure too large for that, the files are read in as
+        many groups as it takes.
         """
         self._fix_split_size()
-        value = F.col("value")
         text = self._scan("text").select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("_metadata.file_block_length").alias("split_length"),
             F.monotonically_increasing_id().alias("position"),
-            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+            _without_line_end(F.col("value")).alias("line"),
         )
         size = F.sum(F.octet_length(F.concat_ws("", "uri", "file_path", "header")) + _FIXED_BYTES_PER_SPLIT)
-        tally = Tally({"bytes": size})
+        tally = Tally({"bytes": size, "files": F.count_if(F.col("split") == 0)})
         splits = self._locate(_number_splits(text, keep_header=read_header is not None), F.col("uri"))
-        splits = materialize(tally.watch(splits), "splits")
+        splits = materialize(tally.watch(_relabel(splits, self.listed)), "splits")
+        measured = tally.results()
+        groups = min(measured["files"], math.ceil(measured["bytes"] / max(1, broadcast_limit(self.spark))))
+        if groups > 1:
+            group = F.pmod(F.xxhash64("file_path", F.lit(len(self.conditions))), F.lit(groups))
+            return reduce(DataFrame.union, (self.where(group == number).lines(read_header) for number in range(groups)))
         if read_header:
             splits = splits.withColumn("header", read_header(F.col("header")))
-        if fits_broadcast(self.spark, tally.results()["bytes"]):
-            splits = F.broadcast(splits)
-        return _non_empty_lines(text.join(splits, ["uri", "split"]), _line_number())
+        return _non_empty_lines(text.join(F.broadcast(splits), ["uri", "split"]), _line_number())
+
+    def bare_lines(self) -> DataFrame:
+        lines = _relabel(self._scan("text"), self.listed).select(_without_line_end(F.col("value")).alias("line"))
+        return lines.where(F.col("line") != "")
+
+    def parquet_schema(self) -> StructType:
+        """Every column that any of the files has, if they are Parquet files. Only their footers are read."""
+        return self._load("parquet", mergeSchema=True).schema
+
+    def parquet_rows(self, schema: StructType) -> DataFrame:
+        """The rows of Parquet files, with null in the columns that a file lacks, plus ``file_path`` and ``delivery``.
+
+        Without a pattern, the delivery comes from a column or else a folder of that name, if there is one.
+        """
+        own = StructType([field for field in schema if field.name != "delivery"])
+        rows = self._load("parquet", schema=schema).select("*", "_metadata")
+        given = rows["delivery"] if "delivery" in schema.names else null("int")
+        in_path = F.nullif(F.regexp_extract("file_path", "(?:^|/)delivery=([0-9]+)/", 1), F.lit(""))
+        rows = self._locate(rows.withColumn("_given", given), F.col("_metadata.file_path"))
+        rows = rows.where(all_of(self.conditions))
+        delivery = F.coalesce("delivery", F.col("_given").cast("int"), in_path.cast("int")).alias("delivery")
+        return _relabel(rows.select("file_path", delivery, *map(column, own.names)), self.listed)
 
     def _fix_split_size(self) -> None:
         """Spark sizes splits by the cores that it has at that moment. Both scans must cut the files alike."""
@@ -160,11 +211,14 @@ class LandingFolder(Landing):
 
     def _scan(self, source: str) -> DataFrame:
         """The conditions rest on the path alone, so Spark applies them to its listing and opens no other file."""
-        folder = f"{self.root}/{self.prefix.rpartition('/')[0]}"
-        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{self.suffix}", "lineSep": "\n"}
-        scan = self.spark.read.load(folder, source, **options).select("*", "_metadata")
+        scan = self._load(source, lineSep="\n").select("*", "_metadata")
         return self._locate(scan, F.col("_metadata.file_path")).where(all_of(self.conditions))
 
+    def _load(self, source: str, **options) -> DataFrame:
+        folder = f"{self.root}/{self.prefix.rpartition('/')[0]}"
+        options |= {"recursiveFileLookup": True, "pathGlobFilter": f"*{self.suffix}"}
+        return self.spark.read.load(folder, source, **options)
+
     def _locate(self, rows: DataFrame, uri: Column) -> DataFrame:
         root = Folder(self.spark, self.root).uri().rstrip("/")
         decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
@@ -186,6 +240,24 @@ def _path_matches(prefix: str, suffix: str) -> Column:
     return all_of(test(part) for test, part in ((path.startswith, prefix), (path.endswith, suffix)) if part)
 
 
+def _may_be_listed(listed: DataFrame) -> Column:
+    """A filter for the scan: exact if the paths are few, and their range if they are many."""
+    paths = [row.file_path for row in listed.select("file_path").take(MOST_LISTED_PATHS + 1)]
+    if len(paths) <= MOST_LISTED_PATHS:
+        return F.col("file_path").isin(paths)
+    return F.col("file_path").between(*listed.agg(F.min("file_path"), F.max("file_path")).first())
+
+
+def _relabel(rows: DataFrame, listed: DataFrame | None) -> DataFrame:
+    if listed is None:
+        return rows
+    return rows.drop("delivery").join(listed, "file_path").select(*map(column, rows.columns))
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _non_empty_lines(lines: DataFrame, line_no: Column) -> DataFrame:
     is_header = line_no.eqNullSafe(F.col("header_no")).alias("is_header")
     columns = ["file_path", "delivery", line_no.alias("line_no"), "line", "header", is_header]

@@ -8,26 +8,32 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loadledger.functions import json_text
-from loadledger.functions.columns import any_of, first_label, named, once, pick
-from loadledger.functions.csv_text import split_fields
-from loadledger.functions.names import find_names
+from loadledger.functions.columns import all_of, any_of, column, first_label, holds, named, once, pick
+from loadledger.functions.csv_text import field_value, split_fields, written_fields
+from loadledger.functions.names import find_names, fold_name
 from loadledger.schemas import TableDefinition
-from loadledger.sources.landing import Landing
+from loadledger.sources.landing import Landing, LandingFolder
 
 _ORIGIN = ("file_path", "delivery", "line_no", "raw")
 RECORD_COLUMNS = (*_ORIGIN, "defect")
 
 FIELD_COUNT = "field_count"
+HEADER_LACKS = "header_lacks_"
 MALFORMED_JSON = "malformed_json"
 NOT_TEXT = "not_text"
 
+# The default value that tells a column that a Parquet file lacks from one that is null. Numbers and text can hold it.
+_ABSENT = "-2147483648"
+
 
 def csv_by_position(landing: Landing, names: Sequence[str]) -> DataFrame:
     """Skip each file's first record and name the fields of the others in order."""
     lines = _split(landing.lines().where(~F.col("is_header")))
-    return _records(lines, {FIELD_COUNT: F.size("fields") != len(names)}, _by_position(names))
+    values = {name: field_value(field) for name, field in _by_position(names).items()}
+    return _records(lines, {FIELD_COUNT: F.size("fields") != len(names)}, values)
 
 
 def csv_by_header(
@@ -46,23 +52,27 @@ def csv_by_header(
         return F.struct(F.size(names).alias("width"), find_names(names, wanted, case_sensitive).alias("positions"))
 
     positions = F.col("header.positions")
-    lacking = {f"header_lacks_{name}": positions[wanted.index(name)] < 0 for name in required}
+    lacking = {HEADER_LACKS + name: positions[wanted.index(name)] < 0 for name in required}
     lines = _split(landing.lines(read_header).where(~F.col("is_header") | any_of(lacking.values())))
-    ordered = lines.withColumns({"width": F.size("fields"), "fields": pick(F.col("fields"), positions)})
-    defects = lacking | {FIELD_COUNT: F.col("width") != F.col("header.width")}
-    return _records(ordered, defects, _by_position(list(mapping.values())))
+    picked = {f"_field_{place}": F.get("fields", positions[place]) for place in range(len(wanted))}
+    values = {name: field_value(F.col(field)) for name, field in zip(mapping.values(), picked, strict=True)}
+    defects = lacking | {FIELD_COUNT: F.size("fields") != F.col("header.width")}
+    return _records(lines.withColumns(picked), defects, values)
 
 
 def json_lines(landing: Landing, definition: TableDefinition, strings_only: bool = False) -> DataFrame:
-    """One record per line that holds more than white space, with its fields picked by their exact names.
+    """One record per non-empty line, with its fields picked by their exact names.
 
     A number column only gets readable text from a JSON number. In a text column any value but a string is a
     defect; it keeps its JSON text there or, with ``strings_only``, turns null.
     """
-    line = F.col("line")
-    objects = once(json_text.parse_record(line, definition.names)).alias("object")
-    lines = landing.lines().where(json_text.has_content(line)).select("*", line.alias("raw"), objects)
-    return _by_exact_name(lines, definition, strings_only)
+    return _by_exact_name(_parse_lines(landing.lines(), definition), definition, strings_only)
+
+
+def json_line_values(landing: Landing, definition: TableDefinition) -> DataFrame:
+    """Just the fields of ``json_lines``, of the lines that hold more than white space. This takes a single scan."""
+    lines = landing.bare_lines().where(json_text.has_content(F.col("line")))
+    return _parse_lines(lines, definition).select(named(_exact_fields(definition)))
 
 
 def json_documents(landing: Landing, definition: TableDefinition) -> DataFrame:
@@ -92,8 +102,35 @@ def json_documents_by_folded_name(landing: Landing, names: Sequence[str]) -> Dat
     return _records(landing.balance(objects), {MALFORMED_JSON: F.col("malformed")}, _by_position(names))
 
 
+def parquet_by_name(landing: LandingFolder, required: Sequence[str]) -> DataFrame:
+    """The rows of Parquet files under the names that their files give them, so a field may have several columns.
+
+    All rows of a file that has no spelling of a ``required`` name have a defect.
+    """
+    found = landing.parquet_schema()
+    defaults = {
+        field.name: f"CAST('{_ABSENT}' AS {field.dataType.simpleString()})"
+        for field in found
+        if fold_name(field.name) in map(fold_name, required)
+    }
+    metadata = {name: {"EXISTS_DEFAULT": default} for name, default in defaults.items()}
+    schema = StructType([StructField(field.name, field.dataType, True, metadata.get(field.name)) for field in found])
+    absent = {name: holds(column(name) == F.expr(default)) for name, default in defaults.items()}
+    lacking = {
+        HEADER_LACKS + wanted: all_of(absent[name] for name in absent if fold_name(name) == fold_name(wanted))
+        for wanted in required
+    }
+    present = {name: F.when(~is_absent, column(name)) for name, is_absent in absent.items()}
+    return landing.parquet_rows(schema).withColumn("defect", first_label(lacking)).withColumns(present)
+
+
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"raw": F.col("line"), "fields": split_fields(F.col("line"))})
+    return lines.withColumns({"raw": F.col("line"), "fields": written_fields(F.col("line"))})
+
+
+def _parse_lines(lines: DataFrame, definition: TableDefinition) -> DataFrame:
+    line = F.col("line")
+    return lines.select("*", line.alias("raw"), once(json_text.parse_record(line, definition.names)).alias("object"))
 
 
 def _parse_documents(landing: Landing, names: Sequence[str] = ()) -> DataFrame:
@@ -115,13 +152,19 @@ def _by_position(names: Sequence[str]) -> dict[str, Column]:
     return {name: F.get(fields, position) for position, name in enumerate(names)}
 
 
+def _exact_fields(definition: TableDefinition, strings_only: bool = False) -> dict[str, Column]:
+    as_text = json_text.as_string if strings_only else json_text.as_text
+    return {
+        field.name: (as_text if field.kind == "string" else json_text.as_token)(F.col("object")[field.name])
+        for field in definition.fields
+    }
+
+
 def _by_exact_name(objects: DataFrame, definition: TableDefinition, strings_only: bool = False) -> DataFrame:
-    tagged = {name: F.col("object")[name] for name in definition.names}
     texts = [field.name for field in definition.fields if field.kind == "string"]
-    as_text = json_text.as_string if strings_only else json_text.as_text
-    fields = {name: as_text(value) if name in texts else json_text.as_token(value) for name, value in tagged.items()}
-    mistyped = any_of(~json_text.is_string(tagged[name]) for name in texts)
-    return _records(objects, {MALFORMED_JSON: F.isnull("object"), NOT_TEXT: mistyped}, fields)
+    mistyped = any_of(~json_text.is_string(F.col("object")[name]) for name in texts)
+    defects = {MALFORMED_JSON: F.isnull("object"), NOT_TEXT: mistyped}
+    return _records(objects, defects, _exact_fields(definition, strings_only))
 
 
 def _records(rows: DataFrame, defects: Mapping[str, Column], fields: Mapping[str, Column]) -> DataFrame:

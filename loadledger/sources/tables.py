@@ -1,7 +1,11 @@
 """The input tables that the named queries read: one Parquet file or folder per table, with a declared schema."""
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from loadledger.sources.files import spread_scan
 
@@ -10,9 +14,16 @@ _ORDER_COLUMNS = """
     orderid BIGINT, shipdate STRING, unitssold BIGINT, unitprice DECIMAL(30,4), unitcost DECIMAL(30,4),
     totalrevenue DECIMAL(30,4), totalcost DECIMAL(30,4), totalprofit DECIMAL(30,4)"""
 
+# By default a stream ignores files that are a week older than the newest, as backfilled and moved files often are.
+_ANY_FILE_AGE = "365000d"
+
 SCHEMAS = {
     # One row per landed file, with its whole text.
     "landing_files": "file_path STRING, delivery INT, modified_at TIMESTAMP_NTZ, file_text STRING",
+    # Mended copies of landed files, each with the path of the file that it replaces.
+    "repaired_files": """
+        repair_id BIGINT, file_path STRING, replaces_path STRING, delivery INT, modified_at TIMESTAMP_NTZ,
+        file_text STRING""",
     # Queue messages that announce files. They may come twice, late or never.
     "file_notices": "message_id STRING, file_location STRING, revision_id STRING, sent_at TIMESTAMP_NTZ",
     # Delivered sales orders, every field as text.
@@ -68,13 +79,22 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def literal_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few records, matched to the schema by name, as a constant in the plan. Executors need no Python for it."""
+    parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None, spread: bool = False
+    spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int | None = None, spread: bool = False
 ) -> DataFrame:
-    """Read a table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    """Read a table as a stream of its files, oldest first and however old they are.
+
+    With ``bytes_per_trigger`` a backlog is taken in micro-batches of that size, so a failure loses only one of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
+    if bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
     scan = reader.parquet(table_path(data_dir, f"{{{name}}}"))
     return spread_scan(scan, table_path(data_dir, name)) if spread else scan

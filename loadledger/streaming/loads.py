@@ -1,7 +1,5 @@
 """Loading deliveries, announced files and the order feed as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,15 +17,13 @@ from loadledger.streaming.microbatch import start_stream, start_transactions
 from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.store import Store, Transaction
 
-# Up to this many paths go into a filter, with which Parquet skips the row groups that hold none of them.
-MOST_LISTED_PATHS = 1000
-
 
 def start_history_load(arrivals: DataFrame, table: HistoryTable, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of whole deliveries into a history table, each as one batch.
 
     The batch log knows which deliveries are DONE, so one that comes again, whether Spark replays it or its sender
-    does, is not merged twice. In a stream without a ``delivery`` column each micro-batch is one delivery.
+    does, is not merged twice; rows that its batch has not seen go to the quarantine. In a stream without a
+    ``delivery`` column each micro-batch is one delivery.
     """
 
     def load(rows: DataFrame, micro_batch: int) -> None:
@@ -56,23 +52,24 @@ def start_notified_ingest(
 
     def ingest(arrived: DataFrame, changes: Transaction) -> None:
         strays = lookup(arrived.distinct(), landed, ["file_location"], "left_anti").select(arrived.columns)
-        changes.append("set_aside", changes.write(strays))
+        changes.append("set_aside", changes.write_unless_empty(strays))
 
         announced = arrived.select(F.col("file_location").alias("file_path")).distinct()
-        fresh = wanted.files().select("file_path").join(announced, "file_path", "left_semi")
+        fresh = wanted.files().select("file_path", "delivery").join(announced, "file_path", "left_semi")
         if "ingested_files" in changes.commit.tables:
             fresh = fresh.join(store.read("ingested_files"), "file_path", "left_anti")
-        taken = changes.write(fresh)
+        taken = changes.write_unless_empty(fresh)
         changes.append("ingested_files", taken)
 
-        records = csv_by_position(_with_paths(wanted, store.scan(taken)), definition.names)
-        changes.append("stage", changes.write(apply_mapping(records, mapping, keep=["file_path", "line_no"])))
+        records = csv_by_position(wanted.only(store.scan(taken)), definition.names)
+        typed = apply_mapping(records, mapping, keep=["file_path", "line_no"])
+        changes.append("stage", changes.write_unless_empty(typed))
 
     return start_transactions(notices, store, ingest, interval)
 
 
 def start_feed_validation(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Route each feed row, typed, to ``stage`` or, raw, to ``quarantine``, and keep ``totals`` per delivery."""
+    """Route each feed row, typed, to ``stage`` or, ``as_sent``, to ``quarantine``, and keep ``totals`` per delivery."""
     reason, accepted = F.col("rejection.reason"), F.col("outcome") == "accepted"
     outcome = first_label({"accepted": reason.isNull(), "too_long": reason == "too_long"}, "bad_number")
     checked = validate_feed(feed, reasons=["too_long", "bad_integer", "bad_number"])
@@ -80,7 +77,7 @@ def start_feed_validation(feed: DataFrame, store: Store, interval: str | None =
     def route(arrived: DataFrame, changes: Transaction) -> None:
         stage, quarantine = changes.write_split(arrived, accepted)
         changes.append("stage", stage.select("delivery", *ORDERS.names))
-        changes.append("quarantine", quarantine.select("delivery", "outcome", "raw"))
+        changes.append("quarantine", quarantine.select("delivery", "outcome", "as_sent"))
 
         revenue = F.when(accepted, F.col("totalrevenue")).alias("revenue")
         counted = store.scan(stage + quarantine).select("delivery", "outcome", F.lit(1).alias("row_count"), revenue)
@@ -89,13 +86,5 @@ def start_feed_validation(feed: DataFrame, store: Store, interval: str | None =
         sums = [F.sum(name).alias(name) for name in ("row_count", "revenue")]
         changes.replace("totals", changes.write(counted.groupBy("delivery", "outcome").agg(*sums)))
 
-    routed = checked.select("delivery", *ORDERS.names, outcome.alias("outcome"), "rejection.raw")
+    routed = checked.select("delivery", *ORDERS.names, outcome.alias("outcome"), "as_sent")
     return start_transactions(routed, store, route, interval)
-
-
-def _with_paths(landing: LandingTable, paths: DataFrame) -> LandingTable:
-    """Just the files with these paths: by a filter if they are few, by a join if they are many."""
-    listed = paths.take(MOST_LISTED_PATHS + 1)
-    if len(listed) <= MOST_LISTED_PATHS:
-        return landing.where(F.col("file_path").isin([row.file_path for row in listed]))
-    return replace(landing, rows=landing.rows.join(paths, "file_path", "left_semi"))

@@ -1,6 +1,6 @@
 """Live metric tables.
 
-Each micro-batch is reduced to partial statistics and folded into the days of the table that it touches. Nothing is
+Each micro-batch is reduced to partial statistics and folded into the parts of the table that it touches. Nothing is
 held in memory between batches. There is deliberately no watermark: one sender with a fast clock would move it and
 make Spark drop other senders' punctual points, and results would depend on how points are grouped on arrival.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger.functions.times import seconds
+from loadledger.functions.times import dashed_time, seconds
 from loadledger.operators import metrics
 from loadledger.skew import lookup
 from loadledger.streaming.microbatch import start_transactions
@@ -21,12 +21,13 @@ from loadledger.warehouse.store import Store, Transaction
 def start_period_statistics(
     points: DataFrame, store: Store, max_delay: int = metrics.LOOKBACK_SECONDS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``period_statistics`` of all points that were received within ``max_delay`` seconds."""
+    """Keep the table ``period_statistics``, in parts of an hour, of points received within ``max_delay`` seconds."""
+    hour = F.left(dashed_time(F.col("period_start")), F.lit(len("yyyy-MM-dd-HH")))
     in_time = points.where(F.col("received_at") <= F.col("ts") + seconds(max_delay))
 
     def fold(arrived: DataFrame, changes: Transaction) -> None:
         partial = metrics.period_statistics(arrived)
-        _upsert(store, changes, "period_statistics", partial, F.to_date("period_start"), metrics.combine_statistics)
+        _upsert(store, changes, "period_statistics", partial, hour, metrics.combine_statistics)
 
     return start_transactions(in_time, store, fold, interval)
 
@@ -60,15 +61,15 @@ def _upsert(
     changes: Transaction,
     table: str,
     partial: DataFrame,
-    day: Column,
+    part: Column,
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Rewrite the days of ``table`` that ``partial`` touches, with both sets of rows combined."""
+    """Rewrite the parts of ``table`` that ``partial`` touches, with both sets of rows combined."""
     if table not in changes.commit.tables:
-        changes.replace_parts(table, partial, day)
+        changes.replace_parts(table, partial, part)
         return
     staged = changes.write(partial)
     arrived = store.scan(staged)
-    days = {str(row[0]) for row in arrived.select(day).distinct().collect()}
-    changes.replace_parts(table, combine(arrived.union(store.read(table, days))).select(partial.columns), day)
+    touched = {str(row[0]) for row in arrived.select(part).distinct().collect()}
+    changes.replace_parts(table, combine(arrived.union(store.read(table, touched))).select(partial.columns), part)
     changes.discard(staged)

@@ -1,7 +1,7 @@
 """A batch-versioned history table with its batch log and its quarantine.
 
-Open and closed versions are kept apart. A load rewrites the open ones and only appends to the closed ones, so its
-cost does not grow with the table's age. Versions, rejected rows and the DONE entry appear in one commit.
+A load reads the open versions and writes only those that it opens or closes, so its cost does not grow with the
+table's age. Versions, rejected rows, the list of files and the DONE entry appear in one commit.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,14 +16,25 @@ from loadledger.functions.times import utc_now
 from loadledger.operators import history
 from loadledger.operators.batch_log import DONE, INITIALIZED, LOG_COLUMNS, log_position
 from loadledger.operators.validation import accept_all
-from loadledger.operators.versions import VERSION_COLUMNS, is_open
+from loadledger.operators.versions import VERSION_COLUMNS
 from loadledger.schemas import TableDefinition
+from loadledger.session import Workspace
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.landing import Landing
 from loadledger.sources.records import RECORD_COLUMNS
-from loadledger.warehouse.staging import DUPLICATE_MODES, apply_stage, in_deliveries, write_stage
-from loadledger.warehouse.store import Segment, Store, Transaction
+from loadledger.warehouse.backfill import backfill
+from loadledger.warehouse.late_arrivals import set_aside_files, set_aside_rows
+from loadledger.warehouse.staging import (
+    DUPLICATE_MODES,
+    apply_stage,
+    as_opened,
+    in_deliveries,
+    record_files,
+    write_stage,
+)
+from loadledger.warehouse.store import Segment, Store
 from loadledger.warehouse.table_state import COUNTS, TableState
+from loadledger.warehouse.upkeep import cut_log, fold_what_is_due, replace_versions
 
 # A finished batch's log entry: the columns of the batch log, its delivery, and its counts.
 LogEntry = dict[str, Any]
@@ -37,7 +48,8 @@ class HistoryTable:
 
     ``on_duplicate_keys`` says what to do about a key on several rows of a batch: ``keep`` them all, ``quarantine``
     them along with null keys, or ``fail``. Up to ``batches_per_commit`` waiting deliveries share one pass over the
-    data and one commit; the outcome is that of loading them one by one.
+    data and one commit; the outcome is that of loading them one by one. A table that is created with ``track_files``
+    keeps each version's ``source_file``.
 
     Every load returns the log entries of the batches that it finished. If another writer changes the table in the
     meantime, it raises ``ConcurrentWriteError`` instead.
@@ -52,6 +64,7 @@ class HistoryTable:
         *,
         on_duplicate_keys: str = "keep",
         batches_per_commit: int = 8,
+        track_files: bool = False,
         clock: Callable[[], datetime] = utc_now,
     ) -> None:
         if not definition.keys:
@@ -67,6 +80,7 @@ class HistoryTable:
         self.store = Store(spark, f"{warehouse.rstrip('/')}/{name}")
         self._on_duplicate_keys = on_duplicate_keys
         self._batches_per_commit = batches_per_commit
+        self._track_files = track_files
         self._clock = clock
 
     @classmethod
@@ -84,7 +98,7 @@ class HistoryTable:
         return self._state().visible_versions()
 
     def current(self) -> DataFrame:
-        """The open versions, without reading any closed one."""
+        """The open versions. Of the closed ones, only the digests of the most recent are read."""
         return history.current_versions(self._state().visible_versions(open_only=True))
 
     def quarantine(self) -> DataFrame:
@@ -101,38 +115,76 @@ class HistoryTable:
         counts = ["rows_read", "rows_rejected", "rows_inserted", skipped, "versions_closed", "open_after"]
         return self._state().entries().where(F.isnotnull("rows_read")).select("batch_id", "delivery", *counts)
 
-    def load(self, validated: DataFrame) -> list[LogEntry]:
+    def files(self) -> DataFrame:
+        """Every file that was taken, with its batch and delivery, and its ``rows_accepted`` if files are tracked."""
+        return self._state().files().withColumnRenamed("batchid_in", "batch_id")
+
+    def load(self, validated: DataFrame, announced: DataFrame | None = None) -> list[LogEntry]:
         """Merge each delivery of ``validated`` rows that is not DONE yet as the next batch, in ascending order.
 
-        A delivery is loaded once, so it must be complete by then. Rows without a delivery number are loaded every time.
+        A delivery is merged once. If it comes again, the rows that its batch has not seen go to the quarantine. Rows
+        without a delivery number are loaded every time. Each ``delivery`` in ``announced`` gets a batch even if it
+        has no rows, which keeps its place for a ``backfill``.
         """
-        return self._load_waiting(validated, lambda _: validated)
+        set_aside_rows(self._state(), validated)
+        state, deliveries = self._state(), validated.select("delivery")
+        if announced is not None:
+            deliveries = deliveries.union(announced.select("delivery"))
+        return self._load_waiting(state, state.not_loaded(deliveries.distinct()), lambda _: validated)
 
     def load_files(self, landing: Landing, read: Callable[[Landing], DataFrame]) -> list[LogEntry]:
         """Like ``load``, for landed files that ``read`` turns into validated rows.
 
-        Files of finished deliveries are not opened, and a delivery whose files hold no row is a batch all the same.
+        Files that a finished delivery had are not opened again, and the rows of any that have joined it since go to
+        the quarantine. A delivery whose files hold no row is a batch all the same.
         """
-        return self._load_waiting(landing.files(), lambda deliveries: read(landing.where(in_deliveries(deliveries))))
+        files = landing.files().select("file_path", "delivery")
+        set_aside_files(self._state(), files, lambda late: read(landing.only(late)))
+        state = self._state()
+        waiting = state.not_loaded(files.select("delivery").distinct())
+        return self._load_waiting(state, waiting, lambda group: read(landing.where(in_deliveries(group))), files)
+
+    def load_new_files(self, files: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> list[LogEntry]:
+        """Load those ``files`` whose ``file_path`` no batch has taken, as one further batch per ``delivery``.
+
+        It does not matter whether that delivery is DONE. ``rows_of`` gives the validated rows of some of the files.
+        """
+        state = self._state()
+        with Workspace(self.store.spark) as workspace:
+            fresh = workspace.keep(files.join(state.files(), "file_path", "left_anti"), "new-files")
+            waiting = fresh.select("delivery").distinct()
+            return self._load_waiting(state, waiting, lambda group: rows_of(fresh.where(in_deliveries(group))), fresh)
 
     def merge(self, stage: DataFrame, delivery: int | None = None, full_snapshot: bool = False) -> list[LogEntry]:
         """Merge rows that already have the table's types as one batch.
 
-        With a ``delivery`` number the call may be repeated: once that delivery is DONE it changes nothing. A
+        With a ``delivery`` number the call may be repeated, since a delivery is merged once, as in ``load``. A
         ``full_snapshot`` holds every key that still exists, so the versions of all other keys are closed as deleted.
         """
         if full_snapshot and self._on_duplicate_keys == "quarantine":
             raise ValueError("keys that a full snapshot sets aside would be taken for deleted")
         state = self._state()
+        validated = accept_all(stage.select(self.definition.names).to(self.definition.stored_schema), delivery)
         if delivery is not None and state.has_loaded(delivery):
+            set_aside_rows(state, validated)
             return []
-        typed = stage.select(self.definition.names).to(self.definition.stored_schema)
-        return self._load_batches(state, accept_all(typed, delivery), [delivery], full_snapshot).commit.events
+        return self._load_batches(state, validated, [delivery], close_unsent=full_snapshot).commit.events
+
+    def backfill(self, validated: DataFrame, batch_id: int) -> DataFrame:
+        """Fill a batch that was loaded without rows, so that the history is as if all had been loaded in order.
+
+        ``validated`` holds the rows of all the table's deliveries. One commit replaces the versions, quarantines the
+        missed delivery's bad rows, mends the log's counts and adds to the store's ``corrections``. Those are returned:
+        each version to ``retract`` from or ``add`` to a copy of the old history. A batch that has rows is left alone.
+        """
+        if self._on_duplicate_keys != "keep":
+            raise ValueError("only a table that keeps repeated keys can be restated")
+        return backfill(self._state(), validated, batch_id, self._batches_per_commit)
 
     def adopt(self, history_path: str, log_path: str | None = None) -> None:
         """Take over a history and a batch log that another system exported as Parquet.
 
-        They are read where they lie and never changed; the first write copies the versions into this table.
+        They are read where they lie and never changed, until upkeep or ``compact`` copies them into this table.
         Without a log, every batch that the history shows counts as finished.
         """
         spark, state = self.store.spark, self._state()
@@ -147,9 +199,7 @@ class HistoryTable:
                 log = Segment(state.commit.tables["log"].schema, (Folder(spark, log_path).uri(),))
                 changes.replace("log", log)
                 last_batch, last_done = log_position(self.store.scan(log), self.name)
-            changes.commit.notes.update(
-                last_batch=last_batch, last_done=last_done, log_version=changes.commit.version, foreign_digests=True
-            )
+            changes.commit.notes.update(last_batch=last_batch, last_done=last_done, log_version=changes.commit.version)
 
     def recover(self) -> None:
         """Undo what unfinished batches left in an adopted history, so that their numbers are used again.
@@ -157,10 +207,10 @@ class HistoryTable:
         Loads made here never need this: one that stops leaves only its INITIALIZED entry, which the next reuses.
         """
         state = self._state()
-        if state.is_adopted and not state.notes.recovered:
+        if state.is_adopted and not state.notes.loaded and state.notes.undone_after is None:
             with self.store.transaction(state.commit) as changes:
-                self._cut_log(state, changes, state.notes.last_done)
-                changes.commit.notes.update(last_batch=state.notes.last_done, recovered=True)
+                cut_log(state, changes, self.name, state.notes.last_done)
+                changes.commit.notes["undone_after"] = state.notes.last_done
 
     def roll_back(self, batch_id: int) -> None:
         """Restore the table, its log and its quarantine to their state after the given batch.
@@ -171,29 +221,33 @@ class HistoryTable:
             raise ValueError(f"cannot roll back to batch {batch_id}")
         state = self._state()
         with self.store.transaction(state.commit) as changes:
-            _replace_versions(state, changes, history.roll_back(state.versions(), batch_id))
-            if state.holds("quarantine"):
-                changes.replace("quarantine", changes.write(state.rejected().where(F.col("batchid_in") <= batch_id)))
-            self._cut_log(state, changes, batch_id)
-            changes.commit.notes.update(foreign_digests=True)
+            replace_versions(state, changes, history.roll_back(state.versions(), batch_id))
+            for name, rows in (("quarantine", state.rejected()), ("files", state.files())):
+                if state.holds(name):
+                    changes.replace(name, changes.write(rows.where(F.col("batchid_in") <= batch_id)))
+            cut_log(state, changes, self.name, batch_id)
 
     def compact(self) -> DataFrame:
         """Join equal versions whose batches touch. Returns the new versions with ``versions_joined``."""
         state = self._state()
         with self.store.transaction(state.commit) as changes:
-            written = _replace_versions(state, changes, history.compact(state.versions()))
-            changes.commit.notes.update(foreign_digests=False)
+            written = replace_versions(state, changes, history.compact(state.versions()))
         return self.store.scan(written)
 
     def _state(self) -> TableState:
-        return TableState.latest(self.store, self.definition)
+        return TableState.latest(self.store, self.definition, self._track_files)
 
-    def _load_waiting(self, delivered: DataFrame, rows_of: Callable[[Deliveries], DataFrame]) -> list[LogEntry]:
-        """Take the deliveries that are not DONE in ascending order, as many at a time as share a commit."""
-        state, delivery, entries = self._state(), F.col("delivery"), []
-        remaining = waiting = state.not_loaded(delivered.select(delivery).distinct())
+    def _load_waiting(
+        self,
+        state: TableState,
+        waiting: DataFrame,
+        rows_of: Callable[[Deliveries], DataFrame],
+        files: DataFrame | None = None,
+    ) -> list[LogEntry]:
+        """Take the ``waiting`` deliveries in ascending order, as many at a time as share a commit."""
+        remaining, delivery, entries = waiting, F.col("delivery"), []
         while group := [row.delivery for row in remaining.orderBy(delivery).take(self._batches_per_commit)]:
-            state = self._load_batches(state, rows_of(group), group)
+            state = self._load_batches(state, rows_of(group), group, files)
             entries += state.commit.events
             if len(group) < self._batches_per_commit:
                 break
@@ -201,7 +255,12 @@ class HistoryTable:
         return entries
 
     def _load_batches(
-        self, state: TableState, validated: DataFrame, deliveries: Deliveries, close_unsent: bool = False
+        self,
+        state: TableState,
+        validated: DataFrame,
+        deliveries: Deliveries,
+        files: DataFrame | None = None,
+        close_unsent: bool = False,
     ) -> TableState:
         """One commit logs the batches as INITIALIZED. The next holds all their effects and logs them as DONE."""
         batches = dict(enumerate(deliveries, state.notes.last_batch + 1))
@@ -209,33 +268,21 @@ class HistoryTable:
         shared = {"tablename": self.name, "batch_ts": started, "start_ts": started, "batch_status": INITIALIZED}
         entries = {batch: shared | {"batch_id": batch, "delivery": delivery} for batch, delivery in batches.items()}
         with self.store.transaction(state.commit) as opening:
+            fold_what_is_due(state, opening, self.name)
             opening.commit.events = list(entries.values())
+        state = replace(state, commit=opening.commit)
 
-        with self.store.transaction(opening.commit) as changes:
+        with self.store.transaction(state.commit) as changes:
             stage = write_stage(state, changes, validated, batches, self._on_duplicate_keys)
+            if files is not None:
+                record_files(state, changes, as_opened(files, batches), stage)
             counts = stage.counts | apply_stage(state, changes, stage, close_unsent)
             done = {"end_ts": self._clock().isoformat(), "batch_status": DONE}
             changes.commit.events = [
                 entry | done | {name: counts[batch, name] for name in COUNTS} for batch, entry in entries.items()
             ]
             last = stage.batch_ids[-1]
-            changes.commit.notes.update(last_batch=last, last_done=last, loaded=True, foreign_digests=False)
+            changes.commit.notes.update(
+                last_batch=last, last_done=last, loaded=True, open_versions=counts[last, "open_after"]
+            )
         return replace(state, commit=changes.commit)
-
-    def _cut_log(self, state: TableState, changes: Transaction, batch_id: int) -> None:
-        """Forget this table's batches after ``batch_id``; an adopted log may cover other tables too."""
-        kept = state.entries().where((F.col("tablename") != self.name) | (F.col("batch_id") <= batch_id))
-        changes.replace("log", changes.write(kept))
-        changes.commit.notes.update(
-            last_batch=min(state.notes.last_batch, batch_id),
-            last_done=min(state.notes.last_done, batch_id),
-            log_version=changes.commit.version,
-        )
-
-
-def _replace_versions(state: TableState, changes: Transaction, versions: DataFrame) -> Segment:
-    still_open, closed = changes.write_split(versions, is_open())
-    changes.replace("open", still_open.select(*state.version_schema.names))
-    changes.replace("closed", closed.select(*state.version_schema.names))
-    changes.forget("adopted")
-    return still_open + closed

@@ -2,7 +2,8 @@
 
 import json
 import math
-import os
+import statistics
+import threading
 import time
 import uuid
 from collections.abc import Iterator
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import null
 from loadledger.functions.json_text import parse_properties
 from loadledger.functions.times import utc_now
-from loadledger.operators.metrics import CPU_LOAD, ELAPSED_TIME, HEAP_USAGE, NAMESPACE, Metric
+from loadledger.operators.metrics import ELAPSED_TIME, HEAP_USAGE, NAMESPACE, Metric
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.tables import no_rows
 
+_SAMPLING_SECONDS = 1
 _RECORD_SCHEMA = """
     job_name STRING, workflow_run_id STRING, job_run_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
     execution_time INT, run_state STRING,
@@ -43,12 +45,15 @@ class RunRegistry:
 
     @contextmanager
     def recording(self, run: JobRun) -> Iterator[dict[Metric, float]]:
-        """Time the block and record it as SUCCEEDED or FAILED, with the readings it puts into the given dict."""
+        """Time the block and record it as SUCCEEDED or FAILED, with the readings it puts into the given dict.
+
+        CPU load and disk use cannot be told apart by job from within a session, so they are not recorded.
+        """
         readings: dict[Metric, float] = {}
         started_at, started, state = utc_now(), time.monotonic(), "FAILED"
         try:
-            yield readings
-            readings |= self._gauges()
+            with self._sampling_heap(readings):
+                yield readings
             state = "SUCCEEDED"
         finally:
             elapsed = time.monotonic() - started
@@ -109,10 +114,20 @@ class RunRegistry:
             return no_rows(self._spark, _RECORD_SCHEMA)
         return self._spark.read.schema(_RECORD_SCHEMA).json(self._folder.root, mode="FAILFAST")
 
-    def _gauges(self) -> dict[Metric, float]:
-        """The heap use and machine load of the coordinating JVM, both from 0 to 1."""
-        runtime = self._spark._jvm.java.lang.Runtime.getRuntime()
-        gauges = {HEAP_USAGE: (runtime.totalMemory() - runtime.freeMemory()) / runtime.maxMemory()}
-        if hasattr(os, "getloadavg"):
-            gauges[CPU_LOAD] = min(os.getloadavg()[0] / runtime.availableProcessors(), 1.0)
-        return gauges
+    @contextmanager
+    def _sampling_heap(self, readings: dict[Metric, float]) -> Iterator[None]:
+        """Note the mean heap use of the coordinating JVM during the block, from 0 to 1."""
+        runtime, samples, ended = self._spark._jvm.java.lang.Runtime.getRuntime(), [], threading.Event()
+
+        def sample() -> None:
+            while not samples or not ended.wait(_SAMPLING_SECONDS):
+                samples.append((runtime.totalMemory() - runtime.freeMemory()) / runtime.maxMemory())
+            readings[HEAP_USAGE] = statistics.fmean(samples)
+
+        sampler = threading.Thread(target=sample, daemon=True)
+        sampler.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            sampler.join()

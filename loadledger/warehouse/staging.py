@@ -1,4 +1,4 @@
-"""The two writes of a load: input to stage and quarantine, and stage to versions."""
+"""The writes of a load: input to stage and quarantine, stage to versions, and the list of its files."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import first_label
 from loadledger.operators.merge import merge_batches, summary_size
 from loadledger.operators.validation import REPEATED_KEY, reject_unsafe_keys
-from loadledger.operators.versions import OPEN, is_open, refresh_digests, valid_in, with_digest
+from loadledger.operators.versions import OPEN, SOURCE_FILE, is_open, valid_in, with_digest
 from loadledger.tally import Tally
 from loadledger.warehouse.store import Segment, Transaction
 from loadledger.warehouse.table_state import TableState
@@ -40,6 +40,13 @@ def in_deliveries(deliveries: Collection[int | None]) -> Column:
     return numbered | F.isnull("delivery") if None in deliveries else numbered
 
 
+def as_opened(rows: DataFrame, batches: Mapping[int, int | None]) -> DataFrame:
+    """The rows of the deliveries of some batches, with the batch ids of the open versions that they would become."""
+    batch_id = first_label({batch: in_deliveries([delivery]) for batch, delivery in batches.items()})
+    batch_ids = {"batchid_in": batch_id.cast("bigint"), "batchid_out": F.lit(OPEN).cast("bigint")}
+    return rows.where(in_deliveries(batches.values())).withColumns(batch_ids)
+
+
 def write_stage(
     table: TableState,
     changes: Transaction,
@@ -52,10 +59,7 @@ def write_stage(
     ``batches`` gives the delivery of each of some consecutive batch ids.
     """
     definition = table.definition
-    batch_id = first_label({batch: in_deliveries([delivery]) for batch, delivery in batches.items()})
-    rows = validated.where(in_deliveries(batches.values())).withColumns(
-        {"batchid_in": batch_id.cast("bigint"), "batchid_out": F.lit(OPEN).cast("bigint")}
-    )
+    rows = as_opened(validated, batches)
     if on_duplicate_keys != "keep":
         rows = reject_unsafe_keys(rows, definition, "batchid_in")
 
@@ -65,7 +69,8 @@ def write_stage(
         totals[batch, "rows_read"] = F.count_if(in_batch)
         totals[batch, "rows_rejected"] = F.count_if(in_batch & rejected)
     tally = Tally(totals)
-    quarantine, accepted = changes.write_split(tally.watch(with_digest(rows, definition.names)), rejected)
+    rows = with_digest(rows, definition.names).select(*table.version_schema.names, "rejection")
+    quarantine, accepted = changes.write_split(tally.watch(rows), rejected)
 
     if on_duplicate_keys == "fail":
         repeated = table.store.scan(quarantine).where(F.col("rejection.reason") == REPEATED_KEY)
@@ -77,21 +82,28 @@ def write_stage(
     return Stage(accepted.select(*table.version_schema.names), batch_ids, counts, summary_bytes)
 
 
+def record_files(table: TableState, changes: Transaction, files: DataFrame, stage: Stage) -> None:
+    """Note which batch took each of ``files``. A table that tracks files also counts their accepted rows."""
+    if table.tracks_files:
+        accepted = table.store.scan(stage.segment).groupBy(F.col(SOURCE_FILE).alias("file_path")).count()
+        files = files.join(accepted, "file_path", "left").withColumn("rows_accepted", F.zeroifnull("count"))
+    changes.append("files", changes.write(files.to(changes.commit.tables["files"].schema)))
+
+
 def apply_stage(table: TableState, changes: Transaction, stage: Stage, close_unsent: bool = False) -> Counts:
     """Move the stage into the versions, leaving nothing of it behind.
 
-    Open versions are rewritten and closed ones only appended to. A lone first batch is taken over as it lies.
+    Only the versions that the batches open or close are written. A lone first batch is taken over as it lies.
     """
-    if len(stage.batch_ids) == 1 and not table.is_adopted and not table.holds("open"):
+    is_first = not table.is_adopted and not table.holds("open")
+    if is_first and len(stage.batch_ids) == 1:
         changes.replace("open", stage.segment)
         batch = stage.batch_ids[0]
         rows = stage.counts[batch, "rows_read"] - stage.counts[batch, "rows_rejected"]
         return {(batch, "rows_inserted"): rows, (batch, "versions_closed"): 0, (batch, "open_after"): rows}
 
-    before, staged = table.versions(open_only=True), table.store.scan(stage.segment)
-    current = before.where(is_open())
-    if table.notes.foreign_digests:
-        current = refresh_digests(current)
+    current = table.open_versions().withColumn("_staged", F.lit(False))
+    staged = table.store.scan(stage.segment).withColumn("_staged", F.lit(True))
     merged = merge_batches(current, staged, table.definition.keys, stage.batch_ids, stage.summary_bytes, close_unsent)
 
     totals = {}
@@ -100,13 +112,15 @@ def apply_stage(table: TableState, changes: Transaction, stage: Stage, close_uns
         totals[batch, "versions_closed"] = F.count_if(F.col("batchid_out") == batch - 1)
         totals[batch, "open_after"] = F.count_if(valid_in(batch))
     tally = Tally(totals)
-    versions = tally.watch(merged)
-    if table.is_adopted:
-        versions = versions.union(before.where(~is_open()))
-    still_open, closed = changes.write_split(versions, is_open())
+    changed = tally.watch(merged).where(F.col("_staged") | ~is_open()).drop("_staged")
+    opened, closed = changes.write_split(changed, is_open())
+    counts = tally.results()
 
-    changes.replace("open", still_open)
+    changes.append("open", opened)
     changes.append("closed", closed)
-    changes.forget("adopted")
+    if not is_first:
+        changes.append("closings", closed)
+        closings = sum(counts[batch, "versions_closed"] for batch in stage.batch_ids)
+        changes.commit.notes["closings"] = table.notes.closings + closings
     changes.discard(stage.segment)
-    return tally.results()
+    return counts

@@ -24,6 +24,10 @@ from loadledger.sources.tables import no_rows
 _PART = "_part"
 _SIDE = "_side"
 
+# Whenever a table has gained so many folders, the small ones among them are rewritten as one.
+_FOLDERS_PER_TIDYING = 32
+_SMALL_FOLDER_BYTES = 256 * 2**20
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first."""
@@ -87,6 +91,10 @@ class Transaction:
         rows.write.parquet(self._work.path(name))
         return Segment(rows.schema, (self._in_store(name),))
 
+    def write_unless_empty(self, rows: DataFrame) -> Segment:
+        """Like ``write``, but no rows give a segment without a folder."""
+        return self.write_split(rows, F.lit(True))[0]
+
     def write_split(self, rows: DataFrame, condition: Column) -> tuple[Segment, Segment]:
         """Write rows in one pass, as those that meet a condition and all others. Either segment may be empty."""
         sides, empty = self._write_by(rows.withColumn(_SIDE, holds(condition)), _SIDE), Segment(rows.schema)
@@ -123,11 +131,14 @@ class Transaction:
         """Write rows in one pass, as one segment of the other columns per value of ``column``."""
         name, schema = self._next_name(), StructType([each for each in rows.schema if each.name != column])
         rows.write.partitionBy(column).parquet(self._work.path(name))
-        return {
+        segments = {
             child.removeprefix(f"{column}="): Segment(schema, (self._in_store(f"{name}/{child}"),))
             for child in self._work.children(name)
             if child.startswith(f"{column}=")
         }
+        if not segments:
+            self._work.remove(name)
+        return segments
 
     def _next_name(self) -> str:
         self._writes += 1
@@ -171,18 +182,20 @@ class Store:
             return no_rows(self.spark, segment.schema)
         return self.spark.read.schema(segment.schema).parquet(*paths)
 
-    def events(self, columns: str) -> DataFrame:
-        """The events of all commits, with each one's ``version`` and the given ``name TYPE, ...`` columns."""
+    def events(self, columns: str, versions: range) -> DataFrame:
+        """The events of some commits, with each one's ``version`` and the given ``name TYPE, ...`` columns."""
+        files = [self.folder.path(_commit_file(version)) for version in versions]
         commits = self.spark.read.schema(f"version BIGINT, events ARRAY<STRUCT<{columns}>>")
-        return commits.json(self.folder.path("commits"), mode="FAILFAST").select("version", F.inline("events"))
+        return commits.json(files, mode="FAILFAST").select("version", F.inline("events"))
 
     @contextmanager
     def transaction(self, base: Commit | None = None) -> Iterator[Transaction]:
         """Gather changes to ``base``, by default the latest commit, and commit them when the block ends."""
-        work = WorkFolder(self.spark, self.folder.path("data"))
-        changes = Transaction(work, base or self.head())
+        work, base = WorkFolder(self.spark, self.folder.path("data")), base or self.head()
+        changes = Transaction(work, base)
         try:
             yield changes
+            self._join_small_folders(changes, base)
         except Exception:
             work.remove()
             raise
@@ -196,7 +209,7 @@ class Store:
     def consolidate(self, table: str) -> None:
         """Rewrite a table that many appends have left in many small folders as one folder of full-sized files."""
         head = self.head()
-        if any(f"/{_PART}=" in name for name in head.tables[table].folders):
+        if any(map(_is_part, head.tables[table].folders)):
             raise ValueError(f"{table} is kept in parts, which have to stay apart to be replaced one by one")
         with self.transaction(head) as changes:
             changes.replace(table, changes.write(self.scan(head.tables[table]).hint("rebalance")))
@@ -213,10 +226,26 @@ class Store:
                 unused.append(self.folder.path(name))
         return sorted(unused)
 
+    def _join_small_folders(self, changes: Transaction, base: Commit) -> None:
+        """Keep the lists of folders growing with the bytes of the tables rather than with the number of commits."""
+        for table, segment in list(changes.commit.tables.items()):
+            if len(segment.folders) % _FOLDERS_PER_TIDYING or segment == base.tables.get(table):
+                continue
+            own = [name for name in segment.folders[-_FOLDERS_PER_TIDYING:] if name.startswith("data/")]
+            small = tuple(name for name in own if not _is_part(name) and self.folder.size(name) < _SMALL_FOLDER_BYTES)
+            if len(small) > 1:
+                others = Segment(segment.schema, tuple(name for name in segment.folders if name not in small))
+                joined = changes.write(self.scan(Segment(segment.schema, small)).hint("rebalance"))
+                changes.replace(table, others + joined)
+
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+def _is_part(folder: str) -> bool:
+    return f"/{_PART}=" in folder
+
+
 def _part_of(folder: str) -> str:
     return folder.rpartition(f"{_PART}=")[2]

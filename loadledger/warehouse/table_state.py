@@ -1,15 +1,18 @@
 """One committed state of a history table, and how it is laid out in its store.
 
-The store has the tables ``open`` and ``closed`` for the versions, ``quarantine`` and ``log``. It also has ``adopted``
-for as long as it reads another system's export in place. Recent log entries are the events of the very commits that
-they describe, so the log cannot disagree with the data.
+The store has the tables ``open`` and ``closed`` for the versions, ``quarantine``, ``files`` and ``log``. It also has
+``adopted`` for as long as it reads another system's export in place. A batch only appends: a version that it closes is
+added to ``closed`` and stays behind in ``open`` or ``adopted``. Readers leave those out by way of ``closings``, which
+is the part of ``closed`` that was added since the open versions were last rewritten.
+
+Recent log entries are the events of the very commits that they describe, so the log cannot disagree with the data.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -17,13 +20,17 @@ from loadledger.functions.digest import DIGEST
 from loadledger.operators.batch_log import is_done
 from loadledger.operators.history import roll_back
 from loadledger.operators.validation import REJECTION
+from loadledger.operators.versions import SOURCE_FILE, is_live, is_open, refresh_digests
 from loadledger.schemas import TableDefinition
+from loadledger.skew import find_hot_keys, fits_broadcast, lookup
 from loadledger.sources.tables import SCHEMAS
 from loadledger.warehouse.store import Commit, Segment, Store
 
 # Besides the columns of a batch log, an entry has its delivery and, once it is DONE, these counts.
 COUNTS = ("rows_read", "rows_rejected", "rows_inserted", "versions_closed", "open_after")
 _ENTRY_SCHEMA = f"{SCHEMAS['batch_log']}, delivery INT, " + ", ".join(f"{name} BIGINT" for name in COUNTS)
+_FILE_SCHEMA = "batchid_in BIGINT, delivery INT, file_path STRING, rows_accepted BIGINT"
+_BYTES_PER_CLOSING = 80
 
 
 @dataclass(frozen=True)
@@ -38,10 +45,11 @@ class Notes:
     loaded: bool = False
     # The events of commits up to this one are part of the written log.
     log_version: int = 0
-    # Whether the unfinished batches of an adopted history have been given up.
-    recovered: bool = False
-    # Whether open versions may carry digests of another system.
-    foreign_digests: bool = False
+    # The last finished batch of an adopted history whose unfinished ones have been given up.
+    undone_after: int | None = None
+    # The number of rows in the table of closings, and of versions that are open.
+    closings: int = 0
+    open_versions: int = 0
 
 
 @dataclass(frozen=True)
@@ -53,18 +61,22 @@ class TableState:
     definition: TableDefinition
 
     @classmethod
-    def latest(cls, store: Store, definition: TableDefinition | None = None) -> Self:
-        """The last committed state. A ``definition`` must be that of the table, if the table exists."""
+    def latest(cls, store: Store, definition: TableDefinition | None = None, track_files: bool = False) -> Self:
+        """The last committed state. A ``definition`` must be that of the table, if the table exists.
+
+        ``track_files`` only has a say in a table that is yet to be created.
+        """
         head = store.head()
         if head.version > 0:
             created = TableDefinition.from_json(Notes(**head.notes).definition)
             if definition not in (None, created):
                 raise ValueError(f"{store.folder.root} was created as ({created.target_ddl}) with key {created.keys}")
-            return cls(store, head, created)
+            tables = _empty_tables(created, SOURCE_FILE in head.tables["open"].schema.names) | head.tables
+            return cls(store, replace(head, tables=tables), created)
         if definition is None:
             raise ValueError(f"there is no table {store.folder.root}")
         notes = asdict(Notes(definition.to_json()))
-        return cls(store, Commit(tables=_empty_tables(definition), notes=notes), definition)
+        return cls(store, Commit(tables=_empty_tables(definition, track_files), notes=notes), definition)
 
     @cached_property
     def notes(self) -> Notes:
@@ -73,9 +85,14 @@ class TableState:
 
     @property
     def version_schema(self) -> StructType:
-        """The batch ids, the defined columns and the digest."""
+        """The batch ids, the defined columns, the digest, and the source file if that is tracked."""
         return self.commit.tables["open"].schema
 
+    @property
+    def tracks_files(self) -> bool:
+        """Whether each version names the file that it came from."""
+        return SOURCE_FILE in self.version_schema.names
+
     @property
     def is_adopted(self) -> bool:
         """Whether the versions still lie in another system's export."""
@@ -85,21 +102,31 @@ class TableState:
         """Whether anything was written to one of the store's tables."""
         return bool(self.commit.tables[table].folders)
 
-    def versions(self, open_only: bool = False) -> DataFrame:
-        """The versions that the next batch builds on.
-
-        With ``open_only`` the closed ones are not read. An adopted history is not split yet, so it comes whole.
-        """
-        tables = self.commit.tables
+    def open_versions(self) -> DataFrame:
+        """The versions that the next batch builds on, with digests that it can match."""
+        own = self._not_closed_since(self.store.scan(self.commit.tables["open"]), [F.col(DIGEST)])
         if not self.is_adopted:
-            return self.store.scan(tables["open"] if open_only else tables["open"] + tables["closed"])
-        adopted = self.store.scan(tables["adopted"])
-        return roll_back(adopted, self.notes.last_done) if self.notes.recovered else adopted
+            return own
+        return own.union(refresh_digests(self._adopted_versions().where(is_open())))
+
+    def versions(self) -> DataFrame:
+        """All versions, with whatever unfinished batches left in an adopted history."""
+        closed = self.store.scan(self.commit.tables["closed"])
+        return self.open_versions().union(closed).union(self.closed_on_adoption())
+
+    def closed_on_adoption(self) -> DataFrame:
+        """The versions that were closed already in the export that the table still reads, if any."""
+        return self._exported_versions().where(~is_open())
 
     def visible_versions(self, open_only: bool = False) -> DataFrame:
-        """Like ``versions``, without whatever unfinished batches left in an adopted history."""
-        versions = self.versions(open_only)
-        return roll_back(versions, self.notes.last_done) if self.is_adopted else versions
+        """The versions as of the last finished batch. With ``open_only``, closed ones may be left out."""
+        if self.is_adopted and not self.notes.loaded:
+            return roll_back(self._exported_versions(), self.notes.last_done)
+        return self.open_versions() if open_only else self.versions()
+
+    def files(self) -> DataFrame:
+        """Each ``file_path`` that was taken, with its ``delivery`` and its batch as ``batchid_in``."""
+        return self.store.scan(self.commit.tables["files"])
 
     def rejected(self) -> DataFrame:
         """The ``rejection`` of every rejected row, with its batch as ``batchid_in``."""
@@ -111,31 +138,57 @@ class TableState:
         if self.commit.version <= self.notes.log_version:
             return written
         return (
-            self.store.events(_ENTRY_SCHEMA)
-            .where(F.col("version").between(self.notes.log_version + 1, self.commit.version))
+            self.store.events(_ENTRY_SCHEMA, range(self.notes.log_version + 1, self.commit.version + 1))
             .groupBy("batch_id")
             .agg(F.max_by(F.struct(written.columns), "version").alias("entry"))
             .select("entry.*")
             .union(written)
         )
 
+    def finished(self) -> DataFrame:
+        """Each numbered ``delivery`` that is DONE, with its first batch as ``batchid_in``."""
+        done = self.entries().where(is_done() & F.isnotnull("delivery"))
+        return done.groupBy("delivery").agg(F.min("batch_id").alias("batchid_in"))
+
     def has_loaded(self, delivery: int) -> bool:
         """Whether a batch has finished this delivery."""
-        return self.notes.loaded and not self.entries().where(is_done() & (F.col("delivery") == delivery)).isEmpty()
+        return self.notes.loaded and not self.finished().where(F.col("delivery") == delivery).isEmpty()
 
     def not_loaded(self, deliveries: DataFrame) -> DataFrame:
         """The rows whose ``delivery`` no batch has finished."""
-        if not self.notes.loaded:
-            return deliveries
-        return deliveries.join(self.entries().where(is_done()), "delivery", "left_anti")
-
-
-def _empty_tables(definition: TableDefinition) -> dict[str, Segment]:
+        return deliveries.join(self.finished(), "delivery", "left_anti") if self.notes.loaded else deliveries
+
+    def _exported_versions(self) -> DataFrame:
+        exported = self.store.scan(self.commit.tables.get("adopted", Segment(self.version_schema)))
+        return exported if self.notes.undone_after is None else roll_back(exported, self.notes.undone_after)
+
+    def _adopted_versions(self) -> DataFrame:
+        """Their digests are another system's, so they are known by their values. A hash alone passes over nulls."""
+        values = [part for name in self.definition.names for part in (F.col(name), F.isnull(name))]
+        return self._not_closed_since(self._exported_versions(), values)
+
+    def _not_closed_since(self, versions: DataFrame, content: list[Column]) -> DataFrame:
+        """Leave out the live versions that have a closing with the same first batch and ``content``."""
+        if not self.notes.closings:
+            return versions
+        identity = {f"_identity_{seed}": F.xxhash64(F.lit(seed), "batchid_in", *content) for seed in range(2)}
+        closings = self.store.scan(self.commit.tables["closings"]).withColumns(identity | {"_live": F.lit(True)})
+        on = [*identity, "_live"]
+        closings, marked = closings.select(on), versions.withColumns(identity | {"_live": is_live()})
+        if fits_broadcast(self.store.spark, self.notes.closings * _BYTES_PER_CLOSING):
+            return marked.join(F.broadcast(closings), on, "left_anti").select(versions.columns)
+        return lookup(marked, closings.distinct(), on, "left_anti", find_hot_keys(marked, on)).select(versions.columns)
+
+
+def _empty_tables(definition: TableDefinition, track_files: bool) -> dict[str, Segment]:
     first, last = StructField("batchid_in", LongType()), StructField("batchid_out", LongType())
-    versions = StructType([first, last, *definition.stored_schema, StructField(DIGEST, StringType())])
+    texts = [StructField(name, StringType()) for name in ([DIGEST, SOURCE_FILE] if track_files else [DIGEST])]
+    versions = StructType([first, last, *definition.stored_schema, *texts])
     return {
         "open": Segment(versions),
         "closed": Segment(versions),
+        "closings": Segment(versions),
         "quarantine": Segment(StructType([first, StructField("rejection", REJECTION)])),
+        "files": Segment(StructType.fromDDL(_FILE_SCHEMA)),
         "log": Segment(StructType.fromDDL(_ENTRY_SCHEMA)),
     }

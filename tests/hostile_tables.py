@@ -183,6 +183,17 @@ class _Tables(_Values):
         empty = [(f"{folder}/empty.{kind}", 3, START, "") for folder in folders for kind in ("csv", "json")]
         return empty + [(path, self.choice([-1, 2, 5, 9]), self.time(), text) for path, text in self.files.items()]
 
+    def repaired_files(self) -> list[tuple]:
+        originals, rows = [path for path in self.files if path.startswith("fakedata/t0/") and "." in path], []
+        for number in range(60):
+            original = self.choice(originals)
+            lines = self.files[original].split("\n")
+            mended = [self.csv_line(self.record_texts("lssdd")) for _ in range(3)]
+            text = "\n".join(lines[:1] + self.choices(lines + mended, k=20)).replace(",1.5,", ',"1.50",')
+            link = self.mostly(original, [None, "fakedata/gone.csv"])
+            rows.append((number, f"mended/{number % 50}.csv", link, self.choice([2, 5, 9, 11]), START, text))
+        return rows
+
     def file_notices(self) -> list[tuple]:
         locations = [self.mostly(self.choice(list(self.files)), [None, "", "fakedata/gone.csv"]) for _ in range(250)]
         return self.with_repeats([(f"m{number}", path, None, self.time()) for number, path in enumerate(locations)])
@@ -242,7 +253,10 @@ class _Tables(_Values):
         rows = []
         for number in range(120):
             workflow, collected = self.choice(["w1", "w1", "w2", "w3"]), self.mostly(self.time(), [None])
-            rows.append((f"wr{number}", workflow, START, collected, self.run_properties(number)))
+            properties = self.run_properties(number)
+            # The latest runs have tests of 30 rows, which are neither the smallest nor the largest.
+            started = START + timedelta(hours='"TestRows": "30"' in (properties or ""))
+            rows.append((f"wr{number}", workflow, started, collected, properties))
         return rows
 
     def job_runs(self) -> list[tuple]:

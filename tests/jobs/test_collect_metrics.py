@@ -1,19 +1,21 @@
 import json
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadledger.jobs.collect_metrics import EXECUTION_TIME, collect_metrics, wide_form, write_report
-from loadledger.jobs.performance import cheapest_test, run_performance_test
-from loadledger.operators.metrics import BYTES_READ, COLLECTED, RECORDS_READ
+from loadledger.jobs.collect_metrics import EXECUTION_TIME, collect_metrics, write_report
+from loadledger.jobs.performance import run_performance_test
+from loadledger.operators.metrics import BYTES_READ, COLLECTED, CPU_LOAD, HEAP_USAGE, RECORDS_READ
 from loadledger.operators.workflows import Workflows
+from loadledger.plans.metrics import metrics_collect_long
 from loadledger.plans.runs import performance_test_workflow, schema_code_columns
 from loadledger.sources.files import read_back
 from loadledger.sources.tables import SCHEMAS
 from loadledger.warehouse.store import Store
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 NOON = datetime(2024, 3, 1, 12)
 TEST = {
@@ -51,13 +53,14 @@ def workflows(spark) -> Workflows:
 def test_collecting_one_run_appends_its_metrics_and_names_the_jobs_it_skipped(spark, workflows, tmp_path):
     store, points = Store(spark, str(tmp_path / "store")), frame(spark, SCHEMAS["metric_points"], [])
     collect_metrics(workflows, points, store, "small")
-    report = wide_form(collect_metrics(workflows, points, store, "small"))
+    report = collect_metrics(workflows, points, store, "small").wide()
 
     expected = {("small", metric.name, -1.0): 2 for metric in COLLECTED} | {("small", EXECUTION_TIME, 30.0): 2}
     assert rows_of(store.read("metrics"), "workflow_run_id", "metric_name", "metric_value") == expected
     skipped = rows_of(store.read("skipped_jobs"), "job_name", "reason")
     assert skipped == {("load_b", "wrong_job"): 2, ("undefined", "no_definition"): 2}
     assert store.unused_folders() == []
+    assert "Exchange" not in plan_of(report)
 
     path = write_report(report, str(tmp_path), datetime(2024, 3, 2, 4, 5, 6))
     assert path == f"{tmp_path}/02/03/2024/job_metrics2024-03-02-04-05-06.csv"
@@ -66,7 +69,6 @@ def test_collecting_one_run_appends_its_metrics_and_names_the_jobs_it_skipped(sp
 
 def test_a_performance_test_measures_every_load_of_its_generated_data(workflows, tmp_path):
     tables = workflows.workflow_runs, workflows.workflow_nodes, workflows.job_defs
-    assert cheapest_test(*tables) == "small"
     metrics = run_performance_test(*tables, "small", str(tmp_path))
 
     size = sum(path.stat().st_size for path in tmp_path.glob("landing/tiny/json/baseline/*.json"))
@@ -76,10 +78,23 @@ def test_a_performance_test_measures_every_load_of_its_generated_data(workflows,
     assert Counter(path.name for path in tmp_path.glob("output/*/*")) == {"tiny_JSON_PYTHON": 2}
 
 
-def test_a_smoke_test_finds_a_small_test_among_broken_definitions(spark, hostile_dir):
-    metrics = performance_test_workflow(spark, hostile_dir).where(F.col("metric_name") == RECORDS_READ.name)
-    expected = Counter((job, 10, 10.0) for job in ("load_a", "load_b", "Load_A"))
-    assert rows_of(metrics, "job_name", "number_of_rows", "metric_value") == expected
+def test_the_latest_test_is_run_in_full_and_labelled_as_it_ran(spark, hostile_dir):
+    metrics = performance_test_workflow(spark, hostile_dir)
+    labels = rows_of(metrics, "job_name", "number_of_rows", "job_language", "runtime_version", "number_of_workers")
+    assert labels == {(job, 30, "python", spark.version, 1): 7 for job in ("load_a", "load_b", "Load_A")}
+    values = dict(metrics.where("job_name = 'load_a'").select("metric_name", "metric_value").collect())
+    assert (values[RECORDS_READ.name], values[CPU_LOAD.name]) == (30, -1) and 0 < values[HEAP_USAGE.name] < 1
+
+
+def test_the_collector_reads_only_the_times_and_runs_that_it_needs(spark, sample_dir, written_plans):
+    metrics_collect_long(spark, sample_dir)
+    [plan] = [plan for plan in written_plans if "metric_points.parquet" in plan]
+    pushed = re.findall(r"metric_points\.parquet\]\nPushedFilters: (.*)", plan)
+    assert pushed and all("GreaterThanOrEqual(ts," in filters and "LessThan(ts," in filters for filters in pushed)
+    tree = plan.partition("\n\n")[0]
+    for scan in re.findall(r"\((\d+)\) Scan parquet ?\n.*\n.*\n.*metric_points", plan):
+        above = tree.partition(f"Scan parquet  ({scan})")[0]
+        assert above.rindex("BroadcastHashJoin LeftSemi") > above.rindex("HashAggregate")
 
 
 def test_every_run_has_its_columns_listed_or_is_reported_as_invalid(spark, hostile_dir, tmp_path):

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loadledger.functions.digest import DIGEST
@@ -9,6 +11,7 @@ from loadledger.jobs.generate import generate_data
 from loadledger.jobs.ingest import RUNS_FOLDER, copy_csv, ingest
 from loadledger.jobs.sales import export_sales, load_sales
 from loadledger.jobs.screening import BadRecordError, enforce_constraints, screen_records
+from loadledger.operators.versions import OPEN
 from loadledger.orders import ORDERS
 from loadledger.plans import loads_sql
 from loadledger.schemas import TableDefinition
@@ -69,6 +72,56 @@ def test_sales_files_load_from_a_folder_as_they_do_from_a_table(spark, tmp_path,
     assert all(row.reason and row.file_path in files for row in rejected)
 
 
+def test_sales_parquet_loads_from_any_depth_under_any_spelling(spark, tmp_path):
+    files = {
+        "drop1/a.parquet": {"Item Type": ["tea", "rice"], "Order Id": ["1", None]},
+        "drop1/deep/er/b.parquet": {"ORDER_ID": [" 2"], "ITEM_TYPE": ["salt"], "Units_Sold": [" "]},
+        "drop2/c.parquet": {"Order_Id": ["1", "x"], "Item_Type": ["mint", "oil"]},
+        "drop2/keyless.parquet": {"Item_Type": ["soap"]},
+    }
+    for path, columns in files.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / "in" / path)
+    table = HistoryTable(spark, str(tmp_path), "SALES", ORDERS)
+    load_sales(spark, "", "parquet", table, LandingFolder(spark, str(tmp_path / "in"), "drop([0-9]+)/"))
+    expected = [(1, 1, 1, "tea"), (1, OPEN, None, "rice"), (1, OPEN, 2, "salt"), (2, OPEN, 1, "mint")]
+    assert rows_of(table.read(), "batchid_in", "batchid_out", "orderid", "itemtype") == Counter(expected)
+    rejected = [("drop2/c.parquet", "bad_integer"), ("drop2/keyless.parquet", "header_lacks_orderid")]
+    assert rows_of(table.quarantine(), "file_path", "reason") == Counter(rejected)
+
+
+def test_parquet_test_data_loads_from_subfolders_that_may_name_deliveries(spark, tmp_path):
+    rows = frame(spark, "id BIGINT, col1 STRING, delivery INT", [(1, "a", 3), (1, "b", 8)])
+    rows.write.partitionBy("delivery").parquet(str(tmp_path / "in" / "deep"))
+    loaded = ingest(spark, LoadTest("t", str(tmp_path / "in"), "parquet", "s1", 0), str(tmp_path), JobRun("load"))
+    assert rows_of(loaded.rows.drop(DIGEST)) == Counter([(1, 1, 1, "a"), (2, OPEN, 1, "b")])
+
+
+def test_a_file_that_joins_a_finished_delivery_is_quarantined_once(spark, tmp_path):
+    def load(files: dict[str, str]) -> None:
+        load_sales(spark, "", "csv", table, LandingFolder(spark, write_texts(tmp_path / "in", files), "drop([0-9]+)/"))
+
+    table = HistoryTable(spark, str(tmp_path), "SALES", ORDERS)
+    load({"drop1/a.csv": "Order ID\n1"})
+    load({"drop1/late.csv": "Order ID\n2", "drop2/b.csv": "Order ID\n3"})
+    commit = table.store.head().version
+    load({})
+    assert table.store.head().version == commit
+    assert rows_of(table.read(), "batchid_in", "orderid") == Counter([(1, 1), (2, 3)])
+    assert rows_of(table.quarantine()) == {(1, "late_for_delivery", "drop1/late.csv", None, '{"orderid":2}'): 1}
+
+
+def test_a_json_load_quarantines_blank_lines_and_a_copy_keeps_nested_values_as_written(spark, tmp_path):
+    nested = '[1, 2.50, {"k" : "\\u00e9"}]'
+    line = f'{{"id": 1, "col1": {nested}}}'
+    folder, output = write_texts(tmp_path / "in", {"a.json": f"{line}\n\n  \n"}), str(tmp_path)
+    copied = ingest(spark, LoadTest("t", folder, "json", "s1", target="files"), output, JobRun("copy"))
+    assert rows_of(copied.rows) == {(1, nested): 1}
+    assert ingest(spark, LoadTest("t", folder, "json", "s1"), output, JobRun("load")).records_read == 2
+    rejected = rows_of(HistoryTable.open(spark, output, "t_JSON_PYTHON").quarantine(), "reason", "line_no", "raw")
+    assert rejected == Counter([("not_text", 1, line), ("malformed_json", 3, "  ")])
+
+
 def test_an_export_can_be_laid_out_in_folders(spark, tmp_path):
     feed = frame(spark, "id STRING, col1 STRING, delivery INT", [(" 1", "a", 1), ("x", "b/c", 1)])
     exported = export_sales(feed, PAIRS.source_schema.json(), str(tmp_path), folder_keys=["col1"])

@@ -53,8 +53,8 @@ def test_a_table_numbers_the_lines_of_each_file(spark):
     assert rows_of(lines, *LINE_COLUMNS) == expected_lines()
 
 
-@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin")])
-def test_a_folder_numbers_lines_across_the_splits_of_large_files(spark, tmp_path, limit, join):
+@pytest.mark.parametrize("limit", ["1000000", "0"], ids=["at once", "in groups"])
+def test_a_folder_numbers_lines_across_the_splits_of_large_files(spark, tmp_path, limit):
     small_splits = {
         "spark.sql.files.maxPartitionBytes": "4096",
         "spark.sql.files.openCostInBytes": "1",
@@ -64,7 +64,7 @@ def test_a_folder_numbers_lines_across_the_splits_of_large_files(spark, tmp_path
     with settings(spark, small_splits):
         lines = LandingFolder(spark, write_texts(tmp_path / "a root", FILES)).select("in/", ".csv").lines(unchanged)
         assert rows_of(lines, *LINE_COLUMNS) == expected_lines()
-        assert join in plan_of(lines)
+        assert "hashpartitioning" not in plan_of(lines)
 
 
 def test_changing_the_splits_between_the_two_scans_fails_the_job(spark, tmp_path):

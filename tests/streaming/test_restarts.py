@@ -1,5 +1,7 @@
 """Every stream is fed in parts, stopped at the worst moment and restarted, and must end up as if it had one batch."""
 
+import os
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.functions.digest import DIGEST
 from loadledger.operators.versions import OPEN
+from loadledger.orders import FEED
 from loadledger.plans import streams_sql
 from loadledger.plans.datasets import FAKEDATA, FAKEDATA_FOLDER, RECORDS
 from loadledger.schemas import TableDefinition
@@ -35,19 +38,23 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def feed(spark, tmp_path, hostile_dir, store):
-    """Run a stream on a table's first part, and then, having lost Spark's note of that batch, on the other parts."""
+    """Run a stream on a table's first part, and then, having lost Spark's note of that batch, on the other parts.
+
+    Those are dated a month back, as backfilled files are.
+    """
 
     def run(name: str, start: Callable[[DataFrame], StreamingQuery], split: Callable = in_thirds) -> None:
         arrivals = Path(table_path(str(tmp_path), name))
         arrivals.mkdir()
         first, *others = split(pq.read_table(table_path(hostile_dir, name)))
         pq.write_table(first, arrivals / "0.parquet")
-        start(stream_table(spark, str(tmp_path), name, files_per_trigger=1)).awaitTermination()
+        start(stream_table(spark, str(tmp_path), name, bytes_per_trigger=1)).awaitTermination()
         for path in Path(store.folder.path("checkpoint/commits")).iterdir():
             path.unlink()
         for number, part in enumerate(others, 1):
             pq.write_table(part, arrivals / f"{number}.parquet")
-        query = start(stream_table(spark, str(tmp_path), name, files_per_trigger=1))
+            os.utime(arrivals / f"{number}.parquet", (time.time() - 30 * 86400 + number,) * 2)
+        query = start(stream_table(spark, str(tmp_path), name, bytes_per_trigger=1))
         query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress] == list(range(len(others) + 1))
 
@@ -64,6 +71,19 @@ def test_deliveries_are_merged_once_although_they_are_replayed_and_sent_again(sp
     feed("test_records", lambda arrivals: loads.start_history_load(arrivals, open_table()), overlapping)
     assert_matches_sql(open_table().read().drop(DIGEST), hostile_dir, streams_sql.STREAM_HISTORY_LOAD)
     assert rows_of(open_table().batch_log(), "batch_status") == {("DONE",): 12}
+    assert ("late_for_delivery",) not in rows_of(open_table().quarantine(), "reason")
+
+
+def test_the_rest_of_a_delivery_that_came_in_parts_is_quarantined(spark, tmp_path, feed):
+    def in_halves(records: pa.Table) -> list[pa.Table]:
+        rows = [{"id": number, "col1": 1, "delivery": 1} for number in range(6)]
+        return [pa.Table.from_pylist(half, records.schema) for half in (rows[:3], rows[3:], rows[3:])]
+
+    table = HistoryTable(spark, str(tmp_path), "STORE", RECORDS)
+    feed("test_records", lambda arrivals: loads.start_history_load(arrivals, table), in_halves)
+    assert rows_of(table.read(), "id") == {(0,): 1, (1,): 1, (2,): 1}
+    late = {(1, "late_for_delivery", f'{{"id":{number},"col1":1}}'): 1 for number in (3, 4, 5)}
+    assert rows_of(table.quarantine(), "batch_id", "reason", "raw") == late
 
 
 def test_a_running_stream_takes_each_unnumbered_arrival_as_a_batch(spark, tmp_path):
@@ -81,7 +101,7 @@ def test_a_running_stream_takes_each_unnumbered_arrival_as_a_batch(spark, tmp_pa
 
 @pytest.mark.parametrize("most_listed_paths", [1000, 0], ids=["filtered", "joined"])
 def test_announced_files_are_staged_once(spark, hostile_dir, store, feed, monkeypatch, most_listed_paths):
-    monkeypatch.setattr(loads, "MOST_LISTED_PATHS", most_listed_paths)
+    monkeypatch.setattr("loadledger.sources.landing.MOST_LISTED_PATHS", most_listed_paths)
     landing = LandingTable.read(spark, hostile_dir)
     feed("file_notices", lambda rows: loads.start_notified_ingest(rows, landing, FAKEDATA_FOLDER, FAKEDATA, store))
     assert rows_of(store.read("stage")) == multiset(run_sql(hostile_dir, streams_sql.STREAM_NOTIFIED_INGEST))
@@ -97,6 +117,15 @@ def test_feed_rows_are_routed_once(hostile_dir, store, feed):
     assert routed == {(row.delivery, row.outcome): row.row_count for row in store.read("totals").collect()}
 
 
+def test_the_feed_quarantine_holds_rows_as_they_were_sent(store, feed):
+    def one_bad_row(orders: pa.Table) -> list[pa.Table]:
+        return [pa.Table.from_pylist([sent | {"delivery": 4}], orders.schema)]
+
+    sent = dict.fromkeys(FEED.names) | {"item_type": " tea", "units_sold": "  ", "unit_cost": "", "order_id": "n/a"}
+    feed("order_feed", lambda rows: loads.start_feed_validation(rows, store), one_bad_row)
+    assert store.read("quarantine").toArrow().to_pylist() == [{"delivery": 4, "outcome": "bad_number", "as_sent": sent}]
+
+
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, hostile_dir, store):
     with store.transaction() as changes:
         changes.commit.notes["micro_batch"] = 3
@@ -109,11 +138,12 @@ def test_period_statistics_take_in_points_in_any_order(hostile_dir, store, feed)
     assert_matches_sql(store.read("period_statistics"), hostile_dir, streams_sql.STREAM_METRIC_PERIOD_STATS)
 
 
-def test_days_without_new_points_are_not_rewritten(store, feed):
-    def by_day(points: pa.Table) -> list[pa.Table]:
-        return [points.filter(pc.day(pc.field("ts")) == day) for day in (10, 11)]
+def test_hours_without_new_points_are_not_rewritten(store, feed):
+    def by_hour(points: pa.Table) -> list[pa.Table]:
+        first_day = points.filter(pc.day(pc.field("ts")) == 10)
+        return [first_day.filter(pc.hour(pc.field("ts")) == hour) for hour in (2, 3)]
 
-    feed("metric_points", lambda points: start_period_statistics(points, store), by_day)
+    feed("metric_points", lambda points: start_period_statistics(points, store), by_hour)
     assert len(store.head().tables["period_statistics"].folders) == 2
     assert store.unused_folders() == []
 

@@ -47,12 +47,12 @@ def test_on_sample_tables(spark, sample_dir, query):
 
 
 @each_query
-def test_on_hostile_tables_with_the_plans_of_large_ones(spark, hostile_dir, query):
+def test_on_hostile_tables_with_the_plans_of_large_ones(spark, hostile_dir, written_plans, query):
     with settings(spark, LIKE_A_DISTANT_CLUSTER):
         rows = query(spark, hostile_dir)
         assert_matches_sql(rows, hostile_dir, statement_of(query))
-    plan = plan_of(rows)
-    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan] == []
+    plans = "".join([*written_plans, plan_of(rows)])
+    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plans] == []
 
 
 @each_query

@@ -11,13 +11,15 @@ from loadledger.jobs.merge import merge_stage
 from loadledger.operators.validation import validate
 from loadledger.operators.versions import OPEN, with_digest
 from loadledger.schemas import Field, TableDefinition
+from loadledger.skew import BROADCAST_SETTING
 from loadledger.sources.filesystem import Folder
 from loadledger.sources.tables import SCHEMAS
 from loadledger.warehouse.history_table import HistoryTable
 from loadledger.warehouse.staging import DuplicateKeyError
 from loadledger.warehouse.store import ConcurrentWriteError
+from loadledger.warehouse.upkeep import MOST_UNFOLDED_COMMITS
 from tests.merge_model import merge_one_by_one, random_batches
-from tests.support import Stop, frame, landing_of, rows_of
+from tests.support import Stop, frame, landing_of, rows_of, settings
 
 NOTES = TableDefinition((Field("key", "long"), Field("content", "string", max_length=3)), keys=("key",))
 ROW = "key BIGINT, content STRING"
@@ -147,6 +149,83 @@ def test_neither_a_merge_nor_the_current_state_reads_closed_versions(spark, open
     assert rows_of(table.current(), "key", "content") == Counter([(1, "c"), (2, "a")])
 
 
+def test_a_batch_writes_only_what_it_changes(spark, open_table, tmp_path):
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    rows, table = spark.range(0, 50_000, 1, 1).selectExpr("id AS key", "'a' AS content"), open_table()
+    table.merge(rows)
+    full_size = stored_bytes()
+    table.merge(rows)
+    assert stored_bytes() == full_size
+    [entry] = table.merge(rows.where("key % 100 = 0").replace("a", "b"))
+    assert stored_bytes() < 1.05 * full_size
+    assert (entry["rows_inserted"], entry["versions_closed"], entry["open_after"]) == (500, 500, 50_000)
+    for limit in ("1000000", "0"):
+        with settings(spark, {BROADCAST_SETTING: limit}):
+            found = rows_of(table.read(), "batchid_in", "batchid_out", "content")
+        assert found == {(1, OPEN, "a"): 49_500, (1, 2, "a"): 500, (3, OPEN, "b"): 500}
+
+
+def test_an_adopted_history_is_not_copied_until_its_closings_are_folded_in(spark, open_table, exported):
+    table = open_table()
+    merge_stage(table, frame(spark, ROW, [(1, "c")]), *exported)
+    assert rows_of(table.store.read("open"), "key", "content") == {(1, "c"): 1}
+    expected = Counter([(1, 1, 1, "a"), (2, 2, 1, "b"), (3, OPEN, 1, "c"), (1, OPEN, 2, "a")])
+    assert versions(table) == expected
+    table.merge(frame(spark, ROW, []))
+    assert versions(table) == expected and "adopted" not in table.store.head().tables
+
+
+def test_after_many_commits_a_load_opens_only_the_latest(spark, open_table, tmp_path):
+    table = open_table()
+    table.load(delivered(spark, DELIVERIES, 10))
+    for _ in range(200):
+        with table.store.transaction():
+            pass
+    table.load(delivered(spark, DELIVERIES, 20))
+    for path in sorted((tmp_path / "NOTES" / "commits").glob("*.json"))[:-MOST_UNFOLDED_COMMITS]:
+        path.write_text("made up for the test: no reader gets past this")
+    assert [entry["delivery"] for entry in open_table().load(delivered(spark, DELIVERIES))] == [30]
+    assert statuses(table) == [(1, "DONE"), (2, "DONE"), (3, "DONE")]
+
+
+def test_rows_that_come_for_a_finished_delivery_are_quarantined_once(spark, open_table):
+    table = open_table()
+    table.load(delivered(spark, DELIVERIES))
+    before, commit = versions(table), table.store.head().version
+    table.load(delivered(spark, DELIVERIES))
+    assert table.store.head().version == commit
+    for _ in range(2):
+        assert table.load(delivered(spark, {10: [(1, "a"), (1, "b"), (9, "x"), (9, "x"), (3, "long")]})) == []
+    assert versions(table) == before
+    assert rows_of(table.quarantine().where("batch_id = 1"), "reason", "raw") == {
+        ("late_for_delivery", '{"key":1,"content":"b"}'): 1,
+        ("late_for_delivery", '{"key":9,"content":"x"}'): 2,
+        ("too_long", '{"key":3,"content":"long"}'): 1,
+    }
+
+
+def test_a_backfill_gives_the_history_and_the_counts_of_loading_in_order(spark, open_table):
+    batches, table = random_batches(range(1, 5), seed=5), open_table(batches_per_commit=3)
+    everything = delivered(spark, batches | {2: [*batches[2], (1, "long")]})
+    table.load(everything.where("delivery <> 2"), announced=everything)
+    old, new = versions(table), Counter(merge_one_by_one([], batches))
+    with pytest.raises(ValueError, match=r"batches \[3\]"):
+        table.backfill(everything.where("delivery <> 3"), 2)
+
+    corrections = rows_of(table.backfill(everything, 2))
+    expected = [("retract", *row) for row in (old - new).elements()] + [("add", *row) for row in (new - old).elements()]
+    assert corrections == rows_of(table.store.read("corrections")) == Counter(expected)
+    assert table.backfill(everything, 2).isEmpty() and versions(table) == new
+    assert rows_of(table.quarantine(), "batch_id", "reason") == {(2, "too_long"): 1}
+    for entry in table.batch_report().collect():
+        assert entry.rows_read == 200 + (entry.batch_id == 2)
+        assert entry.rows_inserted == sum(row[0] == entry.batch_id for row in new.elements())
+        assert entry.versions_closed == sum(row[1] == entry.batch_id - 1 for row in new.elements())
+        assert entry.open_after == sum(row[0] <= entry.batch_id <= row[1] for row in new.elements())
+
+
 @pytest.mark.parametrize("commit", [1, 2, 3, 4], ids=["adopting", "undoing", "opening", "finishing"])
 def test_a_restart_merges_the_stage_once_wherever_the_job_stopped(
     spark, open_table, exported, stop_before_commit, commit

@@ -79,3 +79,13 @@ def test_consolidating_keeps_the_rows_and_an_earlier_reader_working(spark, store
     store.consolidate("numbers")
     assert len(store.read("numbers").inputFiles()) == 1
     assert rows_of(store.read("numbers")) == rows_of(earlier) == Counter([(0,), (0,), (1,)])
+
+
+def test_the_list_of_folders_does_not_grow_with_small_or_empty_appends(spark, store, monkeypatch):
+    monkeypatch.setattr("loadledger.warehouse.store._FOLDERS_PER_TIDYING", 3)
+    for number in range(2, 9):
+        with store.transaction() as changes:
+            changes.append("numbers", changes.write(spark.range(number, number + 1)))
+            changes.append("nothing", changes.write_unless_empty(spark.range(0)))
+        assert len(store.head().tables["numbers"].folders) < 3
+    assert (ids(store), store.head().tables["nothing"].folders) == (list(range(9)), ())
