@@ -268,7 +268,7 @@ def _blocks(lists: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _block_pairs(lists: DataFrame, blocks: DataFrame) -> DataFrame:
     """Scan the lists block by block, and keep the pairs of blocks that meet often enough to hold a similar pair."""
-    entries = lists.join(broadcast_if_small(blocks), "node").repartition("signature")
+    entries = lists.join(broadcast_if_small(blocks), "node")
     entries = entries.groupBy("signature", "block").agg(F.min("needed").alias("needed"))
     left, right = (entries.toDF("signature", side, f"{side}_needs") for side in ("left", "right"))
     met = left.join(right, "signature")
