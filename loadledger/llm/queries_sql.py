@@ -2,11 +2,11 @@
 
 import string
 
+_FOLDED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 NEAR_DUPLICATE_CLASSES = rf"""
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
-    FROM documents
+    SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), words AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
 ), shingles AS (
@@ -32,3 +32,29 @@ SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS compone
     (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
+
+
+def _folded_words(table: str) -> str:
+    return rf"""(SELECT *, coalesce(regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS words
+        FROM {table})"""
+
+
+# Without the columns on the longest quotation.
+BENCHMARK_HITS = f"""
+WITH windows AS (
+    SELECT DISTINCT item_id::VARCHAR AS item_id, words[place:place + 9] AS phrase
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS place FROM {_folded_words("benchmark")})
+    WHERE len(words) > 0
+), ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM {_folded_words("documents")})
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place
+    FROM (SELECT *, words[1:width] AS phrase FROM ahead, (SELECT DISTINCT len(phrase) AS width FROM windows))
+    JOIN windows USING (phrase) WHERE len(phrase) = width
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM {_folded_words("documents")}) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
