@@ -6,6 +6,8 @@ so a lost executor never costs more than part of one stage. All stages but the l
 are, with whatever columns they have, and every stage turns an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from loadledger.llm.mixing import mix_sources
 from loadledger.llm.quality import keep_good_documents
 from loadledger.llm.queries import SOURCE_WEIGHTS, trusted_log_ratios, write_and_index_tokens
 from loadledger.llm.tables import read_corpus
-from loadledger.session import Workspace, materialize
+from loadledger.session import Workspace, build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row, repeats included, as coded token ids, and return the index that is read back from the files."""
-    return write_and_index_tokens(docs)
+    return write_and_index_tokens(docs, output)
 
 
 STAGES = [
@@ -51,8 +53,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Only the token files and their index are left in scratch space."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. The token files go to ``output``, by default in scratch space."""
     docs = read_corpus(spark, sf_dir, "documents", spread=True)
     *filters, (last_name, last_stage) = STAGES
     with Workspace(spark) as workspace:
@@ -60,4 +62,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = workspace.keep(stage(spark, docs, sf_dir), name)
             if number:
                 workspace.discard(filters[number - 1][0])
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(last_stage(spark, docs, sf_dir, output), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token files")
+    options = parser.parse_args()
+    index = run(build_session(), options.data_dir, options.output)
+    index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
