@@ -218,7 +218,8 @@ def test_each_refused_value_of_the_feed_is_listed(run):
     feed = ["order_id item_type region units_sold unit_cost", (" 1 ", "é" * 64, "x" * 128, " ", "+1.50")]
     feed += [("1.0", "x" * 65, "", "9" * 19, ".5")]
     found = run("feed_cast_rejects", "order_id", "field_name", "reason", order_feed=feed)
-    reasons = {"order_id": "bad_integer", "item_type": "too_long", "units_sold": "bad_integer", "unit_cost": "bad_number"}
+    reasons = dict.fromkeys(["order_id", "units_sold"], "bad_integer")
+    reasons |= {"item_type": "too_long", "unit_cost": "bad_number"}
     assert found == Counter(("1.0", *refused) for refused in reasons.items())
 
 
