@@ -7,9 +7,11 @@ shingles first, then two similar sets have their first few common shingles in sh
 - a large set, whose subsets would be too many, scans the inverted lists of its prefix and counts what it meets;
 - the size that divides the two is the one with the lowest estimated cost.
 
-Before that, equal sets are folded into one, and sets with too many shingles of their own are ruled out. No step
-pairs up the sets of a list. Sets are gathered into bounded blocks, lists pair blocks, and one task per pair of blocks
-compares their sets exactly and reports a row per set. A group of near copies is thus spread over many tasks.
+Before that, sets with too many shingles of their own, which no other set has, are ruled out. Equal sets are folded into
+one node, and so are twins: linked sets that differ only in shingles of their own, as pages of one template do.
+
+No step pairs up the sets of a list. Sets are gathered into bounded blocks, lists pair blocks, and one task per pair of
+blocks compares their sets exactly and reports a row per set. A group of near copies is thus spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.columns import named
 from loadledger.llm import ragged
 from loadledger.llm.components import smallest_reachable
 from loadledger.llm.shingles import lowest_connected, shingle_sets, similar_pairs
@@ -34,6 +37,8 @@ _RARE = 8
 _SHINGLES_PER_HIT = 25
 # Boundaries above this are not weighed: such sets have thousands of subsets each.
 _LARGEST_BOUNDARY = 512
+# The halves of a fingerprint of some shingles, from which that of a part of them can be taken away.
+_XORS = ("first_xor", "second_xor")
 # Shuffling a row costs about as much as scanning so many entries of a list.
 _ROW_COST = 4
 
@@ -121,14 +126,18 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         hopeful = workspace.keep(_screen(profiles, members, join), "hopeful")
         workspace.discard("profiles")
         sets = workspace.keep(_whole_sets(texts, hopeful, join), "sets")
-        prefixes = workspace.keep(_prefixes(sets, workspace.keep(_census(sets), "census"), join), "prefixes")
+        census = workspace.keep(_census(sets), "census")
+        twins = workspace.keep(_fold_twins(sets, census, join), "twins")
+        firsts = broadcast_if_small(twins.where(F.col("node") == F.col("twin")).select("node", "copies"))
+        sets = sets.drop("copies").join(firsts, "node")
+        prefixes = workspace.keep(_prefixes(sets, census, join), "prefixes")
         boundary = choose_boundary(prefixes, join) if join.boundary is None else join.boundary
         lists = workspace.keep(_shared_lists(prefixes, boundary, join), "lists")
         blocks = workspace.keep(_blocks(lists, join), "blocks")
         routes = workspace.keep(_routes(blocks, _block_pairs(lists, blocks)), "routes")
         found = workspace.keep(_verify(sets, routes, join.threshold), "found")
         roots = smallest_reachable(found.select("node", "root"), workspace)
-        return materialize(_label(members, found, roots), "jaccard-classes")
+        return materialize(_label(members, twins, found, roots), "jaccard-classes")
 
 
 def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -187,17 +196,38 @@ def _holders(sets: DataFrame) -> DataFrame:
 
 
 def _census(sets: DataFrame) -> DataFrame:
-    """From one count: per ``node`` the number of its own shingles, and per frequent ``shingle`` that of its sets."""
+    """From one pass: per ``node`` the ``count`` of its own shingles, and per frequent ``shingle`` that of its sets."""
     is_own, is_frequent = F.col("holders") == 1, F.col("holders") > _RARE
     keys = F.when(is_own, F.col("node")).alias("node"), F.when(is_frequent, F.col("shingle")).alias("shingle")
-    return _holders(sets).where(is_own | is_frequent).groupBy(*keys).agg(F.sum("holders").alias("count"))
+    xors = (F.bit_xor(F.xxhash64(F.lit(name), "shingle")).alias(name) for name in _XORS)
+    return _holders(sets).where(is_own | is_frequent).groupBy(*keys).agg(F.sum("holders").alias("count"), *xors)
+
+
+def _fold_twins(sets: DataFrame, census: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each node that can still link, with its first ``twin``, perhaps itself, and the ``copies`` of all its twins.
+
+    Twins have the same size and share the same shingles with others, so any third set is equally similar to each.
+    """
+    size, own, limit = F.col("size"), F.zeroifnull("count"), join.threshold
+    whole = {f"all_{name}": _xor_of_set(name) for name in _XORS}
+    nodes = sets.withColumns(whole).drop("shingles").join(census.where(F.isnotnull("node")), "node", "left")
+    shared = {name: F.col(f"all_{name}").bitwiseXOR(F.zeroifnull(name)) for name in _XORS}
+    # Sets with too much of their own to link with each other have to stay apart.
+    would_link = limit.denominator * (size - own) >= limit.numerator * (size + own)
+    likeness = shared | {"size": size, "apart": F.when(would_link, -1).otherwise(F.col("node"))}
+    nodes = nodes.where(own <= join.slack(size)).select("node", "copies", *named(likeness))
+    groups = nodes.groupBy(*likeness).agg(F.min("node").alias("twin"), F.sum("copies").alias("copies"))
+    return lookup(nodes.drop("copies"), groups, list(likeness)).select("node", "twin", "copies")
+
+
+def _xor_of_set(seed: str) -> Column:
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate("shingles", nothing, lambda xor, shingle: xor.bitwiseXOR(F.xxhash64(F.lit(seed), shingle)))
 
 
 def _prefixes(sets: DataFrame, census: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The first shingles of each set that can still link: rare ones by hash, then frequent ones by frequency."""
+    """The first shingles of each set: rare ones by hash, then frequent ones by frequency."""
     size = F.col("size")
-    hopeless = sets.select("node", "size").join(census, "node").where(F.col("count") > join.slack(size))
-    sets = sets.join(broadcast_if_small(hopeless.select("node")), "node", "anti")
     counts = broadcast_if_small(census.where(F.col("shingle").isNotNull()).select("shingle", "count"))
     postings = sets.select("node", F.explode("shingles").alias("shingle")).join(counts, "shingle")
     frequent = postings.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("last"))
@@ -304,7 +334,9 @@ def _verify(sets: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFram
     return tiles.applyInArrow(compare, "node BIGINT, root BIGINT, links BIGINT")
 
 
-def _label(members: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+def _label(members: DataFrame, twins: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+    folded = {"node": F.coalesce("twin", "node"), "copies": F.coalesce("twin_copies", "copies")}
+    members = lookup(members, twins.withColumnRenamed("copies", "twin_copies"), ["node"]).withColumns(folded)
     nodes = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
     rows = lookup(members, nodes, ["node"]).withColumn("root", F.coalesce("root", "node"))
     keepers = rows.groupBy("root").agg(F.min(_rank()).alias("keeper"))

@@ -44,6 +44,8 @@ def families_of_near_copies(seed):
             family.append(words)
         texts += [" ".join(words) for words in family]
     texts += [f"{passage} {prose(chance, chance.randint(3, 25))}" for _ in range(40)]
+    # Twins, and sets that are as alike but link only by way of the passage itself.
+    texts += [passage, *(f"{passage} {f'serial{n} ' * 4}{'x y z w v' * (n % 2)}" for n in [*range(10), 0])]
     chance.shuffle(texts)
     return texts
 
@@ -76,6 +78,12 @@ def test_odd_ids_a_tie_with_the_threshold_and_very_long_texts(spark):
     assert rows_of(kept, "doc_id", "text") == {rows[0]: 1, rows[3]: 1, rows[4]: 1, rows[6]: 1, (8, None): 2}
 
 
+def test_many_pages_of_one_template_are_not_compared_with_each_other(spark):
+    page = F.concat(F.lit(prose(random.Random(1), 40) + " number "), "id").alias("text")
+    found = link_documents(spark.range(20_000).select(F.col("id").alias("doc_id"), page), JaccardJoin(block_sets=1))
+    assert rows_of(found, "component_id", "n_links") == {(0, 19_999): 20_000}
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
