@@ -9,14 +9,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from loadledger.llm import ragged
+from loadledger.llm.words import NOT_SPACE, byte_class
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 256
+# What the splitting pattern leaves whole: letters of one or two bytes, perhaps after a space.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{800}-\x{10FFFF}]+$"
+_ASCII_LETTER = byte_class(rb"[A-Za-z]")
+_OTHER_ASCII = byte_class(rb"[^A-Za-z\x80-\xFF]")
+# A byte-level vocabulary spells the bytes of visible Latin-1 characters as those, and the others in turn from U+0100.
+_VISIBLE = byte_class(rb"[\x21-\x7E\xA1-\xAC\xAE-\xFF]")
+_SPELLING = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
 
 
 def read_tokenizer(file: str) -> bytes:
@@ -39,8 +46,8 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
 class Encoder:
     """Gives exactly the ids that the library gives without added special tokens, but asks it once per distinct word.
 
-    A byte-level tokenizer always splits before a space that follows something other than white space, and what lies
-    on one side of that place has no effect on the other. Other tokenizers get whole texts.
+    A byte-level tokenizer always splits at certain places, and what lies on one side of those has no effect on the
+    other. Other tokenizers, and texts with an added token, are encoded whole.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -48,14 +55,10 @@ class Encoder:
         splitter = library.pre_tokenizer
         self._by_words = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
-            and isinstance(library.model, models.BPE)
             and splitter.use_regex
             and not (splitter.add_prefix_space or library.normalizer)
-            and not (library.model.continuing_subword_prefix or library.model.end_of_word_suffix)
-            and all(library.token_to_id(byte) is not None for byte in splitter.alphabet())
         )
         self._added = [token.content for token in library.get_added_tokens_decoder().values()]
-        self._token_bytes = _token_lengths(definition)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +66,9 @@ class Encoder:
         content, bounds = ragged.from_binary(texts)
         breaks = np.zeros(len(content) + 1, bool)
         if self._by_words:
-            spaces = np.flatnonzero(content[1:] == ord(" ")) + 1
-            breaks[spaces] = ~_may_end_white_space()[content[spaces - 1]]
-            for token in self._added:
-                for number in np.flatnonzero(pc.match_substring(texts, token)):
-                    breaks[bounds[number] : bounds[number + 1]] = False
+            breaks[_certain_splits(content)] = True
+            for number in np.flatnonzero(self._has_added_token(texts)):
+                breaks[bounds[number] : bounds[number + 1]] = False
         breaks[bounds] = True
         cuts = np.flatnonzero(breaks)
         words = ragged.to_binary(content, cuts).dictionary_encode()
@@ -82,46 +83,55 @@ class Encoder:
         places = np.full(len(words), -1)
         places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         new = np.flatnonzero(places < 0)
-        is_inner = self._is_inner(words.take(new))
-        inner, other = new[is_inner], new[~is_inner]
-        places[np.concatenate([inner, other])] = len(self._words) + np.arange(len(new))
-        inner, other = words.take(inner), words.take(other)
-        self._words = pa.concat_arrays([self._words, inner, other])
-        self._ids = pa.concat_arrays([self._ids, self._encode_together(inner), self._encode_apart(other)])
+        spelled = words.take(new).cast(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(spelled, _PLAIN_WORD)) & ~self._has_added_token(spelled)
+        is_plain &= self._by_words
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        self._words = pa.concat_arrays([self._words, plain, other])
+        self._ids = pa.concat_arrays([self._ids, _packed(self._encode_plain(plain)), _packed(self._encode_any(other))])
         return self._ids.take(places)
 
-    def _is_inner(self, words: pa.Array) -> np.ndarray:
-        """Whether each word would be split from such words on both sides of it."""
-        content, bounds = ragged.from_binary(words)
-        is_inner = (content[bounds[:-1]] == ord(" ")) & ~_may_end_white_space()[content[bounds[1:] - 1]]
+    def _has_added_token(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
         for token in self._added:
-            is_inner &= " " not in token and ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
-        return is_inner & self._by_words
+            found |= np.asarray(pc.match_substring(texts, token))
+        return found
 
-    def _encode_together(self, words: pa.Array) -> pa.Array:
-        """A call costs more than a word does, so encode many as one text and tell their ids apart by byte lengths."""
+    def _encode_plain(self, words: pa.Array) -> list[list[int]]:
+        """These go straight to the library's model. Its steps before that would take longer and change nothing."""
         content, bounds = ragged.from_binary(words)
-        joined = ragged.to_binary(content, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]))
-        ids, _ = ragged.from_binary(self._encode_apart(joined), np.int32)
-        return ragged.to_binary(ids, np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), bounds))
+        spelled = np.insert(_SPELLING[content], bounds[1:], ord(" ")).tobytes().decode("utf-16-le")
+        tokenize = self._library.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in spelled.split(" ")[:-1]]
 
-    def _encode_apart(self, texts: pa.Array) -> pa.Array:
-        # One text at a time keeps the library on the task's own core, and its working memory small.
+    def _encode_any(self, texts: pa.Array) -> list[list[int]]:
+        """One text at a time keeps the library on the task's own core, and its working memory small."""
         encode = self._library.encode_batch_fast
-        lists = [encode([text], add_special_tokens=False)[0].ids for text in texts.cast(pa.string()).to_pylist()]
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        return ragged.to_binary(ids, ragged.offsets_of(np.fromiter(map(len, lists), np.int64)))
+        return [encode([text], add_special_tokens=False)[0].ids for text in texts.cast(pa.string()).to_pylist()]
 
 
-@lru_cache(maxsize=1)
-def _token_lengths(definition: bytes) -> np.ndarray:
-    """By id. A byte-level vocabulary spells each byte as one character."""
-    vocabulary = load_tokenizer(definition).get_vocab()
-    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+def _certain_splits(content: np.ndarray) -> np.ndarray:
+    """Where letters end, where white space begins, and after a lone line feed that a letter follows."""
+    places = np.flatnonzero(_OTHER_ASCII.take(content))
+    ends_letter, may_end_white_space = _endings()
+    ending = content.take(places - 2, mode="clip").astype(np.intp) << 8 | content.take(places - 1, mode="clip")
+    places = places[ends_letter[ending] | ~(NOT_SPACE[content[places]] | may_end_white_space[ending])]
+    lines = places[content[places] == ord("\n")] + 1
+    return np.concatenate([places, lines[_ASCII_LETTER[content.take(lines, mode="clip")]]])
 
 
 @cache
-def _may_end_white_space() -> np.ndarray:
-    """Which bytes are the last of some white space character in UTF-8."""
+def _endings() -> tuple[np.ndarray, np.ndarray]:
+    """By the last two bytes of some UTF-8: whether it ends in a letter for sure, and whether it may in white space."""
     characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
-    return np.isin(np.arange(256), [space.encode()[-1] for space in characters[np.strings.isspace(characters)]])
+    short, tables = characters[:0x800], np.zeros((2, 256, 256), bool)
+    for table, members in zip(tables, (short[np.strings.isalpha(short)], characters[np.strings.isspace(characters)])):
+        for character in members:
+            table[..., *character.encode()[-2:]] = True
+    return tables[0].ravel(), tables[1].ravel()
+
+
+def _packed(lists: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(lists), np.int32)
+    return ragged.to_binary(ids, ragged.offsets_of(np.fromiter(map(len, lists), np.int64)))
