@@ -207,7 +207,7 @@ class HistoryTable:
         Loads made here never need this: one that stops leaves only its INITIALIZED entry, which the next reuses.
         """
         state = self._state()
-        if state.is_adopted and not state.notes.loaded and state.notes.undone_after is None:
+        if state.is_as_exported and state.notes.undone_after is None:
             with self.store.transaction(state.commit) as changes:
                 cut_log(state, changes, self.name, state.notes.last_done)
                 changes.commit.notes["undone_after"] = state.notes.last_done
@@ -221,7 +221,12 @@ class HistoryTable:
             raise ValueError(f"cannot roll back to batch {batch_id}")
         state = self._state()
         with self.store.transaction(state.commit) as changes:
-            replace_versions(state, changes, history.roll_back(state.versions(), batch_id))
+            restored = history.roll_back(state.versions(), batch_id)
+            if state.is_as_exported:
+                changes.replace("adopted", changes.write(restored))
+                changes.commit.notes["undone_after"] = batch_id
+            else:
+                replace_versions(state, changes, restored)
             for name, rows in (("quarantine", state.rejected()), ("files", state.files())):
                 if state.holds(name):
                     changes.replace(name, changes.write(rows.where(F.col("batchid_in") <= batch_id)))

@@ -8,7 +8,7 @@ is the part of ``closed`` that was added since the open versions were last rewri
 Recent log entries are the events of the very commits that they describe, so the log cannot disagree with the data.
 """
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
@@ -20,7 +20,7 @@ from loadledger.functions.digest import DIGEST
 from loadledger.operators.batch_log import is_done
 from loadledger.operators.history import roll_back
 from loadledger.operators.validation import REJECTION
-from loadledger.operators.versions import SOURCE_FILE, is_live, is_open, refresh_digests
+from loadledger.operators.versions import SOURCE_FILE, ever_valid, is_live, is_open, refresh_digests
 from loadledger.schemas import TableDefinition
 from loadledger.skew import find_hot_keys, fits_broadcast, lookup
 from loadledger.sources.tables import SCHEMAS
@@ -45,7 +45,7 @@ class Notes:
     loaded: bool = False
     # The events of commits up to this one are part of the written log.
     log_version: int = 0
-    # The last finished batch of an adopted history whose unfinished ones have been given up.
+    # The batch after which those of an adopted history have been given up.
     undone_after: int | None = None
     # The number of rows in the table of closings, and of versions that are open.
     closings: int = 0
@@ -71,8 +71,7 @@ class TableState:
             created = TableDefinition.from_json(Notes(**head.notes).definition)
             if definition not in (None, created):
                 raise ValueError(f"{store.folder.root} was created as ({created.target_ddl}) with key {created.keys}")
-            tables = _empty_tables(created, SOURCE_FILE in head.tables["open"].schema.names) | head.tables
-            return cls(store, replace(head, tables=tables), created)
+            return cls(store, head, created)
         if definition is None:
             raise ValueError(f"there is no table {store.folder.root}")
         notes = asdict(Notes(definition.to_json()))
@@ -98,19 +97,27 @@ class TableState:
         """Whether the versions still lie in another system's export."""
         return "adopted" in self.commit.tables
 
+    @property
+    def is_as_exported(self) -> bool:
+        """Whether the table is adopted and has not been loaded into since."""
+        return self.is_adopted and not self.notes.loaded
+
     def holds(self, table: str) -> bool:
         """Whether anything was written to one of the store's tables."""
         return bool(self.commit.tables[table].folders)
 
     def open_versions(self) -> DataFrame:
         """The versions that the next batch builds on, with digests that it can match."""
-        own = self._not_closed_since(self.store.scan(self.commit.tables["open"]), [F.col(DIGEST)])
+        # An export can hold versions of a batch that is yet to come here. Their closings end before they begin.
+        own = self._not_closed_since(self.store.scan(self.commit.tables["open"]), [F.col(DIGEST)], ever_valid())
         if not self.is_adopted:
             return own
         return own.union(refresh_digests(self._adopted_versions().where(is_open())))
 
     def versions(self) -> DataFrame:
         """All versions, with whatever unfinished batches left in an adopted history."""
+        if self.is_as_exported:
+            return self._exported_versions()
         closed = self.store.scan(self.commit.tables["closed"])
         return self.open_versions().union(closed).union(self.closed_on_adoption())
 
@@ -120,9 +127,9 @@ class TableState:
 
     def visible_versions(self, open_only: bool = False) -> DataFrame:
         """The versions as of the last finished batch. With ``open_only``, closed ones may be left out."""
-        if self.is_adopted and not self.notes.loaded:
-            return roll_back(self._exported_versions(), self.notes.last_done)
-        return self.open_versions() if open_only else self.versions()
+        if not self.is_as_exported:
+            return self.open_versions() if open_only else self.versions()
+        return roll_back(self.versions(), self.notes.last_done) if self.notes.undone_after is None else self.versions()
 
     def files(self) -> DataFrame:
         """Each ``file_path`` that was taken, with its ``delivery`` and its batch as ``batchid_in``."""
@@ -165,16 +172,16 @@ class TableState:
     def _adopted_versions(self) -> DataFrame:
         """Their digests are another system's, so they are known by their values. A hash alone passes over nulls."""
         values = [part for name in self.definition.names for part in (F.col(name), F.isnull(name))]
-        return self._not_closed_since(self._exported_versions(), values)
+        return self._not_closed_since(self._exported_versions(), values, F.lit(True))
 
-    def _not_closed_since(self, versions: DataFrame, content: list[Column]) -> DataFrame:
-        """Leave out the live versions that have a closing with the same first batch and ``content``."""
+    def _not_closed_since(self, versions: DataFrame, content: list[Column], applies: Column) -> DataFrame:
+        """Leave out the live versions that have a closing, which ``applies``, of their first batch and ``content``."""
         if not self.notes.closings:
             return versions
         identity = {f"_identity_{seed}": F.xxhash64(F.lit(seed), "batchid_in", *content) for seed in range(2)}
-        closings = self.store.scan(self.commit.tables["closings"]).withColumns(identity | {"_live": F.lit(True)})
-        on = [*identity, "_live"]
-        closings, marked = closings.select(on), versions.withColumns(identity | {"_live": is_live()})
+        on, closings = [*identity, "_live"], self.store.scan(self.commit.tables["closings"]).where(applies)
+        closings = closings.withColumns(identity | {"_live": F.lit(True)}).select(on)
+        marked = versions.withColumns(identity | {"_live": is_live()})
         if fits_broadcast(self.store.spark, self.notes.closings * _BYTES_PER_CLOSING):
             return marked.join(F.broadcast(closings), on, "left_anti").select(versions.columns)
         return lookup(marked, closings.distinct(), on, "left_anti", find_hot_keys(marked, on)).select(versions.columns)
