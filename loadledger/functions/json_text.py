@@ -38,7 +38,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 def has_content(text: Column) -> Column:
     """Whether a text holds more than white space."""
-    return text.rlike(r"\S")
+    return text.startswith("{") | text.rlike(r"\S")
 
 
 def parse_objects(text: Column, names: Sequence[str] = (), allow_array: bool = False) -> Column:

@@ -4,7 +4,7 @@ Spark's own casts are more forgiving than a load may be: they take ``1d``, ``NaN
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,17 +48,16 @@ class NumberSyntax:
     integer_pattern: str
     decimal_pattern: str
     exponents: bool = False
-    infinite_overflow: bool = False
 
     def long(self, text: Column) -> Column:
         """A 64-bit integer."""
         return F.when(matches(text, self.integer_pattern), text.try_cast("bigint"))
 
     def double(self, text: Column) -> Column:
-        """The nearest double. Beyond the range of doubles that is an infinity with ``infinite_overflow``, else null."""
+        """The nearest double, or null beyond the range of doubles."""
         number = text.try_cast("double")
         readable = matches(text, self.decimal_pattern + (f"(?:{_EXPONENT})?" if self.exponents else ""))
-        return F.when(readable if self.infinite_overflow else readable & is_finite(number), number)
+        return F.when(readable & is_finite(number), number)
 
     def decimal(self, text: Column, to_type: DecimalType) -> Column:
         """The digits as written, rounded half-up without passing through a double."""
@@ -80,6 +79,20 @@ PLAIN_NUMBERS = NumberSyntax("[+-]?[0-9]+", r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]+
 SALES_NUMBERS = NumberSyntax(" *[+-]?[0-9]{1,18} *", r" *[+-]?[0-9]{1,18}(?:\.[0-9]+)? *")
 
 
+class _JsonNumbers(NumberSyntax):
+    """The JSON parser has checked the syntax, and no other JSON token can be cast to a number."""
+
+    def long(self, text: Column) -> Column:
+        return text.try_cast("bigint")
+
+    def double(self, text: Column) -> Column:
+        return text.try_cast("double")
+
+
+# Tokens of parsed JSON. One beyond the range of a double is an infinity.
+JSON_NUMBERS = _JsonNumbers(*astuple(PLAIN_NUMBERS))
+
+
 def _shortest_whole_number(number: Column) -> Column:
     """The decimal with the fewest significant digits that reads back as a large double.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.numbers import PLAIN_NUMBERS
+from loadledger.functions.numbers import JSON_NUMBERS, PLAIN_NUMBERS
 from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.metrics import BYTES_READ, RECORDS_READ
 from loadledger.operators.validation import validate
@@ -20,9 +20,6 @@ from loadledger.workload import LoadTest
 
 RUNS_FOLDER = "job_runs"
 
-# A copy keeps every JSON number, even one beyond the range of a double.
-_JSON_NUMBERS = replace(PLAIN_NUMBERS, infinite_overflow=True)
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -121,6 +118,6 @@ def _parquet_records(spark: SparkSession, test: LoadTest) -> DataFrame:
 def _copy(records: DataFrame, definition: TableDefinition, folder: str, file_format: str) -> Ingested:
     """Every record gives one row; a value that cannot be read as its column's type turns null."""
     schema, tally = definition.source_schema, Tally({"rows": F.count("*")})
-    numbers = _JSON_NUMBERS if file_format == "json" else PLAIN_NUMBERS
+    numbers = JSON_NUMBERS if file_format == "json" else PLAIN_NUMBERS
     write_files(tally.watch(apply_mapping(records, mapping_from_schema(schema), numbers=numbers)), folder, file_format)
     return Ingested(tally.results()["rows"], read_back(records.sparkSession, folder, file_format, schema))

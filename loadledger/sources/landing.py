@@ -4,6 +4,7 @@ Every file has a ``file_path`` and a ``delivery``, the number of the drop that i
 """
 
 import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -28,6 +29,7 @@ HeaderReader = Callable[[Column], Column]
 _EVEN_BYTES_PER_CORE = 128 * 2**20
 _RECORDS_PER_BLOCK = 1024
 _FIXED_BYTES_PER_SPLIT = 256
+_PLAIN_FOLDER = re.compile(r"(?:[\w =-]+/)+")
 # Up to this many paths go into a filter, with which a scan skips the files and row groups that hold none of them.
 MOST_LISTED_PATHS = 1000
 
@@ -132,8 +134,10 @@ class LandingFolder(Landing):
     listed: DataFrame | None = None
 
     def select(self, prefix: str = "", suffix: str = "") -> Self:
-        narrowed = replace(self, prefix=prefix or self.prefix, suffix=suffix or self.suffix)
-        return narrowed.where(_path_matches(prefix, suffix))
+        """Spark tests a condition again on every line, so none is added for what the listing ensures by itself."""
+        narrowed = replace(self, prefix=self.prefix or prefix, suffix=self.suffix or suffix)
+        is_listed_folder = not self.prefix and _PLAIN_FOLDER.fullmatch(prefix)
+        return narrowed.where(_path_matches("" if is_listed_folder else prefix, self.suffix and suffix))
 
     def where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
