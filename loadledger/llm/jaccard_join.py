@@ -39,8 +39,6 @@ _SHINGLES_PER_HIT = 25
 _LARGEST_BOUNDARY = 512
 # The halves of a fingerprint of some shingles, from which that of a part of them can be taken away.
 _XORS = ("first_xor", "second_xor")
-# Shuffling a row costs about as much as scanning so many entries of a list.
-_ROW_COST = 4
 
 
 @dataclass(frozen=True)
@@ -97,16 +95,16 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 
 def choose_boundary(prefixes: DataFrame, join: JaccardJoin) -> int:
-    """The size up to which enumerating subsets, and above which scanning lists, costs least in all.
+    """The size up to which enumerating subsets, and above which scanning lists, makes the fewest rows in all.
 
-    ``prefixes`` has each set's ``size``, its ``prefix``, and as ``scan`` the total length of that prefix's lists.
+    ``prefixes`` has each set's ``size``, its ``prefix``, and as ``scan`` the blocks that it would meet in its lists.
     """
     sizes = prefixes.where(F.col("size") <= _LARGEST_BOUNDARY).groupBy("size")
-    length, subsets = F.size("prefix"), F.lit(1.0)
+    subsets = F.lit(1.0)
     for taken in range(join.subset_size):
         subsets = subsets * (join.slack(F.col("size")) + join.subset_size - taken) / (taken + 1)
     costs = np.zeros((_LARGEST_BOUNDARY + 1, 3))
-    for size, *of_size in sizes.agg(_ROW_COST * F.sum(subsets), _ROW_COST * F.sum(length), F.sum("scan")).collect():
+    for size, *of_size in sizes.agg(F.sum(subsets), F.sum(F.size("prefix")), F.sum("scan")).collect():
         costs[size] = of_size
     enumerating, listing, scanning = costs.T
 
@@ -236,8 +234,10 @@ def _prefixes(sets: DataFrame, census: DataFrame, join: JaccardJoin) -> DataFram
     length = (join.slack(size) + F.greatest(_hits_needed(size, join), F.lit(join.subset_size))).cast("int")
     rare = F.slice(F.array_except("shingles", "last.shingle"), 1, length)
     sets = sets.withColumn("rare", rare).withColumn("last", F.slice("last", 1, length - F.size("rare")))
-    scan = F.aggregate("last.count", 2 * F.size("rare").cast("bigint"), lambda total, count: total + count)
-    return sets.select("node", "size", F.concat("rare", "last.shingle").alias("prefix"), scan.alias("scan"))
+    prefix = F.concat("rare", "last.shingle")
+    # Any list holds a few scattered sets. Those of a long list are gathered, and met a block at a time.
+    gathered = F.aggregate("last.count", F.lit(0.0), lambda blocks, count: blocks + count / join.block_sets)
+    return sets.select("node", "size", prefix.alias("prefix"), (F.size(prefix) * _RARE / 2 + gathered).alias("scan"))
 
 
 def _hits_needed(size: Column, join: JaccardJoin) -> Column:
