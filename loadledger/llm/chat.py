@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadledger.llm.workers import prepare_workers
-from loadledger.skew import lookup
 
 _ESCAPE = "\\"
 _PIECE_TURNS = 1024
@@ -146,7 +145,7 @@ def _in_sequence(turns: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy(*keys).orderBy("turn", "role", "text")
     rows = rows.withColumns({"number": F.row_number().over(within), "state": F.lag("role").over(within)})
-    return lookup(rows, pieces, keys).select(
+    return rows.join(pieces, keys).select(
         F.col("conversation.id").alias("conv_id"),
         (F.col("turns_before") + F.col("number") - 1).alias("position"),
         F.coalesce("state", "state_before").alias("state"),
