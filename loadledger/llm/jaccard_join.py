@@ -31,6 +31,8 @@ from loadledger.llm.workers import annotate, unused_name
 from loadledger.session import Workspace, materialize
 from loadledger.skew import broadcast_if_small, lookup
 
+# A profile has this much more of a set than a similar set may lack, so that chance rarely leaves it too short.
+_PROFILE_MARGIN = 0.08
 # Shingles in at most so many sets are all ordered alike, so that only the others have to be looked up.
 _RARE = 8
 # A large set lengthens its prefix by one shingle in so many, and in return needs that many more hits in its lists.
@@ -140,7 +142,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Number the rows, and give each its set's size, a 128-bit fingerprint of it, and its lowest-hashing shingles."""
-    share = min(1.0, 0.08 + float(1 - join.threshold))
+    share = min(1.0, float(1 - join.threshold) + _PROFILE_MARGIN)
     highest = int(share * 2**64) - 2**63 - 1
 
     def profile(batch: pa.Array) -> dict:
