@@ -27,7 +27,7 @@ from loadledger.session import Workspace
 from loadledger.sources.filesystem import Folder
 
 _CODED = "doc_id BIGINT, n_tokens BIGINT, checkpoints ARRAY<BIGINT>, bits BINARY"
-_TEXT_SLICE_BYTES = 4 * 2**20
+_TEXT_SLICE_BYTES = 2 * 2**20
 
 
 def write_token_files(

@@ -94,6 +94,8 @@ def _slices(values: pa.Array, most_bytes: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(before, before[start] + most_bytes, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and Arrow's allocator would keep its peak from the executor for as long as they do.
+    pa.default_memory_pool().release_unused()
 
 
 def _zipped_package() -> bytes:
