@@ -32,7 +32,7 @@ def validate(
 ) -> DataFrame:
     """Give records the stored types of ``definition`` and say which of them must not be loaded.
 
-    The result has ``delivery``, ``source_file``, the defined columns, those in ``keep``, and ``rejection``: null for
+    The result has ``delivery``, the defined columns, ``source_file``, those in ``keep``, and ``rejection``: null for
     a good row, else its reason, its place and its raw text. A structural defect rejects a record unless it is
     tolerated; then come ``reasons``, in the given order. Leaving ``bad_number`` out, say, keeps such rows with a null
     in place of the number.
@@ -47,8 +47,8 @@ def validate(
     raw = F.coalesce(optional("raw"), F.to_json(F.struct(definition.names)))
     return _with_stored_values(records, definition, numbers).select(
         optional("delivery").cast("int").alias("delivery"),
-        optional("file_path").cast("string").alias(SOURCE_FILE),
         *named({field.name: _stored(field.name) for field in definition.fields}),
+        optional("file_path").cast("string").alias(SOURCE_FILE),
         *keep,
         _rejection(reason, optional("file_path"), optional("line_no"), raw).alias("rejection"),
     )
