@@ -10,7 +10,7 @@ import itertools
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import itemgetter, or_
 
 import pyarrow as pa
@@ -23,9 +23,10 @@ from loadledger.llm.workers import prepare_workers
 
 _ESCAPE = "\\"
 _PIECE_TURNS = 1024
-_SUMMARY = """
-    conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
-    formatted_chars BIGINT, n_violations BIGINT"""
+_SUMMARIES = """conv_id BIGINT, summary STRUCT<
+    n_turns: BIGINT, turns_sha256: STRING, loss_chars: BIGINT, loss_sha256: STRING,
+    formatted_chars: BIGINT, n_violations: BIGINT>"""
+_SUMMARIES_OR_TURNS = f"{_SUMMARIES}, position BIGINT, text ARRAY<STRING>, loss ARRAY<BOOLEAN>, violation STRING"
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,10 @@ CHATML = ChatTemplate(
 def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """For each row (``conv_id``, ``turn``, ``role``, ``text``), its segments and what the machine says of it.
 
-    The columns are ``conv_id``, ``position`` from 0, ``role``, ``segments`` (each a ``text`` and its ``loss`` flag)
-    and ``violation``: ``unknown_role``, ``bad_start``, ``bad_order``, ``bad_end`` or null. No turn is dropped; after a
-    violation the machine goes on from the role that it found, and after an unknown one any role may follow.
+    The columns are ``conv_id``, ``position`` from 0, ``is_last``, ``role``, ``segments`` (each a ``text`` and its
+    ``loss`` flag) and ``violation``: ``unknown_role``, ``bad_start``, ``bad_order``, ``bad_end`` or null. No turn is
+    dropped; after a violation the machine goes on from the role that it found, and after an unknown one any role may
+    follow.
 
     A null text or role is the empty one, and the rows without a ``conv_id`` are one conversation. Rows are taken by
     ``turn``, null last, then by role and text, and repeated rows are repeated turns. Texts of any length are kept
@@ -98,6 +100,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     return _in_sequence(turns).select(
         "conv_id",
         "position",
+        "is_last",
         "role",
         F.array(*(F.struct(text.alias("text"), flag.alias("loss")) for text, flag in segments)).alias("segments"),
         _violation(template).alias("violation"),
@@ -108,20 +111,51 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFram
     """Audit the output of ``format_turns``: parse its text again, and sum up each conversation.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256`` are
-    the code points and the digest of all that is under the loss mask, unescaped. A digest cannot be taken in parts,
-    so each conversation streams through one task, a turn at a time.
-    """
-    schema = to_arrow_schema(StructType.fromDDL(_SUMMARY))
+    the code points and the digest of all that is under the loss mask, unescaped. The rows may come in any order.
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A conversation that is found whole and in order, as ``format_turns`` leaves nearly all, is summed up where it
+    lies. Only the turns of the others are shuffled. A digest cannot be taken in parts, so each of those streams
+    through one task, a batch at a time.
+    """
+    prepare_workers(formatted.sparkSession)
+    turns = formatted.select("conv_id", "position", "is_last", "segments.text", "segments.loss", "violation")
+    partly = turns.mapInArrow(partial(_summarise_whole, template, _arrow(_SUMMARIES_OR_TURNS)), _SUMMARIES_OR_TURNS)
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    summaries = ordered.mapInArrow(partial(_summarise_rest, template, _arrow(_SUMMARIES)), _SUMMARIES)
+    return summaries.select("conv_id", "summary.*")
+
+
+def _summarise_whole(
+    template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put a summary in place of each conversation that a batch holds from start to end, and pass on other turns."""
+    for batch in batches:
+        rows = []
+        for conv_id, adjacent in itertools.groupby(batch.to_pylist(), itemgetter("conv_id")):
+            turns = list(adjacent)
+            is_whole = turns[-1]["is_last"] and all(turn["position"] == place for place, turn in enumerate(turns))
+            rows += [{"conv_id": conv_id, "summary": _summary(turns, template)}] if is_whole else turns
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _summarise_rest(
+    template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each conversation comes either as its summary or as all of its turns in order."""
+
+    def summaries() -> Iterator[dict]:
         rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        summaries = ((key, *_summary(turns, template)) for key, turns in itertools.groupby(rows, itemgetter("conv_id")))
-        for some in itertools.batched(summaries, 4096):
-            yield pa.record_batch(list(zip(*some, strict=True)), schema)
+        for conv_id, turns in itertools.groupby(rows, itemgetter("conv_id")):
+            first = next(turns)
+            summary = first["summary"] or _summary(itertools.chain([first], turns), template)
+            yield {"conv_id": conv_id, "summary": summary}
 
-    prepare_workers(formatted.sparkSession)
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.select("conv_id", "segments.text", "segments.loss", "violation").mapInArrow(summarise, _SUMMARY)
+    for some in itertools.batched(summaries(), 4096):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _arrow(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def _in_sequence(turns: DataFrame) -> DataFrame:
@@ -184,7 +218,7 @@ def _parsed_turns(text: str, template: ChatTemplate) -> Iterator[tuple[str, str]
         yield _unescaped(header[1]), _unescaped(turn[header.end() :])
 
 
-def _summary(rows: Iterable[dict], template: ChatTemplate) -> tuple:
+def _summary(rows: Iterable[dict], template: ChatTemplate) -> dict:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     turns = loss_chars = formatted_chars = violations = 0
     for row in rows:
@@ -197,4 +231,11 @@ def _summary(rows: Iterable[dict], template: ChatTemplate) -> tuple:
         loss_chars += len(trained)
         formatted_chars += len(written)
         violations += row["violation"] is not None
-    return turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars, violations
+    return {
+        "n_turns": turns,
+        "turns_sha256": turns_digest.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss_digest.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "n_violations": violations,
+    }

@@ -4,10 +4,11 @@ from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadledger.llm.chat import CHATML, format_turns, read_back
 from tests.llm.corpus import ODD_TEXTS, by_id, with_clutter
-from tests.support import frame
+from tests.support import frame, rows_of, settings
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": "narrator"}
@@ -62,6 +63,18 @@ def test_everything_reads_back_as_it_was_said(spark):
         assert [found[conv_id][name] for name in names] == [len(turns), len(trained), *digests]
 
 
+def test_reading_back_does_not_depend_on_where_the_turns_lie(spark):
+    rows = [(n, turn, ROLES["ua"[turn % 2]], f"{n} says {turn}") for n in range(30) for turn in range(n % 7 + 1)]
+    turns = format_turns(frame(spark, TURNS, rows))
+    in_place = rows_of(read_back(turns))
+    assert len(in_place) == 30
+    assert rows_of(read_back(turns.repartition(3, "position"))) == in_place
+    swapped = F.when(F.col("position") == 1, 2.5).otherwise(F.col("position"))
+    assert rows_of(read_back(turns.sortWithinPartitions("conv_id", swapped))) == in_place
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "900"}):
+        assert rows_of(read_back(turns)) == in_place
+
+
 def test_no_turns(spark):
     assert read_back(format_turns(frame(spark, TURNS, []))).count() == 0
 
