@@ -10,7 +10,7 @@ from loadledger.llm.jaccard_join import link_documents
 from loadledger.llm.mixing import plan_mix
 from loadledger.llm.personal_data import PATTERN_KINDS, find_personal_data, train_tagger
 from loadledger.llm.quality import fit_log_ratios, judge_quality
-from loadledger.llm.sharding import assign_shards
+from loadledger.llm.sharding import write_shards
 from loadledger.llm.tables import read_corpus
 from loadledger.llm.token_counts import chars_within, total_tokens, with_prefix_counts
 from loadledger.llm.token_files import read_token_bytes, write_token_files
@@ -55,14 +55,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard and slot of every document, with a checksum of its text.
+    """Write all documents into shards, and list from those files each one's shard and slot, with a checksum.
 
     ``law`` says what the shards balance. Balancing bytes fixes no place among one more shard: ``grown_shard`` is null.
     """
-    docs = read_corpus(spark, data_dir, "documents")
-    docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    written = write_shards(read_corpus(spark, data_dir, "documents"), scratch_folder(spark, "shards"), SHARDS)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    return written.select("doc_id", "size", checksum, law, "shard", "slot", grown)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,14 @@ def assign_shards(
     return slotted.withColumn("shard", F.floor(number / ranges).cast("int"))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, **options: float) -> None:
-    """Write ``assign_shards`` to a new folder, with one subfolder per shard. Its files, by name, are in slot order."""
+def write_shards(docs: DataFrame, path: str, shards: int, **options: float) -> DataFrame:
+    """Write ``assign_shards`` to a new folder, and return its rows as read from there.
+
+    Each shard that has rows is a subfolder, whose files, by name, are in slot order. An existing folder is refused.
+    """
     sharded = assign_shards(docs, shards, **options).sortWithinPartitions("shard", "slot")
     sharded.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def _sort_key(seed: int) -> Column:

@@ -61,3 +61,10 @@ def test_cuts_carry_exact_counts_even_among_extreme_and_crowded_keys(spark):
     cuts = histogram.cuts([(0, 0), (202, 0), (1100, 0), (1500, 0), (histogram.total, 0)])
     assert [cut.key for cut in cuts] == [-(2**63), 100, 500, 501, 2**63 - 1]
     assert all(cut.size == 2 * cut.rows == 2 * sum(key < cut.key for key in keys) for cut in cuts)
+
+
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *ODD_TEXTS]], ids=["no rows", "odd rows"])
+def test_written_shards_read_back_as_they_were_assigned(spark, tmp_path, texts):
+    docs, columns = with_clutter(documents(spark, texts), "shard"), ("doc_id", "text", "size", "shard", "slot")
+    written = write_shards(docs, str(tmp_path / "shards"), 5)
+    assert rows_of(written, *columns) == rows_of(assign_shards(docs, 5), *columns)
