@@ -12,6 +12,7 @@ one node, and so are twins: linked sets that differ only in shingles of their ow
 
 No step pairs up the sets of a list. Sets are gathered into bounded blocks, lists pair blocks, and one task per pair of
 blocks compares their sets exactly and reports a row per set. A group of near copies is thus spread over many tasks.
+In a very large one, those that lie close enough to its centre are known to link, and are compared only with the rest.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import named
 from loadledger.llm import ragged
 from loadledger.llm.components import smallest_reachable
+from loadledger.llm.cores import links_within_cores, mark_cores
 from loadledger.llm.shingles import lowest_connected, shingle_sets, similar_pairs
 from loadledger.llm.words import scramble
 from loadledger.llm.workers import annotate, unused_name
@@ -48,7 +50,8 @@ class JaccardJoin:
     """The first two settings say which documents link. The others change the cost, never the result.
 
     ``boundary`` fixes the size of the largest small set, which is otherwise chosen by cost. A block holds about
-    ``block_sets`` sets, or fewer if they would come to over ``block_shingles`` shingles.
+    ``block_sets`` sets, or fewer if they would come to over ``block_shingles`` shingles. A core is sought among
+    sets that gather in more than ``crowd_blocks`` blocks.
     """
 
     shingle_words: int = 5
@@ -57,6 +60,7 @@ class JaccardJoin:
     boundary: int | None = None
     block_sets: int = 1024
     block_shingles: int = 2**19
+    crowd_blocks: int = 4
 
     def __post_init__(self) -> None:
         if not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
@@ -133,9 +137,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         prefixes = workspace.keep(_prefixes(sets, census, join), "prefixes")
         boundary = choose_boundary(prefixes, join) if join.boundary is None else join.boundary
         lists = workspace.keep(_shared_lists(prefixes, boundary, join), "lists")
-        blocks = workspace.keep(_blocks(lists, join), "blocks")
-        routes = workspace.keep(_routes(blocks, _block_pairs(lists, blocks)), "routes")
-        found = workspace.keep(_verify(sets, routes, join.threshold), "found")
+        found = _find_links(sets, lists, join, workspace)
         roots = smallest_reachable(found.select("node", "root"), workspace)
         return materialize(_label(members, twins, found, roots), "jaccard-classes")
 
@@ -289,30 +291,63 @@ def _shared_lists(prefixes: DataFrame, boundary: int, join: JaccardJoin) -> Data
     return lookup(entries.drop("searches"), shared, ["signature"], "inner")
 
 
-def _blocks(lists: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Gather the nodes around the head of their longest list, and cut each such cell into blocks of bounded size."""
+def _find_links(sets: DataFrame, lists: DataFrame, join: JaccardJoin, workspace: Workspace) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it reaches, and some of its ``links``. Each link is counted once per end."""
+    cells = workspace.keep(_cut_into_parts(_cells(lists, join)), "cells")
+    is_crowded = F.col("parts") > join.crowd_blocks
+    crowds = mark_cores(sets.join(broadcast_if_small(cells.where(is_crowded)), "node"), join.threshold)
+    crowds = workspace.keep(crowds.select("node", "cell", "in_core", "weight", "copies"), "crowds")
+    parts = cells.where(~is_crowded).unionByName(_cut_into_parts(crowds.drop("copies")))
+    blocks = workspace.keep(_blocks(parts), "blocks")
+    routes = workspace.keep(_routes(blocks, _block_pairs(lists, blocks)), "routes")
+    return workspace.keep(_verify(sets, routes, join.threshold).unionByName(links_within_cores(crowds)), "found")
+
+
+def _cells(lists: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Gather the nodes around the head of most of their lists, by length. ``weight`` is a node's share of a block."""
+    heads = lists.groupBy("node", "head").agg(F.sum("length").alias("length"), F.max("size").alias("size"))
     weight = F.greatest(F.max("size") / join.block_shingles, F.lit(1 / join.block_sets))
-    nodes = lists.groupBy("node").agg(F.max(F.struct("length", "head"))["head"].alias("cell"), weight.alias("weight"))
-    cells = nodes.groupBy("cell").agg(F.ceil(F.sum(F.col("weight").cast("decimal(20,9)"))).alias("parts"))
-    block = F.xxhash64("cell", F.pmod(F.xxhash64("node"), F.col("parts").cast("bigint")))
-    return lookup(nodes, cells, ["cell"]).select("node", block.alias("block"))
+    nodes = heads.groupBy("node").agg(F.max(F.struct("length", "head"))["head"].alias("cell"), weight.alias("weight"))
+    return nodes.withColumn("in_core", F.lit(False))
+
+
+def _cut_into_parts(nodes: DataFrame) -> DataFrame:
+    """Deal out the nodes of each cell to ``parts`` of a block's size, with those of its core counted apart."""
+    keys = ["cell", "in_core"]
+    parts = F.ceil(F.sum(F.col("weight").cast("decimal(20,9)"))).cast("bigint")
+    counted = lookup(nodes, nodes.groupBy(*keys).agg(parts.alias("parts")), keys)
+    return counted.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+
+
+def _blocks(parts: DataFrame) -> DataFrame:
+    """Name each node's ``block``, and its ``core`` if it is in one."""
+    core = F.when(F.col("in_core"), F.xxhash64("cell"))
+    return parts.select("node", F.xxhash64("cell", "in_core", "part").alias("block"), core.alias("core"))
 
 
 def _block_pairs(lists: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Scan the lists block by block, and keep the pairs of blocks that meet often enough to hold a similar pair."""
-    entries = lists.join(broadcast_if_small(blocks), "node")
+    """Scan the lists block by block, and keep the pairs of blocks that meet often enough to hold a similar pair.
+
+    A core is scanned as if it were one block, so its own blocks never meet, and what meets it is paired with them all.
+    """
+    entries = lists.join(broadcast_if_small(blocks.select("node", F.coalesce("core", "block").alias("block"))), "node")
     entries = entries.groupBy("signature", "block").agg(F.min("needed").alias("needed"))
     left, right = (entries.toDF("signature", side, f"{side}_needs") for side in ("left", "right"))
     met = left.join(right, "signature")
     enough = F.count("*") >= F.min(F.least("left_needs", "right_needs"))
     pairs = met.where(F.col("left") < F.col("right")).groupBy("left", "right").agg(enough.alias("enough"))
-    return pairs.where("enough").drop("enough")
+    pairs = pairs.where("enough").drop("enough")
+    of_cores = broadcast_if_small(blocks.where(F.isnotnull("core")).select("core", "block").distinct())
+    for side in ("left", "right"):
+        pairs = pairs.join(of_cores.toDF(side, "block"), side, "left")
+        pairs = pairs.withColumn(side, F.coalesce("block", side)).drop("block")
+    return pairs
 
 
 def _routes(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Send each node to the comparison within its block, and to each pair that its block is in."""
+    """Send each node to each pair that its block is in and, outside a core, to the comparison within its block."""
     sides = pairs.select(F.explode(F.array("left", "right")).alias("block"), "left", "right")
-    within = blocks.withColumns({"left": F.col("block"), "right": F.col("block")})
+    within = blocks.where(F.isnull("core")).withColumns({"left": F.col("block"), "right": F.col("block")})
     routes = within.unionByName(blocks.join(sides, "block"))
     return routes.select("node", "left", "right", (F.col("block") == F.col("left")).alias("is_left"))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.llm.components import smallest_reachable
+from loadledger.llm.cores import mark_cores
 from loadledger.llm.jaccard_join import JaccardJoin, choose_boundary, drop_near_duplicates, link_documents
 from loadledger.session import Workspace
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
@@ -84,6 +85,45 @@ def test_many_pages_of_one_template_are_not_compared_with_each_other(spark):
     assert rows_of(found, "component_id", "n_links") == {(0, 19_999): 20_000}
 
 
+def edited_copies(chance, words, count, edits):
+    for _ in range(count):
+        copy = list(words)
+        for place in chance.sample(range(len(words)), edits):
+            copy[place] = f"edit{chance.randrange(50)}"
+        yield " ".join(copy)
+
+
+def test_a_crowd_of_different_near_copies_is_compared_only_with_its_outliers(spark, monkeypatch):
+    chance, routed, keep = random.Random(4), [], Workspace.keep
+    words = [f"w{number}" for number in range(300)]
+    crowd = list(edited_copies(chance, words, 600, 3))
+    texts = [*crowd, *crowd[:9], *edited_copies(chance, words, 4, 5), *edited_copies(chance, words, 2, 9)]
+
+    def keep_and_count_routes(workspace, rows, name):
+        kept = keep(workspace, rows, name)
+        routed.extend([kept.count()] if name == "routes" else [])
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", keep_and_count_routes)
+    join = JaccardJoin(block_sets=16)
+    assert set(rows_of(link_documents(documents(spark, texts), join))) == brute_force(texts, join)
+    assert routed[0] < 2 * len(texts)
+
+
+def test_a_core_ends_exactly_where_two_of_its_sets_could_fail_to_link(spark):
+    # What each set lacks of a centre of 90 shingles, and what it has besides.
+    inside, outside = [(0, 0), (5, 5), (9, 0), (0, 11)], [(5, 6), (10, 0), (0, 12)]
+    rows = [
+        (1, min(part, 1), 2, lacks, adds, 90 - lacks + adds, list(range(lacks, 90 + adds)))
+        for part, (lacks, adds) in enumerate(inside + outside)
+    ]
+    without_centre = (2, 1, 2, 1, 1, 90, list(range(1, 91)))
+    schema = "cell BIGINT, part BIGINT, parts BIGINT, lacks INT, adds INT, size BIGINT, shingles ARRAY<BIGINT>"
+    marked = mark_cores(frame(spark, schema, [*rows, without_centre]), Fraction(4, 5))
+    expected = {(*change, change in inside): 1 for change in (*inside, *outside, (1, 1))}
+    assert rows_of(marked, "lacks", "adds", "in_core") == expected
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
