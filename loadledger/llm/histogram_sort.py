@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 _PROBES = 4096
 _FEWEST_PROBES = 4
 
+_WIDE_INTEGER = "decimal(38,0)"
+
 
 class Cut(NamedTuple):
     """A boundary: the keys below ``key`` have so many ``rows``, of this total ``size``."""
@@ -33,13 +35,14 @@ class _Gap:
 
     start: Cut
     last: int
+    rows: int
     size: int
 
 
 class Histogram:
     """What is known of the distribution of ``size`` over ``key``, two non-null integer columns of ``rows``.
 
-    ``rows`` is scanned once per pass, so it should be a narrow written table.
+    The key may be a ``finer_key``. ``rows`` is scanned once per pass, so it should be a narrow written table.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -64,6 +67,11 @@ class Histogram:
             self._gaps = self._count(sorted(probes))
         return [self._nearest(size) for size, _ in wanted]
 
+    def ties(self, wanted: Sequence[tuple[float, float]]) -> list[int]:
+        """After ``cuts``: the keys of several rows that keep a cut from its tolerance, so one per cut at most."""
+        missed = (self._gap_at(size) for size, tolerance in wanted if self._gaps and self._misses(size, tolerance))
+        return sorted({gap.last for gap in missed if gap.rows > 1})
+
     def _around(self, size: float) -> range:
         """The place of the gap in which ``size`` is reached, and of the next if there is one."""
         place = max(0, bisect_right(self._gaps, size, key=lambda gap: gap.start.size) - 1)
@@ -77,14 +85,17 @@ class Histogram:
 
     def _is_open(self, size: float, tolerance: float) -> bool:
         gap = self._gap_at(size)
-        return gap.start.key < gap.last and abs(self._nearest(size).size - size) > tolerance
+        return gap.start.key < gap.last and self._misses(size, tolerance)
+
+    def _misses(self, size: float, tolerance: float) -> bool:
+        return abs(self._nearest(size).size - size) > tolerance
 
     def _count(self, probes: Sequence[int]) -> list[_Gap]:
         buckets = self._rows.groupBy(range_number(F.col("key"), probes).alias("bucket"))
         gaps, rows_below, size_below = [], 0, 0
         counted = buckets.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size")).collect()
         for _, first, last, rows, size in sorted(counted):
-            gaps.append(_Gap(Cut(first, rows_below, size_below), last, size))
+            gaps.append(_Gap(Cut(int(first), rows_below, size_below), int(last), rows, size))
             rows_below, size_below = rows_below + rows, size_below + size
         return gaps
 
@@ -100,6 +111,12 @@ def range_number(key: Column, boundaries: Sequence[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def finer_key(key: Column, tiebreak: Column, bits: int) -> Column:
+    """A key that orders rows as ``key`` does, and its ties by a hash of ``tiebreak``. Up to 60 bits can be added."""
+    return key.cast(_WIDE_INTEGER) * 2**bits + F.xxhash64(tiebreak).bitwiseAND(2**bits - 1)
+
+
 def constants(numbers: Sequence[int]) -> Column:
     """An array that is a single literal in the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+    kind = "bigint" if all(-(2**63) <= number < 2**63 for number in numbers) else _WIDE_INTEGER
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>")

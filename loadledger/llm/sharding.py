@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.llm.histogram_sort import Cut, Histogram, constants, range_number
-from loadledger.session import Workspace
+from loadledger.llm.histogram_sort import Cut, Histogram, constants, finer_key, range_number
+from loadledger.llm.workers import unused_name
+from loadledger.session import Workspace, materialize
 
 ROW_OVERHEAD_BYTES = 8
 
@@ -25,26 +26,30 @@ def assign_shards(
     ideal place, or else at the nearer end of the document that lies there. A shard over ``task_bytes`` is sorted as
     several ranges, so no task has to take a whole shard.
 
-    Rows with the same id, null included, and the same text get adjacent slots of one shard. With few or very long
-    documents some shards stay empty, and an empty table stays empty. Other columns are kept unless a new one has
-    their name. ``docs`` is read twice and must not change in between.
+    Rows with the same id, null included, and the same text follow one another, and a boundary can lie among them too.
+    With few or very long documents some shards stay empty, and an empty table stays empty. Other columns are kept
+    unless a new one has their name. ``docs`` is read more than once and must not change in between.
     """
     if shards < 1:
         raise ValueError(f"shards is {shards}; expected at least 1")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES
     keyed = docs.withColumns({"size": size, "sort_key": _sort_key(seed)})
+    key, repeat = F.col("sort_key"), unused_name()
     with Workspace(docs.sparkSession) as workspace:
-        histogram = Histogram(workspace.keep(keyed.select(F.col("sort_key").alias("key"), "size"), "keys"))
+        histogram = Histogram(workspace.keep(keyed.select(key.alias("key"), "size"), "keys"))
         shard_bytes = histogram.total / shards
         ranges = max(1, math.ceil(shard_bytes / task_bytes))
         step = shard_bytes / ranges
         # Only the boundaries between shards have to be precise.
         wanted = [(n * step, step / 4 if n % ranges else tolerance * shard_bytes) for n in range(1, shards * ranges)]
         cuts = histogram.cuts(wanted)
+        if ties := histogram.ties(wanted):
+            keyed, key = _number_repeats(keyed, ties, repeat), finer_key(key, F.col(repeat), _COPY_BITS)
+            cuts = Histogram(workspace.keep(keyed.select(key.alias("key"), "size"), "finer-keys")).cuts(wanted)
 
     # Until the last step, "shard" holds the number of the range.
     number = F.col("shard")
-    ranged = keyed.withColumn("shard", range_number(F.col("sort_key"), [cut.key for cut in cuts]))
+    ranged = keyed.withColumn("shard", range_number(key, [cut.key for cut in cuts])).drop(repeat)
     rows_before = constants([cut.rows for cut in (Cut(0, 0, 0), *cuts)])
     first_slot = F.get(rows_before, number) - F.get(rows_before, number - number % ranges)
     place = F.row_number().over(Window.partitionBy("shard").orderBy("sort_key", "doc_id")) - 1
@@ -62,6 +67,13 @@ def write_shards(docs: DataFrame, path: str, shards: int, **options: float) -> D
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def _number_repeats(keyed: DataFrame, ties: list[int], name: str) -> DataFrame:
+    """Tell the rows of these sort keys apart by a number. They are written, so that every later read agrees on it."""
+    is_tied = F.col("sort_key").isin(ties)
+    numbered = materialize(keyed.where(is_tied).withColumn(name, F.monotonically_increasing_id()), "repeats")
+    return keyed.where(~is_tied).withColumn(name, F.lit(0)).union(numbered)
+
+
 def _sort_key(seed: int) -> Column:
     of_text = F.shiftleft(F.shiftright(F.xxhash64(F.lit(seed), "text"), _COPY_BITS), _COPY_BITS)
     return of_text.bitwiseOR(F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(2**_COPY_BITS - 1))

@@ -3,8 +3,9 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from loadledger.llm.histogram_sort import Histogram
+from loadledger.llm.histogram_sort import Histogram, finer_key
 from loadledger.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clutter
 from tests.support import frame, plan_of, rows_of
@@ -55,6 +56,30 @@ def test_few_repeated_and_unnamed_rows_beside_a_very_long_one(spark):
     assert assign_shards(documents(spark, []), 24).count() == 0
 
 
+@pytest.mark.parametrize("hot_id", [None, 0])
+def test_a_third_of_all_rows_with_one_id_and_one_text_is_split_among_shards(spark, texts, hot_id):
+    rows = [(hot_id if text == texts[-1] else number, text, number) for number, text in enumerate(texts)]
+    docs = with_clutter(frame(spark, "doc_id BIGINT, text STRING, number INT", rows)).repartition(3)
+    sharded = assign_shards(docs, 7, task_bytes=20_000)
+    assert sharded.columns == [*docs.columns, "size", "sort_key", "shard", "slot"]
+    found, slots, sizes = by_id(sharded, "number"), defaultdict(list), Counter()
+    for row in found.values():
+        slots[row["shard"]].append(row["slot"])
+        sizes[row["shard"]] += row["size"]
+    assert len(found) == len(rows) and all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
+    assert sizes == pytest.approx(dict.fromkeys(range(7), sizes.total() / 7), rel=0.005)
+
+
+def test_a_finer_key_keeps_the_order_of_extreme_keys_and_cuts_among_ties(spark):
+    keys = [-(2**63)] * 50 + [2**63 - 1] * 50
+    rows = frame(spark, "number INT, key BIGINT", enumerate(keys)).withColumn("size", F.lit(1))
+    wanted, coarse = [(20, 0), (70, 0)], Histogram(rows)
+    coarse.cuts(wanted)
+    assert coarse.ties(wanted) == [keys[0], keys[-1]]
+    cuts = Histogram(rows.withColumn("key", finer_key(F.col("key"), F.col("number"), 60))).cuts(wanted)
+    assert [(cut.key >> 60, cut.rows) for cut in cuts] == [(keys[0], 20), (keys[-1], 70)]
+
+
 def test_cuts_carry_exact_counts_even_among_extreme_and_crowded_keys(spark):
     keys = [-(2**63), *range(1000), *[500] * 300, 2**63 - 1]
     histogram = Histogram(frame(spark, "key BIGINT, size BIGINT", [(key, 2) for key in keys]))
