@@ -12,6 +12,7 @@ A token folder holds
 import json
 import math
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadledger.llm import ragged
-from loadledger.llm.histogram_sort import Histogram, constants, range_number
+from loadledger.llm.histogram_sort import Histogram, constants, finer_key, range_number
 from loadledger.llm.huffman import Coded, HuffmanCode, code_lengths
 from loadledger.llm.tokenizing import Encoder, load_tokenizer, read_tokenizer
 from loadledger.llm.workers import prepare_workers, sliced
 from loadledger.session import Workspace
 from loadledger.sources.filesystem import Folder
 
-_CODED = "doc_id BIGINT, n_tokens BIGINT, checkpoints ARRAY<BIGINT>, bits BINARY"
+_CODED = "checkpoints ARRAY<BIGINT>, bits BINARY"
+_STORED = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, {_CODED}"
 _TEXT_SLICE_BYTES = 2 * 2**20
+# The bits of the sort key that order the rows of one id, and those that let a file end among equal rows.
+_CONTENT_BITS, _REPEAT_BITS = 40, 20
 
 
 def write_token_files(
@@ -45,8 +49,9 @@ def write_token_files(
     coded bytes are shuffled, into files of about ``file_ids`` ids.
 
     A null or empty text is just the end id. Every row is written: those with the same ``doc_id`` follow one another,
-    in the order of their bits, and those without one come last. An empty table gives a folder without documents.
-    Columns other than ``doc_id`` and ``text`` are ignored. An existing token folder is refused, never replaced.
+    by a hash of their ids and over as many files as they fill, and those without one come last. An empty table gives
+    a folder without documents. Columns other than ``doc_id`` and ``text`` are ignored. An existing token folder is
+    refused, never replaced.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -56,7 +61,7 @@ def write_token_files(
     n_ids = max(end_id, *load_tokenizer(definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1)
     with Workspace(spark) as workspace:
-        plain = workspace.keep(_tokenize(docs, definition, end_id, id_type), "ids")
+        plain = workspace.keep(_tokenize(docs, definition, end_id, id_type).withColumn("key", _sort_key()), "ids")
         lengths = code_lengths(_count_ids(plain, n_ids, id_type), max_bits)
         coded = _encode(plain, id_type, lengths, block_ids)
         _in_order(coded, plain, file_ids).write.parquet(folder.path("documents"))
@@ -86,6 +91,11 @@ def _tokenize(docs: DataFrame, definition: bytes, end_id: int, id_type: np.dtype
     return texts.mapInArrow(tokenize, "doc_id BIGINT, n_tokens BIGINT, ids BINARY")
 
 
+def _sort_key() -> Column:
+    nulls_last = F.coalesce("doc_id", F.lit(Decimal(2**63)))
+    return finer_key(finer_key(nulls_last, F.col("ids"), _CONTENT_BITS), F.monotonically_increasing_id(), _REPEAT_BITS)
+
+
 def _count_ids(plain: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
@@ -110,13 +120,13 @@ def _encode(plain: DataFrame, id_type: np.dtype, lengths: np.ndarray, block_ids:
             bits = ragged.to_binary(coded.content, coded.offsets)
             yield batch.drop_columns("ids").append_column("checkpoints", checkpoints).append_column("bits", bits)
 
-    return plain.mapInArrow(encode, _CODED)
+    return plain.mapInArrow(encode, f"{plain.drop('ids').schema.toDDL()}, {_CODED}")
 
 
 def _in_order(coded: DataFrame, plain: DataFrame, file_ids: int) -> DataFrame:
     """Sort by id and add ``start``. The cuts between files come with the exact number of ids below them."""
-    key = F.coalesce("doc_id", F.lit(2**63 - 1))
-    histogram = Histogram(plain.select(key.alias("key"), F.col("n_tokens").alias("size")))
+    key = F.col("key")
+    histogram = Histogram(plain.select(key, F.col("n_tokens").alias("size")))
     files = max(1, math.ceil(histogram.total / file_ids))
     step = histogram.total / files
     cuts = histogram.cuts([(number * step, step / 4) for number in range(1, files)])
@@ -126,7 +136,7 @@ def _in_order(coded: DataFrame, plain: DataFrame, file_ids: int) -> DataFrame:
 
 
 def _ids_before_in_file() -> Column:
-    in_file = Window.partitionBy("file").orderBy(F.col("doc_id").asc_nulls_last(), "bits", "n_tokens")
+    in_file = Window.partitionBy("file").orderBy("key", "bits", "n_tokens")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("n_tokens").over(so_far) - F.col("n_tokens")
 
@@ -147,5 +157,5 @@ def _decode(
             ids = column_of(code.decode(coded, offsets), offsets)
             yield batch.select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
-    rows = spark.read.schema(f"start BIGINT, {_CODED}").parquet(folder.path("documents"))
+    rows = spark.read.schema(_STORED).parquet(folder.path("documents"))
     return rows.mapInArrow(decode, f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {column_type}")

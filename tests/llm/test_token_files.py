@@ -91,6 +91,21 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path, ids_of):
         write_token_files(docs, str(tmp_path), OUTPUT_TOKENIZER)
 
 
+def test_rows_of_one_id_or_of_none_fill_many_files_in_the_same_order_every_time(spark, tmp_path, ids_of):
+    chance = random.Random(3)
+    rows = [*[(7, "a hot text " * 5)] * 300, (2**63 - 1, "last id"), *((None, prose(chance, 9)) for _ in range(300))]
+    docs, streams = frame(spark, "doc_id BIGINT, text STRING", rows), []
+    for partitions in (1, 3):
+        folder = tmp_path / str(partitions)
+        write_token_files(docs.repartition(partitions), str(folder), OUTPUT_TOKENIZER, file_ids=1000)
+        sizes = [sum(pq.read_table(file)["n_tokens"].to_pylist()) for file in folder.glob("documents/*.parquet")]
+        assert max(sizes) <= 1500
+        streams.append(read_token_files(spark, str(folder)).toArrow().sort_by("start").to_pydict())
+    assert streams[0] == streams[1] and streams[0]["doc_id"] == [doc_id for doc_id, _ in rows]
+    assert sorted(streams[0]["ids"]) == sorted(ids_of(text) for _, text in rows)
+    assert streams[0]["start"] == [0, *itertools.accumulate(streams[0]["n_tokens"][:-1])]
+
+
 def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), OUTPUT_TOKENIZER)
     assert read_token_files(spark, str(tmp_path)).count() == 0
