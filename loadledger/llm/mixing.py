@@ -32,9 +32,9 @@ def plan_mix(docs: DataFrame, weights: Weights, max_copies: int = 3, seed: int =
     other sources by weight. Each source's taken words miss its target by at most half of one of its documents. The
     outcome depends on ``seed``, but not on the order or the partitioning of the rows.
 
-    Null is a source like any other. A null or empty text has size 0 and is not taken. Rows with the same source and
-    ``doc_id`` (or, without an id, the same text) are drawn together and get equal copies. An empty table gives an
-    empty one. Other columns are ignored.
+    Null is a source like any other. A null or empty text has size 0 and is not taken. Rows with the same source,
+    ``doc_id`` and text are drawn as one document and get equal copies; those that only share an id, or lack one, are
+    drawn one by one. An empty table gives an empty one. Other columns are ignored.
     """
     return _plan(docs, weights, max_copies, seed, fan_in).drop("ticket")
 
@@ -127,7 +127,7 @@ def _duel(state: Column, challenger: Column) -> Column:
 
 
 def _ticket(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
 def _weight(weights: Weights) -> Column:

@@ -53,6 +53,11 @@ def test_long_and_short_documents_have_the_same_chance(spark):
         assert share == pytest.approx({"0": 0.3, "1": 1.7}[source], abs=0.025)
 
 
+def test_different_texts_under_one_id_are_drawn_one_by_one(spark):
+    docs = frame(spark, DOCS, [(0, source, f"text {number}") for source in "ab" for number in range(100)])
+    assert rows_of(mix_sources(docs, (3, 17)), "source") == {("a",): 30, ("b",): 170}
+
+
 def test_the_mix_repeats_rows_unchanged(spark):
     rows = [(1, "a", "x"), (1, "a", "x"), (1, "a", None), (None, None, "y"), (2, "b", "z " * 10**6), (3, "a", "")]
     docs = with_clutter(frame(spark, DOCS, rows), "copies", "ticket", "size")
