@@ -88,7 +88,11 @@ def link_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Keep one row, unchanged, of each component of ``link_documents``: one with the smallest ``doc_id``."""
+    """Keep one row, unchanged, of each component of ``link_documents``: one with the smallest ``doc_id``.
+
+    A null id ranks last, equal ids go by a hash of their texts, and of rows equal in both one stays. Null and wordless
+    texts are copies of nothing, so they all stay. An empty table stays empty, and all columns are kept.
+    """
     linked = _classes(docs, join).where(F.col("n_links") > 0)
     is_keeper = F.col("keeper") == _rank()
     verdicts = linked.groupBy("doc_id", "text_hash").agg(F.max(is_keeper).alias("stays"), F.count("*").alias("rows"))

@@ -44,5 +44,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == rows_of(docs)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", {1: 2, 2: 2, 3: 1, None: 2}),
+        ("jaccard_join", {1: 1, 2: 2, 3: 1, 4: 1, 5: 2, None: 2}),
+        ("decontamination", {1: 2, 2: 1, 3: 1, 4: 1, 5: 2, None: 3}),
+        ("source_mixing", {1: 6, 2: 6, 3: 1, None: 6}),
+        ("token_output", {1: 2, 2: 2, 3: 1, 4: 1, 5: 2, None: 3}),
+    ],
+)
+def test_each_stage_by_itself_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, kept):
+    chance = random.Random(2)
+    twice, first, quoted, unnamed, long = (prose(chance, words) for words in (40, 40, 40, 40, 200_000))
+    rows = [(1, twice, "a"), (1, twice, "a"), (2, first, None), (2, quoted, None), (3, long, "b"), (4, "", "a")]
+    rows += [(5, None, "a"), (5, None, "a"), (None, twice, "a"), (None, unnamed, None), (None, None, None)]
+    clashing = "kept score trusted node size copies text_hash ticket target longest key start ids bits".split()
+    docs = with_clutter(frame(spark, "doc_id BIGINT, text STRING, source STRING", rows), *clashing)
+    folder = write_corpus(spark, tmp_path, labels=[(None, 1, 0), (1, None, None)], benchmark=[(None, quoted)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert rows_of(result, "doc_id") == {(doc_id,): count for doc_id, count in kept.items()}
+    assert name == "token_output" or set(rows_of(result)) <= set(rows_of(docs))
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).count() == 0
