@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and
 ``benchmark``. Its result is written to shared scratch space as Parquet and read again as the next stage's ``docs``,
 so a lost executor never costs more than part of one stage. All stages but the last return rows of ``docs`` as they
-are, with whatever columns they have, and every stage turns an empty table into an empty one.
+are, with whatever columns they have. Every stage reads texts of any length whole, and turns an empty table into an
+empty one.
 """
 
 from argparse import ArgumentParser
@@ -20,27 +21,42 @@ from loadledger.session import Workspace, build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, null included, that repeat themselves, or that are unlike trusted ones."""
+    """Drop documents that are too short, that repeat themselves, or that are unlike trusted ones.
+
+    A null or empty text is too short. The verdict depends on the text alone, so repeated rows stay or go together.
+    """
     return keep_good_documents(docs, trusted_log_ratios(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies. Those without words are copies of nothing."""
+    """Keep the document with the smallest id, null last, of each group of exact or near copies.
+
+    Repeated rows are copies, and equal ids go by a hash of the text. Null and wordless texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the benchmark. Those without words quote nothing."""
+    """Drop documents that quote the benchmark.
+
+    Null and wordless texts quote nothing. The verdict depends on the text alone, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the words. Repeats keep their ``doc_id``."""
+    """Drop or repeat documents until each source has its share of the words. Repeats keep their ``doc_id``.
+
+    Null is a source too. Null and wordless texts go, and rows equal in source, id and text get equal copies.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row, repeats included, as coded token ids, and return the index that is read back from the files."""
+    """Write every row, repeats included, as coded token ids, and return the index that is read back from the files.
+
+    A null or empty text is just the end id. Rows of one id follow one another, and those without one come last.
+    """
     return write_and_index_tokens(docs, output)
 
 
