@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line of every expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, generated code is compiled anew for each, and every stream has its own session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
