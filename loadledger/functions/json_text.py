@@ -22,14 +22,17 @@ from loadledger.functions.columns import bind, first_label
 from loadledger.functions.numbers import PLAIN_NUMBERS
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Java runs a greedy repeat of a class in a tight loop, but not a possessive one, and it makes a table of a class only
+# if that has no ranges. Whatever the repeats here give back fails at once, so they stay linear.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_STRING_BODY = r'(?:[^"\\]+|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _KEY = rf'"{_STRING_BODY}"{_SPACE}:'
 # Everything up to the next string or number value, and then that value.
-_NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?={_SPACE}[,\]}}]))'
+_NEXT_VALUE = rf'\G((?:[^"0-9-]+|{_KEY})*+)(?:"({_STRING_BODY})"|({_NUMBER})(?={_SPACE}[,\]}}]))'
 _KEY_OR_TAGGED_VALUE = rf'({_KEY})|(")~({_STRING_BODY}")|"([^"~]++)~"'
 # A string without escapes, or a number, boolean or null.
-_PLAIN_VALUE = rf'(?:"([^"\\\x00-\x1f]*+)"|({_NUMBER}|true|false|null))'
+_PLAIN_VALUE = rf'(?:"([^"\\{_CONTROLS}]*)"|({_NUMBER}|true|false|null))'
 # A bracket, or all that lies between two of them.
 _BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_BODY}")++'
 _MOST_NAMES_IN_A_PATTERN = 100
@@ -86,7 +89,7 @@ def parse_record(text: Column, names: Sequence[str]) -> Column:
     if len(names) > _MOST_NAMES_IN_A_PATTERN:
         return parsed
     members = f"{_SPACE},{_SPACE}".join(f"{re.escape(json.dumps(name))}:{_SPACE}{_PLAIN_VALUE}" for name in names)
-    usual_or_any = rf"\A(?:(\{{){_SPACE}{members}{_SPACE}\}}\z|(?s:.*+))"
+    usual_or_any = rf"\A(?:(\{{){_SPACE}{members}{_SPACE}\}}\z|(?s:.*))"
     brace_and_values = "$1" + "".join(f"\n${2 * number + 1}~${2 * number}" for number in range(1, len(names) + 1))
 
     def record(parts: Column) -> Column:

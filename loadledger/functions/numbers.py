@@ -73,7 +73,7 @@ class NumberSyntax:
 
 
 # Numbers as programs write them: no padding, an optional sign, point and exponent.
-PLAIN_NUMBERS = NumberSyntax("[+-]?[0-9]+", r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)", exponents=True)
+PLAIN_NUMBERS = NumberSyntax("[+-]?[0-9]+", r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)", exponents=True)
 
 # Numbers as the sales systems write them: padded with spaces, at most 18 digits before the point.
 SALES_NUMBERS = NumberSyntax(" *[+-]?[0-9]{1,18} *", r" *[+-]?[0-9]{1,18}(?:\.[0-9]+)? *")
