@@ -1,5 +1,8 @@
 """Load test data by its schema code: from files into a history table, or from files to files."""
 
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,9 @@ from loadledger.operators.mapping import apply_mapping, mapping_from_schema
 from loadledger.operators.metrics import BYTES_READ, RECORDS_READ
 from loadledger.operators.validation import validate
 from loadledger.schemas import TableDefinition, is_schema_code, schema_from_json
+from loadledger.session import Workspace
 from loadledger.sources.files import read_back, spread_scan, write_files
+from loadledger.sources.filesystem import FOLDERS_AT_ONCE, Folder, WorkFolder
 from loadledger.sources.landing import Landing, LandingFolder, LandingTable, locate
 from loadledger.sources.records import csv_by_position, json_documents, json_line_values, json_lines
 from loadledger.tally import Tally
@@ -20,6 +25,8 @@ from loadledger.workload import LoadTest
 
 RUNS_FOLDER = "job_runs"
 
+_VALUES_PER_COPIED_FILE = 2**22
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -64,10 +71,41 @@ def copy_csv(
 
 def copy_text_files(files: Landing, file_format: str, definition: TableDefinition, folder: str) -> Ingested:
     """Add the records of CSV or JSON-lines files to ``folder``, typed, in the same format."""
-    records = csv_by_position(files, definition.names) if file_format == "csv" else json_line_values(files, definition)
+    records = _records_to_copy(files, file_format, definition)
     return replace(_copy(records, definition, folder, file_format), opened=(files,))
 
 
+def copy_to_folders(
+    files: Landing,
+    file_format: str,
+    definition: TableDefinition,
+    root: str,
+    deliveries: Mapping[str, Sequence[int]],
+    on_done: Callable[[str, list[int]], None],
+) -> None:
+    """Like ``copy_text_files``, but one write serves many folders under ``root``, each with its own ``deliveries``.
+
+    A delivery is parsed once, and is copied as often as it is named. Once a folder has its files, ``on_done`` gets its
+    name and the number of rows of each of its copies.
+    """
+    records = _records_to_copy(files, file_format, definition, keep=["delivery"])
+    spark, names = records.sparkSession, list(deliveries)
+    with Workspace(spark) as workspace, WorkFolder(spark, root) as work, ThreadPoolExecutor(FOLDERS_AT_ONCE) as pool:
+        rows = workspace.keep(_typed(records, definition, file_format, keep=["delivery"]), "rows")
+        counts = Counter(dict(rows.groupBy("delivery").count().collect()))
+        copies = _copies(rows, counts, deliveries.values(), workspace)
+        write_files(copies, work.root, file_format, folder_keys=["_folder"])
+
+        def hand_over(number: int, name: str) -> None:
+            folder, part = Folder(spark, f"{root}/{name}"), f"_folder={number}"
+            folder.make()
+            for file in work.children(part):
+                work.move(f"{part}/{file}", folder, file)
+            on_done(name, [counts[delivery] for delivery in deliveries[name]])
+
+        list(pool.map(hand_over, range(len(names)), names))
+
+
 def read_text_files(files: Landing, file_format: str, definition: TableDefinition) -> DataFrame:
     """The records of CSV or JSON-lines files, typed and checked."""
     records = csv_by_position(files, definition.names) if file_format == "csv" else json_lines(files, definition)
@@ -115,9 +153,43 @@ def _parquet_records(spark: SparkSession, test: LoadTest) -> DataFrame:
     return LandingFolder(spark, test.folder).parquet_rows(test.definition.source_schema.add("delivery", "integer"))
 
 
-def _copy(records: DataFrame, definition: TableDefinition, folder: str, file_format: str) -> Ingested:
+def _records_to_copy(
+    files: Landing, file_format: str, definition: TableDefinition, keep: Sequence[str] = ()
+) -> DataFrame:
+    if file_format == "csv":
+        return csv_by_position(files, definition.names)
+    return json_line_values(files, definition, keep)
+
+
+def _copies(
+    rows: DataFrame, counts: Mapping[int, int], folders: Iterable[Sequence[int]], workspace: Workspace
+) -> DataFrame:
+    """Stored rows, once for each time that a numbered ``_folder`` names their delivery, dealt out by output file.
+
+    The number of tasks is given, because Spark would go by bytes and leave thousands of small files to a single task.
+    """
+    spark, width, copies, all_files = rows.sparkSession, len(rows.columns), [], 0.0
+    for number, deliveries in enumerate(folders):
+        files = sum(counts[delivery] for delivery in deliveries) * width / _VALUES_PER_COPIED_FILE
+        copies += [{"_folder": number, "_files": int(files) + 1, "delivery": delivery} for delivery in deliveries]
+        all_files += files
+    wanted = workspace.keep_records(copies, "_folder INT, _files BIGINT, delivery INT", "copies")
+    tasks = spark.sparkContext.defaultParallelism + int(all_files)
+    return (
+        rows.withColumn("_row", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(F.broadcast(wanted), "delivery")
+        .repartition(tasks, "_folder", F.pmod("_row", "_files"))
+        .drop("delivery", "_row", "_files")
+    )
+
+
+def _typed(records: DataFrame, definition: TableDefinition, file_format: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every record gives one row; a value that cannot be read as its column's type turns null."""
-    schema, tally = definition.source_schema, Tally({"rows": F.count("*")})
     numbers = JSON_NUMBERS if file_format == "json" else PLAIN_NUMBERS
-    write_files(tally.watch(apply_mapping(records, mapping_from_schema(schema), numbers=numbers)), folder, file_format)
+    return apply_mapping(records, mapping_from_schema(definition.source_schema), numbers=numbers, keep=keep)
+
+
+def _copy(records: DataFrame, definition: TableDefinition, folder: str, file_format: str) -> Ingested:
+    schema, tally = definition.source_schema, Tally({"rows": F.count("*")})
+    write_files(tally.watch(_typed(records, definition, file_format)), folder, file_format)
     return Ingested(tally.results()["rows"], read_back(records.sparkSession, folder, file_format, schema))

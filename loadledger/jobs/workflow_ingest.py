@@ -1,30 +1,32 @@
 """Ingest landed data as workflow runs define it: folder, format, columns, key, length limit and target.
 
-Which runs can be executed is worked out for all at once. Each destination is then a table or a folder with columns
-and commits of its own, so it gets Spark jobs of its own, and several destinations are loaded side by side.
+Which runs can be executed is worked out for all at once. Runs of the same route, format and columns then share their
+Spark jobs, however many destinations they have. Each destination stays a table or a folder with commits of its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import batched, chain, groupby
 from operator import attrgetter
+from os.path import commonprefix
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadledger.jobs.ingest import RUNS_FOLDER, copy_text_files, read_text_files
-from loadledger.operators.definitions import NO_DATA, plan_ingests
+from loadledger.jobs.ingest import RUNS_FOLDER, copy_to_folders, read_text_files
+from loadledger.operators.definitions import NO_DATA, files_by_input_folder, plan_ingests
 from loadledger.schemas import TableDefinition
 from loadledger.session import Workspace
 from loadledger.skew import lookup
 from loadledger.sources.landing import Landing
-from loadledger.sources.tables import literal_rows
-from loadledger.warehouse.history_table import HistoryTable
+from loadledger.warehouse.history_table import HistoryTable, LogEntry
+from loadledger.warehouse.joint_load import load_tables
 from loadledger.warehouse.run_registry import JobRun, RunRegistry
 from loadledger.warehouse.store import Store
 
@@ -33,9 +35,13 @@ REPORTS_FOLDER = "ingest_reports"
 _OUTCOME = """
     workflow_run_id STRING, status STRING, destination STRING, batch_id BIGINT, rows_read BIGINT, rows_rejected BIGINT,
     rows_written BIGINT, versions_closed BIGINT, reason STRING"""
-_DESTINATIONS_AT_ONCE = 8
-_DESTINATIONS_PER_REPORT = 256
-_RUNS_PER_PASS = 8
+# One layout is planned or committed while the other is computed. The plans of more would only take up memory.
+_LAYOUTS_AT_ONCE = 2
+# The descriptions and log entries of this many runs are held in memory at a time.
+_RUNS_PER_REPORT = 8192
+
+# The runs of each destination, in order, by the name of its folder.
+_Destinations = Mapping[str, Sequence[Row]]
 
 
 def ingest_workflow_runs(
@@ -58,16 +64,15 @@ def ingest_workflow_runs(
             changes.append("outcomes", written := changes.write(outcomes))
         return reports.scan(written)
 
-    with Workspace(spark) as workspace, ThreadPoolExecutor(_DESTINATIONS_AT_ONCE) as pool:
+    with Workspace(spark) as workspace, ThreadPoolExecutor(_LAYOUTS_AT_ONCE) as pool:
         plan, obstacle = workspace.keep(plan_ingests(chosen, landing.files()), "plan"), F.col("obstacle")
         status = F.when(obstacle == NO_DATA, NO_DATA).otherwise("refused").alias("status")
         unexecuted = plan.where(obstacle.isNotNull()).select("workflow_run_id", status, obstacle.alias("reason"))
         reported = [report(unexecuted.to(StructType.fromDDL(_OUTCOME)))]
-        runs = plan.where(obstacle.isNull()).orderBy("destination", "started_at", "workflow_run_id").toLocalIterator()
-        by_destination = (list(group) for _, group in groupby(runs, attrgetter("destination")))
-        for destinations in batched(by_destination, _DESTINATIONS_PER_REPORT):
-            outcomes = list(chain.from_iterable(pool.map(loader.execute, destinations)))
-            reported.append(report(literal_rows(spark, outcomes, _OUTCOME)))
+        for runs in batched(_in_order(plan.where(obstacle.isNull())).toLocalIterator(), _RUNS_PER_REPORT):
+            groups, outcomes = loader.sort_out(runs)
+            outcomes += chain.from_iterable(pool.map(loader.execute, groups, groups.values()))
+            reported.append(report(workspace.keep_records(outcomes, _OUTCOME, f"outcomes-{len(reported)}")))
     with reports.transaction() as changes:
         changes.replace("workflow_runs", changes.write(loader.registry.with_run_ids(workflow_runs)))
     return reduce(DataFrame.union, reported)
@@ -80,6 +85,22 @@ def rejected_lines(spark: SparkSession, root: str, destination: str) -> DataFram
     return lookup(quarantine, outcomes.select("batch_id", "workflow_run_id"), ["batch_id"])
 
 
+def _in_order(runs: DataFrame) -> DataFrame:
+    """By destination and start. Destinations that begin with the same columns are neighbours, to be loaded together."""
+    start = "started_at", "workflow_run_id"
+    columns = F.min_by(F.struct("schema_code", "key_count", "max_length"), F.struct(*start)).alias("first_columns")
+    destinations = runs.groupBy("destination").agg(columns)
+    return lookup(runs, destinations, ["destination"]).orderBy("first_columns", "destination", *start)
+
+
+class _Layout(NamedTuple):
+    """What runs must have in common to share Spark jobs."""
+
+    route: str
+    file_format: str
+    definition: TableDefinition
+
+
 @dataclass(frozen=True)
 class _Loader:
     spark: SparkSession
@@ -91,53 +112,76 @@ class _Loader:
     def registry(self) -> RunRegistry:
         return RunRegistry(self.spark, f"{self.root}/{RUNS_FOLDER}")
 
-    def execute(self, runs: Sequence[Row]) -> list[dict]:
-        """The outcomes of the runs of one destination, executed in order."""
-        return list(self._merge(runs) if runs[0].route == "merge" else map(self._copy, runs))
-
-    def _copy(self, run: Row) -> dict:
-        folder = f"{self.root}/{_folder_name(run.destination)}"
-        with self.registry.recording(JobRun(self.job_name, run.workflow_run_id)):
-            rows = copy_text_files(self._files(run), run.test_format, _definition(run), folder).records_read
-        return _executed(run, rows_read=rows, rows_rejected=0, rows_written=rows, versions_closed=0)
-
-    def _merge(self, runs: Sequence[Row]) -> Iterator[dict]:
-        name = _folder_name(runs[0].destination)
-        table, delivery = HistoryTable(self.spark, self.root, name, _definition(runs[0])), 0
-        if table.exists():
-            table = HistoryTable.open(self.spark, self.root, name)
-            delivery = table.batch_report().agg(F.max("delivery")).first()[0] or 0
-        conflict = {"status": "conflict", "reason": f"the table has ({table.definition.target_ddl})"}
-        fitting = []
-        for run in runs:
-            if _definition(run) == table.definition:
-                fitting.append(run)
+    def sort_out(self, runs: Iterable[Row]) -> tuple[dict[_Layout, _Destinations], list[dict]]:
+        """Group runs, given by destination and in order, by layout. Also gives the outcomes of those in conflict."""
+        groups, conflicts = defaultdict(lambda: defaultdict(list)), []
+        for destination, (first, *others) in groupby(runs, attrgetter("destination")):
+            name = _folder_name(destination)
+            fixed = self._table(name, _layout(first).definition).definition if first.route == "merge" else None
+            for run in (first, *others):
+                layout = _layout(run)
+                if fixed in (None, layout.definition):
+                    groups[layout][name].append(run)
+                else:
+                    reason = f"the table has ({fixed.target_ddl})"
+                    conflicts.append({"workflow_run_id": run.workflow_run_id, "status": "conflict", "reason": reason})
+        return groups, conflicts
+
+    def execute(self, layout: _Layout, destinations: _Destinations) -> list[dict]:
+        """The outcomes of runs of one layout. Runs with the same input folder share one reading of it."""
+        paths = sorted({run.input_path for runs in destinations.values() for run in runs})
+        numbers = {path: number for number, path in enumerate(paths)}
+        inputs = {name: [numbers[run.input_path] for run in runs] for name, runs in destinations.items()}
+        job_runs = {
+            name: [JobRun(self.job_name, run.workflow_run_id) for run in runs] for name, runs in destinations.items()
+        }
+        (route, file_format, definition), outcomes = layout, {}
+
+        def on_done(name: str, results: Sequence) -> None:
+            for run, job_run, result in zip(destinations[name], job_runs[name], results, strict=True):
+                outcomes[job_run] = _merged(run, result) if route == "merge" else _copied(run, result)
+
+        recording = self.registry.recording_all(chain.from_iterable(job_runs.values()), finished=outcomes)
+        with recording, Workspace(self.spark) as workspace:
+            files = self._files(numbers, file_format, workspace)
+            if route == "merge":
+                tables = {HistoryTable(self.spark, self.root, name, definition): own for name, own in inputs.items()}
+                load_tables(read_text_files(files, file_format, definition), tables, self.root, on_done)
             else:
-                yield conflict | {"workflow_run_id": run.workflow_run_id}
-        for group in batched(enumerate(fitting, delivery + 1), _RUNS_PER_PASS):
-            with ExitStack() as recordings:
-                for _, run in group:
-                    recordings.enter_context(self.registry.recording(JobRun(self.job_name, run.workflow_run_id)))
-                announced = self.spark.range(group[0][0], group[-1][0] + 1, 1, 1).toDF("delivery")
-                entries = table.load(self._delivered(dict(group), table.definition), announced)
-            for (_, run), entry in zip(group, entries, strict=True):
-                yield _executed(run, **entry, rows_written=entry["rows_inserted"])
-
-    def _delivered(self, runs: dict[int, Row], definition: TableDefinition) -> DataFrame:
-        """The rows of each run as its delivery. Runs with the same input folder share one reading of it."""
-        parts = []
-        for run in {run.input_path: run for run in runs.values()}.values():
-            deliveries = [delivery for delivery, other in runs.items() if other.input_path == run.input_path]
-            rows = read_text_files(self._files(run), run.test_format, definition)
-            parts.append(rows.withColumn("delivery", F.explode(F.lit(deliveries))))
-        return reduce(DataFrame.union, parts)
-
-    def _files(self, run: Row) -> Landing:
-        return self.landing.select(run.input_path, f".{run.test_format}")
-
-
-def _definition(run: Row) -> TableDefinition:
-    return TableDefinition.from_code(run.schema_code, run.key_count, run.max_length)
+                copy_to_folders(files, file_format, definition, self.root, inputs, on_done)
+        return list(outcomes.values())
+
+    def _table(self, name: str, definition: TableDefinition) -> HistoryTable:
+        table = HistoryTable(self.spark, self.root, name, definition)
+        return HistoryTable.open(self.spark, self.root, name) if table.exists() else table
+
+    def _files(self, numbers: Mapping[str, int], file_format: str, workspace: Workspace) -> Landing:
+        """The files of some input folders, with their folder's number as their delivery. Folders may be nested."""
+        landing = self.landing.select(commonprefix(list(numbers)), f".{file_format}")
+        records = [{"input_path": path, "delivery": number} for path, number in numbers.items()]
+        folders = F.broadcast(workspace.keep_records(records, "input_path STRING, delivery INT", "folders"))
+        listed = files_by_input_folder(landing.files()).join(folders, "input_path").select("file_path", "delivery")
+        return landing.only(workspace.keep(listed.distinct(), "files"))
+
+
+def _layout(run: Row) -> _Layout:
+    """A copy heeds neither key nor length limit, so copies that differ only in those have the same layout."""
+    limits = (run.key_count, run.max_length) if run.route == "merge" else (0, 0)
+    return _Layout(run.route, run.test_format, _definition(run.schema_code, *limits))
+
+
+@lru_cache
+def _definition(schema_code: str, key_count: int, max_length: int) -> TableDefinition:
+    return TableDefinition.from_code(schema_code, key_count, max_length)
+
+
+def _merged(run: Row, entry: LogEntry) -> dict:
+    counts = {name: entry[name] for name in ("batch_id", "rows_read", "rows_rejected", "versions_closed")}
+    return _executed(run, **counts, rows_written=entry["rows_inserted"])
+
+
+def _copied(run: Row, rows: int) -> dict:
+    return _executed(run, rows_read=rows, rows_rejected=0, rows_written=rows, versions_closed=0)
 
 
 def _executed(run: Row, **counts: int) -> dict:

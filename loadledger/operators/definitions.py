@@ -85,6 +85,21 @@ def plan_ingests(workflow_runs: DataFrame, files: DataFrame) -> DataFrame:
     return found.select("workflow_run_id", "started_at", *test, obstacle)
 
 
+def files_by_input_folder(files: DataFrame, *keep: str) -> DataFrame:
+    """Each ``file_path`` once for each of its ancestors that is named like an input folder, as ``input_path``.
+
+    Runs and files then meet in an equality join, instead of every path being tried against every prefix.
+    """
+    depth = F.col("depth") + 1
+    folder = F.concat(F.array_join(F.slice("steps", 1, depth), "/"), F.lit("/"))
+    return (
+        files.select("file_path", *keep, F.split("file_path", "/").alias("steps"))
+        .select("*", F.posexplode("steps").alias("depth", "step"))
+        .where((F.col("step") == DATA_FOLDER) & (depth < F.size("steps")))
+        .select("file_path", folder.alias("input_path"), *keep)
+    )
+
+
 def _routed(workflow_runs: DataFrame) -> DataFrame:
     suffixes = {f"{name} {kind}": destination_suffix(name, kind) for name in ROUTES.values() for kind in FORMATS}
     suffix = translated(F.concat_ws(" ", "route", "test_format"), suffixes)
@@ -95,15 +110,4 @@ def _routed(workflow_runs: DataFrame) -> DataFrame:
 
 
 def _data_folders(files: DataFrame, *by: str) -> DataFrame:
-    """Count each file under all its ancestors that are named like an input folder.
-
-    Runs and files then meet in an equality join, instead of every path being tried against every prefix.
-    """
-    depth = F.col("depth") + 1
-    return (
-        files.select(*by, F.split("file_path", "/").alias("steps"))
-        .select("*", F.posexplode("steps").alias("depth", "step"))
-        .where((F.col("step") == DATA_FOLDER) & (depth < F.size("steps")))
-        .groupBy(F.concat(F.array_join(F.slice("steps", 1, depth), "/"), F.lit("/")).alias("input_path"), *by)
-        .count()
-    )
+    return files_by_input_folder(files, *by).groupBy("input_path", *by).count()

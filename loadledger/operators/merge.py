@@ -12,7 +12,7 @@ other, so the work stays linear however often a key repeats.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import any_of, first_label, holds
@@ -28,6 +28,9 @@ _CONFLICT = "conflict"
 _SUMMARY_ROW_BYTES = 32
 _SUMMARY_COLUMN_BYTES = 16
 
+# A key's summary has a column per batch for up to this many batches, and beyond that a row per batch that sends it.
+_MOST_BATCHES_AS_COLUMNS = 8
+
 
 def merge_batches(
     history: DataFrame,
@@ -45,7 +48,7 @@ def merge_batches(
     previous sending. The live versions count as sent just before the first batch.
 
     Full rows are shuffled once, except those of hot keys. If ``summary_bytes``, the stage's ``summary_size``, is given
-    and is small enough to broadcast, no full row is shuffled, and nothing at all of keys that are not staged.
+    and is small enough to broadcast, up to eight batches shuffle no full row, and nothing of keys that are not staged.
 
     With ``close_unsent`` the stage is one batch that holds every key there is, and live versions of others are closed.
     """
@@ -55,6 +58,8 @@ def merge_batches(
     old = history.withColumn("_sent_in", F.when(is_live(), before))
     new = stage.select(*history.columns, F.col("batchid_in").alias("_sent_in"))
     rows, narrow, hot_keys = old.union(new), [*keys, DIGEST, "_sent_in"], []
+    if len(batch_ids) > _MOST_BATCHES_AS_COLUMNS:
+        return _merge_by_sending(rows, keys).select(history.columns)
     if fits_broadcast(stage.sparkSession, summary_bytes):
         known = old.select(narrow).join(F.broadcast(stage.select(*keys)), list(keys), "left_semi")
         resent = F.broadcast(_resent_keys(known.union(new.select(narrow)), keys, batch_ids))
@@ -135,6 +140,13 @@ def rerun_churn(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def rerun_rows(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows behind ``rerun_churn``: no others of a digested ``stage`` matter if it is merged again straight away."""
+    conflicts = _staged_keys(stage, keys).where(F.col("_content") == _CONFLICT)
+    marked = lookup(stage, conflicts, keys, hot_keys=find_hot_keys(stage, keys))
+    return marked.where(F.isnotnull("_content") | ~has_key(keys)).select(stage.columns)
+
+
 def unsent_keys(history: DataFrame, stage: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Open keys that ``stage`` does not hold: possible deletions, which a merge leaves open."""
     open_keys = (
@@ -151,8 +163,54 @@ def unsent_keys(history: DataFrame, stage: DataFrame, keys: Sequence[str], amoun
 
 def _staged_keys(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key of one batch: its number of ``_rows``, and as ``_content`` their one digest or the conflict mark."""
-    content = F.when(F.min(DIGEST) == F.max(DIGEST), F.min(DIGEST)).otherwise(_CONFLICT)
-    return stage.groupBy(*keys).agg(F.count("*").alias("_rows"), content.alias("_content"))
+    return stage.groupBy(*keys).agg(F.count("*").alias("_rows"), _one_content().alias("_content"))
+
+
+def _one_content() -> Column:
+    return F.when(F.min(DIGEST) == F.max(DIGEST), F.min(DIGEST)).otherwise(_CONFLICT)
+
+
+def _merge_by_sending(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the skipped rows and end the closed ones, with a plan that is the same for any number of batches."""
+    sending = [*keys, "_sent_in"]
+    inserted = _inserted_sendings(rows.where(has_key(sending)), keys)
+    closed_by = F.when(F.col("_next_content") == F.col(DIGEST), F.col("_next_but_one")).otherwise(F.col("_next"))
+    return (
+        lookup(rows, inserted, sending, hot_keys=find_hot_keys(rows, sending))
+        .where(F.isnotnull("_content") | ~has_key(sending))
+        .withColumn("batchid_out", F.coalesce(closed_by - 1, "batchid_out"))
+    )
+
+
+def _inserted_sendings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and batch whose rows are not skipped, with the next two batches that change the key.
+
+    A batch changes a key unless it sends the one content that alone is open. So a row that outlives the next change,
+    by being its one content, is closed by the change after that. No window holds more rows than there are batches.
+    """
+    sent_in, content = F.col("_sent_in"), F.col("_content")
+    of_key, of_content = (Window.partitionBy(*by).orderBy(sent_in) for by in (keys, [*keys, DIGEST]))
+    behind = {
+        "_skipped": (content != _CONFLICT) & holds(F.col("_sent_before") == F.lag(sent_in).over(of_key)),
+        "_unchanged": (content != _CONFLICT) & holds(content == F.lag(content).over(of_key)),
+    }
+    ahead = {
+        "_next": F.lead(sent_in).over(of_key),
+        "_next_content": F.lead(content).over(of_key),
+        "_next_but_one": F.lead(sent_in, 2).over(of_key),
+    }
+    return (
+        rows.select(*keys, DIGEST, sent_in)
+        .distinct()
+        .withColumn("_sent_before", F.lag(sent_in).over(of_content))
+        .groupBy(*keys, sent_in)
+        .agg(_one_content().alias("_content"), F.max("_sent_before").alias("_sent_before"))
+        .withColumns(behind)
+        .where(~F.col("_unchanged"))
+        .withColumns(ahead)
+        .where(~F.col("_skipped"))
+        .select(*keys, sent_in, content, *ahead)
+    )
 
 
 def _resent_keys(sendings: DataFrame, keys: Sequence[str], batch_ids: range) -> DataFrame:

@@ -1,9 +1,10 @@
 """The Spark session, and scratch space that every executor can reach."""
 
+import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ class Workspace:
     """Shared scratch space for the intermediate tables of one job. Leaving the ``with`` block removes them."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._folder = WorkFolder(spark, _scratch_root(spark))
 
     def __enter__(self) -> Self:
@@ -60,6 +62,11 @@ class Workspace:
         """Like ``materialize``, but only until the table is discarded or the block ends."""
         return _written(rows, self._folder.path(name))
 
+    def keep_records(self, records: Iterable[Mapping], schema: str, name: str) -> DataFrame:
+        """Records, matched to the schema by name, that are too many for a constant, which every plan would copy."""
+        self._folder.create_text(name, "\n".join(map(json.dumps, records)))
+        return self._spark.read.schema(schema).json(self._folder.path(name), mode="FAILFAST")
+
     def discard(self, name: str) -> None:
         """Remove a table that nothing will read again."""
         self._folder.remove(name)

@@ -1,17 +1,25 @@
 """Small control files on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
 import uuid
+from functools import cached_property
+from pathlib import Path
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+# A call to a file system mostly waits, so this many folders are attended to side by side.
+FOLDERS_AT_ONCE = 8
+
+_LOCAL_URI = re.compile(r"file:(?://)?(/[^/].*)", re.DOTALL)
+
 
 class Folder:
     """A folder, addressed by paths relative to it. Rows never pass through here; only descriptions of them do."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def path(self, name: str = "") -> str:
         """The path of ``name``, as Spark's readers and writers take it."""
@@ -23,7 +31,7 @@ class Folder:
 
     def exists(self, name: str = "") -> bool:
         """Whether ``name`` is there, as a file or a folder."""
-        return self._files.exists(self._at(name))
+        return (self._local / name).exists() if self._local else self._files.exists(self._at(name))
 
     def holds_files(self, name: str = "") -> bool:
         """Whether any file lies under ``name``, at any depth."""
@@ -37,6 +45,8 @@ class Folder:
         """The sorted names of what lies directly under ``name``."""
         if not self.exists(name):
             return []
+        if self._local and (self._local / name).is_dir():
+            return sorted(child.name for child in (self._local / name).iterdir() if not child.match(".*.crc"))
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
     def read_text(self, name: str = "") -> str:
@@ -47,6 +57,13 @@ class Folder:
         finally:
             stream.close()
 
+    def make(self) -> None:
+        """Make the folder itself, unless it is there."""
+        if self._local:
+            self._local.mkdir(parents=True, exist_ok=True)
+        else:
+            self._files.mkdirs(self._at(""))
+
     def create_text(self, name: str, text: str) -> None:
         """Make a UTF-8 file as ``create`` does."""
         self.create(name, text.encode())
@@ -54,15 +71,46 @@ class Folder:
     def create(self, name: str, content: bytes) -> None:
         """Make a file appear with all its content at once. Raises ``FileExistsError`` rather than replace one."""
         parent, slash, _ = name.rpartition("/")
-        draft, final = self._at(f"{parent}{slash}.draft-{uuid.uuid4().hex}"), self._at(name)
-        stream = self._files.create(draft, False)
+        self._write(draft := f"{parent}{slash}.draft-{uuid.uuid4().hex}", content)
+        if not self._rename(draft, self, name):
+            self._files.delete(self._at(draft), False)
+            raise FileExistsError(self.path(name))
+
+    @cached_property
+    def _local(self) -> Path | None:
+        """The folder, if it is local. Without its native library, Hadoop starts a process for all it makes there."""
+        found = _LOCAL_URI.fullmatch(self.root) or _LOCAL_URI.fullmatch(self.uri())
+        return Path(found[1]) if found else None
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self):
+        return self._hadoop_path(f"{self.root}/").getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _write(self, name: str, content: bytes) -> None:
+        if self._local:
+            (self._local / name).parent.mkdir(parents=True, exist_ok=True)
+            (self._local / name).write_bytes(content)
+            return
+        stream = self._files.create(self._at(name), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            self._files.delete(draft, False)
-            raise FileExistsError(self.path(name))
+
+    def _rename(self, name: str, folder: "Folder", new_name: str) -> bool:
+        if folder.exists(new_name):
+            return False
+        if not (self._local and folder._local):
+            return self._files.rename(self._at(name), folder._at(new_name))
+        old, new = self._local / name, folder._local / new_name
+        old.rename(new)
+        if (checksum := old.with_name(f".{old.name}.crc")).exists():
+            checksum.rename(new.with_name(f".{new.name}.crc"))
+        return True
 
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
@@ -75,6 +123,17 @@ class WorkFolder(Folder):
         self.name = uuid.uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def move(self, name: str, folder: Folder, new_name: str) -> None:
+        """Hand ``name`` over to an existing folder on the same file system. Nothing is replaced."""
+        if not self._rename(name, folder, new_name):
+            raise OSError(f"cannot move {self.path(name)} to {folder.path(new_name)}")
+
     def remove(self, name: str = "") -> None:
         """Remove ``name`` with all that is in it; by default the whole folder."""
         self._files.delete(self._at(name), True)

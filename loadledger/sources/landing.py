@@ -6,7 +6,7 @@ Every file has a ``file_path`` and a ``delivery``, the number of the drop that i
 import math
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -61,9 +61,9 @@ class Landing(ABC):
         of the line as ``header``; this is worked out per file, not per line.
         """
 
-    def bare_lines(self) -> DataFrame:
-        """Each non-empty ``line``, for readers that need not know where it stands."""
-        return self.lines().select("line")
+    def bare_lines(self, keep: Sequence[str] = ()) -> DataFrame:
+        """Each non-empty ``line``, for readers that need no number, but may ``keep`` ``file_path`` or ``delivery``."""
+        return self.lines().select(*keep, "line")
 
     def balance(self, records: DataFrame) -> DataFrame:
         """Share out records that were cut from whole files, if one large file could hold up the rest."""
@@ -185,8 +185,8 @@ class LandingFolder(Landing):
             splits = splits.withColumn("header", read_header(F.col("header")))
         return _non_empty_lines(text.join(F.broadcast(splits), ["uri", "split"]), _line_number())
 
-    def bare_lines(self) -> DataFrame:
-        lines = _relabel(self._scan("text"), self.listed).select(_without_line_end(F.col("value")).alias("line"))
+    def bare_lines(self, keep: Sequence[str] = ()) -> DataFrame:
+        lines = _relabel(self._scan("text"), self.listed).select(*keep, _without_line_end(F.col("value")).alias("line"))
         return lines.where(F.col("line") != "")
 
     def parquet_schema(self) -> StructType:

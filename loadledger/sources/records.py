@@ -69,10 +69,10 @@ def json_lines(landing: Landing, definition: TableDefinition, strings_only: bool
     return _by_exact_name(_parse_lines(landing.lines(), definition), definition, strings_only)
 
 
-def json_line_values(landing: Landing, definition: TableDefinition) -> DataFrame:
+def json_line_values(landing: Landing, definition: TableDefinition, keep: Sequence[str] = ()) -> DataFrame:
     """Just the fields of ``json_lines``, of the lines that hold more than white space. This takes a single scan."""
-    lines = landing.bare_lines().where(json_text.has_content(F.col("line")))
-    return _parse_lines(lines, definition).select(named(_exact_fields(definition)))
+    lines = landing.bare_lines(keep).where(json_text.has_content(F.col("line")))
+    return _parse_lines(lines, definition).select(*keep, *named(_exact_fields(definition)))
 
 
 def json_documents(landing: Landing, definition: TableDefinition) -> DataFrame:

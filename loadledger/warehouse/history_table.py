@@ -26,13 +26,14 @@ from loadledger.warehouse.backfill import backfill
 from loadledger.warehouse.late_arrivals import set_aside_files, set_aside_rows
 from loadledger.warehouse.staging import (
     DUPLICATE_MODES,
+    Counts,
     apply_stage,
     as_opened,
     in_deliveries,
     record_files,
     write_stage,
 )
-from loadledger.warehouse.store import Segment, Store
+from loadledger.warehouse.store import Segment, Store, Transaction
 from loadledger.warehouse.table_state import COUNTS, TableState
 from loadledger.warehouse.upkeep import cut_log, fold_what_is_due, replace_versions
 
@@ -239,6 +240,27 @@ class HistoryTable:
             written = replace_versions(state, changes, history.compact(state.versions()))
         return self.store.scan(written)
 
+    def open_batches(self, deliveries: Deliveries, state: TableState | None = None) -> TableState:
+        """Commit an INITIALIZED entry for the next batch of each delivery, on ``state`` or else the latest one."""
+        state, started = state or self._state(), self._clock().isoformat()
+        shared = {"tablename": self.name, "batch_ts": started, "start_ts": started, "batch_status": INITIALIZED}
+        batches = enumerate(deliveries, state.notes.last_batch + 1)
+        with self.store.transaction(state.commit) as opening:
+            fold_what_is_due(state, opening, self.name)
+            opening.commit.events = [shared | {"batch_id": batch, "delivery": delivery} for batch, delivery in batches]
+        return replace(state, commit=opening.commit)
+
+    def close_batches(self, opened: TableState, changes: Transaction, counts: Counts) -> None:
+        """Log the batches of ``open_batches`` as DONE, in the transaction that holds all their effects."""
+        done = {"end_ts": self._clock().isoformat(), "batch_status": DONE}
+        changes.commit.events = [
+            entry | done | {name: counts[entry["batch_id"], name] for name in COUNTS} for entry in opened.commit.events
+        ]
+        last = opened.commit.events[-1]["batch_id"]
+        changes.commit.notes.update(
+            last_batch=last, last_done=last, loaded=True, open_versions=counts[last, "open_after"]
+        )
+
     def _state(self) -> TableState:
         return TableState.latest(self.store, self.definition, self._track_files)
 
@@ -269,25 +291,11 @@ class HistoryTable:
     ) -> TableState:
         """One commit logs the batches as INITIALIZED. The next holds all their effects and logs them as DONE."""
         batches = dict(enumerate(deliveries, state.notes.last_batch + 1))
-        started = self._clock().isoformat()
-        shared = {"tablename": self.name, "batch_ts": started, "start_ts": started, "batch_status": INITIALIZED}
-        entries = {batch: shared | {"batch_id": batch, "delivery": delivery} for batch, delivery in batches.items()}
-        with self.store.transaction(state.commit) as opening:
-            fold_what_is_due(state, opening, self.name)
-            opening.commit.events = list(entries.values())
-        state = replace(state, commit=opening.commit)
+        state = self.open_batches(deliveries, state)
 
         with self.store.transaction(state.commit) as changes:
             stage = write_stage(state, changes, validated, batches, self._on_duplicate_keys)
             if files is not None:
                 record_files(state, changes, as_opened(files, batches), stage)
-            counts = stage.counts | apply_stage(state, changes, stage, close_unsent)
-            done = {"end_ts": self._clock().isoformat(), "batch_status": DONE}
-            changes.commit.events = [
-                entry | done | {name: counts[batch, name] for name in COUNTS} for batch, entry in entries.items()
-            ]
-            last = stage.batch_ids[-1]
-            changes.commit.notes.update(
-                last_batch=last, last_done=last, loaded=True, open_versions=counts[last, "open_after"]
-            )
+            self.close_batches(state, changes, stage.counts | apply_stage(state, changes, stage, close_unsent))
         return replace(state, commit=changes.commit)

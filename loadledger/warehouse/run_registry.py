@@ -6,8 +6,8 @@ import statistics
 import threading
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Container, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +37,22 @@ class JobRun:
 
 
 class RunRegistry:
-    """One small file per finished run under ``root``, so that jobs running side by side never contend."""
+    """One small file per recording under ``root``, so that jobs running side by side never contend."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, root)
 
-    @contextmanager
-    def recording(self, run: JobRun) -> Iterator[dict[Metric, float]]:
+    def recording(self, run: JobRun) -> AbstractContextManager[dict[Metric, float]]:
         """Time the block and record it as SUCCEEDED or FAILED, with the readings it puts into the given dict.
 
         CPU load and disk use cannot be told apart by job from within a session, so they are not recorded.
         """
+        return self.recording_all([run])
+
+    @contextmanager
+    def recording_all(self, runs: Iterable[JobRun], finished: Container[JobRun] = ()) -> Iterator[dict[Metric, float]]:
+        """Like ``recording``, for runs that share the block. Those it puts into ``finished`` do not fail with it."""
         readings: dict[Metric, float] = {}
         started_at, started, state = utc_now(), time.monotonic(), "FAILED"
         try:
@@ -58,17 +62,17 @@ class RunRegistry:
         finally:
             elapsed = time.monotonic() - started
             readings[ELAPSED_TIME] = elapsed * 1000
-            record = asdict(run) | {
+            shared = {
                 "started_at": started_at.isoformat(),
                 "ended_at": utc_now().isoformat(),
                 "execution_time": math.ceil(elapsed),
-                "run_state": state,
                 "readings": [
                     {"metric_name": metric.name, "metric_type": metric.type, "metric_value": value}
                     for metric, value in readings.items()
                 ],
             }
-            self._folder.create_text(f"{uuid.uuid4().hex}.json", json.dumps(record))
+            records = (asdict(run) | shared | {"run_state": "SUCCEEDED" if run in finished else state} for run in runs)
+            self._folder.create_text(f"{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, records)))
 
     def job_runs(self) -> DataFrame:
         """The recorded runs, shaped like the ``job_runs`` table."""

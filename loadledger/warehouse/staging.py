@@ -95,8 +95,7 @@ def apply_stage(table: TableState, changes: Transaction, stage: Stage, close_uns
 
     Only the versions that the batches open or close are written. A lone first batch is taken over as it lies.
     """
-    is_first = not table.is_adopted and not table.holds("open")
-    if is_first and len(stage.batch_ids) == 1:
+    if not table.has_versions and len(stage.batch_ids) == 1:
         changes.replace("open", stage.segment)
         batch = stage.batch_ids[0]
         rows = stage.counts[batch, "rows_read"] - stage.counts[batch, "rows_rejected"]
@@ -116,11 +115,15 @@ def apply_stage(table: TableState, changes: Transaction, stage: Stage, close_uns
     opened, closed = changes.write_split(changed, is_open())
     counts = tally.results()
 
+    add_versions(table, changes, opened, closed, sum(counts[batch, "versions_closed"] for batch in stage.batch_ids))
+    changes.discard(stage.segment)
+    return counts
+
+
+def add_versions(table: TableState, changes: Transaction, opened: Segment, closed: Segment, closings: int) -> None:
+    """Add the versions that some batches leave open, and the ``closings`` versions that they closed."""
     changes.append("open", opened)
     changes.append("closed", closed)
-    if not is_first:
+    if table.has_versions:
         changes.append("closings", closed)
-        closings = sum(counts[batch, "versions_closed"] for batch in stage.batch_ids)
         changes.commit.notes["closings"] = table.notes.closings + closings
-    changes.discard(stage.segment)
-    return counts

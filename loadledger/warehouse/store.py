@@ -4,12 +4,17 @@ Plain Parquet has no transactions, and a load must show its versions, its reject
 moment. So rows are only ever written to new folders under ``data/``. They become part of a table when the next
 numbered file appears under ``commits/``, listing the folders of every table. A writer that stops early has changed
 nothing, and of two writers that start from the same commit the second fails.
+
+A job that serves many stores in one parent folder writes their rows to the same files, under ``_shared/`` beside them.
+Each row there names its owner, and a store lists such a folder with the owner whose rows are its own.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +29,10 @@ from loadledger.sources.tables import no_rows
 _PART = "_part"
 _SIDE = "_side"
 
+SHARED_FOLDER = "_shared"
+OWNER = "_owner"
+_SHARED = f"../{SHARED_FOLDER}/"
+
 # Whenever a table has gained so many folders, the small ones among them are rewritten as one.
 _FOLDERS_PER_TIDYING = 32
 _SMALL_FOLDER_BYTES = 256 * 2**20
@@ -40,6 +49,11 @@ class Segment:
     schema: StructType
     folders: tuple[str, ...] = ()
 
+    @classmethod
+    def shared(cls, schema: StructType, folder: str, owner: str) -> Self:
+        """The rows of one ``OWNER`` in a folder under ``SHARED_FOLDER``."""
+        return cls(schema, (f"{_SHARED}{folder}#{owner}",))
+
     def __add__(self, other: Self) -> Self:
         if self.schema.simpleString() != other.schema.simpleString():
             raise ValueError(f"cannot add rows of {other.schema.simpleString()} to {self.schema.simpleString()}")
@@ -177,10 +191,13 @@ class Store:
 
     def scan(self, segment: Segment) -> DataFrame:
         """The rows of a segment, committed or not."""
-        paths = [self.folder.path(name) if name.startswith("data/") else name for name in segment.folders]
-        if not paths:
+        if not segment.folders:
             return no_rows(self.spark, segment.schema)
-        return self.spark.read.schema(segment.schema).parquet(*paths)
+        by_owner = defaultdict(list)
+        for name in segment.folders:
+            folder, owner = name.split("#", 1) if name.startswith(_SHARED) else (name, None)
+            by_owner[owner].append(self.folder.path(folder) if folder.startswith(("data/", _SHARED)) else folder)
+        return reduce(DataFrame.union, (self._read(paths, segment.schema, owner) for owner, paths in by_owner.items()))
 
     def events(self, columns: str, versions: range) -> DataFrame:
         """The events of some commits, with each one's ``version`` and the given ``name TYPE, ...`` columns."""
@@ -226,19 +243,37 @@ class Store:
                 unused.append(self.folder.path(name))
         return sorted(unused)
 
+    def _read(self, paths: list[str], schema: StructType, owner: str | None) -> DataFrame:
+        if owner is None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        shared = self.spark.read.schema(StructType(list(schema)).add(OWNER, "string")).parquet(*paths)
+        return shared.where(F.col(OWNER) == owner).drop(OWNER)
+
     def _join_small_folders(self, changes: Transaction, base: Commit) -> None:
         """Keep the lists of folders growing with the bytes of the tables rather than with the number of commits."""
         for table, segment in list(changes.commit.tables.items()):
             if len(segment.folders) % _FOLDERS_PER_TIDYING or segment == base.tables.get(table):
                 continue
-            own = [name for name in segment.folders[-_FOLDERS_PER_TIDYING:] if name.startswith("data/")]
+            recent = segment.folders[-_FOLDERS_PER_TIDYING:]
+            own = [name for name in recent if name.startswith("data/")]
             small = tuple(name for name in own if not _is_part(name) and self.folder.size(name) < _SMALL_FOLDER_BYTES)
+            small += tuple(name for name in recent if name.startswith(_SHARED))
             if len(small) > 1:
                 others = Segment(segment.schema, tuple(name for name in segment.folders if name not in small))
                 joined = changes.write(self.scan(Segment(segment.schema, small)).hint("rebalance"))
                 changes.replace(table, others + joined)
 
 
+def unused_shared_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Like ``Store.unused_folders``, for the folders that the stores in ``parent`` have shared."""
+    stores = Folder(spark, parent)
+    unused = set(stores.children(SHARED_FOLDER))
+    for store in stores.children():
+        for table in Store(spark, stores.path(store)).head().tables.values():
+            unused -= {name.removeprefix(_SHARED).split("/")[0] for name in table.folders if name.startswith(_SHARED)}
+    return [stores.path(f"{SHARED_FOLDER}/{name}") for name in sorted(unused)]
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

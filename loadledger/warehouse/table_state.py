@@ -9,7 +9,7 @@ Recent log entries are the events of the very commits that they describe, so the
 """
 
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +75,7 @@ class TableState:
         if definition is None:
             raise ValueError(f"there is no table {store.folder.root}")
         notes = asdict(Notes(definition.to_json()))
-        return cls(store, Commit(tables=_empty_tables(definition, track_files), notes=notes), definition)
+        return cls(store, Commit(tables=dict(_empty_tables(definition, track_files)), notes=notes), definition)
 
     @cached_property
     def notes(self) -> Notes:
@@ -102,6 +102,11 @@ class TableState:
         """Whether the table is adopted and has not been loaded into since."""
         return self.is_adopted and not self.notes.loaded
 
+    @property
+    def has_versions(self) -> bool:
+        """Whether the next batch may find versions to build on."""
+        return self.is_adopted or self.holds("open")
+
     def holds(self, table: str) -> bool:
         """Whether anything was written to one of the store's tables."""
         return bool(self.commit.tables[table].folders)
@@ -187,6 +192,7 @@ class TableState:
         return lookup(marked, closings.distinct(), on, "left_anti", find_hot_keys(marked, on)).select(versions.columns)
 
 
+@lru_cache
 def _empty_tables(definition: TableDefinition, track_files: bool) -> dict[str, Segment]:
     first, last = StructField("batchid_in", LongType()), StructField("batchid_out", LongType())
     texts = [StructField(name, StringType()) for name in ([DIGEST, SOURCE_FILE] if track_files else [DIGEST])]

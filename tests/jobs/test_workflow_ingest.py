@@ -2,15 +2,23 @@
 
 import json
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
+from loadledger.functions.digest import DIGEST
+from loadledger.jobs import workflow_ingest
+from loadledger.jobs.ingest import RUNS_FOLDER
 from loadledger.jobs.workflow_ingest import REPORTS_FOLDER, ingest_workflow_runs, rejected_lines
-from loadledger.sources.landing import LandingFolder
+from loadledger.schemas import TableDefinition
+from loadledger.sources.files import read_back
+from loadledger.sources.landing import LandingFolder, LandingTable
 from loadledger.sources.tables import SCHEMAS
-from loadledger.warehouse.store import Store
-from tests.support import frame, landing_of, rows_of, write_texts
+from loadledger.warehouse.history_table import HistoryTable
+from loadledger.warehouse.run_registry import RunRegistry
+from loadledger.warehouse.store import SHARED_FOLDER, Store, unused_shared_folders
+from tests.merge_model import merge_one_by_one, random_batches
+from tests.support import Stop, frame, landing_of, rows_of, write_texts
 
 FILES = {
     "a/csv/baseline/1.csv": "h\n1,x,TRUE\n2,long,true\n3,x,true\n3,y,true",
@@ -64,3 +72,109 @@ def test_runs_are_executed_as_their_properties_say(spark, tmp_path, in_folder):
     for run, outcome in (("longer", ("conflict", None, None)), ("elsewhere", ("merge", 4, 0))):
         alone = ingest_workflow_runs(runs, landing, str(root), run)
         assert rows_of(alone, "status", "batch_id", "rows_written") == {outcome: 1}
+
+
+def runs_of(spark, differences: list[dict]):
+    """Runs that start a minute apart, each differing from the usual test as given."""
+    rows = [
+        (f"run {n}", "w", datetime(2024, 3, 1) + timedelta(minutes=n), None, json.dumps(TEST | own))
+        for n, own in enumerate(differences)
+    ]
+    return frame(spark, SCHEMAS["workflow_runs"], rows)
+
+
+def test_more_destinations_and_runs_take_no_more_writes(spark, tmp_path, written_plans):
+    def writes(destinations: int, runs_each: int) -> int:
+        targets, before = ("warehouse", "files"), len(written_plans)
+        tests = [{"TestName": f"t{n}", "TestTarget": target} for n in range(destinations) for target in targets]
+        runs, root = runs_of(spark, tests * runs_each), str(tmp_path / str(destinations))
+        outcomes = ingest_workflow_runs(runs, landing_of(spark, FILES), root)
+        assert rows_of(outcomes, "rows_read") == {(4,): len(tests) * runs_each}
+        return len(written_plans) - before
+
+    assert writes(3, 9) == writes(1, 1)
+
+
+@pytest.mark.parametrize("runs_per_report", [100, 7], ids=["at once", "in parts"])
+def test_each_table_gets_the_history_of_its_own_runs(spark, tmp_path, monkeypatch, runs_per_report):
+    monkeypatch.setattr(workflow_ingest, "_RUNS_PER_REPORT", runs_per_report)
+    sent = random_batches(range(3), seed=5) | {3: []}
+    lines = {n: [f"{'' if key is None else key},{content or ''}" for key, content in sent[n]] for n in sent}
+    landing = landing_of(spark, {f"{n}/csv/baseline/1.csv": "\n".join(["h", *lines[n]]) for n in sent})
+    folders = {"p": [0, 0, 0, 1, 3, 1, 2, 2, 0, 1, 1], "q": [2, 0], "empty": [3]}
+    tests = [{"TestName": name, "TestSchema": "s1", "TestOutdir": f"{n}/"} for name in folders for n in folders[name]]
+    ingest_workflow_runs(runs_of(spark, tests), landing, str(tmp_path))
+
+    for name, own in folders.items():
+        table = HistoryTable.open(spark, str(tmp_path), f"{name}_CSV_PYTHON")
+        batches = {batch: [row for row in sent[n] if row[0] is not None] for batch, n in enumerate(own, 1)}
+        versions, report, rejects = merge_one_by_one([], batches), [], Counter()
+        for batch, n in enumerate(own, 1):
+            inserted = sum(first == batch for first, *_ in versions)
+            closed = sum(last == batch - 1 for _, last, *_ in versions)
+            still_open = sum(first <= batch <= last for first, last, *_ in versions)
+            rejects[batch,] = rejected = len(sent[n]) - len(batches[batch])
+            report.append((batch, batch, len(sent[n]), rejected, inserted, closed, still_open))
+        assert rows_of(table.read().drop(DIGEST)) == Counter(versions)
+        assert rows_of(table.batch_report().drop("rows_skipped")) == Counter(report)
+        assert rows_of(table.quarantine(), "batch_id") == rejects
+
+
+@pytest.mark.parametrize("in_folder", [False, True], ids=["table", "folder"])
+def test_each_folder_gets_the_copies_of_its_own_runs(spark, tmp_path, in_folder):
+    inner = "a/json/baseline/inner/"
+    files = {"a/json/baseline/1.json": '{"id": 1}', f"{inner}json/baseline/2.json": '{"id": 2}'}
+    files["blank/json/baseline/3.json"] = " "
+    landing = LandingFolder(spark, write_texts(tmp_path / "in", files)) if in_folder else landing_of(spark, files)
+    copies = [("p", "a/"), ("p", "a/"), ("p", inner), ("q", inner), ("r", "blank/")]
+    tests = [{"TestName": name, "TestOutdir": at, "TestFormat": "json", "TestTarget": "files"} for name, at in copies]
+
+    outcomes = ingest_workflow_runs(runs_of(spark, tests), landing, str(tmp_path / "out"))
+    assert [row.rows_written for row in outcomes.orderBy("workflow_run_id").collect()] == [2, 2, 1, 1, 0]
+    schema = TableDefinition.from_code("s1b1", 0, 3).source_schema
+    for name, ids in {"p": {(1,): 2, (2,): 3}, "q": {(2,): 1}, "r": {}}.items():
+        assert rows_of(read_back(spark, f"{tmp_path}/out/{name}_json_Python", "json", schema), "id") == ids
+
+
+def test_runs_and_files_that_are_listed_twice_count_twice(spark, tmp_path):
+    runs, files = runs_of(spark, [{}]), landing_of(spark, FILES).rows
+    outcomes = ingest_workflow_runs(runs.union(runs), LandingTable(files.union(files)), str(tmp_path))
+    assert rows_of(outcomes, "batch_id", "rows_read", "rows_written") == {(1, 8, 6): 1, (2, 8, 4): 1}
+
+
+def test_a_table_that_fails_gets_nothing_and_takes_nothing_from_the_others(spark, tmp_path, monkeypatch):
+    close_batches = HistoryTable.close_batches
+
+    def stop_at_q(table, *arguments):
+        if table.name == "q_CSV_PYTHON":
+            raise Stop
+        close_batches(table, *arguments)
+
+    runs = runs_of(spark, [{"TestName": "p"}, {"TestName": "q"}])
+    landing, root = landing_of(spark, FILES), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(HistoryTable, "close_batches", stop_at_q)
+        ingest_workflow_runs(runs, landing, root)
+
+    for name, (status, versions, rejects) in {"p": ("DONE", 3, 1), "q": ("INITIALIZED", 0, 0)}.items():
+        table = HistoryTable.open(spark, root, f"{name}_CSV_PYTHON")
+        assert rows_of(table.batch_log(), "batch_id", "batch_status") == {(1, status): 1}
+        assert (table.read().count(), table.quarantine().count()) == (versions, rejects)
+        assert table.store.unused_folders() == []
+    states = rows_of(RunRegistry(spark, f"{root}/{RUNS_FOLDER}").job_runs(), "run_state")
+    assert states == {("SUCCEEDED",): 1, ("FAILED",): 1}
+    folders = {"p_CSV_PYTHON", "q_CSV_PYTHON", RUNS_FOLDER, REPORTS_FOLDER, SHARED_FOLDER}
+    assert {path.name for path in tmp_path.iterdir()} == folders
+    assert rows_of(ingest_workflow_runs(runs, landing, root, "run 1"), "batch_id", "rows_written") == {(1, 3): 1}
+
+
+def test_shared_files_are_in_use_until_the_last_table_lets_go_of_them(spark, tmp_path):
+    root = tmp_path.as_uri()
+    ingest_workflow_runs(runs_of(spark, [{"TestName": "p"}, {"TestName": "q #1"}]), landing_of(spark, FILES), root)
+    first, second = (HistoryTable.open(spark, root, f"{name}_CSV_PYTHON") for name in ("p", "q %231"))
+
+    first.roll_back(0)
+    assert (first.read().count(), second.read().count(), second.quarantine().count()) == (0, 3, 1)
+    assert unused_shared_folders(spark, root) == []
+    second.roll_back(0)
+    assert unused_shared_folders(spark, root) == [path.as_uri() for path in (tmp_path / SHARED_FOLDER).iterdir()]

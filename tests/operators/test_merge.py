@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.functions.digest import DIGEST
-from loadledger.operators.merge import merge_batches
+from loadledger.operators.merge import merge_batches, rerun_rows
 from loadledger.operators.versions import OPEN, with_digest
+from loadledger.skew import HOT_KEY_SETTING
 from tests.merge_model import merge_one_by_one, random_batches
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 VERSION = "batchid_in BIGINT, batchid_out BIGINT, key BIGINT, content STRING"
 NO_DIGEST = "left without a digest"
@@ -56,6 +57,20 @@ def test_many_batches_at_once_equal_merging_them_one_by_one(spark, summary_bytes
     assert merged(spark, history, batches, summary_bytes=summary_bytes) == Counter(merge_one_by_one(history, batches))
 
 
+@pytest.mark.parametrize("hot_key_rows", ["2", "1000"], ids=["hot keys", "no hot keys"])
+def test_a_long_series_of_batches_equals_merging_them_one_by_one(spark, hot_key_rows):
+    history, batches = merge_one_by_one([], random_batches(range(1, 3), seed=3)), random_batches(range(3, 23), seed=4)
+    untouched = [(1, OPEN, 7, NO_DIGEST)]
+    with settings(spark, {HOT_KEY_SETTING: hot_key_rows}):
+        assert merged(spark, history + untouched, batches) == Counter(merge_one_by_one(history, batches) + untouched)
+
+
+def test_only_conflicting_and_null_keys_matter_to_a_rerun(spark):
+    churning, settled = [(1, "a"), (1, "a"), (1, "b"), (None, "a")], [(2, "a"), (2, "a"), (3, None)]
+    stage = with_digest(frame(spark, "key BIGINT, content STRING", churning + settled))
+    assert rows_of(rerun_rows(stage, ["key"]).drop(DIGEST)) == Counter(churning)
+
+
 def test_a_null_key_matches_nothing(spark):
     after = merged(spark, [(1, OPEN, None, "a")], {2: [(None, "a"), (None, "b")]})
     assert after == Counter([(1, OPEN, None, "a"), (2, OPEN, None, "a"), (2, OPEN, None, "b")])
